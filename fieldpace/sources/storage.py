@@ -1,0 +1,89 @@
+"""Shared storage: the cluster's scratch folder, and path questions answered by Hadoop's file systems."""
+
+import os
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The scratch folder that all executors can reach, as named by `spark.checkpoint.dir`.
+
+    Only a single-machine session may leave the setting out. It then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    if context.getCheckpointDir() is None:
+        if not configured and not context.master.startswith("local"):
+            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="fieldpace-"))
+    return configured or context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """The caller's output folder, or else a new one in the shared folder."""
+    return output_dir or new_folder(spark, "output")
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into the shared folder, keeping their partitions and their order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a Parquet table in the shared folder.
+
+    Unlike a checkpoint, the table has a known size for join planning and lets its readers prune
+    columns and push filters down.
+    """
+    path = new_folder(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _resolve(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file, and not a folder, is there."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.isFile(hadoop_path)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's entries; none if it doesn't exist."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    if not file_system.exists(hadoop_path):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file unless it is there already."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.createNewFile(hadoop_path)
+
+
+def canonical(spark: SparkSession, path: str) -> str:
+    """One spelling for all the ways of naming a location."""
+    file_system, hadoop_path = _resolve(spark, path)
+    qualified = file_system.makeQualified(hadoop_path)
+    uri = qualified.toUri()
+    return os.path.realpath(uri.getPath()) if uri.getScheme() == "file" else qualified.toString()
