@@ -19,6 +19,11 @@ def text_of(cell: Column) -> Column:
     return F.when(cell["kind"] == "str", cell["text"])
 
 
+def number_of(cell: Column) -> Column:
+    """The value of a number or boolean cell, else null."""
+    return F.when(cell["kind"].isin("num", "bool"), cell["num"])
+
+
 def date_of(cell: Column) -> Column:
     """The date of a date cell, else null. Text and plain numbers are never taken for dates."""
     return F.when(cell["kind"] == "date", cell["date"])
@@ -33,6 +38,4 @@ def parse_percentage(text: Column) -> Column:
 
 def fraction_of(cell: Column) -> Column:
     """A cell as a fraction. Numbers already are fractions and are neither scaled nor clamped."""
-    return F.when(cell["kind"].isin("num", "bool"), cell["num"]).when(
-        cell["kind"] == "str", parse_percentage(strip(cell["text"]))
-    )
+    return F.coalesce(number_of(cell), parse_percentage(strip(text_of(cell))))

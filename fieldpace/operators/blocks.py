@@ -72,13 +72,13 @@ def fill_context(classified: DataFrame, on_unknown_crop: UnknownCropPolicy = "ca
     ).drop("_crop", "_activity", "_average", "_waiting", "_heading", "_block")
 
 
-def interpret_rows(cells: DataFrame, vocabulary: Vocabulary, on_unknown_crop: UnknownCropPolicy = "carry") -> DataFrame:
-    """Every sheet row with its context and, in a block's body, its state.
+def interpret_rows(values: DataFrame, vocabulary: Vocabulary, on_unknown_crop: UnknownCropPolicy = "carry") -> DataFrame:
+    """Every row of `rows.sheet_values` with its context and, in a block's body, its state.
 
     `is_data` marks the rows of a state or a total, and `is_record` those of them in a sheet that is
     wide enough to hold this week's figure. Records and all parse reports are views of this table.
     """
-    rows = fill_context(classify_rows(cells, vocabulary.crop_labels), on_unknown_crop)
+    rows = fill_context(classify_rows(values, vocabulary.crop_labels), on_unknown_crop)
     label = F.when(F.col("is_body"), F.col("label_b"))
     rows = rows.withColumn("is_total", F.coalesce(label.rlike(TOTAL_LABEL), F.lit(False)))
     rows = rows.withColumn("state_label", F.when(~F.col("is_total"), label))

@@ -9,7 +9,8 @@ from fieldpace.vocabulary import ACTIVITIES
 
 
 def _look_up(rows: DataFrame, row_key: Column, table: DataFrame, table_key: Column, value: str, name: str) -> DataFrame:
-    entries = table.select(table_key.alias("_key"), value).groupBy("_key").agg(F.min(value).alias(name))
+    # A vocabulary is written by hand and doesn't grow with the data. In one partition it needs no shuffle.
+    entries = table.coalesce(1).select(table_key.alias("_key"), value).groupBy("_key").agg(F.min(value).alias(name))
     return rows.withColumn("_key", row_key).join(entries, "_key", "left").drop("_key")
 
 

@@ -3,6 +3,8 @@
 Cells are shuffled once, by sheet. Grouping them into rows here, and the windows and aggregates of
 later steps, all reuse that partitioning. A sheet is a safe unit of work: it comes from one file and
 has at most 1,048,576 rows, so a publisher of any size spreads over all tasks.
+
+`values` is always the result of `sheet_values`.
 """
 
 from functools import reduce
@@ -11,7 +13,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldpace.functions.cells import date_of, fraction_of, text_of
+from fieldpace.functions.cells import date_of, fraction_of, number_of, parse_percentage, text_of
 from fieldpace.functions.dates import week_columns
 from fieldpace.functions.text import non_blank, strip
 from fieldpace.operators.lookups import activity_of, opens_block, with_crop
@@ -39,17 +41,36 @@ def list_sheets(cells: DataFrame) -> DataFrame:
     return cells.groupBy(*FILE).agg(F.max("declared_cols").alias("declared_cols"))
 
 
-def cells_in_width(cells: DataFrame) -> DataFrame:
+def sheet_values(cells: DataFrame, uniform_width: bool = False) -> DataFrame:
     """The non-null cells within their sheet's `width`, partitioned by sheet.
 
-    Cells that already carry a `width`, as freshly decoded ones can, are read only once.
+    Each has its value laid out as `text` (stripped, null if blank), `number` or `date`. With
+    `uniform_width`, all cells of a sheet are known to declare the same width, which spares a pass.
     """
-    if "width" in cells.columns:
-        by_sheet = cells.repartition(*FILE)
+    cell = F.col("cell")
+    values = cells.where(cell.isNotNull()).withColumns(
+        {
+            "text": text_of(cell),
+            "number": number_of(cell),
+            "date": date_of(cell),
+            "is_year": (cell["kind"] == "num") & cell["num"].between(*YEAR_LABELS),
+        }
+    )
+    width = sheet_width(F.col("declared_cols")).alias("width")
+    if uniform_width:
+        by_sheet = values.select("*", width).repartition(*FILE)
     else:
-        widths = list_sheets(cells).select(*FILE, sheet_width(F.col("declared_cols")).alias("width"))
-        by_sheet = cells.join(widths.hint("shuffle_hash"), FILE)
-    return by_sheet.where(F.col("cell").isNotNull() & F.col("col_idx").between(1, F.col("width")))
+        by_sheet = values.join(list_sheets(cells).select(*FILE, width).hint("shuffle_hash"), FILE)
+    in_width = by_sheet.where(F.col("col_idx").between(1, F.col("width")))
+    return in_width.withColumns({"is_text": F.col("text").isNotNull(), "text": non_blank("text")})
+
+
+def without_figures(values: DataFrame) -> DataFrame:
+    """Sheet values without the plain numbers, which are most cells but decide nothing about a row.
+
+    Spark moves the filter ahead of the shuffle. Use it for reports that need no measures.
+    """
+    return values.where(F.col("number").isNull() | F.col("is_year"))
 
 
 def _row_labels() -> list[Column]:
@@ -62,55 +83,50 @@ def _row_labels() -> list[Column]:
     ]
 
 
-def _with_text(cells: DataFrame) -> DataFrame:
-    return cells.withColumn("text", non_blank(text_of(F.col("cell"))))
-
-
-def _text_cells(cells: DataFrame) -> DataFrame:
-    return _with_text(cells_in_width(cells).where(F.col("cell.kind") == "str"))
-
-
 def _announces_average() -> Column:
-    return reduce(and_, (F.bool_or(F.col("text").rlike(f"(?i){fragment}")) for fragment in AVERAGE_FRAGMENTS))
+    beside_label = F.col("col_idx") != LABEL_COLUMN
+    mentions = (F.bool_or(beside_label & F.col("text").rlike(f"(?i){fragment}")) for fragment in AVERAGE_FRAGMENTS)
+    return reduce(and_, mentions)
 
 
-def assemble_rows(cells: DataFrame) -> DataFrame:
+def assemble_rows(values: DataFrame) -> DataFrame:
     """Each row as a positional array with null for gaps, with its leftmost text and its label in B.
 
     The array ends at the row's last cell, so a sheet that claims 16,384 columns costs nothing extra.
     """
-    rows = (
-        _with_text(cells_in_width(cells))
-        .groupBy(*SHEET_ROW, "width")
-        .agg(F.collect_set(F.struct("col_idx", "cell")).alias("entries"), F.max("col_idx").alias("last"), *_row_labels())
+    entries = F.collect_list(F.struct("col_idx", "cell")).alias("entries")
+    rows = values.groupBy(*SHEET_ROW, "width").agg(entries, *_row_labels()).withColumn("filled", F.col("entries.col_idx"))
+    dense = F.transform(
+        F.sequence(F.lit(1), F.array_max("filled")),
+        lambda column: F.get("entries", F.array_position("filled", column).cast("int") - 1)["cell"],
     )
-    gaps = F.map_from_arrays(F.sequence(F.lit(1), "last"), F.array_repeat(F.lit(0), F.col("last")))
-    dense = F.map_zip_with(gaps, F.map_from_entries("entries"), lambda column, gap, cell: cell)
-    return rows.select(*SHEET_ROW, "width", F.map_values(dense).alias("cells"), "first_text", "label_b")
+    return rows.select(*SHEET_ROW, "width", dense.alias("cells"), "first_text", "label_b")
 
 
-def describe_rows(cells: DataFrame) -> DataFrame:
+def describe_rows(values: DataFrame) -> DataFrame:
     """One row per sheet row, with all that parsing needs to know about it.
 
     Every aggregate is a least or greatest value, so repeated cells need no step of their own, and
     Spark drops the ones that a query doesn't use.
     """
-    column, cell, text, fraction = F.col("col_idx"), F.col("cell"), F.col("text"), F.col("fraction")
+    column, text, fraction = F.col("col_idx"), F.col("text"), F.col("fraction")
     past_label = column > LABEL_COLUMN
-    year_column = F.when(past_label & (cell["kind"] == "num") & cell["num"].between(*YEAR_LABELS), column)
-    date_column = F.when(past_label & date_of(cell).isNotNull(), column)
-    is_unreadable = fraction.isNull() & (text != "-")
-    figures = _with_text(cells_in_width(cells)).withColumn(
-        "fraction", F.when(column.between(VALUE_COLUMNS[0], VALUE_COLUMNS[-1]), fraction_of(cell))
-    )
+    year_column = F.when(past_label & F.col("is_year"), column)
+    date_column = F.when(past_label & F.col("date").isNotNull(), column)
+    unreadable = F.when(fraction.isNull() & (text != "-"), text)
+
+    def at(place: int, value: Column) -> Column:
+        return F.max(F.when(column == place, value))
+
+    figures = values.withColumn("fraction", F.when(past_label, F.coalesce("number", parse_percentage(text))))
     return figures.groupBy(*SHEET_ROW, "width").agg(
         *_row_labels(),
         _announces_average().alias("announces_average"),
         (F.min(year_column) < F.max(year_column)).alias("has_year_labels"),
-        F.max_by(cell["date"], date_column).alias("last_date"),
-        *(F.max(F.when(column == place, fraction)).alias(measure) for measure, place in MEASURE_COLUMNS.items()),
-        F.array(*(F.max(F.when((column == place) & is_unreadable, text)) for place in VALUE_COLUMNS)).alias("unreadable"),
-        F.bool_or((column == MEASURE_COLUMNS["progress_pct"]) & text_of(cell).isNotNull()).alias("progress_is_text"),
+        F.max_by("date", date_column).alias("last_date"),
+        *(at(place, fraction).alias(measure) for measure, place in MEASURE_COLUMNS.items()),
+        F.array(*(at(place, unreadable) for place in VALUE_COLUMNS)).alias("unreadable"),
+        at(MEASURE_COLUMNS["progress_pct"], F.col("is_text")).alias("progress_is_text"),
     )
 
 
@@ -122,17 +138,17 @@ def _with_crop_heading(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"crop_label": label, "crop_season": season})
 
 
-def crop_headings(cells: DataFrame, crop_labels: DataFrame) -> DataFrame:
+def crop_headings(values: DataFrame, crop_labels: DataFrame) -> DataFrame:
     """The rows whose leftmost text is a crop heading, with its label, season and English crop key."""
-    rows = _with_crop_heading(_text_cells(cells).groupBy(*SHEET_ROW).agg(*_row_labels()))
+    rows = _with_crop_heading(values.where("is_text").groupBy(*SHEET_ROW).agg(*_row_labels()))
     headings = with_crop(rows.where(F.col("crop_label").isNotNull()), crop_labels)
     return headings.select(*SHEET_ROW, "crop_label", "crop_season", "crop")
 
 
-def classify_rows(cells: DataFrame, crop_labels: DataFrame) -> DataFrame:
+def classify_rows(values: DataFrame, crop_labels: DataFrame) -> DataFrame:
     """`describe_rows` with each row's `row_class`, and the crop, season or activity that it names."""
     label = F.col("label_b")
-    rows = with_crop(_with_crop_heading(describe_rows(cells)), crop_labels).withColumns(
+    rows = with_crop(_with_crop_heading(describe_rows(values)), crop_labels).withColumns(
         {"activity": activity_of(label), "is_table_heading": label.rlike(TABLE_HEADING)}
     )
     return rows.withColumn(
@@ -147,24 +163,25 @@ def classify_rows(cells: DataFrame, crop_labels: DataFrame) -> DataFrame:
     )
 
 
-def table_headings(cells: DataFrame) -> DataFrame:
+def table_headings(values: DataFrame) -> DataFrame:
     """The header rows of tables, with their text and whether it announces a five-year average."""
-    texts = _text_cells(cells).where(F.col("text").isNotNull())
+    # Other labels are most of the text and can't be part of a header, so they go before rows are built.
+    text = F.col("text")
+    texts = values.where(F.when(F.col("col_idx") == LABEL_COLUMN, text.rlike(TABLE_HEADING)).otherwise(text.isNotNull()))
     rows = texts.groupBy(*SHEET_ROW).agg(
         *_row_labels(),
         F.collect_set(F.struct("col_idx", "text")).alias("texts"),
         _announces_average().alias("has_average"),
     )
-    return rows.where(F.col("label_b").rlike(TABLE_HEADING)).select(
+    return rows.where(F.col("label_b").isNotNull()).select(
         *SHEET_ROW, F.array_join(F.sort_array("texts")["text"], " ").alias("header_text"), "has_average"
     )
 
 
-def date_rows(cells: DataFrame) -> DataFrame:
+def date_rows(values: DataFrame) -> DataFrame:
     """The rows that hold dates, with the report week they name. It ends on the rightmost date."""
-    dated = cells_in_width(cells).withColumn("date", date_of(F.col("cell")))
     rows = (
-        dated.where((F.col("col_idx") > LABEL_COLUMN) & F.col("date").isNotNull())
+        values.where((F.col("col_idx") > LABEL_COLUMN) & F.col("date").isNotNull())
         .groupBy(*SHEET_ROW)
         .agg(F.sort_array(F.collect_set(F.struct("col_idx", "date")))["date"].alias("dates"))
     )

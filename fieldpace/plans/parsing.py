@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldpace.concurrency import run_together
 from fieldpace.operators.blocks import UnknownCropPolicy, findings_of, interpret_rows, records_of, reportable
 from fieldpace.operators.inventory import ingest_counts
-from fieldpace.operators.rows import sheet_width
+from fieldpace.operators.rows import sheet_values
 from fieldpace.plans.reports import log, report_writers
 from fieldpace.sources.archives import unpack_archives
 from fieldpace.sources.storage import stage
@@ -25,17 +25,11 @@ class Parsed(NamedTuple):
     reports: dict[str, DataFrame]
 
 
-def interpret_workbooks(decoded: DataFrame, vocabulary: Vocabulary, on_unknown_crop: UnknownCropPolicy = "carry") -> DataFrame:
-    """The interpreted sheet rows of decoded workbooks."""
-    cells = typed_cells(decoded).withColumn("width", sheet_width(F.col("declared_cols")))
-    return interpret_rows(cells, vocabulary, on_unknown_crop)
-
-
 def parse_workbooks(files: DataFrame, vocabulary: Vocabulary, on_unknown_crop: UnknownCropPolicy = "carry") -> Parsed:
     """Parse the workbooks among `files`. Both costly steps are staged, so each runs once for all results."""
     decoded = stage(decode_workbooks(files))
-    totals = Observation()
-    rows = reportable(interpret_workbooks(decoded, vocabulary, on_unknown_crop))
+    values = sheet_values(typed_cells(decoded), uniform_width=True)
+    rows, totals = reportable(interpret_rows(values, vocabulary, on_unknown_crop)), Observation()
     rows = stage(rows.observe(totals, F.count_if("is_record").alias("records")))
     records, record_count = records_of(rows), totals.get.get("records", 0)
     log.info("Parsed %d records.", record_count)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from fieldpace.functions.paths import is_workbook
 from fieldpace.operators import inventory
-from fieldpace.operators.blocks import records_of
+from fieldpace.operators.blocks import interpret_rows, records_of
 from fieldpace.operators.groups import spread
-from fieldpace.plans.parsing import check_files, interpret_workbooks
+from fieldpace.operators.rows import sheet_values, without_figures
+from fieldpace.plans.parsing import check_files
 from fieldpace.plans.reports import reports_folder
 from fieldpace.schemas import SHEET_ROW
 from fieldpace.sources.formats import save
@@ -49,7 +50,8 @@ def quarantine_files(spark: SparkSession, data_dir: str, output_dir: str | None
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count workbooks and their records per file, year folder and publisher."""
     files = _files(spark, data_dir)
-    rows = interpret_workbooks(decode_workbooks(spread(files)), Vocabulary.read(spark, data_dir))
+    values = sheet_values(typed_cells(decode_workbooks(spread(files))), uniform_width=True)
+    rows = interpret_rows(without_figures(values), Vocabulary.read(spark, data_dir))
     return inventory.ingest_counts(files.where(is_workbook("path")), records_of(rows))
 
 

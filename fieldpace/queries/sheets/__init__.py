@@ -15,17 +15,26 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sheet_cells")
 
 
+def _values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rows.sheet_values(_cells(spark, data_dir))
+
+
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rows.classify_rows(_cells(spark, data_dir), read_table(spark, data_dir, "crop_labels"))
+    return rows.classify_rows(_values(spark, data_dir), read_table(spark, data_dir, "crop_labels"))
 
 
 def _interpreted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return blocks.interpret_rows(_cells(spark, data_dir), Vocabulary.read(spark, data_dir))
+    return blocks.interpret_rows(_values(spark, data_dir), Vocabulary.read(spark, data_dir))
+
+
+def _outline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The interpreted rows, for reports that need no measures."""
+    return blocks.interpret_rows(rows.without_figures(_values(spark, data_dir)), Vocabulary.read(spark, data_dir))
 
 
 def assemble_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put sparse cells together into positional rows with their two labels."""
-    return rows.assemble_rows(_cells(spark, data_dir))
+    return rows.assemble_rows(_values(spark, data_dir))
 
 
 def classify_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,17 +44,17 @@ def classify_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_crops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split crop headings into label and season, and translate the label."""
-    return rows.crop_headings(_cells(spark, data_dir), read_table(spark, data_dir, "crop_labels"))
+    return rows.crop_headings(_values(spark, data_dir), read_table(spark, data_dir, "crop_labels"))
 
 
 def detect_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each table header whether it announces a five-year average."""
-    return rows.table_headings(_cells(spark, data_dir))
+    return rows.table_headings(_values(spark, data_dir))
 
 
 def week_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the report date and its week from each row of dates."""
-    return rows.date_rows(_cells(spark, data_dir))
+    return rows.date_rows(_values(spark, data_dir))
 
 
 def clean_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +75,7 @@ def build_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return what parsing passed over: unknown crops and labels, bad values and short rows."""
-    return save(blocks.findings_of(_interpreted(spark, data_dir)), output_folder(spark, output_dir), "rejected_rows")
+    return save(blocks.findings_of(_outline(spark, data_dir)), output_folder(spark, output_dir), "rejected_rows")
 
 
 def unknown_crop_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,22 +85,22 @@ def unknown_crop_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def block_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the blocks stacked in each sheet, with their size and whether they are repeats."""
-    return sheet_reports.block_inventory(_interpreted(spark, data_dir))
+    return sheet_reports.block_inventory(_outline(spark, data_dir))
 
 
 def sheet_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw cells to records, duplicates and date range per crop and activity."""
-    return sheet_reports.parse_coverage(build_records(spark, data_dir))
+    return sheet_reports.parse_coverage(blocks.records_of(_outline(spark, data_dir)))
 
 
 def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch layouts change by publisher and year folder, and count the sheets that give no records."""
-    return sheet_reports.layout_drift(rows.list_sheets(_cells(spark, data_dir)), _interpreted(spark, data_dir))
+    return sheet_reports.layout_drift(rows.list_sheets(_cells(spark, data_dir)), _outline(spark, data_dir))
 
 
 def frequent_unknown_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the unknown row labels that cost the most rows."""
-    return sheet_reports.frequent_unknown_labels(blocks.findings_of(_interpreted(spark, data_dir)))
+    return sheet_reports.frequent_unknown_labels(blocks.findings_of(_outline(spark, data_dir)))
 
 
 def near_duplicate_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
