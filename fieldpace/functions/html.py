@@ -36,16 +36,14 @@ _WINDOWS_CHARACTERS = "".join(unescape(f"&#{number};") for number in range(128,
 
 
 def anchors(html: Column | str) -> Column:
-    """The source text of every `a` element that has an href, in document order.
+    """Every `a` element that has an href, in document order, as its `source` and undecoded `raw_href`.
 
     An unclosed element ends where the next `a` element starts.
     """
-    return F.regexp_extract_all(html, F.lit(_NEXT_LINK), F.lit(1))
-
-
-def raw_href(anchor: Column | str) -> Column:
-    """The anchor's href as written, without its quotes."""
-    return F.regexp_extract(anchor, _HREF, 1)
+    return F.transform(
+        F.regexp_extract_all(html, F.lit(_NEXT_LINK), F.lit(1)),
+        lambda source: F.struct(source.alias("source"), F.regexp_extract(source, _HREF, 1).alias("raw_href")),
+    )
 
 
 def anchor_text(anchor: Column | str) -> Column:

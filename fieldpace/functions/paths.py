@@ -40,3 +40,14 @@ def path_order(path: Column | str) -> Column:
     Slashes become NUL, which no file name holds and which sorts before every other character.
     """
     return F.replace(path, F.lit("/"), F.lit("\0"))
+
+
+def file_order(years: list[int] | None = None) -> list[Column]:
+    """The order in which a publisher's files are ingested: by the requested years, if any, then by path."""
+    by_request = [F.array_position(F.lit(years), folder_year("path"))] if years else []
+    return [*by_request, path_order("path")]
+
+
+def ingest_order(years: list[int] | None = None) -> list[Column]:
+    """The order that decides which of two duplicate records is the first: by file, then by sheet row."""
+    return [*file_order(years), F.col("row_idx")]

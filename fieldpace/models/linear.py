@@ -43,9 +43,13 @@ def fit_probability(examples: DataFrame, features: list[Column], label: Column,
 
 def _fit(examples: DataFrame, features: list[Column], label: Column, family: str) -> Column | None:
     labelled = examples.withColumn("label", label.cast("double")).where(F.col("label").isNotNull())
-    size, varies = labelled.agg(F.count("*"), F.min("label") < F.max("label")).first()
-    if size < _MIN_EXAMPLES_PER_FEATURE * len(features) or not varies:
-        return None
-    training = labelled.select(array_to_vector(F.array(*features)).alias("features"), "label")
-    model = GeneralizedLinearRegression(family=family, regParam=_RIDGE).fit(training)
+    training = labelled.select(F.array(*features).alias("values"), "label").persist()
+    try:
+        size, varies = training.agg(F.count("*"), F.min("label") < F.max("label")).first()
+        if size < _MIN_EXAMPLES_PER_FEATURE * len(features) or not varies:
+            return None
+        learner = GeneralizedLinearRegression(family=family, regParam=_RIDGE)
+        model = learner.fit(training.withColumn("features", array_to_vector(F.col("values"))))
+    finally:
+        training.unpersist()
     return sum((float(weight) * feature for weight, feature in zip(model.coefficients, features)), F.lit(model.intercept))

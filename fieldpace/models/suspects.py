@@ -1,5 +1,6 @@
 """Rank published values that are in range but probably mistyped or misread."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +11,8 @@ from fieldpace.operators.series import MAX_WEEKLY_GAP_DAYS, in_time, readings, w
 from fieldpace.schemas import LOGICAL_KEY
 from fieldpace.sources.storage import stage
 
-# What is normal is learned separately for each twentieth of a season's progress.
-_LEVELS = 20
+# What is normal is learned separately for this many levels of progress.
+_LEVELS = 32
 # Figures are commonly revised by a point, so no smaller spread is believed.
 _MIN_SPREAD = 0.01
 # The 10th and 90th percentiles of a normal distribution lie this many standard deviations apart.
@@ -32,7 +33,8 @@ def _witnesses() -> dict[str, Column]:
 
 
 def _level(witness: Column) -> Column:
-    return F.floor(witness * _LEVELS).cast("int")
+    """Levels are narrow near 0 and 1, where the usual step changes most from one point to the next."""
+    return F.floor(F.acos(1 - 2 * witness) / np.pi * _LEVELS).cast("int")
 
 
 def _learn_steps(rows: DataFrame, witnesses: list[str]) -> dict[str, list[list[float]]]:
@@ -41,9 +43,11 @@ def _learn_steps(rows: DataFrame, witnesses: list[str]) -> dict[str, list[list[f
     Percentiles keep the errors that are being looked for out of the model, which has a fixed size.
     """
     testimony = rows.unpivot("progress_pct", witnesses, "witness", "says").where(F.col("says").isNotNull())
-    percentiles = F.percentile_approx(F.col("progress_pct") - F.col("says"), [0.1, 0.5, 0.9], 1_000)
+    step = F.rint((F.col("progress_pct") - F.col("says")) * 1000) / 1000
+    histogram = testimony.groupBy("witness", _level(F.col("says")).alias("level"), step.alias("step")).count()
+    percentiles = histogram.groupBy("witness", "level").agg(F.percentile("step", [0.1, 0.5, 0.9], F.col("count")))
     steps = {witness: [[0.0, _MIN_SPREAD]] * (_LEVELS + 1) for witness in witnesses}
-    for witness, level, (low, usual, high) in testimony.groupBy("witness", _level(F.col("says"))).agg(percentiles).collect():
+    for witness, level, (low, usual, high) in percentiles.collect():
         steps[witness][level] = [usual, max((high - low) / _DECILE_RANGE, _MIN_SPREAD)]
     return steps
 
@@ -60,19 +64,17 @@ def suspect_values(published: DataFrame, min_score: float = 4.0) -> DataFrame:
     in_other_column = value.isin(F.col("prev_year_pct"), F.col("five_year_avg_pct")).alias("in_other_column")
     rows = stage(rows.select(*LOGICAL_KEY, value, in_other_column, *witnesses))
 
-    verdicts = []
+    verdicts, votes = [], []
     for witness, steps in _learn_steps(rows, list(witnesses)).items():
         says = F.col(witness)
-        usual, spread = (F.lit(list(column))[_level(says)] for column in zip(*steps))
+        usual, spread = (F.lit(np.array(column))[_level(says)] for column in zip(*steps))
         surprise = F.abs(value - says - usual) / spread
         verdict = F.struct(surprise.alias("score"), clamp(says + usual, 0.0, 1.0).alias("expected_pct"))
         verdicts.append(F.when(says.isNotNull(), verdict))
+        votes.append(F.when(says.isNull(), 0).when(surprise >= min_score, 1).otherwise(-1))
     heard = F.size("verdicts")
-    judged = (
-        rows.withColumn("verdicts", F.sort_array(F.array_compact(F.array(*verdicts))))
-        .withColumn("verdict", F.when(heard >= 2, F.get("verdicts", F.shiftright(heard - 1, 1))))
-        .select("*", F.inline(F.array("verdict")))
-    )
+    outvoted = rows.where(sum(votes) > 0).withColumn("verdicts", F.sort_array(F.array_compact(F.array(*verdicts))))
+    judged = outvoted.where(heard >= 2).select("*", F.inline(F.slice("verdicts", F.shiftright(heard + 1, 1), 1)))
 
     shifted_error = F.least(*(F.abs(value * factor - expected) for factor in (0.01, 0.1, 10, 100)))
     cause = (
@@ -80,7 +82,5 @@ def suspect_values(published: DataFrame, min_score: float = 4.0) -> DataFrame:
         .when(F.col("in_other_column"), "wrong_column")
         .otherwise("unexplained")
     )
-    suspects = judged.where(F.col("score") >= min_score).select(
-        *LOGICAL_KEY, value, expected, "score", cause.alias("likely_cause")
-    )
-    return number_rows(suspects.repartition(*LOGICAL_KEY), [F.desc("score"), *LOGICAL_KEY], "review_rank")
+    suspects = judged.select(*LOGICAL_KEY, value, expected, "score", cause.alias("likely_cause"))
+    return number_rows(stage(suspects), [F.desc("score"), *LOGICAL_KEY], "review_rank")

@@ -1,9 +1,10 @@
-"""Exact nearest neighbours among finished seasons, by a grid search that widens until it has enough."""
+"""Exact nearest neighbours among finished seasons, in two passes over slabs of bounded size."""
 
 import math
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldpace.functions.dates import days_into_year, season_year
@@ -15,69 +16,87 @@ _PEERS = ["crop", "activity", "state"]
 _PROFILE = [f"day_{mark}" for mark in MARKS]
 # Series that agree in these columns have the same analogs, and are searched for once.
 _POINT = [*_PEERS, "year", *_PROFILE]
+_SLAB = [*_PEERS, "slab"]
+_ANALOG = ["analog_publisher_id", "analog_season", "distance"]
+_POINTS_PER_STEP = 256
 
-_WIDENING = 4
-_ANYWHERE = 1e9
 
-
-def analog_seasons(published: DataFrame, analogs: int = 3, direct_comparisons: int = 20_000) -> DataFrame:
+def analog_seasons(published: DataFrame, analogs: int = 3, slab_size: int = 1_024) -> DataFrame:
     """For each finished series, the most similar ones of earlier years with its crop, activity and state.
 
     Similarity is the Euclidean distance between milestone dates, counted from the start of each
-    season's year. Only distinct profiles take part in the search, and the calendar bounds their
-    number however many publishers there are. A point is settled once enough analogs lie within the
-    search radius, as nothing outside can be nearer. Peers that have only `direct_comparisons` left to
-    make finish in one step.
+    season's year. Only distinct profiles take part, and the calendar bounds their number however
+    many publishers there are. They are cut into slabs by `timing`, a projection that never overstates
+    a distance. A profile searches its own slab, and then only those that could hold something nearer.
     """
     seasons = finished_seasons(published).withColumn("year", season_year("crop_season"))
-    days = (days_into_year(f"date_{mark}", "year").cast("long").alias(name) for mark, name in zip(MARKS, _PROFILE))
+    days = (days_into_year(f"date_{mark}", "year").alias(name) for mark, name in zip(MARKS, _PROFILE))
     series = stage(seasons.where(F.col("year").isNotNull()).select(*SERIES, "year", *days))
 
     # No search can use more than `analogs` of the series that share a point.
     place = F.row_number().over(Window.partitionBy(*_POINT).orderBy("publisher_id", "crop_season"))
-    earlier = Window.partitionBy(*_PEERS).orderBy("year").rangeBetween(Window.unboundedPreceding, -1)
-    examples = series.withColumn("place", place).where(F.col("place") <= analogs)
-    examples = stage(examples.withColumn("supply", F.count("*").over(earlier)))
-
-    pending, settled = examples.where((F.col("place") == 1) & (F.col("supply") > 0)).select(*_POINT, "supply"), []
-    while not settled or not pending.isEmpty():
-        # The first radius is a guess from how crowded the peers are. It affects only the speed.
-        guess = _WIDENING ** len(settled) * 60 / F.pow(F.max("supply"), 0.3)
-        radius = F.when(F.sum("supply") <= direct_comparisons, _ANYWHERE).otherwise(guess)
-        radii = pending.groupBy(*_PEERS).agg(radius.alias("radius"))
-        settled.append(stage(_settle(pending.join(radii, _PEERS), examples.join(radii, _PEERS), analogs)))
-        pending = pending.join(settled[-1], _POINT, "left_anti")
-    return series.join(reduce(DataFrame.union, settled), _POINT).select(
-        *SERIES, "analog_rank", "analog_publisher_id", "analog_season", "distance"
+    examples = stage(
+        series.withColumn("place", place)
+        .where(F.col("place") <= analogs)
+        .withColumn("timing", sum(map(F.col, _PROFILE)) / math.sqrt(len(_PROFILE)))
+        .withColumn("slab", F.floor(F.rank().over(Window.partitionBy(*_PEERS).orderBy("timing")) / slab_size))
     )
+    points = examples.where(F.col("place") == 1).select(*_POINT, "timing", "slab")
+    at_home = stage(_search(points, examples, analogs))
+    found = at_home.union(_search(_visits(points, at_home, examples, analogs), examples, analogs))
 
+    rank = F.row_number().over(Window.partitionBy(*_POINT).orderBy("distance", *_ANALOG))
+    nearest = found.withColumn("analog_rank", rank).where(F.col("analog_rank") <= analogs)
+    return series.join(nearest, _POINT).select(*SERIES, "analog_rank", *_ANALOG)
 
-def _grid_cell(timing_shift: int = 0, length_shift: int = 0) -> Column:
-    """A profile's cell in a grid, two radii wide, over when a season took place and how long it took.
 
-    Both axes are unit projections, so they never overstate a distance. Shifts are in radii.
-    """
-    timing = sum(map(F.col, _PROFILE)) / math.sqrt(len(_PROFILE))
-    length = (F.col(_PROFILE[-1]) - F.col(_PROFILE[0])) / math.sqrt(2)
-    axes = {"timing": (timing, timing_shift), "length": (length, length_shift)}
-    return F.struct(*(F.floor((axis / F.col("radius") + shift) / 2).alias(name) for name, (axis, shift) in axes.items()))
-
-
-def _settle(points: DataFrame, examples: DataFrame, analogs: int) -> DataFrame:
-    """The ranked analogs of those points that have all they can get within their radius."""
-    probes = points.select("*", F.inline(F.array(*(_grid_cell(x, y) for x in (-1, 1) for y in (-1, 1)))))
-    placed = examples.select(
-        *_PEERS,
-        _grid_cell().alias("cell"),
-        F.col("crop_season").alias("analog_season"),
-        *(F.col(name).alias(f"analog_{name}") for name in ("publisher_id", "year", *_PROFILE)),
-    ).select("*", "cell.*")
-    gaps = [F.col(name) - F.col(f"analog_{name}") for name in _PROFILE]
-    pairs = probes.join(placed, [*_PEERS, "timing", "length"]).withColumn("distance", F.sqrt(sum(gap * gap for gap in gaps)))
-    near = pairs.where((F.col("analog_year") < F.col("year")) & (F.col("distance") <= F.col("radius")))
-
-    point = Window.partitionBy(*_POINT)
-    rank = F.row_number().over(point.orderBy("distance", "analog_publisher_id", "analog_season"))
-    nearest = near.withColumn("analog_rank", rank).where(F.col("analog_rank") <= analogs)
-    complete = nearest.withColumn("is_complete", F.count("*").over(point) == F.least("supply", F.lit(analogs)))
-    return complete.where("is_complete").select(*_POINT, "analog_rank", "analog_publisher_id", "analog_season", "distance")
+def _visits(points: DataFrame, found: DataFrame, examples: DataFrame, analogs: int) -> DataFrame:
+    """Each point once for every other slab that could improve on what it has found."""
+    reaches = found.groupBy(*_POINT).agg(F.when(F.count("*") == analogs, F.max("distance")).alias("reach"))
+    slabs = examples.groupBy(*_SLAB).agg(
+        F.min("timing").alias("start"), F.max("timing").alias("end"), F.min("year").alias("first_year")
+    )
+    gap = F.greatest(F.col("start") - F.col("timing"), F.col("timing") - F.col("end"))
+    return (
+        points.withColumnRenamed("slab", "home")
+        .join(reaches, _POINT, "left")
+        .join(slabs, _PEERS)
+        .where((F.col("slab") != F.col("home")) & (F.col("first_year") < F.col("year")))
+        .where(F.col("reach").isNull() | (gap < F.col("reach")))
+    )
+
+
+def _search(points: DataFrame, examples: DataFrame, analogs: int) -> DataFrame:
+    """Each point's nearest examples of earlier years within the slab that it names."""
+
+    def search_slab(seekers: pa.Table, members: pa.Table) -> pa.Table:
+        seeker, member, distance = _nearest(_matrix(seekers), _matrix(members), analogs)
+        names = members.select(["publisher_id", "crop_season"]).take(member)
+        return pa.table([*seekers.select(_POINT).take(seeker).columns, *names.columns, distance], _POINT + _ANALOG)
+
+    schema = f"{points.select(*_POINT).schema.toDDL()}, analog_publisher_id bigint, analog_season string, distance double"
+    seekers = points.select(*(F.col(name).alias(name) for name in (*_POINT, "slab")))
+    return seekers.groupBy(*_SLAB).cogroup(examples.groupBy(*_SLAB)).applyInArrow(search_slab, schema)
+
+
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return np.column_stack([rows[name].to_numpy() for name in ("year", *_PROFILE)]).astype(float)
+
+
+def _nearest(seekers: np.ndarray, members: np.ndarray, count: int) -> list[np.ndarray]:
+    """The seeker's index, the member's index and their distance, for up to `count` members per seeker."""
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    theirs = members[:, 1:]
+    for start in range(0, len(seekers), _POINTS_PER_STEP):
+        years, ours = np.hsplit(seekers[start : start + _POINTS_PER_STEP], [1])
+        # Whole days keep this expansion of the squared distance exact.
+        squared = (ours**2).sum(axis=1, keepdims=True) + (theirs**2).sum(axis=1) - 2 * ours @ theirs.T
+        squared[years <= members[:, 0]] = np.inf
+        rows = np.arange(len(ours))
+        for _ in range(count):
+            best = squared.argmin(axis=1)
+            least = squared[rows, best]
+            squared[rows, best] = np.inf
+            exists = np.isfinite(least)
+            found.append((start + rows[exists], best[exists], np.sqrt(least[exists])))
+    return [np.concatenate(column) for column in zip(*found)]

@@ -53,20 +53,31 @@ def publisher_bias(published: DataFrame, iterations: int = 10) -> DataFrame:
     """How far each publisher reports above the others on the topics it shares with them.
 
     A figure is taken as its topic's level plus its publisher's bias, and the two are fitted by
-    alternating means.
+    alternating means. The figures are partitioned once, by topic, which has at most one of them per
+    publisher. An iteration shuffles only per-publisher sums. Staging them cuts the lineage and tells
+    Spark whether they are small enough to broadcast back.
     """
+    if iterations < 1:
+        raise ValueError("At least one iteration is needed.")
     value = F.col("progress_pct")
-    rows = state_readings(published).select("publisher_id", *TOPIC, value)
-    shared = rows.groupBy(*TOPIC).count().where(F.col("count") > 1)
-    topics = stage(shared.select(*TOPIC, F.monotonically_increasing_id().alias("topic_id")))
-    rows = stage(rows.join(topics, TOPIC).select("publisher_id", "topic_id", value))
-    corrected = rows.withColumn("bias", F.lit(0.0))
-    for _ in range(iterations):
-        levels = corrected.groupBy("topic_id").agg(F.avg(value - F.col("bias")).alias("level"))
-        biases = (
-            rows.join(levels, "topic_id")
-            .groupBy("publisher_id")
-            .agg(F.count("*").alias("readings"), F.avg(value - F.col("level")).alias("bias"))
-        )
-        corrected = rows.join(biases, "publisher_id")
+    figures = stage(_shared_figures(published)).repartition("topic_id").sortWithinPartitions("topic_id").persist()
+    try:
+        biased = figures.withColumn("bias", F.lit(0.0))
+        for _ in range(iterations):
+            biases = stage(
+                biased.withColumn("level", F.avg(value - F.col("bias")).over(Window.partitionBy("topic_id")))
+                .groupBy("publisher_id")
+                .agg(F.count("*").alias("readings"), F.avg(value - F.col("level")).alias("bias"))
+            )
+            biased = figures.join(biases, "publisher_id", "left")
+    finally:
+        figures.unpersist()
     return biases
+
+
+def _shared_figures(published: DataFrame) -> DataFrame:
+    """The figures on topics with two or more publishers, with one number standing for the topic."""
+    topic = Window.partitionBy(*TOPIC)
+    figures = state_readings(published).withColumn("figure_id", F.monotonically_increasing_id())
+    numbered = figures.withColumns({"topic_id": F.min("figure_id").over(topic), "publishers": F.count("*").over(topic)})
+    return numbered.where(F.col("publishers") > 1).select("publisher_id", "topic_id", "progress_pct")

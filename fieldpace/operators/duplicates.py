@@ -1,21 +1,15 @@
 """Records that share a logical key: which one is kept, how many go, and where they disagree."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldpace.functions.paths import folder_year, path_order
+from fieldpace.functions.paths import ingest_order
 from fieldpace.operators.components import least_connected
 from fieldpace.operators.groups import first_per_group, with_group_size_and_least
 from fieldpace.schemas import FILE, LOGICAL_KEY, TOPIC
 from fieldpace.sources.storage import stage
 
 
-def ingest_order(years: list[int] | None = None) -> list[Column]:
-    """The order that decides which duplicate is first: requested year, then path, then sheet row."""
-    by_request = [F.array_position(F.lit(list(years)), folder_year("path"))] if years else []
-    return [*by_request, path_order("path"), F.col("row_idx")]
-
-
 def keep_first(records: DataFrame, years: list[int] | None = None) -> DataFrame:
     """The first whole record of each logical key in ingest order, even if a later file corrects it."""
     return first_per_group(records, LOGICAL_KEY, ingest_order(years))

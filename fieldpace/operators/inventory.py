@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldpace.functions.paths import archive_year, base_name, folder_year, has_workbook_extension, is_workbook, path_order
+from fieldpace.functions.paths import archive_year, base_name, file_order, folder_year, has_workbook_extension, is_workbook, path_order
 from fieldpace.operators.groups import first_per_group, with_group_size_and_least
 from fieldpace.operators.links import SIGHTING_ORDER
 from fieldpace.operators.ranking import number_within
@@ -28,16 +28,16 @@ def of_years(files: DataFrame, years: Iterable[int] | None) -> DataFrame:
     return files.where(reduce(or_, conditions)) if conditions else files
 
 
-def list_workbooks(files: DataFrame) -> DataFrame:
-    """The workbooks among the files, numbered within each publisher in the order they are ingested."""
-    workbooks = files.where(is_workbook("path")).select(
+def list_workbooks(files: DataFrame, years: list[int] | None = None) -> DataFrame:
+    """The workbooks among the files, or those of `years`, numbered per publisher in the order they are ingested."""
+    workbooks = of_years(files, years).where(is_workbook("path")).select(
         *FILE,
         base_name("path").alias("source_file"),
         folder_year("path").alias("year"),
         F.octet_length("content").cast("long").alias("size_bytes"),
     )
-    # Shuffled first, so that sampling for the sort doesn't read every file's bytes a second time.
-    return number_within(workbooks.repartition(*FILE), ["publisher_id"], [path_order("path")], "ingest_rank")
+    # Staged first, so that sampling for the sort doesn't read every file's bytes a second time.
+    return number_within(stage(workbooks), ["publisher_id"], file_order(years), "ingest_rank")
 
 
 def identical_workbooks(files: DataFrame) -> DataFrame:

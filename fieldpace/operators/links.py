@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldpace.functions.dates import utc_date
-from fieldpace.functions.html import anchor_text, anchors, decode_entities, raw_href
+from fieldpace.functions.html import anchor_text, anchors, decode_entities
 from fieldpace.functions.urls import download_url, link_year, safe_file_name, stem
 
 PAGE = ["listing_id", "page_no"]
@@ -36,10 +36,10 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 def page_links(pages: DataFrame) -> DataFrame:
     """One row per link of each page, with its place on the page, its `href` and its `title`."""
     found = pages.select(*PAGE, "publisher_id", "fetched_at", F.posexplode(anchors("html")).alias("index", "anchor"))
-    links = found.withColumns({"link_pos": F.col("index") + 1, "href": raw_href("anchor"), "title": anchor_text("anchor")})
-    links = links.withColumn("href", decode_entities(F.col("href")))
-    title = F.when(F.col("title") == "", stem(F.col("href"))).otherwise(F.col("title"))
-    return links.withColumn("title", title).drop("index", "anchor")
+    anchor, href, text = F.col("anchor"), F.col("href"), F.col("text")
+    links = found.withColumns({"href": decode_entities(anchor["raw_href"]), "text": anchor_text(anchor["source"])})
+    titled = links.withColumns({"link_pos": F.col("index") + 1, "title": F.when(text == "", stem(href)).otherwise(text)})
+    return titled.drop("index", "anchor", "text")
 
 
 def report_links(pages: DataFrame, site: Site = Site()) -> DataFrame:

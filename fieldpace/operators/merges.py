@@ -1,10 +1,12 @@
 """Bring a batch of parsed records into the published table, or keep the history of their values."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fieldpace.functions.dates import utc_date
 from fieldpace.functions.measures import in_range
-from fieldpace.operators.duplicates import ingest_order, keep_first
+from fieldpace.functions.paths import ingest_order
+from fieldpace.operators.duplicates import keep_first
 from fieldpace.operators.groups import first_per_group
 from fieldpace.schemas import LOGICAL_KEY, MEASURES, PUBLISHED_COLUMNS
 
@@ -40,12 +42,21 @@ def upsert_latest(published: DataFrame, records: DataFrame) -> DataFrame:
     return merged.select(*LOGICAL_KEY, "values.*", "action").select(*PUBLISHED_COLUMNS, "action")
 
 
+def _without_repeats(loads: DataFrame, in_time: WindowSpec) -> DataFrame:
+    value = F.struct("progress_pct")
+    return loads.withColumn("is_change", ~value.eqNullSafe(F.lag(value).over(in_time))).where("is_change")
+
+
 def revision_history(records: DataFrame) -> DataFrame:
-    """Each key's successive values of `progress_pct`, with the time during which each was current."""
-    loads = first_per_group(records, [*LOGICAL_KEY, "loaded_at"], ingest_order())
+    """Each key's successive values of `progress_pct`, with the time during which each was current.
+
+    A key that is loaded over and over is thinned out per instant and then per day, in parallel. Its
+    last window sees only real changes and one load a day.
+    """
+    within_day = Window.partitionBy(*LOGICAL_KEY, utc_date("loaded_at")).orderBy("loaded_at")
     in_time = Window.partitionBy(*LOGICAL_KEY).orderBy("loaded_at")
-    value = F.struct("progress_pct")
-    changes = loads.withColumn("is_change", ~value.eqNullSafe(F.lag(value).over(in_time))).where("is_change")
+    loads = first_per_group(records, [*LOGICAL_KEY, "loaded_at"], ingest_order())
+    changes = _without_repeats(_without_repeats(loads, within_day), in_time)
     return changes.select(
         *LOGICAL_KEY,
         F.row_number().over(in_time).alias("version"),

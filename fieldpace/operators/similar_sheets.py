@@ -13,46 +13,66 @@ from fieldpace.sources.storage import stage
 BANDS = 24
 HASHES_PER_BAND = 6
 MIN_SIMILARITY = 0.8
+# A crowded bucket is split so that each slice pairs up this many of its contents with the rest.
+CONTENTS_PER_SLICE = 256
 
 
-def similar_sheets(cells: DataFrame) -> DataFrame:
+def similar_sheets(cells: DataFrame, contents_per_slice: int = CONTENTS_PER_SLICE) -> DataFrame:
     """The pairs of one publisher's sheets with a Jaccard similarity of `MIN_SIMILARITY` or more.
 
-    Identical sheets are reduced to one content first, so a large group of copies is hashed and
-    compared once and multiplies only in the result itself. Contents are compared, in full, only if
-    they share a band.
+    Identical sheets are reduced to one `content` first, so a large group of copies is compared once
+    and multiplies only in the result itself. Contents are compared, in full, only if they share a band.
     """
-    tokens = cells.where(F.col("cell").isNotNull()).select(*FILE, F.xxhash64("row_idx", "col_idx", "cell").alias("token"))
-    sheets = tokens.repartition(*FILE).groupBy(*FILE).agg(F.sort_array(F.collect_set("token")).alias("tokens"))
-    content = F.unhex(F.md5(F.concat_ws(",", "publisher_id", F.col("tokens").cast("array<string>"))))
-    sheets = stage(sheets.withColumn("content", content))
-    contents = sheets.drop("path").dropDuplicates(["content"])
+    sheets = stage(_fingerprint(cells))
+    near = _measure(stage(_candidates(sheets, contents_per_slice)), sheets).where(F.col("similarity") >= MIN_SIMILARITY)
+    copied = sheets.groupBy("content").count().where(F.col("count") > 1).select("content", "content", F.lit(1.0))
+
+    one, other = F.col("one"), F.col("other")
+    return (
+        near.union(copied)
+        .join(sheets.select("content", *FILE).toDF("content_a", "publisher_id", "one"), "content_a")
+        .repartition("publisher_id", one)
+        .join(sheets.select("content", "path").toDF("content_b", "other"), "content_b")
+        .where((F.col("content_a") != F.col("content_b")) | (one < other))
+        .select("publisher_id", F.least(one, other).alias("path_a"), F.greatest(one, other).alias("path_b"), "similarity")
+    )
+
+
+def _fingerprint(cells: DataFrame) -> DataFrame:
+    """Each sheet as a set of 64-bit `tokens`, one per cell, with a digest of that set and its band keys."""
+    token = F.xxhash64("row_idx", "col_idx", "cell").alias("token")
+    tokens = cells.where(F.col("cell").isNotNull()).select(*FILE, token).repartition(*FILE)
+    sheets = tokens.groupBy(*FILE).agg(F.sort_array(F.collect_set("token")).alias("tokens"))
+    digest = F.unhex(F.md5(F.concat_ws(",", "publisher_id", F.col("tokens").cast("string"))))
+    return sheets.withColumns({"content": digest, "bands": F.arrow_udf(_band_keys, "array<bigint>")("tokens")})
+
 
-    band_keys = F.arrow_udf(_band_keys, "array<bigint>")
-    bands = stage(contents.select("publisher_id", "content", F.explode(band_keys("tokens")).alias("band")))
+def _candidates(sheets: DataFrame, contents_per_slice: int) -> DataFrame:
+    """The pairs of different contents that share a band."""
+    contents = sheets.select("publisher_id", "content", "bands").distinct()
     bucket = ["publisher_id", "band"]
-    candidates = (
-        bands.withColumnRenamed("content", "content_a")
-        .join(bands.withColumnRenamed("content", "content_b"), bucket)
+    bands = contents.select("publisher_id", "content", F.explode("bands").alias("band"))
+    members = bands.join(bands.groupBy(*bucket).count().where(F.col("count") > 1), bucket)
+    slices = F.ceil(F.col("count") / contents_per_slice)
+    own_slice, every_slice = F.pmod(F.xxhash64("content"), slices), F.explode(F.sequence(F.lit(0), slices - 1))
+    return (
+        members.select(*bucket, own_slice.alias("slice"), F.col("content").alias("content_a"))
+        .join(members.select(*bucket, every_slice.alias("slice"), F.col("content").alias("content_b")), [*bucket, "slice"])
         .where(F.col("content_a") < F.col("content_b"))
         .select("content_a", "content_b")
         .distinct()
     )
+
+
+def _measure(pairs: DataFrame, sheets: DataFrame) -> DataFrame:
+    """The exact similarity of each pair of contents."""
+    involved = pairs.select(F.explode(F.array("content_a", "content_b")).alias("content"))
+    contents = sheets.join(involved, "content", "left_semi").select("content", "tokens").dropDuplicates(["content"])
     for side in "ab":
-        candidates = candidates.join(contents.select("content", "tokens").toDF(f"content_{side}", f"tokens_{side}"), f"content_{side}")
+        pairs = pairs.join(contents.toDF(f"content_{side}", f"tokens_{side}"), f"content_{side}")
     shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
     similarity = shared / (F.size("tokens_a") + F.size("tokens_b") - shared)
-    near = candidates.select("content_a", "content_b", similarity.alias("similarity"))
-    copied = sheets.groupBy("content").count().where(F.col("count") > 1).select("content", "content", F.lit(1.0))
-    pairs = near.where(F.col("similarity") >= MIN_SIMILARITY).union(copied)
-
-    paths = sheets.select("content", *FILE)
-    pairs = pairs.join(paths.toDF("content_a", "publisher_id", "one"), "content_a").join(
-        paths.drop("publisher_id").toDF("content_b", "other"), "content_b"
-    )
-    return pairs.where((F.col("content_a") != F.col("content_b")) | (F.col("one") < F.col("other"))).select(
-        "publisher_id", F.least("one", "other").alias("path_a"), F.greatest("one", "other").alias("path_b"), "similarity"
-    )
+    return pairs.select("content_a", "content_b", similarity.alias("similarity"))
 
 
 def _band_keys(token_lists: pa.Array) -> pa.Array:

@@ -11,8 +11,9 @@ from fieldpace.operators.blocks import interpret_rows, records_of
 from fieldpace.operators.groups import spread
 from fieldpace.operators.rows import sheet_values, without_figures
 from fieldpace.plans.parsing import check_files
+from fieldpace.plans.rebuilding import gather_workbooks, parse_years
 from fieldpace.plans.reports import reports_folder
-from fieldpace.schemas import SHEET_ROW
+from fieldpace.schemas import FILE, SHEET_ROW
 from fieldpace.sources.formats import save
 from fieldpace.sources.storage import output_folder, stage
 from fieldpace.sources.tables import read_table
@@ -29,6 +30,17 @@ def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.list_workbooks(_files(spark, data_dir))
 
 
+def scan_years(spark: SparkSession, data_dir: str, years: str | Iterable[int] = range(2026, 2018, -1)) -> DataFrame:
+    """List the loose workbooks that a backfill of `years` would parse, in its order. By default the newest year leads."""
+    return inventory.list_workbooks(_files(spark, data_dir), parse_years(years))
+
+
+def union_sources(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
+    """List every workbook that a full build would parse, loose or from an archive, in its order."""
+    workbooks, _ = gather_workbooks(_files(spark, data_dir), force)
+    return inventory.list_workbooks(workbooks)
+
+
 def identical_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find workbooks that landed more than once under different paths."""
     return inventory.identical_workbooks(_files(spark, data_dir))
@@ -36,7 +48,7 @@ def identical_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_sheet_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode the active sheet of every workbook into typed cells, quarantining unreadable workbooks."""
-    decoded = stage(decode_workbooks(spread(_files(spark, data_dir))))
+    decoded = stage(decode_workbooks(spread(_files(spark, data_dir), FILE)))
     save(unreadable_files(decoded, "workbook"), reports_folder(output_folder(spark, output_dir)), "quarantine")
     values = (F.col(f"cell.{name}").alias(f"cell_{name}") for name in ("text", "num", "date"))
     return typed_cells(decoded).select(*SHEET_ROW, "col_idx", "declared_cols", "cell.kind", *values)
@@ -44,13 +56,13 @@ def read_sheet_cells(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def quarantine_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the workbooks and archives that can't be read, with the reason."""
-    return save(check_files(spread(_files(spark, data_dir))), output_folder(spark, output_dir), "quarantine")
+    return save(check_files(spread(_files(spark, data_dir), FILE)), output_folder(spark, output_dir), "quarantine")
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count workbooks and their records per file, year folder and publisher."""
     files = _files(spark, data_dir)
-    values = sheet_values(typed_cells(decode_workbooks(spread(files))), uniform_width=True)
+    values = sheet_values(typed_cells(decode_workbooks(spread(files, FILE))), uniform_width=True)
     rows = interpret_rows(without_figures(values), Vocabulary.read(spark, data_dir))
     return inventory.ingest_counts(files.where(is_workbook("path")), records_of(rows))
 

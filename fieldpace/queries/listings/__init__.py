@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldpace.operators import listings
 from fieldpace.operators.groups import spread
-from fieldpace.operators.links import LINK, Site, distinct_pages, page_links, report_links
+from fieldpace.operators.links import LINK, PAGE, Site, distinct_pages, page_links, report_links
 from fieldpace.plans import fetching
 from fieldpace.sources.storage import output_folder
 from fieldpace.sources.tables import read_table
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "listing_pages"))
+    return spread(read_table(spark, data_dir, "listing_pages"), PAGE)
 
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:

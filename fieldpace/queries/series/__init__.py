@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldpace.operators import curves, series
+from fieldpace.operators import curves, repairs, series
 from fieldpace.sources.tables import read_table
 
 
@@ -58,3 +58,18 @@ def stalled_planting(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_progress_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit an S-curve to every series, giving its midpoint and speed."""
     return curves.logistic_fits(_published(spark, data_dir))
+
+
+def season_label_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find rows that an odd season label cuts off from their series, and the label they should have."""
+    return repairs.odd_season_labels(_published(spark, data_dir))
+
+
+def recovered_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover missing and unusable readings from the previous week that the next report prints."""
+    return repairs.recovered_readings(_published(spark, data_dir))
+
+
+def dropped_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find unfinished series that vanished from reports, as happens when a label stops being recognised."""
+    return repairs.dropped_series(_published(spark, data_dir))

@@ -43,10 +43,12 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a Parquet table in the shared folder.
 
     Unlike a checkpoint, the table has a known size for join planning and lets its readers prune
-    columns and push filters down.
+    columns and push filters down. Its folder, which is made here, is removed when the application ends.
     """
     path = new_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)
+    file_system, hadoop_path = _resolve(rows.sparkSession, path)
+    file_system.deleteOnExit(hadoop_path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

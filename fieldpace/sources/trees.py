@@ -54,7 +54,7 @@ def landed_files(spark: SparkSession, location: str) -> DataFrame:
     a single tree or a single file. Filter the rows first, then get their bytes from `with_content`.
     """
     if is_table(location):
-        return spread(spark.read.schema(TABLES["raw_files"]).parquet(str(location)))
+        return spread(spark.read.schema(TABLES["raw_files"]).parquet(str(location)), FILE)
     entries = spark.createDataFrame(_top_entries(canonical(spark, location)))
     tasks = spark.sparkContext.defaultParallelism
     # Year folders are dealt out again before they are walked, so a large publisher isn't one task.

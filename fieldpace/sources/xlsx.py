@@ -3,6 +3,9 @@
 import io
 import posixpath
 import re
+from collections.abc import Iterator
+from string import ascii_uppercase
+from typing import BinaryIO
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
@@ -15,6 +18,7 @@ _BUILTIN_DATE_FORMATS = frozenset(map(str, [*range(14, 23), *range(45, 48)]))
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _DATE_LETTERS = re.compile("[dmyhs]", re.IGNORECASE)
 _LAST_COLUMN = re.compile(r"\b([A-Za-z]{1,3})\$?[0-9]*$")
+_FIRST_COLUMNS = {letter: number for number, letter in enumerate(ascii_uppercase, 1)}
 
 
 class Unreadable(Exception):
@@ -101,22 +105,30 @@ def _column_number(letters: str) -> int:
     return sum((ord(letter) - 64) * 26**place for place, letter in enumerate(reversed(letters.upper())))
 
 
-def _sheet_values(sheet, ns: str, strings: list[str], date_styles: set[str]) -> tuple[int | None, list[tuple]]:
+def _completed(stream: BinaryIO, *tags: str) -> Iterator[ElementTree.Element]:
+    """The elements with these tags, as they are read. The XML is checked to its very end."""
+    parser = ElementTree.XMLPullParser()
+    while chunk := stream.read(1 << 18):
+        parser.feed(chunk)
+        yield from [element for _, element in parser.read_events() if element.tag in tags]
+    parser.close()
+    yield from [element for _, element in parser.read_events() if element.tag in tags]
+
+
+def _sheet_values(sheet: BinaryIO, ns: str, strings: list[str], date_styles: set[str]) -> tuple[int | None, list[tuple]]:
     row_tag, cell_tag, value_tag, inline_tag, range_tag = (ns + name for name in ("row", "c", "v", "is", "dimension"))
-    declared_cols, row, values, columns = None, 0, [], {}
-    for _, element in ElementTree.iterparse(sheet):
-        if element.tag != row_tag:
-            if element.tag == range_tag and (last := _LAST_COLUMN.search(element.get("ref", ""))):
-                declared_cols = _column_number(last[1])
+    declared_cols, row, values = None, 0, []
+    for element in _completed(sheet, row_tag, range_tag):
+        if element.tag == range_tag:
+            last = _LAST_COLUMN.search(element.get("ref", ""))
+            declared_cols = last and _column_number(last[1])
             continue
         row, column = int(element.get("r", row + 1)), 0
         if not 0 < row < 2**31:
             raise ValueError(f"no such row: {row}")
         for cell in element.findall(cell_tag):
             letters = cell.get("r", "").rstrip("0123456789")
-            if letters and letters not in columns:
-                columns[letters] = _column_number(letters)
-            column = columns.get(letters, column + 1)
+            column = _FIRST_COLUMNS.get(letters) or (_column_number(letters) if letters else column + 1)
             cell_type, stored = cell.get("t", "n"), cell.findtext(value_tag)
             if cell_type == "inlineStr" and (inline := cell.find(inline_tag)) is not None:
                 values.append((row, column, "str", _joined_runs(inline, ns), None))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldpace.functions.dates import utc_date
 from fieldpace.functions.measures import NOTABLE_GAP, difference, in_range
-from fieldpace.operators.duplicates import ingest_order
+from fieldpace.functions.paths import ingest_order
 from fieldpace.operators.series import readings
 from fieldpace.schemas import SERIES, SHEET_ROW
 from fieldpace.streaming.runner import maintain_table

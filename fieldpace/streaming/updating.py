@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpace.concurrency import run_together
-from fieldpace.functions.paths import is_workbook
+from fieldpace.functions.paths import ingest_order, is_workbook
 from fieldpace.operators.blocks import UnknownCropPolicy
-from fieldpace.operators.duplicates import ingest_order, keep_first
+from fieldpace.operators.duplicates import keep_first
 from fieldpace.operators.groups import spread
 from fieldpace.plans.parsing import parse_workbooks
 from fieldpace.plans.publishing import TABLE_NAME, empty_table, publish
@@ -45,7 +45,7 @@ def update(
     def merge(files: DataFrame, batch_id: int) -> None:
         if stored.has_batch(batch_id):
             return
-        records, record_count, reports = parse_workbooks(spread(files), vocabulary, on_unknown_crop)
+        records, record_count, reports = parse_workbooks(spread(files, FILE), vocabulary, on_unknown_crop)
         writers = {f"{state}/reports/{name}/batch={batch_id}": rows.write.mode("overwrite") for name, rows in reports.items()}
         run_together(spark, *(partial(writer.parquet, path) for path, writer in writers.items()))
         if record_count:

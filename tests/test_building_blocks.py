@@ -1,15 +1,20 @@
 """Numbering, salted groups, connected components and stored tables."""
 
 import random
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from fieldpace.operators import analogs, components, curves, similar_sheets
 from fieldpace.operators.components import least_connected
 from fieldpace.operators.groups import with_group_size_and_least
 from fieldpace.operators.ranking import number_rows, number_within
+from fieldpace.sources import archives, trees, workbooks
 from fieldpace.sources.formats import save
 from fieldpace.sources.storage import shared_folder
 from fieldpace.sources.stored import StoredTable
@@ -69,3 +74,10 @@ def test_a_cluster_must_name_a_shared_folder(spark):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_task_helpers_load_where_the_package_is_not_installed():
+    helpers = [workbooks._decode, archives._unpack, trees._list, components._contract]
+    helpers += [curves._fit_logistic, curves._pool_falls, similar_sheets._band_keys, analogs._nearest]
+    load = "import pickle, sys; sys.modules['fieldpace'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(helpers), check=True)

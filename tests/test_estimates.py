@@ -80,7 +80,7 @@ def test_copies_pair_up_with_each_other_and_with_near_copies(spark):
     contents = {"b": rows, "c": rows, "a": [*rows[:8], ["x"]], "far": [*rows[:7], ["y"], ["z"]]}
     cells = [cell for path, content in contents.items() for cell in sheet(content, path)]
     cells += [cell | {"publisher_id": 2} for cell in sheet(rows)] + [cells[0] | {"path": path, "cell": None} for path in "de"]
-    assert tuples(similar_sheets(frame(spark, cells + cells[:5], "sheet_cells"))) == [(1, "a", "b", 0.8), (1, "a", "c", 0.8), (1, "b", "c", 1.0)]
+    assert tuples(similar_sheets(frame(spark, cells + cells[:5], "sheet_cells"), contents_per_slice=1)) == [(1, "a", "b", 0.8), (1, "a", "c", 0.8), (1, "b", "c", 1.0)]
 
 
 def test_analogs_are_the_truly_nearest_earlier_seasons(spark):
@@ -100,7 +100,7 @@ def test_analogs_are_the_truly_nearest_earlier_seasons(spark):
     rows += weekly([0.1, 1.0], crop_season="atual") + weekly([0.1, 0.8], crop_season="2020")
 
     found = defaultdict(list)
-    analogs = analog_seasons(frame(spark, rows, "published_progress"), direct_comparisons=1000)
+    analogs = analog_seasons(frame(spark, rows, "published_progress"), slab_size=16)
     for row in sorted(dicts(analogs), key=lambda row: row["analog_rank"]):
         own, other = (row["publisher_id"], row["crop_season"]), (row["analog_publisher_id"], row["analog_season"])
         assert other[1][:4] < own[1][:4] and other not in found[own] and row["analog_rank"] == len(found[own]) + 1

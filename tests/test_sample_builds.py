@@ -100,6 +100,7 @@ def test_table_from_workbooks_and_the_archives_of_empty_years(spark, data_dir, l
     filled = {(publisher, path[:4]) for publisher, path in landed if re.fullmatch(r"(?i)\d{4}/[^/]*\.xlsx", path)}
     unpacked = {(publisher, path): content for (publisher, path), content in members.items() if (publisher, path[:4]) not in filled}
     assert 0 < len(unpacked) < len(members)
+    assert tuples(files.union_sources(spark, data_dir), "publisher_id", "path") == sorted(workbooks(landed | unpacked))
     assert_same_rows(builds.build_dataset(spark, data_dir), first_records(landed | unpacked, data_dir))
 
 
