@@ -41,8 +41,8 @@ def parse(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def unpack(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Unpack yearly archives into year folders under OUTPUT/files."""
-    rebuilding.unpack_to_folders(spark, args.raw, f"{args.output}/files", args.output)
+    """Unpack yearly archives into year folders."""
+    rebuilding.unpack_to_folders(spark, args.raw, args.into or f"{args.output}/files", args.output)
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -70,10 +70,13 @@ def _argument_parser() -> argparse.ArgumentParser:
     for job in (backfill, reparse, update, parse, unpack):
         commands[job].add_argument("--raw", required=True, help="landed files: a folder, a file or a .parquet table")
     for job in (backfill, reparse, update, parse):
-        commands[job].add_argument("--vocabulary", help="folder with lookup tables to use in place of the built-in ones")
+        commands[job].add_argument(
+            "--vocabulary", help="folder with lookup tables to use in place of the built-in ones"
+        )
         commands[job].add_argument("--on-unknown-crop", choices=("carry", "skip"), default="carry")
     commands[backfill].add_argument("--years", type=rebuilding.parse_years, help="comma-separated; all if left out")
     commands[backfill].add_argument("--force", action="store_true", help="unpack archives of years that have workbooks")
+    commands[unpack].add_argument("--into", help="where the year folders go, such as RAW (default: OUTPUT/files)")
     commands[export].add_argument("--source", help="the published Parquet table; by default the one in OUTPUT")
     commands[export].add_argument("--formats", default="parquet,csv", help="comma-separated (default: %(default)s)")
     commands[query].add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")

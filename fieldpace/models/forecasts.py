@@ -85,7 +85,9 @@ def forecast_finish_date(published: DataFrame, cutoff: date) -> Forecast:
     """The days each state series needs from its half-way reading to 90 percent, scored against the median."""
     value, actual = F.col("progress_pct"), F.col("actual_days")
     whole_series = in_time().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    half_date, finish_date = (F.min(F.when(value >= mark, F.col("report_date"))).over(whole_series) for mark in (0.5, 0.9))
+    half_date, finish_date = (
+        F.min(F.when(value >= mark, F.col("report_date"))).over(whole_series) for mark in (0.5, 0.9)
+    )
     rows = _with_momentum(state_readings(published)).withColumns({"half_date": half_date, "finish_date": finish_date})
     halves = rows.where(F.col("report_date") == F.col("half_date"))
     halves = stage(halves.select(*SERIES, "half_date", "finish_date", value, "gain", "earlier_gain"))

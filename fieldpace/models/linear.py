@@ -52,4 +52,6 @@ def _fit(examples: DataFrame, features: list[Column], label: Column, family: str
         model = learner.fit(training.withColumn("features", array_to_vector(F.col("values"))))
     finally:
         training.unpersist()
-    return sum((float(weight) * feature for weight, feature in zip(model.coefficients, features)), F.lit(model.intercept))
+    return sum(
+        (float(weight) * feature for weight, feature in zip(model.coefficients, features)), F.lit(model.intercept)
+    )

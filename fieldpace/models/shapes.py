@@ -2,6 +2,7 @@
 
 from functools import partial
 from itertools import pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
@@ -30,20 +31,37 @@ def cluster_shapes(published: DataFrame, clusters: int = 5, restarts: int = 3) -
     Shapes are whole days between weekly reports, so there are few distinct ones, and only those are
     iterated over, weighted by their series. The best of several restarts guards against a poor start.
     """
-    stretches = (F.datediff(f"date_{end}", f"date_{start}").alias(name) for name, (start, end) in zip(SHAPE, pairwise(MARKS)))
+    stretches = (
+        F.datediff(f"date_{end}", f"date_{start}").alias(name) for name, (start, end) in zip(SHAPE, pairwise(MARKS))
+    )
     series = stage(finished_seasons(published).select(*SERIES, *stretches))
     shapes = stage(series.groupBy(*SHAPE).count())
 
     centres = shapes.select(*SHAPE).take(clusters + 1)
     if len(centres) > clusters:
         points = shapes.select(array_to_vector(F.array(*SHAPE)).alias("features"), "count")
-        attempts = [KMeans(k=clusters, weightCol="count", seed=seed, maxIter=100, tol=1e-9) for seed in range(restarts)]
-        models = run_together(published.sparkSession, *(partial(attempt.fit, points) for attempt in attempts))
-        centres = min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
+        attempts = (partial(_k_means, points, clusters, seed) for seed in range(restarts))
+        _, centres = min(run_together(published.sparkSession, *attempts), key=itemgetter(0))
 
     distances = F.array(
-        *(sum((F.col(name) - float(days)) ** 2 for name, days in zip(SHAPE, centre)) for centre in sorted(centres, key=sum))
+        *(
+            sum((F.col(name) - float(days)) ** 2 for name, days in zip(SHAPE, centre))
+            for centre in sorted(centres, key=sum)
+        )
     ).cast("array<double>")
     assigned = series.withColumn("cluster", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
-    summary = assigned.groupBy("cluster").agg(F.count("*").alias("series"), *(F.avg(name).alias(name) for name in SHAPE))
+    summary = assigned.groupBy("cluster").agg(
+        F.count("*").alias("series"), *(F.avg(name).alias(name) for name in SHAPE)
+    )
     return Clustering(assigned, summary)
+
+
+def _k_means(points: DataFrame, clusters: int, seed: int) -> tuple[tuple[int, float], list]:
+    """How poor one run is, by its empty clusters and then its squared error, and its centres.
+
+    Starts alternate, because k-means|| can come up short of centres when a few outliers dominate.
+    """
+    start = "random" if seed % 2 else "k-means||"
+    model = KMeans(k=clusters, weightCol="count", initMode=start, seed=seed, maxIter=100, tol=1e-9).fit(points)
+    empty = clusters - sum(size > 0 for size in model.summary.clusterSizes)
+    return (empty, model.summary.trainingCost), model.clusterCenters()

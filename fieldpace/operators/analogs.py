@@ -74,7 +74,8 @@ def _search(points: DataFrame, examples: DataFrame, analogs: int) -> DataFrame:
         names = members.select(["publisher_id", "crop_season"]).take(member)
         return pa.table([*seekers.select(_POINT).take(seeker).columns, *names.columns, distance], _POINT + _ANALOG)
 
-    schema = f"{points.select(*_POINT).schema.toDDL()}, analog_publisher_id bigint, analog_season string, distance double"
+    point_schema = points.select(*_POINT).schema.toDDL()
+    schema = f"{point_schema}, analog_publisher_id bigint, analog_season string, distance double"
     seekers = points.select(*(F.col(name).alias(name) for name in (*_POINT, "slab")))
     return seekers.groupBy(*_SLAB).cogroup(examples.groupBy(*_SLAB)).applyInArrow(search_slab, schema)
 

@@ -46,7 +46,9 @@ def fill_context(classified: DataFrame, on_unknown_crop: UnknownCropPolicy = "ca
             "_crop": latest(F.when(sets_crop, F.struct("crop", "crop_season"))),
             "_activity": latest(F.when(clears_table, F.struct(F.when(~sets_crop, F.col("activity")).alias("key")))),
             "_average": latest(F.when(clears_table, False).when(row_class == "header", F.col("announces_average"))),
-            "_waiting": latest(F.when(row_class == "header", True).when(clears_table | (row_class == "dates"), False), -1),
+            "_waiting": latest(
+                F.when(row_class == "header", True).when(clears_table | (row_class == "dates"), False), -1
+            ),
             "_heading": latest(F.when(is_heading, F.struct("row_idx", "crop_label", "crop"))),
         }
     )
@@ -72,7 +74,9 @@ def fill_context(classified: DataFrame, on_unknown_crop: UnknownCropPolicy = "ca
     ).drop("_crop", "_activity", "_average", "_waiting", "_heading", "_block")
 
 
-def interpret_rows(values: DataFrame, vocabulary: Vocabulary, on_unknown_crop: UnknownCropPolicy = "carry") -> DataFrame:
+def interpret_rows(
+    values: DataFrame, vocabulary: Vocabulary, on_unknown_crop: UnknownCropPolicy = "carry"
+) -> DataFrame:
     """Every row of `rows.sheet_values` with its context and, in a block's body, its state.
 
     `is_data` marks the rows of a state or a total, and `is_record` those of them in a sheet that is

@@ -15,7 +15,7 @@ from fieldpace.schemas import LOGICAL_KEY, SERIES
 _FIT_STEPS = 25
 # Rates per day to start from: a slow season, a usual one and a sudden one.
 _STARTING_RATES = (0.03, 0.1, 0.4)
-_LOG_RATE_RANGE = (np.log(1e-6), np.log(20.0))
+_LOG_RATE_RANGE = (np.log(1e-6), np.log(5.0))
 
 
 def _gather(published: DataFrame) -> DataFrame:

@@ -7,7 +7,15 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldpace.functions.paths import archive_year, base_name, file_order, folder_year, has_workbook_extension, is_workbook, path_order
+from fieldpace.functions.paths import (
+    archive_year,
+    base_name,
+    file_order,
+    folder_year,
+    has_workbook_extension,
+    is_workbook,
+    path_order,
+)
 from fieldpace.operators.groups import first_per_group, with_group_size_and_least
 from fieldpace.operators.links import SIGHTING_ORDER
 from fieldpace.operators.ranking import number_within
@@ -56,7 +64,9 @@ def identical_workbooks(files: DataFrame) -> DataFrame:
 
 def ingest_counts(workbooks: DataFrame, records: DataFrame) -> DataFrame:
     """Workbooks, workbooks without records, and records: per file, per year folder and per publisher."""
-    counted = workbooks.select(*FILE, folder_year("path").alias("year")).join(records.groupBy(*FILE).count(), FILE, "left")
+    counted = workbooks.select(*FILE, folder_year("path").alias("year")).join(
+        records.groupBy(*FILE).count(), FILE, "left"
+    )
     levels = [["publisher_id", "year", "path"], ["publisher_id", "year"], ["publisher_id"]]
     level = F.when(F.grouping("year") == 1, "publisher").when(F.grouping("path") == 1, "year").otherwise("file")
     totals = counted.groupingSets(levels, *levels[0]).agg(

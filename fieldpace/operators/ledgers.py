@@ -8,9 +8,17 @@ from fieldpace.schemas import FILE
 
 ENTRY_KEY = ["publisher_id", "url"]
 
-_BODY = "downloaded map<string, struct<path: string, timestamp: string>>"
+# Entries are parsed one by one, so that an entry of the wrong shape doesn't take the others with it.
+_BODY = "downloaded map<string, string>"
+_ENTRY = "path string, timestamp string"
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unparsed"}
-_ISO_INSTANT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.,][0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
+_ISO_INSTANT = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+
+
+def _instant(text: Column) -> Column:
+    """ISO 8601 text with an offset as a timestamp. Spark's cast alone would also accept `2025`."""
+    with_seconds = F.regexp_replace(text, r"([T ]\d\d:\d\d)(?!:)", "$1:00")
+    return F.when(text.rlike(_ISO_INSTANT), F.translate(with_seconds, ",", ".").try_cast("timestamp"))
 
 
 def _is_well_formed(body: str) -> Column:
@@ -35,10 +43,8 @@ def ledger_entries(ledger_files: DataFrame) -> DataFrame:
     entries = ledger_files.where(_is_well_formed("body")).select(
         "publisher_id", F.posexplode(downloaded).alias("place", "url", "entry")
     )
-    written = F.col("entry.timestamp")
-    instant = F.when(written.rlike(_ISO_INSTANT), F.translate(written, ",", ".").try_cast("timestamp"))
-    latest = first_per_group(entries, ENTRY_KEY, [F.desc("place")])
-    return latest.select(*ENTRY_KEY, "entry.path", instant.alias("downloaded_at"))
+    latest = first_per_group(entries, ENTRY_KEY, [F.desc("place")]).withColumn("entry", F.from_json("entry", _ENTRY))
+    return latest.select(*ENTRY_KEY, "entry.path", _instant(F.col("entry.timestamp")).alias("downloaded_at"))
 
 
 def merge_downloads(entries: DataFrame, downloads: DataFrame) -> DataFrame:
@@ -52,7 +58,10 @@ def merge_downloads(entries: DataFrame, downloads: DataFrame) -> DataFrame:
     merged = (
         stored.unionByName(downloads, allowMissingColumns=True)
         .groupBy(*ENTRY_KEY)
-        .agg(F.max(F.struct("downloaded_at", "download_id", "path")).alias("latest"), F.bool_or(is_stored).alias("was_stored"))
+        .agg(
+            F.max(F.struct("downloaded_at", "download_id", "path")).alias("latest"),
+            F.bool_or(is_stored).alias("was_stored"),
+        )
         .select(*ENTRY_KEY, "latest.*", "was_stored")
     )
     action = F.when(is_stored, "kept").when(F.col("was_stored"), "updated").otherwise("inserted")

@@ -38,7 +38,9 @@ def page_links(pages: DataFrame) -> DataFrame:
     found = pages.select(*PAGE, "publisher_id", "fetched_at", F.posexplode(anchors("html")).alias("index", "anchor"))
     anchor, href, text = F.col("anchor"), F.col("href"), F.col("text")
     links = found.withColumns({"href": decode_entities(anchor["raw_href"]), "text": anchor_text(anchor["source"])})
-    titled = links.withColumns({"link_pos": F.col("index") + 1, "title": F.when(text == "", stem(href)).otherwise(text)})
+    titled = links.withColumns(
+        {"link_pos": F.col("index") + 1, "title": F.when(text == "", stem(href)).otherwise(text)}
+    )
     return titled.drop("index", "anchor", "text")
 
 

@@ -57,9 +57,10 @@ def crawl_cutoffs(pages: DataFrame, site: Site = Site()) -> DataFrame:
     is_kept = F.col("is_reached") & (new_links > 0) & (page < site.page_limit)
     own_reason = F.when(F.col("is_reached") & ~is_kept, F.when(F.col("failed"), "failed").otherwise("no_new_links"))
     pages_kept = F.count_if(is_kept).cast("int")
+    stop_reason = F.coalesce(F.when(pages_kept == site.page_limit, "limit"), F.max(own_reason), F.lit("missing"))
     return per_page.groupBy("listing_id").agg(
         pages_kept.alias("pages_kept"),
-        F.coalesce(F.when(pages_kept == site.page_limit, "limit"), F.max(own_reason), F.lit("missing")).alias("stop_reason"),
+        stop_reason.alias("stop_reason"),
         F.sum(F.when(is_kept, new_links).otherwise(0)).alias("links_found"),
         F.sum(F.when(is_kept, 0).otherwise(new_links)).alias("links_missed"),
     )
@@ -79,7 +80,9 @@ def successive_listings(pages: DataFrame) -> DataFrame:
         F.min("publisher_id").alias("publisher_id"), F.min("fetched_at").alias("fetched_at")
     )
     numbered = number_rows(listings, ["publisher_id", "fetched_at", "listing_id"])
-    before = numbered.select("publisher_id", (F.col("position") + 1).alias("position"), F.col("listing_id").alias("previous_id"))
+    before = numbered.select(
+        "publisher_id", (F.col("position") + 1).alias("position"), F.col("listing_id").alias("previous_id")
+    )
     return numbered.join(before, ["publisher_id", "position"]).select("listing_id", "publisher_id", "previous_id")
 
 

@@ -37,7 +37,10 @@ def with_broken_rules(records: DataFrame, crop_labels: DataFrame) -> DataFrame:
 def count_violations(records: DataFrame, crop_labels: DataFrame) -> DataFrame:
     """One row per rule with the number of records that break it, from a single pass."""
     counts = F.array(
-        *(F.struct(F.lit(name).alias("rule"), F.count_if(breaks).alias("violations")) for name, breaks in _rules().items())
+        *(
+            F.struct(F.lit(name).alias("rule"), F.count_if(breaks).alias("violations"))
+            for name, breaks in _rules().items()
+        )
     )
     totals = _prepare(records, crop_labels).agg(counts.alias("counts"), F.count("*").alias("checked"))
     return totals.select(F.inline("counts"), "checked").withColumn("passed", F.col("violations") == 0)

@@ -95,7 +95,9 @@ def assemble_rows(values: DataFrame) -> DataFrame:
     The array ends at the row's last cell, so a sheet that claims 16,384 columns costs nothing extra.
     """
     entries = F.collect_list(F.struct("col_idx", "cell")).alias("entries")
-    rows = values.groupBy(*SHEET_ROW, "width").agg(entries, *_row_labels()).withColumn("filled", F.col("entries.col_idx"))
+    rows = values.groupBy(*SHEET_ROW, "width").agg(entries, *_row_labels()).withColumn(
+        "filled", F.col("entries.col_idx")
+    )
     dense = F.transform(
         F.sequence(F.lit(1), F.array_max("filled")),
         lambda column: F.get("entries", F.array_position("filled", column).cast("int") - 1)["cell"],
@@ -167,7 +169,9 @@ def table_headings(values: DataFrame) -> DataFrame:
     """The header rows of tables, with their text and whether it announces a five-year average."""
     # Other labels are most of the text and can't be part of a header, so they go before rows are built.
     text = F.col("text")
-    texts = values.where(F.when(F.col("col_idx") == LABEL_COLUMN, text.rlike(TABLE_HEADING)).otherwise(text.isNotNull()))
+    texts = values.where(
+        F.when(F.col("col_idx") == LABEL_COLUMN, text.rlike(TABLE_HEADING)).otherwise(text.isNotNull())
+    )
     rows = texts.groupBy(*SHEET_ROW).agg(
         *_row_labels(),
         F.collect_set(F.struct("col_idx", "text")).alias("texts"),

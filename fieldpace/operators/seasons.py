@@ -1,6 +1,6 @@
 """Reduce each state's planting or harvest to its key dates, and compare those across states and years."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldpace.functions.dates import days_into_year, season_year
@@ -70,14 +70,15 @@ def fieldwork_overlaps(published: DataFrame) -> DataFrame:
     """
     start, end = F.col("date_10"), F.col("date_90")
 
-    def span_of(day):
+    def span_of(day: Column) -> Column:
         return F.floor(F.unix_date(day) / _SPAN_DAYS)
 
     place = ["publisher_id", "state", "span"]
     periods = finished_seasons(published).withColumn("span", F.explode(F.sequence(span_of(start), span_of(end))))
     periods = periods.select(*place, "crop", "crop_season", "activity", start, end)
     side_a, side_b = (
-        periods.toDF(*place, *(f"{name}_{side}" for name in ("crop", "season", "activity", "start", "end"))) for side in "ab"
+        periods.toDF(*place, *(f"{name}_{side}" for name in ("crop", "season", "activity", "start", "end")))
+        for side in "ab"
     )
     first, last = F.greatest("start_a", "start_b"), F.least("end_a", "end_b")
     overlaps = side_a.join(side_b, place).where(
@@ -103,13 +104,17 @@ def planting_half_days(published: DataFrame) -> DataFrame:
 def late_plantings(published: DataFrame, late_days: int = 10, min_history: int = 2) -> DataFrame:
     """Each planting's delay against the median of its publisher's earlier seasons of that crop and state."""
     history = (
-        Window.partitionBy("publisher_id", "crop", "state").orderBy("season_year").rangeBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("publisher_id", "crop", "state")
+        .orderBy("season_year")
+        .rangeBetween(Window.unboundedPreceding, -1)
     )
     compared = planting_half_days(published).withColumns(
         {"earlier": F.count("*").over(history), "usual_day": F.percentile("half_day", 0.5).over(history)}
     )
     delay = F.col("half_day") - F.col("usual_day")
-    return compared.where(F.col("earlier") >= min_history).withColumns({"delay_days": delay, "is_late": delay >= late_days})
+    return compared.where(F.col("earlier") >= min_history).withColumns(
+        {"delay_days": delay, "is_late": delay >= late_days}
+    )
 
 
 def planting_trends(published: DataFrame, min_seasons: int = 3) -> DataFrame:

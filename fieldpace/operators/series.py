@@ -59,7 +59,8 @@ def prev_week_revisions(published: DataFrame) -> DataFrame:
     pairs = with_day_no(published).select(
         *LOGICAL_KEY, week_before.alias("first_pct"), valid("prev_week_pct").alias("revised_pct")
     )
-    return pairs.where(first != revised).withColumn("revision", difference(revised, first)).where(F.col("revision") != 0)
+    changed = pairs.where(first != revised).withColumn("revision", difference(revised, first))
+    return changed.where(F.col("revision") != 0)
 
 
 def missing_weeks(published: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Find sheets that share most of their cells, with MinHash and banding."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -8,11 +10,11 @@ from pyspark.sql import functions as F
 from fieldpace.schemas import FILE
 from fieldpace.sources.storage import stage
 
-# Two sheets of similarity s share one of these bands with probability 1 - (1 - s**6)**24:
-# 0.9993 at s = 0.8, and 0.0015 at the 0.2 that common headings alone can reach.
-BANDS = 24
-HASHES_PER_BAND = 6
 MIN_SIMILARITY = 0.8
+# The chance of missing a pair at exactly that similarity. It falls steeply for closer pairs.
+_MISS_RATE = 0.0002
+# About the most that unrelated sheets reach through common headings and state names.
+_BACKGROUND_SIMILARITY = 0.2
 # A crowded bucket is split so that each slice pairs up this many of its contents with the rest.
 CONTENTS_PER_SLICE = 256
 
@@ -34,30 +36,46 @@ def similar_sheets(cells: DataFrame, contents_per_slice: int = CONTENTS_PER_SLIC
         .repartition("publisher_id", one)
         .join(sheets.select("content", "path").toDF("content_b", "other"), "content_b")
         .where((F.col("content_a") != F.col("content_b")) | (one < other))
-        .select("publisher_id", F.least(one, other).alias("path_a"), F.greatest(one, other).alias("path_b"), "similarity")
+        .select(
+            "publisher_id", F.least(one, other).alias("path_a"), F.greatest(one, other).alias("path_b"), "similarity"
+        )
     )
 
 
 def _fingerprint(cells: DataFrame) -> DataFrame:
-    """Each sheet as a set of 64-bit `tokens`, one per cell, with a digest of that set and its band keys."""
+    """Each sheet as a set of 64-bit `tokens`, one per cell, with a digest of that set as `content`."""
     token = F.xxhash64("row_idx", "col_idx", "cell").alias("token")
     tokens = cells.where(F.col("cell").isNotNull()).select(*FILE, token).repartition(*FILE)
     sheets = tokens.groupBy(*FILE).agg(F.sort_array(F.collect_set("token")).alias("tokens"))
     digest = F.unhex(F.md5(F.concat_ws(",", "publisher_id", F.col("tokens").cast("string"))))
-    return sheets.withColumns({"content": digest, "bands": F.arrow_udf(_band_keys, "array<bigint>")("tokens")})
+    return sheets.withColumn("content", digest)
+
+
+def banding(sheets: int) -> tuple[int, int]:
+    """The number of bands, and of hashes in each, for a publisher with so many sheets.
+
+    Two sheets of similarity s agree on a band of n hashes with probability s**n. Bands get longer as
+    sheets get more, so that chance candidates grow with the sheets and not with their pairs.
+    """
+    hashes = max(5, math.ceil(math.log(max(sheets, 1), 1 / _BACKGROUND_SIMILARITY)))
+    return math.ceil(math.log(_MISS_RATE, 1 - MIN_SIMILARITY**hashes)), hashes
 
 
 def _candidates(sheets: DataFrame, contents_per_slice: int) -> DataFrame:
     """The pairs of different contents that share a band."""
-    contents = sheets.select("publisher_id", "content", "bands").distinct()
+    shape = banding(sheets.groupBy("publisher_id").count().agg(F.max("count")).first()[0] or 0)
+    band_keys = F.arrow_udf(lambda tokens: _band_keys(tokens, *shape), "array<bigint>")
+    contents = sheets.select("publisher_id", "content", band_keys("tokens").alias("bands")).distinct()
     bucket = ["publisher_id", "band"]
-    bands = contents.select("publisher_id", "content", F.explode("bands").alias("band"))
+    bands = contents.select("publisher_id", "content", F.explode_outer("bands").alias("band"))
     members = bands.join(bands.groupBy(*bucket).count().where(F.col("count") > 1), bucket)
     slices = F.ceil(F.col("count") / contents_per_slice)
     own_slice, every_slice = F.pmod(F.xxhash64("content"), slices), F.explode(F.sequence(F.lit(0), slices - 1))
     return (
         members.select(*bucket, own_slice.alias("slice"), F.col("content").alias("content_a"))
-        .join(members.select(*bucket, every_slice.alias("slice"), F.col("content").alias("content_b")), [*bucket, "slice"])
+        .join(
+            members.select(*bucket, every_slice.alias("slice"), F.col("content").alias("content_b")), [*bucket, "slice"]
+        )
         .where(F.col("content_a") < F.col("content_b"))
         .select("content_a", "content_b")
         .distinct()
@@ -75,16 +93,16 @@ def _measure(pairs: DataFrame, sheets: DataFrame) -> DataFrame:
     return pairs.select("content_a", "content_b", similarity.alias("similarity"))
 
 
-def _band_keys(token_lists: pa.Array) -> pa.Array:
+def _band_keys(token_lists: pa.Array, bands: int, hashes: int) -> pa.Array:
     """For each list of tokens, one key per band that combines the band's minimum hashes."""
     tokens = token_lists.flatten().to_numpy().view(np.uint64)
     lengths = token_lists.value_lengths().to_numpy()
     starts = np.cumsum(lengths) - lengths
     # Tokens are random already, so multiplying by an odd number is permutation enough.
-    multipliers = np.random.default_rng(0).integers(0, 2**64, (BANDS, HASHES_PER_BAND), dtype=np.uint64) | np.uint64(1)
-    keys = np.zeros((len(lengths), BANDS), dtype=np.uint64)
+    multipliers = np.random.default_rng(0).integers(0, 2**64, (bands, hashes), dtype=np.uint64) | np.uint64(1)
+    keys = np.zeros((len(lengths), bands), dtype=np.uint64)
     for band, band_multipliers in enumerate(multipliers):
         for multiplier in band_multipliers:
             keys[:, band] = (keys[:, band] + np.minimum.reduceat(tokens * multiplier, starts)) * multiplier
-    offsets = np.arange(len(lengths) + 1, dtype=np.int32) * BANDS
+    offsets = np.arange(len(lengths) + 1, dtype=np.int32) * bands
     return pa.ListArray.from_arrays(offsets, keys.ravel().view(np.int64))

@@ -15,13 +15,18 @@ from fieldpace.sources.stored import StoredTable
 
 
 def write_manifest(pages: DataFrame, output_dir: str, site: Site = Site()) -> DataFrame:
-    """Write the reports that each crawl finds as `manifest`, and failed pages and links per listing as the report `crawls`."""
+    """Write the reports that each crawl finds as `manifest`.
+
+    The report `crawls` counts failed pages and links per listing.
+    """
     manifest = save(discovered_reports(pages, site).select(*MANIFEST_COLUMNS), output_dir, "manifest")
     save(crawl_report(pages, manifest), reports_folder(output_dir), "crawls")
     return manifest
 
 
-def write_fetch_list(pages: DataFrame, files: DataFrame, output_dir: str, force: bool = False, site: Site = Site()) -> DataFrame:
+def write_fetch_list(
+    pages: DataFrame, files: DataFrame, output_dir: str, force: bool = False, site: Site = Site()
+) -> DataFrame:
     """Write the state of every discovered URL as `download_plan`, and those to download as `to_fetch`."""
     plan = save(plan_downloads(discovered_reports(pages, site), files, force), output_dir, "download_plan")
     save(plan.where(F.col("status") == "fetch").select("publisher_id", "url", "path"), output_dir, "to_fetch")

@@ -60,4 +60,6 @@ def parse_reports(
 
 def check_files(files: DataFrame) -> DataFrame:
     """The workbooks and yearly archives that can't be read, with the reason."""
-    return unreadable_files(decode_workbooks(files), "workbook").union(unreadable_files(unpack_archives(files), "archive"))
+    return unreadable_files(decode_workbooks(files), "workbook").union(
+        unreadable_files(unpack_archives(files), "archive")
+    )

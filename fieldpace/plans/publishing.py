@@ -1,9 +1,11 @@
 """Publish the progress table, and export a published table in other formats."""
 
+import logging
 from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldpace.concurrency import run_together
 from fieldpace.operators.summaries import coverage_summary, dataset_summary
@@ -30,7 +32,12 @@ def publish(records: DataFrame, output_dir: str) -> DataFrame:
     table = checkpoint(records.select(*PUBLISHED_COLUMNS).orderBy(*OUTPUT_ORDER))
     copies = [partial(save, table, output_dir, TABLE_NAME, file_format) for file_format in FORMATS]
     reports = report_writers({"summary": dataset_summary(table), "coverage": coverage_summary(table)}, output_dir)
-    return run_together(table.sparkSession, *copies, *reports)[0]
+    written, *_, coverage = run_together(table.sparkSession, *copies, *reports)
+    if log.isEnabledFor(logging.INFO):
+        overall = coverage.groupBy("crop", "activity").agg(F.sum("records"), F.min("min_date"), F.max("max_date"))
+        for line in sorted(overall.collect()):
+            log.info("Published %s %s: %d records from %s to %s.", *line)
+    return written
 
 
 def parse_formats(formats: str | Iterable[str]) -> list[str]:
@@ -43,7 +50,9 @@ def parse_formats(formats: str | Iterable[str]) -> list[str]:
     return [name for name in wanted if name in FORMATS]
 
 
-def export(spark: SparkSession, source: str, output_dir: str, formats: str | Iterable[str] = FORMATS) -> dict[str, DataFrame]:
+def export(
+    spark: SparkSession, source: str, output_dir: str, formats: str | Iterable[str] = FORMATS
+) -> dict[str, DataFrame]:
     """Write the Parquet table at `source` as `progress.<format>`, and return each export as read back.
 
     An export onto the source's own path is already there, and is left as it is.

@@ -1,6 +1,8 @@
 """Rebuild the published table from landed files. The landed files themselves are never changed."""
 
+import logging
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +16,9 @@ from fieldpace.plans.parsing import parse_workbooks
 from fieldpace.plans.publishing import empty_table, publish
 from fieldpace.plans.reports import log, report_writers
 from fieldpace.schemas import FILE
-from fieldpace.sources.archives import members_of, unpack_archives, yearly_archives
+from fieldpace.sources.archives import extract_archives, members_of, unpack_archives, yearly_archives
 from fieldpace.sources.storage import stage
-from fieldpace.sources.trees import landed_files, with_content, write_trees
+from fieldpace.sources.trees import is_single_tree, landed_files, with_content
 from fieldpace.sources.workbooks import unreadable_files
 from fieldpace.vocabulary import Vocabulary
 
@@ -80,22 +82,32 @@ def rebuild(
         log.warning("Found no records in %s; the published table is unchanged.", raw)
         return empty_table(spark)
     reports["duplicates"] = duplicate_counts(records)
-    table, *_ = run_together(spark, lambda: publish(keep_first(records, years), output_dir), *report_writers(reports, output_dir))
-    log.info("Published the table and its reports in %s.", output_dir)
+    publishing = partial(publish, keep_first(records, years), output_dir)
+    table, *_ = run_together(spark, publishing, *report_writers(reports, output_dir))
+    if log.isEnabledFor(logging.INFO):
+        log.info("Dropped %d duplicate records.", records.count() - table.count())
     return table
 
 
 def unpack_to_folders(spark: SparkSession, raw: str, trees_dir: str, output_dir: str) -> DataFrame:
-    """Write the workbooks of all yearly archives to `<trees_dir>/publisher_id=<n>/<year>/`, and list them.
+    """Write the workbooks of all yearly archives into year folders under `trees_dir`, and list them.
 
-    Writes the reports `quarantine` and `unpacked`, the number of files per publisher and year.
+    The folders are laid out as `raw` is, so `trees_dir` may be `raw` itself. That lets later updates,
+    which open no archives, see those years. Writes the reports `quarantine`, `unsaved` (names too
+    long for a file) and `unpacked` (files per publisher and year).
     """
-    written = stage(write_trees(unpack_archives(landed_files(spark, raw)), trees_dir))
+    written = stage(extract_archives(landed_files(spark, raw), trees_dir, is_single_tree(spark, raw)))
     members = members_of(written).select(
-        *FILE, folder_year("path").alias("year"), base_name("path").alias("source_file"), "member", "size_bytes", "sha256"
+        *FILE,
+        folder_year("path").alias("year"),
+        base_name("path").alias("source_file"),
+        "member",
+        "size_bytes",
+        "sha256",
     )
     reports = {
         "quarantine": unreadable_files(written, "archive"),
+        "unsaved": members_of(written).where(~F.col("is_saved")).select(*FILE, "member"),
         "unpacked": members.groupBy("publisher_id", "year").agg(F.count("*").alias("files")),
     }
     run_together(spark, *report_writers(reports, output_dir))

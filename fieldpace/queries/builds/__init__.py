@@ -56,9 +56,14 @@ def explode_archives(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def export_formats(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, formats: str | Iterable[str] = "Parquet, CSV ,xml"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    formats: str | Iterable[str] = "Parquet, CSV ,xml",
 ) -> DataFrame:
     """Export the published table in each known format, and return all exports as read back."""
     source = table_path(data_dir, "published_progress")
-    exports = publishing.export(spark, source, output_folder(spark, output_dir), formats) or {"": publishing.empty_table(spark)}
+    exports = publishing.export(spark, source, output_folder(spark, output_dir), formats)
+    if not exports:
+        raise ValueError(f"None of the formats {formats!r} is known.")
     return reduce(DataFrame.union, (rows.select(F.lit(name).alias("format"), "*") for name, rows in exports.items()))

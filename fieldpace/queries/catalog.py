@@ -6,7 +6,19 @@ from collections.abc import Callable
 from functools import cache
 from importlib.resources import files
 
-from fieldpace.queries import builds, labels, learned, ledgers, listings, published, records, seasons, series, sheets, streams
+from fieldpace.queries import (
+    builds,
+    labels,
+    learned,
+    ledgers,
+    listings,
+    published,
+    records,
+    seasons,
+    series,
+    sheets,
+    streams,
+)
 from fieldpace.queries import files as landed
 
 _GROUPS = (builds, landed, sheets, labels, listings, ledgers, records, published, series, seasons, learned, streams)
@@ -44,4 +56,5 @@ def sql(name: str) -> str:
         return f"{step}_result"
 
     result = include(name)
-    return "WITH " + ",\n".join(f"{step}_result AS (\n{text})" for step, text in steps.items()) + f"\nSELECT * FROM {result}"
+    definitions = ",\n".join(f"{step}_result AS (\n{text})" for step, text in steps.items())
+    return f"WITH {definitions}\nSELECT * FROM {result}"

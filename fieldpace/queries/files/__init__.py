@@ -31,7 +31,7 @@ def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_years(spark: SparkSession, data_dir: str, years: str | Iterable[int] = range(2026, 2018, -1)) -> DataFrame:
-    """List the loose workbooks that a backfill of `years` would parse, in its order. By default the newest year leads."""
+    """List the loose workbooks that a backfill of `years`, by default newest first, would parse, in order."""
     return inventory.list_workbooks(_files(spark, data_dir), parse_years(years))
 
 

@@ -17,21 +17,27 @@ def _published(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "published_progress")
 
 
-def forecast_next_week(spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF) -> DataFrame:
+def forecast_next_week(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
     """Forecast each series' progress a week ahead."""
     predictions, scores = forecasts.forecast_next_week(_published(spark, data_dir), cutoff)
     announce(scores, output_folder(spark, output_dir), "next_week_scores")
     return predictions
 
 
-def forecast_finish_date(spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF) -> DataFrame:
+def forecast_finish_date(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
     """Forecast, at the half-way mark, how many days a planting or harvest needs to reach 90 percent."""
     predictions, scores = forecasts.forecast_finish_date(_published(spark, data_dir), cutoff)
     announce(scores, output_folder(spark, output_dir), "finish_date_scores")
     return predictions
 
 
-def predict_falling_behind(spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF) -> DataFrame:
+def predict_falling_behind(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
     """Estimate the risk that planting will be ten points behind last year in two weeks."""
     predictions, scores = forecasts.predict_falling_behind(_published(spark, data_dir), cutoff)
     announce(scores, output_folder(spark, output_dir), "falling_behind_scores")

@@ -21,5 +21,7 @@ def upsert_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def reconcile_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the merged ledger with the landed files, to find lost, unlogged and shared paths."""
-    bodies, downloads, files = (read_table(spark, data_dir, name) for name in ("ledger_files", "downloads", "raw_files"))
+    bodies, downloads, files = (
+        read_table(spark, data_dir, name) for name in ("ledger_files", "downloads", "raw_files")
+    )
     return ledgers.reconcile(ledgers.merge_downloads(ledgers.ledger_entries(bodies), downloads), files)

@@ -44,7 +44,9 @@ def listing_changes(spark: SparkSession, data_dir: str, site: Site = Site()) ->
     return listings.listing_changes(_pages(spark, data_dir), site)
 
 
-def discover_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None, site: Site = Site()) -> DataFrame:
+def discover_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, site: Site = Site()
+) -> DataFrame:
     """Write and return the manifest of report downloads, with title, year and file name."""
     return fetching.write_manifest(_pages(spark, data_dir), output_folder(spark, output_dir), site)
 

@@ -10,7 +10,8 @@ WITH visible AS (
     SELECT *, trim(regexp_extract(element, '(?i)\shref\s*=\s*("[^"]*"|''[^'']*''|[^\s>]*)', 1), '"''') AS href,
            array_to_string([regexp_replace(piece, '^[\s\v\x{85}\p{Z}]+|[\s\v\x{85}\p{Z}]+$', '', 'g')
                             FOR piece IN regexp_split_to_array(element, '<(?:"[^"]*"|''[^'']*''|[^>])*>')], '') AS text
-    FROM (SELECT listing_id, page_no, generate_subscripts(elements, 1) AS place, unnest(elements) AS element FROM visible)
+    FROM (SELECT listing_id, page_no, generate_subscripts(elements, 1) AS place, unnest(elements) AS element
+          FROM visible)
     WHERE regexp_matches(element, '(?i)\shref\s*=')
 )
 SELECT listing_id, page_no, row_number() OVER (PARTITION BY listing_id, page_no ORDER BY place)::INT AS link_pos, href,

@@ -1,5 +1,6 @@
 WITH pairs AS (
-    SELECT listing_id, publisher_id, lag(listing_id) OVER (PARTITION BY publisher_id ORDER BY seen, listing_id) AS previous_id
+    SELECT listing_id, publisher_id,
+           lag(listing_id) OVER (PARTITION BY publisher_id ORDER BY seen, listing_id) AS previous_id
     FROM (SELECT listing_id, min(publisher_id) AS publisher_id, min(fetched_at) AS seen FROM listing_pages GROUP BY ALL)
     QUALIFY previous_id IS NOT NULL
 ), earlier AS (

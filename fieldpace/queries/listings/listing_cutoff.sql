@@ -3,9 +3,11 @@ WITH first_pages AS (
 ), reasons AS (
     SELECT listing_id, page_no,
            CASE WHEN page_no = 50 THEN 'limit' WHEN fetched_at IS NULL THEN 'missing' WHEN html IS NULL THEN 'failed'
-                WHEN NOT EXISTS (FROM first_pages f WHERE f.listing_id = visits.listing_id AND first_page = visits.page_no)
+                WHEN NOT EXISTS (FROM first_pages f
+                                 WHERE f.listing_id = visits.listing_id AND first_page = visits.page_no)
                 THEN 'no_new_links' END AS reason
-    FROM (SELECT listing_id, unnest(range(51))::INT AS page_no FROM (SELECT DISTINCT listing_id FROM listing_pages)) visits
+    FROM (SELECT listing_id, unnest(range(51))::INT AS page_no
+          FROM (SELECT DISTINCT listing_id FROM listing_pages)) visits
     LEFT JOIN listing_pages USING (listing_id, page_no)
 ), stops AS (
     SELECT listing_id, min(page_no) AS pages_kept, arg_min(reason, page_no) AS stop_reason

@@ -1,6 +1,7 @@
 WITH wanted AS (
     SELECT *, year || '/' || file_name AS path
-    FROM {discover_reports} JOIN (SELECT DISTINCT listing_id, page_no, fetched_at FROM listing_pages) USING (listing_id, page_no)
+    FROM {discover_reports}
+    JOIN (SELECT DISTINCT listing_id, page_no, fetched_at FROM listing_pages) USING (listing_id, page_no)
     QUALIFY row_number() OVER (PARTITION BY publisher_id, url ORDER BY fetched_at, listing_id, page_no, link_pos) = 1
 )
 SELECT publisher_id, url, title, path,

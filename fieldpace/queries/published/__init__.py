@@ -51,4 +51,6 @@ def progress_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_output(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Number the whole table in output order, and write it so that its files follow that order by name."""
-    return save(number_rows(_published(spark, data_dir), OUTPUT_ORDER), output_folder(spark, output_dir), "ordered_progress")
+    return save(
+        number_rows(_published(spark, data_dir), OUTPUT_ORDER), output_folder(spark, output_dir), "ordered_progress"
+    )

@@ -70,4 +70,6 @@ def apply_corrections(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def revision_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return every version of each value with the time it was current, for back-tests."""
-    return save(merges.revision_history(_records(spark, data_dir)), output_folder(spark, output_dir), "revision_history")
+    return save(
+        merges.revision_history(_records(spark, data_dir)), output_folder(spark, output_dir), "revision_history"
+    )

@@ -6,7 +6,8 @@ WITH sums AS (
     WINDOW in_time AS (PARTITION BY publisher_id, crop, crop_season, activity, state ORDER BY report_date)
 ), lowest AS (
     SELECT b.*, min((b.running - a.running + a.progress_pct) / (b.place - a.place + 1))
-                    OVER (PARTITION BY publisher_id, crop, crop_season, activity, state, a.place ORDER BY b.place DESC) AS mean
+                    OVER (PARTITION BY publisher_id, crop, crop_season, activity, state, a.place
+                          ORDER BY b.place DESC) AS mean
     FROM sums a JOIN sums b USING (publisher_id, crop, crop_season, activity, state)
     WHERE a.place <= b.place
 )

@@ -14,5 +14,6 @@ WITH spelled AS (
     GROUP BY 1, 2, 3, 4, 5, 6, 7
 )
 SELECT * EXCLUDE (own),
-       CASE WHEN own IS NOT NULL THEN 'rewritten' WHEN standard_season IS NULL THEN 'unresolved' ELSE 'neighbours' END AS basis
+       CASE WHEN own IS NOT NULL THEN 'rewritten' WHEN standard_season IS NULL THEN 'unresolved'
+            ELSE 'neighbours' END AS basis
 FROM decided

@@ -9,7 +9,9 @@ from fieldpace.streaming import fetching, records
 
 def stream_latest_progress(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a board of the newest progress per publisher, crop, activity and state."""
-    return records.keep_progress_board(stream_table(spark, data_dir, "parsed_records"), output_folder(spark, output_dir))
+    return records.keep_progress_board(
+        stream_table(spark, data_dir, "parsed_records"), output_folder(spark, output_dir)
+    )
 
 
 def stream_pace_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Unpack yearly ZIP archives into the workbooks of flat year folders."""
 
+import hashlib
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -7,13 +8,15 @@ from pyspark.sql import functions as F
 
 from fieldpace.functions.paths import archive_year
 from fieldpace.schemas import FILE
+from fieldpace.sources.storage import canonical
 from fieldpace.sources.tasks import expand_files
-from fieldpace.sources.trees import with_content
+from fieldpace.sources.trees import save_file, with_content
 from fieldpace.sources.xlsx import Unreadable, open_zip
 
-_UNPACKED = (
-    "publisher_id bigint, path string, size_bytes bigint, reason string, detail string, member string, content binary"
-)
+# The longest file name, in bytes, that common file systems accept.
+MAX_NAME_BYTES = 255
+
+_MEMBER = "publisher_id bigint, path string, size_bytes bigint, reason string, detail string, member string"
 
 
 def yearly_archives(files: DataFrame) -> DataFrame:
@@ -27,7 +30,29 @@ def unpack_archives(files: DataFrame) -> DataFrame:
     Of members with the same base name the last wins. An unreadable archive gives only a row with
     its own path and a `reason`.
     """
-    return expand_files(with_content(yearly_archives(files)).select(*FILE, "content"), _unpack, _UNPACKED)
+    return expand_files(_archive_contents(files), _unpack, f"{_MEMBER}, content binary")
+
+
+def extract_archives(files: DataFrame, trees_dir: str, single_tree: bool = False) -> DataFrame:
+    """Like `unpack_archives`, but computing the rows saves each workbook, and they hold only its `sha256`.
+
+    Files go to `<trees_dir>/publisher_id=<n>/<path>`, or to `<trees_dir>/<path>` for a single tree.
+    `is_saved` is false for a name that is too long to be a file's.
+    """
+    root = canonical(files.sparkSession, trees_dir)
+
+    def extract(publisher_id: int, archive_path: str, archive: bytes) -> Iterator[tuple]:
+        for _, path, *about, content in _unpack(publisher_id, archive_path, archive):
+            is_saved = content is not None and len(path.partition("/")[2].encode()) <= MAX_NAME_BYTES
+            if is_saved:
+                save_file(root if single_tree else f"{root}/publisher_id={publisher_id}", path, content)
+            yield publisher_id, path, *about, None if content is None else hashlib.sha256(content).hexdigest(), is_saved
+
+    return expand_files(_archive_contents(files), extract, f"{_MEMBER}, sha256 string, is_saved boolean")
+
+
+def _archive_contents(files: DataFrame) -> DataFrame:
+    return with_content(yearly_archives(files)).select(*FILE, "content")
 
 
 def _unpack(publisher_id: int, path: str, content: bytes) -> Iterator[tuple]:

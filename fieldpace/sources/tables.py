@@ -28,7 +28,8 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch:
         # A file stream accepts a folder or a pattern, but not the plain name of a file.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, "{" + name + "}")
-    return spark.readStream.schema(schema).options(maxFileAge=_ANY_AGE, maxFilesPerTrigger=files_per_batch).parquet(path)
+    reader = spark.readStream.schema(schema).options(maxFileAge=_ANY_AGE, maxFilesPerTrigger=files_per_batch)
+    return reader.parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

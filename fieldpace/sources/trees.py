@@ -5,7 +5,6 @@ which matter here. Folders are therefore listed, read and written inside tasks,
 systems (local and mounted paths, S3, GCS and HDFS).
 """
 
-import hashlib
 import posixpath
 import re
 import uuid
@@ -29,6 +28,14 @@ _ENTRIES = "publisher_id bigint, tree string, path string, is_folder boolean, mo
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
+class _Entry(NamedTuple):
+    publisher_id: int
+    tree: str
+    path: str = ""
+    is_folder: bool = True
+    modified_micros: int = 0
+
+
 def _connect(location: str) -> tuple[fs.FileSystem, str]:
     """The file system of a canonical location, and the location's path in it."""
     scheme, separator, rest = location.partition("://")
@@ -58,36 +65,46 @@ def landed_files(spark: SparkSession, location: str) -> DataFrame:
     entries = spark.createDataFrame(_top_entries(canonical(spark, location)))
     tasks = spark.sparkContext.defaultParallelism
     # Year folders are dealt out again before they are walked, so a large publisher isn't one task.
-    entries = expand_files(entries.repartition(tasks), lambda *entry: _list(*entry, recursive=False), _ENTRIES)
-    entries = expand_files(entries.repartition(tasks), lambda *entry: _list(*entry, recursive=True), _ENTRIES)
+    entries = expand_files(entries.repartition(tasks), lambda *row: _list(_Entry(*row), recursive=False), _ENTRIES)
+    entries = expand_files(entries.repartition(tasks), lambda *row: _list(_Entry(*row), recursive=True), _ENTRIES)
     files = entries.where(~F.col("is_folder")).repartition(tasks, *FILE)
     return files.select(*FILE, F.timestamp_micros("modified_micros").alias("landed_at"), "tree")
 
 
+def _publisher_trees(root: str) -> dict[int, str]:
+    """The folder's `publisher_id=<n>` trees by publisher. This one level is all that isn't listed in tasks."""
+    file_system, path = _connect(root)
+    folders = (child.base_name for child in file_system.get_file_info(fs.FileSelector(path)) if not child.is_file)
+    return {int(name[1]): f"{root}/{name[0]}" for name in map(_PUBLISHER_FOLDER.fullmatch, folders) if name}
+
+
 def _top_entries(root: str) -> pa.Table:
     file_system, path = _connect(root)
     info = file_system.get_file_info(path)
     if info.type == fs.FileType.NotFound:
         raise FileNotFoundError(f"There are no landed files at {root}.")
     if info.is_file:
-        entries = [(SOLE_PUBLISHER, posixpath.dirname(root), info.base_name, False, info.mtime_ns // 1000)]
+        entries = [_Entry(SOLE_PUBLISHER, posixpath.dirname(root), info.base_name, False, info.mtime_ns // 1000)]
     else:
-        folders = [child.base_name for child in file_system.get_file_info(fs.FileSelector(path)) if not child.is_file]
-        publishers = filter(None, map(_PUBLISHER_FOLDER.fullmatch, folders))
-        entries = [(int(folder[1]), f"{root}/{folder[0]}", "", True, 0) for folder in publishers]
-    columns = zip(*entries or [(SOLE_PUBLISHER, root, "", True, 0)])
-    return pa.table(list(map(list, columns)), ["publisher_id", "tree", "path", "is_folder", "modified_micros"])
+        entries = [_Entry(*tree) for tree in (_publisher_trees(root) or {SOLE_PUBLISHER: root}).items()]
+    return pa.Table.from_pylist([entry._asdict() for entry in entries])
 
 
-def _list(publisher_id: int, tree: str, path: str, is_folder: bool, modified: int, recursive: bool) -> Iterator[tuple]:
-    if not is_folder:
-        yield publisher_id, tree, path, False, modified
+def is_single_tree(spark: SparkSession, location: str) -> bool:
+    """Whether the location is one publisher's tree, with year folders directly in it."""
+    root = canonical(spark, location)
+    return not is_table(location) and _top_entries(root)["tree"].to_pylist() == [root]
+
+
+def _list(entry: _Entry, recursive: bool) -> Iterator[_Entry]:
+    if not entry.is_folder:
+        yield entry
         return
-    file_system, base = _connect(tree)
-    for info in file_system.get_file_info(fs.FileSelector(posixpath.join(base, path), recursive=recursive)):
+    file_system, base = _connect(entry.tree)
+    for info in file_system.get_file_info(fs.FileSelector(posixpath.join(base, entry.path), recursive=recursive)):
         if info.type in (fs.FileType.File, fs.FileType.Directory):
-            relative = info.path.removeprefix(base).lstrip("/")
-            yield publisher_id, tree, relative, not info.is_file, (info.mtime_ns or 0) // 1000
+            path = info.path.removeprefix(base).lstrip("/")
+            yield entry._replace(path=path, is_folder=not info.is_file, modified_micros=(info.mtime_ns or 0) // 1000)
 
 
 def with_content(files: DataFrame) -> DataFrame:
@@ -103,25 +120,15 @@ def with_content(files: DataFrame) -> DataFrame:
     return expand_files(files.select(*FILE, F.unix_micros("landed_at"), "tree"), load, TABLES["raw_files"])
 
 
-def write_trees(files: DataFrame, root: str) -> DataFrame:
-    """Save each row's `content` as `<root>/publisher_id=<n>/<path>` when the result is computed.
+def save_file(tree: str, path: str, content: bytes) -> None:
+    """Write one file of a tree from inside a task.
 
-    The result is `files` with `sha256` in place of `content`. A file appears under its name only
-    when complete, so retried tasks and reruns are harmless. Rows without content write nothing.
+    It appears under its name only when complete, so retried tasks and reruns are harmless.
     """
-    root = canonical(files.sparkSession, root)
-    others = files.drop(*FILE, "content").schema
-
-    def save(publisher_id: int, path: str, content: bytes | None, *rest) -> Iterator[tuple]:
-        if content is not None:
-            file_system, base = _connect(root)
-            target = f"{base}/publisher_id={publisher_id}/{path}"
-            partial = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.part"
-            file_system.create_dir(posixpath.dirname(target))
-            with file_system.open_output_stream(partial, compression=None) as sink:
-                sink.write(content)
-            file_system.move(partial, target)
-        yield publisher_id, path, None if content is None else hashlib.sha256(content).hexdigest(), *rest
-
-    schema = ", ".join(filter(None, ["publisher_id bigint, path string, sha256 string", others.toDDL()]))
-    return expand_files(files.select(*FILE, "content", *others.names), save, schema)
+    file_system, base = _connect(tree)
+    folder = posixpath.dirname(f"{base}/{path}")
+    unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
+    file_system.create_dir(folder)
+    with file_system.open_output_stream(unfinished, compression=None) as sink:
+        sink.write(content)
+    file_system.move(unfinished, f"{base}/{path}")

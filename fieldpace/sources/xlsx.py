@@ -115,7 +115,9 @@ def _completed(stream: BinaryIO, *tags: str) -> Iterator[ElementTree.Element]:
     yield from [element for _, element in parser.read_events() if element.tag in tags]
 
 
-def _sheet_values(sheet: BinaryIO, ns: str, strings: list[str], date_styles: set[str]) -> tuple[int | None, list[tuple]]:
+def _sheet_values(
+    sheet: BinaryIO, ns: str, strings: list[str], date_styles: set[str]
+) -> tuple[int | None, list[tuple]]:
     row_tag, cell_tag, value_tag, inline_tag, range_tag = (ns + name for name in ("row", "c", "v", "is", "dimension"))
     declared_cols, row, values = None, 0, []
     for element in _completed(sheet, row_tag, range_tag):
@@ -135,7 +137,9 @@ def _sheet_values(sheet: BinaryIO, ns: str, strings: list[str], date_styles: set
             elif not stored:
                 continue
             elif cell_type == "n":
-                values.append((row, column, "serial" if cell.get("s", "0") in date_styles else "num", None, float(stored)))
+                values.append(
+                    (row, column, "serial" if cell.get("s", "0") in date_styles else "num", None, float(stored))
+                )
             elif cell_type == "s":
                 values.append((row, column, "str", strings[int(stored)], None))
             elif cell_type == "b":

@@ -28,7 +28,9 @@ def keep_download_runs(downloads: DataFrame, output_dir: str, pause_seconds: int
     and a busy publisher spreads over its slots and leaves at most one row for each.
     """
     key = ["publisher_id", "slot"]
-    events = downloads.select("download_id", "publisher_id", "downloaded_at", F.col("path").endswith(".zip").alias("is_archive"))
+    events = downloads.select(
+        "download_id", "publisher_id", "downloaded_at", F.col("path").endswith(".zip").alias("is_archive")
+    )
     totals = (
         events.dropDuplicates(["download_id"])
         .groupBy("publisher_id", time_slot("downloaded_at", pause_seconds).alias("slot"))
@@ -72,12 +74,16 @@ def keep_fetch_delays(
         .dropDuplicates([*PAGE, "url"])
         .withColumn("slot", F.explode(F.array(seen_in, seen_in + 1)))
     )
-    fetches = downloads.drop("path").dropDuplicates(["download_id"]).withColumn("slot", time_slot("downloaded_at", within_seconds))
+    fetches = downloads.drop("path").dropDuplicates(["download_id"]).withColumn(
+        "slot", time_slot("downloaded_at", within_seconds)
+    )
     delay = (F.unix_micros("downloaded_at") - F.unix_micros("fetched_at")) / MICROS_PER_SECOND
     matches = (
         sightings.join(fetches, ["publisher_id", "url", "slot"])
         .where(delay.between(0, within_seconds))
-        .select(*PAGE, "download_id", "publisher_id", "url", "fetched_at", "downloaded_at", delay.alias("delay_seconds"))
+        .select(
+            *PAGE, "download_id", "publisher_id", "url", "fetched_at", "downloaded_at", delay.alias("delay_seconds")
+        )
     )
     spark, folder = pages.sparkSession, f"{output_dir}/fetch_delays"
     run_available(spark, matches.writeStream.format("parquet").option("path", f"{folder}/table"), folder)

@@ -46,7 +46,9 @@ def update(
         if stored.has_batch(batch_id):
             return
         records, record_count, reports = parse_workbooks(spread(files, FILE), vocabulary, on_unknown_crop)
-        writers = {f"{state}/reports/{name}/batch={batch_id}": rows.write.mode("overwrite") for name, rows in reports.items()}
+        writers = {
+            f"{state}/reports/{name}/batch={batch_id}": rows.write.mode("overwrite") for name, rows in reports.items()
+        }
         run_together(spark, *(partial(writer.parquet, path) for path, writer in writers.items()))
         if record_count:
             stored.upsert(_improvements(records, stored), batch_id)

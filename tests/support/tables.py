@@ -95,7 +95,10 @@ def record(**changes) -> dict:
 
 def weekly(values: list[float | None], start: date = DAY, **changes) -> list[dict]:
     """One series with a report every week."""
-    return [record(report_date=start + timedelta(7 * week), progress_pct=value, **changes) for week, value in enumerate(values)]
+    return [
+        record(report_date=start + timedelta(7 * week), progress_pct=value, **changes)
+        for week, value in enumerate(values)
+    ]
 
 
 def cell(value) -> dict | None:
@@ -112,7 +115,14 @@ def cell(value) -> dict | None:
 def sheet(rows: list[list], path: str = "2025/a.xlsx", width: int | None = 6, first_column: int = 2) -> list[dict]:
     """The cells of a sheet whose rows are written from column B on."""
     return [
-        {"publisher_id": 1, "path": path, "declared_cols": width, "row_idx": row, "col_idx": column, "cell": cell(value)}
+        {
+            "publisher_id": 1,
+            "path": path,
+            "declared_cols": width,
+            "row_idx": row,
+            "col_idx": column,
+            "cell": cell(value),
+        }
         for row, values in enumerate(rows, 1)
         for column, value in enumerate(values, first_column)
         if value is not None
@@ -128,4 +138,5 @@ def block(states: dict[str, float | str | None], day: date = DAY, crop: str = "S
 def page(listing_id: int, page_no: int, reports: str | None, **changes) -> dict:
     """A listing page that links to one report per letter of `reports`, or a failed page."""
     links = reports and "".join(f'<a href="/2025/plantio-e-colheita-{name}">{name}</a>' for name in reports)
-    return {"listing_id": listing_id, "page_no": page_no, "publisher_id": 1, "url": "u", "fetched_at": NOON, "html": links} | changes
+    defaults = {"publisher_id": 1, "url": "u", "fetched_at": NOON, "html": links}
+    return {"listing_id": listing_id, "page_no": page_no} | defaults | changes

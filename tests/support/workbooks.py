@@ -11,6 +11,7 @@ from xml.sax.saxutils import escape
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 # The cell styles of written workbooks, by index: general, a built-in date, a built-in time, then custom formats.
 CUSTOM_FORMATS = ["[$-416]d\\-mmm;@", "[Red]0.0%&quot; da meta&quot;", "0.0\\d"]
 
@@ -24,8 +25,10 @@ def zipped(members: dict[str, str | bytes] | list[tuple[str, bytes]], method: in
 
 
 def _links(*targets: tuple[str, str]) -> str:
-    items = "".join(f'<Relationship Id="rId{n}" Type="{LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{items}</Relationships>'
+    items = "".join(
+        f'<Relationship Id="rId{n}" Type="{LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)
+    )
+    return f'<Relationships xmlns="{PACKAGE}">{items}</Relationships>'
 
 
 def package(*sheets: str, strings: str = "", active: int = 0, from_1904: bool = False) -> bytes:
@@ -40,7 +43,8 @@ def package(*sheets: str, strings: str = "", active: int = 0, from_1904: bool =
             "xl/book.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><workbookPr date1904="{int(from_1904)}"/>'
             f'<bookViews><workbookView activeTab="{active}"/></bookViews><sheets>{tabs}</sheets></workbook>',
             "xl/_rels/book.xml.rels": _links(*sheet_links, ("styles", "styles.xml"), ("sharedStrings", "strings.xml")),
-            "xl/styles.xml": f'<styleSheet xmlns="{MAIN}"><numFmts>{formats}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>',
+            "xl/styles.xml": f'<styleSheet xmlns="{MAIN}"><numFmts>{formats}</numFmts>'
+            f"<cellXfs>{styles}</cellXfs></styleSheet>",
             "xl/strings.xml": f'<sst xmlns="{MAIN}">{strings}</sst>',
         }
         | {f"xl/tabs/{n}.xml": f'<worksheet xmlns="{MAIN}">{xml}</worksheet>' for n, xml in enumerate(sheets)}
@@ -58,7 +62,9 @@ def sheet_xml(rows: list[list], last_column: str = "F") -> str:
         return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
 
     body = "".join(
-        f'<row r="{row}">' + "".join(cell(f"{column}{row}", value) for column, value in zip("BCDEFGH", values)) + "</row>"
+        f'<row r="{row}">'
+        + "".join(cell(f"{column}{row}", value) for column, value in zip("BCDEFGH", values))
+        + "</row>"
         for row, values in enumerate(rows, 1)
     )
     return f'<dimension ref="A1:{last_column}{len(rows)}"/><sheetData>{body}</sheetData>'
@@ -94,8 +100,13 @@ def naive_cells(content: bytes) -> list[dict] | None:
         def elements(part: str, tag: str) -> list:
             return minidom.parseString(parts.read(f"xl/{part}")).getElementsByTagName(tag)
 
-        tab = elements("workbook.xml", "sheet")[int(elements("workbook.xml", "workbookView")[0].getAttribute("activeTab") or 0)]
-        targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in elements("_rels/workbook.xml.rels", "Relationship")}
+        tab = elements("workbook.xml", "sheet")[
+            int(elements("workbook.xml", "workbookView")[0].getAttribute("activeTab") or 0)
+        ]
+        targets = {
+            link.getAttribute("Id"): link.getAttribute("Target")
+            for link in elements("_rels/workbook.xml.rels", "Relationship")
+        }
         [sheet] = elements(targets[tab.getAttribute("r:id")], "worksheet")
         strings = elements("sharedStrings.xml", "si") if "sharedStrings.xml" in targets.values() else []
     except (zipfile.BadZipFile, LookupError, ExpatError):
@@ -115,7 +126,10 @@ def naive_cells(content: bytes) -> list[dict] | None:
         elif float(value) < 1:
             typed = {"kind": "other"}
         else:
-            typed = {"kind": "date", "date": (date(1904, 1, 1) if from_1904 else date(1899, 12, 30)) + timedelta(float(value))}
+            typed = {
+                "kind": "date",
+                "date": (date(1904, 1, 1) if from_1904 else date(1899, 12, 30)) + timedelta(float(value)),
+            }
         place = {"row_idx": int(re.sub("[A-Z]", "", address)), "col_idx": column(address)}
         cells.append({"declared_cols": max(ranges, default=None), "cell": typed} | place)
     return cells

@@ -53,7 +53,8 @@ def bulletin(spark, vocabulary):
 def test_records_of_a_messy_sheet(bulletin):
     soy, wheat = ("soybeans", "2025/26", "planting"), ("wheat", "2025", "harvest")
     records = records_of(bulletin)
-    assert tuples(records, "row_idx", "crop", "crop_season", "activity", "state", "state_code", "is_total", *MEASURES) == [
+    columns = ["row_idx", "crop", "crop_season", "activity", "state", "state_code", "is_total", *MEASURES]
+    assert tuples(records, *columns) == [
         (7, *soy, "Mato Grosso", "MT", False, 0.8, 0.6, 0.79, 0.75),
         (8, *soy, "Rio Grande do Sul", "RS", False, 0.15, 0.005, None, 0.1),
         (10, *soy, "Total", "", True, 0.47, 0.34, 0.53, 0.54),
@@ -62,7 +63,8 @@ def test_records_of_a_messy_sheet(bulletin):
         (18, *wheat, "Goiás", "GO", False, None, None, None, None),
         (24, "wheat", "2025", "planting", "Ceará", "CE", False, 0.3, 0.2, 0.1, None),
     ]
-    assert set(tuples(records, "report_date", "week_start", "week_end", "source_file")) == {(DAY, date(2025, 10, 26), DAY, "a.xlsx")}
+    weeks = tuples(records, "report_date", "week_start", "week_end", "source_file")
+    assert set(weeks) == {(DAY, date(2025, 10, 26), DAY, "a.xlsx")}
 
 
 def test_each_defect_is_reported_once(bulletin):
@@ -71,7 +73,8 @@ def test_each_defect_is_reported_once(bulletin):
         (11, 4, "bad_percentage", "n/d"),
         (20, 3, "unknown_crop", "Banana"),
     ]
-    assert tuples(sheet_reports.misfiled_records(bulletin), "row_idx", "header_row", "header_label") == [(24, 20, "Banana")]
+    misfiled = sheet_reports.misfiled_records(bulletin)
+    assert tuples(misfiled, "row_idx", "header_row", "header_label") == [(24, 20, "Banana")]
 
 
 def test_blocks_of_unknown_crops_can_be_skipped(spark, vocabulary):
@@ -83,7 +86,12 @@ def test_blocks_of_unknown_crops_can_be_skipped(spark, vocabulary):
 
 
 def test_the_declared_width_limits_what_is_read(spark, vocabulary):
-    rows = [*block({})[:2], ["Estado", "Média 5 anos"], [None, DAY, None, None, DAY + timedelta(1)], ["Acre", 0.1, 0.2, 0.3, 0.4]]
+    rows = [
+        *block({})[:2],
+        ["Estado", "Média 5 anos"],
+        [None, DAY, None, None, DAY + timedelta(1)],
+        ["Acre", 0.1, 0.2, 0.3, 0.4],
+    ]
     cells = [cell for width in (None, 1, 4, 5, 16384) for cell in sheet(rows, str(width), width)]
     parsed = interpreted(spark, vocabulary, cells).checkpoint()
     wide = DAY + timedelta(1), 0.3, 0.4
@@ -115,7 +123,13 @@ def date_row_by_grammar(letters: str) -> tuple[int | None, bool]:
 
 def test_context_follows_the_grammar_of_blocks_for_any_order_of_rows(spark, vocabulary):
     def row(letter, number):
-        fixed = {"C": ["Soja - Safra 1"], "U": ["Uva - Safra 1"], "A": ["Colheita"], "H": ["Estado"], "R": ["Acre", 0.1]}
+        fixed = {
+            "C": ["Soja - Safra 1"],
+            "U": ["Uva - Safra 1"],
+            "A": ["Colheita"],
+            "H": ["Estado"],
+            "R": ["Acre", 0.1],
+        }
         return fixed.get(letter) or [None, DAY + timedelta(number), *([2024, 2025] if letter == "Y" else [])]
 
     rng = random.Random(3)

@@ -38,7 +38,8 @@ def test_rows_are_numbered_across_partitions_and_written_in_order(spark, skewed,
 
 
 def test_a_hot_group_is_numbered_and_counted_like_any_other(skewed):
-    assert tuples(number_within(skewed, ["key"], ["id"], "place"), "id", "place") == [(n, n % 3 or n // 3 + 1) for n in range(3000)]
+    places = tuples(number_within(skewed, ["key"], ["id"], "place"), "id", "place")
+    assert places == [(n, n % 3 or n // 3 + 1) for n in range(3000)]
     totals = tuples(with_group_size_and_least(skewed, ["key"], "id"), "id", "group_size", "group_least")
     assert totals == [(n, 2, n // 3 * 3 + 1) if n % 3 else (n, 1000, 0) for n in range(3000)]
 
@@ -48,7 +49,9 @@ def test_chains_and_hubs_are_connected_across_tasks(spark):
     shuffled = random.Random(1).sample(names, len(names))
     links = [(1, *pair) for pair in zip(shuffled, shuffled[1:])] + [(2, *pair) for pair in zip(names, names[2:])]
     links += [(3, name, names[-1]) for name in names[5:-1]]
-    found = least_connected(spark.createDataFrame(links, "publisher_id long, path string, other string"), links_per_task=120)
+    found = least_connected(
+        spark.createDataFrame(links, "publisher_id long, path string, other string"), links_per_task=120
+    )
     expected = [(1, name, "f000") for name in names] + [(2, name, names[n % 2]) for n, name in enumerate(names)]
     assert tuples(found) == expected + [(3, name, "f005") for name in names[5:]]
 

@@ -38,7 +38,19 @@ def test_percentages(spark):
         ("-5.", -0.05),
         ("nota " * 20_000 + "7%", 0.07),
     ]
-    unreadable = [None, "", " - ", "n/d", "nan", "inf", "5d", "15%* (1)", "#DIV/0!", "9" * 50_000 + "x", date(2025, 1, 1)]
+    unreadable = [
+        None,
+        "",
+        " - ",
+        "n/d",
+        "nan",
+        "inf",
+        "5d",
+        "15%* (1)",
+        "#DIV/0!",
+        "9" * 50_000 + "x",
+        date(2025, 1, 1),
+    ]
     cases += [(value, None) for value in [*unreadable, {"kind": "other"}, {"kind": "str"}]]
     values, expected = zip(*cases)
     assert evaluate(spark, fraction_of, list(map(cell, values)), CELL) == pytest.approx(expected)
@@ -48,7 +60,9 @@ def test_percentages(spark):
 @given(st.lists(st.text("aEçÃéª¹ﬁ½…İ́̃ \t\n\xa0 　"), min_size=50))
 def test_match_keys_agree_with_unicodedata(spark, texts):
     def key(text):
-        return "".join(c for c in unicodedata.normalize("NFKD", " ".join(text.split())) if unicodedata.category(c)[0] != "M")
+        return "".join(
+            c for c in unicodedata.normalize("NFKD", " ".join(text.split())) if unicodedata.category(c)[0] != "M"
+        )
 
     assert evaluate(spark, match_key, [*texts, None]) == [*(key(text).lower() for text in texts), None]
 
@@ -62,13 +76,17 @@ def looked_up(spark, lookup, expected: dict, column: str, result: str) -> dict:
 def test_crops(spark, vocabulary):
     expected = CROPS | {"  Soja  ": "soybeans", "Milho  1ª": "corn_1", "FEIJAO 1a": "dry_beans_1"}
     expected |= dict.fromkeys(["Banana", "Milho", "Milho 1º", "", None])
-    assert looked_up(spark, lambda rows: with_crop(rows, vocabulary.crop_labels), expected, "crop_label", "crop") == expected
+    crops = looked_up(spark, lambda rows: with_crop(rows, vocabulary.crop_labels), expected, "crop_label", "crop")
+    assert crops == expected
 
 
 def test_states(spark, vocabulary):
     expected = {"Goiás": "GO", "Goiás": "GO", "Mato G. do Sul": "MS", "SAO PAULO": "SP", "ESPIRITO  SANTO": "ES"}
-    expected |= {"Mato \t Grosso": "MT", "mato\xa0grosso": "MT"} | dict.fromkeys(["mato  grosso", "MT", "Atlantis", None])
-    codes = looked_up(spark, lambda rows: with_state_code(rows, vocabulary.state_labels), expected, "label", "state_code")
+    expected |= {"Mato \t Grosso": "MT", "mato\xa0grosso": "MT"}
+    expected |= dict.fromkeys(["mato  grosso", "MT", "Atlantis", None])
+    codes = looked_up(
+        spark, lambda rows: with_state_code(rows, vocabulary.state_labels), expected, "label", "state_code"
+    )
     assert codes == expected
 
 
@@ -80,13 +98,16 @@ def test_an_exact_spelling_wins_and_ambiguous_ones_take_the_least_code(spark):
 
 def test_state_names(spark, vocabulary):
     expected = {"mt": "Mato Grosso", "zz": "zz", " MT": " MT", "": "", None: None}
-    names = looked_up(spark, lambda rows: with_state_name(rows, vocabulary.state_codes), expected, "state_code", "state")
+    names = looked_up(
+        spark, lambda rows: with_state_name(rows, vocabulary.state_codes), expected, "state_code", "state"
+    )
     assert names == expected
 
 
 def test_activities(spark):
     labels = ["Semeadura", " Colheita *", "Colheita*", "COLHEITA * *\xa0", "Transporte", "*Colheita", "Colhéita", None]
-    assert evaluate(spark, lambda label: activity_of(strip(label)), labels) == ["planting", *["harvest"] * 3, *[None] * 4]
+    expected = ["planting", "harvest", "harvest", "harvest", None, None, None, None]
+    assert evaluate(spark, lambda label: activity_of(strip(label)), labels) == expected
 
 
 def test_the_builtin_vocabulary_is_that_of_the_sample_tables(spark, vocabulary, data_dir):

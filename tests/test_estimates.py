@@ -8,7 +8,7 @@ import pytest
 
 from fieldpace.operators.analogs import analog_seasons
 from fieldpace.operators.curves import logistic_fits, monotone_repair
-from fieldpace.operators.similar_sheets import similar_sheets
+from fieldpace.operators.similar_sheets import banding, similar_sheets
 from fieldpace.queries import catalog, published, series, sheets
 from fieldpace.schemas import SERIES
 from tests.support.comparison import run_sql
@@ -20,7 +20,8 @@ def s_curve(days, midpoint, rate):
 
 
 def test_falls_are_pooled_and_unusable_values_ignored(spark):
-    rows = weekly([0.2, 0.5, None, 56.0, 0.3], state="A") + weekly([0.4, 0.6, 0.5, 0.0], state="B") + weekly([0.7], state="C")
+    shapes = {"A": [0.2, 0.5, None, 56.0, 0.3], "B": [0.4, 0.6, 0.5, 0.0], "C": [0.7]}
+    rows = [row for state, values in shapes.items() for row in weekly(values, state=state)]
     repaired = tuples(monotone_repair(frame(spark, rows, "published_progress")), "state", "report_date", "repaired_pct")
     assert [value for *_, value in repaired] == pytest.approx([0.2, 0.4, 0.4, *[0.375] * 4, 0.7])
 
@@ -45,19 +46,25 @@ def test_fitted_curves_are_as_good_as_a_grid_search(spark, data_dir):
     readings = run_sql(catalog.sql("readings"), data_dir).to_pandas().groupby(SERIES)
     midpoints, rates = np.arange(-20, 160, 2.0)[:, None, None], np.geomspace(0.01, 1, 30)[None, :, None]
     fits = dicts(series.fit_progress_curves(spark, data_dir))
-    assert len(fits) == readings.progress_pct.agg(lambda p: len(p) >= 6 and p.between(0.05, 0.95, "neither").sum() >= 3).sum()
+    fittable = readings.progress_pct.agg(lambda p: len(p) >= 6 and p.between(0.05, 0.95, "neither").sum() >= 3)
+    assert len(fits) == fittable.sum()
     for fit in fits:
         points = readings.get_group(tuple(fit[name] for name in SERIES))
-        days, values = np.array([(day - fit["first_date"]).days for day in points.report_date]), points.progress_pct.to_numpy()
+        days = np.array([(day - fit["first_date"]).days for day in points.report_date])
+        values = points.progress_pct.to_numpy()
         assert (days.min(), len(days)) == (0, fit["readings"])
-        assert fit["rmse"] == pytest.approx(np.sqrt(np.mean((s_curve(days, fit["midpoint_day"], fit["rate"]) - values) ** 2)))
+        assert fit["rmse"] == pytest.approx(
+            np.sqrt(np.mean((s_curve(days, fit["midpoint_day"], fit["rate"]) - values) ** 2))
+        )
         assert fit["rmse"] <= np.sqrt(((s_curve(days, midpoints, rates) - values) ** 2).mean(axis=2).min()) + 0.001
 
 
 def test_bands_are_within_their_rank_error(spark, data_dir):
     statement = """SELECT crop, activity, state, weekofyear(report_date), list(progress_pct) FROM published_progress
                    WHERE NOT is_total AND progress_pct BETWEEN 0 AND 1 GROUP BY ALL"""
-    groups = {tuple(key): np.array(values) for *key, values in map(dict.values, run_sql(statement, data_dir).to_pylist())}
+    groups = {
+        tuple(key): np.array(values) for *key, values in map(dict.values, run_sql(statement, data_dir).to_pylist())
+    }
     bands = tuples(published.progress_bands(spark, data_dir))
     assert len(bands) == len(groups)
     for *key, size, low, middle, high in bands:
@@ -65,7 +72,8 @@ def test_bands_are_within_their_rank_error(spark, data_dir):
         assert size == len(values) and low <= middle <= high
         for share, found in ((0.1, low), (0.5, middle), (0.9, high)):
             assert found in values
-            assert (values < found).sum() <= (share + 0.01) * size + 1 and (values <= found).sum() >= (share - 0.01) * size - 1
+            assert (values < found).sum() <= (share + 0.01) * size + 1
+            assert (values <= found).sum() >= (share - 0.01) * size - 1
 
 
 def test_near_duplicate_sheets_are_found_with_their_exact_similarity(spark, data_dir):
@@ -75,12 +83,22 @@ def test_near_duplicate_sheets_are_found_with_their_exact_similarity(spark, data
     assert {pair for pair in wanted if pair[3] == 1} <= set(found) <= wanted
 
 
+@pytest.mark.parametrize("sheet_count", [0, 500, 10**6, 10**10])
+def test_banding_keeps_recall_high_and_chance_candidates_linear(sheet_count):
+    bands, hashes = banding(sheet_count)
+    assert 1 - (1 - 0.8**hashes) ** bands > 0.999
+    assert sheet_count * 0.2**hashes <= 1
+
+
 def test_copies_pair_up_with_each_other_and_with_near_copies(spark):
     rows = [[number] for number in range(9)]
     contents = {"b": rows, "c": rows, "a": [*rows[:8], ["x"]], "far": [*rows[:7], ["y"], ["z"]]}
     cells = [cell for path, content in contents.items() for cell in sheet(content, path)]
-    cells += [cell | {"publisher_id": 2} for cell in sheet(rows)] + [cells[0] | {"path": path, "cell": None} for path in "de"]
-    assert tuples(similar_sheets(frame(spark, cells + cells[:5], "sheet_cells"), contents_per_slice=1)) == [(1, "a", "b", 0.8), (1, "a", "c", 0.8), (1, "b", "c", 1.0)]
+    cells += [cell | {"publisher_id": 2} for cell in sheet(rows)] + [
+        cells[0] | {"path": path, "cell": None} for path in "de"
+    ]
+    pairs = similar_sheets(frame(spark, cells + cells[:5], "sheet_cells"), contents_per_slice=1)
+    assert tuples(pairs) == [(1, "a", "b", 0.8), (1, "a", "c", 0.8), (1, "b", "c", 1.0)]
 
 
 def test_analogs_are_the_truly_nearest_earlier_seasons(spark):
@@ -93,7 +111,12 @@ def test_analogs_are_the_truly_nearest_earlier_seasons(spark):
     profiles |= {(publisher, "2023/x"): profiles[0, "2022/x"] for publisher in range(200, 400)}
     profiles |= {(0, "2021"): profiles[0, "2022/x"], (0, "2025"): profiles[0, "2022/x"] + 700}
     rows = [
-        record(publisher_id=publisher, crop_season=season, report_date=date(int(season[:4]), 1, 1) + timedelta(int(day)), progress_pct=mark)
+        record(
+            publisher_id=publisher,
+            crop_season=season,
+            report_date=date(int(season[:4]), 1, 1) + timedelta(int(day)),
+            progress_pct=mark,
+        )
         for (publisher, season), days in profiles.items()
         for day, mark in zip(days, (0.1, 0.25, 0.5, 0.75, 0.9))
     ]
@@ -107,5 +130,7 @@ def test_analogs_are_the_truly_nearest_earlier_seasons(spark):
         assert row["distance"] == pytest.approx(np.linalg.norm(profiles[own] - profiles[other]))
         found[own].append(other)
     for own, days in profiles.items():
-        distances = {other: np.linalg.norm(days - theirs) for other, theirs in profiles.items() if other[1][:4] < own[1][:4]}
+        distances = {
+            other: np.linalg.norm(days - theirs) for other, theirs in profiles.items() if other[1][:4] < own[1][:4]
+        }
         assert [distances[other] for other in found[own]] == sorted(distances.values())[:3]

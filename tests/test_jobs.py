@@ -25,14 +25,20 @@ def report(spark, output: Path, name: str, *columns: str) -> list[tuple]:
 
 
 def published_files(output: Path) -> dict[str, bytes]:
-    return {path: content for path, content in read_tree(output).items() if path.startswith(("progress.", "reports/summary"))}
+    return {
+        path: content
+        for path, content in read_tree(output).items()
+        if path.startswith(("progress.", "reports/summary"))
+    }
 
 
 @pytest.fixture
 def raw(tmp_path) -> str:
     files = {
         "2022.zip": b"cut off",
-        "2023.zip": zipped({"w/old.xlsx": workbook(block({"São Paulo": 0.1, "Sergipe": 0.2, "2 estados": 0.15}, EARLIER))}),
+        "2023.zip": zipped(
+            {"w/old.xlsx": workbook(block({"São Paulo": 0.1, "Sergipe": 0.2, "2 estados": 0.15}, EARLIER))}
+        ),
         "2024.zip": zipped({"a.xlsx": workbook(block({"Acre": 0.9}))}),
         "2024/a.xlsx": workbook(block({"Acre": 0.3, "Pará": 0.3})),
         "2025/a - x.xlsx": workbook(block({"Bahia": 0.5, "Acre": 0.6})),
@@ -58,7 +64,10 @@ def test_a_rebuild_publishes_reports_and_is_replaced_only_by_records(spark, raw,
         ("2025-11-01", "Pará", "PA", "0.3"),
     ]
     assert tuples(table, "state") == sorted((row["state"],) for row in lines)
-    assert report(spark, output, "quarantine", "path", "reason") == [("2022.zip", "not_zip"), ("2025/empty.xlsx", "empty")]
+    assert report(spark, output, "quarantine", "path", "reason") == [
+        ("2022.zip", "not_zip"),
+        ("2025/empty.xlsx", "empty"),
+    ]
     assert report(spark, output, "rejected_rows", "value") == [("Atlantis",)]
     assert report(spark, output, "duplicates", "rows_before", "dropped") == [(8, 2)]
     assert ("publisher", 5, 1, 8) in report(spark, output, "ingest_counts", "level", "files", "empty_files", "records")
@@ -70,7 +79,8 @@ def test_a_rebuild_publishes_reports_and_is_replaced_only_by_records(spark, raw,
     assert (nothing.columns, nothing.count(), published_files(output)) == (PUBLISHED_COLUMNS, 0, before)
 
     assert cli.main(["backfill", "--raw", raw, "--output", str(output), "--years", "2025, 2024,", "--force"]) == 0
-    assert tuples(spark.read.parquet(f"{output}/progress.parquet"), "state", "progress_pct") == [("Acre", 0.6), ("Bahia", None)]
+    replaced = spark.read.parquet(f"{output}/progress.parquet")
+    assert tuples(replaced, "state", "progress_pct") == [("Acre", 0.6), ("Bahia", None)]
     assert report(spark, output, "quarantine", "path") == [("2025/empty.xlsx",)]
     assert read_tree(Path(raw)) == landed
 
@@ -96,11 +106,19 @@ def test_updates_survive_a_stop_and_let_an_earlier_path_win(spark, tmp_path, mon
         patch.setattr(StoredTable, "upsert", upsert_then_stop)
         updating.update(spark, raw, output)
 
-    write_tree(raw, {"2025/a.xlsx": workbook(block({"Acre": None})), "2025/z.xlsx": workbook(block({"Bahia": 0.9, "Pará": 0.9}))})
+    write_tree(
+        raw,
+        {"2025/a.xlsx": workbook(block({"Acre": None})), "2025/z.xlsx": workbook(block({"Bahia": 0.9, "Pará": 0.9}))},
+    )
     expected = [("Acre", None, "a.xlsx"), ("Bahia", 0.1, "m.xlsx"), ("Pará", 0.9, "z.xlsx")]
     assert tuples(updating.update(spark, raw, output), "state", "progress_pct", "source_file") == expected
     parsed = spark.read.parquet(f"{output}/update/reports/ingest_counts").where("level = 'file'")
-    assert tuples(parsed, "batch", "path") == [(0, "2025/bad.xlsx"), (0, "2025/m.xlsx"), (1, "2025/a.xlsx"), (1, "2025/z.xlsx")]
+    assert tuples(parsed, "batch", "path") == [
+        (0, "2025/bad.xlsx"),
+        (0, "2025/m.xlsx"),
+        (1, "2025/a.xlsx"),
+        (1, "2025/z.xlsx"),
+    ]
 
     before = published_files(output)
     assert tuples(updating.update(spark, raw, output), "state", "progress_pct", "source_file") == expected
@@ -109,10 +127,30 @@ def test_updates_survive_a_stop_and_let_an_earlier_path_win(spark, tmp_path, mon
 
 @pytest.fixture
 def awkward_table(spark, tmp_path):
-    texts = ["", " ", " a ", "a,b", '"', '""', 'say "x"', "a\nb", "a\r\nb", "a\rb", "\n", "\\", '\\"', "#", "ç⁽¹⁾", "null", "\t"]
+    texts = [
+        "",
+        " ",
+        " a ",
+        "a,b",
+        '"',
+        '""',
+        'say "x"',
+        "a\nb",
+        "a\r\nb",
+        "a\rb",
+        "\n",
+        "\\",
+        '\\"',
+        "#",
+        "ç⁽¹⁾",
+        "null",
+        "\t",
+    ]
     numbers = [None, 0.1 + 0.2, 5e-324, -0.0, 1e300, float("inf"), float("nan")]
     rows = [
-        record(publisher_id=n, crop_season=text, state_code=text, source_file=text, progress_pct=numbers[n % len(numbers)])
+        record(
+            publisher_id=n, crop_season=text, state_code=text, source_file=text, progress_pct=numbers[n % len(numbers)]
+        )
         for n, text in enumerate(texts)
     ]
     table = frame(spark, rows, "published_progress")

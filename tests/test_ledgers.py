@@ -8,22 +8,36 @@ from tests.support.tables import NOON, frame, tuples
 
 
 def ledgers(spark, *bodies):
-    return frame(spark, [{"publisher_id": number, "body": body} for number, body in enumerate(bodies, 1)], "ledger_files")
+    return frame(
+        spark, [{"publisher_id": number, "body": body} for number, body in enumerate(bodies, 1)], "ledger_files"
+    )
 
 
 def test_entries_are_read_whole_or_not_at_all(spark, tmp_path):
     good = """{"other": [1], "downloaded": {
         "ação": {"path": "first"},
         "fraction": {"path": "\\u00e7", "timestamp": "2025-11-03T09:00:00.000001-03:00"},
+        "minutes": {"timestamp": "2025-11-03 17:30+0530"},
+        "no object": "text",
         "no offset": {"timestamp": "2025-11-03T12:00:00"},
         "no such day": {"timestamp": "2025-02-30T12:00:00+00:00"},
         "ação": {"path": "last", "timestamp": "2025-11-03T12:00:00Z"}}}"""
     entry = '{"downloaded": {"u": {"path": "p"}}}'
-    malformed = [entry[:-1], entry[:-2] + ', "v": {"pa', entry + "x", entry + "}", entry * 2, entry.replace('"', "'"), ""]
+    malformed = [
+        entry[:-1],
+        entry[:-2] + ', "v": {"pa',
+        entry + "x",
+        entry + "}",
+        entry * 2,
+        entry.replace('"', "'"),
+        "",
+    ]
     empty = [None, "{}", "[]", '{"downloaded": {}}', '{"downloaded": null}']
     assert tuples(flatten_ledgers(ledgers(spark, good, *malformed, *empty), tmp_path)) == [
         (1, "ação", "last", NOON),
         (1, "fraction", "ç", NOON + timedelta(microseconds=1)),
+        (1, "minutes", None, NOON),
+        (1, "no object", None, None),
         (1, "no offset", None, None),
         (1, "no such day", None, None),
     ]
@@ -33,7 +47,9 @@ def test_entries_are_read_whole_or_not_at_all(spark, tmp_path):
 
 def test_the_latest_entry_wins_and_merging_again_changes_nothing(spark, tmp_path):
     times = {"newer": (NOON + timedelta(1)).isoformat(), "tied": NOON.isoformat(), "untimed": None}
-    stored = ledgers(spark, json.dumps({"downloaded": {url: {"path": "stored", "timestamp": at} for url, at in times.items()}}))
+    stored = ledgers(
+        spark, json.dumps({"downloaded": {url: {"path": "stored", "timestamp": at} for url, at in times.items()}})
+    )
     events = [
         {"download_id": number, "publisher_id": 1, "url": url, "path": f"p{9 - number}", "downloaded_at": NOON}
         for number, url in enumerate([*times, "new", "new"])

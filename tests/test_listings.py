@@ -12,15 +12,26 @@ from tests.support.tables import NOON, evaluate, frame, page, tuples
 
 def test_links_in_awkward_markup(spark):
     cases = {
-        "<A HREF=/a/>x</A ><a href='/b \"c\"'>y</a><a\nhref = \"/d\">z</a>": [("/a/", "x"), ('/b "c"', "y"), ("/d", "z")],
+        "<A HREF=/a/>x</A ><a href='/b \"c\"'>y</a><a\nhref = \"/d\">z</a>": [
+            ("/a/", "x"),
+            ('/b "c"', "y"),
+            ("/d", "z"),
+        ],
         '<a data-href="/no" title="a > b href=/no" href="/a" href="/no">x</a>': [("/a", "x")],
         '<a name="top">x</a><abbr href="/no">x</abbr><a hreflang="pt">x</a>': [],
         '<a href="">x</a><a href>y</a><a href=""></a>': [("", "x"), ("", "y"), ("", "")],
-        '<!-- <a href="/no"> --><script>"<a href=/no><!--"</script><STYLE><a href=/no></STYLE><a href=/a>x</a>': [("/a", "x")],
+        '<!-- <a href="/no"> --><script>"<a href=/no><!--"</script><STYLE><a href=/no></STYLE><a href=/a>x</a>': [
+            ("/a", "x")
+        ],
         '<img alt="<a href=/no> <!--"><a href=/a>1 < 2</a><!-- <a href="/no">': [("/a", "1 < 2")],
-        '<a href="/a"> <b>Novo</b>&nbsp;<i title=">"> x y </i>a <!-- </a> --> b<script>no</script></a>': [("/a", "Novox yab")],
+        '<a href="/a"> <b>Novo</b>&nbsp;<i title=">"> x y </i>a <!-- </a> --> b<script>no</script></a>': [
+            ("/a", "Novox yab")
+        ],
         '<a href="/a?b=1&amp;c=2&copy=3">&lt;b&gt;&amp;amp;</a>': [("/a?b=1&c=2&copy=3", "<b>&amp;")],
-        '<a href="/x/logo.v2.png//"><img></a><a href="/x/.hidden"> </a>': [("/x/logo.v2.png//", "logo.v2"), ("/x/.hidden", ".hidden")],
+        '<a href="/x/logo.v2.png//"><img></a><a href="/x/.hidden"> </a>': [
+            ("/x/logo.v2.png//", "logo.v2"),
+            ("/x/.hidden", ".hidden"),
+        ],
         '<a href="/a">x<a href="/b">y': [("/a", "x"), ("/b", "y")],
         "<p class=x>text</p>" * 20_000 + '<a href="/a">' + "<b></b>" * 20_000 + "x</a>": [("/a", "x")],
         "": [],
@@ -33,8 +44,20 @@ def test_links_in_awkward_markup(spark):
 
 
 def test_entities_decode_as_in_html(spark):
-    texts = ["&ccedil;&#227;o", "&#x43;&#X1F33E;", "&apos;&NotEqualTilde;", "a & b &c; &; &#; &#x;", "&amp &copy.", "&#150;&#129;"]
-    texts += ["&#0;&#x0;&#xD800;&#1114112;&#99999999999999999999;&#xFFFFFFFFFFFFFFFFFF;", "&#65x&#x00000041", "&&amp;&", "plain"]
+    texts = [
+        "&ccedil;&#227;o",
+        "&#x43;&#X1F33E;",
+        "&apos;&NotEqualTilde;",
+        "a & b &c; &; &#; &#x;",
+        "&amp &copy.",
+        "&#150;&#129;",
+    ]
+    texts += [
+        "&#0;&#x0;&#xD800;&#1114112;&#99999999999999999999;&#xFFFFFFFFFFFFFFFFFF;",
+        "&#65x&#x00000041",
+        "&&amp;&",
+        "plain",
+    ]
     assert evaluate(spark, decode_entities, texts) == list(map(html.unescape, texts))
 
 
@@ -42,14 +65,22 @@ def test_urls_years_and_file_names(spark):
     cases = [
         ("/s/2025/REL-01//", "Semana 01/03", "O/s/2025/REL-01/@@download/file", 2025, "Semana 0103.xlsx"),
         ("/s/rel-120261.xlsx", "", "O/s/rel-120261.xlsx/@@download/file", 2026, "rel-120261.xlsx"),
-        ("https://h.example/rel/@@download/file/w.XLSX", "x", "https://h.example/rel/@@download/file/w.XLSX", 2030, "w.XLSX"),
+        (
+            "https://h.example/rel/@@download/file/w.XLSX",
+            "x",
+            "https://h.example/rel/@@download/file/w.XLSX",
+            2030,
+            "w.XLSX",
+        ),
         ("/s/rel/@@download", "x", "O/s/rel/@@download", 2030, "s.xlsx"),
         ("/2021-rel/1999/", "« Grãos & fibras² »", "O/2021-rel/1999/@@download/file", 1999, "Grãos  fibras².xlsx"),
         ("HTTP://h/rel", "é" * 79 + " tail", "OHTTP://h/rel/@@download/file", 2030, "é" * 79 + " .xlsx"),
         ("httprel@@download", "t", "httprel@@download", 2030, "t.xlsx"),
     ]
     markup = "".join(f'<a href="{href}">{title}</a><a href="/other">x</a>' for href, title, *_ in cases)
-    pages = frame(spark, [page(1, 0, None, html=markup, fetched_at=datetime(2030, 12, 31, 23, tzinfo=UTC))], "listing_pages")
+    pages = frame(
+        spark, [page(1, 0, None, html=markup, fetched_at=datetime(2030, 12, 31, 23, tzinfo=UTC))], "listing_pages"
+    )
     links = tuples(report_links(pages, Site("O", "rel")), "link_pos", "url", "year", "file_name")
     assert [link[1:] for link in links] == [case[2:] for case in cases]
 
@@ -80,7 +111,9 @@ def test_where_crawls_stop(spark, tmp_path):
 
 def test_a_crawl_without_links_still_counts_as_the_previous_one(spark):
     crawls = [(9, "a"), (8, None), (7, "a")]
-    rows = [page(listing, 0, reports, fetched_at=NOON + timedelta(day)) for day, (listing, reports) in enumerate(crawls)]
+    rows = [
+        page(listing, 0, reports, fetched_at=NOON + timedelta(day)) for day, (listing, reports) in enumerate(crawls)
+    ]
     changes = listings.listing_changes(frame(spark, [*rows, page(1, 0, "z", publisher_id=2)], "listing_pages"))
     assert tuples(changes, "listing_id", "previous_id", "change") == [(7, 8, "added"), (8, 9, "removed")]
 
@@ -88,8 +121,11 @@ def test_a_crawl_without_links_still_counts_as_the_previous_one(spark):
 def test_no_path_is_fetched_twice_even_with_force(spark, tmp_path):
     markup = "".join(f'<a href="/2025/plantio-e-colheita-{number}">{title}</a>' for number, title in enumerate("aabb"))
     pages = frame(spark, [page(1, 0, None, html=markup)], "listing_pages")
-    files = frame(spark, [{"publisher_id": 1, "path": "2025/a.xlsx"}, {"publisher_id": 2, "path": "2025/b.xlsx"}], "raw_files")
+    files = frame(
+        spark, [{"publisher_id": 1, "path": "2025/a.xlsx"}, {"publisher_id": 2, "path": "2025/b.xlsx"}], "raw_files"
+    )
     for force, expected in ((False, ["present", "present", "fetch", "collision"]), (True, ["fetch", "collision"] * 2)):
         plan = tuples(write_fetch_list(pages, files, tmp_path, force), "url", "status")
         assert [status for _, status in plan] == expected
-        assert tuples(spark.read.parquet(f"{tmp_path}/to_fetch.parquet"), "url") == [(url,) for url, status in plan if status == "fetch"]
+        to_fetch = spark.read.parquet(f"{tmp_path}/to_fetch.parquet")
+        assert tuples(to_fetch, "url") == [(url,) for url, status in plan if status == "fetch"]

@@ -112,8 +112,10 @@ def test_shape_clusters_are_tight_and_stable(spark, data_dir, milestones, tmp_pa
 
 
 def test_few_shapes_get_a_cluster_each(spark):
-    rows = weekly([1.0], state="A") + weekly([0.95], state="B") + weekly([0.1, 0.9], state="C") + weekly([0.5], state="D")
-    assert tuples(cluster_shapes(frame(spark, rows, "published_progress")).series, "state", "cluster") == [("A", 0), ("B", 0), ("C", 1)]
+    shapes = {"A": [1.0], "B": [0.95], "C": [0.1, 0.9], "unfinished": [0.5]}
+    rows = [row for state, values in shapes.items() for row in weekly(values, state=state)]
+    clustered = cluster_shapes(frame(spark, rows, "published_progress")).series
+    assert tuples(clustered, "state", "cluster") == [("A", 0), ("B", 0), ("C", 1)]
     assert cluster_shapes(frame(spark, [], "published_progress")).series.count() == 0
 
 

@@ -27,7 +27,9 @@ def test_the_first_whole_record_is_kept_even_if_it_is_empty(spark):
 
 def test_a_value_that_comes_back_is_a_new_version(spark):
     values = [None, None, 0.1, 0.1, None, 0.1]
-    rows = [record(path=f"b{day}", loaded_at=NOON + timedelta(day), progress_pct=value) for day, value in enumerate(values)]
+    rows = [
+        record(path=f"b{day}", loaded_at=NOON + timedelta(day), progress_pct=value) for day, value in enumerate(values)
+    ]
     history = merges.revision_history(frame(spark, [*rows, record(path="c", progress_pct=0.9)], "parsed_records"))
     assert tuples(history, "version", "progress_pct", "path", "valid_to") == [
         (1, None, "b0", NOON + timedelta(2)),
@@ -49,9 +51,15 @@ def test_checks_need_all_columns_and_report_an_empty_input(spark, vocabulary, tm
 
 def test_merging_sets_invalid_records_aside_and_inserts_once(spark, vocabulary, tmp_path):
     published = frame(spark, [record(progress_pct=None)], "published_progress")
-    rows = [record(), record(state="Acre", path="b", progress_pct=float("nan"), state_code=None), record(state="Acre", path="c")]
+    rows = [
+        record(),
+        record(state="Acre", path="b", progress_pct=float("nan"), state_code=None),
+        record(state="Acre", path="c"),
+    ]
     for action in ("inserted", "kept"):
-        merged = merging.merge_records(published, frame(spark, rows * 2, "parsed_records"), vocabulary.crop_labels, tmp_path)
+        merged = merging.merge_records(
+            published, frame(spark, rows * 2, "parsed_records"), vocabulary.crop_labels, tmp_path
+        )
         assert tuples(merged, "state", "progress_pct", "action") == [("Acre", 0.5, action), ("Bahia", None, "kept")]
     invalid = spark.read.parquet(f"{tmp_path}/reports/invalid_records.parquet")
     assert tuples(invalid, "path", "broken_rules") == [("b", "progress_range,state_code_length")]
@@ -66,11 +74,16 @@ def test_corrections_replace_whole_rows_once(spark, tmp_path):
     ]
     for action in ("updated", "kept"):
         table = merging.apply_corrections(published, frame(spark, rows, "parsed_records"), tmp_path)
-        assert tuples(table, "state", "source_file", "action") == [("Acre", "corrected", action), ("Bahia", "a.xlsx", "kept")]
+        assert tuples(table, "state", "source_file", "action") == [
+            ("Acre", "corrected", action),
+            ("Bahia", "a.xlsx", "kept"),
+        ]
 
 
 def test_estimated_coverage_is_close(spark, data_dir):
-    exact = {(row["crop"], row["activity"]): row for row in run_sql(catalog.sql("exact_coverage"), data_dir).to_pylist()}
+    exact = {
+        (row["crop"], row["activity"]): row for row in run_sql(catalog.sql("exact_coverage"), data_dir).to_pylist()
+    }
     estimates = dicts(records.approx_coverage(spark, data_dir))
     assert len(estimates) == len(exact)
     for row in estimates:

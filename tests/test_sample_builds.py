@@ -22,7 +22,10 @@ cells_of = cache(naive_cells)
 
 @pytest.fixture(scope="module")
 def landed(data_dir) -> dict[tuple[int, str], bytes]:
-    return {(row["publisher_id"], row["path"]): row["content"] for row in pq.read_table(f"{data_dir}/raw_files.parquet").to_pylist()}
+    return {
+        (row["publisher_id"], row["path"]): row["content"]
+        for row in pq.read_table(f"{data_dir}/raw_files.parquet").to_pylist()
+    }
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +57,8 @@ def all_records(contents: dict, data_dir: str) -> pa.Table:
 
 
 def first_records(contents: dict, data_dir: str, leading_order: str = "0") -> pa.Table:
-    place = f"row_number() OVER (PARTITION BY {', '.join(LOGICAL_KEY)} ORDER BY {leading_order}, split(path, '/'), row_idx)"
+    order = f"{leading_order}, split(path, '/'), row_idx"
+    place = f"row_number() OVER (PARTITION BY {', '.join(LOGICAL_KEY)} ORDER BY {order})"
     statement = f"SELECT * EXCLUDE (path, row_idx) FROM records QUALIFY {place} = 1"
     return run_sql(statement, data_dir, records=all_records(contents, data_dir))
 
@@ -62,12 +66,18 @@ def first_records(contents: dict, data_dir: str, leading_order: str = "0") -> pa
 def test_cells(spark, data_dir, landed):
     statement = """SELECT publisher_id, path, row_idx, col_idx, declared_cols, cell.kind,
                           cell.text AS cell_text, cell.num AS cell_num, cell.date AS cell_date FROM sheet_cells"""
-    assert_same_rows(files.read_sheet_cells(spark, data_dir), run_sql(statement, data_dir, sheet_cells=all_cells(landed)))
+    assert_same_rows(
+        files.read_sheet_cells(spark, data_dir), run_sql(statement, data_dir, sheet_cells=all_cells(landed))
+    )
 
 
 def test_quarantine(spark, data_dir, landed):
     bad = [(*file, "workbook") for file, content in workbooks(landed).items() if cells_of(content) is None]
-    bad += [(*file, "archive") for file, data in landed.items() if file[1][4:] == ".zip" and not zipfile.is_zipfile(io.BytesIO(data))]
+    bad += [
+        (*file, "archive")
+        for file, data in landed.items()
+        if file[1][4:] == ".zip" and not zipfile.is_zipfile(io.BytesIO(data))
+    ]
     assert tuples(files.quarantine_files(spark, data_dir), "publisher_id", "path", "file_kind") == sorted(bad)
 
 
@@ -85,7 +95,11 @@ def test_counts_at_every_level(spark, data_dir, landed):
     groups = {}
     for publisher, path in workbooks(landed):
         year = int(path[:4])
-        for group in (("file", publisher, year, path), ("year", publisher, year, None), ("publisher", publisher, None, None)):
+        for group in (
+            ("file", publisher, year, path),
+            ("year", publisher, year, None),
+            ("publisher", publisher, None, None),
+        ):
             groups.setdefault(group, []).append(records[publisher, path])
     expected = {(*group, len(counts), counts.count(0), sum(counts)) for group, counts in groups.items()}
     assert Counter(tuples(files.ingest_counts(spark, data_dir))) == Counter(expected)
@@ -98,7 +112,11 @@ def test_table_from_loose_workbooks(spark, data_dir, landed, job):
 
 def test_table_from_workbooks_and_the_archives_of_empty_years(spark, data_dir, landed, members):
     filled = {(publisher, path[:4]) for publisher, path in landed if re.fullmatch(r"(?i)\d{4}/[^/]*\.xlsx", path)}
-    unpacked = {(publisher, path): content for (publisher, path), content in members.items() if (publisher, path[:4]) not in filled}
+    unpacked = {
+        (publisher, path): content
+        for (publisher, path), content in members.items()
+        if (publisher, path[:4]) not in filled
+    }
     assert 0 < len(unpacked) < len(members)
     assert tuples(files.union_sources(spark, data_dir), "publisher_id", "path") == sorted(workbooks(landed | unpacked))
     assert_same_rows(builds.build_dataset(spark, data_dir), first_records(landed | unpacked, data_dir))
@@ -107,4 +125,6 @@ def test_table_from_workbooks_and_the_archives_of_empty_years(spark, data_dir, l
 def test_table_from_chosen_years(spark, data_dir, landed, members):
     years = ["2025", "2024", "2019", "2023"]
     chosen = {file: content for file, content in (landed | members).items() if file[1][:4] in years}
-    assert_same_rows(builds.backfill_years(spark, data_dir), first_records(chosen, data_dir, f"list_position({years}, path[:4])"))
+    assert_same_rows(
+        builds.backfill_years(spark, data_dir), first_records(chosen, data_dir, f"list_position({years}, path[:4])")
+    )

@@ -38,7 +38,9 @@ def test_months_without_a_reading_repeat_the_last_one(published):
 
 
 def test_a_gain_of_exactly_two_points_ends_a_stall(published):
-    stalls = series.stalled_plantings(published(weekly([0.04, 0.05, 0.06, 0.05, 0.07, 0.08, 0.28, 0.3, 0.3, 0.31, 0.32])))
+    stalls = series.stalled_plantings(
+        published(weekly([0.04, 0.05, 0.06, 0.05, 0.07, 0.08, 0.28, 0.3, 0.3, 0.31, 0.32]))
+    )
     assert tuples(stalls, "start_pct", "end_pct", "steps") == [(0.05, 0.05, 2), (0.3, 0.32, 3)]
 
 
@@ -51,7 +53,11 @@ def test_long_and_one_day_overlaps_are_each_found_once(published):
 
 def test_medians_with_ties(published):
     figures = {"A": [0.1], "B": [0.1, 0.1, 0.4, 1.0], "C": [0.1, 0.2, 0.2, 0.9], "D": [0.3, 0.3, 0.9]}
-    rows = [record(state=state, publisher_id=n, progress_pct=value) for state in figures for n, value in enumerate(figures[state])]
+    rows = [
+        record(state=state, publisher_id=n, progress_pct=value)
+        for state in figures
+        for n, value in enumerate(figures[state])
+    ]
     medians = tuples(consensus.topic_consensus(published(rows)), "state", "median_pct")
     assert medians == [("A", 0.1), ("B", 0.25), ("C", 0.2), ("D", 0.3)]
 
@@ -69,5 +75,10 @@ def test_odd_season_labels_rejoin_their_series(published):
 
 
 def test_readings_are_recovered_from_the_next_report(published):
-    recovered = repairs.recovered_readings(published(on_days({0: 0.1, 6: 56.0, 14: 0.3, 35: 0.6, 42: 0.7}, prev_week_pct=0.2)))
-    assert tuples(recovered, "report_date", "reason") == [(DAY + timedelta(6), "unusable_value"), (DAY + timedelta(28), "missing_report")]
+    recovered = repairs.recovered_readings(
+        published(on_days({0: 0.1, 6: 56.0, 14: 0.3, 35: 0.6, 42: 0.7}, prev_week_pct=0.2))
+    )
+    assert tuples(recovered, "report_date", "reason") == [
+        (DAY + timedelta(6), "unusable_value"),
+        (DAY + timedelta(28), "missing_report"),
+    ]

@@ -19,7 +19,9 @@ def deliver(folder: Path, name: str, rows: pa.Table) -> None:
     pq.write_table(rows, table / f"{len(list(table.iterdir()))}.parquet")
 
 
-@pytest.mark.parametrize("name", [name for name, query in catalog.all_queries().items() if inspect.getmodule(query) is streams])
+@pytest.mark.parametrize(
+    "name", [name for name, query in catalog.all_queries().items() if inspect.getmodule(query) is streams]
+)
 def test_overlapping_deliveries_in_random_order_with_a_restart(spark, data_dir, tmp_path, name):
     for start, end in ((0.4, 1.0), (0.0, 0.6)):
         for table in ("parsed_records", "listing_pages", "downloads"):
@@ -31,7 +33,13 @@ def test_overlapping_deliveries_in_random_order_with_a_restart(spark, data_dir,
 
 def downloads(*offsets: timedelta, url: str = "u") -> pa.Table:
     events = [
-        {"download_id": offset // timedelta(microseconds=1), "publisher_id": 1, "url": url, "path": "p", "downloaded_at": NOON + offset}
+        {
+            "download_id": offset // timedelta(microseconds=1),
+            "publisher_id": 1,
+            "url": url,
+            "path": "p",
+            "downloaded_at": NOON + offset,
+        }
         for offset in offsets
     ]
     return arrow_table(events, "downloads")

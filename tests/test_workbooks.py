@@ -15,7 +15,9 @@ from tests.support.workbooks import package, read_tree, sheet_xml, workbook, wri
 
 
 def files_of(spark, contents: dict[str, bytes]):
-    return frame(spark, [{"publisher_id": 1, "path": path, "content": data} for path, data in contents.items()], "raw_files")
+    return frame(
+        spark, [{"publisher_id": 1, "path": path, "content": data} for path, data in contents.items()], "raw_files"
+    )
 
 
 def decoded(spark, contents: dict[str, bytes], *columns: str) -> list[tuple]:
@@ -49,7 +51,8 @@ def test_every_kind_of_cell(spark):
 def test_only_the_active_sheet_is_read_in_its_date_system_and_beyond_its_range(spark):
     second = '<dimension ref="A1"/><sheetData><row r="12"><c r="AB12" s="1"><v>1</v></c></row></sheetData>'
     content = package(sheet_xml([["draft"]]), second, active=1, from_1904=True)
-    assert decoded(spark, {"a.xlsx": content}, "row_idx", "col_idx", "declared_cols", "cell.date") == [(12, 28, 1, date(1904, 1, 2))]
+    cells = decoded(spark, {"a.xlsx": content}, "row_idx", "col_idx", "declared_cols", "cell.date")
+    assert cells == [(12, 28, 1, date(1904, 1, 2))]
 
 
 def test_a_long_sheet_is_read_whole(spark):
@@ -83,7 +86,13 @@ def test_unreadable_files_are_quarantined_and_give_no_cells(spark):
 
 
 def test_real_folders_are_read_with_every_file(spark, tmp_path):
-    files = {"2023.zip": b"z", "2025/_a.xlsx": b"1", "2025/.b.xlsx": b"2", "2025/empty.xlsx": b"", "2025/x y/ç %20.gz": b"3"}
+    files = {
+        "2023.zip": b"z",
+        "2025/_a.xlsx": b"1",
+        "2025/.b.xlsx": b"2",
+        "2025/empty.xlsx": b"",
+        "2025/x y/ç %20.gz": b"3",
+    }
     write_tree(tmp_path / "publisher_id=4", files)
     write_tree(tmp_path / "publisher_id=9", {"a.xlsx": b"4"})
 
@@ -98,10 +107,19 @@ def test_real_folders_are_read_with_every_file(spark, tmp_path):
 
 def test_archives_unpack_into_flat_year_folders_and_a_rerun_changes_nothing(spark, tmp_path):
     members = {"x/a.xlsx": "old", "y/a.xlsx": "new", "../../A.XLSX": "upper", "__MACOSX/a.xlsx": "junk", "r.pdf": "pdf"}
-    raw = write_tree(tmp_path / "raw", {"2023.zip": zipped(members), "2024.zip": b"cut"})
+    write_tree(tmp_path / "raw/publisher_id=1", {"2023.zip": zipped(members), "2024.zip": b"cut"})
     for _ in range(2):
-        listed = unpack_to_folders(spark, raw, tmp_path / "files", tmp_path / "out")
-        assert read_tree(tmp_path / "files") == {"publisher_id=1/2023/a.xlsx": b"new", "publisher_id=1/2023/A.XLSX": b"upper"}
+        listed = unpack_to_folders(spark, tmp_path / "raw", tmp_path / "files", tmp_path / "out")
+        assert read_tree(tmp_path / "files/publisher_id=1") == {"2023/a.xlsx": b"new", "2023/A.XLSX": b"upper"}
     assert tuples(listed)[1] == (1, "2023/a.xlsx", 2023, "a.xlsx", "y/a.xlsx", 3, hashlib.sha256(b"new").hexdigest())
     assert tuples(spark.read.parquet(f"{tmp_path}/out/reports/unpacked.parquet")) == [(1, 2023, 2)]
     assert tuples(spark.read.parquet(f"{tmp_path}/out/reports/quarantine.parquet"), "path") == [("2024.zip",)]
+
+
+def test_a_single_tree_unpacks_in_place_despite_an_impossible_name(spark, tmp_path):
+    too_long = "é" * 200 + ".xlsx"
+    files = {"2023.zip": zipped({"a.xlsx": "a", too_long: "b"})}
+    raw = write_tree(tmp_path / "raw", files)
+    assert unpack_to_folders(spark, raw, raw, tmp_path).count() == 2
+    assert read_tree(tmp_path / "raw") == files | {"2023/a.xlsx": b"a"}
+    assert tuples(spark.read.parquet(f"{tmp_path}/reports/unsaved.parquet"), "member") == [(too_long,)]
