@@ -6,8 +6,10 @@ import logging
 
 from pyspark.sql import SparkSession
 
+from fieldpace.operators.links import Site
 from fieldpace.plans import parsing, publishing, rebuilding
 from fieldpace.plans.reports import log
+from fieldpace.queries import listings
 from fieldpace.queries.catalog import all_queries
 from fieldpace.session import build_session
 from fieldpace.sources.formats import output_path, save
@@ -20,6 +22,10 @@ def _parse_options(spark: SparkSession, args: argparse.Namespace) -> dict:
     return {"vocabulary": vocabulary, "on_unknown_crop": args.on_unknown_crop}
 
 
+def _site(args: argparse.Namespace) -> Site:
+    return Site(args.origin, args.link_text, args.page_limit)
+
+
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the table from landed archives and workbooks."""
     rebuilding.rebuild(spark, args.raw, args.output, years=args.years, force=args.force, **_parse_options(spark, args))
@@ -50,6 +56,16 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
     publishing.export(spark, args.source or output_path(args.output, publishing.TABLE_NAME), args.output, args.formats)
 
 
+def discover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the manifest of the reports that stored listing pages link to."""
+    listings.discover_reports(spark, args.tables, args.output, _site(args))
+
+
+def plan(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the list of discovered reports that are still to be fetched."""
+    listings.pending_files(spark, args.tables, args.output, args.force, _site(args))
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query over a folder of tables and write its rows to OUTPUT/result.parquet."""
     run = all_queries()[args.name]
@@ -63,7 +79,7 @@ def _argument_parser() -> argparse.ArgumentParser:
     parser.add_argument("-q", "--quiet", action="store_true", help="log only warnings and errors")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     commands = {}
-    for job in (backfill, reparse, update, parse, unpack, export, query):
+    for job in (backfill, reparse, update, parse, unpack, export, discover, plan, query):
         commands[job] = subparsers.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         commands[job].set_defaults(job=job)
         commands[job].add_argument("--output", required=True, help="folder for results and reports")
@@ -74,13 +90,19 @@ def _argument_parser() -> argparse.ArgumentParser:
             "--vocabulary", help="folder with lookup tables to use in place of the built-in ones"
         )
         commands[job].add_argument("--on-unknown-crop", choices=("carry", "skip"), default="carry")
+    for job in (discover, plan, query):
+        commands[job].add_argument("--tables", required=True, help="folder of <table>.parquet inputs")
+    for job in (discover, plan):
+        commands[job].add_argument("--origin", default=Site.origin, help="the site that relative links belong to")
+        commands[job].add_argument("--link-text", default=Site.link_text, help="what a report link's href contains")
+        commands[job].add_argument("--page-limit", type=int, default=Site.page_limit, help="the most pages per crawl")
+    commands[plan].add_argument("--force", action="store_true", help="plan files that have landed, too")
     commands[backfill].add_argument("--years", type=rebuilding.parse_years, help="comma-separated; all if left out")
     commands[backfill].add_argument("--force", action="store_true", help="unpack archives of years that have workbooks")
     commands[unpack].add_argument("--into", help="where the year folders go, such as RAW (default: OUTPUT/files)")
     commands[export].add_argument("--source", help="the published Parquet table; by default the one in OUTPUT")
     commands[export].add_argument("--formats", default="parquet,csv", help="comma-separated (default: %(default)s)")
     commands[query].add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
-    commands[query].add_argument("--tables", required=True, help="folder of <table>.parquet inputs")
     return parser
 
 

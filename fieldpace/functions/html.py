@@ -26,6 +26,9 @@ _LINK_TAG = rf"{_UP_TO_HREF}(?:\s*+=\s*+{_VALUE})?+{_TAG_END}>"
 _LINK_CONTENT = rf"(?:[^<]++|(?!</?a[\s/>])(?:{_MARKUP}|<))*+"
 _NEXT_LINK = rf"(?is)\G(?:[^<]++|(?!{_LINK_TAG})(?:{_MARKUP}|<))*+({_LINK_TAG}{_LINK_CONTENT})"
 _HREF = rf"""(?is)\A{_UP_TO_HREF}\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
+# Texts are cut up with `regexp_extract_all`, as `split` compiles its pattern anew for every value.
+_NEXT_TEXT = rf"(?is)(?:{_MARKUP})++((?:[^<]++|(?!{_MARKUP})<)*+)"
+_UP_TO_NEXT_AMPERSAND = "(&[^&]*+|[^&]++)"
 
 _ENTITY = r"\A&(#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[a-zA-Z0-9]++(?:;|(?!=)))"
 # HTML's named entities. Spark searches a map from its start, so the common, low code points lead.
@@ -41,14 +44,14 @@ def anchors(html: Column | str) -> Column:
     An unclosed element ends where the next `a` element starts.
     """
     return F.transform(
-        F.regexp_extract_all(html, F.lit(_NEXT_LINK), F.lit(1)),
+        F.regexp_extract_all(html, F.lit(_NEXT_LINK)),
         lambda source: F.struct(source.alias("source"), F.regexp_extract(source, _HREF, 1).alias("raw_href")),
     )
 
 
 def anchor_text(anchor: Column | str) -> Column:
     """The pieces of text between the anchor's tags, each decoded and stripped, joined directly."""
-    pieces = F.array_remove(F.split(anchor, f"(?is){_MARKUP}"), "")
+    pieces = F.regexp_extract_all(anchor, F.lit(_NEXT_TEXT))
     return F.array_join(F.transform(pieces, lambda piece: strip(decode_entities(piece))), "")
 
 
@@ -57,7 +60,8 @@ def decode_entities(text: Column) -> Column:
 
     A name without a semicolon is left alone before `=`, as in the query string `?a=1&copy=2`.
     """
-    decoded = F.array_join(F.transform(F.split(text, "(?=&)"), _decode_leading_entity), "")
+    pieces = F.regexp_extract_all(text, F.lit(_UP_TO_NEXT_AMPERSAND))
+    decoded = F.array_join(F.transform(pieces, _decode_leading_entity), "")
     return F.when(text.contains("&"), decoded).otherwise(text)
 
 

@@ -14,10 +14,12 @@ from fieldpace.functions.measures import NOTABLE_GAP, difference, valid
 from fieldpace.models.linear import clamp, fit_probability, fit_value, logit, sigmoid
 from fieldpace.operators.series import MAX_WEEKLY_GAP_DAYS, in_time, readings, state_readings, with_day_no
 from fieldpace.schemas import LOGICAL_KEY, SERIES
-from fieldpace.sources.storage import stage
+from fieldpace.storage import stage
 
 # Field work seldom gains more in a week; a greater step is more likely a misprint.
 _MAX_WEEKLY_GAIN = 0.4
+# A longer second half is more likely two seasons under one label, and must not dominate the fit.
+_MAX_DAYS_TO_FINISH = 70
 # How far a usual season moves in a week, in log odds.
 _USUAL_WEEKLY_LOGIT = 0.9
 # Risks are ranked in this many steps to measure the area under the ROC curve.
@@ -99,7 +101,7 @@ def forecast_finish_date(published: DataFrame, cutoff: date) -> Forecast:
     weeks_left = remaining / F.when(F.col("gain").isNull(), _USUAL_WEEKLY_LOGIT).otherwise(latest_speed)
     unfinished = (value < 0.9).cast("double")
     features = [unfinished, remaining, weeks_left, remaining * _rise("gain"), remaining * _rise("earlier_gain")]
-    days = fit_value(finished, features, actual, fallback=7 * F.ceil(weeks_left))
+    days = fit_value(finished, features, F.least(actual, F.lit(_MAX_DAYS_TO_FINISH)), fallback=7 * F.ceil(weeks_left))
 
     # The mark can only be seen in a weekly report, so whole weeks are the better guess.
     predicted = F.greatest(F.rint(days / 7) * 7, F.lit(0.0)).alias("predicted_days")

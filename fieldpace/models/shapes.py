@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fieldpace.concurrency import run_together
 from fieldpace.operators.seasons import MARKS, finished_seasons
 from fieldpace.schemas import SERIES
-from fieldpace.sources.storage import stage
+from fieldpace.storage import stage
 
 SHAPE = [f"days_{start}_{end}" for start, end in pairwise(MARKS)]
 

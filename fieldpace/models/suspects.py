@@ -9,7 +9,7 @@ from fieldpace.models.linear import clamp
 from fieldpace.operators.ranking import number_rows
 from fieldpace.operators.series import MAX_WEEKLY_GAP_DAYS, in_time, readings, with_day_no
 from fieldpace.schemas import LOGICAL_KEY
-from fieldpace.sources.storage import stage
+from fieldpace.storage import stage
 
 # What is normal is learned separately for this many levels of progress.
 _LEVELS = 32

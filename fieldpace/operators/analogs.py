@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldpace.functions.dates import days_into_year, season_year
 from fieldpace.operators.seasons import MARKS, finished_seasons
 from fieldpace.schemas import SERIES
-from fieldpace.sources.storage import stage
+from fieldpace.storage import stage
 
 _PEERS = ["crop", "activity", "state"]
 _PROFILE = [f"day_{mark}" for mark in MARKS]

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldpace.schemas import FILE
-from fieldpace.sources.storage import stage
+from fieldpace.storage import stage
 
-LINKS_PER_TASK = 250_000
+LINKS_PER_TASK = 100_000
 
 
 def least_connected(links: DataFrame, links_per_task: int = LINKS_PER_TASK, level: int = 0) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldpace.operators.series import state_readings
 from fieldpace.schemas import TOPIC
-from fieldpace.sources.storage import stage
+from fieldpace.storage import stage
 
 # The reciprocal of the rank error allowed to a quantile sketch.
 _QUANTILE_ACCURACY = 500

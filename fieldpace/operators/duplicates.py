@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from fieldpace.functions.paths import ingest_order
 from fieldpace.operators.components import least_connected
 from fieldpace.operators.groups import first_per_group, with_group_size_and_least
-from fieldpace.schemas import FILE, LOGICAL_KEY, TOPIC
-from fieldpace.sources.storage import stage
+from fieldpace.schemas import FILE, LOGICAL_KEY, SHEET_ROW, TOPIC
+from fieldpace.storage import stage
 
 
 def keep_first(records: DataFrame, years: list[int] | None = None) -> DataFrame:
@@ -36,11 +36,15 @@ def duplicate_conflicts(records: DataFrame) -> DataFrame:
     disagree = (F.min(value) < F.max(value)) | (F.bool_or(value.isNull()) & F.bool_or(value.isNotNull()))
     disputed = records.groupBy(*LOGICAL_KEY).agg(disagree.alias("disagree")).where("disagree").drop("disagree")
     order = F.struct(*ingest_order())
+    # Spark splits a skewed join only if what follows doesn't rely on its partitioning, hence the shuffle.
     return (
         records.join(stage(disputed), LOGICAL_KEY, "left_semi")
+        .select(*LOGICAL_KEY, "path", "row_idx", value)
+        .repartition(*SHEET_ROW)
+        .distinct()
         .groupBy(*LOGICAL_KEY)
         .agg(
-            F.count_distinct("path", "row_idx").alias("records"),
+            F.count("*").alias("records"),
             F.count_distinct("path").alias("files"),
             (F.count_distinct(value) + F.bool_or(value.isNull()).cast("int")).alias("versions"),
             F.min_by(value, order).alias("kept_pct"),

@@ -7,15 +7,6 @@ from pyspark.sql import functions as F
 SALTS = 1_024
 
 
-def spread(scan: DataFrame, keys: list[str]) -> DataFrame:
-    """Give every core some rows of a file scan that is about to feed CPU-heavy work.
-
-    A large table already has more splits than there are cores, and isn't shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
-
-
 def first_per_group(rows: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
     """The first whole row of each group.
 

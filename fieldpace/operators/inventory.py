@@ -20,7 +20,7 @@ from fieldpace.operators.groups import first_per_group, with_group_size_and_leas
 from fieldpace.operators.links import SIGHTING_ORDER
 from fieldpace.operators.ranking import number_within
 from fieldpace.schemas import FILE
-from fieldpace.sources.storage import stage
+from fieldpace.storage import stage
 
 # Reports came in yearly archives until this year; since then each is linked from a listing.
 FIRST_LISTING_YEAR = 2025

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldpace.operators.groups import with_group_size_and_least
-from fieldpace.sources.storage import checkpoint
+from fieldpace.storage import checkpoint
 
 # `monotonically_increasing_id` holds the partition above this bit and the row's index below it.
 _INDEX_BITS = 33

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldpace.schemas import FILE
-from fieldpace.sources.storage import stage
+from fieldpace.storage import stage
 
 MIN_SIMILARITY = 0.8
 # The chance of missing a pair at exactly that similarity. It falls steeply for closer pairs.
@@ -70,12 +70,11 @@ def _candidates(sheets: DataFrame, contents_per_slice: int) -> DataFrame:
     bands = contents.select("publisher_id", "content", F.explode_outer("bands").alias("band"))
     members = bands.join(bands.groupBy(*bucket).count().where(F.col("count") > 1), bucket)
     slices = F.ceil(F.col("count") / contents_per_slice)
-    own_slice, every_slice = F.pmod(F.xxhash64("content"), slices), F.explode(F.sequence(F.lit(0), slices - 1))
+    in_own_slice = members.select(*bucket, F.pmod(F.xxhash64("content"), slices), "content")
+    in_every_slice = members.select(*bucket, F.explode(F.sequence(F.lit(0), slices - 1)), "content")
     return (
-        members.select(*bucket, own_slice.alias("slice"), F.col("content").alias("content_a"))
-        .join(
-            members.select(*bucket, every_slice.alias("slice"), F.col("content").alias("content_b")), [*bucket, "slice"]
-        )
+        in_own_slice.toDF(*bucket, "slice", "content_a")
+        .join(in_every_slice.toDF(*bucket, "slice", "content_b"), [*bucket, "slice"])
         .where(F.col("content_a") < F.col("content_b"))
         .select("content_a", "content_b")
         .distinct()

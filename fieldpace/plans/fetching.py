@@ -46,12 +46,13 @@ def flatten_ledgers(ledger_files: DataFrame, output_dir: str) -> DataFrame:
 def update_ledger(ledger_files: DataFrame, downloads: DataFrame, output_dir: str) -> DataFrame:
     """Merge finished downloads into the ledger kept as JSON lines in `<output>/ledger`.
 
-    The first run starts from the nested ledgers, and every later one from what is stored. The old
-    ledger stays in force until the new one is complete.
+    Nested ledgers supply the URLs that aren't stored there yet. The old ledger stays in force until
+    the new one is complete.
     """
     spark = downloads.sparkSession
     ledger = StoredTable(spark, f"{output_dir}/ledger", f"{LEDGER}, action string", ENTRY_KEY, "json")
-    entries = ledger_entries(ledger_files) if ledger.version() is None else ledger.read()
+    stored = ledger.read().drop("action")
+    entries = ledger_entries(ledger_files).join(stored, ENTRY_KEY, "left_anti").unionByName(stored)
     run_together(
         spark,
         lambda: ledger.replace(merge_downloads(entries, downloads)),

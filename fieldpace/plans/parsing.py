@@ -11,9 +11,9 @@ from fieldpace.operators.inventory import ingest_counts
 from fieldpace.operators.rows import sheet_values
 from fieldpace.plans.reports import log, report_writers
 from fieldpace.sources.archives import unpack_archives
-from fieldpace.sources.storage import stage
 from fieldpace.sources.trees import landed_files
 from fieldpace.sources.workbooks import decode_workbooks, typed_cells, unreadable_files
+from fieldpace.storage import stage
 from fieldpace.vocabulary import Vocabulary
 
 

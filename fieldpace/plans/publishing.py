@@ -12,7 +12,7 @@ from fieldpace.operators.summaries import coverage_summary, dataset_summary
 from fieldpace.plans.reports import log, report_writers
 from fieldpace.schemas import OUTPUT_ORDER, PUBLISHED, PUBLISHED_COLUMNS
 from fieldpace.sources.formats import output_path, read, save
-from fieldpace.sources.storage import canonical, checkpoint, exists
+from fieldpace.storage import canonical, checkpoint, exists
 
 TABLE_NAME = "progress"
 FORMATS = ("parquet", "csv")

@@ -17,9 +17,9 @@ from fieldpace.plans.publishing import empty_table, publish
 from fieldpace.plans.reports import log, report_writers
 from fieldpace.schemas import FILE
 from fieldpace.sources.archives import extract_archives, members_of, unpack_archives, yearly_archives
-from fieldpace.sources.storage import stage
 from fieldpace.sources.trees import is_single_tree, landed_files, with_content
 from fieldpace.sources.workbooks import unreadable_files
+from fieldpace.storage import stage
 from fieldpace.vocabulary import Vocabulary
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpace.plans import parsing, publishing, rebuilding
-from fieldpace.sources.storage import output_folder
 from fieldpace.sources.tables import table_path
+from fieldpace.storage import output_folder
 from fieldpace.streaming import updating
 from fieldpace.vocabulary import Vocabulary
 

@@ -4,10 +4,11 @@ import inspect
 import re
 from collections.abc import Callable
 from functools import cache
-from importlib.resources import files
+from importlib import resources
 
 from fieldpace.queries import (
     builds,
+    files,
     labels,
     learned,
     ledgers,
@@ -19,9 +20,8 @@ from fieldpace.queries import (
     sheets,
     streams,
 )
-from fieldpace.queries import files as landed
 
-_GROUPS = (builds, landed, sheets, labels, listings, ledgers, records, published, series, seasons, learned, streams)
+_GROUPS = (builds, files, sheets, labels, listings, ledgers, records, published, series, seasons, learned, streams)
 _INCLUDE = re.compile(r"(?<=\s)\{([a-z_]+)\}")
 
 
@@ -37,7 +37,8 @@ def all_queries() -> dict[str, Callable]:
 
 @cache
 def _statements() -> dict[str, str]:
-    sources = (source for group in _GROUPS for source in files(group).iterdir() if source.name.endswith(".sql"))
+    entries = (entry for group in _GROUPS for entry in resources.files(group).iterdir())
+    sources = (entry for entry in entries if entry.name.endswith(".sql"))
     return {source.name.removesuffix(".sql"): source.read_text(encoding="utf-8") for source in sources}
 
 

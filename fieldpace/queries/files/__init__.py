@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 from fieldpace.functions.paths import is_workbook
 from fieldpace.operators import inventory
 from fieldpace.operators.blocks import interpret_rows, records_of
-from fieldpace.operators.groups import spread
 from fieldpace.operators.rows import sheet_values, without_figures
 from fieldpace.plans.parsing import check_files
 from fieldpace.plans.rebuilding import gather_workbooks, parse_years
 from fieldpace.plans.reports import reports_folder
 from fieldpace.schemas import FILE, SHEET_ROW
 from fieldpace.sources.formats import save
-from fieldpace.sources.storage import output_folder, stage
-from fieldpace.sources.tables import read_table
+from fieldpace.sources.tables import read_table, spread
 from fieldpace.sources.workbooks import decode_workbooks, typed_cells, unreadable_files
+from fieldpace.storage import output_folder, stage
 from fieldpace.vocabulary import Vocabulary
 
 

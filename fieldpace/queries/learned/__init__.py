@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldpace.models import forecasts, shapes, suspects
 from fieldpace.plans.reports import announce
-from fieldpace.sources.storage import output_folder
 from fieldpace.sources.tables import read_table
+from fieldpace.storage import output_folder
 
 # Forecasts learn from the reports before this day, and predict from it on.
 CUTOFF = date(2026, 1, 1)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldpace.operators import ledgers
 from fieldpace.plans import fetching
-from fieldpace.sources.storage import output_folder
 from fieldpace.sources.tables import read_table
+from fieldpace.storage import output_folder
 
 
 def ledger_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

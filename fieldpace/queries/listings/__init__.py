@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldpace.operators import listings
-from fieldpace.operators.groups import spread
 from fieldpace.operators.links import LINK, PAGE, Site, distinct_pages, page_links, report_links
 from fieldpace.plans import fetching
-from fieldpace.sources.storage import output_folder
-from fieldpace.sources.tables import read_table
+from fieldpace.sources.tables import read_table, spread
+from fieldpace.storage import output_folder
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from fieldpace.operators import consensus, quality, summaries
 from fieldpace.operators.ranking import number_rows
 from fieldpace.schemas import OUTPUT_ORDER
 from fieldpace.sources.formats import save
-from fieldpace.sources.storage import output_folder
 from fieldpace.sources.tables import read_table
+from fieldpace.storage import output_folder
 
 
 def _published(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from fieldpace.plans import merging
 from fieldpace.plans.reports import log, reports_folder
 from fieldpace.schemas import RECORD_COLUMNS, SHEET_ROW
 from fieldpace.sources.formats import save
-from fieldpace.sources.storage import output_folder
 from fieldpace.sources.tables import read_table, table_path
+from fieldpace.storage import output_folder
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from fieldpace.operators import blocks, rows, sheet_reports
 from fieldpace.operators.similar_sheets import similar_sheets
 from fieldpace.schemas import SHEET_ROW
 from fieldpace.sources.formats import save
-from fieldpace.sources.storage import output_folder
 from fieldpace.sources.tables import read_table
+from fieldpace.storage import output_folder
 from fieldpace.vocabulary import Vocabulary
 
 

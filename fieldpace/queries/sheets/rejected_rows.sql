@@ -1,6 +1,6 @@
 SELECT publisher_id, path, row_idx, min(col_idx) AS col_idx, 'unknown_crop' AS reason, crop_label AS value
 FROM {conform_crops} JOIN {stripped_cells} USING (publisher_id, path, row_idx)
-WHERE crop IS NULL AND text IS NOT NULL
+WHERE crop IS NULL AND text IS NOT NULL AND col_idx >= 1
 GROUP BY ALL
 UNION ALL
 SELECT publisher_id, path, row_idx, 2, 'unknown_label', label

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldpace.sources.storage import output_folder
 from fieldpace.sources.tables import stream_table
+from fieldpace.storage import output_folder
 from fieldpace.streaming import fetching, records
 
 

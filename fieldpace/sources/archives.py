@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from fieldpace.functions.paths import archive_year
 from fieldpace.schemas import FILE
-from fieldpace.sources.storage import canonical
 from fieldpace.sources.tasks import expand_files
 from fieldpace.sources.trees import save_file, with_content
 from fieldpace.sources.xlsx import Unreadable, open_zip
+from fieldpace.storage import canonical
 
 # The longest file name, in bytes, that common file systems accept.
 MAX_NAME_BYTES = 255

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from fieldpace.operators.groups import first_per_group
 from fieldpace.sources import formats
-from fieldpace.sources.storage import list_names, touch
+from fieldpace.storage import list_names, touch
 
 _FULL, _CHANGES = "full", "changes"
 
@@ -46,11 +46,6 @@ class StoredTable:
         versions = self._live_versions()
         return versions[-1].number if versions else None
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether the table already reflects that batch of its stream."""
-        newest = self.version()
-        return newest is not None and batch_id <= newest
-
     def read(self) -> DataFrame:
         """The table's current rows. Filters on key columns are pushed down to the files."""
         paths = [f"{self.folder}/{version.name}" for version in self._live_versions()]
@@ -72,7 +67,7 @@ class StoredTable:
         versions = self._live_versions()
         if not versions:
             self._commit(changes, batch_id, _FULL)
-        elif self.has_batch(batch_id):
+        elif batch_id <= versions[-1].number:
             # A stateful stream saves its state only when the batch is consumed.
             changes.write.format("noop").mode("append").save()
         elif len(versions) <= self.max_changes:

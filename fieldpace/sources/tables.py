@@ -5,7 +5,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldpace.schemas import TABLES
-from fieldpace.sources.storage import is_file
+from fieldpace.storage import is_file
 
 # Spark's file stream skips files much older than the newest it has seen. No file is too late here.
 _ANY_AGE = "36500d"
@@ -22,6 +22,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def spread(scan: DataFrame, keys: list[str]) -> DataFrame:
+    """Give every core some rows of a file scan that is about to feed CPU-heavy work.
+
+    A large table already has more splits than there are cores, and isn't shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Parquet files as a stream that takes each file once, in batches of bounded size."""
     if is_file(spark, path):

@@ -16,10 +16,10 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldpace.operators.groups import spread
 from fieldpace.schemas import FILE, TABLES
-from fieldpace.sources.storage import canonical
+from fieldpace.sources.tables import spread
 from fieldpace.sources.tasks import expand_files
+from fieldpace.storage import canonical
 
 # The publisher of a tree that has no `publisher_id=<n>` folders.
 SOLE_PUBLISHER = 1

@@ -75,12 +75,13 @@ def read_active_sheet(content: bytes) -> tuple[int | None, bool, list[tuple]]:
 
 
 def _related_parts(package: ZipFile, part: str) -> dict[str, str]:
-    """The parts that `part` links to, by link id and by link type."""
+    """The existing parts that `part` links to, by link id and by link type."""
     folder, name = posixpath.split(part)
     related = {}
     for link in ElementTree.fromstring(package.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
         target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
-        related[link.attrib["Id"]] = related[posixpath.basename(link.attrib["Type"])] = target
+        if target in package.NameToInfo:
+            related[link.attrib["Id"]] = related[posixpath.basename(link.attrib["Type"])] = target
     return related
 
 

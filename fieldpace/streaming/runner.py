@@ -4,22 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from fieldpace.sources.stored import StoredTable
+from fieldpace.storage import is_single_machine
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# State never expires, so it belongs on disk and not in executor heaps.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """How streams keep their state, as far as the session doesn't say."""
+    # State never expires, so it belongs on disk and not in executor heaps.
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_single_machine(spark):
+        # Each partition is a database of its own, and Spark never merges the default 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
 
 
 def run_available(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     """Process everything that has arrived, with the checkpoint in `<folder>/checkpoint`.
 
-    State goes to RocksDB unless the session says otherwise. A stream copies the session's settings
-    when it starts, so they are put back at once.
+    A stream copies the session's settings when it starts, so those made for it are undone at once.
     """
-    defaults = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+    defaults = _state_settings(spark)
     for name, value in defaults.items():
         spark.conf.set(name, value)
     try:

@@ -9,15 +9,14 @@ from fieldpace.concurrency import run_together
 from fieldpace.functions.paths import ingest_order, is_workbook
 from fieldpace.operators.blocks import UnknownCropPolicy
 from fieldpace.operators.duplicates import keep_first
-from fieldpace.operators.groups import spread
 from fieldpace.plans.parsing import parse_workbooks
 from fieldpace.plans.publishing import TABLE_NAME, empty_table, publish
 from fieldpace.schemas import FILE, LOCATED_RECORDS, LOGICAL_KEY, PUBLISHED, TABLES
 from fieldpace.sources.formats import output_path, read
-from fieldpace.sources.storage import exists, touch
 from fieldpace.sources.stored import StoredTable
-from fieldpace.sources.tables import FILES_PER_BATCH, stream_parquet
+from fieldpace.sources.tables import FILES_PER_BATCH, spread, stream_parquet
 from fieldpace.sources.trees import is_table, landed_files, with_content
+from fieldpace.storage import exists, touch
 from fieldpace.streaming.runner import run_available
 from fieldpace.vocabulary import Vocabulary
 
@@ -43,15 +42,14 @@ def update(
     vocabulary = vocabulary or Vocabulary.builtin(spark)
 
     def merge(files: DataFrame, batch_id: int) -> None:
-        if stored.has_batch(batch_id):
-            return
         records, record_count, reports = parse_workbooks(spread(files, FILE), vocabulary, on_unknown_crop)
-        writers = {
-            f"{state}/reports/{name}/batch={batch_id}": rows.write.mode("overwrite") for name, rows in reports.items()
-        }
-        run_together(spark, *(partial(writer.parquet, path) for path, writer in writers.items()))
+        writes = [
+            partial(rows.write.parquet, f"{state}/reports/{name}/batch={batch_id}", mode="overwrite")
+            for name, rows in reports.items()
+        ]
         if record_count:
-            stored.upsert(_improvements(records, stored), batch_id)
+            writes.append(lambda: stored.upsert(_improvements(records, stored), batch_id))
+        run_together(spark, *writes)
 
     landing = str(raw) if is_table(raw) else _land_new_files(spark, raw, f"{state}/landed.parquet")
     arrivals = stream_parquet(spark, landing, TABLES["raw_files"], files_per_batch)
@@ -71,9 +69,9 @@ def _improvements(records: DataFrame, stored: StoredTable) -> DataFrame:
     firsts = keep_first(records)
     if stored.version() is not None:
         # At most one value per calendar day. As a filter it spares reading the weeks that the batch doesn't touch.
-        days = [day for (day,) in records.select("report_date").distinct().collect()]
+        days = ", ".join(f"DATE '{day}'" for (day,) in records.select("report_date").distinct().collect())
         place = F.struct(*ingest_order()).cast("struct<path:string,row_idx:int>")
-        rivals = stored.read().where(F.col("report_date").isin(days)).select(*LOGICAL_KEY, place.alias("rival"))
+        rivals = stored.read().where(f"report_date IN ({days})").select(*LOGICAL_KEY, place.alias("rival"))
         firsts = firsts.join(rivals, LOGICAL_KEY, "left").where(F.col("rival").isNull() | (place < F.col("rival")))
     return firsts.select(*records.columns).sortWithinPartitions("report_date")
 

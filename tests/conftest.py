@@ -9,13 +9,12 @@ from tests.support.tables import roughen_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     settings = {
         "spark.driver.memory": "4g",
         # The tests run thousands of tiny jobs, which the optimising compiler only slows down.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # Far from UTC, so that any result that depends on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

@@ -1,9 +1,9 @@
 """Run SQL on a folder of tables with DuckDB, and compare results regardless of row order."""
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -23,16 +23,18 @@ def run_sql(statement: str, data_dir: str | Path, **tables: pa.Table) -> pa.Tabl
         return connection.sql(statement).to_arrow_table()
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    rows = zip(*(column.to_pylist() for column in table.columns))
-    exact = [place for place, field in enumerate(table.schema) if not pa.types.is_floating(field.type)]
-    return sorted(rows, key=lambda row: (repr([row[place] for place in exact]), repr(row)))
+def _sorted(table: pa.Table) -> pa.Table:
+    """Exact columns lead, so that noise in the others can't change the order."""
+    flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    flat.sort(key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in flat])
 
 
-def _same(left, right) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
-    return left == right
+def _agreement(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_floating(left.type):
+        close = np.isclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-9, equal_nan=True)
+        return close & (left.is_null().to_numpy() == right.is_null().to_numpy())
+    return np.array([one == other for one, other in zip(left.to_pylist(), right.to_pylist())], dtype=bool)
 
 
 def _columns(table: pa.Table) -> list[tuple]:
@@ -41,8 +43,10 @@ def _columns(table: pa.Table) -> list[tuple]:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same column names, types and rows, allowing only for floating-point noise."""
-    actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
+    actual, expected = (_sorted(rows.toArrow() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
     assert _columns(actual) == _columns(expected), f"{actual.schema} differs from {expected.schema}"
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert got == wanted or all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
     assert actual.num_rows == expected.num_rows, f"got {actual.num_rows} rows, expected {expected.num_rows}"
+    for got, wanted in zip(actual.columns, expected.columns):
+        if not got.equals(wanted):
+            wrong = np.flatnonzero(~_agreement(got, wanted))[:3]
+            assert not len(wrong), f"got {actual.take(wrong).to_pylist()}, expected {expected.take(wrong).to_pylist()}"

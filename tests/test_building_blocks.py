@@ -16,8 +16,8 @@ from fieldpace.operators.groups import with_group_size_and_least
 from fieldpace.operators.ranking import number_rows, number_within
 from fieldpace.sources import archives, trees, workbooks
 from fieldpace.sources.formats import save
-from fieldpace.sources.storage import shared_folder
 from fieldpace.sources.stored import StoredTable
+from fieldpace.storage import shared_folder
 from tests.support.tables import tuples
 
 
@@ -72,11 +72,13 @@ def test_a_stored_table_survives_replays_and_failed_writes(spark, tmp_path):
     assert tuples(table.read()) == sorted(expected.items())
 
 
-def test_a_cluster_must_name_a_shared_folder(spark):
-    assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_a_cluster_must_name_a_shared_folder():
+    used = []
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=used.append)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///scratch"}, sparkContext=context)
+    assert [shared_folder(configured)] == used == ["hdfs:///scratch"]
 
 
 def test_task_helpers_load_where_the_package_is_not_installed():

@@ -1,5 +1,7 @@
 """Every query that has a SQL statement returns what DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fieldpace.queries import catalog, streams
@@ -9,8 +11,17 @@ from tests.support.comparison import assert_same_rows, run_sql
 QUERIES = {name: query for name, query in catalog.all_queries().items() if query.__module__ != streams.__name__}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, running a few at a time, as one small query leaves most cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", list(filter(catalog.has_sql, QUERIES)))
-def test_query_matches_its_sql(spark, data_dir, name):
+def test_query_matches_its_sql(results, data_dir, name):
     expected = run_sql(catalog.sql(name), data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(results[name].result(), expected)
