@@ -26,8 +26,8 @@ def fill_context(classified: DataFrame, on_unknown_crop: UnknownCropPolicy = "ca
     `block_row` is the row of dates that opened the current block, `unknown_heading` the unknown
     crop heading that the row stands under, and `is_body` marks the rows that may hold figures.
 
-    Below an unknown crop heading, `carry` leaves the earlier crop in force, as the published table
-    always has. `skip` passes over everything up to the next known crop instead.
+    Below an unknown crop heading, `carry` leaves the earlier crop in force, while `skip` passes
+    over everything up to the next known crop.
     """
     if on_unknown_crop not in ("carry", "skip"):
         raise ValueError(f"on_unknown_crop must be 'carry' or 'skip', not {on_unknown_crop!r}.")
@@ -37,25 +37,24 @@ def fill_context(classified: DataFrame, on_unknown_crop: UnknownCropPolicy = "ca
         return F.last(value, ignorenulls=True).over(sheet.rowsBetween(Window.unboundedPreceding, up_to))
 
     row_class = F.col("row_class")
-    is_heading = row_class.isin("crop", "unknown_crop")
-    sets_crop = is_heading if on_unknown_crop == "skip" else row_class == "crop"
+    is_header, is_dates = row_class == "header", row_class == "dates"
+    names_crop = row_class.isin("crop", "unknown_crop")
+    sets_crop = names_crop if on_unknown_crop == "skip" else row_class == "crop"
     clears_table = sets_crop | (row_class == "activity")
     # A value that may be null is wrapped in a struct, so that it still hides the values above it.
     carried = classified.withColumns(
         {
             "_crop": latest(F.when(sets_crop, F.struct("crop", "crop_season"))),
             "_activity": latest(F.when(clears_table, F.struct(F.when(~sets_crop, F.col("activity")).alias("key")))),
-            "_average": latest(F.when(clears_table, False).when(row_class == "header", F.col("announces_average"))),
-            "_waiting": latest(
-                F.when(row_class == "header", True).when(clears_table | (row_class == "dates"), False), -1
-            ),
-            "_heading": latest(F.when(is_heading, F.struct("row_idx", "crop_label", "crop"))),
+            "_average": latest(F.when(clears_table, False).when(is_header, F.col("announces_average"))),
+            "_waiting": latest(F.when(is_header, True).when(clears_table | is_dates, False), up_to=-1),
+            "_heading": latest(F.when(names_crop, F.struct("row_idx", "crop_label", "crop"))),
         }
     )
     has_crop = F.col("_crop.crop").isNotNull()
     activity = F.when(has_crop, F.col("_activity.key"))
     awaits_dates = activity.isNotNull() & F.col("_waiting")
-    opens_block = awaits_dates & (row_class == "dates")
+    opens_block = awaits_dates & is_dates
     opening = F.when(opens_block, F.struct("row_idx", "last_date")).alias("opening")
     blocked = carried.withColumn("_block", latest(F.when(clears_table | opens_block, F.struct(opening))))
     block = F.col("_block.opening")

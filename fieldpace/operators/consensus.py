@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldpace.operators.groups import broadcast_if_small
 from fieldpace.operators.series import state_readings
 from fieldpace.schemas import TOPIC
 from fieldpace.storage import stage
@@ -54,8 +55,8 @@ def publisher_bias(published: DataFrame, iterations: int = 10) -> DataFrame:
 
     A figure is taken as its topic's level plus its publisher's bias, and the two are fitted by
     alternating means. The figures are partitioned once, by topic, which has at most one of them per
-    publisher. An iteration shuffles only per-publisher sums. Staging them cuts the lineage and tells
-    Spark whether they are small enough to broadcast back.
+    publisher. An iteration shuffles only per-publisher sums. Staging them cuts the lineage and shows
+    whether they are small enough to broadcast back.
     """
     if iterations < 1:
         raise ValueError("At least one iteration is needed.")
@@ -69,7 +70,7 @@ def publisher_bias(published: DataFrame, iterations: int = 10) -> DataFrame:
                 .groupBy("publisher_id")
                 .agg(F.count("*").alias("readings"), F.avg(value - F.col("level")).alias("bias"))
             )
-            biased = figures.join(biases, "publisher_id", "left")
+            biased = figures.join(broadcast_if_small(biases), "publisher_id", "left")
     finally:
         figures.unpersist()
     return biases

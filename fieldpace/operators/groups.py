@@ -5,6 +5,14 @@ from pyspark.sql import functions as F
 
 # The number of slices that a group is cut into.
 SALTS = 1_024
+# Sizes are those of compressed files, which can take many times as much memory.
+MAX_BROADCAST_BYTES = 8 << 20
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a stored or local table for broadcast if its known size allows. Otherwise it is shuffled as usual."""
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return F.broadcast(table) if size <= max_bytes else table
 
 
 def first_per_group(rows: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldpace.functions.cells import text_of
 from fieldpace.functions.text import match_key, strip
+from fieldpace.operators.groups import broadcast_if_small
 from fieldpace.operators.lookups import activity_of, opens_block, with_state_code, with_state_name
 from fieldpace.operators.rows import LABEL_COLUMN
 from fieldpace.schemas import SHEET_ROW
@@ -55,7 +56,7 @@ def suggest_states(cells: DataFrame, state_labels: DataFrame, max_distance: int
     )
     return (
         unknown.where(F.col("length") >= min_length)
-        .join(spellings, "length")
+        .join(broadcast_if_small(spellings), "length")
         .withColumn("distance", F.levenshtein("folded", "spelling"))
         .where(F.col("distance") <= max_distance)
         .groupBy("label", "cells", "publishers")

@@ -1,16 +1,20 @@
-"""Translate labels by joining the vocabulary. Each lookup table is reduced to one row per match key
-first, so a lookup never multiplies rows."""
+"""Translate labels by joining the vocabulary.
+
+Each lookup table is reduced to one row per match key first, so a lookup never multiplies rows.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldpace.functions.text import WHITE_SPACE, collapse, fold, match_key
+from fieldpace.operators.groups import broadcast_if_small
 from fieldpace.vocabulary import ACTIVITIES
 
 
 def _look_up(rows: DataFrame, row_key: Column, table: DataFrame, table_key: Column, value: str, name: str) -> DataFrame:
     # A vocabulary is written by hand and doesn't grow with the data. In one partition it needs no shuffle.
-    entries = table.coalesce(1).select(table_key.alias("_key"), value).groupBy("_key").agg(F.min(value).alias(name))
+    keyed = table.coalesce(1).select(table_key.alias("_key"), value)
+    entries = broadcast_if_small(keyed.groupBy("_key").agg(F.min(value).alias(name)))
     return rows.withColumn("_key", row_key).join(entries, "_key", "left").drop("_key")
 
 

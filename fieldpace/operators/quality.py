@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldpace.functions.measures import in_range
+from fieldpace.operators.groups import broadcast_if_small
 from fieldpace.operators.lookups import with_state_name
 from fieldpace.schemas import LOGICAL_KEY, RECORD_COLUMNS, REPORT, SHEET_ROW
 from fieldpace.vocabulary import ACTIVITIES
@@ -25,7 +26,7 @@ def _prepare(records: DataFrame, crop_labels: DataFrame) -> DataFrame:
     if missing := [name for name in RECORD_COLUMNS if name not in records.columns]:
         raise ValueError(f"The records lack these columns: {', '.join(missing)}.")
     known = crop_labels.select(F.col("crop").alias("_known_crop")).distinct()
-    return records.join(known, F.col("crop") == F.col("_known_crop"), "left")
+    return records.join(broadcast_if_small(known), F.col("crop") == F.col("_known_crop"), "left")
 
 
 def with_broken_rules(records: DataFrame, crop_labels: DataFrame) -> DataFrame:

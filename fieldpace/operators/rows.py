@@ -94,10 +94,9 @@ def assemble_rows(values: DataFrame) -> DataFrame:
 
     The array ends at the row's last cell, so a sheet that claims 16,384 columns costs nothing extra.
     """
-    entries = F.collect_list(F.struct("col_idx", "cell")).alias("entries")
-    rows = values.groupBy(*SHEET_ROW, "width").agg(entries, *_row_labels()).withColumn(
-        "filled", F.col("entries.col_idx")
-    )
+    entries = F.collect_set(F.struct("col_idx", "cell")).alias("entries")
+    rows = values.groupBy(*SHEET_ROW, "width").agg(entries, *_row_labels())
+    rows = rows.withColumn("filled", F.col("entries.col_idx"))
     dense = F.transform(
         F.sequence(F.lit(1), F.array_max("filled")),
         lambda column: F.get("entries", F.array_position("filled", column).cast("int") - 1)["cell"],

@@ -11,6 +11,8 @@ from zipfile import BadZipFile, ZipFile
 
 # The most that one Spark value can hold. A larger member is refused before it is inflated.
 MAX_MEMBER_BYTES = 2**31 - 1024
+# The most rows that the format allows a sheet.
+MAX_ROWS = 1_048_576
 
 # The ids of the built-in date and time formats.
 _BUILTIN_DATE_FORMATS = frozenset(map(str, [*range(14, 23), *range(45, 48)]))
@@ -127,7 +129,7 @@ def _sheet_values(
             declared_cols = last and _column_number(last[1])
             continue
         row, column = int(element.get("r", row + 1)), 0
-        if not 0 < row < 2**31:
+        if not 0 < row <= MAX_ROWS:
             raise ValueError(f"no such row: {row}")
         for cell in element.findall(cell_tag):
             letters = cell.get("r", "").rstrip("0123456789")
@@ -138,9 +140,8 @@ def _sheet_values(
             elif not stored:
                 continue
             elif cell_type == "n":
-                values.append(
-                    (row, column, "serial" if cell.get("s", "0") in date_styles else "num", None, float(stored))
-                )
+                stored_as = "serial" if cell.get("s", "0") in date_styles else "num"
+                values.append((row, column, stored_as, None, float(stored)))
             elif cell_type == "s":
                 values.append((row, column, "str", strings[int(stored)], None))
             elif cell_type == "b":

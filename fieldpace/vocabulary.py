@@ -76,11 +76,7 @@ NOTE_LABELS = ("fonte:", "nota:", "obs:")
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The lookup tables of a parse.
-
-    They are joined without hints: Spark broadcasts them while their size is under its threshold
-    and falls back to a shuffle join beyond it.
-    """
+    """The lookup tables of a parse: `(label, crop)`, `(label, state_code)` and `(state_code, state)`."""
 
     crop_labels: DataFrame
     state_labels: DataFrame

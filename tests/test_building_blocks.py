@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldpace.operators import analogs, components, curves, similar_sheets
 from fieldpace.operators.components import least_connected
-from fieldpace.operators.groups import with_group_size_and_least
+from fieldpace.operators.groups import broadcast_if_small, with_group_size_and_least
 from fieldpace.operators.ranking import number_rows, number_within
 from fieldpace.sources import archives, trees, workbooks
 from fieldpace.sources.formats import save
@@ -44,6 +44,11 @@ def test_a_hot_group_is_numbered_and_counted_like_any_other(skewed):
     assert totals == [(n, 2, n // 3 * 3 + 1) if n % 3 else (n, 1000, 0) for n in range(3000)]
 
 
+def test_only_tables_known_to_be_small_are_broadcast(spark):
+    small, large, unknown = spark.range(10), spark.range(10**9), spark.createDataFrame([(1,)], "id long")
+    assert [broadcast_if_small(table) is table for table in (small, large, unknown)] == [False, True, True]
+
+
 def test_chains_and_hubs_are_connected_across_tasks(spark):
     names = [f"f{number:03d}" for number in range(300)]
     shuffled = random.Random(1).sample(names, len(names))

@@ -5,14 +5,19 @@ import zipfile
 from datetime import date
 
 import pytest
+from hypothesis import Phase, given, settings
+from hypothesis import strategies as st
 
-from fieldpace.plans.parsing import check_files
+from fieldpace.plans.parsing import check_files, parse_workbooks
 from fieldpace.plans.rebuilding import unpack_to_folders
 from fieldpace.sources.trees import landed_files, with_content
 from fieldpace.sources.workbooks import VALUES_PER_PIECE, decode_workbooks, typed_cells
-from tests.support.tables import frame, tuples
+from fieldpace.vocabulary import CROPS, STATES
+from tests.support.tables import block, frame, tuples
 from tests.support.workbooks import package, read_tree, sheet_xml, workbook, write_tree, zipped
 
+FIGURES = st.dictionaries(st.sampled_from(list(STATES.values())), st.none() | st.floats(0, 1), min_size=1)
+
 
 def files_of(spark, contents: dict[str, bytes]):
     return frame(
@@ -123,3 +128,12 @@ def test_a_single_tree_unpacks_in_place_despite_an_impossible_name(spark, tmp_pa
     assert unpack_to_folders(spark, raw, raw, tmp_path).count() == 2
     assert read_tree(tmp_path / "raw") == files | {"2023/a.xlsx": b"a"}
     assert tuples(spark.read.parquet(f"{tmp_path}/reports/unsaved.parquet"), "member") == [(too_long,)]
+
+
+@settings(max_examples=2, deadline=None, database=None, phases=[Phase.generate])
+@given(st.lists(st.tuples(st.sampled_from(list(CROPS)), st.dates(date(1900, 3, 1)), FIGURES), min_size=20))
+def test_blocks_written_to_a_workbook_are_parsed_back(spark, vocabulary, blocks):
+    content = workbook([row for crop, day, figures in blocks for row in block(figures, day, crop)])
+    records = parse_workbooks(files_of(spark, {"a.xlsx": content}), vocabulary).records
+    parsed = [row[1:] for row in tuples(records, "row_idx", "crop", "report_date", "state", "progress_pct")]
+    assert parsed == [(CROPS[crop], day, *figure) for crop, day, figures in blocks for figure in figures.items()]
