@@ -1,5 +1,9 @@
 """Start a stream, let it catch up and stop."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -7,10 +11,12 @@ from fieldpace.sources.stored import StoredTable
 from fieldpace.storage import is_single_machine
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = Lock()
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """How streams keep their state, as far as the session doesn't say."""
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Say how state is kept, as far as the session doesn't, for just long enough to start a stream."""
     # State never expires, so it belongs on disk and not in executor heaps.
     settings = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
@@ -19,22 +25,21 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     if is_single_machine(spark):
         # Each partition is a database of its own, and Spark never merges the default 200.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    with _starting:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, settings[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def run_available(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    """Process everything that has arrived, with the checkpoint in `<folder>/checkpoint`.
-
-    A stream copies the session's settings when it starts, so those made for it are undone at once.
-    """
-    defaults = _state_settings(spark)
-    for name, value in defaults.items():
-        spark.conf.set(name, value)
-    try:
+    """Process everything that has arrived, with the checkpoint in `<folder>/checkpoint`."""
+    with _state_settings(spark):
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
-    finally:
-        for name in defaults:
-            spark.conf.unset(name)
     query.awaitTermination()
 
 

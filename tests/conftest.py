@@ -15,6 +15,8 @@ def spark():
         # The tests run thousands of tiny jobs, which the optimising compiler only slows down.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
+        "spark.sql.ui.explainMode": "simple",
         # Far from UTC, so that any result that depends on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

@@ -1,11 +1,13 @@
 """Learned models: accuracy on held-out reports, and no use of the future."""
 
 from datetime import date, timedelta
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fieldpace.concurrency import run_together
 from fieldpace.models import forecasts
 from fieldpace.models.shapes import SHAPE, cluster_shapes
 from fieldpace.models.suspects import suspect_values
@@ -36,12 +38,13 @@ def milestones(data_dir):
 @pytest.fixture(scope="module")
 def results(spark, data_dir, tmp_path_factory):
     """Each forecast's predictions and its reported scores."""
-    found = {}
-    for forecast in FORECASTS:
-        output = tmp_path_factory.mktemp("forecast")
+
+    def run(forecast, output):
         predictions = getattr(learned, forecast.__name__)(spark, data_dir, output).toArrow().to_pandas()
-        found[forecast] = predictions, spark.read.parquet(f"{output}/reports/*").first()
-    return found
+        return predictions, spark.read.parquet(*map(str, output.glob("reports/*"))).first()
+
+    runs = (partial(run, forecast, tmp_path_factory.mktemp("forecast")) for forecast in FORECASTS)
+    return dict(zip(FORECASTS, run_together(spark, *runs)))
 
 
 def with_later(rows, readings, days):

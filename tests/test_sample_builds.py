@@ -5,12 +5,13 @@ import io
 import re
 import zipfile
 from collections import Counter
-from functools import cache
+from functools import cache, partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from fieldpace.concurrency import run_together
 from fieldpace.queries import builds, catalog, files
 from fieldpace.schemas import LOGICAL_KEY
 from tests.support.comparison import assert_same_rows, run_sql
@@ -20,6 +21,14 @@ from tests.support.workbooks import naive_cells
 cells_of = cache(naive_cells)
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    jobs = [builds.build_dataset, builds.backfill_years, builds.reparse_landed, builds.incremental_update]
+    jobs += [builds.parse_reports, builds.explode_archives]
+    jobs += [files.read_sheet_cells, files.quarantine_files, files.ingest_counts, files.union_sources]
+    return dict(zip(jobs, run_together(spark, *(partial(job, spark, data_dir) for job in jobs))))
+
+
 @pytest.fixture(scope="module")
 def landed(data_dir) -> dict[tuple[int, str], bytes]:
     return {
@@ -63,34 +72,34 @@ def first_records(contents: dict, data_dir: str, leading_order: str = "0") -> pa
     return run_sql(statement, data_dir, records=all_records(contents, data_dir))
 
 
-def test_cells(spark, data_dir, landed):
+def test_cells(results, data_dir, landed):
     statement = """SELECT publisher_id, path, row_idx, col_idx, declared_cols, cell.kind,
                           cell.text AS cell_text, cell.num AS cell_num, cell.date AS cell_date FROM sheet_cells"""
     assert_same_rows(
-        files.read_sheet_cells(spark, data_dir), run_sql(statement, data_dir, sheet_cells=all_cells(landed))
+        results[files.read_sheet_cells], run_sql(statement, data_dir, sheet_cells=all_cells(landed))
     )
 
 
-def test_quarantine(spark, data_dir, landed):
+def test_quarantine(results, landed):
     bad = [(*file, "workbook") for file, content in workbooks(landed).items() if cells_of(content) is None]
     bad += [
         (*file, "archive")
         for file, data in landed.items()
         if file[1][4:] == ".zip" and not zipfile.is_zipfile(io.BytesIO(data))
     ]
-    assert tuples(files.quarantine_files(spark, data_dir), "publisher_id", "path", "file_kind") == sorted(bad)
+    assert tuples(results[files.quarantine_files], "publisher_id", "path", "file_kind") == sorted(bad)
 
 
-def test_archive_members(spark, data_dir, members):
+def test_archive_members(results, members):
     expected = sorted((*file, hashlib.sha256(content).hexdigest()) for file, content in members.items())
-    assert tuples(builds.explode_archives(spark, data_dir), "publisher_id", "path", "sha256") == expected
+    assert tuples(results[builds.explode_archives], "publisher_id", "path", "sha256") == expected
 
 
-def test_records(spark, data_dir, landed):
-    assert_same_rows(builds.parse_reports(spark, data_dir), all_records(landed, data_dir))
+def test_records(results, data_dir, landed):
+    assert_same_rows(results[builds.parse_reports], all_records(landed, data_dir))
 
 
-def test_counts_at_every_level(spark, data_dir, landed):
+def test_counts_at_every_level(results, data_dir, landed):
     records = Counter((row["publisher_id"], row["path"]) for row in all_records(landed, data_dir).to_pylist())
     groups = {}
     for publisher, path in workbooks(landed):
@@ -102,15 +111,15 @@ def test_counts_at_every_level(spark, data_dir, landed):
         ):
             groups.setdefault(group, []).append(records[publisher, path])
     expected = {(*group, len(counts), counts.count(0), sum(counts)) for group, counts in groups.items()}
-    assert Counter(tuples(files.ingest_counts(spark, data_dir))) == Counter(expected)
+    assert Counter(tuples(results[files.ingest_counts])) == Counter(expected)
 
 
 @pytest.mark.parametrize("job", [builds.reparse_landed, builds.incremental_update])
-def test_table_from_loose_workbooks(spark, data_dir, landed, job):
-    assert_same_rows(job(spark, data_dir), first_records(landed, data_dir))
+def test_table_from_loose_workbooks(results, data_dir, landed, job):
+    assert_same_rows(results[job], first_records(landed, data_dir))
 
 
-def test_table_from_workbooks_and_the_archives_of_empty_years(spark, data_dir, landed, members):
+def test_table_from_workbooks_and_the_archives_of_empty_years(results, data_dir, landed, members):
     filled = {(publisher, path[:4]) for publisher, path in landed if re.fullmatch(r"(?i)\d{4}/[^/]*\.xlsx", path)}
     unpacked = {
         (publisher, path): content
@@ -118,13 +127,13 @@ def test_table_from_workbooks_and_the_archives_of_empty_years(spark, data_dir, l
         if (publisher, path[:4]) not in filled
     }
     assert 0 < len(unpacked) < len(members)
-    assert tuples(files.union_sources(spark, data_dir), "publisher_id", "path") == sorted(workbooks(landed | unpacked))
-    assert_same_rows(builds.build_dataset(spark, data_dir), first_records(landed | unpacked, data_dir))
+    assert tuples(results[files.union_sources], "publisher_id", "path") == sorted(workbooks(landed | unpacked))
+    assert_same_rows(results[builds.build_dataset], first_records(landed | unpacked, data_dir))
 
 
-def test_table_from_chosen_years(spark, data_dir, landed, members):
+def test_table_from_chosen_years(results, data_dir, landed, members):
     years = ["2025", "2024", "2019", "2023"]
     chosen = {file: content for file, content in (landed | members).items() if file[1][:4] in years}
     assert_same_rows(
-        builds.backfill_years(spark, data_dir), first_records(chosen, data_dir, f"list_position({years}, path[:4])")
+        results[builds.backfill_years], first_records(chosen, data_dir, f"list_position({years}, path[:4])")
     )

@@ -1,17 +1,20 @@
 """Streams give the result of their SQL however the rows arrive, across restarts."""
 
-import inspect
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from fieldpace.concurrency import run_together
 from fieldpace.queries import catalog, streams
 from tests.support.comparison import assert_same_rows, run_sql
 from tests.support.tables import NOON, arrow_table, page, tuples
 
+STREAMS = {name: query for name, query in catalog.all_queries().items() if query.__module__ == streams.__name__}
+
 
 def deliver(folder: Path, name: str, rows: pa.Table) -> None:
     table = folder / f"{name}.parquet"
@@ -19,16 +22,21 @@ def deliver(folder: Path, name: str, rows: pa.Table) -> None:
     pq.write_table(rows, table / f"{len(list(table.iterdir()))}.parquet")
 
 
-@pytest.mark.parametrize(
-    "name", [name for name, query in catalog.all_queries().items() if inspect.getmodule(query) is streams]
-)
-def test_overlapping_deliveries_in_random_order_with_a_restart(spark, data_dir, tmp_path, name):
+@pytest.fixture(scope="module")
+def results(spark, data_dir, tmp_path_factory):
+    """All streams after two overlapping deliveries of the shuffled tables, with a restart between them."""
+    folder = tmp_path_factory.mktemp("deliveries")
     for start, end in ((0.4, 1.0), (0.0, 0.6)):
         for table in ("parsed_records", "listing_pages", "downloads"):
             rows = pq.read_table(f"{data_dir}/{table}.parquet")
-            deliver(tmp_path, table, rows[int(start * len(rows)) : int(end * len(rows))])
-        result = getattr(streams, name)(spark, tmp_path, tmp_path / "out")
-    assert_same_rows(result, run_sql(catalog.sql(name), data_dir))
+            deliver(folder, table, rows[int(start * len(rows)) : int(end * len(rows))])
+        tables = run_together(spark, *(partial(stream, spark, folder, folder / "out") for stream in STREAMS.values()))
+    return dict(zip(STREAMS, tables))
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_stream_matches_its_sql(results, data_dir, name):
+    assert_same_rows(results[name], run_sql(catalog.sql(name), data_dir))
 
 
 def downloads(*offsets: timedelta, url: str = "u") -> pa.Table:
