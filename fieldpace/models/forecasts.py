@@ -52,6 +52,7 @@ def _with_momentum(rows: DataFrame) -> DataFrame:
 
 
 def _later(value: Column, days: int) -> Column:
+    """`value` at the series' reading exactly so many days on. For outcomes only, never for features."""
     return F.max(value).over(in_time().rangeBetween(days, days))
 
 
@@ -125,6 +126,7 @@ def predict_falling_behind(published: DataFrame, cutoff: date) -> Forecast:
     rows = stage(rows)
 
     last_year = F.col("last_year")
+    # Where this season and the last would stand in two weeks at the usual pace.
     ours, theirs = (sigmoid(logit(level) + 2 * _USUAL_WEEKLY_LOGIT) for level in (value, last_year))
     arches = [F.sqrt(level * (1 - level)) for level in (value, last_year)]
     features = [value, value - last_year, ours - theirs, _rise("gain"), _rise("last_year_gain"), *arches]

@@ -35,7 +35,8 @@ def cluster_shapes(published: DataFrame, clusters: int = 5, restarts: int = 3) -
         F.datediff(f"date_{end}", f"date_{start}").alias(name) for name, (start, end) in zip(SHAPE, pairwise(MARKS))
     )
     series = stage(finished_seasons(published).select(*SERIES, *stretches))
-    shapes = stage(series.groupBy(*SHAPE).count())
+    # Sorted, so that the seeded starts don't depend on the order of the input.
+    shapes = stage(series.groupBy(*SHAPE).count().orderBy(*SHAPE))
 
     centres = shapes.select(*SHAPE).take(clusters + 1)
     if len(centres) > clusters:

@@ -35,12 +35,7 @@ def analog_seasons(published: DataFrame, analogs: int = 3, slab_size: int = 1_02
 
     # No search can use more than `analogs` of the series that share a point.
     place = F.row_number().over(Window.partitionBy(*_POINT).orderBy("publisher_id", "crop_season"))
-    examples = stage(
-        series.withColumn("place", place)
-        .where(F.col("place") <= analogs)
-        .withColumn("timing", sum(map(F.col, _PROFILE)) / math.sqrt(len(_PROFILE)))
-        .withColumn("slab", F.floor(F.rank().over(Window.partitionBy(*_PEERS).orderBy("timing")) / slab_size))
-    )
+    examples = stage(_with_slab(series.withColumn("place", place).where(F.col("place") <= analogs), slab_size))
     points = examples.where(F.col("place") == 1).select(*_POINT, "timing", "slab")
     at_home = stage(_search(points, examples, analogs))
     found = at_home.union(_search(_visits(points, at_home, examples, analogs), examples, analogs))
@@ -50,6 +45,14 @@ def analog_seasons(published: DataFrame, analogs: int = 3, slab_size: int = 1_02
     return series.join(nearest, _POINT).select(*SERIES, "analog_rank", *_ANALOG)
 
 
+def _with_slab(examples: DataFrame, slab_size: int) -> DataFrame:
+    """Add `timing` and `slab`. Slabs are cut from a histogram, so no task ever sees all of a crowded state."""
+    timed = examples.withColumn("timing", sum(map(F.col, _PROFILE)) / math.sqrt(len(_PROFILE)))
+    so_far = F.sum("count").over(Window.partitionBy(*_PEERS).orderBy("timing"))
+    slabs = timed.groupBy(*_PEERS, "timing").count().withColumn("slab", F.floor(so_far / slab_size))
+    return timed.join(slabs.drop("count"), [*_PEERS, "timing"])
+
+
 def _visits(points: DataFrame, found: DataFrame, examples: DataFrame, analogs: int) -> DataFrame:
     """Each point once for every other slab that could improve on what it has found."""
     reaches = found.groupBy(*_POINT).agg(F.when(F.count("*") == analogs, F.max("distance")).alias("reach"))

@@ -64,9 +64,8 @@ def identical_workbooks(files: DataFrame) -> DataFrame:
 
 def ingest_counts(workbooks: DataFrame, records: DataFrame) -> DataFrame:
     """Workbooks, workbooks without records, and records: per file, per year folder and per publisher."""
-    counted = workbooks.select(*FILE, folder_year("path").alias("year")).join(
-        records.groupBy(*FILE).count(), FILE, "left"
-    )
+    per_file = records.groupBy(*FILE).count()
+    counted = workbooks.select(*FILE, folder_year("path").alias("year")).join(per_file, FILE, "left")
     levels = [["publisher_id", "year", "path"], ["publisher_id", "year"], ["publisher_id"]]
     level = F.when(F.grouping("year") == 1, "publisher").when(F.grouping("path") == 1, "year").otherwise("file")
     totals = counted.groupingSets(levels, *levels[0]).agg(

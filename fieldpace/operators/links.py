@@ -1,4 +1,8 @@
-"""From stored listing pages to links. Nothing here groups rows, so it serves batches and streams alike."""
+"""From stored listing pages to links.
+
+Nothing here groups rows, so it serves batches and streams alike. A repeated page repeats its links;
+remove those afterwards, as links are far cheaper to shuffle than pages.
+"""
 
 from dataclasses import dataclass
 
@@ -28,11 +32,6 @@ class Site:
     page_limit: int = 50
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
-    """Each stored page once."""
-    return pages.dropDuplicates(PAGE)
-
-
 def page_links(pages: DataFrame) -> DataFrame:
     """One row per link of each page, with its place on the page, its `href` and its `title`."""
     found = pages.select(*PAGE, "publisher_id", "fetched_at", F.posexplode(anchors("html")).alias("index", "anchor"))

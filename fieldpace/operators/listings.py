@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldpace.operators.groups import first_per_group
-from fieldpace.operators.links import PAGE, Site, distinct_pages, report_links
+from fieldpace.operators.links import LINK, PAGE, Site, report_links
 from fieldpace.operators.ranking import number_rows
 
 MANIFEST_COLUMNS = ["listing_id", "url", "publisher_id", "page_no", "link_pos", "title", "year", "file_name"]
@@ -20,7 +20,9 @@ def _within_limit(site: Site) -> Column:
 def first_sightings(pages: DataFrame, site: Site = Site()) -> DataFrame:
     """Each report URL of a listing once, where it first appears, with the number of its `sightings`."""
     return (
-        report_links(distinct_pages(pages), site)
+        report_links(pages, site)
+        .select(*LINK, "url", "title")
+        .distinct()
         .groupBy("listing_id", "url")
         .agg(F.min(F.struct("page_no", "link_pos", "title")).alias("first"), F.count("*").alias("sightings"))
         .select("listing_id", "url", "first.*", "sightings")

@@ -45,7 +45,7 @@ def similar_sheets(cells: DataFrame, contents_per_slice: int = CONTENTS_PER_SLIC
 def _fingerprint(cells: DataFrame) -> DataFrame:
     """Each sheet as a set of 64-bit `tokens`, one per cell, with a digest of that set as `content`."""
     token = F.xxhash64("row_idx", "col_idx", "cell").alias("token")
-    tokens = cells.where(F.col("cell").isNotNull()).select(*FILE, token).repartition(*FILE)
+    tokens = cells.where(F.col("cell").isNotNull()).select(*FILE, token)
     sheets = tokens.groupBy(*FILE).agg(F.sort_array(F.collect_set("token")).alias("tokens"))
     digest = F.unhex(F.md5(F.concat_ws(",", "publisher_id", F.col("tokens").cast("string"))))
     return sheets.withColumn("content", digest)

@@ -11,12 +11,14 @@ from fieldpace.concurrency import run_together
 from fieldpace.functions.paths import base_name, folder_year, is_workbook
 from fieldpace.operators.blocks import UnknownCropPolicy
 from fieldpace.operators.duplicates import duplicate_counts, keep_first
+from fieldpace.operators.groups import broadcast_if_small
 from fieldpace.operators.inventory import filled_year_folders, of_years
 from fieldpace.plans.parsing import parse_workbooks
 from fieldpace.plans.publishing import empty_table, publish
 from fieldpace.plans.reports import log, report_writers
 from fieldpace.schemas import FILE
 from fieldpace.sources.archives import extract_archives, members_of, unpack_archives, yearly_archives
+from fieldpace.sources.tables import spread
 from fieldpace.sources.trees import is_single_tree, landed_files, with_content
 from fieldpace.sources.workbooks import unreadable_files
 from fieldpace.storage import stage
@@ -41,16 +43,21 @@ def gather_workbooks(files: DataFrame, force: bool = False) -> tuple[DataFrame,
     """
     archives, loose = yearly_archives(files), files.where(is_workbook("path"))
     if not force:
-        archives = archives.join(filled_year_folders(files), ["publisher_id", "year"], "left_anti")
+        archives = _without_matches(archives, filled_year_folders(files), ["publisher_id", "year"])
     unpacked = stage(unpack_archives(archives))
-    members = members_of(unpacked)
+    members = members_of(unpacked).select(*FILE, "content")
     if force:
-        loose = loose.join(members, FILE, "left_anti")
-    # One archive can hold a great many workbooks, so they are dealt out again before decoding.
-    workbooks = with_content(loose).select(*FILE, "content").union(members.select(*FILE, "content").repartition(*FILE))
+        loose = _without_matches(loose, members, FILE)
+    workbooks = with_content(loose).select(*FILE, "content").union(spread(members, FILE))
     return workbooks, unreadable_files(unpacked, "archive")
 
 
+def _without_matches(files: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    """An anti-join that works out the matches from paths alone. While those are few, no file's bytes are shuffled."""
+    matches = stage(files.select(*keys).join(others, keys, "left_semi"))
+    return files.join(broadcast_if_small(matches), keys, "left_anti")
+
+
 def rebuild(
     spark: SparkSession,
     raw: str,

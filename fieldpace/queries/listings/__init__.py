@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldpace.operators import listings
-from fieldpace.operators.links import LINK, PAGE, Site, distinct_pages, page_links, report_links
+from fieldpace.operators.links import LINK, PAGE, Site, page_links, report_links
 from fieldpace.plans import fetching
 from fieldpace.sources.tables import read_table, spread
 from fieldpace.storage import output_folder
@@ -15,17 +15,17 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract every link and its title, in page order."""
-    return page_links(distinct_pages(_pages(spark, data_dir))).select(*LINK, "href", "title")
+    return page_links(_pages(spark, data_dir)).select(*LINK, "href", "title").distinct()
 
 
 def resolve_download_urls(spark: SparkSession, data_dir: str, site: Site = Site()) -> DataFrame:
     """Work out the download URL and year of each report link."""
-    return report_links(distinct_pages(_pages(spark, data_dir)), site).select(*LINK, "href", "url", "year")
+    return report_links(_pages(spark, data_dir), site).select(*LINK, "href", "url", "year").distinct()
 
 
 def safe_filenames(spark: SparkSession, data_dir: str, site: Site = Site()) -> DataFrame:
     """Derive a safe file name for each report link."""
-    return report_links(distinct_pages(_pages(spark, data_dir)), site).select(*LINK, "url", "title", "file_name")
+    return report_links(_pages(spark, data_dir), site).select(*LINK, "url", "title", "file_name").distinct()
 
 
 def distinct_links(spark: SparkSession, data_dir: str, site: Site = Site()) -> DataFrame:

@@ -7,7 +7,12 @@ _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignore
 # Spark's default pattern drops microseconds.
 _JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV | {"emptyValue": "", "lineSep": "\n"}, "json": _JSON}
+_WRITE_OPTIONS = {
+    "parquet": {},
+    # Values may hold line breaks, so a CSV file can't be split between tasks and has to stay small.
+    "csv": _CSV | {"emptyValue": "", "lineSep": "\n", "maxRecordsPerFile": 500_000},
+    "json": _JSON,
+}
 _READ_OPTIONS = {
     "parquet": {},
     "csv": _CSV | {"multiLine": True, "lineSep": "\n", "mode": "FAILFAST"},

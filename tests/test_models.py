@@ -103,6 +103,26 @@ def test_forecasts_need_no_history(spark, forecast):
     assert predictions and all(0 <= row[FORECASTS[forecast][1]] < 100 for row in predictions)
 
 
+@pytest.mark.parametrize("forecast", FORECASTS)
+def test_history_without_any_noise_still_gives_finite_forecasts(spark, forecast):
+    rows = [
+        row
+        for publisher in range(20)
+        for year in (2025, 2026)
+        for row in weekly(
+            [0.2, 0.5, 0.8, 1.0, 1.0] if publisher % 2 else [0.5, 0.6, 0.7, 0.8, 0.9],
+            start=date(year, 3, 1),
+            publisher_id=publisher,
+            crop_season=str(year),
+            prev_year_pct=1.0,
+        )
+    ]
+    predictions, scores = forecast(frame(spark, rows, "published_progress"), CUTOFF)
+    assert all(0 <= row[FORECASTS[forecast][1]] < 100 for row in dicts(predictions))
+    [score] = dicts(scores)
+    assert score.get("model_error", 0) < 0.01 and score.get("area_under_roc", 1) == 1
+
+
 def test_shape_clusters_are_tight_and_stable(spark, data_dir, milestones, tmp_path):
     rows = learned.cluster_season_shapes(spark, data_dir, tmp_path).toArrow().to_pandas()
     shapes, centres = rows[SHAPE].to_numpy(), rows.groupby("cluster")[SHAPE].mean().to_numpy()
