@@ -11,7 +11,7 @@ from fieldpace.concurrency import run_together
 from fieldpace.operators.summaries import coverage_summary, dataset_summary
 from fieldpace.plans.reports import log, report_writers
 from fieldpace.schemas import OUTPUT_ORDER, PUBLISHED, PUBLISHED_COLUMNS
-from fieldpace.sources.formats import output_path, read, save
+from fieldpace.sources.formats import output_path, save
 from fieldpace.storage import canonical, checkpoint, exists
 
 TABLE_NAME = "progress"
@@ -59,7 +59,8 @@ def export(
     """
     if not exists(spark, source):
         raise FileNotFoundError(f"There is no published table at {source}. Build it before exporting.")
-    table = read(spark, str(source), PUBLISHED, "parquet")
+    # Read with its own schema, so that an empty folder or another table fails before anything is replaced.
+    table = spark.read.parquet(str(source)).select(*PUBLISHED_COLUMNS)
     origin = canonical(spark, source) + "/"
 
     actions = {}

@@ -73,7 +73,7 @@ def rebuild(
 
     `years` limits the run to those archives and year folders, ranks duplicates in that order, and
     leaves only their records in the table. With `unpack=False` archives stay closed. A run without
-    records writes its parse reports but leaves an earlier table and its summaries as they are.
+    records leaves the earlier table and its reports as they are, and explains itself in `empty_run`.
     Every output is rewritten whole, so a stopped run is repaired by running again.
     """
     years = parse_years(years)
@@ -85,8 +85,8 @@ def rebuild(
         reports["quarantine"] = reports["quarantine"].union(bad_archives)
 
     if not record_count:
-        run_together(spark, *report_writers(reports, output_dir))
-        log.warning("Found no records in %s; the published table is unchanged.", raw)
+        run_together(spark, *report_writers(reports, f"{output_dir}/empty_run"))
+        log.warning("Found no records in %s, so nothing is published. See %s/empty_run.", raw, output_dir)
         return empty_table(spark)
     reports["duplicates"] = duplicate_counts(records)
     publishing = partial(publish, keep_first(records, years), output_dir)

@@ -57,11 +57,11 @@ def update(
 
     if stored.version() is None:
         return empty_table(spark)
-    published_marker = f"{state}/published/{stored.version()}"
-    if not exists(spark, published_marker):
+    table, published_marker = output_path(output_dir, TABLE_NAME), f"{state}/published/{stored.version()}"
+    if not (exists(spark, published_marker) and exists(spark, table)):
         publish(stored.read(), output_dir)
         touch(spark, published_marker)
-    return read(spark, output_path(output_dir, TABLE_NAME), PUBLISHED, "parquet")
+    return read(spark, table, PUBLISHED, "parquet")
 
 
 def _improvements(records: DataFrame, stored: StoredTable) -> DataFrame:

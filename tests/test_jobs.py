@@ -14,7 +14,7 @@ from fieldpace.schemas import PUBLISHED_COLUMNS
 from fieldpace.sources.stored import StoredTable
 from fieldpace.streaming import updating
 from tests.support.comparison import assert_same_rows
-from tests.support.tables import DAY, block, frame, record, tuples
+from tests.support.tables import DAY, block, frame, page, record, tuples
 from tests.support.workbooks import read_tree, workbook, write_tree, zipped
 
 EARLIER = DAY - timedelta(7)
@@ -28,7 +28,7 @@ def published_files(output: Path) -> dict[str, bytes]:
     return {
         path: content
         for path, content in read_tree(output).items()
-        if path.startswith(("progress.", "reports/summary"))
+        if path.startswith(("progress.", "reports/"))
     }
 
 
@@ -75,8 +75,9 @@ def test_a_rebuild_publishes_reports_and_is_replaced_only_by_records(spark, raw,
     assert report(spark, output, "coverage") == [(1, "soybeans", "planting", 6, EARLIER, DAY)]
 
     before = published_files(output)
-    nothing = rebuild(spark, raw, output, years=[2019])
+    nothing = rebuild(spark, raw, output, years=[2019, 2022])
     assert (nothing.columns, nothing.count(), published_files(output)) == (PUBLISHED_COLUMNS, 0, before)
+    assert report(spark, output / "empty_run", "quarantine", "path") == [("2022.zip",)]
 
     assert cli.main(["backfill", "--raw", raw, "--output", str(output), "--years", "2025, 2024,", "--force"]) == 0
     replaced = spark.read.parquet(f"{output}/progress.parquet")
@@ -182,3 +183,12 @@ def test_exporting_a_missing_table_fails_clearly(spark, tmp_path, caplog):
 def test_any_query_runs_from_the_command_line(spark, data_dir, tmp_path):
     assert cli.main(["query", "contract_violations", "--tables", data_dir, "--output", str(tmp_path)]) == 0
     assert spark.read.parquet(f"{tmp_path}/result.parquet").count() == 6
+
+
+def test_discovery_takes_its_site_from_the_command_line(spark, tmp_path):
+    pages = [page(1, number, None, html=f'<a href="/boletim-{number}">x</a>') for number in range(3)]
+    frame(spark, pages, "listing_pages").write.parquet(f"{tmp_path}/listing_pages.parquet")
+    site = ["--origin", "https://other.example", "--link-text", "BOLETIM", "--page-limit", "1"]
+    assert cli.main(["discover", "--tables", str(tmp_path), "--output", str(tmp_path), *site]) == 0
+    manifest = spark.read.parquet(f"{tmp_path}/manifest.parquet")
+    assert tuples(manifest, "url") == [("https://other.example/boletim-0/@@download/file",)]
