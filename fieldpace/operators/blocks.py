@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from fieldpace.functions.dates import week_columns
 from fieldpace.functions.paths import base_name
 from fieldpace.operators.lookups import with_state_code, with_state_name
-from fieldpace.operators.rows import LABEL_COLUMN, MEASURE_COLUMNS, VALUE_COLUMNS, classify_rows
-from fieldpace.schemas import FILE, RECORD_COLUMNS, SHEET_ROW
+from fieldpace.operators.rows import LABEL_COLUMN, MEASURE_COLUMNS, VALUE_COLUMNS, classify_rows, unit_of_work
+from fieldpace.schemas import RECORD_COLUMNS, SHEET_ROW
 from fieldpace.vocabulary import NOTE_LABELS, TOTAL_LABEL, Vocabulary
 
 UnknownCropPolicy = Literal["carry", "skip"]
@@ -31,7 +31,7 @@ def fill_context(classified: DataFrame, on_unknown_crop: UnknownCropPolicy = "ca
     """
     if on_unknown_crop not in ("carry", "skip"):
         raise ValueError(f"on_unknown_crop must be 'carry' or 'skip', not {on_unknown_crop!r}.")
-    sheet = Window.partitionBy(*FILE).orderBy("row_idx")
+    sheet = Window.partitionBy(*unit_of_work(classified)).orderBy("row_idx")
 
     def latest(value: Column, up_to: int = Window.currentRow) -> Column:
         return F.last(value, ignorenulls=True).over(sheet.rowsBetween(Window.unboundedPreceding, up_to))

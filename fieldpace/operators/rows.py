@@ -1,8 +1,8 @@
 """From the sparse cells of many sheets to sheet rows, each judged on its own.
 
-Cells are shuffled once, by sheet. Grouping them into rows here, and the windows and aggregates of
-later steps, all reuse that partitioning. A sheet is a safe unit of work: it comes from one file and
-has at most 1,048,576 rows, so a publisher of any size spreads over all tasks.
+Cells are shuffled once, by sheet, so a publisher of any size spreads over all tasks. Grouping them
+into rows here, and the windows and aggregates of later steps, all reuse that partitioning. A very
+long sheet is spread too, if `sections.split_long_sheets` has cut it up.
 
 `values` is always the result of `sheet_values`.
 """
@@ -10,7 +10,7 @@ has at most 1,048,576 rows, so a publisher of any size spreads over all tasks.
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fieldpace.functions.cells import date_of, fraction_of, number_of, parse_percentage, text_of
@@ -31,6 +31,15 @@ DEFAULT_WIDTH = 10
 YEAR_LABELS = (2000, 2100)
 
 
+def unit_of_work(rows: DataFrame) -> list[str]:
+    """The columns that name a sheet, or one of its sections if sheets have been cut up."""
+    return [*FILE, "section"] if "section" in rows.columns else FILE
+
+
+def _by_row(values: DataFrame) -> GroupedData:
+    return values.groupBy(*unit_of_work(values), "row_idx", "width")
+
+
 def sheet_width(declared_cols: Column) -> Column:
     """The number of columns that are read of a sheet."""
     return F.when(declared_cols >= MIN_DECLARED_WIDTH, declared_cols).otherwise(DEFAULT_WIDTH)
@@ -42,12 +51,12 @@ def list_sheets(cells: DataFrame) -> DataFrame:
 
 
 def sheet_values(cells: DataFrame, uniform_width: bool = False) -> DataFrame:
-    """The non-null cells within their sheet's `width`, partitioned by sheet.
+    """The non-null cells within their sheet's `width`, partitioned by `unit_of_work`.
 
     Each has its value laid out as `text` (stripped, null if blank), `number` or `date`. With
     `uniform_width`, all cells of a sheet are known to declare the same width, which spares a pass.
     """
-    cell = F.col("cell")
+    cell, unit = F.col("cell"), unit_of_work(cells)
     values = cells.where(cell.isNotNull()).withColumns(
         {
             "text": text_of(cell),
@@ -56,11 +65,11 @@ def sheet_values(cells: DataFrame, uniform_width: bool = False) -> DataFrame:
             "is_year": (cell["kind"] == "num") & cell["num"].between(*YEAR_LABELS),
         }
     )
-    width = sheet_width(F.col("declared_cols")).alias("width")
     if uniform_width:
-        by_sheet = values.select("*", width).repartition(*FILE)
+        by_sheet = values.withColumn("width", sheet_width(F.col("declared_cols"))).repartition(*unit)
     else:
-        by_sheet = values.join(list_sheets(cells).select(*FILE, width).hint("shuffle_hash"), FILE)
+        widths = cells.groupBy(*unit).agg(sheet_width(F.max("declared_cols")).alias("width"))
+        by_sheet = values.join(widths.hint("shuffle_hash"), unit)
     in_width = by_sheet.where(F.col("col_idx").between(1, F.col("width")))
     return in_width.withColumns({"is_text": F.col("text").isNotNull(), "text": non_blank("text")})
 
@@ -95,7 +104,7 @@ def assemble_rows(values: DataFrame) -> DataFrame:
     The array ends at the row's last cell, so a sheet that claims 16,384 columns costs nothing extra.
     """
     entries = F.collect_set(F.struct("col_idx", "cell")).alias("entries")
-    rows = values.groupBy(*SHEET_ROW, "width").agg(entries, *_row_labels())
+    rows = _by_row(values).agg(entries, *_row_labels())
     rows = rows.withColumn("filled", F.col("entries.col_idx"))
     dense = F.transform(
         F.sequence(F.lit(1), F.array_max("filled")),
@@ -120,7 +129,7 @@ def describe_rows(values: DataFrame) -> DataFrame:
         return F.max(F.when(column == place, value))
 
     figures = values.withColumn("fraction", F.when(past_label, F.coalesce("number", parse_percentage(text))))
-    return figures.groupBy(*SHEET_ROW, "width").agg(
+    return _by_row(figures).agg(
         *_row_labels(),
         _announces_average().alias("announces_average"),
         (F.min(year_column) < F.max(year_column)).alias("has_year_labels"),
@@ -141,7 +150,7 @@ def _with_crop_heading(rows: DataFrame) -> DataFrame:
 
 def crop_headings(values: DataFrame, crop_labels: DataFrame) -> DataFrame:
     """The rows whose leftmost text is a crop heading, with its label, season and English crop key."""
-    rows = _with_crop_heading(values.where("is_text").groupBy(*SHEET_ROW).agg(*_row_labels()))
+    rows = _with_crop_heading(_by_row(values.where("is_text")).agg(*_row_labels()))
     headings = with_crop(rows.where(F.col("crop_label").isNotNull()), crop_labels)
     return headings.select(*SHEET_ROW, "crop_label", "crop_season", "crop")
 
@@ -171,7 +180,7 @@ def table_headings(values: DataFrame) -> DataFrame:
     texts = values.where(
         F.when(F.col("col_idx") == LABEL_COLUMN, text.rlike(TABLE_HEADING)).otherwise(text.isNotNull())
     )
-    rows = texts.groupBy(*SHEET_ROW).agg(
+    rows = _by_row(texts).agg(
         *_row_labels(),
         F.collect_set(F.struct("col_idx", "text")).alias("texts"),
         _announces_average().alias("has_average"),
@@ -183,11 +192,9 @@ def table_headings(values: DataFrame) -> DataFrame:
 
 def date_rows(values: DataFrame) -> DataFrame:
     """The rows that hold dates, with the report week they name. It ends on the rightmost date."""
-    rows = (
-        values.where((F.col("col_idx") > LABEL_COLUMN) & F.col("date").isNotNull())
-        .groupBy(*SHEET_ROW)
-        .agg(F.sort_array(F.collect_set(F.struct("col_idx", "date")))["date"].alias("dates"))
-    )
+    dated = values.where((F.col("col_idx") > LABEL_COLUMN) & F.col("date").isNotNull())
+    left_to_right = F.sort_array(F.collect_set(F.struct("col_idx", "date")))["date"]
+    rows = _by_row(dated).agg(left_to_right.alias("dates")).select(*SHEET_ROW, "dates")
     report_date = F.element_at("dates", -1)
     return rows.withColumns(
         {"report_date": report_date, **week_columns(report_date), "is_greatest": report_date == F.array_max("dates")}

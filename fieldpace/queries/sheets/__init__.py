@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldpace.operators import blocks, rows, sheet_reports
+from fieldpace.operators.sections import split_long_sheets
 from fieldpace.operators.similar_sheets import similar_sheets
 from fieldpace.schemas import SHEET_ROW
 from fieldpace.sources.formats import save
@@ -15,21 +16,23 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sheet_cells")
 
 
-def _values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rows.sheet_values(_cells(spark, data_dir))
+def _values(spark: SparkSession, data_dir: str, cut_at_crops: DataFrame | None = None) -> DataFrame:
+    return rows.sheet_values(split_long_sheets(_cells(spark, data_dir), cut_at_crops))
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rows.classify_rows(_values(spark, data_dir), read_table(spark, data_dir, "crop_labels"))
+    crops = read_table(spark, data_dir, "crop_labels")
+    return rows.classify_rows(_values(spark, data_dir, crops), crops)
 
 
-def _interpreted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return blocks.interpret_rows(_values(spark, data_dir), Vocabulary.read(spark, data_dir))
+def _interpreted(spark: SparkSession, data_dir: str, measures: bool = True) -> DataFrame:
+    vocabulary = Vocabulary.read(spark, data_dir)
+    values = _values(spark, data_dir, vocabulary.crop_labels)
+    return blocks.interpret_rows(values if measures else rows.without_figures(values), vocabulary)
 
 
 def _outline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The interpreted rows, for reports that need no measures."""
-    return blocks.interpret_rows(rows.without_figures(_values(spark, data_dir)), Vocabulary.read(spark, data_dir))
+    return _interpreted(spark, data_dir, measures=False)
 
 
 def assemble_rows(spark: SparkSession, data_dir: str) -> DataFrame:

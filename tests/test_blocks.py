@@ -9,7 +9,11 @@ import pytest
 from fieldpace.operators import sheet_reports
 from fieldpace.operators.blocks import fill_context, findings_of, interpret_rows, records_of
 from fieldpace.operators.rows import assemble_rows, classify_rows, sheet_values
+from fieldpace.operators.sections import split_long_sheets
+from fieldpace.queries import catalog
 from fieldpace.schemas import MEASURES
+from fieldpace.sources.tables import read_table
+from tests.support.comparison import assert_same_rows, run_sql
 from tests.support.tables import DAY, block, dicts, frame, sheet, tuples
 
 DATES = [None, date(2026, 11, 2), date(2025, 10, 25), DAY]
@@ -104,6 +108,20 @@ def test_the_declared_width_limits_what_is_read(spark, vocabulary):
     assert tuples(findings_of(parsed), "path", "reason") == [("4", "short_row")]
 
 
+def test_cutting_long_sheets_changes_nothing(spark, vocabulary, data_dir):
+    cells = split_long_sheets(read_table(spark, data_dir, "sheet_cells"), vocabulary.crop_labels, rows_per_section=15)
+    assert cells.agg({"section": "max"}).first()[0] > 20
+    rows = interpret_rows(sheet_values(cells), vocabulary).checkpoint()
+    views = {
+        "build_records": records_of,
+        "rejected_rows": findings_of,
+        "block_inventory": sheet_reports.block_inventory,
+        "unknown_crop_records": sheet_reports.misfiled_records,
+    }
+    for name, view in views.items():
+        assert_same_rows(view(rows), run_sql(catalog.sql(name), data_dir))
+
+
 def test_rows_are_positional_with_gaps(spark):
     cells = sheet([[" ", 5, None, "\xa0nota "], [None, None, None, None, None, None, "beyond"]], first_column=1)
     [row] = dicts(assemble_rows(sheet_values(frame(spark, cells * 2, "sheet_cells"))))
