@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldpace.operators.groups import with_group_size_and_least
+from fieldpace.operators.sections import ROWS_PER_SECTION
 from fieldpace.schemas import FILE
 from fieldpace.storage import stage
 
@@ -15,40 +17,53 @@ MIN_SIMILARITY = 0.8
 _MISS_RATE = 0.0002
 # About the most that unrelated sheets reach through common headings and state names.
 _BACKGROUND_SIMILARITY = 0.2
-# A crowded bucket is split so that each slice pairs up this many of its contents with the rest.
-CONTENTS_PER_SLICE = 256
+# A crowded bucket is split so that each slice pairs up this many of its sheets with the rest.
+SHEETS_PER_SLICE = 256
 
+_PAIR = ["publisher_id", "original_a", "original_b"]
 
-def similar_sheets(cells: DataFrame, contents_per_slice: int = CONTENTS_PER_SLICE) -> DataFrame:
+
+def similar_sheets(
+    cells: DataFrame, rows_per_piece: int = ROWS_PER_SECTION, sheets_per_slice: int = SHEETS_PER_SLICE
+) -> DataFrame:
     """The pairs of one publisher's sheets with a Jaccard similarity of `MIN_SIMILARITY` or more.
 
-    Identical sheets are reduced to one `content` first, so a large group of copies is compared once
-    and multiplies only in the result itself. Contents are compared, in full, only if they share a band.
+    Of identical sheets only one original takes part, so a large group of copies is compared once and
+    multiplies only in the result itself. Originals are compared, in full, only if they share a band.
     """
-    sheets = stage(_fingerprint(cells))
-    near = _measure(stage(_candidates(sheets, contents_per_slice)), sheets).where(F.col("similarity") >= MIN_SIMILARITY)
-    copied = sheets.groupBy("content").count().where(F.col("count") > 1).select("content", "content", F.lit(1.0))
+    pieces = stage(_pieces(cells, rows_per_piece))
+    sheets = stage(_with_originals(pieces))
+    originals = sheets.where(F.col("path") == F.col("original"))
+    near = _shared_cells(stage(_candidates(pieces, originals, sheets_per_slice)), pieces)
+    copied = originals.where(F.col("copies") > 1).select("publisher_id", "original", "original", "size")
 
-    one, other = F.col("one"), F.col("other")
-    return (
-        near.union(copied)
-        .join(sheets.select("content", *FILE).toDF("content_a", "publisher_id", "one"), "content_a")
-        .repartition("publisher_id", one)
-        .join(sheets.select("content", "path").toDF("content_b", "other"), "content_b")
-        .where((F.col("content_a") != F.col("content_b")) | (one < other))
-        .select(
-            "publisher_id", F.least(one, other).alias("path_a"), F.greatest(one, other).alias("path_b"), "similarity"
-        )
-    )
+    pairs = near.union(copied)
+    for side in "ab":
+        sizes = originals.select(*FILE, "size").toDF("publisher_id", f"original_{side}", f"size_{side}")
+        pairs = pairs.join(sizes, ["publisher_id", f"original_{side}"])
+    similarity = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
+    return _with_copies(pairs.withColumn("similarity", similarity).where(similarity >= MIN_SIMILARITY), sheets)
 
 
-def _fingerprint(cells: DataFrame) -> DataFrame:
-    """Each sheet as a set of 64-bit `tokens`, one per cell, with a digest of that set as `content`."""
-    token = F.xxhash64("row_idx", "col_idx", "cell").alias("token")
-    tokens = cells.where(F.col("cell").isNotNull()).select(*FILE, token)
-    sheets = tokens.groupBy(*FILE).agg(F.sort_array(F.collect_set("token")).alias("tokens"))
-    digest = F.unhex(F.md5(F.concat_ws(",", "publisher_id", F.col("tokens").cast("string"))))
-    return sheets.withColumn("content", digest)
+def _pieces(cells: DataFrame, rows_per_piece: int) -> DataFrame:
+    """Each sheet as sets of 64-bit `tokens`, one per cell: a single set, unless the sheet is very long.
+
+    Two sheets are never more similar than their most similar pair of pieces, so banding the pieces
+    misses nothing that banding whole sheets would find.
+    """
+    tokens = F.sort_array(F.collect_set(F.xxhash64("row_idx", "col_idx", "cell")))
+    piece = F.floor(F.col("row_idx") / rows_per_piece).alias("piece")
+    return cells.where(F.col("cell").isNotNull()).groupBy(*FILE, piece).agg(tokens.alias("tokens"))
+
+
+def _with_originals(pieces: DataFrame) -> DataFrame:
+    """Each sheet with its `size`, the least path among its identical `copies` as `original`, and their number."""
+    digests = {f"digest_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "tokens")) for seed in (1, 2)}
+    sheets = pieces.groupBy(*FILE).agg(
+        F.sum(F.size("tokens")).alias("size"), *(digest.alias(name) for name, digest in digests.items())
+    )
+    grouped = with_group_size_and_least(sheets, ["publisher_id", *digests], "path")
+    return grouped.select(*FILE, "size", F.col("group_least").alias("original"), F.col("group_size").alias("copies"))
 
 
 def banding(sheets: int) -> tuple[int, int]:
@@ -61,35 +76,49 @@ def banding(sheets: int) -> tuple[int, int]:
     return math.ceil(math.log(_MISS_RATE, 1 - MIN_SIMILARITY**hashes)), hashes
 
 
-def _candidates(sheets: DataFrame, contents_per_slice: int) -> DataFrame:
-    """The pairs of different contents that share a band."""
-    shape = banding(sheets.groupBy("publisher_id").count().agg(F.max("count")).first()[0] or 0)
+def _candidates(pieces: DataFrame, originals: DataFrame, sheets_per_slice: int) -> DataFrame:
+    """The pairs of originals that share a band."""
+    shape = banding(originals.groupBy("publisher_id").count().agg(F.max("count")).first()[0] or 0)
     band_keys = F.arrow_udf(lambda tokens: _band_keys(tokens, *shape), "array<bigint>")
-    contents = sheets.select("publisher_id", "content", band_keys("tokens").alias("bands")).distinct()
+    banded = stage(pieces.select(*FILE, band_keys("tokens").alias("bands"))).join(originals, FILE, "left_semi")
+    bands = banded.select(*FILE, F.explode("bands").alias("band"))
+
     bucket = ["publisher_id", "band"]
-    bands = contents.select("publisher_id", "content", F.explode_outer("bands").alias("band"))
     members = bands.join(bands.groupBy(*bucket).count().where(F.col("count") > 1), bucket)
-    slices = F.ceil(F.col("count") / contents_per_slice)
-    in_own_slice = members.select(*bucket, F.pmod(F.xxhash64("content"), slices), "content")
-    in_every_slice = members.select(*bucket, F.explode(F.sequence(F.lit(0), slices - 1)), "content")
+    slices = F.ceil(F.col("count") / sheets_per_slice)
+    in_own_slice = members.select(*bucket, F.pmod(F.xxhash64("path"), slices), "path")
+    in_every_slice = members.select(*bucket, F.explode(F.sequence(F.lit(0), slices - 1)), "path")
     return (
-        in_own_slice.toDF(*bucket, "slice", "content_a")
-        .join(in_every_slice.toDF(*bucket, "slice", "content_b"), [*bucket, "slice"])
-        .where(F.col("content_a") < F.col("content_b"))
-        .select("content_a", "content_b")
+        in_own_slice.toDF(*bucket, "slice", "original_a")
+        .join(in_every_slice.toDF(*bucket, "slice", "original_b"), [*bucket, "slice"])
+        .where(F.col("original_a") < F.col("original_b"))
+        .select(*_PAIR)
         .distinct()
     )
 
 
-def _measure(pairs: DataFrame, sheets: DataFrame) -> DataFrame:
-    """The exact similarity of each pair of contents."""
-    involved = pairs.select(F.explode(F.array("content_a", "content_b")).alias("content"))
-    contents = sheets.join(involved, "content", "left_semi").select("content", "tokens").dropDuplicates(["content"])
-    for side in "ab":
-        pairs = pairs.join(contents.toDF(f"content_{side}", f"tokens_{side}"), f"content_{side}")
-    shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    similarity = shared / (F.size("tokens_a") + F.size("tokens_b") - shared)
-    return pairs.select("content_a", "content_b", similarity.alias("similarity"))
+def _shared_cells(pairs: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The number of cells that each pair has in common."""
+    return (
+        pairs.join(pieces.toDF("publisher_id", "original_a", "piece", "tokens_a"), ["publisher_id", "original_a"])
+        .join(pieces.toDF("publisher_id", "original_b", "piece", "tokens_b"), ["publisher_id", "original_b", "piece"])
+        .groupBy(*_PAIR)
+        .agg(F.sum(F.size(F.array_intersect("tokens_a", "tokens_b"))).alias("shared"))
+    )
+
+
+def _with_copies(pairs: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Pairs of originals as pairs of all their copies. The first side's are dealt out before the second's join."""
+    one, other = F.col("one"), F.col("other")
+    copies = sheets.select("publisher_id", "original", "path")
+    return (
+        pairs.join(copies.toDF("publisher_id", "original_a", "one"), ["publisher_id", "original_a"])
+        .repartition("publisher_id", one)
+        .join(copies.toDF("publisher_id", "original_b", "other"), ["publisher_id", "original_b"])
+        .where((F.col("original_a") != F.col("original_b")) | (one < other))
+        .withColumns({"path_a": F.least(one, other), "path_b": F.greatest(one, other)})
+        .select("publisher_id", "path_a", "path_b", "similarity")
+    )
 
 
 def _band_keys(token_lists: pa.Array, bands: int, hashes: int) -> pa.Array:

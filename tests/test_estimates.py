@@ -97,7 +97,7 @@ def test_copies_pair_up_with_each_other_and_with_near_copies(spark):
     cells += [cell | {"publisher_id": 2} for cell in sheet(rows)] + [
         cells[0] | {"path": path, "cell": None} for path in "de"
     ]
-    pairs = similar_sheets(frame(spark, cells + cells[:5], "sheet_cells"), contents_per_slice=1)
+    pairs = similar_sheets(frame(spark, cells + cells[:5], "sheet_cells"), rows_per_piece=4, sheets_per_slice=1)
     assert tuples(pairs) == [(1, "a", "b", 0.8), (1, "a", "c", 0.8), (1, "b", "c", 1.0)]
 
 
