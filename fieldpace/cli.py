@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import SparkSession
 
 from fieldpace.operators.links import Site
-from fieldpace.plans import parsing, publishing, rebuilding
+from fieldpace.plans import parsing, publishing, rebuilding, unpacking
 from fieldpace.plans.reports import log
 from fieldpace.queries import listings
 from fieldpace.queries.catalog import all_queries
@@ -48,7 +48,7 @@ def parse(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def unpack(spark: SparkSession, args: argparse.Namespace) -> None:
     """Unpack yearly archives into year folders."""
-    rebuilding.unpack_to_folders(spark, args.raw, args.into or f"{args.output}/files", args.output)
+    unpacking.unpack_to_folders(spark, args.raw, args.into or f"{args.output}/files", args.output)
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fieldpace.operators.series import readings
 from fieldpace.schemas import LOGICAL_KEY, SERIES
 
-_FIT_STEPS = 25
+_FIT_STEPS = 15
 # Rates per day to start from: a slow season, a usual one and a sudden one.
 _STARTING_RATES = (0.03, 0.1, 0.4)
 _LOG_RATE_RANGE = (np.log(1e-6), np.log(5.0))
@@ -93,6 +93,7 @@ def _fit_logistic(dates: pa.Array, series: pa.Array) -> pa.Array:
         exponent, curve, error = evaluate(midpoint, log_rate)
         slope, residual = curve * (1 - curve), values - curve
         by_shift, by_rate = -slope, slope * exponent
+        # Solve the damped normal equations [[a, b], [b, c]] x = [g, h], and keep steps that lower the error.
         a, b, c = total(by_shift**2) * (1 + damping), total(by_shift * by_rate), total(by_rate**2) * (1 + damping)
         g, h = total(by_shift * residual), total(by_rate * residual)
         determinant = np.maximum(a * c - b * b, 1e-30)

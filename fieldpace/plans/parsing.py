@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpace.concurrency import run_together
@@ -29,9 +29,9 @@ def parse_workbooks(files: DataFrame, vocabulary: Vocabulary, on_unknown_crop: U
     """Parse the workbooks among `files`. Both costly steps are staged, so each runs once for all results."""
     decoded = stage(decode_workbooks(files))
     values = sheet_values(typed_cells(decoded), uniform_width=True)
-    rows, totals = reportable(interpret_rows(values, vocabulary, on_unknown_crop)), Observation()
-    rows = stage(rows.observe(totals, F.count_if("is_record").alias("records")))
-    records, record_count = records_of(rows), totals.get.get("records", 0)
+    rows = stage(reportable(interpret_rows(values, vocabulary, on_unknown_crop)))
+    records = records_of(rows)
+    record_count = records.count()
     log.info("Parsed %d records.", record_count)
     reports = {
         "quarantine": unreadable_files(decoded, "workbook"),
@@ -60,6 +60,5 @@ def parse_reports(
 
 def check_files(files: DataFrame) -> DataFrame:
     """The workbooks and yearly archives that can't be read, with the reason."""
-    return unreadable_files(decode_workbooks(files), "workbook").union(
-        unreadable_files(unpack_archives(files), "archive")
-    )
+    bad_workbooks = unreadable_files(decode_workbooks(files), "workbook")
+    return bad_workbooks.union(unreadable_files(unpack_archives(files), "archive"))

@@ -5,23 +5,16 @@ from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fieldpace.concurrency import run_together
-from fieldpace.functions.paths import base_name, folder_year, is_workbook
 from fieldpace.operators.blocks import UnknownCropPolicy
 from fieldpace.operators.duplicates import duplicate_counts, keep_first
-from fieldpace.operators.groups import broadcast_if_small
-from fieldpace.operators.inventory import filled_year_folders, of_years
+from fieldpace.operators.inventory import of_years
 from fieldpace.plans.parsing import parse_workbooks
 from fieldpace.plans.publishing import empty_table, publish
 from fieldpace.plans.reports import log, report_writers
-from fieldpace.schemas import FILE
-from fieldpace.sources.archives import extract_archives, members_of, unpack_archives, yearly_archives
-from fieldpace.sources.tables import spread
-from fieldpace.sources.trees import is_single_tree, landed_files, with_content
-from fieldpace.sources.workbooks import unreadable_files
-from fieldpace.storage import stage
+from fieldpace.plans.unpacking import gather_workbooks
+from fieldpace.sources.trees import landed_files
 from fieldpace.vocabulary import Vocabulary
 
 
@@ -35,29 +28,6 @@ def parse_years(years: str | Iterable[int | str] | None) -> list[int]:
         raise ValueError(f"Years must be integers, not {years!r}.") from None
 
 
-def gather_workbooks(files: DataFrame, force: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Loose workbooks together with those in yearly archives, and the archives that can't be read.
-
-    An archive is skipped if its year folder already holds a workbook. With `force` it is unpacked
-    anyway, and its members replace loose files of the same path.
-    """
-    archives, loose = yearly_archives(files), files.where(is_workbook("path"))
-    if not force:
-        archives = _without_matches(archives, filled_year_folders(files), ["publisher_id", "year"])
-    unpacked = stage(unpack_archives(archives))
-    members = members_of(unpacked).select(*FILE, "content")
-    if force:
-        loose = _without_matches(loose, members, FILE)
-    workbooks = with_content(loose).select(*FILE, "content").union(spread(members, FILE))
-    return workbooks, unreadable_files(unpacked, "archive")
-
-
-def _without_matches(files: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
-    """An anti-join that works out the matches from paths alone. While those are few, no file's bytes are shuffled."""
-    matches = stage(files.select(*keys).join(others, keys, "left_semi"))
-    return files.join(broadcast_if_small(matches), keys, "left_anti")
-
-
 def rebuild(
     spark: SparkSession,
     raw: str,
@@ -92,30 +62,5 @@ def rebuild(
     publishing = partial(publish, keep_first(records, years), output_dir)
     table, *_ = run_together(spark, publishing, *report_writers(reports, output_dir))
     if log.isEnabledFor(logging.INFO):
-        log.info("Dropped %d duplicate records.", records.count() - table.count())
+        log.info("Dropped %d duplicate records.", record_count - table.count())
     return table
-
-
-def unpack_to_folders(spark: SparkSession, raw: str, trees_dir: str, output_dir: str) -> DataFrame:
-    """Write the workbooks of all yearly archives into year folders under `trees_dir`, and list them.
-
-    The folders are laid out as `raw` is, so `trees_dir` may be `raw` itself. That lets later updates,
-    which open no archives, see those years. Writes the reports `quarantine`, `unsaved` (names too
-    long for a file) and `unpacked` (files per publisher and year).
-    """
-    written = stage(extract_archives(landed_files(spark, raw), trees_dir, is_single_tree(spark, raw)))
-    members = members_of(written).select(
-        *FILE,
-        folder_year("path").alias("year"),
-        base_name("path").alias("source_file"),
-        "member",
-        "size_bytes",
-        "sha256",
-    )
-    reports = {
-        "quarantine": unreadable_files(written, "archive"),
-        "unsaved": members_of(written).where(~F.col("is_saved")).select(*FILE, "member"),
-        "unpacked": members.groupBy("publisher_id", "year").agg(F.count("*").alias("files")),
-    }
-    run_together(spark, *report_writers(reports, output_dir))
-    return members

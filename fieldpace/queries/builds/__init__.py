@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldpace.plans import parsing, publishing, rebuilding
+from fieldpace.plans import parsing, publishing, rebuilding, unpacking
 from fieldpace.sources.tables import table_path
 from fieldpace.storage import output_folder
 from fieldpace.streaming import updating
@@ -52,7 +52,7 @@ def parse_reports(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def explode_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack the workbooks of all yearly archives into year folders under `<output_dir>/files`."""
     output_dir = output_folder(spark, output_dir)
-    return rebuilding.unpack_to_folders(spark, table_path(data_dir, "raw_files"), f"{output_dir}/files", output_dir)
+    return unpacking.unpack_to_folders(spark, table_path(data_dir, "raw_files"), f"{output_dir}/files", output_dir)
 
 
 def export_formats(

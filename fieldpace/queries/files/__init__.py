@@ -10,8 +10,9 @@ from fieldpace.operators import inventory
 from fieldpace.operators.blocks import interpret_rows, records_of
 from fieldpace.operators.rows import sheet_values, without_figures
 from fieldpace.plans.parsing import check_files
-from fieldpace.plans.rebuilding import gather_workbooks, parse_years
+from fieldpace.plans.rebuilding import parse_years
 from fieldpace.plans.reports import reports_folder
+from fieldpace.plans.unpacking import gather_workbooks
 from fieldpace.schemas import FILE, SHEET_ROW
 from fieldpace.sources.formats import save
 from fieldpace.sources.tables import read_table, spread

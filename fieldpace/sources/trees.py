@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from fieldpace.schemas import FILE, TABLES
 from fieldpace.sources.tables import spread
 from fieldpace.sources.tasks import expand_files
-from fieldpace.storage import canonical
+from fieldpace.storage import canonical, stage
 
 # The publisher of a tree that has no `publisher_id=<n>` folders.
 SOLE_PUBLISHER = 1
+FILES_PER_TASK = 5_000
 
 _PUBLISHER_FOLDER = re.compile(r"publisher_id=(-?[0-9]+)")
 _ENTRIES = "publisher_id bigint, tree string, path string, is_folder boolean, modified_micros bigint"
@@ -68,8 +69,10 @@ def landed_files(spark: SparkSession, location: str) -> DataFrame:
     # Year folders are dealt out again before they are walked, so a large publisher isn't one task.
     entries = expand_files(entries.repartition(tasks), lambda *row: _list(_Entry(*row), recursive=False), _ENTRIES)
     entries = expand_files(entries.repartition(tasks), lambda *row: _list(_Entry(*row), recursive=True), _ENTRIES)
-    files = entries.where(~F.col("is_folder")).repartition(tasks, *FILE)
-    return files.select(*FILE, F.timestamp_micros("modified_micros").alias("landed_at"), "tree")
+    landed_at = F.timestamp_micros("modified_micros").alias("landed_at")
+    # Staged, so that all steps of a job see the same files and the folders are walked once.
+    files = stage(entries.where(~F.col("is_folder")).select(*FILE, landed_at, "tree"))
+    return files.repartition(max(tasks, files.count() // FILES_PER_TASK), *FILE)
 
 
 def _publisher_trees(root: str) -> dict[int, str]:

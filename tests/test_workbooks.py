@@ -9,7 +9,7 @@ from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from fieldpace.plans.parsing import check_files, parse_workbooks
-from fieldpace.plans.rebuilding import unpack_to_folders
+from fieldpace.plans.unpacking import unpack_to_folders
 from fieldpace.sources.trees import landed_files, with_content
 from fieldpace.sources.workbooks import VALUES_PER_PIECE, decode_workbooks, typed_cells
 from fieldpace.vocabulary import CROPS, STATES
