@@ -17,6 +17,8 @@ _LEVELS = 32
 _MIN_SPREAD = 0.01
 # The 10th and 90th percentiles of a normal distribution lie this many standard deviations apart.
 _DECILE_RANGE = 2.563
+# What a misplaced decimal point, or a percentage read as a fraction, does to a value.
+_SHIFTS = (0.01, 0.1, 10, 100)
 
 
 def _witnesses() -> dict[str, Column]:
@@ -76,9 +78,10 @@ def suspect_values(published: DataFrame, min_score: float = 4.0) -> DataFrame:
     outvoted = rows.where(sum(votes) > 0).withColumn("verdicts", F.sort_array(F.array_compact(F.array(*verdicts))))
     judged = outvoted.where(heard >= 2).select("*", F.inline(F.slice("verdicts", F.shiftright(heard + 1, 1), 1)))
 
-    shifted_error = F.least(*(F.abs(value * factor - expected) for factor in (0.01, 0.1, 10, 100)))
+    # Any value divided by 100 is close to a true 0, so closeness is judged relative to the likely figure.
+    likely = F.coalesce("reprinted", expected)
     cause = (
-        F.when(shifted_error < F.abs(value - expected) / 10, "decimal_shift")
+        F.when(F.least(*(F.abs(value * factor - likely) for factor in _SHIFTS)) < likely / 2, "decimal_shift")
         .when(F.col("in_other_column"), "wrong_column")
         .otherwise("unexplained")
     )
