@@ -9,9 +9,12 @@ from fieldpace.concurrency import run_together
 from fieldpace.functions.paths import ingest_order, is_workbook
 from fieldpace.operators.blocks import UnknownCropPolicy
 from fieldpace.operators.duplicates import keep_first
+from fieldpace.operators.inventory import filled_year_folders
 from fieldpace.plans.parsing import parse_workbooks
 from fieldpace.plans.publishing import TABLE_NAME, empty_table, publish
+from fieldpace.plans.reports import log
 from fieldpace.schemas import FILE, LOCATED_RECORDS, LOGICAL_KEY, PUBLISHED, TABLES
+from fieldpace.sources.archives import yearly_archives
 from fieldpace.sources.formats import output_path, read
 from fieldpace.sources.stored import StoredTable
 from fieldpace.sources.tables import FILES_PER_BATCH, spread, stream_parquet
@@ -51,7 +54,9 @@ def update(
             writes.append(lambda: stored.upsert(_improvements(records, stored), batch_id))
         run_together(spark, *writes)
 
-    landing = str(raw) if is_table(raw) else _land_new_files(spark, raw, f"{state}/landed.parquet")
+    landed = landed_files(spark, raw)
+    _warn_of_closed_archives(landed)
+    landing = str(raw) if is_table(raw) else _land_new_files(landed, f"{state}/landed.parquet")
     arrivals = stream_parquet(spark, landing, TABLES["raw_files"], files_per_batch)
     run_available(spark, arrivals.where(is_workbook("path")).writeStream.foreachBatch(merge), state)
 
@@ -76,9 +81,15 @@ def _improvements(records: DataFrame, stored: StoredTable) -> DataFrame:
     return firsts.select(*records.columns).sortWithinPartitions("report_date")
 
 
-def _land_new_files(spark: SparkSession, raw_dir: str, landing: str) -> str:
+def _warn_of_closed_archives(landed: DataFrame) -> None:
+    closed = yearly_archives(landed).join(filled_year_folders(landed), ["publisher_id", "year"], "left_anti")
+    if archives := closed.count():
+        log.warning("%d yearly archives aren't unpacked, so their records are not in the updated table.", archives)
+
+
+def _land_new_files(landed: DataFrame, landing: str) -> str:
     """Append the workbooks of real folders that the landing table lacks, so that they can be streamed."""
-    new = landed_files(spark, raw_dir).where(is_workbook("path"))
+    spark, new = landed.sparkSession, landed.where(is_workbook("path"))
     if exists(spark, landing):
         new = new.join(read(spark, landing, TABLES["raw_files"], "parquet"), FILE, "left_anti")
     with_content(new).write.mode("append").parquet(landing)

@@ -126,6 +126,17 @@ def test_updates_survive_a_stop_and_let_an_earlier_path_win(spark, tmp_path, mon
     assert published_files(output) == before
 
 
+def test_an_update_warns_of_archives_until_they_are_unpacked(spark, tmp_path, caplog):
+    raw = write_tree(tmp_path / "raw", {"2023.zip": zipped({"a.xlsx": workbook(block({"Acre": 0.4}))})})
+    assert tuples(updating.update(spark, raw, tmp_path / "out")) == []
+    assert "1 yearly archives" in caplog.text
+
+    caplog.clear()
+    assert cli.main(["unpack", "--raw", raw, "--into", raw, "--output", f"{tmp_path}/out"]) == 0
+    assert tuples(updating.update(spark, raw, tmp_path / "out"), "state", "progress_pct") == [("Acre", 0.4)]
+    assert "yearly archives" not in caplog.text
+
+
 @pytest.fixture
 def awkward_table(spark, tmp_path):
     texts = [
