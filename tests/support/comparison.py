@@ -34,7 +34,9 @@ def _agreement(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
     if pa.types.is_floating(left.type):
         close = np.isclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-9, equal_nan=True)
         return close & (left.is_null().to_numpy() == right.is_null().to_numpy())
-    return np.array([one == other for one, other in zip(left.to_pylist(), right.to_pylist())], dtype=bool)
+    # The texts are compared too, because a nested NaN isn't equal to itself.
+    pairs = zip(left.to_pylist(), right.to_pylist())
+    return np.array([one == other or repr(one) == repr(other) for one, other in pairs], dtype=bool)
 
 
 def _columns(table: pa.Table) -> list[tuple]:
