@@ -9,20 +9,37 @@ SALTS = 1_024
 MAX_BROADCAST_BYTES = 8 << 20
 
 
+def is_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether the known size of a stored or local table allows it to be broadcast."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= max_bytes
+
+
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Mark a stored or local table for broadcast if its known size allows. Otherwise it is shuffled as usual."""
-    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(table) if size <= max_bytes else table
+    return F.broadcast(table) if is_small(table, max_bytes) else table
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], salt_by: list[str], how="inner") -> DataFrame:
+    """An inner or left join to a stored table with few rows per key, that never sends a hot key to one task.
+
+    A small table is broadcast. Beyond that the rows of each key are cut into slices by their `salt_by`
+    columns, and the table's rows are copied once for each slice that exists. `rows` is then read twice.
+    """
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), F.lit(SALTS)))
+    slices = salted.select(*keys, "_salt").distinct().join(lookup, keys)
+    return salted.join(slices, [*keys, "_salt"], how).drop("_salt")
 
 
-def first_per_group(rows: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
-    """The first whole row of each group.
+def first_per_group(rows: DataFrame, keys: list[str], order: list[Column | str], count: int = 1) -> DataFrame:
+    """The first whole row, or the first `count` rows, of each group.
 
-    Spark plans this as a group limit on both sides of the shuffle, so each task sends at most one
-    row per group, however large the group is.
+    Spark plans this as a group limit on both sides of the shuffle, so each task sends at most that
+    many rows per group, however large the group is.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
 
 
 def with_group_size_and_least(rows: DataFrame, keys: list[str], value: str) -> DataFrame:

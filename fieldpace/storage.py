@@ -3,10 +3,13 @@
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -50,11 +53,61 @@ def stage(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table has a known size for join planning and lets its readers prune
     columns and push filters down. Its folder, which is made here, is removed when the application ends.
     """
-    path = new_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    file_system, hadoop_path = _resolve(rows.sparkSession, path)
-    file_system.deleteOnExit(hadoop_path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return Scratch(rows.sparkSession).stage(rows)
+
+
+class Scratch:
+    """Intermediate tables in the shared folder, which are removed at the end of a `with` block.
+
+    It removes only folders that it named itself. A result that outlives the block must not read them.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._folders: list[str] = []
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.clear()
+
+    def folder(self, label: str) -> str:
+        """An unused path, whose content lasts until `clear`."""
+        self._folders.append(new_folder(self.spark, label))
+        return self._folders[-1]
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once into a Parquet table, and return that table."""
+        path = self.folder("stage")
+        with freeing_shuffles(rows.sparkSession):
+            rows.write.parquet(path, compression="zstd")
+        file_system, hadoop_path = _resolve(self.spark, path)
+        file_system.deleteOnExit(hadoop_path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def clear(self) -> None:
+        """Remove all that was staged so far."""
+        while self._folders:
+            file_system, hadoop_path = _resolve(self.spark, self._folders.pop())
+            file_system.delete(hadoop_path, True)
+            file_system.cancelDeleteOnExit(hadoop_path)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of a write as soon as it ends, instead of at some later garbage collection.
+
+    A session that sets the option itself keeps its choice.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
 
 
 def _resolve(spark: SparkSession, path: str):
