@@ -1,0 +1,42 @@
+"""Union-find on tables: hook each tree under its least neighbour, then compress the paths by pointer jumping.
+
+Items can be of any ordered type. A table of `item` and `root` lists only the items that aren't their own root.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fieldpace.operators.groups import join_lookup
+from fieldpace.storage import Scratch
+
+
+def connect(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """`item` and `root`, the least item connected to it by the `links` between `item` and `other`.
+
+    Every two passes at least halve the trees that still have a link, and a hub's links meet only in a `min`.
+    """
+    ends = [F.greatest("item", "other").alias("item"), F.least("item", "other").alias("other")]
+    apart = F.col("item") != F.col("other")
+    links, roots = scratch.stage(links.where(apart).select(*ends)), None
+    while roots is None or not links.isEmpty():
+        hooked = find_roots(links.groupBy("item").agg(F.min("other").alias("root")), scratch)
+        roots = hooked if roots is None else scratch.stage(with_root(roots, hooked, "root", "root").union(hooked))
+        contracted = with_root(with_root(links, hooked, "item", "item"), hooked, "other", "other")
+        links = scratch.stage(contracted.where(apart).select(*ends))
+    return roots
+
+
+def find_roots(forest: DataFrame, scratch: Scratch) -> DataFrame:
+    """Follow each item's one pointer, `root`, to its end. Every pass halves the paths, which must not be cycles."""
+    forest = scratch.stage(forest.select("item", "root"))
+    while True:
+        jumped = with_root(forest, forest, "root", "further")
+        if jumped.where(F.col("further") != F.col("root")).isEmpty():
+            return forest
+        forest = scratch.stage(jumped.select("item", F.col("further").alias("root")))
+
+
+def with_root(rows: DataFrame, roots: DataFrame, column: str, name: str) -> DataFrame:
+    """Set the column `name` to the root of the item in `column`."""
+    joined = join_lookup(rows, roots.select("item", "root").toDF(column, "_root"), [column], rows.columns, "left")
+    return joined.select(*rows.columns, "_root").withColumn(name, F.coalesce("_root", column)).drop("_root")
