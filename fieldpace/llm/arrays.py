@@ -21,10 +21,7 @@ def values_and_offsets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices_of(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The batches in slices whose `column` has at most `max_bytes`, not counting the slice's last value."""
-    for batch in batches:
-        _, offsets = values_and_offsets(batch[column])
-        starts = np.flatnonzero(np.diff(offsets[:-1] // max_bytes, prepend=-1))
-        for start, end in zip(starts, [*starts[1:], len(batch)]):
-            yield batch.slice(start, end - start)
+def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of true values starts, and where it has ended."""
+    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    return edges[::2], edges[1::2]

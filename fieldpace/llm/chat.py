@@ -145,7 +145,7 @@ def trained_text(segments: Column, template: ChatTemplate = ChatTemplate()) -> C
 
 
 def _run(state: Column, accepted: Column) -> Column:
-    return F.struct(state.alias("state"), accepted.cast("long").alias("accepted"))
+    return F.struct(state, accepted).cast("struct<state: string, accepted: long>")
 
 
 def _replace_all(text: Column, pairs: Iterable[tuple[str, str]]) -> Column:

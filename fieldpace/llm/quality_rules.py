@@ -42,7 +42,7 @@ class QualityRules:
     rules: tuple[Rule, ...] = (
         Rule("word_length", 0.4, two_sided=True),
         Rule("symbols", 0.03),
-        Rule("duplicate_lines", 0.1),
+        Rule("duplicate_lines", 0.17),
         Rule("repeated_words", 0.1),
         Rule("capitals", 0.05),
     )

@@ -6,7 +6,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldpace.llm import bpe, chat, licenses, mixing, quality_classifier, quality_rules, vector_search
+from fieldpace.llm import (
+    bpe,
+    chat,
+    licenses,
+    line_dedup,
+    mixing,
+    near_dedup,
+    quality_classifier,
+    quality_rules,
+    suffix_dedup,
+    vector_search,
+)
 from fieldpace.sources.tables import spread, table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -24,6 +35,18 @@ def load_tokenizer(tokenizer_dir: str | None = None) -> bpe.Tokenizer:
     return bpe.Tokenizer.from_rank_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all 200-byte strings that occur twice in the corpus, and say what that leaves of each document."""
+    cut = suffix_dedup.remove_repeats(read_documents(spark, data_dir), length=200)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how likely each document is to be good, from its text and its site.
 
@@ -87,6 +110,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_search.top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
 
 
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles overlap by 85%, and keep the first of each group."""
+    return near_dedup.near_duplicates(read_documents(spark, data_dir), percent=85)
+
+
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every text, and judge it by the thresholds of its language and source."""
     verdicts = quality_rules.judge_documents(read_documents(spark, data_dir))
@@ -94,6 +122,11 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", F.concat_ws(",", "broken_rules").alias("broken"))
 
 
+def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text without the lines that equal or nearly equal an earlier line of the corpus."""
+    return line_dedup.dedup_lines(read_documents(spark, data_dir))
+
+
 def plan_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide how often each document is taken, so that every source comes near its share of the mix."""
     documents = read_documents(spark, data_dir)
