@@ -5,7 +5,6 @@ that agree in a band are verified by exact Jaccard similarity and joined by unio
 """
 
 import math
-import random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,8 @@ from fieldpace.storage import Scratch, stage
 
 # Long enough that unrelated lines of one language share next to none.
 SHINGLE_CHARS = 8
-BAND_ROWS = 5
+BAND_ROWS = 4
+_THROWS_PER_CELL = 3
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 # Lines are sliced as UTF-32, in which finding the nth character takes no scan.
 _CHAR_BYTES = 4
@@ -95,35 +95,50 @@ def _cleaned(documents: DataFrame, percent: int, miss_rate: float) -> DataFrame:
 
 
 def _with_buckets(lines: DataFrame, bands: int) -> DataFrame:
-    """Each line's place and its `buckets`. Lines are partitioned by fingerprint already, so no shingle is shuffled."""
-    keys = [*_FINGERPRINT, *_PLACE]
-    coded = lines.select(*keys, F.encode("line", "UTF-32").alias("coded"))
-    starts = coded.withColumn("start", F.explode(_shingle_starts(F.col("coded"))))
-    hashes = starts.select(*keys, F.shiftright(_shingle_hash(F.col("coded"), F.col("start")), 32).alias("hash"))
-    # Multiplying by an odd number permutes the 32-bit hashes.
-    factors = random.Random(0).sample(range(2**30 + 1, 2**31, 2), bands * BAND_ROWS)
-    least = [F.expr(f"min(hash * {factor} & {2**32 - 1})").alias(f"least_{i}") for i, factor in enumerate(factors)]
-    rows = [[f"least_{band * BAND_ROWS + row}" for row in range(BAND_ROWS)] for band in range(bands)]
-    buckets = F.array(*(F.xxhash64(F.lit(band), *names) for band, names in enumerate(rows)))
-    return hashes.groupBy(*keys).agg(*least).select(*_PLACE, buckets.alias("buckets"))
+    """Each line's place and its `buckets`, worked out inside its row.
 
+    One hash per shingle gives all MinHashes: its first bits pick a cell of the signature, which keeps its least
+    hash. Short lines throw their shingles again, at the top of the cells, until hardly one is empty (fast
+    similarity sketching; Dahlgaard, Knudsen and Thorup, 2017). When the hashes are sorted together with the
+    cells' borders, each cell's least hash follows its border.
+    """
+    cell_bits = (bands * BAND_ROWS).bit_length()
+    cell_width = 1 << (64 - cell_bits)
+    borders = [cell * cell_width - 2**63 for cell in range(bands * BAND_ROWS + 1)]
+    throws_needed = _THROWS_PER_CELL << cell_bits
 
-def _shingle_set(line: Column) -> Column:
-    """Shingles are compared by 64-bit hash."""
+    def all_throws(coded: Column) -> Column:
+        def again(throw: Column, first: Column) -> Column:
+            level = cell_width - F.shiftleft((throws_needed - throw).cast("long"), 36)
+            # Spark sorts an array as plain numbers only if it can tell that none is null.
+            return F.xxhash64(throw, first).bitwiseAND(-cell_width | 2**36 - 1).bitwiseOR(F.zeroifnull(level))
+
+        def with_repeats(hashes: Column) -> Column:
+            throws = indexes(F.ceil(throws_needed / F.size(hashes)).cast("int") - 1)
+            return F.concat(hashes, F.flatten(F.transform(throws, lambda t: F.transform(hashes, lambda h: again(t, h)))))
 
-    def hashes(coded: Column) -> Column:
-        return F.transform(_shingle_starts(coded), lambda start: _shingle_hash(coded, start))
+        return let(_shingle_hashes(coded), with_repeats)
 
-    return F.array_distinct(let(F.encode(line, "UTF-32"), hashes))
+    def band_key(band: Column) -> Column:
+        """An empty cell is followed by the next border, and adds nothing."""
+        cells = (band * BAND_ROWS + row for row in range(BAND_ROWS))
+        return sum(F.get("hashes", F.get("follows", cell).cast("int")).bitwiseAND(cell_width - 1) for cell in cells)
 
+    ordered = F.sort_array(F.concat(let(F.encode("line", "UTF-32"), all_throws), F.lit(borders))).alias("hashes")
+    follows = F.array(*(F.array_position("hashes", border) for border in borders[:-1]))
+    buckets = F.array_remove(F.transform(indexes(F.lit(bands)), band_key), 0).alias("buckets")
+    return lines.select(*_PLACE, ordered).withColumn("follows", follows).select(*_PLACE, buckets)
 
-def _shingle_starts(coded: Column) -> Column:
-    last = F.greatest(F.length(coded) - _CHAR_BYTES * SHINGLE_CHARS + 1, F.lit(1))
-    return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
+
+def _shingle_set(line: Column) -> Column:
+    """Shingles are compared by 64-bit hash."""
+    return F.array_distinct(let(F.encode(line, "UTF-32"), _shingle_hashes))
 
 
-def _shingle_hash(coded: Column, start: Column) -> Column:
-    return F.xxhash64(F.substring(coded, start, _CHAR_BYTES * SHINGLE_CHARS))
+def _shingle_hashes(coded: Column) -> Column:
+    size = _CHAR_BYTES * SHINGLE_CHARS
+    starts = F.sequence(F.lit(1), F.greatest(F.length(coded) - size + 1, F.lit(1)), F.lit(_CHAR_BYTES))
+    return F.transform(starts, lambda start: F.xxhash64(F.substring(coded, start, size)))
 
 
 def _trimmed(line: Column) -> Column:
