@@ -18,6 +18,7 @@ from fieldpace.storage import Scratch, stage
 SHINGLE_CHARS = 8
 BAND_ROWS = 4
 _THROWS_PER_CELL = 3
+_THROW_RANGE = 2**36
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 # Lines are sliced as UTF-32, in which finding the nth character takes no scan.
 _CHAR_BYTES = 4
@@ -98,36 +99,33 @@ def _with_buckets(lines: DataFrame, bands: int) -> DataFrame:
     """Each line's place and its `buckets`, worked out inside its row.
 
     One hash per shingle gives all MinHashes: its first bits pick a cell of the signature, which keeps its least
-    hash. Short lines throw their shingles again, at the top of the cells, until hardly one is empty (fast
-    similarity sketching; Dahlgaard, Knudsen and Thorup, 2017). When the hashes are sorted together with the
-    cells' borders, each cell's least hash follows its border.
+    hash. Short lines throw their shingles again, ever nearer to the top of the cells, until hardly one is empty
+    (fast similarity sketching; Dahlgaard, Knudsen and Thorup, 2017). When the hashes are sorted together with
+    the cells' borders, each border is followed by its cell's least hash, or by the next border if it has none.
     """
     cell_bits = (bands * BAND_ROWS).bit_length()
-    cell_width = 1 << (64 - cell_bits)
-    borders = [cell * cell_width - 2**63 for cell in range(bands * BAND_ROWS + 1)]
-    throws_needed = _THROWS_PER_CELL << cell_bits
-
-    def all_throws(coded: Column) -> Column:
-        def again(throw: Column, first: Column) -> Column:
-            level = cell_width - F.shiftleft((throws_needed - throw).cast("long"), 36)
-            # Spark sorts an array as plain numbers only if it can tell that none is null.
-            return F.xxhash64(throw, first).bitwiseAND(-cell_width | 2**36 - 1).bitwiseOR(F.zeroifnull(level))
-
-        def with_repeats(hashes: Column) -> Column:
-            throws = indexes(F.ceil(throws_needed / F.size(hashes)).cast("int") - 1)
-            return F.concat(hashes, F.flatten(F.transform(throws, lambda t: F.transform(hashes, lambda h: again(t, h)))))
-
-        return let(_shingle_hashes(coded), with_repeats)
-
-    def band_key(band: Column) -> Column:
-        """An empty cell is followed by the next border, and adds nothing."""
-        cells = (band * BAND_ROWS + row for row in range(BAND_ROWS))
-        return sum(F.get("hashes", F.get("follows", cell).cast("int")).bitwiseAND(cell_width - 1) for cell in cells)
-
-    ordered = F.sort_array(F.concat(let(F.encode("line", "UTF-32"), all_throws), F.lit(borders))).alias("hashes")
-    follows = F.array(*(F.array_position("hashes", border) for border in borders[:-1]))
-    buckets = F.array_remove(F.transform(indexes(F.lit(bands)), band_key), 0).alias("buckets")
-    return lines.select(*_PLACE, ordered).withColumn("follows", follows).select(*_PLACE, buckets)
+    width, throws = 1 << (64 - cell_bits), _THROWS_PER_CELL << cell_bits
+    borders = F.lit([cell * width - 2**63 for cell in range(bands * BAND_ROWS + 1)])
+    floors = F.sequence(F.lit(width - throws * _THROW_RANGE), F.lit(width - 1), F.lit(_THROW_RANGE))
+
+    def with_more_throws(hashes: Column) -> Column:
+        def throw(floor: Column) -> Column:
+            return F.transform(hashes, lambda h: F.xxhash64(floor, h).bitwiseAND(_THROW_RANGE - 1 - width).bitwiseOR(floor))
+
+        more = F.floor((throws - 1) / F.size(hashes)).cast("int")
+        return F.concat(hashes, F.flatten(F.transform(F.slice(floors, 1, more), throw)), borders)
+
+    def within_cell(value: Column) -> Column:
+        return value.bitwiseAND(width - 1)
+
+    def keys(least: Column) -> Column:
+        rows = range(BAND_ROWS)
+        return F.transform(indexes(F.lit(bands)), lambda band: sum(within_cell(least[band * BAND_ROWS + i]) for i in rows))
+
+    # A step of its own, because Spark sorts plain numbers fast only outside array functions.
+    ordered = F.sort_array(let(let(F.encode("line", "UTF-32"), _shingle_hashes), with_more_throws)).alias("hashes")
+    signature = F.filter("hashes", lambda _, i: within_cell(F.get("hashes", i - 1)) == 0)
+    return lines.select(*_PLACE, ordered).select(*_PLACE, F.array_remove(let(signature, keys), 0).alias("buckets"))
 
 
 def _shingle_set(line: Column) -> Column:
