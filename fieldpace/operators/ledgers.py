@@ -11,13 +11,15 @@ ENTRY_KEY = ["publisher_id", "url"]
 # Entries are parsed one by one, so that an entry of the wrong shape doesn't take the others with it.
 _BODY = "downloaded map<string, string>"
 _ENTRY = "path string, timestamp string"
-_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unparsed"}
-_ISO_INSTANT = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unparsed"}
+# Date, hours and minutes, seconds and offset, in the extended form or in the basic one without separators.
+_ISO_INSTANT = r"\A(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d):?(\d\d)(?::?(\d\d(?:[.,]\d+)?))?(Z|[+-]\d\d(?::?\d\d)?)\z"
 
 
 def _instant(text: Column) -> Column:
     """ISO 8601 text with an offset as a timestamp. Spark's cast alone would also accept `2025`."""
-    with_seconds = F.regexp_replace(text, r"([T ]\d\d:\d\d)(?!:)", "$1:00")
+    extended = F.regexp_replace(text, _ISO_INSTANT, "$1-$2-$3T$4:$5:$6$7")
+    with_seconds = F.regexp_replace(extended, r":(?!\d)", ":00")
     return F.when(text.rlike(_ISO_INSTANT), F.translate(with_seconds, ",", ".").try_cast("timestamp"))
 
 
@@ -25,11 +27,16 @@ def _is_well_formed(body: str) -> Column:
     """Whether the text is exactly one JSON value.
 
     Spark returns what it could read before an error and ignores text after the value, so the body
-    is placed before a marker that can only be reached by reading all of it.
+    is placed before a marker that can only be reached by reading all of it. That is done both in an
+    object and in an array, as nothing can follow a value in both.
     """
-    wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, "complete boolean, unparsed string", _STRICT_JSON)
-    return parsed.eqNullSafe(F.struct(F.lit(True).alias("complete"), F.lit(None).cast("string").alias("unparsed")))
+
+    def reaches_marker(opening: str, closing: str) -> Column:
+        wrapped = F.concat(F.lit('{"body":' + opening), body, F.lit(closing + ',"complete":true}'))
+        parsed = F.from_json(wrapped, "complete boolean, unparsed string", _STRICT_JSON)
+        return parsed.eqNullSafe(F.struct(F.lit(True).alias("complete"), F.lit(None).cast("string").alias("unparsed")))
+
+    return reaches_marker("", "") & reaches_marker("[", "]")
 
 
 def malformed_ledgers(ledger_files: DataFrame) -> DataFrame:
@@ -47,6 +54,12 @@ def ledger_entries(ledger_files: DataFrame) -> DataFrame:
     return latest.select(*ENTRY_KEY, "entry.path", _instant(F.col("entry.timestamp")).alias("downloaded_at"))
 
 
+def latest_entries(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """The later of each URL's entries in two ledgers. An unknown time is the oldest, and `stored` wins a tie."""
+    both = stored.withColumn("is_stored", F.lit(True)).unionByName(offered.withColumn("is_stored", F.lit(False)))
+    return first_per_group(both, ENTRY_KEY, [F.desc("downloaded_at"), F.desc("is_stored")]).drop("is_stored")
+
+
 def merge_downloads(entries: DataFrame, downloads: DataFrame) -> DataFrame:
     """The latest entry per URL among stored entries and downloads. A download wins a tie.
 

@@ -16,6 +16,7 @@ def ledgers(spark, *bodies):
 def test_entries_are_read_whole_or_not_at_all(spark, tmp_path):
     good = """{"other": [1], "downloaded": {
         "ação": {"path": "first"},
+        "basic": {"timestamp": "20251103T120000Z"},
         "fraction": {"path": "\\u00e7", "timestamp": "2025-11-03T09:00:00.000001-03:00"},
         "minutes": {"timestamp": "2025-11-03 17:30+0530"},
         "no object": "text",
@@ -29,12 +30,17 @@ def test_entries_are_read_whole_or_not_at_all(spark, tmp_path):
         entry + "x",
         entry + "}",
         entry * 2,
+        entry + ',"v":{"path":"q"}',
+        entry + ',"complete":true}',
+        f"{entry},{entry}",
+        entry.replace('"p"', "NaN"),
         entry.replace('"', "'"),
         "",
     ]
     empty = [None, "{}", "[]", '{"downloaded": {}}', '{"downloaded": null}']
     assert tuples(flatten_ledgers(ledgers(spark, good, *malformed, *empty), tmp_path)) == [
         (1, "ação", "last", NOON),
+        (1, "basic", None, NOON),
         (1, "fraction", "ç", NOON + timedelta(microseconds=1)),
         (1, "minutes", None, NOON),
         (1, "no object", None, None),
@@ -64,3 +70,13 @@ def test_the_latest_entry_wins_and_merging_again_changes_nothing(spark, tmp_path
     ]
     again = update_ledger(ledgers(spark), downloads, tmp_path)
     assert tuples(again, "url", "path", "downloaded_at") == [row[:3] for row in first]
+
+
+def test_a_newer_entry_wins_on_a_second_run_and_an_older_one_does_not(spark, tmp_path):
+    def run(path: str, **days: int):
+        entries = {url: {"path": path, "timestamp": (NOON + timedelta(day)).isoformat()} for url, day in days.items()}
+        return update_ledger(ledgers(spark, json.dumps({"downloaded": entries})), frame(spark, [], "downloads"), tmp_path)
+
+    run("first", newer=0, older=0, tied=0)
+    merged = run("second", newer=365, older=-1, tied=0)
+    assert tuples(merged, "url", "path") == [("newer", "second"), ("older", "first"), ("tied", "first")]
