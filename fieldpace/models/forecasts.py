@@ -7,27 +7,28 @@ look only backwards in their own series, so a prediction never depends on a late
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fieldpace.functions.measures import NOTABLE_GAP, difference, valid
-from fieldpace.models.linear import clamp, fit_probability, fit_value, logit, sigmoid
+from fieldpace.models.linear import Fit, clamp, fit_probability, fit_value, logit, sigmoid
 from fieldpace.operators.series import MAX_WEEKLY_GAP_DAYS, in_time, readings, state_readings, with_day_no
 from fieldpace.schemas import LOGICAL_KEY, SERIES
 from fieldpace.storage import stage
 
 # Field work seldom gains more in a week; a greater step is more likely a misprint.
 _MAX_WEEKLY_GAIN = 0.4
-# A longer second half is more likely two seasons under one label, and must not dominate the fit.
-_MAX_DAYS_TO_FINISH = 70
 # How far a usual season moves in a week, in log odds.
 _USUAL_WEEKLY_LOGIT = 0.9
-# Risks are ranked in this many steps to measure the area under the ROC curve.
+# Risks are ranked within this many ranges, so that no task has to rank them all.
 _RISK_STEPS = 10_000
 
 
 class Forecast(NamedTuple):
-    """Predictions, and one row that scores them against what happened."""
+    """Predictions, and one row that scores them against what happened.
+
+    Its `method` is `fitted`, or `rule of thumb` if there were no `examples` to learn from.
+    """
 
     predictions: DataFrame
     scores: DataFrame
@@ -79,9 +80,9 @@ def forecast_next_week(published: DataFrame, cutoff: date) -> Forecast:
     features = [*stage_of_season, *momentum, *recovery, *misprints]
     next_gain = fit_value(rows.where(day < cutoff - timedelta(7)), features, actual - value, fallback=rise * room)
 
-    predicted = clamp(value + next_gain, 0.0, 1.0).alias("predicted_pct")
+    predicted = clamp(value + next_gain.prediction, 0.0, 1.0).alias("predicted_pct")
     predictions = rows.where(day >= cutoff).select(*LOGICAL_KEY, value, predicted, actual)
-    return Forecast(predictions, _errors(predictions, actual, F.col("predicted_pct"), baseline=value))
+    return _forecast(next_gain, predictions, _errors(predictions, actual, F.col("predicted_pct"), baseline=value))
 
 
 def forecast_finish_date(published: DataFrame, cutoff: date) -> Forecast:
@@ -102,13 +103,13 @@ def forecast_finish_date(published: DataFrame, cutoff: date) -> Forecast:
     weeks_left = remaining / F.when(F.col("gain").isNull(), _USUAL_WEEKLY_LOGIT).otherwise(latest_speed)
     unfinished = (value < 0.9).cast("double")
     features = [unfinished, remaining, weeks_left, remaining * _rise("gain"), remaining * _rise("earlier_gain")]
-    days = fit_value(finished, features, F.least(actual, F.lit(_MAX_DAYS_TO_FINISH)), fallback=7 * F.ceil(weeks_left))
+    days = fit_value(finished, features, actual, fallback=7 * F.ceil(weeks_left))
 
     # The mark can only be seen in a weekly report, so whole weeks are the better guess.
-    predicted = F.greatest(F.rint(days / 7) * 7, F.lit(0.0)).alias("predicted_days")
+    predicted = F.greatest(F.rint(days.prediction / 7) * 7, F.lit(0.0)).alias("predicted_days")
     predictions = halves.where(F.col("half_date") >= cutoff).select(*SERIES, "half_date", predicted, actual)
     usual_days = F.lit(finished.agg(F.median(actual)).first()[0]).cast("double")
-    return Forecast(predictions, _errors(predictions, actual, F.col("predicted_days"), baseline=usual_days))
+    return _forecast(days, predictions, _errors(predictions, actual, F.col("predicted_days"), baseline=usual_days))
 
 
 def predict_falling_behind(published: DataFrame, cutoff: date) -> Forecast:
@@ -133,8 +134,13 @@ def predict_falling_behind(published: DataFrame, cutoff: date) -> Forecast:
     at_usual_pace = sigmoid((theirs - ours - NOTABLE_GAP) * 30)
     risk = fit_probability(rows.where(day < cutoff - timedelta(14)), features, F.col("fell_behind"), at_usual_pace)
 
-    predictions = rows.where(day >= cutoff).select(*LOGICAL_KEY, risk.alias("risk"), "fell_behind")
-    return Forecast(predictions, _area_under_roc(predictions, F.col("fell_behind"), F.col("risk")))
+    predictions = rows.where(day >= cutoff).select(*LOGICAL_KEY, risk.prediction.alias("risk"), "fell_behind")
+    return _forecast(risk, predictions, _area_under_roc(predictions, F.col("fell_behind"), F.col("risk")))
+
+
+def _forecast(fit: Fit, predictions: DataFrame, scores: DataFrame) -> Forecast:
+    method = "fitted" if fit.examples else "rule of thumb"
+    return Forecast(predictions, scores.withColumns({"method": F.lit(method), "examples": F.lit(fit.examples)}))
 
 
 def _errors(predictions: DataFrame, actual: Column, predicted: Column, baseline: Column) -> DataFrame:
@@ -146,12 +152,17 @@ def _errors(predictions: DataFrame, actual: Column, predicted: Column, baseline:
 
 
 def _area_under_roc(predictions: DataFrame, happened: Column, risk: Column) -> DataFrame:
-    """The chance that a case that happened has a greater risk than one that didn't, from a histogram."""
-    steps = predictions.groupBy(F.floor(risk * _RISK_STEPS).alias("step")).agg(
+    """The exact chance that a case that happened has a greater risk than one that didn't. Ties count half."""
+
+    def wins(ranking: WindowSpec) -> Column:
+        return F.col("hits") * (F.sum("misses").over(ranking) - F.col("misses") / 2)
+
+    risks = predictions.groupBy(risk.alias("risk"), F.floor(risk * _RISK_STEPS).alias("step")).agg(
         F.count_if(happened).alias("hits"), F.count_if(~happened).alias("misses")
     )
-    outranked = F.sum("misses").over(Window.orderBy("step")) - F.col("misses") / 2
-    return steps.withColumn("wins", F.col("hits") * outranked).agg(
+    within_steps = risks.withColumn("wins", wins(Window.partitionBy("step").orderBy("risk")))
+    steps = within_steps.groupBy("step").agg(*(F.sum(name).alias(name) for name in ("hits", "misses", "wins")))
+    return steps.withColumn("wins", F.col("wins") + wins(Window.orderBy("step"))).agg(
         F.zeroifnull(F.sum("hits") + F.sum("misses")).alias("scored"),
         F.try_divide(F.try_divide(F.sum("wins"), F.sum("hits")), F.sum("misses")).alias("area_under_roc"),
     )

@@ -4,6 +4,8 @@ Training is one pass of sums over the examples (a few passes for a probability),
 inside whole-stage code generation.
 """
 
+from typing import NamedTuple
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -11,7 +13,13 @@ from pyspark.sql import functions as F
 
 # Just enough to keep the equations solvable when features are collinear.
 _RIDGE = 1e-6
-_MIN_EXAMPLES_PER_FEATURE = 3
+
+
+class Fit(NamedTuple):
+    """A model's prediction, and the number of examples that it learned from."""
+
+    prediction: Column
+    examples: int
 
 
 def logit(fraction: Column) -> Column:
@@ -29,29 +37,28 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
-def fit_value(examples: DataFrame, features: list[Column], label: Column, fallback: Column) -> Column:
-    """The least-squares prediction of `label`, or `fallback` if the examples are too few to learn from."""
-    predictor = _fit(examples, features, label, "gaussian")
-    return fallback if predictor is None else predictor
+def fit_value(examples: DataFrame, features: list[Column], label: Column, fallback: Column) -> Fit:
+    """The least-squares prediction of `label`. Only without any example is it `fallback`."""
+    return _fit(examples, features, label, fallback, "gaussian")
 
 
-def fit_probability(examples: DataFrame, features: list[Column], label: Column, fallback: Column) -> Column:
+def fit_probability(examples: DataFrame, features: list[Column], label: Column, fallback: Column) -> Fit:
     """The logistic-regression probability that `label` is true, or `fallback` as in `fit_value`."""
-    predictor = _fit(examples, features, label, "binomial")
-    return fallback if predictor is None else sigmoid(predictor)
+    return _fit(examples, features, label, fallback, "binomial")
 
 
-def _fit(examples: DataFrame, features: list[Column], label: Column, family: str) -> Column | None:
+def _fit(examples: DataFrame, features: list[Column], label: Column, fallback: Column, family: str) -> Fit:
     labelled = examples.withColumn("label", label.cast("double")).where(F.col("label").isNotNull())
     training = labelled.select(F.array(*features).alias("values"), "label").persist()
     try:
-        size, varies = training.agg(F.count("*"), F.min("label") < F.max("label")).first()
-        if size < _MIN_EXAMPLES_PER_FEATURE * len(features) or not varies:
-            return None
+        varies = (F.min("label") < F.max("label")) & (F.min(F.xxhash64("values")) < F.max(F.xxhash64("values")))
+        size, mean, varies = training.agg(F.count("*"), F.avg("label"), varies).first()
+        if not varies:
+            return Fit(F.lit(mean) if size else fallback, size)
         learner = GeneralizedLinearRegression(family=family, regParam=_RIDGE)
         model = learner.fit(training.withColumn("features", array_to_vector(F.col("values"))))
     finally:
         training.unpersist()
-    return sum(
-        (float(weight) * feature for weight, feature in zip(model.coefficients, features)), F.lit(model.intercept)
-    )
+    terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features))
+    linear = sum(terms, F.lit(model.intercept))
+    return Fit(sigmoid(linear) if family == "binomial" else linear, size)

@@ -83,7 +83,7 @@ def test_risks_rank_the_plantings_that_fell_behind(results, readings):
     behind = (known.progress_pct - known.prev_year_pct).round(6) <= -0.1
     assert (known.fell_behind == behind).all()
     area = (np.sign(known.risk[behind].to_numpy()[:, None] - known.risk[~behind].to_numpy()).mean() + 1) / 2
-    assert area > 0.93 and scores.area_under_roc == pytest.approx(area, abs=0.002)
+    assert area > 0.93 and scores.area_under_roc == pytest.approx(area, abs=1e-9)
 
 
 @pytest.mark.parametrize("forecast", FORECASTS)
@@ -99,8 +99,19 @@ def test_later_reports_change_no_prediction(spark, data_dir, results, forecast):
 @pytest.mark.parametrize("forecast", FORECASTS)
 def test_forecasts_need_no_history(spark, forecast):
     rows = weekly([0.0, 0.3, None, 56.0, 1.0, 0.2], start=CUTOFF) + weekly([0.6], start=CUTOFF, state="Acre")
-    predictions = dicts(forecast(frame(spark, rows, "published_progress"), CUTOFF).predictions)
+    predictions, scores = map(dicts, forecast(frame(spark, rows, "published_progress"), CUTOFF))
     assert predictions and all(0 <= row[FORECASTS[forecast][1]] < 100 for row in predictions)
+    assert (scores[0]["method"], scores[0]["examples"]) == ("rule of thumb", 0)
+
+
+def test_two_slow_seasons_are_enough_to_learn_from(spark):
+    rows = []
+    for year in (2025, 2026):
+        season = {"start": date(year, 2, 1), "crop_season": str(year)}
+        rows += weekly([0.5] * 20 + [0.9], **season) + weekly([0.8] * 12 + [0.9], state="Acre", **season)
+    predictions, scores = forecasts.forecast_finish_date(frame(spark, rows, "published_progress"), CUTOFF)
+    assert tuples(predictions, "state", "predicted_days") == [("Acre", 84), ("Bahia", 140)]
+    assert tuples(scores, "method", "examples") == [("fitted", 2)]
 
 
 @pytest.mark.parametrize("forecast", FORECASTS)
