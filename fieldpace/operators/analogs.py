@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldpace.functions.dates import days_into_year, season_year
@@ -54,19 +54,24 @@ def _with_slab(examples: DataFrame, slab_size: int) -> DataFrame:
 
 
 def _visits(points: DataFrame, found: DataFrame, examples: DataFrame, analogs: int) -> DataFrame:
-    """Each point once for every other slab that could improve on what it has found."""
+    """Each point once for every other slab that could improve on what it has found.
+
+    Which slabs are near is worked out once for all points of a slab with the same year and about the same reach.
+    """
     reaches = found.groupBy(*_POINT).agg(F.when(F.count("*") == analogs, F.max("distance")).alias("reach"))
+    seekers = points.withColumnRenamed("slab", "home").join(reaches, _POINT, "left").fillna({"reach": math.inf})
+    seekers, party = stage(seekers.withColumn("radius", F.ceil("reach"))), [*_PEERS, "home", "year", "radius"]
     slabs = examples.groupBy(*_SLAB).agg(
         F.min("timing").alias("start"), F.max("timing").alias("end"), F.min("year").alias("first_year")
     )
-    gap = F.greatest(F.col("start") - F.col("timing"), F.col("timing") - F.col("end"))
-    return (
-        points.withColumnRenamed("slab", "home")
-        .join(reaches, _POINT, "left")
-        .join(slabs, _PEERS)
-        .where((F.col("slab") != F.col("home")) & (F.col("first_year") < F.col("year")))
-        .where(F.col("reach").isNull() | (gap < F.col("reach")))
-    )
+
+    def gap(earliest: str, latest: str) -> Column:
+        return F.greatest(F.col("start") - F.col(latest), F.col(earliest) - F.col("end"))
+
+    parties = seekers.groupBy(*party).agg(F.min("timing").alias("earliest"), F.max("timing").alias("latest"))
+    routes = parties.join(slabs, _PEERS).where((F.col("slab") != F.col("home")) & (F.col("first_year") < F.col("year")))
+    routes = stage(routes.where(gap("earliest", "latest") < F.col("radius")))
+    return join_lookup(seekers, routes, party, _PROFILE).where(gap("timing", "timing") < F.col("reach"))
 
 
 def _search(points: DataFrame, examples: DataFrame, analogs: int) -> DataFrame:

@@ -3,7 +3,9 @@
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,19 +40,17 @@ def least_connected(links: DataFrame, links_per_task: int = LINKS_PER_TASK, leve
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over one slice of links."""
-    parents = {}
-
-    def root(file: tuple[int, str]) -> tuple[int, str]:
-        while (parent := parents.setdefault(file, file)) != file:
-            parents[file] = parents[parent]
-            file = parents[file]
-        return file
-
-    for batch in batches:
-        for publisher_id, path, other in zip(*batch.to_pydict().values()):
-            lesser, greater = sorted((root((publisher_id, path)), root((publisher_id, other))))
-            parents[greater] = lesser
-    if parents:
-        rows = [{"publisher_id": file[0], "path": file[1], "least": root(file)[1]} for file in parents]
-        yield pa.RecordBatch.from_pylist(rows)
+    """Union-find over one slice of links, on arrays of the files' numbers in sorted order."""
+    if not (batches := list(batches)):
+        return
+    links = pa.Table.from_batches(batches)
+    files = pa.concat_tables([links.select(["publisher_id", end]).rename_columns(FILE) for end in ("path", "other")])
+    publishers, paths = (pc.rank(column, tiebreaker="dense").to_numpy() for column in files.columns)
+    _, places, numbers = np.unique(publishers << 32 | paths, return_index=True, return_inverse=True)
+    roots, ends = np.arange(len(places)), numbers.reshape(2, -1)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    yield from files.take(places).append_column("least", files["path"].take(places[roots])).to_batches()

@@ -1,13 +1,14 @@
 """Find sheets that share most of their cells, with MinHash and banding."""
 
 import math
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldpace.operators.groups import with_group_size_and_least
+from fieldpace.operators.groups import join_lookup, with_group_size_and_least
 from fieldpace.operators.sections import ROWS_PER_SECTION
 from fieldpace.schemas import FILE
 from fieldpace.storage import stage
@@ -77,21 +78,23 @@ def banding(sheets: int) -> tuple[int, int]:
 
 
 def _candidates(pieces: DataFrame, originals: DataFrame, sheets_per_slice: int) -> DataFrame:
-    """The pairs of originals that share a band."""
-    shape = banding(originals.groupBy("publisher_id").count().agg(F.max("count")).first()[0] or 0)
-    band_keys = F.arrow_udf(lambda tokens: _band_keys(tokens, *shape), "array<bigint>")
-    banded = stage(pieces.select(*FILE, band_keys("tokens").alias("bands"))).join(originals, FILE, "left_semi")
-    bands = banded.select(*FILE, F.explode("bands").alias("band"))
+    """The pairs of originals that share a band, and whose sizes are close enough for them to be similar."""
+    per_publisher = stage(originals.groupBy("publisher_id").agg(F.count("*").alias("sheets")))
+    counted = join_lookup(pieces, per_publisher, ["publisher_id"], ["path"])
+    band_keys = F.arrow_udf(_band_keys_by_publisher, "array<bigint>")("tokens", "sheets")
+    banded = stage(counted.select(*FILE, band_keys.alias("bands"))).join(originals, FILE)
+    bands = banded.select(*FILE, "size", F.explode("bands").alias("band"))
 
     bucket = ["publisher_id", "band"]
     members = bands.join(bands.groupBy(*bucket).count().where(F.col("count") > 1), bucket)
     slices = F.ceil(F.col("count") / sheets_per_slice)
-    in_own_slice = members.select(*bucket, F.pmod(F.xxhash64("path"), slices), "path")
-    in_every_slice = members.select(*bucket, F.explode(F.sequence(F.lit(0), slices - 1)), "path")
+    in_own_slice = members.select(*bucket, F.pmod(F.xxhash64("path"), slices), "path", "size")
+    in_every_slice = members.select(*bucket, F.explode(F.sequence(F.lit(0), slices - 1)), "path", "size")
     return (
-        in_own_slice.toDF(*bucket, "slice", "original_a")
-        .join(in_every_slice.toDF(*bucket, "slice", "original_b"), [*bucket, "slice"])
+        in_own_slice.toDF(*bucket, "slice", "original_a", "size_a")
+        .join(in_every_slice.toDF(*bucket, "slice", "original_b", "size_b"), [*bucket, "slice"])
         .where(F.col("original_a") < F.col("original_b"))
+        .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= MIN_SIMILARITY)
         .select(*_PAIR)
         .distinct()
     )
@@ -121,6 +124,15 @@ def _with_copies(pairs: DataFrame, sheets: DataFrame) -> DataFrame:
     )
 
 
+def _band_keys_by_publisher(token_lists: pa.Array, sheets: pa.Array) -> pa.Array:
+    """`_band_keys` with the `banding` that suits the number of sheets of each list's own publisher."""
+    places = defaultdict(list)
+    for place, count in enumerate(sheets.to_pylist()):
+        places[banding(count)].append(place)
+    keys = pa.concat_arrays([_band_keys(token_lists.take(rows), *shape) for shape, rows in places.items()])
+    return keys.take(np.argsort(np.concatenate(list(places.values()))))
+
+
 def _band_keys(token_lists: pa.Array, bands: int, hashes: int) -> pa.Array:
     """For each list of tokens, one key per band that combines the band's minimum hashes."""
     tokens = token_lists.flatten().to_numpy().view(np.uint64)
