@@ -31,6 +31,9 @@ _NEXT_TEXT = rf"(?is)(?:{_MARKUP})++((?:[^<]++|(?!{_MARKUP})<)*+)"
 _UP_TO_NEXT_AMPERSAND = "(&[^&]*+|[^&]++)"
 
 _ENTITY = r"\A&(#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[a-zA-Z0-9]++(?:;|(?!=)))"
+# In text, though not in attributes, the oldest names need no semicolon even before a letter or digit.
+_OLDEST_NAMES = "|".join(sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True))
+_ENTITY_IN_TEXT = rf"\A&({_OLDEST_NAMES})"
 # HTML's named entities. Spark searches a map from its start, so the common, low code points lead.
 _NAMED_ENTITIES = json.dumps(dict(sorted(html5.items(), key=lambda entity: entity[1])))
 # HTML reads the numbers 128 to 159 as Windows-1252.
@@ -52,24 +55,26 @@ def anchors(html: Column | str) -> Column:
 def anchor_text(anchor: Column | str) -> Column:
     """The pieces of text between the anchor's tags, each decoded and stripped, joined directly."""
     pieces = F.regexp_extract_all(anchor, F.lit(_NEXT_TEXT))
-    return F.array_join(F.transform(pieces, lambda piece: strip(decode_entities(piece))), "")
+    return F.array_join(F.transform(pieces, lambda piece: strip(decode_entities(piece, in_text=True))), "")
 
 
-def decode_entities(text: Column) -> Column:
+def decode_entities(text: Column, in_text: bool = False) -> Column:
     """The text with named and numeric entities, such as `&ccedil;` and `&#227;`, decoded once.
 
-    A name without a semicolon is left alone before `=`, as in the query string `?a=1&copy=2`.
+    Unless it stands `in_text`, a name without a semicolon is left alone before `=`, a letter or a digit, as in
+    the query string `?a=1&copy=2`.
     """
+    patterns = [_ENTITY, _ENTITY_IN_TEXT] if in_text else [_ENTITY]
     pieces = F.regexp_extract_all(text, F.lit(_UP_TO_NEXT_AMPERSAND))
-    decoded = F.array_join(F.transform(pieces, _decode_leading_entity), "")
-    return F.when(text.contains("&"), decoded).otherwise(text)
+    decoded = F.transform(pieces, lambda piece: F.coalesce(*(_decode_leading(piece, each) for each in patterns), piece))
+    return F.when(text.contains("&"), F.array_join(decoded, "")).otherwise(text)
 
 
-def _decode_leading_entity(piece: Column) -> Column:
-    entity = F.regexp_extract(piece, _ENTITY, 1)
+def _decode_leading(piece: Column, pattern: str) -> Column:
+    entity = F.regexp_extract(piece, pattern, 1)
     named = F.try_element_at(F.from_json(F.lit(_NAMED_ENTITIES), "map<string,string>"), entity)
     character = F.when(entity.startswith("#"), _numbered_character(piece)).when(entity != "", named)
-    return F.coalesce(F.concat(character, F.substr(piece, F.length(entity) + 2)), piece)
+    return F.concat(character, F.substr(piece, F.length(entity) + 2))
 
 
 def _numbered_character(piece: Column) -> Column:

@@ -59,6 +59,8 @@ def test_entities_decode_as_in_html(spark):
         "plain",
     ]
     assert evaluate(spark, decode_entities, texts) == list(map(html.unescape, texts))
+    texts += ["&nbsp2025", "Mar&ccedilo", "&notit;", "&copy=2"]
+    assert evaluate(spark, lambda text: decode_entities(text, in_text=True), texts) == list(map(html.unescape, texts))
 
 
 def test_urls_years_and_file_names(spark):
