@@ -1,11 +1,15 @@
 """Mend series from what the published table already holds, and tell which ones need a new report."""
 
-from pyspark.sql import DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldpace.functions.measures import valid
-from fieldpace.operators.series import MAX_WEEKLY_GAP_DAYS, in_time, readings, with_day_no
-from fieldpace.schemas import LOGICAL_KEY, SERIES
+from fieldpace.operators.groups import first_per_group
+from fieldpace.operators.series import MAX_WEEKLY_GAP_DAYS, in_time, with_day_no
+from fieldpace.schemas import LOGICAL_KEY, MEASURES, PUBLISHED_COLUMNS, SERIES
+from fieldpace.storage import stage
 
 # One crop and activity in one state, through all its seasons.
 _ACROSS_SEASONS = ["publisher_id", "crop", "activity", "state"]
@@ -46,6 +50,13 @@ def with_standard_season(published: DataFrame, within_days: int = 28) -> DataFra
     )
 
 
+def _rejoined(published: DataFrame) -> DataFrame:
+    """The rows under their standard season labels. Of two that then share a key, the one that had the label stays."""
+    labelled = with_standard_season(published).withColumnRenamed("crop_season", "printed_season")
+    labelled = labelled.withColumn("crop_season", F.coalesce("standard_season", "printed_season"))
+    return first_per_group(labelled, LOGICAL_KEY, [F.col("basis") != "unchanged", "printed_season"])
+
+
 def odd_season_labels(published: DataFrame) -> DataFrame:
     """The rows that an odd season label cuts off from their series, with the label that would rejoin them."""
     labelled = with_standard_season(published)
@@ -56,9 +67,10 @@ def recovered_readings(published: DataFrame) -> DataFrame:
     """Readings that a series lacks but the next report prints as its previous week.
 
     `reason` is `missing_report` for the last week of a hole, and `unusable_value` for a report whose
-    own figure is absent or out of range. Nothing is added before a series' first report.
+    own figure is absent or out of range. Nothing is added before a series' first report. Odd season
+    labels are mended first, or a week that is published under one would count as missing.
     """
-    rows = with_day_no(published).select(
+    rows = with_day_no(_rejoined(published)).select(
         *SERIES,
         F.col("report_date").alias("printed_on"),
         valid("prev_week_pct").alias("recovered_pct"),
@@ -80,15 +92,67 @@ def recovered_readings(published: DataFrame) -> DataFrame:
 def dropped_series(published: DataFrame, finished_at: float = 0.9) -> DataFrame:
     """The series that stopped short of `finished_at` while their publisher went on reporting.
 
-    Odd season labels are mended first, or each would look like a series that ended at once.
+    Odd season labels are mended first, or each would look like a series that ended at once. A report counts
+    even if its figure is unusable.
     """
-    labelled = with_standard_season(published).withColumn("crop_season", F.coalesce("standard_season", "crop_season"))
-    ends = (
-        readings(labelled)
-        .groupBy(*SERIES)
-        .agg(F.max("report_date").alias("last_date"), F.max("progress_pct").alias("reached_pct"))
-    )
+    reached = F.max(valid("progress_pct")).alias("reached_pct")
+    ends = _rejoined(published).groupBy(*SERIES).agg(F.max("report_date").alias("last_date"), reached)
     latest = published.groupBy("publisher_id").agg(F.max("report_date").alias("publisher_date"))
     silent_days = F.datediff("publisher_date", "last_date").alias("silent_days")
     unfinished = ends.where(F.col("reached_pct") < finished_at).join(latest, "publisher_id")
     return unfinished.select(*ends.columns, silent_days).where(F.col("silent_days") > MAX_WEEKLY_GAP_DAYS)
+
+
+class Repaired(NamedTuple):
+    """A repaired table, and one row that counts what was done."""
+
+    table: DataFrame
+    counts: DataFrame
+
+
+def repair_table(published: DataFrame, within_days: int = 28) -> Repaired:
+    """An analysis-ready copy of the table, with each row's `old_season` and whether its value was `recovered`.
+
+    An odd season label becomes that of the nearest report with a standard one; ties go to the earlier date, then
+    the least label. Of rows that then share a key, the one that had the label stays, else the least old label.
+    Measures outside 0 to 1 are removed. The previous week that a report prints fills in the report four to ten
+    days before it, and after a longer hole becomes a row of its own. All steps share one shuffle.
+    """
+    label, day, old = F.col("crop_season"), F.col("day_no"), F.col("old_season")
+    is_standard, nearby = label.rlike(_STANDARD_SEASON), Window.partitionBy(*_ACROSS_SEASONS).orderBy("day_no")
+
+    def nearest(sign: int) -> Column:
+        frame = nearby.rangeBetween(*sorted((0, sign * within_days)))
+        found = F.min(F.when(is_standard, F.struct((sign * day).alias("day"), label))).over(frame)
+        away = F.coalesce(found["day"] - sign * day, F.lit(within_days + 1))
+        return F.struct(away.alias("away"), F.lit(sign).alias("side"), found["crop_season"].alias("label"))
+
+    rows = with_day_no(published).withColumn("mended", F.when(~is_standard, F.least(nearest(-1), nearest(1))["label"]))
+    rows = rows.withColumns(
+        {
+            "old_season": F.when(F.col("mended").isNotNull(), label),
+            "crop_season": F.coalesce("mended", label),
+            "removed": sum((F.col(name).isNotNull() & valid(name).isNull()).cast("int") for name in MEASURES),
+            **{name: valid(name) for name in MEASURES},
+        }
+    )
+    rows = first_per_group(rows.withColumn("rivals", F.count("*").over(Window.partitionBy(*LOGICAL_KEY))), LOGICAL_KEY, [old])
+    next_in = F.lead(day).over(in_time()) - day
+    is_next_week = F.abs(next_in - 7) <= MAX_WEEKLY_GAP_DAYS - 7
+    printed = F.when(is_next_week & F.col("progress_pct").isNull(), F.lead("prev_week_pct").over(in_time()))
+    follows_hole = (day - F.lag(day).over(in_time()) > MAX_WEEKLY_GAP_DAYS) & F.col("prev_week_pct").isNotNull()
+    rows = stage(rows.withColumns({"filling": printed, "adds_row": follows_hole}))
+
+    filled = {"progress_pct": F.coalesce("progress_pct", "filling"), "recovered": F.col("filling").isNotNull()}
+    added = dict.fromkeys([*MEASURES, "old_season"], F.lit(None))
+    added |= {name: F.date_sub(name, 7) for name in ("report_date", "week_start", "week_end")}
+    added |= {"progress_pct": F.col("prev_week_pct"), "recovered": F.lit(True)}
+    table = rows.withColumns(filled).unionByName(rows.where("adds_row").withColumns(added))
+    counts = rows.agg(
+        F.count(old).alias("rows_relabelled"),
+        F.zeroifnull(F.sum(F.col("rivals") - 1)).alias("rows_dropped"),
+        F.count("filling").alias("rows_filled"),
+        F.count_if("adds_row").alias("rows_added"),
+        F.zeroifnull(F.sum("removed")).alias("values_removed"),
+    )
+    return Repaired(table.select(*PUBLISHED_COLUMNS, "old_season", "recovered"), counts)

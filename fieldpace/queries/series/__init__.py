@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldpace.operators import curves, repairs, series
+from fieldpace.plans.reports import announce
+from fieldpace.sources.formats import save
 from fieldpace.sources.tables import read_table
+from fieldpace.storage import output_folder
 
 
 def _published(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +76,11 @@ def recovered_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 def dropped_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find unfinished series that vanished from reports, as happens when a label stops being recognised."""
     return repairs.dropped_series(_published(spark, data_dir))
+
+
+def repair_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write and return a copy of the table with split series joined, impossible values removed and holes filled."""
+    table, counts = repairs.repair_table(_published(spark, data_dir))
+    output_dir = output_folder(spark, output_dir)
+    announce(counts, output_dir, "repairs")
+    return save(table, output_dir, "repaired_progress")

@@ -1,8 +1,7 @@
 WITH ends AS (
-    SELECT publisher_id, crop, coalesce(standard_season, crop_season) AS crop_season, activity, state,
-           max(report_date) AS last_date, max(progress_pct) AS reached_pct
-    FROM {readings}
-    LEFT JOIN {season_label_repairs} USING (publisher_id, report_date, crop, crop_season, activity, state)
+    SELECT publisher_id, crop, crop_season, activity, state, max(report_date) AS last_date,
+           max(progress_pct) FILTER (progress_pct BETWEEN 0 AND 1) AS reached_pct
+    FROM {rejoined_series}
     GROUP BY 1, 2, 3, 4, 5
 )
 SELECT *, ((SELECT max(report_date) FROM published_progress p WHERE p.publisher_id = ends.publisher_id)

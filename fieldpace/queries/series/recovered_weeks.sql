@@ -4,8 +4,8 @@ FROM (
     SELECT publisher_id, crop, crop_season, activity, state, later.report_date AS printed_on, later.prev_week_pct,
            max(earlier.report_date) AS date_before, min(later.report_date - earlier.report_date) AS gap,
            last(earlier.progress_pct ORDER BY earlier.report_date) AS value_before
-    FROM published_progress later
-    JOIN published_progress earlier USING (publisher_id, crop, crop_season, activity, state)
+    FROM {rejoined_series} later
+    JOIN {rejoined_series} earlier USING (publisher_id, crop, crop_season, activity, state)
     WHERE earlier.report_date < later.report_date AND later.prev_week_pct BETWEEN 0 AND 1
     GROUP BY ALL
 )

@@ -82,3 +82,36 @@ def test_readings_are_recovered_from_the_next_report(published):
         (DAY + timedelta(6), "unusable_value"),
         (DAY + timedelta(28), "missing_report"),
     ]
+
+
+def test_a_week_under_an_odd_label_is_not_missing(published):
+    rows = on_days({0: 0.1, 14: 0.3, 28: 0.5}, prev_week_pct=0.2)
+    rows += on_days({7: 0.2}, crop_season="2025/2026") + on_days({21: None}, crop_season="atual")
+    assert tuples(repairs.recovered_readings(published(rows)), "report_date", "crop_season", "reason") == [
+        (DAY + timedelta(21), "2025/26", "unusable_value")
+    ]
+
+
+def test_a_series_that_ends_in_unusable_values_has_not_vanished(published):
+    rows = on_days({0: 0.1, 7: None, 14: 56.0, 21: None}) + on_days({0: 0.1, 7: None}, state="Acre")
+    assert tuples(repairs.dropped_series(published(rows)), "state", "reached_pct", "silent_days") == [("Acre", 0.1, 14)]
+
+
+def test_the_repaired_table(published):
+    rows = on_days({0: 56.0, 21: 0.4}, prev_week_pct=0.3) + on_days({49: 0.1}, crop_season="2026")
+    rows += on_days({10: 0.2, 21: 0.9, 35: 0.5, 77: 0.2, 78: 0.3}, crop_season="atual", prev_week_pct=0.15)
+    table, counts = repairs.repair_table(published(rows))
+    found = tuples(table, "report_date", "crop_season", "old_season", "progress_pct", "recovered")
+    assert [((day - DAY).days, *rest) for day, *rest in found] == [
+        (0, "2025/26", None, 0.15, True),
+        (10, "2025/26", "atual", 0.2, False),
+        (14, "2025/26", None, 0.3, True),
+        (21, "2025/26", None, 0.4, False),
+        (28, "2025/26", None, 0.15, True),
+        (35, "2025/26", "atual", 0.5, False),
+        (49, "2026", None, 0.1, False),
+        (70, "2026", None, 0.15, True),
+        (77, "2026", "atual", 0.2, False),
+        (78, "atual", None, 0.3, False),
+    ]
+    assert tuples(counts) == [(3, 1, 1, 3, 1)]
