@@ -4,22 +4,31 @@ import argparse
 import inspect
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fieldpace.operators.links import Site
-from fieldpace.plans import parsing, publishing, rebuilding, unpacking
+from fieldpace.plans import merging, parsing, publishing, rebuilding, unpacking
 from fieldpace.plans.reports import log
 from fieldpace.queries import listings
 from fieldpace.queries.catalog import all_queries
+from fieldpace.schemas import TABLES
 from fieldpace.session import build_session
-from fieldpace.sources.formats import output_path, save
+from fieldpace.sources.dataset import Dataset
+from fieldpace.sources.formats import read, save
 from fieldpace.streaming import updating
 from fieldpace.vocabulary import Vocabulary
 
 
+def _vocabulary(spark: SparkSession, args: argparse.Namespace) -> Vocabulary:
+    return Vocabulary.read(spark, args.vocabulary) if args.vocabulary else Vocabulary.builtin(spark)
+
+
 def _parse_options(spark: SparkSession, args: argparse.Namespace) -> dict:
-    vocabulary = Vocabulary.read(spark, args.vocabulary) if args.vocabulary else None
-    return {"vocabulary": vocabulary, "on_unknown_crop": args.on_unknown_crop}
+    return {"vocabulary": _vocabulary(spark, args), "on_unknown_crop": args.on_unknown_crop}
+
+
+def _records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read(spark, args.records, TABLES["parsed_records"], "parquet")
 
 
 def _site(args: argparse.Namespace) -> Site:
@@ -28,7 +37,8 @@ def _site(args: argparse.Namespace) -> Site:
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the table from landed archives and workbooks."""
-    rebuilding.rebuild(spark, args.raw, args.output, years=args.years, force=args.force, **_parse_options(spark, args))
+    choices = {"years": args.years, "force": args.force, "land_members": args.land_members}
+    rebuilding.rebuild(spark, args.raw, args.output, **choices, **_parse_options(spark, args))
 
 
 def reparse(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -37,8 +47,20 @@ def reparse(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def update(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the workbooks that landed since the last update."""
-    updating.update(spark, args.raw, args.output, **_parse_options(spark, args))
+    """Merge the workbooks and archives that landed since the last backfill or update."""
+    updating.update(spark, args.raw, args.output, force=args.force, **_parse_options(spark, args))
+
+
+def merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the valid parsed records whose keys the table lacks."""
+    merging.merge_records(None, _records(spark, args), _vocabulary(spark, args).crop_labels, args.output)
+    publishing.publish(Dataset(spark, args.output))
+
+
+def correct(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Put the most recently loaded record of each key into the table."""
+    merging.apply_corrections(None, _records(spark, args), args.output)
+    publishing.publish(Dataset(spark, args.output))
 
 
 def parse(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -53,7 +75,10 @@ def unpack(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the published table in the given formats."""
-    publishing.export(spark, args.source or output_path(args.output, publishing.TABLE_NAME), args.output, args.formats)
+    if args.source:
+        publishing.export(spark, args.source, args.output, args.formats)
+    else:
+        publishing.export_dataset(spark, args.output, args.formats)
 
 
 def discover(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -79,16 +104,17 @@ def _argument_parser() -> argparse.ArgumentParser:
     parser.add_argument("-q", "--quiet", action="store_true", help="log only warnings and errors")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     commands = {}
-    for job in (backfill, reparse, update, parse, unpack, export, discover, plan, query):
+    for job in (backfill, reparse, update, merge, correct, parse, unpack, export, discover, plan, query):
         commands[job] = subparsers.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         commands[job].set_defaults(job=job)
         commands[job].add_argument("--output", required=True, help="folder for results and reports")
     for job in (backfill, reparse, update, parse, unpack):
         commands[job].add_argument("--raw", required=True, help="landed files: a folder, a file or a .parquet table")
+    for job in (merge, correct):
+        commands[job].add_argument("--records", required=True, help="a Parquet table of parsed records")
+    for job in (backfill, reparse, update, merge, parse):
+        commands[job].add_argument("--vocabulary", help="folder with lookup tables to replace the built-in ones")
     for job in (backfill, reparse, update, parse):
-        commands[job].add_argument(
-            "--vocabulary", help="folder with lookup tables to use in place of the built-in ones"
-        )
         commands[job].add_argument("--on-unknown-crop", choices=("carry", "skip"), default="carry")
     for job in (discover, plan, query):
         commands[job].add_argument("--tables", required=True, help="folder of <table>.parquet inputs")
@@ -99,6 +125,8 @@ def _argument_parser() -> argparse.ArgumentParser:
     commands[plan].add_argument("--force", action="store_true", help="plan files that have landed, too")
     commands[backfill].add_argument("--years", type=rebuilding.parse_years, help="comma-separated; all if left out")
     commands[backfill].add_argument("--force", action="store_true", help="unpack archives of years that have workbooks")
+    commands[backfill].add_argument("--land-members", action="store_true", help="leave unpacked workbooks in RAW")
+    commands[update].add_argument("--force", action="store_true", help="read all files and archives again")
     commands[unpack].add_argument("--into", help="where the year folders go, such as RAW (default: OUTPUT/files)")
     commands[export].add_argument("--source", help="the published Parquet table; by default the one in OUTPUT")
     commands[export].add_argument("--formats", default="parquet,csv", help="comma-separated (default: %(default)s)")

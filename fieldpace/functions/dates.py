@@ -30,3 +30,8 @@ def season_year(crop_season: Column | str) -> Column:
 def days_into_year(day: Column | str, year: Column | str) -> Column:
     """Days from 1 January of `year`. Unlike a day of the year, it keeps counting past December."""
     return F.datediff(day, F.make_date(year, F.lit(1), F.lit(1)))
+
+
+def month_of(date: Column | str) -> Column:
+    """The month as text, such as `2025-11`."""
+    return F.date_format(date, "yyyy-MM")

@@ -29,6 +29,11 @@ def has_workbook_extension(path: Column | str) -> Column:
     return F.regexp_like(F.right(path, F.lit(5)), F.lit(r"(?i)\.xlsx"))
 
 
+def fills_year_folder(path: str) -> Column:
+    """Whether the path names an `.xlsx` file directly in a year folder. Such a year counts as unpacked already."""
+    return F.col(path).rlike(r"\A[0-9]{4}/[^/]*\z") & has_workbook_extension(path)
+
+
 def is_workbook(path: Column | str) -> Column:
     """Whether the path names a workbook to parse. Lock files (`~`) and hidden files (`.`) don't."""
     return has_workbook_extension(path) & ~F.left(base_name(path), F.lit(1)).isin("~", ".")

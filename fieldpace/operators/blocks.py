@@ -81,7 +81,12 @@ def interpret_rows(
     `is_data` marks the rows of a state or a total, and `is_record` those of them in a sheet that is
     wide enough to hold this week's figure. Records and all parse reports are views of this table.
     """
-    rows = fill_context(classify_rows(values, vocabulary.crop_labels), on_unknown_crop)
+    return interpret_classified(classify_rows(values, vocabulary.crop_labels), vocabulary, on_unknown_crop)
+
+
+def interpret_classified(classified: DataFrame, vocabulary: Vocabulary, on_unknown_crop: UnknownCropPolicy) -> DataFrame:
+    """`interpret_rows` for rows that are classified already."""
+    rows = fill_context(classified, on_unknown_crop)
     label = F.when(F.col("is_body"), F.col("label_b"))
     rows = rows.withColumn("is_total", F.coalesce(label.rlike(TOTAL_LABEL), F.lit(False)))
     rows = rows.withColumn("state_label", F.when(~F.col("is_total"), label))

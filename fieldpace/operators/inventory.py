@@ -4,18 +4,18 @@ from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldpace.functions.paths import (
     archive_year,
     base_name,
-    file_order,
+    fills_year_folder,
     folder_year,
-    has_workbook_extension,
     is_workbook,
     path_order,
 )
+from fieldpace.operators.duplicates import keep_first
 from fieldpace.operators.groups import first_per_group, with_group_size_and_least
 from fieldpace.operators.links import SIGHTING_ORDER
 from fieldpace.operators.ranking import number_within
@@ -36,16 +36,14 @@ def of_years(files: DataFrame, years: Iterable[int] | None) -> DataFrame:
     return files.where(reduce(or_, conditions)) if conditions else files
 
 
-def list_workbooks(files: DataFrame, years: list[int] | None = None) -> DataFrame:
-    """The workbooks among the files, or those of `years`, numbered per publisher in the order they are ingested."""
-    workbooks = of_years(files, years).where(is_workbook("path")).select(
-        *FILE,
-        base_name("path").alias("source_file"),
-        folder_year("path").alias("year"),
-        F.octet_length("content").cast("long").alias("size_bytes"),
+def list_workbooks(files: DataFrame, order: list[Column]) -> DataFrame:
+    """The workbooks among files with `content` or `size_bytes`, numbered per publisher in the given order."""
+    size = F.col("size_bytes") if "size_bytes" in files.columns else F.octet_length("content").cast("long")
+    workbooks = files.where(is_workbook("path")).select(
+        *FILE, base_name("path").alias("source_file"), folder_year("path").alias("year"), size.alias("size_bytes")
     )
     # Staged first, so that sampling for the sort doesn't read every file's bytes a second time.
-    return number_within(stage(workbooks), ["publisher_id"], file_order(years), "ingest_rank")
+    return number_within(stage(workbooks), ["publisher_id"], order, "ingest_rank")
 
 
 def identical_workbooks(files: DataFrame) -> DataFrame:
@@ -78,11 +76,8 @@ def ingest_counts(workbooks: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def filled_year_folders(files: DataFrame) -> DataFrame:
-    """The year folders that directly hold `.xlsx` files, with their number as `landed`.
-
-    Such a year counts as unpacked already.
-    """
-    direct = files.where(F.col("path").rlike(r"\A[0-9]{4}/[^/]*\z") & has_workbook_extension("path"))
+    """The year folders that directly hold `.xlsx` files, with their number as `landed`."""
+    direct = files.where(fills_year_folder("path"))
     return direct.groupBy("publisher_id", folder_year("path").alias("year")).agg(F.count("*").alias("landed"))
 
 
@@ -129,3 +124,33 @@ def plan_downloads(manifest: DataFrame, files: DataFrame, force: bool = False) -
     return planned.select(
         "publisher_id", "url", "title", "path", status.alias("status"), F.col("group_size").alias("urls_on_path")
     )
+
+
+def trace_downloads(
+    plan: DataFrame, downloads: DataFrame, files: DataFrame, quarantine: DataFrame, records: DataFrame
+) -> DataFrame:
+    """For each URL of a forced `plan_downloads`: its downloads, records and kept records, and where it got to."""
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*FILE).agg(F.count("*").alias(name))
+
+    fetched = downloads.groupBy("publisher_id", "url").agg(F.count_distinct("download_id").alias("downloads"))
+    landed = (
+        files.select(*FILE, F.lit(True).alias("has_landed"))
+        .join(quarantine.select(*FILE, "reason"), FILE, "left")
+        .join(counted(records, "records"), FILE, "left")
+        .join(counted(keep_first(records), "kept"), FILE, "left")
+    )
+    # Only owners are joined by path, so that a path that many URLs collide on is no hot key.
+    owns = F.col("status") != "collision"
+    traced = plan.where(owns).join(landed, FILE, "left").unionByName(plan.where(~owns), allowMissingColumns=True)
+    traced = traced.join(fetched, ["publisher_id", "url"], "left").fillna(0, ["downloads", "records", "kept"])
+    outcome = (
+        F.when(~owns, "collision")
+        .when(F.col("has_landed").isNull(), F.when(F.col("downloads") == 0, "not_fetched").otherwise("lost"))
+        .when(F.col("reason").isNotNull(), "unreadable")
+        .when(F.col("records") == 0, "no_records")
+        .when(F.col("kept") == 0, "superseded")
+        .otherwise("published")
+    )
+    return traced.select("publisher_id", "url", "path", "downloads", "records", "kept", outcome.alias("outcome"))

@@ -6,40 +6,40 @@ from pyspark.sql import functions as F
 from fieldpace.functions.dates import utc_date
 from fieldpace.functions.measures import in_range
 from fieldpace.functions.paths import ingest_order
-from fieldpace.operators.duplicates import keep_first
 from fieldpace.operators.groups import first_per_group
 from fieldpace.schemas import LOGICAL_KEY, MEASURES, PUBLISHED_COLUMNS
 
 
-def insert_new(published: DataFrame, records: DataFrame) -> DataFrame:
-    """The table plus the first record of each key it lacks. `action` is `kept` or `inserted`."""
-    new = keep_first(records).select(*PUBLISHED_COLUMNS).join(published, LOGICAL_KEY, "left_anti")
-    kept = published.select(*PUBLISHED_COLUMNS, F.lit("kept").alias("action"))
-    return kept.unionByName(new.withColumn("action", F.lit("inserted")))
+def latest_valid(records: DataFrame) -> DataFrame:
+    """Each key's most recently loaded record whose value is in range."""
+    newest_first = [column.desc() for column in (F.col("loaded_at"), *ingest_order())]
+    return first_per_group(records.where(in_range("progress_pct")), LOGICAL_KEY, newest_first)
 
 
-def upsert_latest(published: DataFrame, records: DataFrame) -> DataFrame:
-    """The table with each key's most recently loaded valid record put in, if its measures differ.
+def missing_rows(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """The offered rows whose keys aren't stored, with the `action` `inserted`."""
+    return offered.join(stored, LOGICAL_KEY, "left_anti").select(*PUBLISHED_COLUMNS, F.lit("inserted").alias("action"))
 
-    `action` is `kept`, `inserted` or `updated`.
-    """
-    newest_first = [column.desc() for column in (F.col("loaded_at"), *ingest_order())]
-    latest = first_per_group(records.where(in_range("progress_pct")), LOGICAL_KEY, newest_first)
+
+def corrected_rows(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """The offered rows whose keys aren't stored or whose measures differ. `action` is `inserted` or `updated`."""
+    before = F.col("before")
+    compared = offered.join(stored.select(*LOGICAL_KEY, F.array(*MEASURES).alias("before")), LOGICAL_KEY, "left")
+    action = F.when(before.isNull(), "inserted").when(before != F.array(*MEASURES), "updated")
+    return compared.select(*PUBLISHED_COLUMNS, action.alias("action")).where(F.col("action").isNotNull())
+
+
+def differences(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows to be `inserted`, `updated` or `deleted` to make `stored` equal `wanted`, but where it `is_pinned`."""
     values = F.struct(*(name for name in PUBLISHED_COLUMNS if name not in LOGICAL_KEY))
-    both = published.select(*LOGICAL_KEY, values.alias("stored")).join(
-        latest.select(*LOGICAL_KEY, values.alias("offered")), LOGICAL_KEY, "full"
-    )
-    stored, offered = F.col("stored"), F.col("offered")
-    stored_measures, offered_measures = (F.array(*(side[name] for name in MEASURES)) for side in (stored, offered))
-    action = (
-        F.when(stored.isNull(), "inserted")
-        .when(offered.isNotNull() & (stored_measures != offered_measures), "updated")
-        .otherwise("kept")
-    )
-    merged = both.withColumn("action", action).withColumn(
-        "values", F.when(F.col("action") == "kept", stored).otherwise(offered)
+    before, after = F.col("before"), F.col("after")
+    both = stored.select(*LOGICAL_KEY, "is_pinned", values.alias("before")).join(
+        wanted.select(*LOGICAL_KEY, values.alias("after")), LOGICAL_KEY, "full"
     )
-    return merged.select(*LOGICAL_KEY, "values.*", "action").select(*PUBLISHED_COLUMNS, "action")
+    action = F.when(before.isNull(), "inserted").when(after.isNull(), "deleted").otherwise("updated").alias("action")
+    changed = both.where(before.isNull() | (~F.col("is_pinned") & ~before.eqNullSafe(after)))
+    changed = changed.select(*LOGICAL_KEY, F.coalesce(after, before).alias("values"), action)
+    return changed.select(*LOGICAL_KEY, "values.*", "action").select(*PUBLISHED_COLUMNS, "action")
 
 
 def _without_repeats(loads: DataFrame, in_time: WindowSpec) -> DataFrame:

@@ -6,11 +6,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldpace.operators.groups import with_group_size_and_least
+from fieldpace.operators.groups import broadcast_if_small, with_group_size_and_least
 from fieldpace.storage import checkpoint
 
 # `monotonically_increasing_id` holds the partition above this bit and the row's index below it.
 _INDEX_BITS = 33
+# Spark pads the task number in a file's name to five digits.
+NAMED_TASKS = 100_000
+
+
+def in_file_order(rows: DataFrame, order: list[Column | str]) -> DataFrame:
+    """Sort the rows so that the files they are written to follow that order by name, too.
+
+    However many partitions the session asks for, the sort has no more tasks than names can keep in order.
+    """
+    settings = rows.sparkSession.conf
+    asked = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    if max(int(asked or 0), int(settings.get("spark.sql.shuffle.partitions"))) <= NAMED_TASKS:
+        return rows.orderBy(*order)
+    return rows.repartitionByRange(NAMED_TASKS, *order).sortWithinPartitions(*order)
 
 
 def number_rows(rows: DataFrame, order: list[Column | str], name: str = "position") -> DataFrame:
@@ -19,13 +33,13 @@ def number_rows(rows: DataFrame, order: list[Column | str], name: str = "positio
     A range sort splits even one hot key evenly. Each row's number is its index in its partition
     plus the sizes of the partitions before. Only those sizes are collected and broadcast.
     """
-    ordered = checkpoint(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    ordered = checkpoint(in_file_order(rows, order).withColumn("_id", F.monotonically_increasing_id()))
     ordered = ordered.withColumn("_partition", F.shiftright("_id", _INDEX_BITS))
     sizes = dict(sorted(ordered.groupBy("_partition").count().collect()))
     starts = accumulate(sizes.values(), initial=1)
     shifts = {partition: start - (partition << _INDEX_BITS) for partition, start in zip(sizes, starts)}
     table = pa.table({"_partition": pa.array(shifts, pa.int64()), "_shift": pa.array(shifts.values(), pa.int64())})
-    numbered = ordered.join(F.broadcast(rows.sparkSession.createDataFrame(table)), "_partition")
+    numbered = ordered.join(broadcast_if_small(rows.sparkSession.createDataFrame(table)), "_partition")
     return numbered.select((F.col("_id") + F.col("_shift")).alias(name), *rows.columns)
 
 

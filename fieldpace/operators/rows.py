@@ -4,7 +4,8 @@ Cells are shuffled once, by sheet, so a publisher of any size spreads over all t
 into rows here, and the windows and aggregates of later steps, all reuse that partitioning. A very
 long sheet is spread too, if `sections.split_long_sheets` has cut it up.
 
-`values` is always the result of `sheet_values`.
+`values` is always the result of `sheet_values`. Decoded workbooks have their rows together already, so
+`describe_whole_rows` spares them the shuffle of cells.
 """
 
 from functools import reduce
@@ -45,6 +46,10 @@ def sheet_width(declared_cols: Column) -> Column:
     return F.when(declared_cols >= MIN_DECLARED_WIDTH, declared_cols).otherwise(DEFAULT_WIDTH)
 
 
+def _is_year(cell: Column) -> Column:
+    return (cell["kind"] == "num") & cell["num"].between(*YEAR_LABELS)
+
+
 def list_sheets(cells: DataFrame) -> DataFrame:
     """One row per sheet, with the greatest width that it declares."""
     return cells.groupBy(*FILE).agg(F.max("declared_cols").alias("declared_cols"))
@@ -62,7 +67,7 @@ def sheet_values(cells: DataFrame, uniform_width: bool = False) -> DataFrame:
             "text": text_of(cell),
             "number": number_of(cell),
             "date": date_of(cell),
-            "is_year": (cell["kind"] == "num") & cell["num"].between(*YEAR_LABELS),
+            "is_year": _is_year(cell),
         }
     )
     if uniform_width:
@@ -140,6 +145,53 @@ def describe_rows(values: DataFrame) -> DataFrame:
     )
 
 
+def describe_whole_rows(rows: DataFrame) -> DataFrame:
+    """What `describe_rows` gives and records need, for rows that hold their `cells` as an array."""
+
+    def laid_out(entry: Column) -> Column:
+        cell = entry["cell"]
+        fields = {"text": non_blank(text_of(cell)), "number": number_of(cell), "date": date_of(cell)}
+        fields = {"col_idx": entry["col_idx"], **fields, "is_year": _is_year(cell)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def with_fraction(value: Column) -> Column:
+        return value.withField("fraction", F.coalesce(value["number"], parse_percentage(value["text"])))
+
+    def at(place: int, values: str, field: str) -> Column:
+        return F.array_max(F.filter(values, lambda value: value["col_idx"] == place)[field])
+
+    def mentions(fragment: str) -> Column:
+        return F.exists("texts", lambda value: (value["col_idx"] != LABEL_COLUMN) & value["text"].rlike(f"(?i){fragment}"))
+
+    rows = rows.withColumn("width", sheet_width(F.col("declared_cols")))
+    in_width = F.filter("cells", lambda entry: entry["col_idx"] <= F.col("width"))
+    rows = rows.withColumn("values", F.transform(in_width, laid_out)).withColumns(
+        {
+            "texts": F.filter("values", lambda value: value["text"].isNotNull()),
+            "figures": F.transform(F.filter("values", lambda value: value["col_idx"] > LABEL_COLUMN), with_fraction),
+        }
+    )
+    rows = rows.withColumns(
+        {
+            "first": F.array_min("texts"),
+            "unread": F.filter("figures", lambda value: value["fraction"].isNull() & (value["text"] != "-")),
+        }
+    )
+    years = F.filter("figures", lambda value: value["is_year"])["col_idx"]
+    return rows.select(
+        *SHEET_ROW,
+        "width",
+        F.col("first.text").alias("first_text"),
+        F.col("first.col_idx").alias("first_text_col"),
+        at(LABEL_COLUMN, "texts", "text").alias("label_b"),
+        reduce(and_, map(mentions, AVERAGE_FRAGMENTS)).alias("announces_average"),
+        (F.size(F.array_distinct(years)) > 1).alias("has_year_labels"),
+        F.array_max(F.filter("figures", lambda value: value["date"].isNotNull()))["date"].alias("last_date"),
+        *(at(place, "figures", "fraction").alias(measure) for measure, place in MEASURE_COLUMNS.items()),
+        F.array(*(at(place, "unread", "text") for place in VALUE_COLUMNS)).alias("unreadable"),
+    )
+
+
 def _with_crop_heading(rows: DataFrame) -> DataFrame:
     """Split `Soja - Safra 2025/26` into `crop_label` and `crop_season`; both null on other rows."""
     text = F.col("first_text")
@@ -157,8 +209,13 @@ def crop_headings(values: DataFrame, crop_labels: DataFrame) -> DataFrame:
 
 def classify_rows(values: DataFrame, crop_labels: DataFrame) -> DataFrame:
     """`describe_rows` with each row's `row_class`, and the crop, season or activity that it names."""
+    return classify_described(describe_rows(values), crop_labels)
+
+
+def classify_described(described: DataFrame, crop_labels: DataFrame) -> DataFrame:
+    """`classify_rows` for rows that are described already."""
     label = F.col("label_b")
-    rows = with_crop(_with_crop_heading(describe_rows(values)), crop_labels).withColumns(
+    rows = with_crop(_with_crop_heading(described), crop_labels).withColumns(
         {"activity": activity_of(label), "is_table_heading": label.rlike(TABLE_HEADING)}
     )
     return rows.withColumn(

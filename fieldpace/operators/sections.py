@@ -1,6 +1,6 @@
 """Cut very long sheets, such as digests of many weeks, into sections that are worked on independently."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldpace.operators.groups import broadcast_if_small
@@ -31,14 +31,25 @@ def split_long_sheets(
         spans = candidates.drop("declared_cols").join(broadcast_if_small(long_sheets), FILE).withColumn("section", span)
         headings = crop_headings(sheet_values(spans, uniform_width=True), crop_labels)
         candidates = headings.where(F.col("crop").isNotNull())
-    cuts = stage(
-        candidates.groupBy(*FILE, span)
-        .agg(F.min(row).alias("cut"))
-        .groupBy(*FILE)
-        .agg(F.collect_list("cut").alias("cuts"))
-        .join(long_sheets.withColumnRenamed("declared_cols", "sheet_cols"), FILE)
-    )
-    cuts_above = F.array_size(F.filter("cuts", lambda cut: cut <= row))
+    cuts = stage(_cuts(candidates, span).join(long_sheets.withColumnRenamed("declared_cols", "sheet_cols"), FILE))
     # Every section has to declare the width of its whole sheet.
-    sectioned = {"section": F.zeroifnull(cuts_above), "declared_cols": F.coalesce("sheet_cols", "declared_cols")}
-    return cells.join(broadcast_if_small(cuts), FILE, "left").withColumns(sectioned).drop("cuts", "sheet_cols")
+    width = F.coalesce("sheet_cols", "declared_cols")
+    return _with_section(cells, cuts).withColumn("declared_cols", width).drop("sheet_cols")
+
+
+def split_at_crops(classified: DataFrame, rows_per_section: int = ROWS_PER_SECTION) -> DataFrame:
+    """Add the `section` of `split_long_sheets` to classified rows."""
+    row = F.col("row_idx")
+    headings = classified.where((row >= rows_per_section) & (F.col("row_class") == "crop"))
+    return _with_section(classified, stage(_cuts(headings, F.floor(row / rows_per_section))))
+
+
+def _cuts(candidates: DataFrame, span: Column) -> DataFrame:
+    """Each sheet's `cuts`: the first candidate row of every span."""
+    firsts = candidates.groupBy(*FILE, span).agg(F.min("row_idx").alias("cut"))
+    return firsts.groupBy(*FILE).agg(F.collect_list("cut").alias("cuts"))
+
+
+def _with_section(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    cuts_above = F.array_size(F.filter("cuts", lambda cut: cut <= F.col("row_idx")))
+    return rows.join(broadcast_if_small(cuts), FILE, "left").withColumn("section", F.zeroifnull(cuts_above)).drop("cuts")

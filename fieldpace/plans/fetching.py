@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldpace.concurrency import run_together
-from fieldpace.operators.inventory import plan_downloads
-from fieldpace.operators.ledgers import ENTRY_KEY, ledger_entries, malformed_ledgers, merge_downloads
+from fieldpace.operators.inventory import plan_downloads, trace_downloads
+from fieldpace.operators.ledgers import ENTRY_KEY, latest_entries, ledger_entries, malformed_ledgers, merge_downloads
 from fieldpace.operators.links import Site
 from fieldpace.operators.listings import MANIFEST_COLUMNS, crawl_report, discovered_reports
+from fieldpace.plans.parsing import parse_workbooks
 from fieldpace.plans.reports import report_writers, reports_folder
 from fieldpace.schemas import LEDGER
 from fieldpace.sources.formats import save
 from fieldpace.sources.stored import StoredTable
+from fieldpace.storage import stage
+from fieldpace.vocabulary import Vocabulary
 
 
 def write_manifest(pages: DataFrame, output_dir: str, site: Site = Site()) -> DataFrame:
@@ -33,6 +36,21 @@ def write_fetch_list(
     return plan
 
 
+def trace_reports(
+    pages: DataFrame, downloads: DataFrame, files: DataFrame, vocabulary: Vocabulary, site: Site = Site()
+) -> DataFrame:
+    """Follow every discovered URL through download, landing, parsing and the removal of duplicates.
+
+    Its `outcome` is `collision`, `not_fetched`, `lost`, `unreadable`, `no_records`, `superseded` or `published`.
+    """
+    plan, parsed = run_together(
+        pages.sparkSession,
+        lambda: stage(plan_downloads(discovered_reports(pages, site), files, force=True)),
+        lambda: parse_workbooks(files, vocabulary),
+    )
+    return trace_downloads(plan, downloads, files, parsed.reports["quarantine"], parsed.records)
+
+
 def flatten_ledgers(ledger_files: DataFrame, output_dir: str) -> DataFrame:
     """Write nested ledgers as `ledger_entries.json`, a line per URL, and the report `malformed_ledgers`."""
     entries, _ = run_together(
@@ -46,13 +64,14 @@ def flatten_ledgers(ledger_files: DataFrame, output_dir: str) -> DataFrame:
 def update_ledger(ledger_files: DataFrame, downloads: DataFrame, output_dir: str) -> DataFrame:
     """Merge finished downloads into the ledger kept as JSON lines in `<output>/ledger`.
 
-    Nested ledgers supply the URLs that aren't stored there yet. The old ledger stays in force until
-    the new one is complete.
+    An entry of the nested ledgers counts if it is later than the one stored there. The old ledger stays
+    in force until the new one is complete.
     """
     spark = downloads.sparkSession
     ledger = StoredTable(spark, f"{output_dir}/ledger", f"{LEDGER}, action string", ENTRY_KEY, "json")
-    stored = ledger.read().drop("action")
-    entries = ledger_entries(ledger_files).join(stored, ENTRY_KEY, "left_anti").unionByName(stored)
+    entries = ledger_entries(ledger_files)
+    if ledger.newest() is not None:
+        entries = latest_entries(ledger.read().drop("action"), entries)
     run_together(
         spark,
         lambda: ledger.replace(merge_downloads(entries, downloads)),

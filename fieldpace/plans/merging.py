@@ -1,7 +1,7 @@
-"""Change a published table in place of rebuilding it.
+"""Bring records from elsewhere into the dataset of an output folder, in place of rebuilding it.
 
-The result is kept as a `StoredTable` in `<output>/table`. The first run starts from `published`,
-and every later one from what is stored.
+Only the rows that change are written. Where the folder has no dataset yet, it starts as `published`, if given.
+Both jobs return the whole table with each row's `action` in this run. `publishing.publish` refreshes the outputs.
 """
 
 from collections.abc import Callable
@@ -10,31 +10,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldpace.concurrency import run_together
-from fieldpace.operators.merges import insert_new, upsert_latest
+from fieldpace.operators.duplicates import keep_first
+from fieldpace.operators.merges import corrected_rows, latest_valid, missing_rows
 from fieldpace.operators.quality import with_broken_rules
 from fieldpace.plans.reports import report_writers
-from fieldpace.schemas import LOGICAL_KEY, PUBLISHED
-from fieldpace.sources.stored import StoredTable
+from fieldpace.schemas import PUBLISHED_COLUMNS
+from fieldpace.sources.dataset import Dataset, months_of
+from fieldpace.storage import Scratch
 
 
-def _revise(published: DataFrame, output_dir: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    table = StoredTable(published.sparkSession, f"{output_dir}/table", f"{PUBLISHED}, action string", LOGICAL_KEY)
-    table.replace(change(published if table.version() is None else table.read()))
-    return table.read()
-
-
-def merge_records(published: DataFrame, records: DataFrame, crop_labels: DataFrame, output_dir: str) -> DataFrame:
+def merge_records(published: DataFrame | None, records: DataFrame, crop_labels: DataFrame, output_dir: str) -> DataFrame:
     """Add the valid records whose keys are new. The others go to the report `invalid_records`."""
     checked = with_broken_rules(records, crop_labels)
     is_valid = F.col("broken_rules") == ""
     merged, _ = run_together(
-        published.sparkSession,
-        lambda: _revise(published, output_dir, lambda stored: insert_new(stored, checked.where(is_valid))),
+        records.sparkSession,
+        lambda: _revise(published, keep_first(checked.where(is_valid)), output_dir, missing_rows, "merge"),
         *report_writers({"invalid_records": checked.where(~is_valid).distinct()}, output_dir),
     )
     return merged
 
 
-def apply_corrections(published: DataFrame, records: DataFrame, output_dir: str) -> DataFrame:
+def apply_corrections(published: DataFrame | None, records: DataFrame, output_dir: str) -> DataFrame:
     """Put in the most recently loaded record of each key, where it is new or its measures differ."""
-    return _revise(published, output_dir, lambda stored: upsert_latest(stored, records))
+    return _revise(published, latest_valid(records), output_dir, corrected_rows, "correction")
+
+
+def _revise(
+    published: DataFrame | None,
+    offered: DataFrame,
+    output_dir: str,
+    changes: Callable[[DataFrame, DataFrame], DataFrame],
+    command: str,
+) -> DataFrame:
+    dataset = Dataset(offered.sparkSession, output_dir)
+
+    def start() -> int | None:
+        if published is not None and dataset.versions.newest() is None:
+            origin = {"changed_by": F.lit("import"), "action": F.lit("inserted")}
+            dataset.replace(table=published.select(*PUBLISHED_COLUMNS).withColumns(origin))
+        return dataset.versions.newest()
+
+    with Scratch(dataset.spark) as scratch:
+        before, batch = run_together(dataset.spark, start, lambda: scratch.stage(offered.select(*PUBLISHED_COLUMNS)))
+        stored = dataset.rows_for(batch, months_of(batch))
+        dataset.change(table=changes(stored, batch).withColumn("changed_by", F.lit(command)))
+    return dataset.actions_since(before)

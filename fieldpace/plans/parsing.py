@@ -6,39 +6,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpace.concurrency import run_together
-from fieldpace.operators.blocks import UnknownCropPolicy, findings_of, interpret_rows, records_of, reportable
+from fieldpace.operators.blocks import UnknownCropPolicy, findings_of, interpret_classified, records_of, reportable
 from fieldpace.operators.inventory import ingest_counts
-from fieldpace.operators.rows import sheet_values
-from fieldpace.plans.reports import log, report_writers
-from fieldpace.sources.archives import unpack_archives
+from fieldpace.operators.rows import classify_described, describe_whole_rows
+from fieldpace.operators.sections import ROWS_PER_SECTION, split_at_crops
+from fieldpace.plans.reports import report_writers
+from fieldpace.sources.archives import list_archives
 from fieldpace.sources.trees import landed_files
-from fieldpace.sources.workbooks import decode_workbooks, typed_cells, unreadable_files
-from fieldpace.storage import stage
+from fieldpace.sources.workbooks import ROWS_PER_PIECE, decode_workbooks, file_verdicts, typed_rows, unreadable_files
+from fieldpace.storage import Scratch
 from fieldpace.vocabulary import Vocabulary
 
 
 class Parsed(NamedTuple):
-    """The records of some workbooks, how many there are, and the parse's reports by name."""
+    """The records of some workbooks, the `file_verdicts` of all of these, and the parse's reports by name."""
 
     records: DataFrame
-    record_count: int
+    workbooks: DataFrame
     reports: dict[str, DataFrame]
 
 
-def parse_workbooks(files: DataFrame, vocabulary: Vocabulary, on_unknown_crop: UnknownCropPolicy = "carry") -> Parsed:
+def parse_workbooks(
+    files: DataFrame, vocabulary: Vocabulary, on_unknown_crop: UnknownCropPolicy = "carry", scratch: Scratch | None = None
+) -> Parsed:
     """Parse the workbooks among `files`. Both costly steps are staged, so each runs once for all results."""
-    decoded = stage(decode_workbooks(files))
-    values = sheet_values(typed_cells(decoded), uniform_width=True)
-    rows = stage(reportable(interpret_rows(values, vocabulary, on_unknown_crop)))
-    records = records_of(rows)
-    record_count = records.count()
-    log.info("Parsed %d records.", record_count)
+    scratch = scratch or Scratch(files.sparkSession)
+    decoded = scratch.stage(decode_workbooks(files))
+    rows = scratch.stage(reportable(interpret_decoded(decoded, vocabulary, on_unknown_crop)))
+    records, workbooks = records_of(rows), file_verdicts(decoded.where(F.col("piece") == 0), "workbook")
     reports = {
         "quarantine": unreadable_files(decoded, "workbook"),
         "rejected_rows": findings_of(rows),
-        "ingest_counts": ingest_counts(decoded.where(F.col("piece") == 0), records),
+        "ingest_counts": ingest_counts(workbooks, records),
     }
-    return Parsed(records, record_count, reports)
+    return Parsed(records, workbooks, reports)
+
+
+def interpret_decoded(
+    decoded: DataFrame,
+    vocabulary: Vocabulary,
+    on_unknown_crop: UnknownCropPolicy = "carry",
+    rows_per_section: int = ROWS_PER_SECTION,
+) -> DataFrame:
+    """`blocks.interpret_rows` for staged, decoded workbooks. Only described rows are shuffled, never cells."""
+    rows = classify_described(describe_whole_rows(typed_rows(decoded)), vocabulary.crop_labels)
+    if not decoded.where(F.col("piece") >= rows_per_section // ROWS_PER_PIECE).isEmpty():
+        rows = split_at_crops(rows, rows_per_section)
+    return interpret_classified(rows, vocabulary, on_unknown_crop)
 
 
 def parse_reports(
@@ -59,6 +73,6 @@ def parse_reports(
 
 
 def check_files(files: DataFrame) -> DataFrame:
-    """The workbooks and yearly archives that can't be read, with the reason."""
-    bad_workbooks = unreadable_files(decode_workbooks(files), "workbook")
-    return bad_workbooks.union(unreadable_files(unpack_archives(files), "archive"))
+    """The workbooks and yearly archives that can't be read, with the reason. Only verdicts leave the tasks."""
+    bad_workbooks = unreadable_files(decode_workbooks(files, with_values=False), "workbook")
+    return bad_workbooks.union(unreadable_files(list_archives(files), "archive"))

@@ -8,36 +8,69 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpace.concurrency import run_together
+from fieldpace.functions.dates import month_of
+from fieldpace.operators.ranking import in_file_order
 from fieldpace.operators.summaries import coverage_summary, dataset_summary
 from fieldpace.plans.reports import log, report_writers
 from fieldpace.schemas import OUTPUT_ORDER, PUBLISHED, PUBLISHED_COLUMNS
-from fieldpace.sources.formats import output_path, save
-from fieldpace.storage import canonical, checkpoint, exists
+from fieldpace.sources.dataset import Dataset, months_of
+from fieldpace.sources.formats import no_rows, output_path, read, save, writer
+from fieldpace.storage import canonical, exists, touch
 
 TABLE_NAME = "progress"
 FORMATS = ("parquet", "csv")
 
 
-def empty_table(spark: SparkSession) -> DataFrame:
-    """A progress table with all its columns and no rows."""
-    return spark.createDataFrame([], PUBLISHED).limit(0)
+def publish(dataset: Dataset) -> DataFrame:
+    """Bring `progress.parquet`, `progress.csv` and the reports `summary`, `coverage` and `quarantine` up to date.
 
+    The outputs have a folder per month, and their files, read in name order, follow the output order. Only the
+    months that changed are written again. A marker inside each output names the version that it holds, so an
+    output that something else replaced is written whole. Returns the table as written.
+    """
+    spark, versions = dataset.spark, dataset.versions.live()
+    if not versions:
+        return no_rows(spark, PUBLISHED)
+    outputs = {file_format: output_path(dataset.output_dir, TABLE_NAME, file_format) for file_format in FORMATS}
 
-def publish(records: DataFrame, output_dir: str) -> DataFrame:
-    """Replace `progress.parquet`, `progress.csv` and the reports `summary` and `coverage`.
+    def mark_published() -> None:
+        for path in outputs.values():
+            touch(spark, f"{path}/_holds-{dataset.versions.live()[-1].name}")
 
-    The table is sorted once for both formats; their files, read in name order, follow the output
-    order. Returns the table as written.
-    """
-    table = checkpoint(records.select(*PUBLISHED_COLUMNS).orderBy(*OUTPUT_ORDER))
-    copies = [partial(save, table, output_dir, TABLE_NAME, file_format) for file_format in FORMATS]
-    reports = report_writers({"summary": dataset_summary(table), "coverage": coverage_summary(table)}, output_dir)
-    written, *_, coverage = run_together(table.sparkSession, *copies, *reports)
+    held = [i for i, v in enumerate(versions) if all(exists(spark, f"{path}/_holds-{v.name}") for path in outputs.values())]
+    if len(versions) - 1 not in held:
+        _write_outputs(dataset, outputs, dataset.months_changed(versions[held[-1] + 1 :]) if held else None)
+        mark_published()
+    if dataset.compact():
+        mark_published()
+    return read(spark, outputs["parquet"], PUBLISHED, "parquet").select(*PUBLISHED_COLUMNS)
+
+
+def _write_outputs(dataset: Dataset, outputs: dict[str, str], months: list[str] | None) -> None:
+    """Replace the given months, or else everything."""
+    rows = dataset.read(months=months).select(*PUBLISHED_COLUMNS)
+    ordered = in_file_order(rows.withColumn("month", month_of("report_date")), ["month", *OUTPUT_ORDER])
+    # Spark writes nothing for a month without rows, which would leave its old files, or an output without a schema.
+    if months is None:
+        emptied = ["none"] if rows.isEmpty() else []
+    else:
+        emptied = set(months).difference(months_of(rows))
+
+    def write(file_format: str, path: str) -> None:
+        scope = "static" if months is None else "dynamic"
+        writer(ordered, file_format).option("partitionOverwriteMode", scope).save(path, None, "overwrite", "month")
+        for month in emptied:
+            writer(rows.limit(0), file_format).save(f"{path}/month={month}", mode="overwrite")
+
+    table = dataset.read()
+    quarantine = dataset.read("opened").where(F.col("reason").isNotNull()).drop("origin")
+    reports = {"quarantine": quarantine, "summary": dataset_summary(table), "coverage": coverage_summary(table)}
+    copies = (partial(write, *output) for output in outputs.items())
+    *_, coverage = run_together(dataset.spark, *copies, *report_writers(reports, dataset.output_dir))
     if log.isEnabledFor(logging.INFO):
         overall = coverage.groupBy("crop", "activity").agg(F.sum("records"), F.min("min_date"), F.max("max_date"))
         for line in sorted(overall.collect()):
             log.info("Published %s %s: %d records from %s to %s.", *line)
-    return written
 
 
 def parse_formats(formats: str | Iterable[str]) -> list[str]:
@@ -73,3 +106,13 @@ def export(
         else:
             actions[file_format] = partial(save, table, output_dir, TABLE_NAME, file_format)
     return dict(zip(actions, run_together(spark, *actions.values())))
+
+
+def export_dataset(spark: SparkSession, output_dir: str, formats: str | Iterable[str] = FORMATS) -> dict[str, DataFrame]:
+    """Like `export`, for the table that the commands share in `output_dir`, with its merges and corrections."""
+    dataset = Dataset(spark, output_dir)
+    if dataset.versions.newest() is None:
+        return export(spark, output_path(output_dir, TABLE_NAME), output_dir, formats)
+    publish(dataset)
+    paths = {file_format: output_path(output_dir, TABLE_NAME, file_format) for file_format in parse_formats(formats)}
+    return {name: read(spark, path, PUBLISHED, name).select(*PUBLISHED_COLUMNS) for name, path in paths.items()}

@@ -1,20 +1,26 @@
-"""Rebuild the published table from landed files. The landed files themselves are never changed."""
+"""Rebuild the published table from landed files."""
 
 import logging
 from collections.abc import Iterable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldpace.concurrency import run_together
+from fieldpace.functions.paths import has_workbook_extension
 from fieldpace.operators.blocks import UnknownCropPolicy
 from fieldpace.operators.duplicates import duplicate_counts, keep_first
 from fieldpace.operators.inventory import of_years
 from fieldpace.plans.parsing import parse_workbooks
-from fieldpace.plans.publishing import empty_table, publish
+from fieldpace.plans.publishing import publish
 from fieldpace.plans.reports import log, report_writers
-from fieldpace.plans.unpacking import gather_workbooks
-from fieldpace.sources.trees import landed_files
+from fieldpace.plans.unpacking import archives_to_open, opened_files, with_members
+from fieldpace.schemas import FILE, PUBLISHED, PUBLISHED_COLUMNS
+from fieldpace.sources.archives import extract_archives, unpack_archives
+from fieldpace.sources.dataset import Dataset
+from fieldpace.sources.formats import no_rows
+from fieldpace.sources.trees import is_single_tree, is_table, landed_files
+from fieldpace.storage import Scratch
 from fieldpace.vocabulary import Vocabulary
 
 
@@ -36,31 +42,57 @@ def rebuild(
     years: str | Iterable[int] | None = None,
     force: bool = False,
     unpack: bool = True,
+    land_members: bool = False,
     vocabulary: Vocabulary | None = None,
     on_unknown_crop: UnknownCropPolicy = "carry",
 ) -> DataFrame:
     """Parse what has landed at `raw`, remove duplicates, and replace the table in `output_dir`.
 
     `years` limits the run to those archives and year folders, ranks duplicates in that order, and
-    leaves only their records in the table. With `unpack=False` archives stay closed. A run without
-    records leaves the earlier table and its reports as they are, and explains itself in `empty_run`.
-    Every output is rewritten whole, so a stopped run is repaired by running again.
+    leaves only their records in the table. With `unpack=False` archives stay closed. With `land_members`
+    their workbooks are written into the year folders of `raw`, which is otherwise never changed.
+
+    A run without records leaves the earlier table and its reports as they are, and explains itself in
+    `empty_run`. A stopped run is repaired by running again. Later updates build on what was parsed here.
     """
-    years = parse_years(years)
-    files, bad_archives = of_years(landed_files(spark, raw), years), None
-    if unpack:
-        files, bad_archives = gather_workbooks(files, force)
-    records, record_count, reports = parse_workbooks(files, vocabulary or Vocabulary.builtin(spark), on_unknown_crop)
-    if bad_archives is not None:
-        reports["quarantine"] = reports["quarantine"].union(bad_archives)
+    if land_members and is_table(raw):
+        raise ValueError("Members can be landed only in real folders, not in a table of files.")
+    years, vocabulary = parse_years(years), vocabulary or Vocabulary.builtin(spark)
+    files = workbooks = of_years(landed_files(spark, raw), years)
+    with Scratch(spark) as scratch:
+        if not unpack:
+            archives, unpacked = files.limit(0), unpack_archives(files).limit(0)
+        elif land_members:
+            archives = archives_to_open(files, force, scratch)
+            unpacked = scratch.stage(extract_archives(archives, raw, is_single_tree(spark, raw)))
+            files = workbooks = of_years(landed_files(spark, raw), years)
+        else:
+            archives = archives_to_open(files, force, scratch)
+            unpacked = scratch.stage(unpack_archives(archives))
+            workbooks = with_members(files, unpacked, scratch, replacing=force)
+        records, parsed, reports = parse_workbooks(workbooks, vocabulary, on_unknown_crop, scratch)
+        opened = opened_files(parsed, unpacked, force or land_members)
+
+        if records.isEmpty():
+            reports["quarantine"] = opened.where(F.col("reason").isNotNull()).drop("origin")
+            run_together(spark, *report_writers(reports, f"{output_dir}/empty_run"))
+            log.warning("Found no records in %s, so nothing is published. See %s/empty_run.", raw, output_dir)
+            return no_rows(spark, PUBLISHED)
+
+        # Updates rank duplicates by path alone. Without a time, they take the files of any other order for new.
+        landing = [*FILE, F.when(F.lit(years == sorted(years)), F.col("landed_at")).alias("landed_at")]
+        landed = files.where(has_workbook_extension("path")).select(*landing).union(archives.select(*landing))
+        table = keep_first(records, years).select(*PUBLISHED_COLUMNS)
+        table = table.withColumns({"changed_by": F.lit("backfill"), "action": F.lit("inserted")})
+
+        def replace_table() -> DataFrame:
+            dataset = Dataset(spark, output_dir)
+            dataset.replace(landed=landed, opened=opened, records=records, table=table)
+            return publish(dataset)
 
-    if not record_count:
-        run_together(spark, *report_writers(reports, f"{output_dir}/empty_run"))
-        log.warning("Found no records in %s, so nothing is published. See %s/empty_run.", raw, output_dir)
-        return empty_table(spark)
-    reports["duplicates"] = duplicate_counts(records)
-    publishing = partial(publish, keep_first(records, years), output_dir)
-    table, *_ = run_together(spark, publishing, *report_writers(reports, output_dir))
-    if log.isEnabledFor(logging.INFO):
-        log.info("Dropped %d duplicate records.", record_count - table.count())
-    return table
+        del reports["quarantine"]
+        reports["duplicates"] = duplicate_counts(records)
+        written, *_ = run_together(spark, replace_table, *report_writers(reports, output_dir))
+        if log.isEnabledFor(logging.INFO):
+            log.info("Kept %d of %d parsed records; the others are duplicates.", written.count(), records.count())
+        return written

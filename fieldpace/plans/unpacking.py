@@ -1,50 +1,76 @@
-"""Bring the workbooks of yearly archives together with the loose ones, for one run or for good."""
+"""Bring the workbooks of yearly archives together with the loose ones, for one run or for good.
+
+A build skips an archive if its year folder already holds a workbook. With `force` it is unpacked
+anyway, and its members replace loose files of the same path.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpace.concurrency import run_together
-from fieldpace.functions.paths import base_name, folder_year, is_workbook
+from fieldpace.functions.paths import base_name, folder_year
 from fieldpace.operators.groups import broadcast_if_small
 from fieldpace.operators.inventory import filled_year_folders
 from fieldpace.plans.reports import report_writers
 from fieldpace.schemas import FILE
-from fieldpace.sources.archives import extract_archives, members_of, unpack_archives, yearly_archives
+from fieldpace.sources.archives import extract_archives, list_archives, members_of, yearly_archives
 from fieldpace.sources.tables import spread
-from fieldpace.sources.trees import is_single_tree, landed_files, with_content
+from fieldpace.sources.trees import is_single_tree, landed_files, openable
 from fieldpace.sources.workbooks import unreadable_files
-from fieldpace.storage import stage
+from fieldpace.storage import Scratch, stage
+
+
+def archives_to_open(files: DataFrame, force: bool, scratch: Scratch) -> DataFrame:
+    """The yearly archives that a build unpacks."""
+    archives, filled = yearly_archives(files), filled_year_folders(files)
+    return archives if force else _without_matches(archives, filled, ["publisher_id", "year"], scratch)
 
 
-def gather_workbooks(files: DataFrame, force: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Loose workbooks together with those in yearly archives, and the archives that can't be read.
+def with_members(
+    loose: DataFrame, unpacked: DataFrame, scratch: Scratch, replacing: bool, tree: DataFrame | None = None
+) -> DataFrame:
+    """Loose files together with the staged members of archives.
 
-    An archive is skipped if its year folder already holds a workbook. With `force` it is unpacked
-    anyway, and its members replace loose files of the same path.
+    Members are either `replacing` loose files of their path, or give way to those of the whole `tree`, if given.
     """
-    archives, loose = yearly_archives(files), files.where(is_workbook("path"))
-    if not force:
-        archives = _without_matches(archives, filled_year_folders(files), ["publisher_id", "year"])
-    unpacked = stage(unpack_archives(archives))
-    members = members_of(unpacked).select(*FILE, "content")
-    if force:
-        loose = _without_matches(loose, members, FILE)
-    workbooks = with_content(loose).select(*FILE, "content").union(spread(members, FILE))
-    return workbooks, unreadable_files(unpacked, "archive")
-
-
-def _without_matches(files: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    members = spread(members_of(unpacked), FILE)
+    if replacing:
+        loose = _without_matches(loose, members_of(unpacked), FILE, scratch)
+    elif tree is not None:
+        members = _without_matches(members, tree, FILE, scratch)
+    return openable(loose).union(openable(members))
+
+
+def opened_files(workbooks: DataFrame, unpacked: DataFrame, for_good: bool) -> DataFrame:
+    """The verdicts on parsed workbooks and on unreadable archives, with their `origin`.
+
+    That is `archive` for what lasts only while its archive counts, and `tree` for the rest. Members that were
+    unpacked `for_good`, by force or into their folders, count as part of the tree.
+    """
+    from_archive = F.lit("tree" if for_good else "archive").alias("origin")
+    workbooks = workbooks.join(members_of(unpacked).select(*FILE, from_archive), FILE, "left").fillna({"origin": "tree"})
+    return workbooks.unionByName(unreadable_files(unpacked, "archive").withColumn("origin", F.lit("archive")))
+
+
+def _without_matches(files: DataFrame, others: DataFrame, keys: list[str], scratch: Scratch) -> DataFrame:
     """An anti-join that works out the matches from paths alone. While those are few, no file's bytes are shuffled."""
-    matches = stage(files.select(*keys).join(others, keys, "left_semi"))
+    matches = scratch.stage(files.select(*keys).join(others, keys, "left_semi"))
     return files.join(broadcast_if_small(matches), keys, "left_anti")
 
 
+def list_sources(files: DataFrame, force: bool = False) -> DataFrame:
+    """The path and `size_bytes` of every loose file and archive member that a build would consider."""
+    archives = archives_to_open(files, force, Scratch(files.sparkSession))
+    members = stage(members_of(list_archives(archives)).select(*FILE, "size_bytes"))
+    loose = files.select(*FILE, F.octet_length("content").cast("long").alias("size_bytes"))
+    return loose.join(broadcast_if_small(members), FILE, "left_anti").union(members)
+
+
 def unpack_to_folders(spark: SparkSession, raw: str, trees_dir: str, output_dir: str) -> DataFrame:
     """Write the workbooks of all yearly archives into year folders under `trees_dir`, and list them.
 
-    The folders are laid out as `raw` is, so `trees_dir` may be `raw` itself. That lets later updates,
-    which open no archives, see those years. Writes the reports `quarantine`, `unsaved` (names too
-    long for a file) and `unpacked` (files per publisher and year).
+    The folders are laid out as `raw` is, so `trees_dir` may be `raw` itself. Writes the reports `quarantine`,
+    `renamed` (names that were too long for a file) and `unpacked` (files per publisher and year).
     """
     written = stage(extract_archives(landed_files(spark, raw), trees_dir, is_single_tree(spark, raw)))
     members = members_of(written).select(
@@ -57,7 +83,7 @@ def unpack_to_folders(spark: SparkSession, raw: str, trees_dir: str, output_dir:
     )
     reports = {
         "quarantine": unreadable_files(written, "archive"),
-        "unsaved": members_of(written).where(~F.col("is_saved")).select(*FILE, "member"),
+        "renamed": written.where(F.col("saved_as") != F.col("path")).select(*FILE, "saved_as"),
         "unpacked": members.groupBy("publisher_id", "year").agg(F.count("*").alias("files")),
     }
     run_together(spark, *report_writers(reports, output_dir))

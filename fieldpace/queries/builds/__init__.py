@@ -40,7 +40,7 @@ def reparse_landed(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def incremental_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the workbooks that landed since the last run into the published table."""
+    """Merge the workbooks and archives that landed since the last run into the published table."""
     return _on_landed_files(updating.update, spark, data_dir, output_dir)
 
 

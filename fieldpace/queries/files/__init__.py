@@ -5,14 +5,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldpace.functions.paths import is_workbook
+from fieldpace.functions.paths import file_order, folder_year
 from fieldpace.operators import inventory
-from fieldpace.operators.blocks import interpret_rows, records_of
-from fieldpace.operators.rows import sheet_values, without_figures
-from fieldpace.plans.parsing import check_files
+from fieldpace.plans.parsing import check_files, parse_workbooks
 from fieldpace.plans.rebuilding import parse_years
 from fieldpace.plans.reports import reports_folder
-from fieldpace.plans.unpacking import gather_workbooks
+from fieldpace.plans.unpacking import list_sources
 from fieldpace.schemas import FILE, SHEET_ROW
 from fieldpace.sources.formats import save
 from fieldpace.sources.tables import read_table, spread
@@ -27,18 +25,20 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each publisher's workbooks in the order that decides which duplicate record wins."""
-    return inventory.list_workbooks(_files(spark, data_dir))
+    return inventory.list_workbooks(_files(spark, data_dir), file_order())
 
 
-def scan_years(spark: SparkSession, data_dir: str, years: str | Iterable[int] = range(2026, 2018, -1)) -> DataFrame:
-    """List the loose workbooks that a backfill of `years`, by default newest first, would parse, in order."""
-    return inventory.list_workbooks(_files(spark, data_dir), parse_years(years))
+def scan_years(spark: SparkSession, data_dir: str, years: str | Iterable[int] | None = None) -> DataFrame:
+    """List the loose workbooks that a backfill of `years` would parse, in order; by default all years, newest first."""
+    files, year = _files(spark, data_dir), folder_year("path")
+    if years := parse_years(years):
+        return inventory.list_workbooks(inventory.of_years(files, years), file_order(years))
+    return inventory.list_workbooks(files.where(year.isNotNull()), [year.desc(), *file_order()])
 
 
 def union_sources(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
     """List every workbook that a full build would parse, loose or from an archive, in its order."""
-    workbooks, _ = gather_workbooks(_files(spark, data_dir), force)
-    return inventory.list_workbooks(workbooks)
+    return inventory.list_workbooks(list_sources(_files(spark, data_dir), force), file_order())
 
 
 def identical_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +61,8 @@ def quarantine_files(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count workbooks and their records per file, year folder and publisher."""
-    files = _files(spark, data_dir)
-    values = sheet_values(typed_cells(decode_workbooks(spread(files, FILE))), uniform_width=True)
-    rows = interpret_rows(without_figures(values), Vocabulary.read(spark, data_dir))
-    return inventory.ingest_counts(files.where(is_workbook("path")), records_of(rows))
+    parsed = parse_workbooks(spread(_files(spark, data_dir), FILE), Vocabulary.read(spark, data_dir))
+    return parsed.reports["ingest_counts"]
 
 
 def pending_archives(spark: SparkSession, data_dir: str, years: Iterable[int] = range(2019, 2027)) -> DataFrame:

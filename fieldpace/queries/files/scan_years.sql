@@ -1,3 +1,3 @@
 SELECT * REPLACE (row_number() OVER (PARTITION BY publisher_id ORDER BY year DESC, ingest_rank) AS ingest_rank)
 FROM {scan_workbooks}
-WHERE year BETWEEN 2019 AND 2026
+WHERE year IS NOT NULL

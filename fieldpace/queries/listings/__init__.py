@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldpace.operators import listings
 from fieldpace.operators.links import LINK, PAGE, Site, page_links, report_links
 from fieldpace.plans import fetching
+from fieldpace.schemas import FILE
 from fieldpace.sources.tables import read_table, spread
 from fieldpace.storage import output_folder
+from fieldpace.vocabulary import Vocabulary
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +58,9 @@ def pending_files(
     """Plan the weekly downloads: which reports have landed, which to fetch and which would collide."""
     files = read_table(spark, data_dir, "raw_files")
     return fetching.write_fetch_list(_pages(spark, data_dir), files, output_folder(spark, output_dir), force, site)
+
+
+def trace_reports(spark: SparkSession, data_dir: str, site: Site = Site()) -> DataFrame:
+    """Follow every listed report from its link to the published table, and say where it was lost."""
+    downloads, files = read_table(spark, data_dir, "downloads"), spread(read_table(spark, data_dir, "raw_files"), FILE)
+    return fetching.trace_reports(_pages(spark, data_dir), downloads, files, Vocabulary.read(spark, data_dir), site)

@@ -39,6 +39,7 @@ _RECORD = ", ".join(f"{name} {kind}" for name, kind in RECORD_TYPES.items())
 CELL = "struct<kind:string,text:string,num:double,date:date>"
 PUBLISHED = f"publisher_id bigint, {_RECORD}"
 LOCATED_RECORDS = f"publisher_id bigint, path string, row_idx int, {_RECORD}"
+QUARANTINE = "publisher_id bigint, path string, file_kind string, size_bytes bigint, reason string, detail string"
 LEDGER = "publisher_id bigint, url string, path string, downloaded_at timestamp"
 
 TABLES = {

@@ -1,20 +1,29 @@
-"""Unpack yearly ZIP archives into the workbooks of flat year folders."""
+"""Unpack yearly ZIP archives into the workbooks of flat year folders.
+
+A workbook's path is `<year>/<base name>`, and of members with the same base name the last wins. An
+unreadable archive gives only a row with its own path and a `reason`.
+"""
 
 import hashlib
-from collections.abc import Iterator
+import io
+from collections.abc import Callable, Iterable, Iterator
+from zipfile import ZipInfo
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldpace.functions.paths import archive_year
-from fieldpace.schemas import FILE
+from fieldpace.sources.packages import Package, Unreadable
 from fieldpace.sources.tasks import expand_files
-from fieldpace.sources.trees import save_file, with_content
-from fieldpace.sources.xlsx import Unreadable, open_zip
+from fieldpace.sources.trees import open_file, openable, save_file
 from fieldpace.storage import canonical
 
 # The longest file name, in bytes, that common file systems accept.
-MAX_NAME_BYTES = 255
+_NAME_BYTES = 255
+# The most that one Spark value can hold.
+_VALUE_BYTES = 2**31 - 1024
+# Workbooks up to this size in all are held until their archive is known to be intact. Beyond it they are read twice.
+_HELD_BYTES = 64 << 20
 
 _MEMBER = "publisher_id bigint, path string, size_bytes bigint, reason string, detail string, member string"
 
@@ -24,53 +33,82 @@ def yearly_archives(files: DataFrame) -> DataFrame:
     return files.withColumn("year", archive_year("path")).where(F.col("year").isNotNull())
 
 
-def unpack_archives(files: DataFrame) -> DataFrame:
-    """One row per workbook in the yearly archives, at the path `<year>/<base name>`.
+def list_archives(files: DataFrame) -> DataFrame:
+    """The names and sizes of the workbooks in the yearly archives. No member's bytes leave the task."""
 
-    Of members with the same base name the last wins. An unreadable archive gives only a row with
-    its own path and a `reason`.
-    """
-    return expand_files(_archive_contents(files), _unpack, f"{_MEMBER}, content binary")
+    def names(_: int, archive: Package, workbooks: dict[str, ZipInfo]) -> Iterable[dict]:
+        archive.verify()
+        return [{}] * len(workbooks)
 
+    return _expand_archives(files, names, _MEMBER)
 
-def extract_archives(files: DataFrame, trees_dir: str, single_tree: bool = False) -> DataFrame:
-    """Like `unpack_archives`, but computing the rows saves each workbook, and they hold only its `sha256`.
 
-    Files go to `<trees_dir>/publisher_id=<n>/<path>`, or to `<trees_dir>/<path>` for a single tree.
-    `is_saved` is false for a name that is too long to be a file's.
+def unpack_archives(files: DataFrame) -> DataFrame:
+    """The workbooks in the yearly archives, with their `content`.
+
+    One that no Spark value can hold has the reason `too_large` instead. `extract_archives` can land it.
     """
-    root = canonical(files.sparkSession, trees_dir)
 
-    def extract(publisher_id: int, archive_path: str, archive: bytes) -> Iterator[tuple]:
-        for _, path, *about, content in _unpack(publisher_id, archive_path, archive):
-            is_saved = content is not None and len(path.partition("/")[2].encode()) <= MAX_NAME_BYTES
-            if is_saved:
-                save_file(root if single_tree else f"{root}/publisher_id={publisher_id}", path, content)
-            yield publisher_id, path, *about, None if content is None else hashlib.sha256(content).hexdigest(), is_saved
+    def contents(_: int, archive: Package, workbooks: dict[str, ZipInfo]) -> Iterable[dict]:
+        too_large = {"reason": "too_large", "detail": "unpack the archive into its year folder"}
+        found = ({"content": archive.read(m)} if m.file_size <= _VALUE_BYTES else too_large for m in workbooks.values())
+        if sum(member.file_size for member in workbooks.values()) <= _HELD_BYTES:
+            found = list(found)
+        archive.verify()
+        return found
 
-    return expand_files(_archive_contents(files), extract, f"{_MEMBER}, sha256 string, is_saved boolean")
+    return _expand_archives(files, contents, f"{_MEMBER}, content binary")
 
 
-def _archive_contents(files: DataFrame) -> DataFrame:
-    return with_content(yearly_archives(files)).select(*FILE, "content")
+def extract_archives(files: DataFrame, trees_dir: str, single_tree: bool = False) -> DataFrame:
+    """Like `list_archives`, but computing the rows saves each workbook, and they hold its `sha256` and `saved_as`.
+
+    Files go to `<trees_dir>/publisher_id=<n>/<saved_as>`, or to `<trees_dir>/<saved_as>` for a single tree.
+    That is the workbook's path, unless its name is too long to be a file's.
+    """
+    root = canonical(files.sparkSession, trees_dir)
 
+    def save(publisher_id: int, archive: Package, workbooks: dict[str, ZipInfo]) -> Iterator[dict]:
+        archive.verify()
+        tree = root if single_tree else f"{root}/publisher_id={publisher_id}"
+        for path, member in workbooks.items():
+            saved_as = _savable(path)
+            yield {"sha256": save_file(tree, saved_as, archive.chunks(member)), "saved_as": saved_as}
 
-def _unpack(publisher_id: int, path: str, content: bytes) -> Iterator[tuple]:
-    try:
-        archive = open_zip(content)
-    except Unreadable as problem:
-        yield publisher_id, path, len(content), *problem.args, None, None
-        return
-    winners = {
-        member.filename.rpartition("/")[2]: member
-        for member in archive.infolist()
-        if member.filename.lower().endswith(".xlsx") and not member.filename.startswith("__MACOSX")
-    }
-    for name, member in winners.items():
-        workbook = archive.read(member)
-        yield publisher_id, f"{path.removesuffix('.zip')}/{name}", len(workbook), None, None, member.filename, workbook
+    return _expand_archives(files, save, f"{_MEMBER}, sha256 string, saved_as string")
 
 
 def members_of(unpacked: DataFrame) -> DataFrame:
-    """The workbooks among the rows of `unpack_archives`."""
+    """The workbooks among the rows of `list_archives`, `unpack_archives` or `extract_archives`."""
     return unpacked.where(F.col("reason").isNull()).drop("reason", "detail")
+
+
+def _expand_archives(files: DataFrame, describe: Callable[..., Iterable[dict]], schema: str) -> DataFrame:
+    """`describe` gives more columns for each workbook, and must have verified the archive before the first."""
+
+    def expand(publisher_id: int, path: str, content: bytes | None, tree: str | None) -> Iterator[dict]:
+        file = {"publisher_id": publisher_id, "path": path}
+        try:
+            with open_file(path, content, tree) as source:
+                file["size_bytes"] = source.seek(0, io.SEEK_END)
+                archive = Package(source)
+                workbooks = {
+                    f"{path.removesuffix('.zip')}/{member.filename.rpartition('/')[2]}": member
+                    for member in archive.members
+                    if member.filename.lower().endswith(".xlsx") and not member.filename.startswith("__MACOSX")
+                }
+                for more, (place, member) in zip(describe(publisher_id, archive, workbooks), workbooks.items()):
+                    yield file | {"path": place, "size_bytes": member.file_size, "member": member.filename} | more
+        except Unreadable as problem:
+            yield file | dict(zip(("reason", "detail"), problem.args))
+
+    return expand_files(openable(yearly_archives(files)), expand, schema)
+
+
+def _savable(path: str) -> str:
+    """The path, or a stable stand-in that keeps the start and the extension of an overlong name."""
+    folder, _, name = path.partition("/")
+    if len(name.encode()) <= _NAME_BYTES:
+        return path
+    start = name.encode()[:200].decode(errors="ignore")
+    return f"{folder}/{start}-{hashlib.sha256(name.encode()).hexdigest()[:32]}{name[-len('.xlsx') :]}"

@@ -1,6 +1,7 @@
 """Write and read tables as Parquet, CSV or JSON lines, so that every value comes back as it was."""
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -31,6 +32,11 @@ def read(spark: SparkSession, path: str | list[str], schema: StructType | str, f
     return rows.fillna("") if file_format == "csv" else rows
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that Spark knows to be empty, so that it leaves it out of plans."""
+    return spark.range(1).select(F.inline(F.array(F.from_json(F.lit(None).cast("string"), schema)))).limit(0)
+
+
 def output_path(output_dir: str, name: str, file_format: str = "parquet") -> str:
     """Where a job's output of that name lies."""
     return f"{output_dir}/{name}.{file_format}"

@@ -1,4 +1,4 @@
-"""A keyed table on plain files that can be updated safely.
+"""Keyed tables on plain files that can be updated safely.
 
 Plain Parquet has neither MERGE nor atomic replacement. Each update therefore goes into a folder of
 its own, which counts only once a marker names it. Nothing is overwritten or deleted, so a job that
@@ -6,6 +6,8 @@ stops at any point leaves the table as it was. One job may write to a table at a
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,79 +15,102 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldpace.operators.groups import first_per_group
+from fieldpace.operators.groups import broadcast_if_small, first_per_group
 from fieldpace.sources import formats
 from fieldpace.storage import list_names, touch
 
-_FULL, _CHANGES = "full", "changes"
+# A version starts afresh, sums up all earlier ones, or holds only what changed.
+FULL, COMPACTED, CHANGES = "full", "compacted", "changes"
+MAX_CHANGES = 16
 
 
-class _Version(NamedTuple):
+class Version(NamedTuple):
+    """One committed folder."""
+
     number: int
     kind: str
     name: str
 
 
 @dataclass(frozen=True)
-class StoredTable:
+class VersionLog:
+    """The versions in a folder."""
+
+    spark: SparkSession
+    folder: str
+
+    def history(self) -> list[Version]:
+        """All versions, oldest first."""
+        names = list_names(self.spark, f"{self.folder}/_committed")
+        return [Version(int(name.split("-")[0]), name.split("-")[1], name) for name in names]
+
+    def live(self) -> list[Version]:
+        """The newest complete version and the changes since."""
+        history = self.history()
+        return history[max((i for i, version in enumerate(history) if version.kind != CHANGES), default=0) :]
+
+    def newest(self) -> int | None:
+        """The number of the newest version, or None while there is none."""
+        return max((version.number for version in self.history()), default=None)
+
+    def next_number(self) -> int:
+        """The number after the newest."""
+        newest = self.newest()
+        return 0 if newest is None else newest + 1
+
+    @contextmanager
+    def adding(self, number: int, kind: str) -> Iterator[str]:
+        """The path for a new version, which is committed if the block ends without an error."""
+        name = f"{number:012d}-{kind}-{uuid.uuid4().hex[:12]}"
+        yield f"{self.folder}/{name}"
+        touch(self.spark, f"{self.folder}/_committed/{name}")
+
+
+@dataclass(frozen=True)
+class StoredTable(VersionLog):
     """A table with one row per `key`: the newest full copy, overlaid with the changes since.
 
     An upsert writes only its changes. After `max_changes` of them the next writes a full copy,
     which bounds what readers have to merge.
     """
 
-    spark: SparkSession
-    folder: str
     schema: StructType | str
     key: list[str]
     file_format: str = "parquet"
-    max_changes: int = 16
-
-    def version(self) -> int | None:
-        """The number of the newest version, or None while nothing is stored."""
-        versions = self._live_versions()
-        return versions[-1].number if versions else None
+    max_changes: int = MAX_CHANGES
 
     def read(self) -> DataFrame:
-        """The table's current rows. Filters on key columns are pushed down to the files."""
-        paths = [f"{self.folder}/{version.name}" for version in self._live_versions()]
+        """The table's current rows. While the changes are few, the full copy isn't shuffled."""
+        paths = [f"{self.folder}/{version.name}" for version in self.live()]
         if not paths:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = formats.read(self.spark, paths, self.schema, self.file_format)
+            return formats.no_rows(self.spark, self.schema)
+        rows = formats.read(self.spark, paths[0], self.schema, self.file_format)
         if len(paths) == 1:
             return rows
-        located = rows.withColumn("stored_in", F.col("_metadata.file_path"))
-        return first_per_group(located, self.key, [F.desc("stored_in")]).drop("stored_in")
+        changes = formats.read(self.spark, paths[1:], self.schema, self.file_format)
+        located = changes.withColumn("stored_in", F.col("_metadata.file_path"))
+        latest = first_per_group(located, self.key, [F.desc("stored_in")]).drop("stored_in")
+        same_key = [rows[name].eqNullSafe(changes[name]) for name in self.key]
+        return rows.join(broadcast_if_small(changes), same_key, "left_anti").unionByName(latest)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be computed from `read()`."""
-        newest = self.version()
-        self._commit(rows, 0 if newest is None else newest + 1, _FULL)
+        self._commit(rows, self.next_number(), FULL)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or replace one row per key, as version `batch_id`. A replayed batch changes nothing."""
-        versions = self._live_versions()
+        versions = self.live()
         if not versions:
-            self._commit(changes, batch_id, _FULL)
+            self._commit(changes, batch_id, FULL)
         elif batch_id <= versions[-1].number:
             # A stateful stream saves its state only when the batch is consumed.
             changes.write.format("noop").mode("append").save()
         elif len(versions) <= self.max_changes:
-            self._commit(changes, batch_id, _CHANGES)
+            self._commit(changes, batch_id, CHANGES)
         else:
             both = self.read().withColumn("is_new", F.lit(False)).unionByName(changes.withColumn("is_new", F.lit(True)))
-            self._commit(first_per_group(both, self.key, [F.desc("is_new")]).drop("is_new"), batch_id, _FULL)
+            self._commit(first_per_group(both, self.key, [F.desc("is_new")]).drop("is_new"), batch_id, COMPACTED)
 
     def _commit(self, rows: DataFrame, number: int, kind: str) -> None:
-        name = f"{number:012d}-{kind}-{uuid.uuid4().hex[:12]}"
-        formats.writer(rows, self.file_format).save(f"{self.folder}/{name}")
-        touch(self.spark, f"{self.folder}/_committed/{name}")
-
-    def _live_versions(self) -> list[_Version]:
-        live = []
-        for name in list_names(self.spark, f"{self.folder}/_committed"):
-            number, kind, _ = name.split("-")
-            if kind == _FULL:
-                live.clear()
-            live.append(_Version(int(number), kind, name))
-        return live
+        with self.adding(number, kind) as path:
+            formats.writer(rows, self.file_format).save(path)

@@ -11,7 +11,7 @@ _BATCH_ROWS = 128
 _BATCH_BYTES = 32 << 20
 
 
-def expand_files(files: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+def expand_files(files: DataFrame, expand: Callable[..., Iterable[tuple | dict]], schema: str) -> DataFrame:
     """All rows that `expand` yields when called with the columns of each row of `files`.
 
     Results are handed back in small batches as they are made, because a file can unpack to far
@@ -26,7 +26,8 @@ def expand_files(files: DataFrame, expand: Callable[..., Iterable[tuple]], schem
             for values in zip(*batch.columns):
                 for row in expand(*(value.as_py() for value in values)):
                     pending.append(row)
-                    pending_bytes += sum(len(value) for value in row if isinstance(value, bytes))
+                    fields = row.values() if isinstance(row, dict) else row
+                    pending_bytes += sum(len(value) for value in fields if isinstance(value, bytes))
                     if len(pending) >= _BATCH_ROWS or pending_bytes >= _BATCH_BYTES:
                         yield pa.RecordBatch.from_struct_array(pa.array(pending, row_type))
                         pending, pending_bytes = [], 0

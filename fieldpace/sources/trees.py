@@ -5,11 +5,14 @@ which matter here. Folders are therefore listed, read and written inside tasks,
 systems (local and mounted paths, S3, GCS and HDFS).
 """
 
+import hashlib
+import io
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -17,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpace.schemas import FILE, TABLES
+from fieldpace.sources.packages import ReadInterrupted, Unreadable
 from fieldpace.sources.tables import spread
 from fieldpace.sources.tasks import expand_files
-from fieldpace.storage import canonical, stage
+from fieldpace.storage import canonical, stage, warn_if_machine_local
 
 # The publisher of a tree that has no `publisher_id=<n>` folders.
 SOLE_PUBLISHER = 1
@@ -27,6 +31,9 @@ FILES_PER_TASK = 5_000
 
 _PUBLISHER_FOLDER = re.compile(r"publisher_id=(-?[0-9]+)")
 _ENTRIES = "publisher_id bigint, tree string, path string, is_folder boolean, modified_micros bigint"
+_LASTING_ERRORS = (FileNotFoundError, PermissionError, IsADirectoryError, NotADirectoryError)
+# Lasting errors that Arrow reports only in words.
+_REFUSAL = re.compile("ACCESS_DENIED|PERMISSION_DENIED|is a directory")
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
@@ -60,10 +67,11 @@ def landed_files(spark: SparkSession, location: str) -> DataFrame:
     """One row per landed file, with `publisher_id`, `path` and `landed_at`.
 
     `location` is a `.parquet` table shaped like `raw_files`, a folder of `publisher_id=<n>` trees,
-    a single tree or a single file. Filter the rows first, then get their bytes from `with_content`.
+    a single tree or a single file. Filter the rows first, then pass their `openable` columns to tasks.
     """
     if is_table(location):
         return spread(spark.read.schema(TABLES["raw_files"]).parquet(str(location)), FILE)
+    warn_if_machine_local(spark, location)
     entries = spark.createDataFrame(_top_entries(canonical(spark, location)))
     tasks = spark.sparkContext.defaultParallelism
     # Year folders are dealt out again before they are walked, so a large publisher isn't one task.
@@ -111,28 +119,58 @@ def _list(entry: _Entry, recursive: bool) -> Iterator[_Entry]:
             yield entry._replace(path=path, is_folder=not info.is_file, modified_micros=(info.mtime_ns or 0) // 1000)
 
 
-def with_content(files: DataFrame) -> DataFrame:
-    """The files with their bytes as `content`. Files in real folders are opened only here."""
-    if "content" in files.columns:
-        return files
+def openable(files: DataFrame) -> DataFrame:
+    """`publisher_id` and the arguments of `open_file`: `path`, and either `content` or `tree`."""
+    sources = {"content": "binary", "tree": "string"}
+    missing = {name: F.lit(None).cast(kind) for name, kind in sources.items() if name not in files.columns}
+    return files.withColumns(missing).select(*FILE, *sources)
 
-    def load(publisher_id: int, path: str, landed_micros: int, tree: str) -> Iterator[tuple]:
-        file_system, base = _connect(tree)
-        with file_system.open_input_file(f"{base}/{path}") as source:
-            yield publisher_id, path, landed_micros, source.readall()
 
-    return expand_files(files.select(*FILE, F.unix_micros("landed_at"), "tree"), load, TABLES["raw_files"])
+class _StoredFile:
+    """A file whose read errors can't be mistaken for damage to its content."""
 
+    def __init__(self, source: pa.NativeFile):
+        self._source, self.seek, self.tell, self.seekable = source, source.seek, source.tell, source.seekable
 
-def save_file(tree: str, path: str, content: bytes) -> None:
-    """Write one file of a tree from inside a task.
+    def read(self, size: int | None = None) -> bytes:
+        try:
+            return self._source.read(size)
+        except OSError as error:
+            raise ReadInterrupted(repr(error)) from error
+
+
+@contextmanager
+def open_file(path: str, content: bytes | None, tree: str | None) -> Iterator[BinaryIO]:
+    """A landed file for random access, from inside a task.
+
+    One that has vanished or may not be read is `Unreadable`. Other errors may pass, and fail the task for a retry.
+    """
+    if tree is None:
+        yield io.BytesIO(content)
+        return
+    file_system, base = _connect(tree)
+    try:
+        source = file_system.open_input_file(f"{base}/{path}")
+    except OSError as error:
+        if not isinstance(error, _LASTING_ERRORS) and not _REFUSAL.search(str(error)):
+            raise
+        raise Unreadable("cannot_open", repr(error)) from error
+    with source:
+        yield _StoredFile(source)
+
+
+def save_file(tree: str, path: str, chunks: Iterable[bytes]) -> str:
+    """Write one file of a tree from inside a task, and return its SHA-256.
 
     It appears under its name only when complete, so retried tasks and reruns are harmless.
     """
     file_system, base = _connect(tree)
     folder = posixpath.dirname(f"{base}/{path}")
-    unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
+    unfinished, digest = f"{folder}/.{uuid.uuid4().hex}.part", hashlib.sha256()
     file_system.create_dir(folder)
     with file_system.open_output_stream(unfinished, compression=None) as sink:
-        sink.write(content)
+        for chunk in chunks:
+            sink.write(chunk)
+            digest.update(chunk)
     file_system.move(unfinished, f"{base}/{path}")
+    return digest.hexdigest()

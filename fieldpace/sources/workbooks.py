@@ -1,22 +1,25 @@
 """Decode a table of workbooks into typed cells, setting aside the files that can't be read."""
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import count, islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldpace.functions.paths import is_workbook
-from fieldpace.schemas import FILE
+from fieldpace.schemas import FILE, SHEET_ROW
+from fieldpace.sources.packages import Unreadable
 from fieldpace.sources.tasks import expand_files
-from fieldpace.sources.trees import with_content
-from fieldpace.sources.xlsx import Unreadable, read_active_sheet
+from fieldpace.sources.trees import open_file, openable
+from fieldpace.sources.xlsx import read_active_sheet
 
-VALUES_PER_PIECE = 1_000
+ROWS_PER_PIECE = 250
 
 _DECODED = (
     "publisher_id bigint, path string, size_bytes bigint, reason string, detail string, piece int, "
     "declared_cols int, from_1904 boolean, "
-    "stored array<struct<row_idx:int,col_idx:int,stored_as:string,text:string,num:double>>"
+    "rows array<struct<row_idx:int,stored:array<struct<col_idx:int,stored_as:string,text:string,num:double>>>>"
 )
 # Day numbers in the 1900 date system, which counts a 29 February 1900 that never was.
 _PHANTOM_LEAP_DAY = 60
@@ -24,52 +27,70 @@ _START_OF_1904 = 1_462
 _START_OF_YEAR_10000 = 2_958_466
 
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
-    """The stored values of each workbook's active sheet, in pieces numbered from 0.
+def decode_workbooks(files: DataFrame, with_values: bool = True) -> DataFrame:
+    """The rows of each workbook's active sheet with their stored values, in pieces numbered from 0.
 
-    Every workbook has a piece 0. That of an unreadable one has a `reason` and no values.
+    Every workbook has a piece 0. That of an unreadable one has a `reason` and no rows.
     """
-    workbooks = with_content(files.where(is_workbook("path")))
-    return expand_files(workbooks.select(*FILE, "content"), _decode, _DECODED)
+    return expand_files(openable(files.where(is_workbook("path"))), partial(_decode, with_values), _DECODED)
 
 
-def _decode(publisher_id: int, path: str, content: bytes) -> Iterator[tuple]:
+def _decode(with_values: bool, publisher_id: int, path: str, content: bytes | None, tree: str | None) -> Iterator[tuple]:
     try:
-        declared_cols, from_1904, values = read_active_sheet(content)
+        with open_file(path, content, tree) as source:
+            content = source.read()
+        declared_cols, from_1904, rows = read_active_sheet(content)
     except Unreadable as problem:
-        yield publisher_id, path, len(content), *problem.args, 0, None, None, []
+        yield publisher_id, path, None if content is None else len(content), *problem.args, 0, None, None, []
         return
-    for piece, start in enumerate(range(0, max(len(values), 1), VALUES_PER_PIECE)):
-        stored = values[start : start + VALUES_PER_PIECE]
-        yield publisher_id, path, len(content), None, None, piece, declared_cols, from_1904, stored
+    rows = iter(rows if with_values else ())
+    for piece in count():
+        some = list(islice(rows, ROWS_PER_PIECE))
+        if piece and not some:
+            return
+        yield publisher_id, path, len(content), None, None, piece, declared_cols, from_1904, some
+
+
+def typed_rows(decoded: DataFrame) -> DataFrame:
+    """One row per sheet row of decoded workbooks, with its `cells` as an array of `col_idx` and `cell`."""
+    cells = F.transform("stored", lambda value: F.struct(value["col_idx"].alias("col_idx"), _cell(value).alias("cell")))
+    return _rows(decoded).select(*SHEET_ROW, "declared_cols", cells.alias("cells"))
 
 
 def typed_cells(decoded: DataFrame) -> DataFrame:
-    """Decoded workbooks in the shape of the `sheet_cells` table.
+    """Decoded workbooks in the shape of the `sheet_cells` table."""
+    values = _rows(decoded).withColumn("value", F.explode("stored"))
+    return values.select(*FILE, "declared_cols", "row_idx", "value.col_idx", _cell(F.col("value")).alias("cell"))
 
-    A number in a date format becomes a date. If it names no day, like a bare time, its kind is `other`.
-    """
-    stored_as, num = F.col("stored_as"), F.col("num")
+
+def _rows(decoded: DataFrame) -> DataFrame:
+    return decoded.select(*FILE, "declared_cols", "from_1904", F.inline("rows"))
+
+
+def _cell(value: Column) -> Column:
+    """A number in a date format becomes a date. If it names no day, like a bare time, its kind is `other`."""
+    stored_as, num = value["stored_as"], value["num"]
     serial = num + F.when(F.col("from_1904"), _START_OF_1904).when(num < _PHANTOM_LEAP_DAY, 1).otherwise(0)
     date = F.when(
         (stored_as == "serial") & (num >= 1) & (serial < _START_OF_YEAR_10000),
         F.date_add(F.lit("1899-12-30").cast("date"), serial.try_cast("int")),
-    ).when(stored_as == "iso", F.col("text").try_cast("date"))
-    cell = F.struct(
+    ).when(stored_as == "iso", value["text"].try_cast("date"))
+    return F.struct(
         F.when(stored_as.isin("str", "num", "bool"), stored_as)
         .when(date.isNotNull(), "date")
         .otherwise("other")
         .alias("kind"),
-        F.when(stored_as == "str", F.col("text")).alias("text"),
+        F.when(stored_as == "str", value["text"]).alias("text"),
         F.when(stored_as.isin("num", "bool"), num).alias("num"),
         date.alias("date"),
     )
-    values = decoded.select(*FILE, "declared_cols", "from_1904", F.inline("stored"))
-    return values.select(*FILE, "declared_cols", "row_idx", "col_idx", cell.alias("cell"))
+
+
+def file_verdicts(opened: DataFrame, file_kind: str) -> DataFrame:
+    """Decoded workbooks or unpacked archives in the shape of the quarantine. A readable file has no `reason`."""
+    return opened.select(*FILE, F.lit(file_kind).alias("file_kind"), "size_bytes", "reason", "detail")
 
 
 def unreadable_files(opened: DataFrame, file_kind: str) -> DataFrame:
     """The quarantine rows of decoded workbooks or of unpacked archives."""
-    return opened.where(F.col("reason").isNotNull()).select(
-        *FILE, F.lit(file_kind).alias("file_kind"), "size_bytes", "reason", "detail"
-    )
+    return file_verdicts(opened.where(F.col("reason").isNotNull()), file_kind)

@@ -1,18 +1,18 @@
-"""Just enough of ZIP and SpreadsheetML (ECMA-376) to list the stored values of an active sheet."""
+"""Just enough of SpreadsheetML (ECMA-376) to list the stored values of an active sheet."""
 
 import io
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from string import ascii_uppercase
-from typing import BinaryIO
 from xml.etree import ElementTree
-from zipfile import BadZipFile, ZipFile
 
-# The most that one Spark value can hold. A larger member is refused before it is inflated.
-MAX_MEMBER_BYTES = 2**31 - 1024
-# The most rows that the format allows a sheet.
-MAX_ROWS = 1_048_576
+from fieldpace.sources.packages import Package, Unreadable
+
+# A sheet with more rows is read twice instead of being held: first to check it, and then to hand its rows on.
+HELD_ROWS = 20_000
+# Row numbers are stored as 32-bit integers.
+_ROW_NUMBERS = range(1, 2**31)
 
 # The ids of the built-in date and time formats.
 _BUILTIN_DATE_FORMATS = frozenset(map(str, [*range(14, 23), *range(45, 48)]))
@@ -23,35 +23,13 @@ _LAST_COLUMN = re.compile(r"\b([A-Za-z]{1,3})\$?[0-9]*$")
 _FIRST_COLUMNS = {letter: number for number, letter in enumerate(ascii_uppercase, 1)}
 
 
-class Unreadable(Exception):
-    """A file that can't be read. Its arguments are a reason code and a description."""
-
+def read_active_sheet(content: bytes) -> tuple[int | None, bool, Iterable[tuple[int, list[tuple]]]]:
+    """The sheet's declared width, whether dates count from 1904, and its rows' numbers and stored values.
 
-def open_zip(content: bytes) -> ZipFile:
-    """Open bytes as a ZIP file, having checked that every member is intact."""
-    if not content:
-        raise Unreadable("empty", "the file has no bytes")
-    try:
-        package = ZipFile(io.BytesIO(content))
-        if any(member.file_size > MAX_MEMBER_BYTES for member in package.infolist()):
-            raise BadZipFile(f"a member unpacks to more than {MAX_MEMBER_BYTES} bytes")
-        if damaged := package.testzip():
-            raise BadZipFile(f"member {damaged!r} is damaged")
-    except MemoryError:
-        raise
-    except Exception as error:
-        # Each compression method reports damage with an exception class of its own.
-        raise Unreadable("not_zip", repr(error)) from error
-    return package
-
-
-def read_active_sheet(content: bytes) -> tuple[int | None, bool, list[tuple]]:
-    """The sheet's declared width, whether dates count from 1904, and its stored values.
-
-    A value is `(row, column, stored_as, text, number)`, stored as `str`, `bool`, `num`, `serial`
-    (a number in a date format) or `iso` (a date as ISO 8601 text).
+    A value is `(column, stored_as, text, number)`, stored as `str`, `bool`, `num`, `serial` (a number
+    in a date format) or `iso` (a date as ISO 8601 text). The whole file is checked before any row is given.
     """
-    package = open_zip(content)
+    package = Package(io.BytesIO(content))
     try:
         book_part = _related_parts(package, "")["officeDocument"]
         book = ElementTree.fromstring(package.read(book_part))
@@ -64,25 +42,27 @@ def read_active_sheet(content: bytes) -> tuple[int | None, bool, list[tuple]]:
         [sheet_id] = [value for name, value in active.items() if name.endswith("}id")]
         from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
 
-        strings = []
+        strings = {}
         if "sharedStrings" in parts:
             table = ElementTree.fromstring(package.read(parts["sharedStrings"]))
-            strings = [_joined_runs(item, ns) for item in table.findall(f"{ns}si")]
+            strings = dict(enumerate(_joined_runs(item, ns) for item in table.findall(f"{ns}si")))
         date_styles = _date_styles(package.read(parts["styles"]), ns) if "styles" in parts else set()
-        with package.open(parts[sheet_id]) as sheet:
-            declared_cols, values = _sheet_values(sheet, ns, strings, date_styles)
+        sheet = _SheetReader(package, parts[sheet_id], ns, strings, date_styles)
+        rows = sheet.checked_rows()
     except (ElementTree.ParseError, LookupError, ValueError) as error:
+        package.verify()
         raise Unreadable("bad_workbook", repr(error)) from error
-    return declared_cols, from_1904, values
+    package.verify()
+    return sheet.declared_cols, from_1904, rows
 
 
-def _related_parts(package: ZipFile, part: str) -> dict[str, str]:
+def _related_parts(package: Package, part: str) -> dict[str, str]:
     """The existing parts that `part` links to, by link id and by link type."""
     folder, name = posixpath.split(part)
     related = {}
     for link in ElementTree.fromstring(package.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
         target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
-        if target in package.NameToInfo:
+        if target in package.by_name:
             related[link.attrib["Id"]] = related[posixpath.basename(link.attrib["Type"])] = target
     return related
 
@@ -108,45 +88,70 @@ def _column_number(letters: str) -> int:
     return sum((ord(letter) - 64) * 26**place for place, letter in enumerate(reversed(letters.upper())))
 
 
-def _completed(stream: BinaryIO, *tags: str) -> Iterator[ElementTree.Element]:
+def _completed(chunks: Iterable[bytes], *tags: str) -> Iterator[ElementTree.Element]:
     """The elements with these tags, as they are read. The XML is checked to its very end."""
     parser = ElementTree.XMLPullParser()
-    while chunk := stream.read(1 << 18):
+    for chunk in chunks:
         parser.feed(chunk)
         yield from [element for _, element in parser.read_events() if element.tag in tags]
     parser.close()
     yield from [element for _, element in parser.read_events() if element.tag in tags]
 
 
-def _sheet_values(
-    sheet: BinaryIO, ns: str, strings: list[str], date_styles: set[str]
-) -> tuple[int | None, list[tuple]]:
-    row_tag, cell_tag, value_tag, inline_tag, range_tag = (ns + name for name in ("row", "c", "v", "is", "dimension"))
-    declared_cols, row, values = None, 0, []
-    for element in _completed(sheet, row_tag, range_tag):
-        if element.tag == range_tag:
-            last = _LAST_COLUMN.search(element.get("ref", ""))
-            declared_cols = last and _column_number(last[1])
-            continue
-        row, column = int(element.get("r", row + 1)), 0
-        if not 0 < row <= MAX_ROWS:
-            raise ValueError(f"no such row: {row}")
-        for cell in element.findall(cell_tag):
+class _SheetReader:
+    """The rows of one sheet. `declared_cols` is known once they have been read."""
+
+    def __init__(self, package: Package, part: str, ns: str, strings: dict[int, str], date_styles: set[str]):
+        self.package, self.member, self.ns = package, package.by_name[part], ns
+        self.strings, self.date_styles, self.declared_cols = strings, date_styles, None
+
+    def checked_rows(self) -> Iterable[tuple[int, list[tuple]]]:
+        """Each row once. Only a sheet that gives its rows out of order is held whole, however long it is."""
+        held, last, in_order = [], 0, True
+        for row in self._rows():
+            in_order, last = in_order and row[0] > last, row[0]
+            if len(held) <= HELD_ROWS:
+                held.append(row)
+        rows = held if len(held) <= HELD_ROWS else self._rows()
+        if in_order:
+            return rows
+        merged = {}
+        for number, values in rows:
+            merged.setdefault(number, []).extend(values)
+        return merged.items()
+
+    def _rows(self) -> Iterator[tuple[int, list[tuple]]]:
+        row_tag, range_tag, number = f"{self.ns}row", f"{self.ns}dimension", 0
+        for element in _completed(self.package.chunks(self.member), row_tag, range_tag):
+            if element.tag == range_tag:
+                last = _LAST_COLUMN.search(element.get("ref", ""))
+                self.declared_cols = last and _column_number(last[1])
+                continue
+            number = int(element.get("r", number + 1))
+            if number not in _ROW_NUMBERS:
+                raise ValueError(f"no such row: {number}")
+            if values := self._values(element):
+                yield number, values
+            element.clear()
+
+    def _values(self, row: ElementTree.Element) -> list[tuple]:
+        ns, column, values = self.ns, 0, []
+        value_tag = f"{ns}v"
+        for cell in row.findall(f"{ns}c"):
             letters = cell.get("r", "").rstrip("0123456789")
             column = _FIRST_COLUMNS.get(letters) or (_column_number(letters) if letters else column + 1)
             cell_type, stored = cell.get("t", "n"), cell.findtext(value_tag)
-            if cell_type == "inlineStr" and (inline := cell.find(inline_tag)) is not None:
-                values.append((row, column, "str", _joined_runs(inline, ns), None))
+            if cell_type == "inlineStr" and (inline := cell.find(f"{ns}is")) is not None:
+                values.append((column, "str", _joined_runs(inline, ns), None))
             elif not stored:
                 continue
             elif cell_type == "n":
-                stored_as = "serial" if cell.get("s", "0") in date_styles else "num"
-                values.append((row, column, stored_as, None, float(stored)))
+                stored_as = "serial" if cell.get("s", "0") in self.date_styles else "num"
+                values.append((column, stored_as, None, float(stored)))
             elif cell_type == "s":
-                values.append((row, column, "str", strings[int(stored)], None))
+                values.append((column, "str", self.strings[int(stored)], None))
             elif cell_type == "b":
-                values.append((row, column, "bool", None, float(stored in ("1", "true"))))
+                values.append((column, "bool", None, float(stored in ("1", "true"))))
             else:
-                values.append((row, column, "iso" if cell_type == "d" else "str", stored, None))
-        element.clear()
-    return declared_cols, values
+                values.append((column, "iso" if cell_type == "d" else "str", stored, None))
+        return values

@@ -1,5 +1,6 @@
 """Shared storage: the cluster's scratch folder, and path questions answered by Hadoop's file systems."""
 
+import logging
 import os
 import tempfile
 import uuid
@@ -17,6 +18,12 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def warn_if_machine_local(spark: SparkSession, path: str) -> None:
+    """On a cluster, a `file:` path works only if every machine mounts the same folder there."""
+    if str(path).startswith("file:") and not is_single_machine(spark):
+        logging.getLogger("fieldpace").warning("%s must be a folder that all executors have mounted.", path)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
@@ -27,6 +34,8 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not configured and not is_single_machine(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
+        if configured:
+            warn_if_machine_local(spark, configured)
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="fieldpace-"))
     return configured or context.getCheckpointDir()
 

@@ -1,96 +1,141 @@
-"""Keep the published table up to date by parsing only the workbooks that landed since the last run."""
+"""Keep the published table up to date, at a cost that follows the files that landed since the last run."""
 
+import hashlib
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpace.concurrency import run_together
-from fieldpace.functions.paths import ingest_order, is_workbook
+from fieldpace.functions.paths import archive_year, fills_year_folder, folder_year, has_workbook_extension
 from fieldpace.operators.blocks import UnknownCropPolicy
 from fieldpace.operators.duplicates import keep_first
-from fieldpace.operators.inventory import filled_year_folders
-from fieldpace.plans.parsing import parse_workbooks
-from fieldpace.plans.publishing import TABLE_NAME, empty_table, publish
-from fieldpace.plans.reports import log
-from fieldpace.schemas import FILE, LOCATED_RECORDS, LOGICAL_KEY, PUBLISHED, TABLES
-from fieldpace.sources.archives import yearly_archives
-from fieldpace.sources.formats import output_path, read
-from fieldpace.sources.stored import StoredTable
+from fieldpace.operators.groups import broadcast_if_small
+from fieldpace.operators.merges import differences
+from fieldpace.plans.parsing import Parsed, parse_workbooks
+from fieldpace.plans.publishing import publish
+from fieldpace.plans.unpacking import opened_files, with_members
+from fieldpace.schemas import FILE, LOGICAL_KEY, TABLES
+from fieldpace.sources.archives import unpack_archives, yearly_archives
+from fieldpace.sources.dataset import Dataset, months_of
+from fieldpace.sources.stored import FULL
 from fieldpace.sources.tables import FILES_PER_BATCH, spread, stream_parquet
-from fieldpace.sources.trees import is_table, landed_files, with_content
-from fieldpace.storage import exists, touch
+from fieldpace.sources.trees import is_table, landed_files
+from fieldpace.storage import Scratch, canonical
 from fieldpace.streaming.runner import run_available
 from fieldpace.vocabulary import Vocabulary
 
+_LANDING = [*FILE, "landed_at"]
+_YEAR = ["publisher_id", "year"]
+
 
 def update(
     spark: SparkSession,
     raw: str,
     output_dir: str,
     *,
+    force: bool = False,
     vocabulary: Vocabulary | None = None,
     on_unknown_crop: UnknownCropPolicy = "carry",
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Merge the workbooks that are new at `raw` into the table in `output_dir`, and return the table.
+    """Merge the workbooks and archives that are new at `raw` into the table in `output_dir`, and return the table.
+
+    It builds on what backfills and earlier updates parsed. A file that lands later but sorts earlier still wins, and
+    one that lands again withdraws what its old bytes gave. An archive adds its members unless its year folder held a
+    workbook by the time it landed; a later loose file replaces only the member of its path. Rows from merges and
+    corrections stay. Arrival order, batches and restarts don't change the result.
 
-    The result always equals `rebuild(..., unpack=False)`: stored rows remember where they stood, so
-    a file that lands later but sorts earlier still wins. The outputs are published again only if the
-    stored table has changed. State and each batch's parse reports are kept in `<output_dir>/update`.
-    A file that is changed in place isn't read again; that takes a rebuild.
+    A table of landed files is read as a stream, and real folders are compared with what is known by path and time.
+    With `force` every file is read again, members replace loose files, and files that are gone are withdrawn.
+    Each batch's parse reports are kept in `<output_dir>/update/reports`.
     """
-    state = f"{output_dir}/update"
-    stored = StoredTable(spark, f"{state}/records", LOCATED_RECORDS, LOGICAL_KEY)
-    vocabulary = vocabulary or Vocabulary.builtin(spark)
-
-    def merge(files: DataFrame, batch_id: int) -> None:
-        records, record_count, reports = parse_workbooks(spread(files, FILE), vocabulary, on_unknown_crop)
-        writes = [
-            partial(rows.write.parquet, f"{state}/reports/{name}/batch={batch_id}", mode="overwrite")
-            for name, rows in reports.items()
-        ]
-        if record_count:
-            writes.append(lambda: stored.upsert(_improvements(records, stored), batch_id))
-        run_together(spark, *writes)
-
-    landed = landed_files(spark, raw)
-    _warn_of_closed_archives(landed)
-    landing = str(raw) if is_table(raw) else _land_new_files(landed, f"{state}/landed.parquet")
-    arrivals = stream_parquet(spark, landing, TABLES["raw_files"], files_per_batch)
-    run_available(spark, arrivals.where(is_workbook("path")).writeStream.foreachBatch(merge), state)
-
-    if stored.version() is None:
-        return empty_table(spark)
-    table, published_marker = output_path(output_dir, TABLE_NAME), f"{state}/published/{stored.version()}"
-    if not (exists(spark, published_marker) and exists(spark, table)):
-        publish(stored.read(), output_dir)
-        touch(spark, published_marker)
-    return read(spark, table, PUBLISHED, "parquet")
-
-
-def _improvements(records: DataFrame, stored: StoredTable) -> DataFrame:
-    """The first new record of each key that isn't stored from an earlier place already."""
-    firsts = keep_first(records)
-    if stored.version() is not None:
-        # At most one value per calendar day. As a filter it spares reading the weeks that the batch doesn't touch.
-        days = ", ".join(f"DATE '{day}'" for (day,) in records.select("report_date").distinct().collect())
-        place = F.struct(*ingest_order()).cast("struct<path:string,row_idx:int>")
-        rivals = stored.read().where(f"report_date IN ({days})").select(*LOGICAL_KEY, place.alias("rival"))
-        firsts = firsts.join(rivals, LOGICAL_KEY, "left").where(F.col("rival").isNull() | (place < F.col("rival")))
-    return firsts.select(*records.columns).sortWithinPartitions("report_date")
-
-
-def _warn_of_closed_archives(landed: DataFrame) -> None:
-    closed = yearly_archives(landed).join(filled_year_folders(landed), ["publisher_id", "year"], "left_anti")
-    if archives := closed.count():
-        log.warning("%d yearly archives aren't unpacked, so their records are not in the updated table.", archives)
-
-
-def _land_new_files(landed: DataFrame, landing: str) -> str:
-    """Append the workbooks of real folders that the landing table lacks, so that they can be streamed."""
-    spark, new = landed.sparkSession, landed.where(is_workbook("path"))
-    if exists(spark, landing):
-        new = new.join(read(spark, landing, TABLES["raw_files"], "parquet"), FILE, "left_anti")
-    with_content(new).write.mode("append").parquet(landing)
-    return landing
+    dataset = Dataset(spark, output_dir)
+    parse = partial(parse_workbooks, vocabulary=vocabulary or Vocabulary.builtin(spark), on_unknown_crop=on_unknown_crop)
+    if force or not is_table(raw):
+        _absorb(dataset, landed_files(spark, raw), parse, force)
+    else:
+        arrivals = stream_parquet(spark, str(raw), TABLES["raw_files"], files_per_batch)
+        writer = arrivals.writeStream.foreachBatch(lambda files, _: _absorb(dataset, spread(files, FILE), parse, force))
+        run_available(spark, writer, _stream_folder(dataset, raw))
+    return publish(dataset)
+
+
+def _stream_folder(dataset: Dataset, raw: str) -> str:
+    """A backfill may forget files, so the stream starts over after each. Files that are still known are passed over."""
+    backfills = [version.name for version in dataset.versions.history() if version.kind == FULL]
+    identity = " ".join([canonical(dataset.spark, raw), *backfills[-1:]])
+    return f"{dataset.output_dir}/update/stream-{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
+
+
+def _absorb(dataset: Dataset, arrivals: DataFrame, parse: Callable[..., Parsed], force: bool) -> None:
+    """Add one version for the arrivals that aren't known yet. So a batch that is replayed adds none."""
+    with Scratch(dataset.spark) as scratch:
+        new = scratch.stage(_new_landings(dataset, arrivals, force))
+        if new.isEmpty():
+            return
+        tree = new.withColumn("is_new", F.lit(True))
+        if not force:
+            known = dataset.read("landed").join(broadcast_if_small(new), FILE, "left_anti")
+            tree = tree.unionByName(known.withColumn("is_new", F.lit(False)))
+        archives = scratch.stage(_judged_archives(tree, force))
+
+        def delivered(landings: DataFrame) -> DataFrame:
+            return arrivals.join(broadcast_if_small(landings), _LANDING, "left_semi")
+
+        unpacked = scratch.stage(unpack_archives(delivered(archives.where("is_new AND counts"))))
+        parsed = parse(with_members(delivered(new), unpacked, scratch, force, tree), scratch=scratch)
+        opened = opened_files(parsed.workbooks, unpacked, force)
+        withdrawn = _outdated_files(dataset, archives, force).join(opened, FILE, "left_anti")
+        opened = scratch.stage(opened.unionByName(withdrawn, allowMissingColumns=True))
+
+        reports, batch = f"{dataset.output_dir}/update/reports", dataset.versions.next_number()
+        writes = (
+            partial(rows.write.parquet, f"{reports}/{name}/batch={batch}", "overwrite")
+            for name, rows in parsed.reports.items()
+        )
+        changes, *_ = run_together(dataset.spark, partial(_table_changes, dataset, opened, parsed.records, scratch), *writes)
+        dataset.change(landed=new, opened=opened, records=parsed.records, table=changes)
+
+
+def _new_landings(dataset: Dataset, arrivals: DataFrame, force: bool) -> DataFrame:
+    """The latest landing of each workbook and archive, unless it is known."""
+    relevant = arrivals.where(has_workbook_extension("path") | archive_year("path").isNotNull())
+    latest = relevant.groupBy(*FILE).agg(F.max("landed_at").alias("landed_at"))
+    if force:
+        return latest
+    known_at = F.col("known_at")
+    # A table keeps the rows of older landings, while a real file has only its present time.
+    is_known = known_at >= F.col("landed_at") if "content" in arrivals.columns else known_at == F.col("landed_at")
+    compared = latest.join(dataset.read("landed").withColumnRenamed("landed_at", "known_at"), FILE, "left")
+    return compared.where(known_at.isNull() | ~is_known).select(*_LANDING)
+
+
+def _judged_archives(tree: DataFrame, force: bool) -> DataFrame:
+    """The tree's archives, and whether each `counts`."""
+    direct = tree.where(fills_year_folder("path")).withColumn("year", folder_year("path"))
+    filled = direct.groupBy(*_YEAR).agg(F.min("landed_at").alias("filled_at"))
+    counts = F.lit(force) | F.col("filled_at").isNull() | (F.col("filled_at") > F.col("landed_at"))
+    return yearly_archives(tree).join(filled, _YEAR, "left").withColumn("counts", counts)
+
+
+def _outdated_files(dataset: Dataset, archives: DataFrame, force: bool) -> DataFrame:
+    """What came from archives that were replaced or no longer count, or with `force` everything."""
+    opened = dataset.read("opened")
+    if not force:
+        opened = opened.where(F.col("origin") == "archive").withColumn("year", F.substring("path", 1, 4).try_cast("int"))
+        opened = opened.join(broadcast_if_small(archives.where("is_new OR NOT counts")), _YEAR, "left_semi")
+    return opened.select(*FILE)
+
+
+def _table_changes(dataset: Dataset, opened: DataFrame, records: DataFrame, scratch: Scratch) -> DataFrame:
+    """Choose the first record anew for each key that the `opened` files have now or had before."""
+    files = broadcast_if_small(opened.select(*FILE))
+    keys = records.select(*LOGICAL_KEY)
+    if not dataset.read("opened").join(files, FILE, "left_semi").isEmpty():
+        keys = scratch.stage(keys.union(dataset.read("records").join(files, FILE, "left_semi").select(*LOGICAL_KEY)))
+    months = months_of(keys)
+    rivals = dataset.rows_for(keys, months, "records").join(files, FILE, "left_anti")
+    stored = dataset.rows_for(keys, months).withColumn("is_pinned", F.col("changed_by").isin("merge", "correction"))
+    return differences(stored, keep_first(records.unionByName(rivals))).withColumn("changed_by", F.lit("update"))

@@ -34,6 +34,8 @@ def vocabulary(spark):
 @pytest.fixture(scope="session")
 def data_dir(tmp_path_factory) -> str:
     """The sample tables, shuffled and with extra nulls and repeated rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     folder = tmp_path_factory.mktemp("tables")
     roughen_tables(Path(os.environ["TEST_DATA_DIR"], "sf0.01"), folder)
     return str(folder)

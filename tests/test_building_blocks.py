@@ -10,14 +10,15 @@ from pyspark import cloudpickle
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from fieldpace.operators import analogs, components, curves, similar_sheets
+from fieldpace.operators import analogs, components, curves, groups, ranking, similar_sheets
 from fieldpace.operators.components import least_connected
 from fieldpace.operators.groups import broadcast_if_small, with_group_size_and_least
 from fieldpace.operators.ranking import number_rows, number_within
+from fieldpace.operators.union_find import connect
 from fieldpace.sources import archives, trees, workbooks
 from fieldpace.sources.formats import save
 from fieldpace.sources.stored import StoredTable
-from fieldpace.storage import shared_folder
+from fieldpace.storage import Scratch, exists, shared_folder
 from tests.support.tables import tuples
 
 
@@ -28,11 +29,12 @@ def skewed(spark, many_partitions):
     return spark.range(3000).select(F.when(number % 3 == 0, 0).otherwise(F.floor(number / 3) + 1).alias("key"), number)
 
 
-def test_rows_are_numbered_across_partitions_and_written_in_order(spark, skewed, tmp_path):
+def test_rows_are_numbered_across_partitions_and_written_in_order(spark, skewed, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranking, "NAMED_TASKS", 5)
     save(number_rows(skewed, [F.desc("id")]), tmp_path, "numbered")
     parts = sorted(tmp_path.glob("numbered.parquet/part-*"))
     rows = [(row.position, row.id) for part in parts for row in spark.read.parquet(str(part)).collect()]
-    assert len(parts) > 1
+    assert len(parts) == 5
     assert rows == list(enumerate(reversed(range(3000)), 1))
     assert number_rows(skewed.where("id < 0"), ["id"]).count() == 0
 
@@ -61,6 +63,25 @@ def test_chains_and_hubs_are_connected_across_tasks(spark):
     assert tuples(found) == expected + [(3, name, "f005") for name in names[5:]]
 
 
+def test_union_find_joins_a_long_chain_and_a_hub(spark):
+    chain = random.Random(1).sample(range(60), 60)
+    links = [*zip(chain, chain[1:]), *((200, leaf) for leaf in range(100, 200)), (300, 300)]
+    with Scratch(spark) as scratch:
+        roots = connect(spark.createDataFrame(links, "item long, other long"), scratch)
+        assert tuples(roots) == [(item, 0) for item in range(1, 60)] + [(item, 100) for item in range(101, 201)]
+        staged = roots.inputFiles()
+    assert staged and not any(exists(spark, path) for path in staged)
+
+
+def test_a_lookup_that_is_too_large_to_broadcast_still_spreads_a_hot_key(spark, skewed, monkeypatch):
+    monkeypatch.setattr(groups, "is_small", lambda _: False)
+    lookup = spark.range(500).selectExpr("id AS key", "-id AS value").hint("merge")
+    joined = groups.join_lookup(skewed.hint("merge"), lookup, ["key"], ["id"], "left")
+    rows = tuples(joined.withColumn("task", F.spark_partition_id()), "key", "value", "task")
+    assert len(rows) == 3000 and all(value == (-key if key < 500 else None) for key, value, _ in rows)
+    assert len({task for key, _, task in rows if key == 0}) == 8
+
+
 def test_a_stored_table_survives_replays_and_failed_writes(spark, tmp_path):
     schema = "key int, value string"
     table, expected = StoredTable(spark, str(tmp_path), schema, ["key"], max_changes=2), {}
@@ -87,7 +108,7 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 def test_task_helpers_load_where_the_package_is_not_installed():
-    helpers = [workbooks._decode, archives._unpack, trees._list, components._contract]
+    helpers = [workbooks._decode, archives._savable, trees._list, trees.save_file, components._contract]
     helpers += [curves._fit_logistic, curves._pool_falls, similar_sheets._band_keys, analogs._nearest]
     load = "import pickle, sys; sys.modules['fieldpace'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(helpers), check=True)

@@ -1,18 +1,17 @@
-"""Rebuilding, updating and exporting the table from real folders. All files are made up for the tests."""
+"""Rebuilding and exporting the table from real folders. All files are made up for the tests."""
 
 import csv
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from fieldpace import cli
+from fieldpace.plans import rebuilding
 from fieldpace.plans.publishing import export
 from fieldpace.plans.rebuilding import parse_years, rebuild
 from fieldpace.schemas import PUBLISHED_COLUMNS
-from fieldpace.sources.stored import StoredTable
-from fieldpace.streaming import updating
+from fieldpace.sources.trees import landed_files
 from tests.support.comparison import assert_same_rows
 from tests.support.tables import DAY, block, frame, page, record, tuples
 from tests.support.workbooks import read_tree, workbook, write_tree, zipped
@@ -53,7 +52,7 @@ def test_a_rebuild_publishes_reports_and_is_replaced_only_by_records(spark, raw,
     output, landed = tmp_path / "out", read_tree(Path(raw))
     table = rebuild(spark, raw, output)
     assert table.columns == PUBLISHED_COLUMNS
-    parts = sorted(output.glob("progress.csv/part-*"))
+    parts = sorted(output.glob("progress.csv/*/part-*"))
     lines = [row for part in parts for row in csv.DictReader(part.read_text(encoding="utf-8").splitlines())]
     assert [(row["report_date"], row["state"], row["state_code"], row["progress_pct"]) for row in lines] == [
         ("2025-10-25", "Sergipe", "SE", "0.2"),
@@ -94,48 +93,18 @@ def test_year_lists():
             parse_years(years)
 
 
-def test_updates_survive_a_stop_and_let_an_earlier_path_win(spark, tmp_path, monkeypatch):
-    output, raw = tmp_path / "out", tmp_path / "raw"
-    write_tree(raw, {"2025/m.xlsx": workbook(block({"Acre": 0.1, "Bahia": 0.1})), "2025/bad.xlsx": b"x"})
-    upsert = StoredTable.upsert
-
-    def upsert_then_stop(*arguments):
-        upsert(*arguments)
-        raise RuntimeError("stopped before the batch was marked as done")
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(StoredTable, "upsert", upsert_then_stop)
-        updating.update(spark, raw, output)
-
-    write_tree(
-        raw,
-        {"2025/a.xlsx": workbook(block({"Acre": None})), "2025/z.xlsx": workbook(block({"Bahia": 0.9, "Pará": 0.9}))},
-    )
-    expected = [("Acre", None, "a.xlsx"), ("Bahia", 0.1, "m.xlsx"), ("Pará", 0.9, "z.xlsx")]
-    assert tuples(updating.update(spark, raw, output), "state", "progress_pct", "source_file") == expected
-    parsed = spark.read.parquet(f"{output}/update/reports/ingest_counts").where("level = 'file'")
-    assert tuples(parsed, "batch", "path") == [
-        (0, "2025/bad.xlsx"),
-        (0, "2025/m.xlsx"),
-        (1, "2025/a.xlsx"),
-        (1, "2025/z.xlsx"),
+def test_files_that_cannot_be_opened_are_quarantined_and_the_rest_is_published(spark, tmp_path, monkeypatch):
+    files = {"2025/a.xlsx": workbook(block({"Acre": 0.4})), "2025/b.xlsx": b"", "2023.zip": b""}
+    listed = landed_files(spark, write_tree(tmp_path / "raw", files))
+    # As if two files had vanished after the folders were listed.
+    stale = listed.replace({"2025/b.xlsx": "2025/gone.xlsx", "2023.zip": "2022.zip"}, subset="path")
+    monkeypatch.setattr(rebuilding, "landed_files", lambda *_: stale)
+    assert tuples(rebuild(spark, tmp_path / "raw", tmp_path / "out"), "state") == [("Acre",)]
+    assert report(spark, tmp_path / "out", "quarantine", "path", "reason") == [
+        ("2022.zip", "cannot_open"),
+        ("2025/gone.xlsx", "cannot_open"),
     ]
 
-    before = published_files(output)
-    assert tuples(updating.update(spark, raw, output), "state", "progress_pct", "source_file") == expected
-    assert published_files(output) == before
-
-
-def test_an_update_warns_of_archives_until_they_are_unpacked(spark, tmp_path, caplog):
-    raw = write_tree(tmp_path / "raw", {"2023.zip": zipped({"a.xlsx": workbook(block({"Acre": 0.4}))})})
-    assert tuples(updating.update(spark, raw, tmp_path / "out")) == []
-    assert "1 yearly archives" in caplog.text
-
-    caplog.clear()
-    assert cli.main(["unpack", "--raw", raw, "--into", raw, "--output", f"{tmp_path}/out"]) == 0
-    assert tuples(updating.update(spark, raw, tmp_path / "out"), "state", "progress_pct") == [("Acre", 0.4)]
-    assert "yearly archives" not in caplog.text
-
 
 @pytest.fixture
 def awkward_table(spark, tmp_path):

@@ -1,24 +1,28 @@
 """The jobs on the sample workbooks, against a naive reader followed by the SQL for parsing."""
 
 import hashlib
-import io
-import re
-import zipfile
 from collections import Counter
-from functools import cache, partial
+from functools import partial
+from io import BytesIO
+from zipfile import is_zipfile
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from fieldpace.concurrency import run_together
-from fieldpace.queries import builds, catalog, files
-from fieldpace.schemas import LOGICAL_KEY
+from fieldpace.queries import builds, files
 from tests.support.comparison import assert_same_rows, run_sql
-from tests.support.tables import arrow_table, tuples
-from tests.support.workbooks import naive_cells
-
-cells_of = cache(naive_cells)
+from tests.support.naive_build import (
+    all_cells,
+    all_members,
+    all_records,
+    cells_of,
+    first_records,
+    is_directly_in,
+    members_of_empty_years,
+    workbooks,
+)
+from tests.support.tables import tuples
 
 
 @pytest.fixture(scope="module")
@@ -39,37 +43,7 @@ def landed(data_dir) -> dict[tuple[int, str], bytes]:
 
 @pytest.fixture(scope="module")
 def members(landed) -> dict[tuple[int, str], bytes]:
-    found = {}
-    for (publisher, path), content in landed.items():
-        if re.fullmatch(r"\d{4}\.zip", path) and zipfile.is_zipfile(io.BytesIO(content)):
-            archive = zipfile.ZipFile(io.BytesIO(content))
-            names = (re.fullmatch(r"(?!__MACOSX)(?:.*/)?(.*\.(?i:xlsx))", name) for name in archive.namelist())
-            found |= {(publisher, f"{path[:4]}/{name[1]}"): archive.read(name[0]) for name in names if name}
-    return found
-
-
-def workbooks(contents: dict) -> dict:
-    return {file: content for file, content in contents.items() if re.search(r"(?i)(^|/)[^~./][^/]*\.xlsx$", file[1])}
-
-
-def all_cells(contents: dict) -> pa.Table:
-    cells = [
-        cell | {"publisher_id": publisher, "path": path}
-        for (publisher, path), content in workbooks(contents).items()
-        for cell in cells_of(content) or []
-    ]
-    return arrow_table(cells, "sheet_cells")
-
-
-def all_records(contents: dict, data_dir: str) -> pa.Table:
-    return run_sql(catalog.sql("build_records"), data_dir, sheet_cells=all_cells(contents))
-
-
-def first_records(contents: dict, data_dir: str, leading_order: str = "0") -> pa.Table:
-    order = f"{leading_order}, split(path, '/'), row_idx"
-    place = f"row_number() OVER (PARTITION BY {', '.join(LOGICAL_KEY)} ORDER BY {order})"
-    statement = f"SELECT * EXCLUDE (path, row_idx) FROM records QUALIFY {place} = 1"
-    return run_sql(statement, data_dir, records=all_records(contents, data_dir))
+    return all_members(landed)
 
 
 def test_cells(results, data_dir, landed):
@@ -85,7 +59,7 @@ def test_quarantine(results, landed):
     bad += [
         (*file, "archive")
         for file, data in landed.items()
-        if file[1][4:] == ".zip" and not zipfile.is_zipfile(io.BytesIO(data))
+        if file[1][4:] == ".zip" and not is_zipfile(BytesIO(data))
     ]
     assert tuples(results[files.quarantine_files], "publisher_id", "path", "file_kind") == sorted(bad)
 
@@ -114,18 +88,24 @@ def test_counts_at_every_level(results, data_dir, landed):
     assert Counter(tuples(results[files.ingest_counts])) == Counter(expected)
 
 
-@pytest.mark.parametrize("job", [builds.reparse_landed, builds.incremental_update])
-def test_table_from_loose_workbooks(results, data_dir, landed, job):
-    assert_same_rows(results[job], first_records(landed, data_dir))
+def test_table_from_loose_workbooks(results, data_dir, landed):
+    assert_same_rows(results[builds.reparse_landed], first_records(landed, data_dir))
+
+
+def test_the_update_adds_archives_that_landed_before_the_workbooks_of_their_year(results, data_dir, landed, members):
+    rows = pq.read_table(f"{data_dir}/raw_files.parquet").to_pylist()
+    times = {(row["publisher_id"], row["path"]): row["landed_at"] for row in rows}
+
+    def counts(publisher: int, year: str) -> bool:
+        rivals = (time for file, time in times.items() if file[0] == publisher and is_directly_in(year, file[1]))
+        return all(time > times[publisher, f"{year}.zip"] for time in rivals)
+
+    unpacked = {file: content for file, content in members.items() if counts(file[0], file[1][:4])}
+    assert_same_rows(results[builds.incremental_update], first_records(unpacked | landed, data_dir))
 
 
 def test_table_from_workbooks_and_the_archives_of_empty_years(results, data_dir, landed, members):
-    filled = {(publisher, path[:4]) for publisher, path in landed if re.fullmatch(r"(?i)\d{4}/[^/]*\.xlsx", path)}
-    unpacked = {
-        (publisher, path): content
-        for (publisher, path), content in members.items()
-        if (publisher, path[:4]) not in filled
-    }
+    unpacked = members_of_empty_years(landed)
     assert 0 < len(unpacked) < len(members)
     assert tuples(results[files.union_sources], "publisher_id", "path") == sorted(workbooks(landed | unpacked))
     assert_same_rows(results[builds.build_dataset], first_records(landed | unpacked, data_dir))

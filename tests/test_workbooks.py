@@ -1,17 +1,25 @@
 """Decoding workbooks, unpacking archives and reading file trees. The damaged files are made up for the tests."""
 
+import contextlib
 import hashlib
+import io
+import re
 import zipfile
 from datetime import date
 
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from fieldpace.plans.parsing import check_files, parse_workbooks
+from fieldpace.operators.blocks import records_of
+from fieldpace.plans.parsing import check_files, interpret_decoded, parse_workbooks
 from fieldpace.plans.unpacking import unpack_to_folders
-from fieldpace.sources.trees import landed_files, with_content
-from fieldpace.sources.workbooks import VALUES_PER_PIECE, decode_workbooks, typed_cells
+from fieldpace.sources import archives, trees, xlsx
+from fieldpace.sources.packages import Package, ReadInterrupted
+from fieldpace.sources.trees import landed_files, open_file, openable
+from fieldpace.sources.workbooks import ROWS_PER_PIECE, decode_workbooks, typed_cells
+from fieldpace.storage import stage
 from fieldpace.vocabulary import CROPS, STATES
 from tests.support.tables import block, frame, tuples
 from tests.support.workbooks import package, read_tree, sheet_xml, workbook, write_tree, zipped
@@ -60,8 +68,9 @@ def test_only_the_active_sheet_is_read_in_its_date_system_and_beyond_its_range(s
     assert cells == [(12, 28, 1, date(1904, 1, 2))]
 
 
-def test_a_long_sheet_is_read_whole(spark):
-    numbers = range(2 * VALUES_PER_PIECE + 1)
+def test_a_long_sheet_is_read_whole(spark, monkeypatch):
+    monkeypatch.setattr(xlsx, "HELD_ROWS", 100)
+    numbers = range(2 * ROWS_PER_PIECE + 1)
     content = workbook([[number] for number in numbers], "XFD")
     assert decoded(spark, {"a.xlsx": content}, "cell.num", "declared_cols") == [(number, 16384) for number in numbers]
 
@@ -77,6 +86,10 @@ def test_unreadable_files_are_quarantined_and_give_no_cells(spark):
         "negative tab.xlsx": (package(sheet_xml([["Acre"]]), active=-1), "bad_workbook"),
         "tail.xlsx": (package(sheet_xml([["Acre"]]) + "<open>"), "bad_workbook"),
         "string.xlsx": (package('<sheetData><row><c t="s"><v>9</v></c></row></sheetData>'), "bad_workbook"),
+        "negative.xlsx": (
+            package('<sheetData><row><c t="s"><v>-1</v></c></row></sheetData>', strings="<si><t>x</t></si>"),
+            "bad_workbook",
+        ),
         "number.xlsx": (package("<sheetData><row><c><v>x</v></c></row></sheetData>"), "bad_workbook"),
         "row.xlsx": (package('<sheetData><row r="99999999999"><c><v>1</v></c></row></sheetData>'), "bad_workbook"),
         "2020.zip": (b"", "empty"),
@@ -102,7 +115,11 @@ def test_real_folders_are_read_with_every_file(spark, tmp_path):
     write_tree(tmp_path / "publisher_id=9", {"a.xlsx": b"4"})
 
     def read(location):
-        return tuples(with_content(landed_files(spark, location)), "publisher_id", "path", "content")
+        found = []
+        for publisher_id, *file in tuples(openable(landed_files(spark, location))):
+            with open_file(*file) as source:
+                found.append((publisher_id, file[0], source.read()))
+        return found
 
     assert read(f"file://{tmp_path}/") == [*((4, *file) for file in sorted(files.items())), (9, "a.xlsx", b"4")]
     assert read(tmp_path / "publisher_id=9") == read(tmp_path / "publisher_id=9/a.xlsx") == [(1, "a.xlsx", b"4")]
@@ -126,8 +143,51 @@ def test_a_single_tree_unpacks_in_place_despite_an_impossible_name(spark, tmp_pa
     files = {"2023.zip": zipped({"a.xlsx": "a", too_long: "b"})}
     raw = write_tree(tmp_path / "raw", files)
     assert unpack_to_folders(spark, raw, raw, tmp_path).count() == 2
-    assert read_tree(tmp_path / "raw") == files | {"2023/a.xlsx": b"a"}
-    assert tuples(spark.read.parquet(f"{tmp_path}/reports/unsaved.parquet"), "member") == [(too_long,)]
+    [(path, saved_as)] = tuples(spark.read.parquet(f"{tmp_path}/reports/renamed.parquet"), "path", "saved_as")
+    assert path == f"2023/{too_long}" and saved_as.startswith("2023/éé") and saved_as.endswith(".xlsx")
+    assert read_tree(tmp_path / "raw") == files | {"2023/a.xlsx": b"a", saved_as: b"b"}
+
+
+def test_an_oversized_member_costs_no_other_its_place(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "_VALUE_BYTES", 1_000)
+    monkeypatch.setattr(archives, "_HELD_BYTES", 10)
+    large = bytes(600_000)
+    files = files_of(spark, {"2023.zip": zipped({"scan.pdf": large, "large.xlsx": large, "a.xlsx": "a"})})
+    assert tuples(archives.unpack_archives(files), "path", "reason", "content") == [
+        ("2023/a.xlsx", None, b"a"),
+        ("2023/large.xlsx", "too_large", None),
+    ]
+    assert archives.extract_archives(files, tmp_path, single_tree=True).count() == 2
+    assert read_tree(tmp_path) == {"2023/a.xlsx": b"a", "2023/large.xlsx": large}
+    assert "binary" not in dict(archives.list_archives(files).dtypes).values()
+
+
+def test_rows_may_lie_far_down_and_out_of_order(spark):
+    rows = [(1_048_577, "A"), (2, "A"), (1_048_577, "B")]
+    xml = "".join(f'<row r="{row}"><c r="{column}{row}"><v>1</v></c></row>' for row, column in rows)
+    cells = decoded(spark, {"a.xlsx": package(f"<sheetData>{xml}</sheetData>")}, "row_idx", "col_idx")
+    assert cells == [(2, 1), (1_048_577, 1), (1_048_577, 2)]
+
+
+def test_a_failing_read_is_not_taken_for_a_damaged_file():
+    class Flaky(io.BytesIO):
+        def read(self, size=None):
+            raise OSError("connection reset")
+
+    with pytest.raises(ReadInterrupted):
+        Package(trees._StoredFile(Flaky(zipped({"a.xlsx": "a"}))))
+
+
+def test_a_long_workbook_is_spread_over_tasks_and_no_cell_is_shuffled(spark, vocabulary, many_partitions):
+    figures = [number / 1_000 for number in range(400)]
+    content = workbook([row for figure in figures for row in block({"Acre": figure})])
+    rows = interpret_decoded(stage(decode_workbooks(files_of(spark, {"a.xlsx": content}))), vocabulary, "carry", 253)
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    [shuffled] = re.findall(r"^\(\d+\) Exchange\nInput .*", plan.getvalue(), re.MULTILINE)
+    assert "label_b" in shuffled and not re.search("cell|col_idx|stored", shuffled)
+    assert [figure for _, figure in tuples(records_of(rows), "row_idx", "progress_pct")] == figures
+    assert len(set(tuples(rows.where("is_record").withColumn("task", F.spark_partition_id()), "task"))) > 3
 
 
 @settings(max_examples=2, deadline=None, database=None, phases=[Phase.generate])
