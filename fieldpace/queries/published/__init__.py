@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldpace.operators import consensus, quality, summaries
+from fieldpace.operators import consensus, quality, summaries, weights
 from fieldpace.operators.ranking import number_rows
 from fieldpace.schemas import OUTPUT_ORDER
 from fieldpace.sources.formats import save
@@ -34,6 +34,11 @@ def total_vs_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.totals_against_states(_published(spark, data_dir))
 
 
+def implied_state_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each state's share of a crop from the printed totals, to tell how much its delay matters."""
+    return weights.implied_state_weights(_published(spark, data_dir))
+
+
 def publisher_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine all publishers' figures for one state and day into a median with its range."""
     return consensus.topic_consensus(_published(spark, data_dir))
