@@ -155,12 +155,13 @@ def _area_under_roc(predictions: DataFrame, happened: Column, risk: Column) -> D
     """The exact chance that a case that happened has a greater risk than one that didn't. Ties count half."""
 
     def wins(ranking: WindowSpec) -> Column:
-        return F.col("hits") * (F.sum("misses").over(ranking) - F.col("misses") / 2)
+        return F.col("hits") * (F.sum("misses").over(ranking) - F.col("misses")).cast("double")
 
     risks = predictions.groupBy(risk.alias("risk"), F.floor(risk * _RISK_STEPS).alias("step")).agg(
         F.count_if(happened).alias("hits"), F.count_if(~happened).alias("misses")
     )
-    within_steps = risks.withColumn("wins", wins(Window.partitionBy("step").orderBy("risk")))
+    ties = F.col("hits") * (F.col("misses") / 2)
+    within_steps = risks.withColumn("wins", ties + wins(Window.partitionBy("step").orderBy("risk")))
     steps = within_steps.groupBy("step").agg(*(F.sum(name).alias(name) for name in ("hits", "misses", "wins")))
     return steps.withColumn("wins", F.col("wins") + wins(Window.orderBy("step"))).agg(
         F.zeroifnull(F.sum("hits") + F.sum("misses")).alias("scored"),
