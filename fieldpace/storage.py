@@ -91,6 +91,7 @@ class Scratch:
         path = self.folder("stage")
         with freeing_shuffles(rows.sparkSession):
             rows.write.parquet(path, compression="zstd")
+        _free_broadcasts(self.spark)
         file_system, hadoop_path = _resolve(self.spark, path)
         file_system.deleteOnExit(hadoop_path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -103,6 +104,14 @@ class Scratch:
             file_system.cancelDeleteOnExit(hadoop_path)
 
 
+def _free_broadcasts(spark: SparkSession) -> None:
+    """Spark drops finished broadcasts only after a garbage collection, so a long chain of steps fills a small heap."""
+    if not spark.sparkContext._jsc.isLocal():
+        memory = spark._jvm.org.apache.spark.SparkEnv.get().memoryManager()
+        if memory.storageMemoryUsed() > memory.maxOnHeapStorageMemory() / 4:
+            spark._jvm.System.gc()
+
+
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of a write as soon as it ends, instead of at some later garbage collection.
