@@ -84,7 +84,9 @@ def interpret_rows(
     return interpret_classified(classify_rows(values, vocabulary.crop_labels), vocabulary, on_unknown_crop)
 
 
-def interpret_classified(classified: DataFrame, vocabulary: Vocabulary, on_unknown_crop: UnknownCropPolicy) -> DataFrame:
+def interpret_classified(
+    classified: DataFrame, vocabulary: Vocabulary, on_unknown_crop: UnknownCropPolicy
+) -> DataFrame:
     """`interpret_rows` for rows that are classified already."""
     rows = fill_context(classified, on_unknown_crop)
     label = F.when(F.col("is_body"), F.col("label_b"))

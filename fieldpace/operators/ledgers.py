@@ -11,7 +11,11 @@ ENTRY_KEY = ["publisher_id", "url"]
 # Entries are parsed one by one, so that an entry of the wrong shape doesn't take the others with it.
 _BODY = "downloaded map<string, string>"
 _ENTRY = "path string, timestamp string"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unparsed"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unparsed",
+}
 # Date, hours and minutes, seconds and offset, in the extended form or in the basic one without separators.
 _ISO_INSTANT = r"\A(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d):?(\d\d)(?::?(\d\d(?:[.,]\d+)?))?(Z|[+-]\d\d(?::?\d\d)?)\z"
 

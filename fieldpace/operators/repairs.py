@@ -136,7 +136,8 @@ def repair_table(published: DataFrame, within_days: int = 28) -> Repaired:
             **{name: valid(name) for name in MEASURES},
         }
     )
-    rows = first_per_group(rows.withColumn("rivals", F.count("*").over(Window.partitionBy(*LOGICAL_KEY))), LOGICAL_KEY, [old])
+    rows = rows.withColumn("rivals", F.count("*").over(Window.partitionBy(*LOGICAL_KEY)))
+    rows = first_per_group(rows, LOGICAL_KEY, [old])
     next_in = F.lead(day).over(in_time()) - day
     is_next_week = F.abs(next_in - 7) <= MAX_WEEKLY_GAP_DAYS - 7
     printed = F.when(is_next_week & F.col("progress_pct").isNull(), F.lead("prev_week_pct").over(in_time()))

@@ -8,7 +8,7 @@ long sheet is spread too, if `sections.split_long_sheets` has cut it up.
 `describe_whole_rows` spares them the shuffle of cells.
 """
 
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -147,6 +147,13 @@ def describe_rows(values: DataFrame) -> DataFrame:
 
 def describe_whole_rows(rows: DataFrame) -> DataFrame:
     """What `describe_rows` gives and records need, for rows that hold their `cells` as an array."""
+    steps = _steps_for_whole_rows()
+    return reduce(DataFrame.withColumns, steps, rows).select(*SHEET_ROW, "width", *steps[-1])
+
+
+@cache
+def _steps_for_whole_rows() -> list[dict[str, Column]]:
+    """Cached, as building these expressions takes longer than running them on a small batch."""
 
     def laid_out(entry: Column) -> Column:
         cell = entry["cell"]
@@ -161,35 +168,33 @@ def describe_whole_rows(rows: DataFrame) -> DataFrame:
         return F.array_max(F.filter(values, lambda value: value["col_idx"] == place)[field])
 
     def mentions(fragment: str) -> Column:
-        return F.exists("texts", lambda value: (value["col_idx"] != LABEL_COLUMN) & value["text"].rlike(f"(?i){fragment}"))
+        pattern = f"(?i){fragment}"
+        return F.exists("texts", lambda value: (value["col_idx"] != LABEL_COLUMN) & value["text"].rlike(pattern))
 
-    rows = rows.withColumn("width", sheet_width(F.col("declared_cols")))
     in_width = F.filter("cells", lambda entry: entry["col_idx"] <= F.col("width"))
-    rows = rows.withColumn("values", F.transform(in_width, laid_out)).withColumns(
+    years = F.filter("figures", lambda value: value["is_year"])["col_idx"]
+    return [
+        {"width": sheet_width(F.col("declared_cols"))},
+        {"values": F.transform(in_width, laid_out)},
         {
             "texts": F.filter("values", lambda value: value["text"].isNotNull()),
             "figures": F.transform(F.filter("values", lambda value: value["col_idx"] > LABEL_COLUMN), with_fraction),
-        }
-    )
-    rows = rows.withColumns(
+        },
         {
             "first": F.array_min("texts"),
             "unread": F.filter("figures", lambda value: value["fraction"].isNull() & (value["text"] != "-")),
-        }
-    )
-    years = F.filter("figures", lambda value: value["is_year"])["col_idx"]
-    return rows.select(
-        *SHEET_ROW,
-        "width",
-        F.col("first.text").alias("first_text"),
-        F.col("first.col_idx").alias("first_text_col"),
-        at(LABEL_COLUMN, "texts", "text").alias("label_b"),
-        reduce(and_, map(mentions, AVERAGE_FRAGMENTS)).alias("announces_average"),
-        (F.size(F.array_distinct(years)) > 1).alias("has_year_labels"),
-        F.array_max(F.filter("figures", lambda value: value["date"].isNotNull()))["date"].alias("last_date"),
-        *(at(place, "figures", "fraction").alias(measure) for measure, place in MEASURE_COLUMNS.items()),
-        F.array(*(at(place, "unread", "text") for place in VALUE_COLUMNS)).alias("unreadable"),
-    )
+        },
+        {
+            "first_text": F.col("first.text"),
+            "first_text_col": F.col("first.col_idx"),
+            "label_b": at(LABEL_COLUMN, "texts", "text"),
+            "announces_average": reduce(and_, map(mentions, AVERAGE_FRAGMENTS)),
+            "has_year_labels": F.size(F.array_distinct(years)) > 1,
+            "last_date": F.array_max(F.filter("figures", lambda value: value["date"].isNotNull()))["date"],
+            **{measure: at(place, "figures", "fraction") for measure, place in MEASURE_COLUMNS.items()},
+            "unreadable": F.array(*(at(place, "unread", "text") for place in VALUE_COLUMNS)),
+        },
+    ]
 
 
 def _with_crop_heading(rows: DataFrame) -> DataFrame:

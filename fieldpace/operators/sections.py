@@ -52,4 +52,5 @@ def _cuts(candidates: DataFrame, span: Column) -> DataFrame:
 
 def _with_section(rows: DataFrame, cuts: DataFrame) -> DataFrame:
     cuts_above = F.array_size(F.filter("cuts", lambda cut: cut <= F.col("row_idx")))
-    return rows.join(broadcast_if_small(cuts), FILE, "left").withColumn("section", F.zeroifnull(cuts_above)).drop("cuts")
+    joined = rows.join(broadcast_if_small(cuts), FILE, "left")
+    return joined.withColumn("section", F.zeroifnull(cuts_above)).drop("cuts")

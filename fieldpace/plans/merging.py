@@ -19,7 +19,9 @@ from fieldpace.sources.dataset import Dataset, months_of
 from fieldpace.storage import Scratch
 
 
-def merge_records(published: DataFrame | None, records: DataFrame, crop_labels: DataFrame, output_dir: str) -> DataFrame:
+def merge_records(
+    published: DataFrame | None, records: DataFrame, crop_labels: DataFrame, output_dir: str
+) -> DataFrame:
     """Add the valid records whose keys are new. The others go to the report `invalid_records`."""
     checked = with_broken_rules(records, crop_labels)
     is_valid = F.col("broken_rules") == ""

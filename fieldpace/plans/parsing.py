@@ -27,7 +27,10 @@ class Parsed(NamedTuple):
 
 
 def parse_workbooks(
-    files: DataFrame, vocabulary: Vocabulary, on_unknown_crop: UnknownCropPolicy = "carry", scratch: Scratch | None = None
+    files: DataFrame,
+    vocabulary: Vocabulary,
+    on_unknown_crop: UnknownCropPolicy = "carry",
+    scratch: Scratch | None = None,
 ) -> Parsed:
     """Parse the workbooks among `files`. Both costly steps are staged, so each runs once for all results."""
     scratch = scratch or Scratch(files.sparkSession)

@@ -15,6 +15,7 @@ from fieldpace.plans.reports import log, report_writers
 from fieldpace.schemas import OUTPUT_ORDER, PUBLISHED, PUBLISHED_COLUMNS
 from fieldpace.sources.dataset import Dataset, months_of
 from fieldpace.sources.formats import no_rows, output_path, read, save, writer
+from fieldpace.sources.stored import Version
 from fieldpace.storage import canonical, exists, touch
 
 TABLE_NAME = "progress"
@@ -37,7 +38,10 @@ def publish(dataset: Dataset) -> DataFrame:
         for path in outputs.values():
             touch(spark, f"{path}/_holds-{dataset.versions.live()[-1].name}")
 
-    held = [i for i, v in enumerate(versions) if all(exists(spark, f"{path}/_holds-{v.name}") for path in outputs.values())]
+    def is_published(version: Version) -> bool:
+        return all(exists(spark, f"{path}/_holds-{version.name}") for path in outputs.values())
+
+    held = [place for place, version in enumerate(versions) if is_published(version)]
     if len(versions) - 1 not in held:
         _write_outputs(dataset, outputs, dataset.months_changed(versions[held[-1] + 1 :]) if held else None)
         mark_published()
@@ -108,7 +112,9 @@ def export(
     return dict(zip(actions, run_together(spark, *actions.values())))
 
 
-def export_dataset(spark: SparkSession, output_dir: str, formats: str | Iterable[str] = FORMATS) -> dict[str, DataFrame]:
+def export_dataset(
+    spark: SparkSession, output_dir: str, formats: str | Iterable[str] = FORMATS
+) -> dict[str, DataFrame]:
     """Like `export`, for the table that the commands share in `output_dir`, with its merges and corrections."""
     dataset = Dataset(spark, output_dir)
     if dataset.versions.newest() is None:

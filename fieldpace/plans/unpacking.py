@@ -33,11 +33,12 @@ def with_members(
 
     Members are either `replacing` loose files of their path, or give way to those of the whole `tree`, if given.
     """
-    members = spread(members_of(unpacked), FILE)
+    members = members_of(unpacked)
     if replacing:
-        loose = _without_matches(loose, members_of(unpacked), FILE, scratch)
-    elif tree is not None:
-        members = _without_matches(members, tree, FILE, scratch)
+        loose = _without_matches(loose, members, FILE, scratch)
+    members = spread(members, FILE)
+    if tree is not None and not replacing:
+        members = members.join(tree, FILE, "left_anti")
     return openable(loose).union(openable(members))
 
 
@@ -48,7 +49,8 @@ def opened_files(workbooks: DataFrame, unpacked: DataFrame, for_good: bool) -> D
     unpacked `for_good`, by force or into their folders, count as part of the tree.
     """
     from_archive = F.lit("tree" if for_good else "archive").alias("origin")
-    workbooks = workbooks.join(members_of(unpacked).select(*FILE, from_archive), FILE, "left").fillna({"origin": "tree"})
+    members = members_of(unpacked).select(*FILE, from_archive)
+    workbooks = workbooks.join(members, FILE, "left").fillna({"origin": "tree"})
     return workbooks.unionByName(unreadable_files(unpacked, "archive").withColumn("origin", F.lit("archive")))
 
 

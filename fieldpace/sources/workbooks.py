@@ -35,7 +35,9 @@ def decode_workbooks(files: DataFrame, with_values: bool = True) -> DataFrame:
     return expand_files(openable(files.where(is_workbook("path"))), partial(_decode, with_values), _DECODED)
 
 
-def _decode(with_values: bool, publisher_id: int, path: str, content: bytes | None, tree: str | None) -> Iterator[tuple]:
+def _decode(
+    with_values: bool, publisher_id: int, path: str, content: bytes | None, tree: str | None
+) -> Iterator[tuple]:
     try:
         with open_file(path, content, tree) as source:
             content = source.read()

@@ -52,7 +52,8 @@ def update(
     Each batch's parse reports are kept in `<output_dir>/update/reports`.
     """
     dataset = Dataset(spark, output_dir)
-    parse = partial(parse_workbooks, vocabulary=vocabulary or Vocabulary.builtin(spark), on_unknown_crop=on_unknown_crop)
+    vocabulary = vocabulary or Vocabulary.builtin(spark)
+    parse = partial(parse_workbooks, vocabulary=vocabulary, on_unknown_crop=on_unknown_crop)
     if force or not is_table(raw):
         _absorb(dataset, landed_files(spark, raw), parse, force)
     else:
@@ -95,7 +96,8 @@ def _absorb(dataset: Dataset, arrivals: DataFrame, parse: Callable[..., Parsed],
             partial(rows.write.parquet, f"{reports}/{name}/batch={batch}", "overwrite")
             for name, rows in parsed.reports.items()
         )
-        changes, *_ = run_together(dataset.spark, partial(_table_changes, dataset, opened, parsed.records, scratch), *writes)
+        settle = partial(_table_changes, dataset, opened, parsed.records, scratch)
+        changes, *_ = run_together(dataset.spark, settle, *writes)
         dataset.change(landed=new, opened=opened, records=parsed.records, table=changes)
 
 
@@ -124,7 +126,8 @@ def _outdated_files(dataset: Dataset, archives: DataFrame, force: bool) -> DataF
     """What came from archives that were replaced or no longer count, or with `force` everything."""
     opened = dataset.read("opened")
     if not force:
-        opened = opened.where(F.col("origin") == "archive").withColumn("year", F.substring("path", 1, 4).try_cast("int"))
+        year = F.substring("path", 1, 4).try_cast("int")
+        opened = opened.where(F.col("origin") == "archive").withColumn("year", year)
         opened = opened.join(broadcast_if_small(archives.where("is_new OR NOT counts")), _YEAR, "left_semi")
     return opened.select(*FILE)
 

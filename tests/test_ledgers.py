@@ -75,7 +75,8 @@ def test_the_latest_entry_wins_and_merging_again_changes_nothing(spark, tmp_path
 def test_a_newer_entry_wins_on_a_second_run_and_an_older_one_does_not(spark, tmp_path):
     def run(path: str, **days: int):
         entries = {url: {"path": path, "timestamp": (NOON + timedelta(day)).isoformat()} for url, day in days.items()}
-        return update_ledger(ledgers(spark, json.dumps({"downloaded": entries})), frame(spark, [], "downloads"), tmp_path)
+        nested = ledgers(spark, json.dumps({"downloaded": entries}))
+        return update_ledger(nested, frame(spark, [], "downloads"), tmp_path)
 
     run("first", newer=0, older=0, tied=0)
     merged = run("second", newer=365, older=-1, tied=0)

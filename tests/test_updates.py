@@ -81,7 +81,8 @@ def a_forced_update_reads_replaced_files_and_withdraws_their_old_records(spark,
     old, new = raw.with_name("old.parquet"), raw.with_name("new.parquet")
     same = {"2024.zip": zipped({"a.xlsx": report(Ceará=0.9)}), "2024/a.xlsx": report(Ceará=0.1)}
     same |= {"2025/z.xlsx": report(Acre=0.9)}
-    deliver(old, 0, same | {"2025/a.xlsx": report(Acre=0.1), "2025/b.xlsx": report(SUMMER, Pará=0.1), "2025/c.xlsx": b""})
+    first = {"2025/a.xlsx": report(Acre=0.1), "2025/b.xlsx": report(SUMMER, Pará=0.1), "2025/c.xlsx": b""}
+    deliver(old, 0, same | first)
     deliver(new, 0, same | {"2025/a.xlsx": report(Bahia=0.2), "2025/b.xlsx": b"", "2025/c.xlsx": report(Goiás=0.2)})
     rebuild(spark, old, output)
     expected = {"Acre": 0.9, "Bahia": 0.2, "Ceará": 0.9, "Goiás": 0.2}

@@ -62,7 +62,8 @@ def test_scan_years_leaves_no_year_out(run):
 
 
 def test_identical_workbooks(run):
-    landed = files(dict.fromkeys(["a - x.xlsx", "a/x.XLSX", "~$x.xlsx", "x.pdf"], b"ab") | {"e.xlsx": b"", "f.xlsx": b""})
+    landed = files(dict.fromkeys(["a - x.xlsx", "a/x.XLSX", "~$x.xlsx", "x.pdf"], b"ab"))
+    landed += files({"e.xlsx": b"", "f.xlsx": b""})
     landed += files({"g.xlsx": b"ba"}) + files({"a.xlsx": b"ab"}, publisher_id=2)
     assert run("identical_workbooks", "", raw_files=landed) == [(1, "a - x.xlsx", "a/x.XLSX", 2, 2)]
 
@@ -112,7 +113,8 @@ def test_trace_reports(run):
     contents |= {"b": workbook(block({"Pará": 0.3})), "c": workbook([["Nota"]]), "d": b"cut"}
     fetched = [{"download_id": n, "publisher_id": 1, "url": link(name)} for n, name in [(1, "e"), (1, "e"), (2, "g")]]
     landed = files({f"2025/{name}.xlsx": content for name, content in contents.items()})
-    traced = run("trace_reports", "url downloads records kept outcome", listing_pages=pages, downloads=fetched, raw_files=landed)
+    tables = {"listing_pages": pages, "downloads": fetched, "raw_files": landed}
+    traced = run("trace_reports", "url downloads records kept outcome", **tables)
     assert [row[1:] for row in traced] == [
         (0, 2, 1, "published"),
         (0, 1, 0, "superseded"),
@@ -284,8 +286,10 @@ def test_state_lead_lag(run):
 
 
 def test_late_planting(run):
-    rows = [half_way(2021, 300), half_way(2022, 311), half_way(2023, 315), half_way(2024, 321), record(crop_season="atual")]
-    assert run("late_planting", "season_year half_day earlier usual_day delay_days is_late", published_progress=rows) == [
+    rows = [half_way(2021, 300), half_way(2022, 311), half_way(2023, 315), half_way(2024, 321)]
+    rows.append(record(crop_season="atual"))
+    columns = "season_year half_day earlier usual_day delay_days is_late"
+    assert run("late_planting", columns, published_progress=rows) == [
         (2023, 315, 2, 305.5, 9.5, False),
         (2024, 321, 3, 311, 10, True),
     ]
