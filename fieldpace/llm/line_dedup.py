@@ -5,6 +5,7 @@ that agree in a band are verified by exact Jaccard similarity and joined by unio
 """
 
 import math
+import random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,7 @@ from fieldpace.storage import Scratch, stage
 # Long enough that unrelated lines of one language share next to none.
 SHINGLE_CHARS = 8
 BAND_ROWS = 4
-_THROWS_PER_CELL = 3
-_THROW_RANGE = 2**36
+_BINS = 2 * BAND_ROWS
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 # Lines are sliced as UTF-32, in which finding the nth character takes no scan.
 _CHAR_BYTES = 4
@@ -32,7 +32,8 @@ def dedup_lines(documents: DataFrame, percent: int = 80, miss_rate: float = 0.00
     Lines end at line feeds and are compared whole, without the white space at their ends. They are linked if
     their sets of 8-character shingles share `percent` of their union; a shorter line is its own shingle. Of each
     connected group the first line stays, by `doc_id` (null last) and then position, so repeats inside a document
-    go too. The bands miss a pair on the threshold with probability `miss_rate`, and closer pairs far less often.
+    go too. The bands miss a pair on the threshold with a probability of about `miss_rate`, or up to three times that
+    for lines of some 30 characters, and closer pairs far less often.
 
     Only `doc_id` and `text` are read. Blank lines always stay and aren't counted, and null and empty texts come
     back as they are. Repeated rows are one document and give one row. No rows give no rows.
@@ -96,47 +97,47 @@ def _cleaned(documents: DataFrame, percent: int, miss_rate: float) -> DataFrame:
 
 
 def _with_buckets(lines: DataFrame, bands: int) -> DataFrame:
-    """Each line's place and its `buckets`, worked out inside its row.
+    """Each line's place and its `buckets`. Lines are partitioned by fingerprint already, so no shingle is shuffled.
 
-    One hash per shingle gives all MinHashes: its first bits pick a cell of the signature, which keeps its least
-    hash. Short lines throw their shingles again, ever nearer to the top of the cells, until hardly one is empty
-    (fast similarity sketching; Dahlgaard, Knudsen and Thorup, 2017). When the hashes are sorted together with
-    the cells' borders, each border is followed by its cell's least hash, or by the next border if it has none.
+    As in one-permutation hashing, shingles are dealt to bins by their hash, and each bin has its own few MinHashes.
+    So a shingle costs an eighth of a full signature. Each hash function gives two bands, of the MinHashes of half
+    the bins. The halves are cut differently every time, and a half without any shingle gives no bucket.
     """
-    cell_bits = (bands * BAND_ROWS).bit_length()
-    width, throws = 1 << (64 - cell_bits), _THROWS_PER_CELL << cell_bits
-    borders = F.lit([cell * width - 2**63 for cell in range(bands * BAND_ROWS + 1)])
-    floors = F.sequence(F.lit(width - throws * _THROW_RANGE), F.lit(width - 1), F.lit(_THROW_RANGE))
+    keys = [*_FINGERPRINT, *_PLACE]
+    coded = lines.select(*keys, F.encode("line", "UTF-32").alias("coded"))
+    starts = coded.withColumn("start", F.explode(_shingle_starts(F.col("coded"))))
+    hashes = starts.select(*keys, _shingle_hash(F.col("coded"), F.col("start")).alias("hash"))
+    # Multiplying by an odd number permutes the 32-bit hashes.
+    factors = random.Random(0).sample(range(2**30 + 1, 2**31, 2), math.ceil(bands / 2))
+    permuted = ((F.shiftright("hash", 32) * factor).bitwiseAND(2**32 - 1) for factor in factors)
+    least = [F.min(value).alias(f"least_{i}") for i, value in enumerate(permuted)]
+    bins = hashes.groupBy(*keys, F.col("hash").bitwiseAND(_BINS - 1).alias("bin")).agg(*least)
 
-    def with_more_throws(hashes: Column) -> Column:
-        def throw(floor: Column) -> Column:
-            return F.transform(hashes, lambda h: F.xxhash64(floor, h).bitwiseAND(_THROW_RANGE - 1 - width).bitwiseOR(floor))
+    def band_key(band: int) -> Column:
+        function, half = divmod(band, 2)
+        is_in_half = F.bit_count(F.col("bin").bitwiseAND(function % (_BINS - 1) + 1)).bitwiseAND(1) == half
+        return F.bit_xor(F.when(is_in_half, F.xxhash64(F.lit(band), f"least_{function}")))
 
-        more = F.floor((throws - 1) / F.size(hashes)).cast("int")
-        return F.concat(hashes, F.flatten(F.transform(F.slice(floors, 1, more), throw)), borders)
+    signed = bins.groupBy(*keys).agg(F.array(*map(band_key, range(bands))).alias("buckets"))
+    return signed.select(*_PLACE, F.array_compact("buckets").alias("buckets"))
 
-    def within_cell(value: Column) -> Column:
-        return value.bitwiseAND(width - 1)
 
-    def keys(least: Column) -> Column:
-        rows = range(BAND_ROWS)
-        return F.transform(indexes(F.lit(bands)), lambda band: sum(within_cell(least[band * BAND_ROWS + i]) for i in rows))
+def _shingle_set(line: Column) -> Column:
+    """Shingles are compared by 64-bit hash."""
 
-    # A step of its own, because Spark sorts plain numbers fast only outside array functions.
-    ordered = F.sort_array(let(let(F.encode("line", "UTF-32"), _shingle_hashes), with_more_throws)).alias("hashes")
-    signature = F.filter("hashes", lambda _, i: within_cell(F.get("hashes", i - 1)) == 0)
-    return lines.select(*_PLACE, ordered).select(*_PLACE, F.array_remove(let(signature, keys), 0).alias("buckets"))
+    def hashes(coded: Column) -> Column:
+        return F.transform(_shingle_starts(coded), lambda start: _shingle_hash(coded, start))
 
+    return F.array_distinct(let(F.encode(line, "UTF-32"), hashes))
 
-def _shingle_set(line: Column) -> Column:
-    """Shingles are compared by 64-bit hash."""
-    return F.array_distinct(let(F.encode(line, "UTF-32"), _shingle_hashes))
+
+def _shingle_starts(coded: Column) -> Column:
+    last = F.greatest(F.length(coded) - _CHAR_BYTES * SHINGLE_CHARS + 1, F.lit(1))
+    return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
 
 
-def _shingle_hashes(coded: Column) -> Column:
-    size = _CHAR_BYTES * SHINGLE_CHARS
-    starts = F.sequence(F.lit(1), F.greatest(F.length(coded) - size + 1, F.lit(1)), F.lit(_CHAR_BYTES))
-    return F.transform(starts, lambda start: F.xxhash64(F.substring(coded, start, size)))
+def _shingle_hash(coded: Column, start: Column) -> Column:
+    return F.xxhash64(F.substring(coded, start, _CHAR_BYTES * SHINGLE_CHARS))
 
 
 def _trimmed(line: Column) -> Column:
