@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldpace.llm.text import indexes
-from fieldpace.operators.groups import broadcast_if_small, first_per_group, join_lookup
+from fieldpace.operators.groups import broadcast_if_small, first_per_group, is_small, join_lookup
 from fieldpace.operators.union_find import connect, find_roots, with_root
 from fieldpace.sources.tables import spread
 from fieldpace.storage import Scratch
@@ -182,11 +182,22 @@ class _Verifier:
         return self.scratch.stage(counted.withColumn("similar", self.similarity.reached(F.col("shared"), F.col("sizes"))))
 
     def _with_sets(self, pairs: DataFrame) -> DataFrame:
-        theirs = join_lookup(spread(pairs, _PAIR), self.texts.toDF("other", "their_text"), ["other"], ["item"])
-        both = theirs.join(broadcast_if_small(self.texts), "item")
-        own, other = (self.similarity.shingles(F.col(name)) for name in ("text", "their_text"))
+        both = with_both_ends(pairs, self.texts)
+        own, other = (self.similarity.shingles(F.col(name)) for name in ("text", "other_text"))
         return both.select(*pairs.columns, own.alias("own"), other.alias("theirs"))
 
 
+def with_both_ends(pairs: DataFrame, table: DataFrame) -> DataFrame:
+    """Staged pairs with the columns that a stored table has for their `item`, and as `other_...` for their `other`.
+
+    Where either is small, only the rows of the table that the pairs need are shuffled, or none.
+    """
+    others = table.toDF(*("other" if name == "item" else f"other_{name}" for name in table.columns))
+    if is_small(table) or not is_small(pairs):
+        return join_lookup(spread(pairs, _PAIR), others, ["other"], ["item"]).join(broadcast_if_small(table), "item")
+    needed = table.join(F.broadcast(pairs.select("item")), "item", "left_semi")
+    return F.broadcast(pairs).join(others, "other").join(needed, "item")
+
+
 def _without(rows: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(broadcast_if_small(known.select(*keys)), keys, "left_anti")

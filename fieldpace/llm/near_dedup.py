@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fieldpace.llm.arrays import values_and_offsets
 from fieldpace.llm.hyperminhash import BUCKETS, band_keys, band_rows, estimate_jaccard, mix, registers_of
-from fieldpace.llm.linking import Similarity, similar_groups
+from fieldpace.llm.linking import Similarity, similar_groups, with_both_ends
 from fieldpace.llm.text import DOCUMENT_KEY, document_key, indexes, keyed_rows, let, text_or_empty, words_of
 from fieldpace.operators.groups import broadcast_if_small, first_per_group, join_lookup
 from fieldpace.storage import Scratch, stage
@@ -121,13 +121,9 @@ def _promising(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sketches = (values_and_offsets(batch[f"{end}_registers"])[0] for end in ("item", "other"))
-            a, b = (sketch.view(np.uint16).reshape(-1, BUCKETS) for sketch in sketches)
-            estimates = estimate_jaccard(a, b, batch["item_size"].to_numpy(), batch["other_size"].to_numpy())
+            sketches = (values_and_offsets(batch[name])[0] for name in ("registers", "other_registers"))
+            sizes = (batch[name].to_numpy() for name in ("n_shingles", "other_n_shingles"))
+            estimates = estimate_jaccard(*(sketch.view(np.uint16).reshape(-1, BUCKETS) for sketch in sketches), *sizes)
             yield batch.select(columns).filter(estimates >= least)
 
-    def sketches_of(end: str) -> DataFrame:
-        return sets.select("item", "n_shingles", "registers").toDF(end, f"{end}_size", f"{end}_registers")
-
-    both = join_lookup(pairs, sketches_of("other"), ["other"], ["item"]).join(sketches_of("item"), "item")
-    return both.mapInArrow(screen, pairs.schema)
+    return with_both_ends(pairs, sets.select("item", "n_shingles", "registers")).mapInArrow(screen, pairs.schema)
