@@ -5,7 +5,7 @@ import os
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -112,20 +112,22 @@ def _free_broadcasts(spark: SparkSession) -> None:
             spark._jvm.System.gc()
 
 
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of a write as soon as it ends, instead of at some later garbage collection.
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Have Spark free the shuffle files of a write as soon as it ends, instead of at some later garbage collection."""
+    return default_setting(spark, _SHUFFLE_CLEANUP_SETTING, True)
 
-    A session that sets the option itself keeps its choice.
-    """
-    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
+    """Use a setting that changes no result for the time of a block. A session that has set it keeps its choice."""
+    if spark.conf.get(name, None) is not None:
         yield
         return
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+        spark.conf.unset(name)
 
 
 def _resolve(spark: SparkSession, path: str):
