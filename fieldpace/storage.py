@@ -161,9 +161,15 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(hadoop_path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its file system's scheme."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def canonical(spark: SparkSession, path: str) -> str:
     """One spelling for all the ways of naming a location."""
     file_system, hadoop_path = _resolve(spark, path)
-    qualified = file_system.makeQualified(hadoop_path)
-    uri = qualified.toUri()
-    return os.path.realpath(uri.getPath()) if uri.getScheme() == "file" else qualified.toString()
+    absolute = file_system.makeQualified(hadoop_path)
+    uri = absolute.toUri()
+    return os.path.realpath(uri.getPath()) if uri.getScheme() == "file" else absolute.toString()
