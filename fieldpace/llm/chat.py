@@ -120,7 +120,9 @@ def format_conversations(
 
     start = _run(F.lit(template.transitions[0][0]), F.lit(0))
     joined = whole.withColumn("pieces", in_order).select(
-        "conv_id", F.flatten("pieces.segments").alias("segments"), F.aggregate("pieces.runs", start, follow).alias("run")
+        "conv_id",
+        F.flatten("pieces.segments").alias("segments"),
+        F.aggregate("pieces.runs", start, follow).alias("run"),
     )
     problem = F.when(F.col("run.state").isNull(), F.format_string("unexpected role after %d turns", "run.accepted"))
     problem = problem.when(~F.col("run.state").isin(*template.final_states), "unfinished")

@@ -62,7 +62,8 @@ def common_notices(spark: SparkSession) -> DataFrame:
             f"you can redistribute it and/or modify it under the terms of the GNU {name} as published by the "
             f"Free Software Foundation, either version {version} of the License, or (at your option) any later version"
         )
-        rows += [("GNU", identifier, standard), ("GNU", identifier, f"licensed under the GNU {name}, version {version}")]
+        short = f"licensed under the GNU {name}, version {version}"
+        rows += [("GNU", identifier, standard), ("GNU", identifier, short)]
     for terms, name in _CREATIVE_COMMONS.items():
         for notice in (f"CC {terms} 4.0", f"Creative Commons {name} 4.0 International"):
             rows.append(("CC", f"CC-{terms}-4.0", notice))

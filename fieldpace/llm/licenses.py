@@ -99,7 +99,8 @@ def _windows(documents: DataFrame, pieces: DataFrame) -> DataFrame:
     known = join_lookup(_shingles(keyed, _DOCUMENT, text_or_empty()), wording, ["shingle"], _DOCUMENT)
     last = F.floor(F.col("position") / STRIDE)
     windows = known.withColumn("window", F.explode(F.array(last - 1, last))).groupBy(*_DOCUMENT, "window")
-    gathered = windows.agg(F.collect_set(F.struct("position", "shingle")).alias("found"), F.min("needed").alias("needed"))
+    found = F.collect_set(F.struct("position", "shingle")).alias("found")
+    gathered = windows.agg(found, F.min("needed").alias("needed"))
     return gathered.where(F.size("found") >= F.col("needed")).select(*_DOCUMENT, F.sort_array("found").alias("found"))
 
 

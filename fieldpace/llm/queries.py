@@ -106,7 +106,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         scaled = 64 * component.cast("double")
         return F.when(F.abs(scaled) < float("inf"), F.floor(scaled))
 
-    vectors = _read(spark, data_dir, "embeddings").select("vec_id", F.transform("embedding", in_64ths).alias("embedding"))
+    vectors = _read(spark, data_dir, "embeddings").withColumn("embedding", F.transform("embedding", in_64ths))
     return vector_search.top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
 
 

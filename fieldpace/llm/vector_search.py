@@ -129,7 +129,8 @@ def _scan_tile(tile: pa.StructScalar, k: int) -> Iterator[pa.RecordBatch]:
             worst_case[~is_open] = -np.inf
             is_open &= best_case >= np.partition(worst_case, -k, axis=1)[:, -k, None]
         rows, columns = np.nonzero(is_open)
-        yield pa.record_batch({"query_id": query_ids[rows], "vec_id": vec_ids[columns], "best_case": best_case[is_open]})
+        pairs = {"query_id": query_ids[rows], "vec_id": vec_ids[columns]}
+        yield pa.record_batch(pairs | {"best_case": best_case[is_open]})
 
 
 def _matrix(vectors: pa.ListArray, least_width: int = 1) -> np.ndarray:

@@ -55,7 +55,8 @@ def odd_documents() -> list[dict]:
 
 def table(spark: SparkSession, rows: list[dict]) -> DataFrame:
     """The rows as `documents`, with extra columns whose names clash with working columns."""
-    return spark.createDataFrame(pa.Table.from_pylist(rows, SCHEMA)).withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
+    documents = spark.createDataFrame(pa.Table.from_pylist(rows, SCHEMA))
+    return documents.withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
 
 
 def sample_dir(scale: str = "sf0.001") -> str:

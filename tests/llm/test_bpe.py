@@ -4,7 +4,6 @@ import hashlib
 from collections import Counter
 
 import pyarrow.parquet as pq
-import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -24,7 +23,7 @@ def test_words_merge_as_in_the_library(word):
 
 
 def test_odd_texts_round_trip_over_many_blocks(spark, many_partitions):
-    texts = ["it's  I'LL\n\n x \t\r\n ", "<|endoftext|>", "🙂漢字\x00\x1c\x85\xa0½٣", "a" * 30_001, " " * 50, "﻿1234567"]
+    texts = ["it's  I'LL\n\n x \t\r\n ", "<|endoftext|>", "🙂漢字\x00\x1c\x85\xa0½٣", "a" * 30_001, " " * 50, "\ufeff1234"]
     rows = [document(i, text) for i, text in enumerate(texts)] + odd_documents()
     encoded = bpe.encode(table(spark, rows), TOKENIZER, block_bytes=500)
     decoded = dicts(bpe.decode(encoded.withColumn("row", encoded["ids"]), TOKENIZER))

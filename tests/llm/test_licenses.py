@@ -17,7 +17,7 @@ def test_every_notice_is_found_as_its_own_license_and_clean_texts_are_left_alone
     assert tuples(found) == expected + [(i, name, 1.0, i) for i, (name, _) in enumerate(notices)]
 
 
-def test_containment_is_exact_and_needs_the_words_together(spark):
+def test_containment_is_exact_and_needs_the_words_together(spark, nothing_is_small):
     words = prose(1, 50).split()
     notices = spark.createDataFrame([("own", "Own", " ".join(words))], "family string, license string, notice string")
     scattered = f" {prose(2, 40)} ".join(" ".join(words[i : i + 3]) for i in range(48))

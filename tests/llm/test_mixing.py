@@ -42,7 +42,7 @@ def test_excess_is_reshared_and_a_deep_tree_meets_the_targets(spark):
     assert tuples(plan_mix(table(spark, rows[::-1]).repartition(5), weights, 1.5, 2, fan_in=16)) == tuples(plan)
 
 
-def test_odd_rows_and_a_source_without_weight(spark):
+def test_odd_rows_and_a_source_without_weight(spark, nothing_is_small):
     weights = spark.createDataFrame([("web", 1)], "source string, weight int")
     plan = plan_mix(table(spark, odd_documents()), weights, 3.0, 2)
     assert Counter(tuples(plan, "source", "source_size", "target", "copies")) == {

@@ -27,7 +27,7 @@ def test_the_corrected_estimate_is_unbiased(size, shared):
         assert (a == b).mean() > 1e-4
 
 
-def test_components_equal_those_of_all_pairs(spark, many_partitions, monkeypatch):
+def test_components_equal_those_of_all_pairs(spark, nothing_is_small, monkeypatch):
     monkeypatch.setattr(linking, "SLICE_MEMBERS", 40)
     draw = random.Random(0)
     texts = [edited(prose(1, 150), draw.randint(0, 5), draw) for _ in range(250)]

@@ -21,7 +21,11 @@ def results(spark):
     def apply(stage, rows):
         return stage(spark, table(spark, rows), "unused").toArrow()
 
-    runs = {(name, bool(rows)): partial(apply, stage, rows) for name, stage in corpus_pipeline.STAGES for rows in (odd_documents(), [])}
+    runs = {
+        (name, bool(rows)): partial(apply, stage, rows)
+        for name, stage in corpus_pipeline.STAGES
+        for rows in (odd_documents(), [])
+    }
     return dict(zip(runs, run_together(spark, *runs.values())))
 
 
@@ -51,5 +55,6 @@ def test_every_decision_reaches_the_tokens(spark, tmp_path):
     pq.write_table(pa.Table.from_pylist(rows, SCHEMA), tmp_path / "documents.parquet")
     tokens = {rank: token for token, rank in load_tokenizer().ranks.items()}
     mixed = dicts(corpus_pipeline.run(spark, str(tmp_path)))
-    assert {row["doc_id"]: b"".join(map(tokens.get, row["ids"])).decode() for row in mixed} == clean | {0: clean[0] + footer}
+    texts = {row["doc_id"]: b"".join(map(tokens.get, row["ids"])).decode() for row in mixed}
+    assert texts == clean | {0: clean[0] + footer}
     assert 29 <= len(mixed) <= 31

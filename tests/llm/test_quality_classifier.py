@@ -21,7 +21,7 @@ def test_held_out_labels_are_predicted(spark, tmp_path):
         assert np.mean([kept[doc_id] == label for doc_id, label in held_out if label == quality]) >= least_accuracy
 
 
-def test_sparse_sites_are_shrunk_and_paths_lean_on_their_host(spark):
+def test_sparse_sites_are_shrunk_and_paths_lean_on_their_host(spark, nothing_is_small):
     sites = {("spam", ""): [0.0] * 60, ("tiny", ""): [0.0], ("news", "world"): [1.0] * 60, ("news", "ads"): [0.0] * 10}
     sites |= {("news", "new"): [], ("unseen", ""): [], ("", ""): [], ("wiki", ""): [1.0] * 60}
     rows = [(None, *site, 0.0, goodness) for site, record in sites.items() for goodness in record]
@@ -42,7 +42,8 @@ def test_the_prior_strength_is_recovered(spark):
 
 
 def test_odd_rows_no_labels_and_no_documents(spark):
-    labels = spark.createDataFrame([(-1, 0), (-2, 0), (-5, 1), (-5, 1), (-6, None), (None, 1)], "doc_id long, quality int")
+    labels = [(-1, 0), (-2, 0), (-5, 1), (-5, 1), (-6, None), (None, 1)]
+    labels = spark.createDataFrame(labels, "doc_id long, quality int")
     urls = [(-5, "https://me@WWW.Example.org:80/a/b?c"), (-6, "example.org/page"), (-7, None), (None, "x")]
     urls = spark.createDataFrame(urls, "doc_id long, url string")
     found = classify_quality(table(spark, odd_documents()), labels, urls)

@@ -25,14 +25,15 @@ def test_counts_equal_a_plain_count(spark):
 
 def test_merged_sketches_give_the_quantiles_of_all_values(spark):
     values = np.append(np.random.default_rng(0).lognormal(size=3_000), np.zeros(1_000))
-    rows = spark.createDataFrame([(0, i % 7, value) for i, value in enumerate(values.tolist())], ["all", "part", "value"])
+    rows = [(0, i % 7, value) for i, value in enumerate(values.tolist())]
+    rows = spark.createDataFrame(rows, ["all", "part", "value"])
     merged = quantile_sketches.merge(quantile_sketches.sketch(rows, ["all", "part"], "value"), ["all"])
     [(_, count, low, high)] = tuples(quantile_sketches.quantiles(merged, ["all"], low=0.25, high=0.9))
     assert (count, low) == (4_000, 0)
     assert 1 <= high / np.quantile(values, 0.9, method="inverted_cdf") < quantile_sketches.BUCKET_RATIO
 
 
-def test_thresholds_follow_the_cohort_and_small_cohorts_borrow_their_language(spark):
+def test_thresholds_follow_the_cohort_and_small_cohorts_borrow_their_language(spark, nothing_is_small):
     def marked_up(seed: int) -> str:
         return prose(seed, 100).replace(" ", "| ")
 

@@ -16,7 +16,7 @@ def vectors(spark, rows, element="long"):
     return spark.createDataFrame(rows, f"vec_id long, embedding array<{element}>").selectExpr("*", "'x' AS score")
 
 
-def test_coarse_cells_many_shards_ties_and_copies(spark):
+def test_coarse_cells_many_shards_ties_and_copies(spark, nothing_is_small):
     values = np.random.default_rng(0).integers(-6, 7, (300, 6))
     values[::3] = values[0]
     everything = vectors(spark, list(enumerate(values.tolist())))
