@@ -40,6 +40,8 @@ MAX_VOCABULARY_BYTES = 32 << 20
 _WORD_SEPARATOR = b"\xff"
 # What a document takes in a block besides its text.
 _ROW_BYTES = 64
+# Decoding joins this many neighbouring ids in one row, as a row costs far more than a lookup.
+_TOKENS_PER_ROW = 8
 _PACKET = pa.schema([("block", pa.int64()), ("bucket", pa.int64()), ("packet", pa.binary())])
 _LAYOUT = pa.struct(
     {"doc_ids": pa.list_(pa.int64()), "ends": pa.list_(pa.int64()), "words": pa.binary(), "buckets": pa.binary()}
@@ -105,11 +107,15 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """
     others = [F.col("`" + name.replace("`", "``") + "`") for name in encoded.drop("ids", "decoded").columns]
     row = F.struct(*others, F.lit(b"").alias("decoded"))
-    tokens = encoded.select(row.alias("row"), "ids").select("row", F.posexplode_outer("ids").alias("at", "token_id"))
-    joined = tokens.join(F.broadcast(tokenizer.token_table(encoded.sparkSession)), "token_id", "left")
-    missing = F.when(F.col("at").isNull(), b"").otherwise("\N{REPLACEMENT CHARACTER}".encode())
-    on_first_token = F.when(F.coalesce("at", F.lit(0)) == 0, F.col("row")).alias("row")
-    pieces = joined.select(on_first_token, F.coalesce("token_bytes", missing).alias("bytes"))
+    starts = F.sequence(F.lit(0), F.greatest(F.array_size("ids") - 1, F.lit(0)), F.lit(_TOKENS_PER_ROW))
+    tokens = encoded.select(row.alias("row"), "ids").withColumn("at", F.explode(starts))
+    table, parts = F.broadcast(stage(tokenizer.token_table(encoded.sparkSession))), []
+    for i in range(_TOKENS_PER_ROW):
+        tokens = tokens.withColumn(f"id_{i}", F.get("ids", F.col("at") + i))
+        tokens = tokens.join(table.toDF(f"id_{i}", f"bytes_{i}"), f"id_{i}", "left")
+        missing = F.when(F.col("at") + i < F.array_size("ids"), "\N{REPLACEMENT CHARACTER}".encode()).otherwise(b"")
+        parts.append(F.coalesce(f"bytes_{i}", missing))
+    pieces = tokens.select(F.when(F.col("at") == 0, F.col("row")).alias("row"), F.concat(*parts).alias("bytes"))
     whole = pieces.mapInArrow(_concatenate, pieces.schema)
     return whole.select(F.col("row").withField("decoded", F.col("bytes")).alias("row")).select("row.*")
 

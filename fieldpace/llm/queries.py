@@ -66,12 +66,9 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every text and decode it again, with digests of the ids and of the decoded bytes."""
     tokenizer = load_tokenizer(tokenizer_dir)
-    encoded = bpe.encode(read_documents(spark, data_dir), tokenizer).withColumns(
-        {
-            "n_tokens": F.size("ids").cast("long"),
-            "ids_sha256": F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256),
-        }
-    )
+    with_commas = F.btrim(F.to_json("ids"), F.lit("[]"))
+    encoded = bpe.encode(read_documents(spark, data_dir), tokenizer)
+    encoded = encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(with_commas, 256)})
     decoded = bpe.decode(encoded, tokenizer)
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
