@@ -43,9 +43,8 @@ _ROW_BYTES = 64
 # Decoding joins this many neighbouring ids in one row, as a row costs far more than a lookup.
 _TOKENS_PER_ROW = 8
 _PACKET = pa.schema([("block", pa.int64()), ("bucket", pa.int64()), ("packet", pa.binary())])
-_LAYOUT = pa.struct(
-    {"doc_ids": pa.list_(pa.int64()), "ends": pa.list_(pa.int64()), "words": pa.binary(), "buckets": pa.binary()}
-)
+_LONGS = pa.list_(pa.int64())
+_LAYOUT = pa.struct({"doc_ids": _LONGS, "ends": _LONGS, "words": pa.list_(pa.binary()), "buckets": pa.binary()})
 _SPLIT = _PACKET.append(pa.field("layout", _LAYOUT))
 
 
@@ -155,11 +154,12 @@ def _split_blocks(
                 break
         if not doc_ids:
             return
-        packets, homes = defaultdict(list), array("I")
-        for word in map(str.encode, numbers):
+        order, positions = _pack_sequence(np.frombuffer(sequence, np.uint32))
+        distinct, packets, homes = list(numbers), defaultdict(list), array("I")
+        for word in (distinct[number].encode() for number in order.tolist()):
             homes.append(zlib.crc32(word) % buckets)
             packets[homes[-1]].append(word)
-        layout = {"doc_ids": doc_ids, "ends": ends, "words": _pack_sequence(sequence), "buckets": _pack(homes)}
+        layout = {"doc_ids": doc_ids, "ends": ends, "words": positions, "buckets": _pack(homes)}
         requests = [
             {"block": block, "bucket": bucket, "packet": zstandard.compress(_WORD_SEPARATOR.join(words))}
             for bucket, words in packets.items()
@@ -191,7 +191,7 @@ def _reassemble(layouts: pa.Table, answers: pa.Table) -> pa.Table:
     offsets = np.append(0, word_ends - np.arange(len(word_ends)))
     by_bucket = pa.ListArray.from_arrays(offsets, answered[answered > 0].astype(np.int32) - 1)
     by_number = by_bucket.take(np.argsort(np.argsort(_unpack(layout["buckets"]), kind="stable")))
-    by_position = by_number.take(_unpack_sequence(layout["words"]))
+    by_position = by_number.take(_unpack_sequence(*layout["words"]))
     ids = pa.ListArray.from_arrays(by_position.offsets.take([0, *layout["ends"]]), by_position.values)
     return pa.table({"doc_id": pa.array(layout["doc_ids"], pa.int64()), "ids": ids})
 
@@ -224,13 +224,20 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(planes.reshape(4, len(planes) // 4).T.tobytes(), np.uint32)
 
 
-def _pack_sequence(sequence: array) -> bytes:
-    """Words are numbered as they first appear, so a zero is enough to say that the next new word stands here."""
-    numbers = np.frombuffer(sequence, np.uint32) + 1
-    numbers[np.diff(np.maximum.accumulate(numbers), prepend=np.uint32(0)) > 0] = 0
-    return _pack(numbers)
+def _pack_sequence(numbers: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """The words' numbers by falling frequency, and the sequence as places in that order.
 
-
-def _unpack_sequence(packed: bytes) -> np.ndarray:
-    numbers = _unpack(packed)
-    return np.where(numbers == 0, np.cumsum(numbers == 0, dtype=np.uint32), numbers) - 1
+    The commonest words take one byte. A word that occurs once is just a zero, as those stay in their order.
+    """
+    counts = np.bincount(numbers)
+    order = np.argsort(-counts, kind="stable")
+    codes = np.where(counts > 1, np.argsort(order) + 1, 0).astype(np.uint32)[numbers]
+    return order, [zstandard.compress(np.minimum(codes, 255).astype(np.uint8), 1), _pack(codes[codes >= 255])]
+
+
+def _unpack_sequence(short: bytes, long: bytes) -> np.ndarray:
+    codes = np.frombuffer(zstandard.decompress(short), np.uint8).astype(np.uint32)
+    codes[codes == 255] = _unpack(long)
+    single = codes == 0
+    codes[single] = codes.max(initial=0) + 1 + np.arange(single.sum())
+    return codes - 1
