@@ -18,7 +18,7 @@ from fieldpace.llm.arrays import rows_of, true_runs
 from fieldpace.llm.suffix_index import SuffixIndex
 from fieldpace.llm.suffix_sampling import PREFIX_BYTES
 from fieldpace.llm.text import DOCUMENT_KEY, document_key, indexes, text_or_empty
-from fieldpace.operators.groups import broadcast_if_small, join_lookup
+from fieldpace.operators.groups import join_lookup
 from fieldpace.storage import Scratch, stage
 
 # The contexts that a task sorts together. A prefix with more is settled window by window in a shuffle.
@@ -62,7 +62,7 @@ def _cut(documents: DataFrame, matches: DataFrame, length: int) -> DataFrame:
     Going by the unique ones means that a passage's copies are only ever counted, and never brought together.
     """
     texts = documents.select(F.col("doc_id").cast("long"), *document_key(), text_or_empty().cast("binary").alias("text"))
-    suffixes = texts.join(broadcast_if_small(matches), DOCUMENT_KEY).select(*DOCUMENT_KEY, "text", F.inline("suffixes"))
+    suffixes = texts.join(matches, DOCUMENT_KEY).select(*DOCUMENT_KEY, "text", F.inline("suffixes"))
     context = F.substring("text", F.col("start") + 1, F.col("windows") + length - 1).alias("context")
     # The place is read only where there is a single copy.
     place = [F.min(name).alias(name) for name in (*DOCUMENT_KEY, "start")]
