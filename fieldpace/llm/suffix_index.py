@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from fieldpace.llm.suffix_sampling import PREFIX_BYTES, SUFFIX, sample_suffixes
 from fieldpace.storage import Scratch, freeing_shuffles, list_names, touch
 
+# Each level that stays is over this many times the size of the next.
+_GROWTH = 1.5
 _MATCH_SCHEMA = "doc_key long, text_key long, start int, windows int, lead int"
 _LEVEL_SCHEMA = f"prefix binary, {_MATCH_SCHEMA}, matched boolean, leading boolean"
 _SETTINGS_MARKER = re.compile(r"length-(\d+)-shards-(\d+)")
@@ -83,8 +85,8 @@ class SuffixIndex:
         return self.spark.read.schema(_MATCH_SCHEMA).parquet(*folders)
 
     def _merge_equal_levels(self) -> None:
-        """Carry as a binary counter does. Sizes are equal if they have the same power of two."""
-        while len(levels := self.levels) > 1 and levels[-1].size.bit_length() >= levels[-2].size.bit_length():
+        """Carry as a binary counter does. Batches vary, so sizes within `_GROWTH` count as equal."""
+        while len(levels := self.levels) > 1 and _GROWTH * levels[-1].size >= levels[-2].size:
             older, newer = (self._read(level.first, level.last).where("leading") for level in levels[-2:])
             either = [F.coalesce(f"a.{name}", f"b.{name}").alias(name) for name in (*SUFFIX, "leading")]
             # A prefix in both levels was recorded as a match when the newer one was scanned.
