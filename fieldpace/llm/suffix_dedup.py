@@ -61,7 +61,8 @@ def _cut(documents: DataFrame, matches: DataFrame, length: int) -> DataFrame:
 
     Going by the unique ones means that a passage's copies are only ever counted, and never brought together.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), *document_key(), text_or_empty().cast("binary").alias("text"))
+    text = text_or_empty().cast("binary").alias("text")
+    texts = documents.select(F.col("doc_id").cast("long"), *document_key(), text)
     suffixes = texts.join(matches, DOCUMENT_KEY).select(*DOCUMENT_KEY, "text", F.inline("suffixes"))
     context = F.substring("text", F.col("start") + 1, F.col("windows") + length - 1).alias("context")
     # The place is read only where there is a single copy.
@@ -81,13 +82,15 @@ def _cut(documents: DataFrame, matches: DataFrame, length: int) -> DataFrame:
         many = contexts.where(F.col("count").isNotNull())
         many = many.withColumn("shift", F.explode(indexes(F.length("context") - length + 1)))
         many = many.withColumn("start", F.col("start") + F.col("shift"))
-        counted = many.groupBy(F.substring("context", F.col("shift") + 1, length)).agg(F.sum("copies").alias("n"), *place)
+        window = F.substring("context", F.col("shift") + 1, length)
+        counted = many.groupBy(window).agg(F.sum("copies").alias("n"), *place)
         unique = unique.union(counted.where(F.col("n") == 1).select(*DOCUMENT_KEY, "start", F.lit(1)))
 
         stretch = F.struct("start", "windows")
         unique = stage(unique.groupBy(*DOCUMENT_KEY).agg(F.collect_list(stretch).alias("unique")))
     marked = texts.join(matches.join(unique, DOCUMENT_KEY, "left"), DOCUMENT_KEY, "left")
-    stretches = [F.col(f"{kind}.{field}").alias(f"{kind}_{field}") for kind in ("suffixes", "unique") for field in ("start", "windows")]
+    fields = ["suffixes.start", "suffixes.windows", "unique.start", "unique.windows"]
+    stretches = [F.col(field).alias(field.replace(".", "_")) for field in fields]
     marked = marked.select("doc_id", "text", *stretches)
     return marked.mapInArrow(lambda batches: _cut_texts(batches, length), from_arrow_schema(_RESULT))
 

@@ -14,20 +14,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldpace.llm.suffix_sampling import PREFIX_BYTES, SUFFIX, sample_suffixes
-from fieldpace.storage import Scratch, freeing_shuffles, list_names, touch
+from fieldpace.storage import Scratch, freeing_shuffles, list_names, qualified, touch
 
 # Each level that stays is over this many times the size of the next.
 _GROWTH = 1.5
 _MATCH_SCHEMA = "doc_key long, text_key long, start int, windows int, lead int"
 _LEVEL_SCHEMA = f"prefix binary, {_MATCH_SCHEMA}, matched boolean, leading boolean"
 _SETTINGS_MARKER = re.compile(r"length-(\d+)-shards-(\d+)")
-_LEVEL_MARKER = re.compile(r"level-(\d+)-(\d+)-holds-(\d+)")
+_LEVEL_MARKER = re.compile(r"(level-(\d+)-(\d+)-[0-9a-f]+)-holds-(\d+)")
 
 
 @dataclass(frozen=True)
 class Level:
-    """The suffix array of the batches from `first` to `last`."""
+    """The suffix array of the batches from `first` to `last`, and the name of its folder."""
 
+    name: str
     first: int
     last: int
     size: int
@@ -44,20 +45,21 @@ class SuffixIndex:
     def __init__(self, spark: SparkSession, folder: str, length: int = 200, shards: int | None = None):
         if length < PREFIX_BYTES:
             raise ValueError(f"Repeats must be at least {PREFIX_BYTES} bytes long.")
-        self.spark, self.folder, self.length = spark, folder, length
+        self.spark, self.folder, self.length = spark, qualified(spark, folder), length
         self.shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        for stored_length, self.shards in self._markers(_SETTINGS_MARKER):
-            if stored_length != length:
+        for stored_length, stored_shards in self._markers(_SETTINGS_MARKER):
+            if int(stored_length) != length:
                 raise ValueError(f"The index in {folder} is for repeats of {stored_length} bytes.")
+            self.shards = int(stored_shards)
         touch(spark, f"{folder}/length-{length}-shards-{self.shards}")
 
     @property
     def levels(self) -> list[Level]:
         """The levels in use, oldest and largest first."""
         live = []
-        for first, last, size in sorted(self._markers(_LEVEL_MARKER), key=lambda marker: (marker[0], -marker[1])):
-            if not live or first > live[-1].last:
-                live.append(Level(first, last, size))
+        for level in sorted(self._all_levels(), key=lambda level: (level.first, -level.last)):
+            if not live or level.first > live[-1].last:
+                live.append(level)
         return live
 
     def add(self, documents: DataFrame) -> None:
@@ -65,65 +67,70 @@ class SuffixIndex:
         self._merge_equal_levels()
         earlier = self.levels
         batch = earlier[-1].last + 1 if earlier else 0
+        name = _new_name(batch, batch)
         with Scratch(self.spark) as scratch:
             suffixes = scratch.stage(sample_suffixes(documents, self.length))
             listed = suffixes.where(F.col("prefix").isNotNull()).repartition(self.shards, "prefix")
             equals = Window.partitionBy("prefix").orderBy("doc_key")
             leading = F.lag("start").over(equals).isNull()
             matched = F.col("matched") | ~leading | F.lead("start").over(equals).isNotNull()
-            array = self._write(listed.withColumns({"matched": matched, "leading": leading}), batch, batch)
+            array = self._write(listed.withColumns({"matched": matched, "leading": leading}), name)
 
             found = [suffixes.where(F.col("prefix").isNull()), array.where("matched")]
-            found += [_merge_scan(array, self._read(level.first, level.last)) for level in earlier]
+            found += [_merge_scan(array, self._read(level.name)) for level in earlier]
             matches = reduce(DataFrame.union, (rows.select(*SUFFIX) for rows in found))
-            matches.write.parquet(f"{self.folder}/matches-{batch}", mode="overwrite", compression="zstd")
-        self._commit(array, batch, batch)
+            matches.write.parquet(f"{self.folder}/{name}-matches", compression="zstd")
+        self._commit(array, name)
 
     def matches(self) -> DataFrame:
         """Every `SUFFIX` that shares its first 32 bytes with another. A row can occur more than once."""
-        folders = [f"{self.folder}/matches-{n}" for level in self.levels for n in range(level.first, level.last + 1)]
+        folders = [f"{self.folder}/{level.name}-matches" for level in self._all_levels() if level.first == level.last]
         return self.spark.read.schema(_MATCH_SCHEMA).parquet(*folders)
 
     def _merge_equal_levels(self) -> None:
         """Carry as a binary counter does. Batches vary, so sizes within `_GROWTH` count as equal."""
         while len(levels := self.levels) > 1 and _GROWTH * levels[-1].size >= levels[-2].size:
-            older, newer = (self._read(level.first, level.last).where("leading") for level in levels[-2:])
+            older, newer = (self._read(level.name).where("leading") for level in levels[-2:])
             either = [F.coalesce(f"a.{name}", f"b.{name}").alias(name) for name in (*SUFFIX, "leading")]
             # A prefix in both levels was recorded as a match when the newer one was scanned.
-            matched = F.when(F.col("a.leading") & F.col("b.leading"), True).otherwise(F.coalesce("a.matched", "b.matched"))
+            matched = F.coalesce(F.col("a.leading") & F.col("b.leading"), "a.matched", "b.matched").alias("matched")
             both = older.alias("a").join(newer.alias("b").hint("merge"), "prefix", "full")
-            first, last = levels[-2].first, levels[-1].last
-            self._commit(self._write(both.select("prefix", *either, matched.alias("matched")), first, last), first, last)
+            merged = _new_name(levels[-2].first, levels[-1].last)
+            self._commit(self._write(both.select("prefix", *either, matched), merged), merged)
 
-    def _markers(self, pattern: re.Pattern) -> list[tuple[int, ...]]:
-        found = filter(None, map(pattern.fullmatch, list_names(self.spark, self.folder)))
-        return [tuple(map(int, match.groups())) for match in found]
+    def _markers(self, pattern: re.Pattern) -> list[tuple[str, ...]]:
+        return [match.groups() for match in map(pattern.fullmatch, list_names(self.spark, self.folder)) if match]
 
-    def _commit(self, array: DataFrame, first: int, last: int) -> None:
-        touch(self.spark, f"{self.folder}/level-{first}-{last}-holds-{array.count()}")
+    def _all_levels(self) -> list[Level]:
+        return [Level(name, *map(int, numbers)) for name, *numbers in self._markers(_LEVEL_MARKER)]
 
-    def _write(self, suffixes: DataFrame, first: int, last: int) -> DataFrame:
-        """Spark buckets only tables that its catalog knows. They are external, so dropping the name keeps the files."""
-        name = f"suffix_level_{uuid.uuid4().hex}"
+    def _commit(self, array: DataFrame, name: str) -> None:
+        touch(self.spark, f"{self.folder}/{name}-holds-{array.count()}")
+
+    def _write(self, suffixes: DataFrame, name: str) -> DataFrame:
+        """Spark buckets only tables that its catalog knows. They are external, so dropping one keeps its files."""
+        table = f"suffix_level_{uuid.uuid4().hex}"
         writer = suffixes.write.bucketBy(self.shards, "prefix").sortBy("prefix").option("compression", "zstd")
         with freeing_shuffles(self.spark):
-            writer.saveAsTable(name, "parquet", "overwrite", path=self._path(first, last))
-        self.spark.sql(f"DROP TABLE {name}")
-        return self._read(first, last)
+            writer.saveAsTable(table, "parquet", path=f"{self.folder}/{name}")
+        self.spark.sql(f"DROP TABLE {table}")
+        return self._read(name)
 
-    def _read(self, first: int, last: int) -> DataFrame:
-        name = f"suffix_level_{uuid.uuid4().hex}"
-        location = self._path(first, last).replace("\\", "\\\\").replace("'", "\\'")
+    def _read(self, name: str) -> DataFrame:
+        table = f"suffix_level_{uuid.uuid4().hex}"
+        location = f"{self.folder}/{name}".replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
-            f"CREATE TABLE {name} ({_LEVEL_SCHEMA}) USING parquet "
+            f"CREATE TABLE {table} ({_LEVEL_SCHEMA}) USING parquet "
             f"CLUSTERED BY (prefix) SORTED BY (prefix) INTO {self.shards} BUCKETS LOCATION '{location}'"
         )
-        level = self.spark.table(name)
-        self.spark.sql(f"DROP TABLE {name}")
+        level = self.spark.table(table)
+        self.spark.sql(f"DROP TABLE {table}")
         return level
 
-    def _path(self, first: int, last: int) -> str:
-        return f"{self.folder}/level-{first}-{last}"
+
+def _new_name(first: int, last: int) -> str:
+    """Every attempt has a folder of its own, so nothing is ever overwritten."""
+    return f"level-{first}-{last}-{uuid.uuid4().hex[:12]}"
 
 
 def _merge_scan(new: DataFrame, old: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from tests.support.tables import dicts
 
 def assert_exact(cut, rows: list[dict], length: int) -> None:
     expected = without_repeats([row["text"] for row in rows], length)
-    found = [(r["doc_id"], r["n_bytes"], tuple((s["start"], s["end"]) for s in r["spans"]), r["kept"]) for r in dicts(cut)]
+    found = [(doc_id, size, tuple(map(tuple, spans)), bytes(kept)) for doc_id, size, spans, kept in cut.collect()]
     wanted = [(row["doc_id"], size, tuple(spans), kept) for row, (size, spans, kept) in zip(rows, expected)]
     assert Counter(found) == Counter(wanted)
 
@@ -53,7 +53,7 @@ def test_a_lasting_index_merges_levels_and_splits_crowded_prefixes(spark, tmp_pa
     assert_exact(cut_indexed(table(spark, rows), index), rows, 64)
 
     with contextlib.redirect_stdout(io.StringIO()) as plan:
-        suffix_index._merge_scan(index._read(2, 2), index._read(0, 1)).explain()
+        suffix_index._merge_scan(*(index._read(level.name) for level in index.levels)).explain()
     assert "SortMergeJoin" in plan.getvalue() and "Exchange" not in plan.getvalue()
     with pytest.raises(ValueError, match="64 bytes"):
         SuffixIndex(spark, str(tmp_path), length=200)
