@@ -55,7 +55,9 @@ def first_lines(documents: DataFrame, percent: int, miss_rate: float) -> DataFra
         lines = texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         lines = lines.withColumn("line", _trimmed(F.col("line"))).where(F.col("line") != "")
         lines = lines.withColumns({name: F.xxhash64(F.lit(name), "line") for name in _FINGERPRINT})
-        signed = _with_buckets(first_per_group(lines, _FINGERPRINT, _PLACE), bands_needed(percent, miss_rate))
+        first = F.min(F.struct(*_PLACE, "line")).alias("first")
+        distinct = lines.groupBy(*_FINGERPRINT).agg(first, F.count("*").alias("copies"))
+        signed = _with_buckets(distinct.select("*", "first.*"), bands_needed(percent, miss_rate))
         signed = scratch.stage(signed.withColumn("item", F.monotonically_increasing_id()))
         places = signed.select("item", *_PLACE)
 
@@ -66,7 +68,7 @@ def first_lines(documents: DataFrame, percent: int, miss_rate: float) -> DataFra
             line = _trimmed(F.get("lines", F.col("line_no")))
             return held.select("lines", F.inline("wanted")).select("item", line.alias("text"))
 
-        bands = signed.select("item", F.explode("buckets").alias("bucket"))
+        bands = signed.select("item", "copies", F.explode("buckets").alias("bucket"))
         roots = similar_groups(bands, Similarity(percent, texts_of, _shingle_set), scratch)
         grouped = places.join(broadcast_if_small(roots), "item", "left").withColumn("root", F.coalesce("root", "item"))
         firsts = first_per_group(grouped.drop("item"), ["root"], _PLACE)
@@ -103,7 +105,7 @@ def _with_buckets(lines: DataFrame, bands: int) -> DataFrame:
     So a shingle costs an eighth of a full signature. Each hash function gives two bands, of the MinHashes of half
     the bins. The halves are cut differently every time, and a half without any shingle gives no bucket.
     """
-    keys = [*_FINGERPRINT, *_PLACE]
+    keys = [*_FINGERPRINT, *_PLACE, "copies"]
     coded = lines.select(*keys, F.encode("line", "UTF-32").alias("coded"))
     starts = coded.withColumn("start", F.explode(_shingle_starts(F.col("coded"))))
     hashes = starts.select(*keys, _shingle_hash(F.col("coded"), F.col("start")).alias("hash"))
@@ -119,7 +121,7 @@ def _with_buckets(lines: DataFrame, bands: int) -> DataFrame:
         return F.bit_xor(F.when(is_in_half, F.xxhash64(F.lit(band), f"least_{function}")))
 
     signed = bins.groupBy(*keys).agg(F.array(*map(band_key, range(bands))).alias("buckets"))
-    return signed.select(*_PLACE, F.array_compact("buckets").alias("buckets"))
+    return signed.select(*_PLACE, "copies", F.array_compact("buckets").alias("buckets"))
 
 
 def _shingle_set(line: Column) -> Column:

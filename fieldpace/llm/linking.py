@@ -50,11 +50,14 @@ class Similarity:
 
 
 def similar_groups(bands: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """`item` and `root` (see `union_find`) for the long `item` and `bucket` of `bands`, which is read repeatedly."""
+    """`item` and `root` (see `union_find`) for the long `item`, its `copies` and each `bucket` in staged `bands`."""
     shared = scratch.stage(bands.groupBy("bucket").count().where(F.col("count") > 1))
-    # The fuller an item's buckets, the closer it is to the middle of its group, and the lower its rank.
-    rank = F.struct((-F.sum("count").over(Window.partitionBy("item"))).alias("weight"), "item")
-    members = scratch.stage(join_lookup(bands, shared, ["bucket"], ["item"]).select("item", "bucket", rank.alias("rank")))
+    # The fuller an item's buckets, the closer it is to the middle of its group, and the lower its rank. Of those
+    # that are in all the fullest, the one that is copied most often is most likely what the others were made from.
+    fullness = F.sum("count").over(Window.partitionBy("item"))
+    rank = F.struct((-fullness).alias("emptiness"), (-F.col("copies")).alias("rarity"), "item")
+    members = join_lookup(bands, shared, ["bucket"], ["item"])
+    members = scratch.stage(members.select("item", "bucket", rank.alias("rank")))
     choices = scratch.stage(_choose_pivots(members, scratch))
     verifier = _Verifier(similarity, scratch.stage(similarity.texts_of(choices.select("item"))), scratch)
 

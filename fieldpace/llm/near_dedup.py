@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from fieldpace.llm.arrays import values_and_offsets
 from fieldpace.llm.hyperminhash import BUCKETS, band_keys, band_rows, estimate_jaccard, mix, registers_of
 from fieldpace.llm.linking import Similarity, similar_groups, with_both_ends
-from fieldpace.llm.text import DOCUMENT_KEY, document_key, indexes, keyed_rows, let, text_or_empty, words_of
-from fieldpace.operators.groups import broadcast_if_small, first_per_group, join_lookup
+from fieldpace.llm.text import DOCUMENT_KEY, distinct_keyed_rows, document_key, indexes, let, text_or_empty, words_of
+from fieldpace.operators.groups import broadcast_if_small, join_lookup
 from fieldpace.storage import Scratch, stage
 
 SHINGLE_WORDS = 5
@@ -80,15 +80,18 @@ def _components(documents: DataFrame, percent: int, miss_rate: float) -> DataFra
     with Scratch(documents.sparkSession) as scratch:
         encoded = texts.withColumn("text", F.col("text").cast("binary"))
         sketched = scratch.stage(encoded.mapInArrow(lambda batches: _sketch(batches, rows), _SKETCH_SCHEMA))
-        sets = first_per_group(sketched.where(F.col("n_shingles") > 0), ["fingerprint"], DOCUMENT_KEY)
-        sets = scratch.stage(sets.withColumn("item", F.monotonically_increasing_id()))
+        first = F.min(F.struct(*DOCUMENT_KEY, "doc_id", "n_shingles", "registers", "buckets")).alias("first")
+        sets = sketched.where(F.col("n_shingles") > 0).groupBy("fingerprint").agg(first, F.count("*").alias("copies"))
+        item = F.monotonically_increasing_id().alias("item")
+        sets = scratch.stage(sets.select(item, "fingerprint", "copies", "first.*"))
 
         def texts_of(items: DataFrame) -> DataFrame:
             wanted = scratch.stage(sets.select("item", *DOCUMENT_KEY).join(broadcast_if_small(items), "item"))
             return texts.join(broadcast_if_small(wanted), DOCUMENT_KEY).select("item", "text").dropDuplicates(["item"])
 
         similarity = Similarity(percent, texts_of, shingle_set, lambda pairs: _promising(pairs, sets, percent / 100))
-        roots = similar_groups(sets.select("item", F.explode("buckets").alias("bucket")), similarity, scratch)
+        bands = sets.select("item", "copies", F.explode("buckets").alias("bucket"))
+        roots = similar_groups(bands, similarity, scratch)
 
         grouped = sets.join(broadcast_if_small(roots), "item", "left").withColumn("root", F.coalesce("root", "item"))
         document = F.struct(*DOCUMENT_KEY, "doc_id")
