@@ -29,6 +29,8 @@ from fieldpace.storage import Scratch
 SLICE_MEMBERS = 1_024
 _BITMAP = [f"bits_{i}" for i in range(32)]
 _PAIR = ["item", "other"]
+# Texts take many times their stored size in memory, so the pairs are broadcast rather than any more texts than this.
+_TINY_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -196,7 +198,7 @@ def with_both_ends(pairs: DataFrame, table: DataFrame) -> DataFrame:
     Where either is small, only the rows of the table that the pairs need are shuffled, or none.
     """
     others = table.toDF(*("other" if name == "item" else f"other_{name}" for name in table.columns))
-    if is_small(table) or not is_small(pairs):
+    if is_small(table, _TINY_BYTES) or not is_small(pairs):
         return join_lookup(spread(pairs, _PAIR), others, ["other"], ["item"]).join(broadcast_if_small(table), "item")
     needed = table.join(F.broadcast(pairs.select("item")), "item", "left_semi")
     return F.broadcast(pairs).join(others, "other").join(needed, "item")
