@@ -76,7 +76,8 @@ def similar_groups(bands: DataFrame, similarity: Similarity, scratch: Scratch) -
     new_spokes = verifier.compare(scratch.stage(_without(spokes, stars, _PAIR)))
     circles = stars.join(broadcast_if_small(spokes), _PAIR, "left_semi").unionByName(new_spokes)
 
-    couples = _without(buckets.where(F.col("count") == 2).select(*_PAIR), choices, _PAIR).withColumn("gap", F.lit(0))
+    tried = choices.select(F.least(*_PAIR).alias("item"), F.greatest(*_PAIR).alias("other"))
+    couples = _without(buckets.where(F.col("count") == 2).select(*_PAIR), tried, _PAIR).withColumn("gap", F.lit(0))
     doubtful = scratch.stage(_borderline_pairs(circles, roots, similarity, scratch).unionByName(couples))
     links = [roots, new_spokes.where("similar").select(*_PAIR), verifier.join_sides(doubtful, roots)]
     return connect(links[0].toDF(*_PAIR).union(links[1]).union(links[2]), scratch)
