@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fieldpace.llm.linking import Similarity, similar_groups
 from fieldpace.llm.text import DOCUMENT_KEY, document_key, indexes, keyed_rows, let, rows_with_text
 from fieldpace.operators.groups import broadcast_if_small, first_per_group
-from fieldpace.storage import Scratch, stage
+from fieldpace.storage import Scratch, default_setting, stage
 
 # Long enough that unrelated lines of one language share next to none.
 SHINGLE_CHARS = 8
@@ -22,6 +22,8 @@ _BINS = 2 * BAND_ROWS
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 # Lines are sliced as UTF-32, in which finding the nth character takes no scan.
 _CHAR_BYTES = 4
+# How many groups, as a power of two, Spark aggregates on its fast path. A task has eight for each of its lines.
+_FAST_GROUPS_SETTING = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 _FINGERPRINT = ["high", "low"]
 _PLACE = [*DOCUMENT_KEY, "line_no"]
 
@@ -58,7 +60,8 @@ def first_lines(documents: DataFrame, percent: int, miss_rate: float) -> DataFra
         first = F.min(F.struct(*_PLACE, "line")).alias("first")
         distinct = lines.groupBy(*_FINGERPRINT).agg(first, F.count("*").alias("copies"))
         signed = _with_buckets(distinct.select("*", "first.*"), bands_needed(percent, miss_rate))
-        signed = scratch.stage(signed.withColumn("item", F.monotonically_increasing_id()))
+        with default_setting(documents.sparkSession, _FAST_GROUPS_SETTING, 19):
+            signed = scratch.stage(signed.withColumn("item", F.monotonically_increasing_id()))
         places = signed.select("item", *_PLACE)
 
         def texts_of(items: DataFrame) -> DataFrame:
