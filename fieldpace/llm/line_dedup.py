@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldpace.llm.linking import Similarity, similar_groups
-from fieldpace.llm.text import DOCUMENT_KEY, document_key, indexes, keyed_rows, let, rows_with_text
+from fieldpace.llm.text import DOCUMENT_KEY, distinct_keyed_rows, document_key, indexes, let, rows_with_text
 from fieldpace.operators.groups import broadcast_if_small, first_per_group
 from fieldpace.storage import Scratch, default_setting, stage
 
@@ -85,7 +85,7 @@ def bands_needed(percent: int, miss_rate: float) -> int:
 
 def _cleaned(documents: DataFrame, percent: int, miss_rate: float) -> DataFrame:
     firsts = first_lines(documents, percent, miss_rate)
-    rows = keyed_rows(documents).dropDuplicates(DOCUMENT_KEY).join(firsts, DOCUMENT_KEY, "left")
+    rows = distinct_keyed_rows(documents).join(firsts, DOCUMENT_KEY, "left")
     kept = F.coalesce("firsts", F.array().cast("array<int>"))
 
     def remaining(lines: Column) -> Column:

@@ -49,8 +49,7 @@ def drop_near_duplicates(documents: DataFrame, percent: int = 80, miss_rate: flo
     """One row, with all its columns, of each component of `near_duplicates`. Of repeated rows, too, one stays."""
     verdicts = _components(documents, percent, miss_rate)
     dropped = stage(verdicts.where(~F.col("kept")).select(*DOCUMENT_KEY))
-    kept = keyed_rows(documents).join(broadcast_if_small(dropped), DOCUMENT_KEY, "left_anti")
-    return kept.dropDuplicates(DOCUMENT_KEY).select("row.*")
+    return distinct_keyed_rows(documents).join(broadcast_if_small(dropped), DOCUMENT_KEY, "left_anti").select("row.*")
 
 
 def shingle_set(text: Column) -> Column:

@@ -44,6 +44,13 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
     return documents.select(*document_key(), F.struct("*").alias("row"))
 
 
+def distinct_keyed_rows(documents: DataFrame) -> DataFrame:
+    """`keyed_rows` with one of each repeated row. Whether there can be any shows in the ids, without reading texts."""
+    rows = keyed_rows(documents)
+    has_unique_ids = documents.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty()
+    return rows if has_unique_ids else rows.dropDuplicates(DOCUMENT_KEY)
+
+
 def rows_with_text(rows: DataFrame, text: str) -> DataFrame:
     """The columns of `row`, with its text replaced by the column `text`, and `n_chars`, if any, brought up to date."""
     fields = rows.schema["row"].dataType
