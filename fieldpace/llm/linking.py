@@ -79,8 +79,8 @@ def similar_groups(bands: DataFrame, similarity: Similarity, scratch: Scratch) -
     tried = choices.select(F.least(*_PAIR).alias("item"), F.greatest(*_PAIR).alias("other"))
     couples = _without(buckets.where(F.col("count") == 2).select(*_PAIR), tried, _PAIR).withColumn("gap", F.lit(0))
     doubtful = scratch.stage(_borderline_pairs(circles, roots, similarity, scratch).unionByName(couples))
-    links = [roots, new_spokes.where("similar").select(*_PAIR), verifier.join_sides(doubtful, roots)]
-    return connect(links[0].toDF(*_PAIR).union(links[1]).union(links[2]), scratch)
+    links = roots.toDF(*_PAIR).union(new_spokes.where("similar").select(*_PAIR))
+    return connect(links.union(verifier.join_sides(doubtful, roots)), scratch)
 
 
 def _choose_pivots(members: DataFrame, scratch: Scratch) -> DataFrame:
@@ -116,7 +116,10 @@ def _borderline_pairs(circles: DataFrame, roots: DataFrame, similarity: Similari
     # many shingles as their bitmaps do in bits.
     changes = live.withColumn("change", F.explode_outer(F.concat("extra", "missing")))
     changes = changes.withColumns(
-        {"word": F.pmod(F.shiftright("change", 6), F.lit(len(_BITMAP))), "bit": F.expr("shiftleft(1L, int(change & 63))")}
+        {
+            "word": F.pmod(F.shiftright("change", 6), F.lit(len(_BITMAP))),
+            "bit": F.expr("shiftleft(1L, int(change & 63))"),
+        }
     )
     words = (F.when(F.col("word") == i, F.col("bit")).otherwise(0) for i in range(len(_BITMAP)))
     bitmap = [F.bit_xor(word).alias(name) for word, name in zip(words, _BITMAP)]
@@ -154,7 +157,7 @@ class _Verifier:
         return pairs if screen is None else self.scratch.stage(screen(pairs))
 
     def compare(self, pairs: DataFrame) -> DataFrame:
-        """Each pair's verdict, the item's `size` and `shared` shingles, and hashes of its `extra` and `missing` ones."""
+        """Each pair's verdict, the item's `size` and `shared` shingles, and hashes of those `extra` or `missing`."""
 
         def hashed(shingles: Column) -> Column:
             return F.transform(shingles, lambda shingle: F.xxhash64("other", shingle))
@@ -185,7 +188,8 @@ class _Verifier:
         sets = self._with_sets(self.scratch.stage(pairs))
         shared = F.size(F.array_intersect("own", "theirs")).cast("long").alias("shared")
         counted = sets.select(*_PAIR, "sides", shared, (F.size("own") + F.size("theirs")).alias("sizes"))
-        return self.scratch.stage(counted.withColumn("similar", self.similarity.reached(F.col("shared"), F.col("sizes"))))
+        similar = self.similarity.reached(F.col("shared"), F.col("sizes"))
+        return self.scratch.stage(counted.withColumn("similar", similar))
 
     def _with_sets(self, pairs: DataFrame) -> DataFrame:
         both = with_both_ends(pairs, self.texts)
