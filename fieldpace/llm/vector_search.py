@@ -7,6 +7,7 @@ joined to their exact vectors in the order of their best possible score, until n
 
 import math
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,9 @@ from fieldpace.storage import Scratch, stage
 BLOCK_ROWS = 8_192
 # Queries whose bounds against one shard are in memory together.
 _QUERIES_AT_ONCE = 128
+_TASKS_PER_CORE = 16
+# The longest lane, which bounds the work that is lost with a task.
+_LANE_SHARDS = 256
 _FILE_SCHEMA = "shard long, vec_ids array<long>, dimensions int, cells binary, lows binary, highs binary"
 _BOUNDS_SCHEMA = "query_id long, vec_id long, best_case double"
 
@@ -91,26 +95,37 @@ def approximation_file(vectors: DataFrame, shards: int, bits: int) -> DataFrame:
 
 
 def scan_bounds(queries: DataFrame, approximations: DataFrame, shards: int, k: int, block_rows: int) -> DataFrame:
-    """`query_id`, `vec_id` and the `best_case` score of the pairs that no `k` others of a shard are sure to beat."""
+    """`query_id`, `vec_id` and the `best_case` score of the pairs that no `k` others scanned so far are sure to beat.
+
+    The shards are dealt to lanes, enough to occupy the cluster. A block of queries passes through a lane shard
+    by shard and keeps its bounds, so its candidates grow with the logarithm of the lane's length.
+    """
     blocks = max(1, math.ceil(queries.count() / block_rows))
+    tasks = _TASKS_PER_CORE * queries.sparkSession.sparkContext.defaultParallelism
+    lanes = min(shards, math.ceil(max(tasks / blocks, shards / _LANE_SHARDS)))
+    keys = ["block", "lane"]
 
     def each(count: int):
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tile in batch.to_struct_array():
-                yield from _scan_tile(tile, k)
+        tiles = (tile for batch in batches for tile in batch.to_struct_array())
+        for _, lane in groupby(tiles, lambda tile: [tile[key].as_py() for key in keys]):
+            assured = {}
+            for tile in lane:
+                yield from _scan_tile(tile, k, assured)
 
     block = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("block")
     packed = queries.groupBy(block).agg(F.collect_list(F.struct("query_id", "query")).alias("queries"))
-    tasks = min(shards * blocks, 16 * queries.sparkSession.sparkContext.defaultParallelism)
-    sides = [packed.withColumn("shard", each(shards)), approximations.withColumn("block", each(blocks))]
-    asking, answering = (side.repartition(tasks, "shard", "block") for side in sides)
-    return asking.join(answering.hint("merge"), ["shard", "block"]).mapInArrow(scan, _BOUNDS_SCHEMA)
+    dealt = approximations.withColumn("lane", F.col("shard") % lanes)
+    sides = [packed.withColumn("lane", each(lanes)), dealt.withColumn("block", each(blocks))]
+    asking, answering = (side.repartition(blocks * lanes, *keys) for side in sides)
+    # A merge join streams its left side, so only the one block of queries is held, not the lane.
+    return answering.join(asking.hint("merge"), keys).mapInArrow(scan, _BOUNDS_SCHEMA)
 
 
-def _scan_tile(tile: pa.StructScalar, k: int) -> Iterator[pa.RecordBatch]:
+def _scan_tile(tile: pa.StructScalar, k: int, assured: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """`assured` holds each query's `k` highest worst cases so far, by slice of the block, and is brought up to date."""
     vec_ids, dimensions = tile["vec_ids"].values.to_numpy(), tile["dimensions"].as_py()
     cells = np.frombuffer(tile["cells"].as_py(), np.uint8).reshape(-1, dimensions)
     edges = (np.frombuffer(tile[name].as_py()).reshape(-1, dimensions) for name in ("lows", "highs"))
@@ -125,9 +140,12 @@ def _scan_tile(tile: pa.StructScalar, k: int) -> Iterator[pa.RecordBatch]:
         middle, margin = queries @ centres.T, np.abs(queries) @ radii.T
         best_case, worst_case = middle + margin, middle - margin
         is_open = query_ids[:, None] != vec_ids
-        if len(vec_ids) > k:
-            worst_case[~is_open] = -np.inf
-            is_open &= best_case >= np.partition(worst_case, -k, axis=1)[:, -k, None]
+        worst_case[~is_open] = -np.inf
+        highest = np.hstack([assured[first], worst_case]) if first in assured else worst_case
+        if highest.shape[1] >= k:
+            highest = np.partition(highest, -k, axis=1)[:, -k:].copy()
+            is_open &= best_case >= highest[:, :1]
+        assured[first] = highest
         rows, columns = np.nonzero(is_open)
         pairs = {"query_id": query_ids[rows], "vec_id": vec_ids[columns]}
         yield pa.record_batch(pairs | {"best_case": best_case[is_open]})

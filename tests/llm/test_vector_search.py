@@ -47,3 +47,20 @@ def test_the_query_matches_its_sql(spark):
     statement = resources.read_text("fieldpace.llm", "nearest_vectors.sql")
     expected = run_sql(statement, sample_dir(), embeddings=pq.read_table(f"{sample_dir()}/embeddings.parquet"))
     assert_same_rows(queries.nearest_vectors(spark, sample_dir()), expected)
+
+
+def test_bounds_carry_from_shard_to_shard(spark, monkeypatch):
+    """Two blocks of two slices each pass through two lanes, and keep far fewer than `k` vectors of each shard."""
+    monkeypatch.setattr(vector_search, "_TASKS_PER_CORE", 1)
+    values = np.random.default_rng(3).integers(-20, 20, (600, 4))
+    vectors = spark.createDataFrame(list(enumerate(values.tolist())), "vec_id long, embedding array<long>")
+    queries, shards, k = 300, 60, 3
+    approximations = vector_search.approximation_file(vectors, shards, bits=8)
+    asking = vectors.where(f"vec_id < {queries}").toDF("query_id", "query")
+    found = {row[:2] for row in vector_search.scan_bounds(asking, approximations, shards, k, block_rows=150).collect()}
+
+    scores = values[:queries] @ values.T
+    np.fill_diagonal(scores, scores.min() - 1)
+    needed = np.argwhere(scores >= np.sort(scores)[:, -k, None])
+    assert set(map(tuple, needed.tolist())) <= found
+    assert len(found) < queries * shards * k / 5
