@@ -1,16 +1,17 @@
 """Find license notices anywhere in a text: MinHash bands retrieve candidates, and shingle containment decides.
 
 A notice is a small part of its document, so signatures are taken of overlapping windows instead of whole
-texts. Notices are cut into pieces of at most half a window, so that any copy of a piece lies inside one window.
+texts, and of pieces of at most half a window instead of whole notices. Pieces only say where to look for a notice:
+its containment is then counted over all of its shingles.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fieldpace.llm.license_notices import common_notices
-from fieldpace.llm.text import indexes, text_or_empty
+from fieldpace.llm.text import indexes, let, text_or_empty
 from fieldpace.operators.groups import join_lookup
 from fieldpace.storage import stage
 
@@ -27,56 +28,62 @@ def scan_licenses(
     """One row per document and license found: `doc_id`, `license`, `containment` and `first_word`, from 0.
 
     `notices` has `family`, `license` and a `notice` of at least three words; by default `common_notices`.
-    Words are runs of letters and digits, in any case. A piece of a notice is found where one window holds
-    `min_percent` of its shingles. `containment` is the share of the notice's shingles found in that way, and must
-    reach `min_percent` too. Licenses of one family differ in a few words, so only the best match of a family
-    is reported, or all that tie. The bands miss a piece with probability below `miss_rate`.
+    Words are runs of letters and digits, in any case. A notice is found where `min_percent` of its shingles lie
+    within one span: twice its length, rounded up to whole windows. `containment` is the share found there; a match
+    that suffices borrows none from a further copy of the wording. Licenses of one family differ in a few words, so
+    only the best match of a family is reported, or all that tie. The bands miss a match with probability below
+    `miss_rate`.
 
     Only `doc_id` and `text` are read, and texts are scanned whole. Null and empty texts match nothing, a null
     id is passed on, and repeated rows are reported once. No rows give no rows.
     """
-    pieces = stage(notice_pieces(common_notices(documents.sparkSession) if notices is None else notices, min_percent))
-    sizes = [size for (size,) in pieces.select(F.size("piece_shingles")).distinct().collect()]
-    bands = max((bands_needed(size, min_percent, miss_rate) for size in sizes), default=1)
-    index = stage(pieces.select("piece", F.explode(_band_keys(F.col("piece_shingles"), bands)).alias("band_key")))
-
-    windows = _windows(documents, pieces)
-    probes = windows.withColumn("band_key", F.explode(_band_keys(F.col("found.shingle"), bands)))
-    retrieved = join_lookup(probes, index, ["band_key"], _DOCUMENT).select(*_DOCUMENT, "found", "piece").distinct()
-    shared = F.filter("found", lambda found: F.array_contains("piece_shingles", found["shingle"]))
-    compared = join_lookup(retrieved, pieces, ["piece"], _DOCUMENT).withColumn("found", shared)
-    verified = compared.where(F.size(F.array_distinct("found.shingle")) >= F.col("needed"))
-
-    matches = (
-        verified.select(*_DOCUMENT, *_NOTICE, "notice_size", F.inline("found"))
-        .groupBy(*_DOCUMENT, *_NOTICE, "notice_size")
-        .agg(F.size(F.collect_set("shingle")).alias("n_found"), F.min("position").alias("first_word"))
-        .where(100 * F.col("n_found") >= min_percent * F.col("notice_size"))
-        .withColumn("containment", F.col("n_found") / F.col("notice_size"))
-    )
+    wording = stage(_wording(common_notices(documents.sparkSession) if notices is None else notices))
+    pieces = stage(notice_pieces(wording, min_percent))
+    sizes = pieces.select(F.size("piece_shingles"), "n_windows", "span").distinct().collect()
+    bands = max((bands_needed(size, min_percent, miss_rate, n_windows) for size, n_windows, _ in sizes), default=1)
+    longest_span = max((span for _, _, span in sizes), default=1)
+
+    known = stage(_known_shingles(documents, pieces))
+    hits = _hits(known, wording, _candidates(_windows(known), pieces, bands))
+    matches = _matches(_with_passages(hits), min_percent, longest_span)
+
     place = F.rank().over(Window.partitionBy(*_DOCUMENT, "family").orderBy(F.desc("containment")))
     best = matches.withColumn("place", place).where(F.col("place") == 1)
     by_license = best.groupBy(*_DOCUMENT, "family", "license", "containment")
     return by_license.agg(F.min("first_word").alias("first_word")).drop("text_key", "family")
 
 
-def bands_needed(piece_size: int, min_percent: int, miss_rate: float) -> int:
-    """How many bands of one MinHash each retrieve a piece even from the least similar window that matches it."""
-    shared = math.ceil(piece_size * min_percent / 100)
+def bands_needed(piece_size: int, min_percent: int, miss_rate: float, n_windows: int = 1) -> int:
+    """How many bands of one MinHash each retrieve a piece whose match is spread over `n_windows` full windows."""
+    shared = math.ceil(piece_size * min_percent / (100 * n_windows))
     least_similarity = shared / (2 * STRIDE + piece_size - shared)
     return math.ceil(math.log(miss_rate) / math.log1p(-least_similarity))
 
 
-def notice_pieces(notices: DataFrame, min_percent: int) -> DataFrame:
-    """Each notice's shingles in equally long pieces, with the number `needed` of each and the `notice_size`."""
-    shingles = _shingles(notices.select(*_NOTICE).distinct(), _NOTICE, F.col("notice"))
-    notice = Window.partitionBy(*_NOTICE)
-    length = F.count("*").over(notice)
-    number = F.floor(F.col("position") * F.ceil(length / STRIDE) / length)
-    cut = shingles.withColumns({"number": number, "notice_size": F.size(F.collect_set("shingle").over(notice))})
-    pieces = cut.groupBy(*_NOTICE, "notice_size", "number").agg(F.collect_set("shingle").alias("piece_shingles"))
-    needed = F.ceil(F.size("piece_shingles") * min_percent / 100)
-    return pieces.withColumns({"piece": F.xxhash64(*_NOTICE, "number"), "needed": needed}).drop("number")
+def notice_pieces(wording: DataFrame, min_percent: int) -> DataFrame:
+    """Each notice's distinct shingles in equally long pieces, with the number of each `needed` in one window.
+
+    A span that holds `min_percent` of a notice holds that share of at least one piece, and `n_windows` cover
+    the span. So every match has a window with the `needed` shingles of some piece.
+    """
+    notice = Window.partitionBy("notice_key").orderBy("offset")
+    size = F.col("notice_size")
+    cut = wording.withColumn("number", F.floor((F.row_number().over(notice) - 1) * F.ceil(size / STRIDE) / size))
+    pieces = cut.groupBy("notice_key", "span", "number").agg(F.collect_set("shingle").alias("piece_shingles"))
+    n_windows = F.ceil(F.col("span") / (2 * STRIDE)) + 1
+    needed = F.ceil(F.size("piece_shingles") * min_percent / (100 * n_windows))
+    return pieces.withColumns({"n_windows": n_windows, "needed": needed}).drop("number")
+
+
+def _wording(notices: DataFrame) -> DataFrame:
+    """Each notice's distinct shingles with their first `offset` and `last_offset`, its `notice_size` and `span`."""
+    keys = ["family", "license", "notice_key"]
+    keyed = notices.select(*_NOTICE).distinct().withColumn("notice_key", F.xxhash64(*_NOTICE))
+    shingles = _shingles(keyed, keys, F.col("notice")).groupBy(*keys, "shingle")
+    shingles = shingles.agg(F.min("position").alias("offset"), F.max("position").alias("last_offset"))
+    notice = Window.partitionBy("notice_key")
+    span = 2 * STRIDE * F.ceil((F.max("last_offset").over(notice) + 1) / STRIDE)
+    return shingles.withColumns({"notice_size": F.count("*").over(notice), "span": span})
 
 
 def _shingles(rows: DataFrame, keys: list[str], text: Column) -> DataFrame:
@@ -87,21 +94,83 @@ def _shingles(rows: DataFrame, keys: list[str], text: Column) -> DataFrame:
     return starts.select(*keys, "position", F.lower(F.concat_ws(" ", *words)).alias("shingle"))
 
 
-def _windows(documents: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The windows that could hold a piece, with the shingles `found` in them that some notice has.
+def _known_shingles(documents: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The documents' shingles that some notice has, each with the least number `needed` of a piece that has it.
 
     Other shingles can't add to any containment. Leaving them out only raises a window's similarity to a piece,
     and spares most windows their signature and the shuffle.
     """
-    wording = pieces.select(F.explode("piece_shingles").alias("shingle"), "needed")
-    wording = stage(wording.groupBy("shingle").agg(F.min("needed").alias("needed")))
+    wanted = pieces.select(F.explode("piece_shingles").alias("shingle"), "needed")
+    wanted = stage(wanted.groupBy("shingle").agg(F.min("needed").alias("needed")))
     keyed = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    known = join_lookup(_shingles(keyed, _DOCUMENT, text_or_empty()), wording, ["shingle"], _DOCUMENT)
+    return join_lookup(_shingles(keyed, _DOCUMENT, text_or_empty()), wanted, ["shingle"], _DOCUMENT)
+
+
+def _windows(known: DataFrame) -> DataFrame:
+    """The windows that could hold enough of a piece, with the shingles `found` in them."""
     last = F.floor(F.col("position") / STRIDE)
     windows = known.withColumn("window", F.explode(F.array(last - 1, last))).groupBy(*_DOCUMENT, "window")
-    found = F.collect_set(F.struct("position", "shingle")).alias("found")
-    gathered = windows.agg(found, F.min("needed").alias("needed"))
-    return gathered.where(F.size("found") >= F.col("needed")).select(*_DOCUMENT, F.sort_array("found").alias("found"))
+    gathered = windows.agg(F.collect_set("shingle").alias("found"), F.min("needed").alias("needed"))
+    return gathered.where(F.size("found") >= F.col("needed")).drop("needed")
+
+
+def _candidates(windows: DataFrame, pieces: DataFrame, bands: int) -> DataFrame:
+    """Where to look for each notice: the blocks, one span long, within a span of a window that retrieves a piece."""
+    band_key = F.explode(_band_keys(F.col("piece_shingles"), bands)).alias("band_key")
+    index = stage(pieces.select("notice_key", "span", band_key))
+    probes = windows.select(*_DOCUMENT, "window", F.explode(_band_keys(F.col("found"), bands)).alias("band_key"))
+    first, last = (F.floor((F.col("window") * STRIDE + step) / F.col("span")) for step in (0, 2 * STRIDE - 1))
+    block = F.explode(F.sequence(first - 1, last + 1)).alias("block")
+    retrieved = join_lookup(probes, index, ["band_key"], _DOCUMENT).drop("band_key").distinct()
+    return retrieved.select(*_DOCUMENT, "notice_key", block)
+
+
+def _hits(known: DataFrame, wording: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Every `position` in a notice's candidate blocks at which one of its shingles stands."""
+    hits = join_lookup(known.drop("needed"), wording, ["shingle"], _DOCUMENT).drop("shingle")
+    hits = hits.withColumn("block", F.floor(F.col("position") / F.col("span"))).alias("hit")
+    same = [F.col(f"hit.{name}").eqNullSafe(F.col(f"candidate.{name}")) for name in candidates.columns]
+    return hits.join(candidates.alias("candidate"), same, "left_semi").drop("block").distinct()
+
+
+def _with_passages(hits: DataFrame) -> DataFrame:
+    """Number each hit's `passage`. A new one starts where the text goes back in the notice and repeats some of it.
+
+    That tells neighbouring notices apart, and leaves one whose clauses were only reordered in one passage.
+    """
+    keys = [*_DOCUMENT, "notice_key"]
+    in_text = Window.partitionBy(*keys).orderBy("position")
+    same_shingle = Window.partitionBy(*keys, "offset").orderBy("position")
+
+    def is_near(window: WindowSpec) -> Column:
+        return F.col("position") - F.lag("position").over(window) < F.col("span")
+
+    goes_on = is_near(in_text) & (F.col("last_offset") > F.lag("offset").over(in_text))
+    runs = hits.withColumn("turns", ~goes_on).withColumn("run", F.count_if("turns").over(in_text))
+    runs = runs.withColumn("repeats", is_near(same_shingle) & (F.lag("run").over(same_shingle) < F.col("run")))
+    runs = runs.withColumn("starts", F.col("turns") & F.bool_or("repeats").over(Window.partitionBy(*keys, "run")))
+    return runs.select(*hits.columns, F.count_if("starts").over(in_text).alias("passage"))
+
+
+def _matches(hits: DataFrame, min_percent: int, longest_span: int) -> DataFrame:
+    """The spans that start at a hit and reach `min_percent`, counted to the end of the passage in which they do."""
+    following = Window.partitionBy(*_DOCUMENT, "notice_key").orderBy("position").rangeBetween(0, longest_span - 1)
+    spans = hits.withColumn("found", F.collect_list(F.struct("position", "offset", "passage")).over(following))
+    inside = F.filter("found", lambda hit: hit["position"] < F.col("position") + F.col("span"))
+    spans = spans.withColumn("found", F.sort_array(inside))
+
+    offsets = F.array_distinct("found.offset")
+    needed = F.ceil(F.col("notice_size") * min_percent / 100).cast("int")
+    deciding = F.array_position("found.offset", F.get(offsets, needed - 1)).cast("int") - 1
+    enough = spans.where(F.size(offsets) >= needed).withColumn("last_passage", F.get("found.passage", deciding))
+    counted = let(F.col("last_passage"), lambda last: F.filter("found", lambda hit: hit["passage"] <= last))
+    return enough.withColumn("found", counted).select(
+        *_DOCUMENT,
+        "family",
+        "license",
+        (F.size(offsets) / F.col("notice_size")).alias("containment"),
+        F.col("position").alias("first_word"),
+    )
 
 
 def _band_keys(shingles: Column, bands: int) -> Column:

@@ -1,5 +1,7 @@
 """Finding license notices at any place in made-up texts."""
 
+import re
+
 import pytest
 
 from fieldpace.llm.license_notices import common_notices
@@ -8,6 +10,15 @@ from tests.llm.corpus import document, odd_documents, prose, table
 from tests.support.tables import tuples
 
 
+def _words(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower())
+
+
+def _containment(notice: str, text: str) -> float:
+    wanted, there = (set(zip(words, words[1:], words[2:])) for words in map(_words, (notice, text)))
+    return len(wanted & there) / len(wanted)
+
+
 def test_every_notice_is_found_as_its_own_license_and_clean_texts_are_left_alone(spark):
     notices = tuples(common_notices(spark), "license", "notice")
     rows = [document(i, f"{prose(i, i)} {notice.upper()}.\n{prose(i, 9)}") for i, (_, notice) in enumerate(notices)]
@@ -27,6 +38,38 @@ def test_containment_is_exact_and_needs_the_words_together(spark, nothing_is_sma
     assert tuples(scan_licenses(table(spark, []), notices)) == []
 
 
+def test_a_notice_with_any_one_word_changed_is_judged_as_a_whole(spark):
+    notices = tuples(common_notices(spark), "family", "license", "notice")
+    originals = [_words(notice) for family, _, notice in notices if family in ("BSD", "GNU")]
+    # The damage to the notices is made up for the test.
+    texts = [" ".join([*words[:i], "changed", *words[i + 1 :]]) for words in originals for i in range(len(words))]
+    expected = set()
+    for i, text in enumerate(texts):
+        shares = [(name, _containment(notice, text)) for _, name, notice in notices]
+        best = max(share for _, share in shares)
+        expected |= {(i, name, share) for name, share in shares if share == best >= 0.8}
+    rows = [document(i, f"{prose(i, i % 37)} {text} {prose(i, 9)}") for i, text in enumerate(texts)]
+    assert sorted(tuples(scan_licenses(table(spark, rows)), "doc_id", "license", "containment")) == sorted(expected)
+
+
+def test_the_threshold_holds_for_the_whole_notice_however_its_words_are_edited(spark):
+    words = prose(1, 52).split()
+    notice = " ".join(words)
+    notices = spark.createDataFrame([("own", "Own", notice)], "family string, license string, notice string")
+    edits = [
+        words[:42],
+        words[:41],
+        [*words[26:], *words[:26]],
+        [*words[46:], *words[:46]],
+        [*words[:26], *words[5:9], *words[26:]],
+        [f"{prose(i + 2, 19)} {word}" if i in (7, 20, 32, 45) else word for i, word in enumerate(words)],
+    ]
+    texts = [f"{prose(2, shift)} {' '.join(edit)}" for edit in edits for shift in range(100, 100 + STRIDE)]
+    found = scan_licenses(table(spark, [document(i, text) for i, text in enumerate(texts)]), notices)
+    shares = [_containment(notice, text) for text in texts]
+    assert sorted(tuples(found)) == [(i, "Own", x, 100 + i % STRIDE) for i, x in enumerate(shares) if x >= 0.8]
+
+
 @pytest.mark.parametrize("piece_size", [1, 5, STRIDE])
 def test_the_bands_hold_for_a_window_full_of_other_wording(piece_size):
     least_similarity = 0.8 * piece_size / (2 * STRIDE + 0.2 * piece_size) if piece_size > 1 else 1 / (2 * STRIDE)
