@@ -25,14 +25,14 @@ _NOTICE = ["family", "license", "notice"]
 def scan_licenses(
     documents: DataFrame, notices: DataFrame | None = None, min_percent: int = 80, miss_rate: float = 1e-4
 ) -> DataFrame:
-    """One row per document and license found: `doc_id`, `license`, `containment` and `first_word`, from 0.
+    """One row per document, license and place found: `doc_id`, `license`, `containment` and `first_word`, from 0.
 
     `notices` has `family`, `license` and a `notice` of at least three words; by default `common_notices`.
     Words are runs of letters and digits, in any case. A notice is found where `min_percent` of its shingles lie
     within one span: twice its length, rounded up to whole windows. `containment` is the share found there; a match
     that suffices borrows none from a further copy of the wording. Licenses of one family differ in a few words, so
-    only the best match of a family is reported, or all that tie. The bands miss a match with probability below
-    `miss_rate`.
+    of a family's matches whose words overlap only the best is reported, or all licenses that tie. Separate places are
+    reported separately, also those of one license. The bands miss a match with probability below `miss_rate`.
 
     Only `doc_id` and `text` are read, and texts are scanned whole. Null and empty texts match nothing, a null
     id is passed on, and repeated rows are reported once. No rows give no rows.
@@ -46,11 +46,8 @@ def scan_licenses(
     known = stage(_known_shingles(documents, pieces))
     hits = _hits(known, wording, _candidates(_windows(known), pieces, bands))
     matches = _matches(_with_passages(hits), min_percent, longest_span)
-
-    place = F.rank().over(Window.partitionBy(*_DOCUMENT, "family").orderBy(F.desc("containment")))
-    best = matches.withColumn("place", place).where(F.col("place") == 1)
-    by_license = best.groupBy(*_DOCUMENT, "family", "license", "containment")
-    return by_license.agg(F.min("first_word").alias("first_word")).drop("text_key", "family")
+    # Matches that borrow from a neighbouring notice go first, so that they can't displace a true one.
+    return _places(_unbeaten(_unbeaten(matches, "is_one_passage"), "containment"))
 
 
 def bands_needed(piece_size: int, min_percent: int, miss_rate: float, n_windows: int = 1) -> int:
@@ -170,9 +167,30 @@ def _matches(hits: DataFrame, min_percent: int, longest_span: int) -> DataFrame:
         "license",
         (F.size(offsets) / F.col("notice_size")).alias("containment"),
         F.col("position").alias("first_word"),
+        (F.array_max("found.position") + SHINGLE_WORDS - 1).alias("last_word"),
+        (F.col("passage") == F.col("last_passage")).alias("is_one_passage"),
     )
 
 
+def _unbeaten(matches: DataFrame, score: str) -> DataFrame:
+    """The matches that share no word with one of their family that has a higher `score`.
+
+    They meet word by word, since pairing them would be quadratic in a document full of notices.
+    """
+    words = matches.withColumn("word", F.explode(F.sequence("first_word", "last_word")))
+    words = words.withColumn("best", F.max(score).over(Window.partitionBy(*_DOCUMENT, "family", "word")))
+    compared = words.groupBy(*matches.columns).agg(F.max("best").alias("best"))
+    return compared.where(F.col(score) == F.col("best")).drop("best")
+
+
+def _places(matches: DataFrame) -> DataFrame:
+    """The first of each license's overlapping matches."""
+    in_text = Window.partitionBy(*_DOCUMENT, "family", "license").orderBy("first_word", "last_word")
+    covered = F.max("last_word").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    firsts = matches.withColumn("covered", F.coalesce(covered, F.lit(-1))).where(F.col("first_word") > F.col("covered"))
+    return firsts.select("doc_id", "license", "containment", "first_word")
+
+
 def _band_keys(shingles: Column, bands: int) -> Column:
     """The least hash of the shingles under each of `bands` hash functions."""
     return F.transform(

@@ -1,6 +1,7 @@
 """Finding license notices at any place in made-up texts."""
 
 import re
+from itertools import product
 
 import pytest
 
@@ -70,6 +71,25 @@ def test_the_threshold_holds_for_the_whole_notice_however_its_words_are_edited(s
     assert sorted(tuples(found)) == [(i, "Own", x, 100 + i % STRIDE) for i, x in enumerate(shares) if x >= 0.8]
 
 
+def test_licenses_of_one_family_compete_only_where_they_overlap(spark):
+    standard = {name: text for name, text in tuples(common_notices(spark), "license", "notice") if "later" in text}
+    # The edits to the notices are made up for the test.
+    places = [
+        (standard["GPL-3.0"], "GPL-3.0", 1.0),
+        (standard["LGPL-2.1"], "LGPL-2.1", 1.0),
+        (standard["AGPL-3.0"].replace("published", "changed"), "AGPL-3.0", 33 / 36),
+        ("licensed under the GNU General Public License, version 3", "GPL-3.0", 1.0),
+        ("under the GNU Lesser General Public License, version 2.1", "LGPL-2.1", 8 / 9),
+    ]
+    stuttering = (standard["GPL-2.0"].replace("as published by", "as published by as published by"), "GPL-2.0", 1.0)
+    pairs = [*product(places, repeat=2), (places[0], stuttering), (stuttering, places[0])]
+    rows, expected = [], []
+    for i, (((first, *one), (second, *other)), gap) in enumerate(product(pairs, (0, 1, 20, 3_000))):
+        rows.append(document(i, f"{first}. {prose(i, gap)} {second}."))
+        expected += [(i, *one, 0), (i, *other, len(_words(first)) + gap)]
+    assert sorted(tuples(scan_licenses(table(spark, rows)))) == sorted(expected)
+
+
 @pytest.mark.parametrize("piece_size", [1, 5, STRIDE])
 def test_the_bands_hold_for_a_window_full_of_other_wording(piece_size):
     least_similarity = 0.8 * piece_size / (2 * STRIDE + 0.2 * piece_size) if piece_size > 1 else 1 / (2 * STRIDE)
