@@ -1,9 +1,15 @@
 """Small helpers for the Arrow batches that tasks are given."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice, starmap
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+_BATCH_ROWS = 256
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -13,6 +19,32 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield tuple(value.as_py() for value in values)
 
 
+def map_batches(rows: DataFrame, convert: Callable[[Iterator], Iterator[tuple]], schema: str) -> DataFrame:
+    """The rows that `convert` yields for the batches of each task, handed back a few at a time."""
+    spark_schema = StructType.fromDDL(schema)
+    row_type = pa.struct(to_arrow_schema(spark_schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = convert(batches)
+        while some := list(islice(results, _BATCH_ROWS)):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
+
+    return rows.mapInArrow(run, spark_schema)
+
+
+def map_rows(rows: DataFrame, convert: Callable[..., tuple], schema: str) -> DataFrame:
+    """What `convert` makes of the columns of each row."""
+    return map_batches(rows, lambda batches: starmap(convert, rows_of(batches)), schema)
+
+
+def padded_matrix(vectors: pa.ListArray, least_width: int = 1) -> np.ndarray:
+    """The vectors as rows of doubles, padded with zeros."""
+    lengths = vectors.value_lengths().to_numpy()
+    matrix = np.zeros((len(vectors), lengths.max(initial=least_width)))
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
+    return matrix
+
+
 def values_and_offsets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary column without nulls, and where each value starts and the last one ends."""
     column = column.cast(pa.large_binary())

@@ -1,14 +1,18 @@
 """Named queries that apply each corpus operator, with its production settings, to a folder of tables."""
 
 import os
+from hashlib import sha256
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpace.llm import (
+    approximate_search,
     bpe,
     chat,
+    conversation_repair,
+    filter_audit,
     licenses,
     line_dedup,
     mixing,
@@ -130,5 +134,25 @@ def plan_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.plan_mix(documents, mixing.repeating_weights(documents, MIX_WEIGHTS), MIX_BUDGET, MIX_MAX_COPIES)
 
 
+def repair_digests(turns: DataFrame, expected: DataFrame) -> DataFrame:
+    """The faults, the cheapest repair and its digest for each `conv_id` of `expected`, even if it has no turns."""
+    repairs = conversation_repair.digest_repairs(conversation_repair.repair_conversations(turns))
+    ids = expected.select(F.col("conv_id").alias("expected")).distinct()
+    listed = ids.join(repairs, F.col("expected").eqNullSafe(F.col("conv_id")), "left")
+    nothing = dict.fromkeys(conversation_repair.COUNTS, 0) | {"audit": "", "repaired_sha256": sha256().hexdigest()}
+    return listed.drop("conv_id").withColumnRenamed("expected", "conv_id").fillna(nothing)
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 20, the 20 highest inner products that collision counting finds."""
+    vectors = _read(spark, data_dir, "embeddings")
+    return approximate_search.approximate_top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def audit_filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what each of five common filters removes at each step of each of their 120 orders."""
+    return filter_audit.audit_filters(read_documents(spark, data_dir), _read(spark, data_dir, "labels"))
+
+
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
