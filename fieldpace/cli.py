@@ -3,11 +3,13 @@
 import argparse
 import inspect
 import logging
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldpace.operators.links import Site
 from fieldpace.plans import merging, parsing, publishing, rebuilding, unpacking
+from fieldpace.plans.history import History, record_releases
 from fieldpace.plans.reports import log
 from fieldpace.queries import listings
 from fieldpace.queries.catalog import all_queries
@@ -35,6 +37,11 @@ def _site(args: argparse.Namespace) -> Site:
     return Site(args.origin, args.link_text, args.page_limit)
 
 
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the table from landed archives and workbooks."""
     choices = {"years": args.years, "force": args.force, "land_members": args.land_members}
@@ -51,6 +58,19 @@ def update(spark: SparkSession, args: argparse.Namespace) -> None:
     updating.update(spark, args.raw, args.output, force=args.force, **_parse_options(spark, args))
 
 
+def history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Record what each twice-weekly update changed in the table, going by when files landed."""
+    record_releases(spark, args.raw, args.output, **_parse_options(spark, args))
+
+
+def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the table as it was at some time of the recorded history to OUTPUT/snapshot.parquet."""
+    recorded = History(spark, args.output)
+    if recorded.versions.newest() is None:
+        raise FileNotFoundError(f"There is no history in {args.output}. Record it before taking a snapshot.")
+    save(recorded.table_as_of(args.as_of), args.output, "snapshot")
+
+
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the valid parsed records whose keys the table lacks."""
     merging.merge_records(None, _records(spark, args), _vocabulary(spark, args).crop_labels, args.output)
@@ -104,17 +124,18 @@ def _argument_parser() -> argparse.ArgumentParser:
     parser.add_argument("-q", "--quiet", action="store_true", help="log only warnings and errors")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     commands = {}
-    for job in (backfill, reparse, update, merge, correct, parse, unpack, export, discover, plan, query):
+    parsers = (backfill, reparse, update, history, parse)
+    for job in (*parsers, merge, correct, snapshot, unpack, export, discover, plan, query):
         commands[job] = subparsers.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         commands[job].set_defaults(job=job)
         commands[job].add_argument("--output", required=True, help="folder for results and reports")
-    for job in (backfill, reparse, update, parse, unpack):
+    for job in (*parsers, unpack):
         commands[job].add_argument("--raw", required=True, help="landed files: a folder, a file or a .parquet table")
     for job in (merge, correct):
         commands[job].add_argument("--records", required=True, help="a Parquet table of parsed records")
-    for job in (backfill, reparse, update, merge, parse):
+    for job in (*parsers, merge):
         commands[job].add_argument("--vocabulary", help="folder with lookup tables to replace the built-in ones")
-    for job in (backfill, reparse, update, parse):
+    for job in parsers:
         commands[job].add_argument("--on-unknown-crop", choices=("carry", "skip"), default="carry")
     for job in (discover, plan, query):
         commands[job].add_argument("--tables", required=True, help="folder of <table>.parquet inputs")
@@ -127,6 +148,7 @@ def _argument_parser() -> argparse.ArgumentParser:
     commands[backfill].add_argument("--force", action="store_true", help="unpack archives of years that have workbooks")
     commands[backfill].add_argument("--land-members", action="store_true", help="leave unpacked workbooks in RAW")
     commands[update].add_argument("--force", action="store_true", help="read all files and archives again")
+    commands[snapshot].add_argument("--as-of", type=_instant, required=True, help="ISO 8601; UTC without an offset")
     commands[unpack].add_argument("--into", help="where the year folders go, such as RAW (default: OUTPUT/files)")
     commands[export].add_argument("--source", help="the published Parquet table; by default the one in OUTPUT")
     commands[export].add_argument("--formats", default="parquet,csv", help="comma-separated (default: %(default)s)")

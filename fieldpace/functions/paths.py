@@ -1,5 +1,9 @@
 """Expressions over paths inside a publisher's file tree, such as `2023.zip` or `2025/week 01.xlsx`."""
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +28,20 @@ def archive_year(path: Column | str) -> Column:
     return F.regexp_extract(path, r"\A([0-9]{4})\.zip\z", 1).try_cast("int")
 
 
+def archive_of(path: Column | str) -> Column:
+    """The yearly archive that is at this path, or that a member at this path came from."""
+    return F.concat(F.left(path, F.lit(4)), F.lit(".zip"))
+
+
+def is_of_years(path: str, years: Iterable[int] | None) -> Column:
+    """Whether the path is the archive of one of the years or lies in its folder. Without years, every path is.
+
+    The conditions are plain comparisons, which Parquet can use to skip row groups.
+    """
+    conditions = [(F.col(path) == f"{year}.zip") | F.col(path).startswith(f"{year}/") for year in years or ()]
+    return reduce(or_, conditions) if conditions else F.lit(True)
+
+
 def has_workbook_extension(path: Column | str) -> Column:
     """Whether the path ends in `.xlsx`, in any case."""
     return F.regexp_like(F.right(path, F.lit(5)), F.lit(r"(?i)\.xlsx"))

@@ -5,16 +5,26 @@ one row per state and a total. Any of the headings may be missing or repeated, s
 meaning from the nearest ones above it. Running windows carry them down; there is no loop over rows.
 """
 
+from functools import cache, reduce
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fieldpace.functions.dates import week_columns
 from fieldpace.functions.paths import base_name
+from fieldpace.operators.groups import broadcast_if_small
 from fieldpace.operators.lookups import with_state_code, with_state_name
-from fieldpace.operators.rows import LABEL_COLUMN, MEASURE_COLUMNS, VALUE_COLUMNS, classify_rows, unit_of_work
-from fieldpace.schemas import RECORD_COLUMNS, SHEET_ROW
+from fieldpace.operators.rows import (
+    LABEL_COLUMN,
+    MEASURE_COLUMNS,
+    VALUE_COLUMNS,
+    WHOLE_SHEET,
+    classify_rows,
+    unit_of_work,
+)
+from fieldpace.schemas import FILE, RECORD_COLUMNS, SHEET_ROW
+from fieldpace.storage import stage
 from fieldpace.vocabulary import NOTE_LABELS, TOTAL_LABEL, Vocabulary
 
 UnknownCropPolicy = Literal["carry", "skip"]
@@ -27,39 +37,63 @@ def fill_context(classified: DataFrame, on_unknown_crop: UnknownCropPolicy = "ca
     crop heading that the row stands under, and `is_body` marks the rows that may hold figures.
 
     Below an unknown crop heading, `carry` leaves the earlier crop in force, while `skip` passes
-    over everything up to the next known crop.
+    over everything up to the next known crop. Cutting sheets into sections changes no result.
     """
     if on_unknown_crop not in ("carry", "skip"):
         raise ValueError(f"on_unknown_crop must be 'carry' or 'skip', not {on_unknown_crop!r}.")
-    sheet = Window.partitionBy(*unit_of_work(classified)).orderBy("row_idx")
-
-    def latest(value: Column, up_to: int = Window.currentRow) -> Column:
-        return F.last(value, ignorenulls=True).over(sheet.rowsBetween(Window.unboundedPreceding, up_to))
-
-    row_class = F.col("row_class")
-    is_header, is_dates = row_class == "header", row_class == "dates"
-    names_crop = row_class.isin("crop", "unknown_crop")
-    sets_crop = names_crop if on_unknown_crop == "skip" else row_class == "crop"
-    clears_table = sets_crop | (row_class == "activity")
-    # A value that may be null is wrapped in a struct, so that it still hides the values above it.
-    carried = classified.withColumns(
-        {
-            "_crop": latest(F.when(sets_crop, F.struct("crop", "crop_season"))),
-            "_activity": latest(F.when(clears_table, F.struct(F.when(~sets_crop, F.col("activity")).alias("key")))),
-            "_average": latest(F.when(clears_table, False).when(is_header, F.col("announces_average"))),
-            "_waiting": latest(F.when(is_header, True).when(clears_table | is_dates, False), up_to=-1),
-            "_heading": latest(F.when(names_crop, F.struct("row_idx", "crop_label", "crop"))),
-        }
-    )
-    has_crop = F.col("_crop.crop").isNotNull()
+    unit = tuple(unit_of_work(classified))
+    if "section" in unit:
+        inherited = stage(_inherited_context(classified, on_unknown_crop))
+        classified = classified.join(broadcast_if_small(inherited), list(unit), "left")
+    filled = reduce(DataFrame.withColumns, _steps_to_fill(unit, on_unknown_crop), classified)
+    return filled.drop(*_marks(on_unknown_crop), "_block", "_inherited")
+
+
+@cache
+def _marks(on_unknown_crop: UnknownCropPolicy) -> dict[str, Column]:
+    """What a row sets for those below it; null where it leaves things as they are.
+
+    A value that may be null is wrapped in a struct, so that it still hides the values above it.
+    """
+    row_class, clears_table = F.col("row_class"), _clears_table(on_unknown_crop)
+    is_header, is_activity = row_class == "header", row_class == "activity"
+    return {
+        "_crop": F.when(clears_table & ~is_activity, F.struct("crop", "crop_season")),
+        "_activity": F.when(clears_table, F.struct(F.when(is_activity, F.col("activity")).alias("key"))),
+        "_average": F.when(clears_table, False).when(is_header, F.col("announces_average")),
+        "_waiting": F.when(is_header, True).when(clears_table | (row_class == "dates"), False),
+        "_heading": F.when(row_class.isin("crop", "unknown_crop"), F.struct("row_idx", "crop_label", "crop")),
+    }
+
+
+def _clears_table(on_unknown_crop: UnknownCropPolicy) -> Column:
+    return F.col("row_class").isin("crop", "activity", *(["unknown_crop"] if on_unknown_crop == "skip" else []))
+
+
+def _block_mark(on_unknown_crop: UnknownCropPolicy, is_awaited: Column) -> Column:
+    """The one mark that depends on the rows above: dates open a block only if a table header awaits them."""
+    opens = is_awaited & (F.col("row_class") == "dates")
+    opening = F.when(opens, F.struct("row_idx", "last_date")).alias("opening")
+    return F.when(_clears_table(on_unknown_crop) | opens, F.struct(opening))
+
+
+def _last(value: Column, window: WindowSpec, up_to: int = Window.currentRow) -> Column:
+    return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, up_to))
+
+
+@cache
+def _steps_to_fill(unit: tuple[str, ...], on_unknown_crop: UnknownCropPolicy) -> list[dict[str, Column]]:
+    def latest(name: str, mark: Column) -> Column:
+        own = _last(mark, Window.partitionBy(*unit).orderBy("row_idx"), -1 if name == "_waiting" else 0)
+        return F.coalesce(own, F.col("_inherited")[name]) if "section" in unit else own
+
+    row_class, has_crop = F.col("row_class"), F.col("_crop.crop").isNotNull()
     activity = F.when(has_crop, F.col("_activity.key"))
-    awaits_dates = activity.isNotNull() & F.col("_waiting")
-    opens_block = awaits_dates & is_dates
-    opening = F.when(opens_block, F.struct("row_idx", "last_date")).alias("opening")
-    blocked = carried.withColumn("_block", latest(F.when(clears_table | opens_block, F.struct(opening))))
-    block = F.col("_block.opening")
-    holds_figures = (row_class == "other") | (row_class.isin("years", "dates") & ~awaits_dates)
-    return blocked.withColumns(
+    block = F.when(activity.isNotNull(), F.col("_block.opening"))
+    holds_figures = (row_class == "other") | (row_class.isin("years", "dates") & ~F.col("_waiting"))
+    return [
+        {name: latest(name, mark) for name, mark in _marks(on_unknown_crop).items()},
+        {"_block": latest("_block", _block_mark(on_unknown_crop, F.col("_waiting")))},
         {
             "crop": F.col("_crop.crop"),
             "crop_season": F.when(has_crop, F.col("_crop.crop_season")),
@@ -69,8 +103,34 @@ def fill_context(classified: DataFrame, on_unknown_crop: UnknownCropPolicy = "ca
             "has_average": activity.isNotNull() & F.col("_average"),
             "is_body": block.isNotNull() & holds_figures,
             "unknown_heading": F.when(F.col("_heading.crop").isNull(), F.col("_heading")),
-        }
-    ).drop("_crop", "_activity", "_average", "_waiting", "_heading", "_block")
+        },
+    ]
+
+
+def _inherited_context(classified: DataFrame, on_unknown_crop: UnknownCropPolicy) -> DataFrame:
+    """The marks in force where each section of a long sheet starts, by a segmented prefix scan.
+
+    Each section is reduced to the last marks that it sets, and a window over these summaries, one row for each
+    section, hands them on. Which block a section leaves open can depend on whether it starts out waiting for dates,
+    so its summary has the answer for either case.
+    """
+    unit, marks = unit_of_work(classified), _marks(on_unknown_crop)
+    rows = classified.where(F.col("section") != WHOLE_SHEET)
+    waiting = _last(marks["_waiting"], Window.partitionBy(*unit).orderBy("row_idx"), -1)
+    blocks = {
+        name: _block_mark(on_unknown_crop, F.coalesce("_waiting", F.lit(starts_waiting)))
+        for name, starts_waiting in (("_if_waiting", True), ("_if_not", False))
+    }
+    ends = (
+        F.max_by(mark, F.when(mark.isNotNull(), F.col("row_idx"))).alias(name)
+        for name, mark in (marks | blocks).items()
+    )
+    summaries = rows.withColumn("_waiting", waiting).groupBy(*unit).agg(*ends)
+
+    sheet = Window.partitionBy(*FILE).orderBy("section")
+    block = F.when(_last(F.col("_waiting"), sheet, -1), F.col("_if_waiting")).otherwise(F.col("_if_not"))
+    handed_on = (_last(F.col(name), sheet, -1).alias(name) for name in (*marks, "_block"))
+    return summaries.withColumn("_block", block).select(*unit, F.struct(*handed_on).alias("_inherited"))
 
 
 def interpret_rows(
@@ -137,9 +197,9 @@ def findings_of(rows: DataFrame) -> DataFrame:
 
 
 def reportable(rows: DataFrame) -> DataFrame:
-    """Interpreted rows cut down to what `records_of` and `findings_of` read, for storing between them."""
+    """Interpreted rows cut down to what records, findings and `wording` need, for storing between them."""
     context = ["report_date", "crop", "crop_season", "activity", "has_average"]
     labels = ["label_b", "state", "state_code", "crop_label", "first_text_col"]
     verdicts = ["row_class", "is_body", "is_total", "is_data", "is_record"]
-    relevant = (F.col("is_body") & F.col("label_b").isNotNull()) | (F.col("row_class") == "unknown_crop")
+    relevant = (F.col("is_body") & F.col("label_b").isNotNull()) | F.col("crop_label").isNotNull()
     return rows.where(relevant).select(*SHEET_ROW, *context, *labels, *verdicts, *MEASURE_COLUMNS, "unreadable")

@@ -1,17 +1,17 @@
 """What has landed in the publishers' file trees, and what is still to be fetched or unpacked."""
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldpace.functions.paths import (
+    archive_of,
     archive_year,
     base_name,
     fills_year_folder,
     folder_year,
+    is_of_years,
     is_workbook,
     path_order,
 )
@@ -27,13 +27,8 @@ FIRST_LISTING_YEAR = 2025
 
 
 def of_years(files: DataFrame, years: Iterable[int] | None) -> DataFrame:
-    """The archives and year folders of the given years, or all files without years.
-
-    The conditions are plain comparisons, which Parquet can use to skip row groups.
-    """
-    path = F.col("path")
-    conditions = [(path == f"{year}.zip") | path.startswith(f"{year}/") for year in years or ()]
-    return files.where(reduce(or_, conditions)) if conditions else files
+    """The archives and year folders of the given years, or all files without years."""
+    return files.where(is_of_years("path", years))
 
 
 def list_workbooks(files: DataFrame, order: list[Column]) -> DataFrame:
@@ -81,6 +76,15 @@ def filled_year_folders(files: DataFrame) -> DataFrame:
     return direct.groupBy("publisher_id", folder_year("path").alias("year")).agg(F.count("*").alias("landed"))
 
 
+def archives_in_time(landings: DataFrame) -> DataFrame:
+    """The yearly archives among landings. One `counts` if it landed before every workbook in its year's folder."""
+    direct = landings.where(fills_year_folder("path")).groupBy("publisher_id", archive_of("path").alias("path"))
+    archives = landings.where(archive_year("path").isNotNull())
+    compared = archives.join(direct.agg(F.min("landed_at").alias("filled_at")), FILE, "left")
+    counts = F.col("filled_at").isNull() | (F.col("filled_at") > F.col("landed_at"))
+    return compared.withColumn("counts", counts).drop("filled_at")
+
+
 def plan_archives(catalog: DataFrame, files: DataFrame, years: Iterable[int]) -> DataFrame:
     """For each publisher and requested year, the next step of a backfill as `status`."""
     key = ["publisher_id", "year"]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldpace.operators.groups import first_per_group
+from fieldpace.operators.groups import broadcast_if_small, first_per_group
 from fieldpace.schemas import FILE
 
 ENTRY_KEY = ["publisher_id", "url"]
@@ -58,16 +58,23 @@ def ledger_entries(ledger_files: DataFrame) -> DataFrame:
     return latest.select(*ENTRY_KEY, "entry.path", _instant(F.col("entry.timestamp")).alias("downloaded_at"))
 
 
-def latest_entries(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    """The later of each URL's entries in two ledgers. An unknown time is the oldest, and `stored` wins a tie."""
-    both = stored.withColumn("is_stored", F.lit(True)).unionByName(offered.withColumn("is_stored", F.lit(False)))
-    return first_per_group(both, ENTRY_KEY, [F.desc("downloaded_at"), F.desc("is_stored")]).drop("is_stored")
+def newer_entries(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """Those of the staged results of `merge_downloads` that are new to a stored ledger or beat its entry.
+
+    While the offered entries are few, the stored ones are scanned but not shuffled.
+    """
+    rank = F.struct("downloaded_at", "download_id")
+    rivals = stored.join(broadcast_if_small(offered.select(*ENTRY_KEY)), ENTRY_KEY, "left_semi")
+    compared = offered.join(rivals.select(*ENTRY_KEY, rank.alias("rival")), ENTRY_KEY, "left")
+    is_new = F.col("rival").isNull()
+    action = F.when(~is_new & (F.col("action") == "inserted"), "updated").otherwise(F.col("action"))
+    return compared.where(is_new | (rank > F.col("rival"))).withColumn("action", action).drop("rival")
 
 
 def merge_downloads(entries: DataFrame, downloads: DataFrame) -> DataFrame:
     """The latest entry per URL among stored entries and downloads. A download wins a tie.
 
-    `action` is `inserted`, `updated` or `kept`.
+    `action` is `inserted`, `updated` or `kept`, and `download_id` is null unless a download won.
     """
     stored = entries.select(*ENTRY_KEY, "path", "downloaded_at")
     is_stored = F.col("download_id").isNull()
@@ -82,7 +89,7 @@ def merge_downloads(entries: DataFrame, downloads: DataFrame) -> DataFrame:
         .select(*ENTRY_KEY, "latest.*", "was_stored")
     )
     action = F.when(is_stored, "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
-    return merged.select(*ENTRY_KEY, "path", "downloaded_at", action.alias("action"))
+    return merged.select(*ENTRY_KEY, "path", "downloaded_at", "download_id", action.alias("action"))
 
 
 def reconcile(ledger: DataFrame, files: DataFrame) -> DataFrame:

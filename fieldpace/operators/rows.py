@@ -30,6 +30,8 @@ MIN_DECLARED_WIDTH = 4
 DEFAULT_WIDTH = 10
 # Numbers in this range are year labels when a row has two or more of them.
 YEAR_LABELS = (2000, 2100)
+# The `section` of a sheet that isn't cut up.
+WHOLE_SHEET = 0
 
 
 def unit_of_work(rows: DataFrame) -> list[str]:
@@ -55,11 +57,10 @@ def list_sheets(cells: DataFrame) -> DataFrame:
     return cells.groupBy(*FILE).agg(F.max("declared_cols").alias("declared_cols"))
 
 
-def sheet_values(cells: DataFrame, uniform_width: bool = False) -> DataFrame:
+def sheet_values(cells: DataFrame) -> DataFrame:
     """The non-null cells within their sheet's `width`, partitioned by `unit_of_work`.
 
-    Each has its value laid out as `text` (stripped, null if blank), `number` or `date`. With
-    `uniform_width`, all cells of a sheet are known to declare the same width, which spares a pass.
+    Each has its value laid out as `text` (stripped, null if blank), `number` or `date`.
     """
     cell, unit = F.col("cell"), unit_of_work(cells)
     values = cells.where(cell.isNotNull()).withColumns(
@@ -70,11 +71,8 @@ def sheet_values(cells: DataFrame, uniform_width: bool = False) -> DataFrame:
             "is_year": _is_year(cell),
         }
     )
-    if uniform_width:
-        by_sheet = values.withColumn("width", sheet_width(F.col("declared_cols"))).repartition(*unit)
-    else:
-        widths = cells.groupBy(*unit).agg(sheet_width(F.max("declared_cols")).alias("width"))
-        by_sheet = values.join(widths.hint("shuffle_hash"), unit)
+    widths = cells.groupBy(*unit).agg(sheet_width(F.max("declared_cols")).alias("width"))
+    by_sheet = values.join(widths.hint("shuffle_hash"), unit)
     in_width = by_sheet.where(F.col("col_idx").between(1, F.col("width")))
     return in_width.withColumns({"is_text": F.col("text").isNotNull(), "text": non_blank("text")})
 

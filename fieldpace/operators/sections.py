@@ -1,56 +1,36 @@
-"""Cut very long sheets, such as digests of many weeks, into sections that are worked on independently."""
+"""Cut very long sheets, such as digests of many weeks, into sections that different tasks work on.
 
-from pyspark.sql import Column, DataFrame
+Cuts fall every so many rows, whatever these hold. `blocks.fill_context` hands the context on across them.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldpace.operators.groups import broadcast_if_small
-from fieldpace.operators.rows import crop_headings, list_sheets, sheet_values
+from fieldpace.operators.groups import broadcast_if_small, join_lookup
+from fieldpace.operators.rows import WHOLE_SHEET, list_sheets
 from fieldpace.schemas import FILE
 from fieldpace.storage import stage
 
 ROWS_PER_SECTION = 20_000
 
 
-def split_long_sheets(
-    cells: DataFrame, crop_labels: DataFrame | None, rows_per_section: int = ROWS_PER_SECTION
-) -> DataFrame:
-    """Add the `section` by which `sheet_values` spreads a sheet over tasks, cutting every so many rows.
+def split_long_sheets(cells: DataFrame, rows_per_section: int = ROWS_PER_SECTION) -> DataFrame:
+    """Add the `section` by which `sheet_values` spreads a sheet over tasks.
 
-    Each cut is moved down to a heading with a known crop. That clears all context, so no record
-    changes. Leave `crop_labels` out only for work that judges every row on its own. If no sheet is
-    that long, which Parquet's statistics show at once, the cells come back unchanged.
+    If no sheet is that long, which Parquet's statistics show at once, the cells come back unchanged.
     """
-    row = F.col("row_idx")
-    span = F.floor(row / rows_per_section)
-    candidates = cells.where(row >= rows_per_section)
-    if candidates.isEmpty():
+    far_down = cells.where(F.col("row_idx") >= rows_per_section)
+    if far_down.isEmpty():
         return cells
-
-    long_sheets = stage(list_sheets(cells).join(candidates.select(*FILE).distinct(), FILE))
-    if crop_labels is not None:
-        spans = candidates.drop("declared_cols").join(broadcast_if_small(long_sheets), FILE).withColumn("section", span)
-        headings = crop_headings(sheet_values(spans, uniform_width=True), crop_labels)
-        candidates = headings.where(F.col("crop").isNotNull())
-    cuts = stage(_cuts(candidates, span).join(long_sheets.withColumnRenamed("declared_cols", "sheet_cols"), FILE))
+    long_sheets = broadcast_if_small(stage(far_down.select(*FILE).distinct()))
+    widths = list_sheets(cells.join(long_sheets, FILE, "left_semi")).withColumnRenamed("declared_cols", "sheet_cols")
     # Every section has to declare the width of its whole sheet.
     width = F.coalesce("sheet_cols", "declared_cols")
-    return _with_section(cells, cuts).withColumn("declared_cols", width).drop("sheet_cols")
-
-
-def split_at_crops(classified: DataFrame, rows_per_section: int = ROWS_PER_SECTION) -> DataFrame:
-    """Add the `section` of `split_long_sheets` to classified rows."""
-    row = F.col("row_idx")
-    headings = classified.where((row >= rows_per_section) & (F.col("row_class") == "crop"))
-    return _with_section(classified, stage(_cuts(headings, F.floor(row / rows_per_section))))
-
-
-def _cuts(candidates: DataFrame, span: Column) -> DataFrame:
-    """Each sheet's `cuts`: the first candidate row of every span."""
-    firsts = candidates.groupBy(*FILE, span).agg(F.min("row_idx").alias("cut"))
-    return firsts.groupBy(*FILE).agg(F.collect_list("cut").alias("cuts"))
+    return with_sections(cells, stage(widths), rows_per_section).withColumn("declared_cols", width).drop("sheet_cols")
 
 
-def _with_section(rows: DataFrame, cuts: DataFrame) -> DataFrame:
-    cuts_above = F.array_size(F.filter("cuts", lambda cut: cut <= F.col("row_idx")))
-    joined = rows.join(broadcast_if_small(cuts), FILE, "left")
-    return joined.withColumn("section", F.zeroifnull(cuts_above)).drop("cuts")
+def with_sections(rows: DataFrame, long_sheets: DataFrame, rows_per_section: int = ROWS_PER_SECTION) -> DataFrame:
+    """Number the sections of the stored `long_sheets` from 1, and add their columns. Others are a `WHOLE_SHEET`."""
+    marked = join_lookup(rows, long_sheets.withColumn("section", F.lit(1)), FILE, ["row_idx"], "left")
+    cuts_above = F.floor(F.greatest("row_idx", F.lit(0)) / rows_per_section)
+    return marked.withColumn("section", F.coalesce(F.col("section") + cuts_above, F.lit(WHOLE_SHEET)))

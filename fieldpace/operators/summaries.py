@@ -9,6 +9,11 @@ from fieldpace.vocabulary import STATES
 # 2**15 buckets give a distinct count a standard error of about 0.6%.
 _SKETCH_BITS = 15
 
+MONTHLY = (
+    "publisher_id bigint, crop string, crop_season string, activity string, "
+    "records bigint, min_date date, max_date date, states array<string>, source_files array<string>"
+)
+
 
 def _size_and_dates() -> list[Column]:
     return [
@@ -18,16 +23,20 @@ def _size_and_dates() -> list[Column]:
     ]
 
 
+def _merged_size_and_dates() -> list[Column]:
+    return [F.sum("records").alias("records"), F.min("min_date").alias("min_date"), F.max("max_date").alias("max_date")]
+
+
+def _crops_and_activities() -> list[Column]:
+    lists = {"crops": "crop", "activities": "activity"}
+    return [F.sort_array(F.collect_set(column)).alias(name) for name, column in lists.items()]
+
+
 def dataset_summary(published: DataFrame) -> DataFrame:
     """Per publisher: size, date range, crops, activities, and the numbers of states and source files."""
     cells = published.groupBy("publisher_id", "crop", "activity", "state").agg(*_size_and_dates())
     contents = cells.groupBy("publisher_id").agg(
-        F.sum("records").alias("records"),
-        F.min("min_date").alias("min_date"),
-        F.max("max_date").alias("max_date"),
-        F.sort_array(F.collect_set("crop")).alias("crops"),
-        F.sort_array(F.collect_set("activity")).alias("activities"),
-        F.count_distinct("state").alias("states"),
+        *_merged_size_and_dates(), *_crops_and_activities(), F.count_distinct("state").alias("states")
     )
     sources = published.groupBy("publisher_id").agg(F.count_distinct("source_file").alias("source_files"))
     return contents.join(sources, "publisher_id")
@@ -38,6 +47,33 @@ def coverage_summary(published: DataFrame) -> DataFrame:
     return published.groupBy("publisher_id", "crop", "activity").agg(*_size_and_dates())
 
 
+def monthly_partials(published: DataFrame) -> DataFrame:
+    """For rows with their `month`, the `MONTHLY` aggregates from which both summaries are merged, exactly.
+
+    Each covers one season of one crop and activity, so its sets are bounded by a month's days times the states. A
+    least, greatest or distinct value can't be taken back out of an aggregate, so rows are withdrawn by making their
+    month's aggregates anew.
+    """
+    sets = (F.collect_set(column).alias(f"{column}s") for column in ("state", "source_file"))
+    groups = published.groupBy("month", "publisher_id", "crop", "crop_season", "activity")
+    return groups.agg(*_size_and_dates(), *sets).hint("rebalance", "month")
+
+
+def merged_summary(partials: DataFrame) -> DataFrame:
+    """`dataset_summary` of the rows behind some `monthly_partials`. A file that spans months counts once."""
+    names = ("states", "source_files")
+    sets = F.array(*(F.struct(F.lit(name).alias("name"), F.col(name).alias("values")) for name in names))
+    values = partials.select("publisher_id", F.inline(sets)).select("publisher_id", "name", F.explode("values"))
+    sizes = values.distinct().groupBy("publisher_id").agg(*(F.count_if(F.col("name") == n).alias(n) for n in names))
+    contents = partials.groupBy("publisher_id").agg(*_merged_size_and_dates(), *_crops_and_activities())
+    return contents.join(sizes, "publisher_id")
+
+
+def merged_coverage(partials: DataFrame) -> DataFrame:
+    """`coverage_summary` of the rows behind some `monthly_partials`."""
+    return partials.groupBy("publisher_id", "crop", "activity").agg(*_merged_size_and_dates())
+
+
 def approximate_coverage(records: DataFrame) -> DataFrame:
     """Estimated distinct records, files and publishers per crop and activity, and overall (both null).
 

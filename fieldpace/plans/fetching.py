@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldpace.concurrency import run_together
 from fieldpace.operators.inventory import plan_downloads, trace_downloads
-from fieldpace.operators.ledgers import ENTRY_KEY, latest_entries, ledger_entries, malformed_ledgers, merge_downloads
+from fieldpace.operators.ledgers import ENTRY_KEY, ledger_entries, malformed_ledgers, merge_downloads, newer_entries
 from fieldpace.operators.links import Site
 from fieldpace.operators.listings import MANIFEST_COLUMNS, crawl_report, discovered_reports
 from fieldpace.plans.parsing import parse_workbooks
@@ -13,7 +13,7 @@ from fieldpace.plans.reports import report_writers, reports_folder
 from fieldpace.schemas import LEDGER
 from fieldpace.sources.formats import save
 from fieldpace.sources.stored import StoredTable
-from fieldpace.storage import stage
+from fieldpace.storage import Scratch, stage
 from fieldpace.vocabulary import Vocabulary
 
 
@@ -64,17 +64,22 @@ def flatten_ledgers(ledger_files: DataFrame, output_dir: str) -> DataFrame:
 def update_ledger(ledger_files: DataFrame, downloads: DataFrame, output_dir: str) -> DataFrame:
     """Merge finished downloads into the ledger kept as JSON lines in `<output>/ledger`.
 
-    An entry of the nested ledgers counts if it is later than the one stored there. The old ledger stays
-    in force until the new one is complete.
+    Only the entries that change are written, and they count once all of them are. An entry of the nested ledgers
+    counts if it is later than the one stored there. Returns the whole ledger with each entry's `action` in this run.
     """
-    spark = downloads.sparkSession
-    ledger = StoredTable(spark, f"{output_dir}/ledger", f"{LEDGER}, action string", ENTRY_KEY, "json")
-    entries = ledger_entries(ledger_files)
-    if ledger.newest() is not None:
-        entries = latest_entries(ledger.read().drop("action"), entries)
-    run_together(
-        spark,
-        lambda: ledger.replace(merge_downloads(entries, downloads)),
-        *report_writers({"malformed_ledgers": malformed_ledgers(ledger_files)}, output_dir),
-    )
-    return ledger.read()
+    spark, schema = downloads.sparkSession, f"{LEDGER}, download_id bigint, action string, run bigint"
+    ledger = StoredTable(spark, f"{output_dir}/ledger", schema, ENTRY_KEY, "json")
+    run = ledger.next_number()
+
+    def store_changes() -> None:
+        changes = merge_downloads(ledger_entries(ledger_files), downloads).withColumn("run", F.lit(run).cast("long"))
+        with Scratch(spark) as scratch:
+            if run:
+                changes = scratch.stage(newer_entries(ledger.read(), scratch.stage(changes)))
+            if not (run and changes.isEmpty()):
+                ledger.upsert(changes, run)
+
+    reports = report_writers({"malformed_ledgers": malformed_ledgers(ledger_files)}, output_dir)
+    run_together(spark, store_changes, *reports)
+    action = F.when(F.col("run") == run, F.col("action")).otherwise("kept")
+    return ledger.read().select(*ENTRY_KEY, "path", "downloaded_at", action.alias("action"))

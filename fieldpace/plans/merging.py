@@ -15,7 +15,8 @@ from fieldpace.operators.merges import corrected_rows, latest_valid, missing_row
 from fieldpace.operators.quality import with_broken_rules
 from fieldpace.plans.reports import report_writers
 from fieldpace.schemas import PUBLISHED_COLUMNS
-from fieldpace.sources.dataset import Dataset, months_of
+from fieldpace.sources.dataset import Dataset
+from fieldpace.sources.months import months_of
 from fieldpace.storage import Scratch
 
 

@@ -9,17 +9,19 @@ from fieldpace.concurrency import run_together
 from fieldpace.operators.blocks import UnknownCropPolicy, findings_of, interpret_classified, records_of, reportable
 from fieldpace.operators.inventory import ingest_counts
 from fieldpace.operators.rows import classify_described, describe_whole_rows
-from fieldpace.operators.sections import ROWS_PER_SECTION, split_at_crops
+from fieldpace.operators.sections import ROWS_PER_SECTION, with_sections
+from fieldpace.operators.wording import workbook_contents
 from fieldpace.plans.reports import report_writers
+from fieldpace.schemas import FILE
 from fieldpace.sources.archives import list_archives
 from fieldpace.sources.trees import landed_files
 from fieldpace.sources.workbooks import ROWS_PER_PIECE, decode_workbooks, file_verdicts, typed_rows, unreadable_files
-from fieldpace.storage import Scratch
+from fieldpace.storage import Scratch, stage
 from fieldpace.vocabulary import Vocabulary
 
 
 class Parsed(NamedTuple):
-    """The records of some workbooks, the `file_verdicts` of all of these, and the parse's reports by name."""
+    """The records of some workbooks, the `file_verdicts` and `workbook_contents` of all, and reports by name."""
 
     records: DataFrame
     workbooks: DataFrame
@@ -42,7 +44,12 @@ def parse_workbooks(
         "rejected_rows": findings_of(rows),
         "ingest_counts": ingest_counts(workbooks, records),
     }
-    return Parsed(records, workbooks, reports)
+    return Parsed(records, workbooks.join(workbook_contents(rows, on_unknown_crop), FILE, "left"), reports)
+
+
+def reading_of(vocabulary: Vocabulary, on_unknown_crop: UnknownCropPolicy) -> str:
+    """A short name for all the settings that a workbook's records depend on."""
+    return f"{on_unknown_crop}-{vocabulary.fingerprint()}"
 
 
 def interpret_decoded(
@@ -51,10 +58,13 @@ def interpret_decoded(
     on_unknown_crop: UnknownCropPolicy = "carry",
     rows_per_section: int = ROWS_PER_SECTION,
 ) -> DataFrame:
-    """`blocks.interpret_rows` for staged, decoded workbooks. Only described rows are shuffled, never cells."""
-    rows = classify_described(describe_whole_rows(typed_rows(decoded)), vocabulary.crop_labels)
-    if not decoded.where(F.col("piece") >= rows_per_section // ROWS_PER_PIECE).isEmpty():
-        rows = split_at_crops(rows, rows_per_section)
+    """`blocks.interpret_rows` for staged, decoded workbooks. Cells are shuffled only if rows are out of order."""
+    long_sheets = decoded.where(F.col("piece") == rows_per_section // ROWS_PER_PIECE).select(*FILE)
+    disordered = decoded.where(~F.col("in_order"))
+    all_short, all_in_order = run_together(decoded.sparkSession, long_sheets.isEmpty, disordered.isEmpty)
+    rows = classify_described(describe_whole_rows(typed_rows(decoded, all_in_order)), vocabulary.crop_labels)
+    if not all_short:
+        rows = with_sections(rows, stage(long_sheets), rows_per_section)
     return interpret_classified(rows, vocabulary, on_unknown_crop)
 
 

@@ -1,7 +1,8 @@
 """Publish the progress table, and export a published table in other formats."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,67 +11,84 @@ from pyspark.sql import functions as F
 from fieldpace.concurrency import run_together
 from fieldpace.functions.dates import month_of
 from fieldpace.operators.ranking import in_file_order
-from fieldpace.operators.summaries import coverage_summary, dataset_summary
-from fieldpace.plans.reports import log, report_writers
+from fieldpace.operators.summaries import MONTHLY, merged_coverage, merged_summary, monthly_partials
+from fieldpace.operators.wording import unknown_labels
+from fieldpace.plans.reports import log, report_writers, reports_folder
 from fieldpace.schemas import OUTPUT_ORDER, PUBLISHED, PUBLISHED_COLUMNS
-from fieldpace.sources.dataset import Dataset, months_of
-from fieldpace.sources.formats import no_rows, output_path, read, save, writer
+from fieldpace.sources.dataset import Dataset
+from fieldpace.sources.formats import no_rows, output_path, read, save
+from fieldpace.sources.months import read_months, replace_months, stored_months, writing_months
 from fieldpace.sources.stored import Version
-from fieldpace.storage import canonical, exists, touch
+from fieldpace.sources.workbooks import unreadable_files
+from fieldpace.storage import cached, canonical, exists, touch
 
 TABLE_NAME = "progress"
 FORMATS = ("parquet", "csv")
 
 
-def publish(dataset: Dataset) -> DataFrame:
-    """Bring `progress.parquet`, `progress.csv` and the reports `summary`, `coverage` and `quarantine` up to date.
+@contextmanager
+def sorted_once(table: DataFrame) -> Iterator[DataFrame]:
+    """The published columns and their `month` in output order. However many sinks read it, it is sorted once."""
+    rows = table.select(*PUBLISHED_COLUMNS, month_of("report_date").alias("month"))
+    with writing_months(table.sparkSession), cached(in_file_order(rows, ["month", *OUTPUT_ORDER])) as ordered:
+        yield ordered
+
+
+def publish(dataset: Dataset, ordered: DataFrame | None = None) -> DataFrame:
+    """Bring `progress.parquet`, `progress.csv` and the reports on the table up to date. Returns the table as written.
 
     The outputs have a folder per month, and their files, read in name order, follow the output order. Only the
-    months that changed are written again. A marker inside each output names the version that it holds, so an
-    output that something else replaced is written whole. Returns the table as written.
+    months that changed are read and written again. That holds for the report `monthly` too, from which `summary` and
+    `coverage` are merged. A marker inside each output names the version that it holds, so an output that something
+    else replaced is written whole. A job that has just stored the whole table passes it `sorted_once`, as `ordered`.
     """
     spark, versions = dataset.spark, dataset.versions.live()
     if not versions:
         return no_rows(spark, PUBLISHED)
     outputs = {file_format: output_path(dataset.output_dir, TABLE_NAME, file_format) for file_format in FORMATS}
+    monthly = output_path(reports_folder(dataset.output_dir), "monthly")
 
-    def mark_published() -> None:
-        for path in outputs.values():
-            touch(spark, f"{path}/_holds-{dataset.versions.live()[-1].name}")
+    def markers(version: Version) -> list[str]:
+        return [f"{path}/_holds-{version.name}" for path in (*outputs.values(), monthly)]
 
-    def is_published(version: Version) -> bool:
-        return all(exists(spark, f"{path}/_holds-{version.name}") for path in outputs.values())
+    def mark_published() -> None:
+        for marker in markers(dataset.versions.live()[-1]):
+            touch(spark, marker)
 
-    held = [place for place, version in enumerate(versions) if is_published(version)]
+    held = [place for place, version in enumerate(versions) if all(map(partial(exists, spark), markers(version)))]
     if len(versions) - 1 not in held:
-        _write_outputs(dataset, outputs, dataset.months_changed(versions[held[-1] + 1 :]) if held else None)
+        months = dataset.months_changed(versions[held[-1] + 1 :]) if held else None
+        with sorted_once(dataset.read(months=months)) if ordered is None else nullcontext(ordered) as rows:
+            reports = report_writers(file_reports(dataset.read("opened")), dataset.output_dir)
+            run_together(spark, partial(_write_months, rows, months, outputs, monthly, dataset.output_dir), *reports)
         mark_published()
     if dataset.compact():
         mark_published()
     return read(spark, outputs["parquet"], PUBLISHED, "parquet").select(*PUBLISHED_COLUMNS)
 
 
-def _write_outputs(dataset: Dataset, outputs: dict[str, str], months: list[str] | None) -> None:
-    """Replace the given months, or else everything."""
-    rows = dataset.read(months=months).select(*PUBLISHED_COLUMNS)
-    ordered = in_file_order(rows.withColumn("month", month_of("report_date")), ["month", *OUTPUT_ORDER])
-    # Spark writes nothing for a month without rows, which would leave its old files, or an output without a schema.
-    if months is None:
-        emptied = ["none"] if rows.isEmpty() else []
-    else:
-        emptied = set(months).difference(months_of(rows))
-
-    def write(file_format: str, path: str) -> None:
-        scope = "static" if months is None else "dynamic"
-        writer(ordered, file_format).option("partitionOverwriteMode", scope).save(path, None, "overwrite", "month")
-        for month in emptied:
-            writer(rows.limit(0), file_format).save(f"{path}/month={month}", mode="overwrite")
-
-    table = dataset.read()
-    quarantine = dataset.read("opened").where(F.col("reason").isNotNull()).drop("origin")
-    reports = {"quarantine": quarantine, "summary": dataset_summary(table), "coverage": coverage_summary(table)}
-    copies = (partial(write, *output) for output in outputs.items())
-    *_, coverage = run_together(dataset.spark, *copies, *report_writers(reports, dataset.output_dir))
+def file_reports(opened: DataFrame) -> dict[str, DataFrame]:
+    """The files that can't be read, and the labels that the vocabulary lacks."""
+    return {"quarantine": unreadable_files(opened, F.col("file_kind")), "unknown_labels": unknown_labels(opened)}
+
+
+def _write_months(
+    ordered: DataFrame, months: set[str] | None, outputs: dict[str, str], monthly: str, output_dir: str
+) -> None:
+    """Replace the given months, or else everything, with these rows."""
+    if months == set():
+        return
+    spark, is_partial = ordered.sparkSession, months is not None
+    with cached(monthly_partials(ordered)) as fresh:
+        present = {month for (month,) in fresh.select("month").distinct().collect()}
+        # Spark writes nothing for a month without rows, which would leave its old files, or an output with no schema.
+        emptied = months - present if is_partial else [] if present else ["none"]
+        unchanged = set(stored_months(spark, monthly)) - months if is_partial else ()
+        partials = read_months(spark, [monthly], MONTHLY, unchanged).unionByName(fresh.drop("month"))
+        reports = {"summary": merged_summary(partials), "coverage": merged_coverage(partials)}
+        sinks = [*((ordered, path, file_format) for file_format, path in outputs.items()), (fresh, monthly, "parquet")]
+        writes = (partial(replace_months, *sink, emptied, is_partial) for sink in sinks)
+        *_, coverage = run_together(spark, *writes, *report_writers(reports, output_dir))
     if log.isEnabledFor(logging.INFO):
         overall = coverage.groupBy("crop", "activity").agg(F.sum("records"), F.min("min_date"), F.max("max_date"))
         for line in sorted(overall.collect()):

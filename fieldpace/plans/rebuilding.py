@@ -2,21 +2,21 @@
 
 import logging
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpace.concurrency import run_together
-from fieldpace.functions.paths import has_workbook_extension
+from fieldpace.functions.paths import archive_year, has_workbook_extension
 from fieldpace.operators.blocks import UnknownCropPolicy
 from fieldpace.operators.duplicates import duplicate_counts, keep_first
-from fieldpace.operators.inventory import of_years
-from fieldpace.plans.parsing import parse_workbooks
-from fieldpace.plans.publishing import publish
+from fieldpace.plans.parsing import parse_workbooks, reading_of
+from fieldpace.plans.publishing import file_reports, publish, sorted_once
 from fieldpace.plans.reports import log, report_writers
-from fieldpace.plans.unpacking import archives_to_open, opened_files, with_members
-from fieldpace.schemas import FILE, PUBLISHED, PUBLISHED_COLUMNS
-from fieldpace.sources.archives import extract_archives, unpack_archives
+from fieldpace.plans.unpacking import ARCHIVE, FORCED, TREE, archives_to_open, opened_files, with_members
+from fieldpace.schemas import FILE, PUBLISHED
+from fieldpace.sources.archives import extract_archives, nothing_unpacked, unpack_archives
 from fieldpace.sources.dataset import Dataset
 from fieldpace.sources.formats import no_rows
 from fieldpace.sources.trees import is_single_tree, is_table, landed_files
@@ -58,41 +58,45 @@ def rebuild(
     if land_members and is_table(raw):
         raise ValueError("Members can be landed only in real folders, not in a table of files.")
     years, vocabulary = parse_years(years), vocabulary or Vocabulary.builtin(spark)
-    files = workbooks = of_years(landed_files(spark, raw), years)
+    files = workbooks = landed_files(spark, raw, years)
     with Scratch(spark) as scratch:
         if not unpack:
-            archives, unpacked = files.limit(0), unpack_archives(files).limit(0)
+            unpacked = nothing_unpacked(spark)
         elif land_members:
             archives = archives_to_open(files, force, scratch)
-            unpacked = scratch.stage(extract_archives(archives, raw, is_single_tree(spark, raw)))
-            files = workbooks = of_years(landed_files(spark, raw), years)
+            unpacked = extract_archives(archives, raw, is_single_tree(spark, raw), scratch)
+            files = workbooks = landed_files(spark, raw, years)
         else:
-            archives = archives_to_open(files, force, scratch)
-            unpacked = scratch.stage(unpack_archives(archives))
+            unpacked = unpack_archives(archives_to_open(files, force, scratch), scratch)
             workbooks = with_members(files, unpacked, scratch, replacing=force)
         records, parsed, reports = parse_workbooks(workbooks, vocabulary, on_unknown_crop, scratch)
-        opened = opened_files(parsed, unpacked, force or land_members)
+        opened = opened_files(parsed, unpacked, TREE if land_members else FORCED if force else ARCHIVE)
 
         if records.isEmpty():
-            reports["quarantine"] = opened.where(F.col("reason").isNotNull()).drop("origin")
-            run_together(spark, *report_writers(reports, f"{output_dir}/empty_run"))
+            run_together(spark, *report_writers(reports | file_reports(opened), f"{output_dir}/empty_run"))
             log.warning("Found no records in %s, so nothing is published. See %s/empty_run.", raw, output_dir)
             return no_rows(spark, PUBLISHED)
 
-        # Updates rank duplicates by path alone. Without a time, they take the files of any other order for new.
-        landing = [*FILE, F.when(F.lit(years == sorted(years)), F.col("landed_at")).alias("landed_at")]
-        landed = files.where(has_workbook_extension("path")).select(*landing).union(archives.select(*landing))
-        table = keep_first(records, years).select(*PUBLISHED_COLUMNS)
-        table = table.withColumns({"changed_by": F.lit("backfill"), "action": F.lit("inserted")})
-
-        def replace_table() -> DataFrame:
-            dataset = Dataset(spark, output_dir)
-            dataset.replace(landed=landed, opened=opened, records=records, table=table)
-            return publish(dataset)
-
         del reports["quarantine"]
         reports["duplicates"] = duplicate_counts(records)
-        written, *_ = run_together(spark, replace_table, *report_writers(reports, output_dir))
+        dataset, landed = Dataset(spark, output_dir), _dealt_with(files, years, unpack)
+        with sorted_once(keep_first(records, years)) as ordered:
+
+            def replace_table() -> DataFrame:
+                table = ordered.withColumns({"changed_by": F.lit("backfill"), "action": F.lit("inserted")})
+                dataset.replace(table=table, records=records, opened=opened, landed=landed)
+                return publish(dataset, ordered)
+
+            others = [partial(reading_of, vocabulary, on_unknown_crop), *report_writers(reports, output_dir)]
+            written, reading, *_ = run_together(spark, replace_table, *others)
+        dataset.note_reading(reading)
         if log.isEnabledFor(logging.INFO):
             log.info("Kept %d of %d parsed records; the others are duplicates.", written.count(), records.count())
         return written
+
+
+def _dealt_with(files: DataFrame, years: list[int], unpack: bool) -> DataFrame:
+    """The landings that updates may pass over. Archives that were skipped are among them, and so stay closed."""
+    relevant = files.where(has_workbook_extension("path") | (archive_year("path").isNotNull() & unpack))
+    # Updates rank duplicates by path alone. Without a time, they take the files of any other order for new.
+    return relevant.select(*FILE, F.when(F.lit(years == sorted(years)), F.col("landed_at")).alias("landed_at"))

@@ -17,7 +17,10 @@ from fieldpace.sources.archives import extract_archives, list_archives, members_
 from fieldpace.sources.tables import spread
 from fieldpace.sources.trees import is_single_tree, landed_files, openable
 from fieldpace.sources.workbooks import unreadable_files
-from fieldpace.storage import Scratch, stage
+from fieldpace.storage import Scratch
+
+# A file's origin: the tree itself, an archive for as long as that counts, or an archive that was unpacked by force.
+TREE, ARCHIVE, FORCED = "tree", "archive", "forced"
 
 
 def archives_to_open(files: DataFrame, force: bool, scratch: Scratch) -> DataFrame:
@@ -42,16 +45,12 @@ def with_members(
     return openable(loose).union(openable(members))
 
 
-def opened_files(workbooks: DataFrame, unpacked: DataFrame, for_good: bool) -> DataFrame:
-    """The verdicts on parsed workbooks and on unreadable archives, with their `origin`.
-
-    That is `archive` for what lasts only while its archive counts, and `tree` for the rest. Members that were
-    unpacked `for_good`, by force or into their folders, count as part of the tree.
-    """
-    from_archive = F.lit("tree" if for_good else "archive").alias("origin")
-    members = members_of(unpacked).select(*FILE, from_archive)
-    workbooks = workbooks.join(members, FILE, "left").fillna({"origin": "tree"})
-    return workbooks.unionByName(unreadable_files(unpacked, "archive").withColumn("origin", F.lit("archive")))
+def opened_files(workbooks: DataFrame, unpacked: DataFrame, origin_of_members: str) -> DataFrame:
+    """The verdicts on parsed workbooks and on unreadable archives, with their `origin`."""
+    members = members_of(unpacked).select(*FILE, F.lit(origin_of_members).alias("origin"))
+    archives = unreadable_files(unpacked, "archive", F.lit(ARCHIVE).alias("origin"))
+    workbooks = workbooks.join(members, FILE, "left").fillna({"origin": TREE})
+    return workbooks.unionByName(archives, allowMissingColumns=True)
 
 
 def _without_matches(files: DataFrame, others: DataFrame, keys: list[str], scratch: Scratch) -> DataFrame:
@@ -63,7 +62,7 @@ def _without_matches(files: DataFrame, others: DataFrame, keys: list[str], scrat
 def list_sources(files: DataFrame, force: bool = False) -> DataFrame:
     """The path and `size_bytes` of every loose file and archive member that a build would consider."""
     archives = archives_to_open(files, force, Scratch(files.sparkSession))
-    members = stage(members_of(list_archives(archives)).select(*FILE, "size_bytes"))
+    members = members_of(list_archives(archives)).select(*FILE, "size_bytes")
     loose = files.select(*FILE, F.octet_length("content").cast("long").alias("size_bytes"))
     return loose.join(broadcast_if_small(members), FILE, "left_anti").union(members)
 
@@ -74,7 +73,7 @@ def unpack_to_folders(spark: SparkSession, raw: str, trees_dir: str, output_dir:
     The folders are laid out as `raw` is, so `trees_dir` may be `raw` itself. Writes the reports `quarantine`,
     `renamed` (names that were too long for a file) and `unpacked` (files per publisher and year).
     """
-    written = stage(extract_archives(landed_files(spark, raw), trees_dir, is_single_tree(spark, raw)))
+    written = extract_archives(landed_files(spark, raw), trees_dir, is_single_tree(spark, raw))
     members = members_of(written).select(
         *FILE,
         folder_year("path").alias("year"),

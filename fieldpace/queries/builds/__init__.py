@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldpace.plans import parsing, publishing, rebuilding, unpacking
+from fieldpace.plans import history, parsing, publishing, rebuilding, unpacking
 from fieldpace.sources.tables import table_path
 from fieldpace.storage import output_folder
 from fieldpace.streaming import updating
@@ -44,6 +44,11 @@ def incremental_update(spark: SparkSession, data_dir: str, output_dir: str | Non
     return _on_landed_files(updating.update, spark, data_dir, output_dir)
 
 
+def release_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store and return what each twice-weekly update changed in the published table, and its summary then."""
+    return _on_landed_files(history.record_releases, spark, data_dir, output_dir)
+
+
 def parse_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse all loose workbooks into flat English records, duplicates kept."""
     return _on_landed_files(parsing.parse_reports, spark, data_dir, output_dir)

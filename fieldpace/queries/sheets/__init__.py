@@ -16,18 +16,16 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sheet_cells")
 
 
-def _values(spark: SparkSession, data_dir: str, cut_at_crops: DataFrame | None = None) -> DataFrame:
-    return rows.sheet_values(split_long_sheets(_cells(spark, data_dir), cut_at_crops))
+def _values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rows.sheet_values(split_long_sheets(_cells(spark, data_dir)))
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    crops = read_table(spark, data_dir, "crop_labels")
-    return rows.classify_rows(_values(spark, data_dir, crops), crops)
+    return rows.classify_rows(_values(spark, data_dir), read_table(spark, data_dir, "crop_labels"))
 
 
 def _interpreted(spark: SparkSession, data_dir: str, measures: bool = True) -> DataFrame:
-    vocabulary = Vocabulary.read(spark, data_dir)
-    values = _values(spark, data_dir, vocabulary.crop_labels)
+    values, vocabulary = _values(spark, data_dir), Vocabulary.read(spark, data_dir)
     return blocks.interpret_rows(values if measures else rows.without_figures(values), vocabulary)
 
 

@@ -23,6 +23,8 @@ MEASURES = ["progress_pct", "prev_week_pct", "prev_year_pct", "five_year_avg_pct
 # One file of one publisher. Only a workbook's active sheet is read, so this also names a sheet.
 FILE = ["publisher_id", "path"]
 SHEET_ROW = [*FILE, "row_idx"]
+# One delivery of a file, which may land more than once.
+LANDING = [*FILE, "landed_at"]
 # What a figure is about, whoever reports it.
 TOPIC = ["report_date", "crop", "crop_season", "activity", "state"]
 # The published table has one row per logical key.
@@ -35,11 +37,14 @@ SERIES = ["publisher_id", "crop", "crop_season", "activity", "state"]
 OUTPUT_ORDER = ["report_date", "crop", "activity", "state", "publisher_id", "crop_season"]
 
 _RECORD = ", ".join(f"{name} {kind}" for name, kind in RECORD_TYPES.items())
+_LABELS = "array<struct<kind:string,label:string,meaning:string>>"
 
 CELL = "struct<kind:string,text:string,num:double,date:date>"
 PUBLISHED = f"publisher_id bigint, {_RECORD}"
 LOCATED_RECORDS = f"publisher_id bigint, path string, row_idx int, {_RECORD}"
 QUARANTINE = "publisher_id bigint, path string, file_kind string, size_bytes bigint, reason string, detail string"
+LANDINGS = "publisher_id bigint, path string, landed_at timestamp"
+OPENED = f"{QUARANTINE}, origin string, months array<string>, known_labels {_LABELS}, unknown_labels {_LABELS}"
 LEDGER = "publisher_id bigint, url string, path string, downloaded_at timestamp"
 
 TABLES = {

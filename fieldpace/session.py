@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job to list a few years of month folders takes far longer than listing them directly.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # One parse generates more classes than the default cache holds, and would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression doubles the time to build a plan.

@@ -1,31 +1,58 @@
 """Unpack yearly ZIP archives into the workbooks of flat year folders.
 
 A workbook's path is `<year>/<base name>`, and of members with the same base name the last wins. An
-unreadable archive gives only a row with its own path and a `reason`.
+unreadable archive gives only a row with its own path and a `reason`. All results are staged.
+
+A real archive is split by its directory into ranges of members, and each range is read and inflated by its own
+task. One that is a value in a table is in a task's memory already, and stays one split.
 """
 
 import hashlib
 import io
+import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from typing import NamedTuple
 from zipfile import ZipInfo
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpace.functions.paths import archive_year
-from fieldpace.sources.packages import Package, Unreadable
+from fieldpace.operators.groups import broadcast_if_small, first_per_group
+from fieldpace.sources.formats import no_rows
+from fieldpace.sources.packages import CANNOT_OPEN, Package, Unreadable
 from fieldpace.sources.tasks import expand_files
-from fieldpace.sources.trees import open_file, openable, save_file
-from fieldpace.storage import canonical
+from fieldpace.sources.trees import open_file, openable, save_file, stored_path
+from fieldpace.storage import Scratch, canonical
 
-# The longest file name, in bytes, that common file systems accept.
-_NAME_BYTES = 255
+# The unpacked bytes of one split. A larger member is a split of its own.
+SPLIT_BYTES = 32 << 20
+# What seeking to a member costs, in bytes that could be inflated instead.
+_MEMBER_COST = 16 << 10
 # The most that one Spark value can hold.
 _VALUE_BYTES = 2**31 - 1024
-# Workbooks up to this size in all are held until their archive is known to be intact. Beyond it they are read twice.
+# Workbooks up to this size in all are held until their split is known to be intact. Beyond it they are read twice.
 _HELD_BYTES = 64 << 20
 
-_MEMBER = "publisher_id bigint, path string, size_bytes bigint, reason string, detail string, member string"
+_ARCHIVE = ["publisher_id", "archive"]
+_SPLIT = (
+    "publisher_id bigint, archive string, content binary, tree string, landed_at timestamp, "
+    "start int, stop int, directory string, cost bigint"
+)
+_MEMBER = (
+    "publisher_id bigint, path string, size_bytes bigint, reason string, detail string, member string, "
+    "archive string, landed_at timestamp"
+)
+_CONTENTS = f"{_MEMBER}, content binary"
+
+
+class _Split(NamedTuple):
+    publisher_id: int
+    package: Package
+    members: list[ZipInfo]
+    # The members that are workbooks, and that no later one in the whole archive replaces, by path.
+    workbooks: dict[str, ZipInfo]
 
 
 def yearly_archives(files: DataFrame) -> DataFrame:
@@ -33,49 +60,74 @@ def yearly_archives(files: DataFrame) -> DataFrame:
     return files.withColumn("year", archive_year("path")).where(F.col("year").isNotNull())
 
 
-def list_archives(files: DataFrame) -> DataFrame:
-    """The names and sizes of the workbooks in the yearly archives. No member's bytes leave the task."""
+def split_archives(files: DataFrame, scratch: Scratch) -> DataFrame:
+    """The yearly archives as ranges of members from `start` to before `stop`, dealt to tasks.
 
-    def names(_: int, archive: Package, workbooks: dict[str, ZipInfo]) -> Iterable[dict]:
-        archive.verify()
-        return [{}] * len(workbooks)
+    Only the directories are read. An archive without a readable one is a single split, which will say what is wrong.
+    """
+    archives = openable(yearly_archives(files), "landed_at").withColumnRenamed("path", "archive")
+    if "tree" not in files.columns:
+        return archives
+    splits = scratch.stage(expand_files(archives, partial(_cut, SPLIT_BYTES), _SPLIT))
+    count, cost = splits.agg(F.count("*"), F.sum("cost")).first()
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, math.ceil((cost or 0) / SPLIT_BYTES))
+    return splits.drop("cost").repartition(max(min(tasks, count), 1))
 
-    return _expand_archives(files, names, _MEMBER)
 
+def list_archives(files: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """The names and sizes of the workbooks in the yearly archives. No member's bytes leave its task."""
+    scratch = scratch or Scratch(files.sparkSession)
+    return _read_splits(split_archives(files, scratch), _verified, _MEMBER, scratch)
 
-def unpack_archives(files: DataFrame) -> DataFrame:
+
+def unpack_archives(files: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """The workbooks in the yearly archives, with their `content`.
 
     One that no Spark value can hold has the reason `too_large` instead. `extract_archives` can land it.
     """
 
-    def contents(_: int, archive: Package, workbooks: dict[str, ZipInfo]) -> Iterable[dict]:
+    def contents(split: _Split) -> Iterable[dict]:
         too_large = {"reason": "too_large", "detail": "unpack the archive into its year folder"}
-        found = ({"content": archive.read(m)} if m.file_size <= _VALUE_BYTES else too_large for m in workbooks.values())
-        if sum(member.file_size for member in workbooks.values()) <= _HELD_BYTES:
+        workbooks = split.workbooks.values()
+        found = ({"content": split.package.read(m)} if m.file_size <= _VALUE_BYTES else too_large for m in workbooks)
+        if sum(member.file_size for member in workbooks) <= _HELD_BYTES:
             found = list(found)
-        archive.verify()
+        split.package.verify(split.members)
         return found
 
-    return _expand_archives(files, contents, f"{_MEMBER}, content binary")
+    scratch = scratch or Scratch(files.sparkSession)
+    return _read_splits(split_archives(files, scratch), contents, _CONTENTS, scratch)
+
+
+def nothing_unpacked(spark: SparkSession) -> DataFrame:
+    """What `unpack_archives` gives without archives, at no cost."""
+    return no_rows(spark, _CONTENTS)
 
 
-def extract_archives(files: DataFrame, trees_dir: str, single_tree: bool = False) -> DataFrame:
-    """Like `list_archives`, but computing the rows saves each workbook, and they hold its `sha256` and `saved_as`.
+def extract_archives(
+    files: DataFrame, trees_dir: str, single_tree: bool = False, scratch: Scratch | None = None
+) -> DataFrame:
+    """Save each workbook of `list_archives`, and add its `sha256` and the path that it is `saved_as`.
 
-    Files go to `<trees_dir>/publisher_id=<n>/<saved_as>`, or to `<trees_dir>/<saved_as>` for a single tree.
-    That is the workbook's path, unless its name is too long to be a file's.
+    Files go to `<trees_dir>/publisher_id=<n>`, or to `trees_dir` itself for a single tree. Nothing is saved of an
+    archive until all its splits have been found intact.
     """
-    root = canonical(files.sparkSession, trees_dir)
+    root, scratch = canonical(files.sparkSession, trees_dir), scratch or Scratch(files.sparkSession)
+    splits, schema = split_archives(files, scratch), f"{_MEMBER}, sha256 string, saved_as string"
 
-    def save(publisher_id: int, archive: Package, workbooks: dict[str, ZipInfo]) -> Iterator[dict]:
-        archive.verify()
-        tree = root if single_tree else f"{root}/publisher_id={publisher_id}"
-        for path, member in workbooks.items():
-            saved_as = _savable(path)
-            yield {"sha256": save_file(tree, saved_as, archive.chunks(member)), "saved_as": saved_as}
+    def save(split: _Split) -> Iterator[dict]:
+        if len(split.members) == len(split.package.members):
+            split.package.verify()
+        tree = root if single_tree else f"{root}/publisher_id={split.publisher_id}"
+        for path, member in split.workbooks.items():
+            yield {"sha256": save_file(tree, path, split.package.chunks(member)), "saved_as": stored_path(path)}
 
-    return _expand_archives(files, save, f"{_MEMBER}, sha256 string, saved_as string")
+    if "start" not in splits.columns:
+        return _read_splits(splits, save, schema, scratch)
+    damaged = _failures(_read_splits(splits.where(F.col("start").isNotNull()), _verified, _MEMBER, scratch))
+    damaged = scratch.stage(damaged)
+    saved = _read_splits(splits.join(broadcast_if_small(damaged), _ARCHIVE, "left_anti"), save, schema, scratch)
+    return saved.unionByName(damaged, allowMissingColumns=True)
 
 
 def members_of(unpacked: DataFrame) -> DataFrame:
@@ -83,32 +135,72 @@ def members_of(unpacked: DataFrame) -> DataFrame:
     return unpacked.where(F.col("reason").isNull()).drop("reason", "detail")
 
 
-def _expand_archives(files: DataFrame, describe: Callable[..., Iterable[dict]], schema: str) -> DataFrame:
-    """`describe` gives more columns for each workbook, and must have verified the archive before the first."""
-
-    def expand(publisher_id: int, path: str, content: bytes | None, tree: str | None) -> Iterator[dict]:
-        file = {"publisher_id": publisher_id, "path": path}
+def _cut(split_bytes: int, *file) -> list[tuple]:
+    """The splits of one archive. A range without ends is all of it."""
+    try:
+        with open_file(*file[1:4]) as source:
+            package = Package(source)
+    except Unreadable:
+        return [(*file, None, None, None, 0)]
+    starts, costs = [0], [0]
+    for place, member in enumerate(package.members):
+        cost = max(member.file_size, member.compress_size) + _MEMBER_COST
+        if costs[-1] and costs[-1] + cost > split_bytes:
+            starts.append(place)
+            costs.append(0)
+        costs[-1] = min(costs[-1] + cost, split_bytes)
+    if len(starts) == 1:
+        return [(*file, None, None, None, *costs)]
+    directory = _fingerprint(package)
+    return [(*file, start, stop, directory, cost) for start, stop, cost in zip(starts, [*starts[1:], None], costs)]
+
+
+def _read_splits(
+    splits: DataFrame, describe: Callable[[_Split], Iterable[dict]], schema: str, scratch: Scratch
+) -> DataFrame:
+    """`describe` gives more columns for each workbook, and must have raised any damage before the first."""
+
+    def expand(publisher_id, path, content, tree, landed_at, start=None, stop=None, directory=None) -> Iterator[dict]:
+        file = {"publisher_id": publisher_id, "path": path, "archive": path, "landed_at": landed_at}
         try:
             with open_file(path, content, tree) as source:
                 file["size_bytes"] = source.seek(0, io.SEEK_END)
-                archive = Package(source)
-                workbooks = {
-                    f"{path.removesuffix('.zip')}/{member.filename.rpartition('/')[2]}": member
-                    for member in archive.members
-                    if member.filename.lower().endswith(".xlsx") and not member.filename.startswith("__MACOSX")
-                }
-                for more, (place, member) in zip(describe(publisher_id, archive, workbooks), workbooks.items()):
+                package = Package(source)
+                if directory and directory != _fingerprint(package):
+                    raise Unreadable(CANNOT_OPEN, "the archive was replaced while it was being unpacked")
+                members = package.members[start:stop]
+                workbooks = _workbooks(package, path.removesuffix(".zip"), set(members))
+                described = describe(_Split(publisher_id, package, members, workbooks))
+                for more, (place, member) in zip(described, workbooks.items()):
                     yield file | {"path": place, "size_bytes": member.file_size, "member": member.filename} | more
         except Unreadable as problem:
             yield file | dict(zip(("reason", "detail"), problem.args))
 
-    return expand_files(openable(yearly_archives(files)), expand, schema)
+    rows = scratch.stage(expand_files(splits, expand, schema))
+    if "start" not in splits.columns or _failures(rows).isEmpty():
+        return rows
+    # Damage in one split condemns the others of its archive.
+    damaged = scratch.stage(first_per_group(_failures(rows), _ARCHIVE, ["reason", "detail"]))
+    return rows.join(broadcast_if_small(damaged), _ARCHIVE, "left_anti").unionByName(damaged)
+
+
+def _failures(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("reason").isNotNull() & F.col("member").isNull())
+
+
+def _verified(split: _Split) -> Iterable[dict]:
+    split.package.verify(split.members)
+    return [{}] * len(split.workbooks)
+
+
+def _workbooks(package: Package, year: str, among: set[ZipInfo]) -> dict[str, ZipInfo]:
+    winners = {
+        f"{year}/{member.filename.rpartition('/')[2]}": member
+        for member in package.members
+        if member.filename.lower().endswith(".xlsx") and not member.filename.startswith("__MACOSX")
+    }
+    return {path: member for path, member in winners.items() if member in among}
 
 
-def _savable(path: str) -> str:
-    """The path, or a stable stand-in that keeps the start and the extension of an overlong name."""
-    folder, _, name = path.partition("/")
-    if len(name.encode()) <= _NAME_BYTES:
-        return path
-    start = name.encode()[:200].decode(errors="ignore")
-    return f"{folder}/{start}-{hashlib.sha256(name.encode()).hexdigest()[:32]}{name[-len('.xlsx') :]}"
+def _fingerprint(package: Package) -> str:
+    return hashlib.sha256(ascii([(member.filename, member.CRC) for member in package.members]).encode()).hexdigest()

@@ -4,12 +4,14 @@ It lies in `<output>/state`, in four parts that change together or not at all:
 
 - `table`: one row per logical key, with the command that it was last `changed_by` and that `action`
 - `records`: all parsed records, so that one that is withdrawn can yield to its next duplicate
-- `opened`: the workbooks that were parsed and the files that couldn't be read, by their `origin`
+- `opened`: the files that were parsed or couldn't be read, with their `origin`, `months` and labels
 - `landed`: the landed files that have been dealt with
 
-A command writes only the rows that it changes, and reads only the months that they lie in.
+A command writes only the rows that it changes. The first two parts are partitioned by month, and a command opens
+only the months that its rows lie in.
 """
 
+from collections.abc import Callable, Collection, Iterable
 from functools import partial
 from typing import NamedTuple
 
@@ -17,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpace.concurrency import run_together
-from fieldpace.functions.dates import month_of
 from fieldpace.operators.groups import broadcast_if_small
-from fieldpace.schemas import FILE, LOCATED_RECORDS, LOGICAL_KEY, PUBLISHED, PUBLISHED_COLUMNS, QUARANTINE
+from fieldpace.schemas import FILE, LANDINGS, LOCATED_RECORDS, LOGICAL_KEY, OPENED, PUBLISHED, PUBLISHED_COLUMNS
 from fieldpace.sources.formats import no_rows
+from fieldpace.sources.months import gathered_by_month, read_months, stored_months, writing_months
 from fieldpace.sources.stored import CHANGES, COMPACTED, FULL, MAX_CHANGES, Version, VersionLog
-from fieldpace.storage import exists
+from fieldpace.storage import exists, list_names, touch
 
 
 class _Part(NamedTuple):
@@ -37,9 +39,11 @@ class _Part(NamedTuple):
 _PARTS = {
     "table": _Part(f"{PUBLISHED}, changed_by string, action string", LOGICAL_KEY, "table", "action <> 'deleted'"),
     "records": _Part(LOCATED_RECORDS, FILE, "opened"),
-    "opened": _Part(f"{QUARANTINE}, origin string", FILE, "opened", "origin IS NOT NULL"),
-    "landed": _Part("publisher_id bigint, path string, landed_at timestamp", FILE, "landed"),
+    "opened": _Part(OPENED, FILE, "opened", "origin IS NOT NULL"),
+    "landed": _Part(LANDINGS, FILE, "landed"),
 }
+_BY_MONTH = ("table", "records")
+_READING = "_read-with-"
 
 
 class Dataset:
@@ -49,11 +53,11 @@ class Dataset:
         self.spark, self.output_dir = spark, str(output_dir)
         self.versions = VersionLog(spark, f"{output_dir}/state")
 
-    def read(self, part: str = "table", months: list[str] | None = None) -> DataFrame:
+    def read(self, part: str = "table", months: Collection[str] | None = None) -> DataFrame:
         """A part's current rows, or those of some months."""
         return self._current(part, months).where(_PARTS[part].is_present).drop("version")
 
-    def rows_for(self, keys: DataFrame, months: list[str], part: str = "table") -> DataFrame:
+    def rows_for(self, keys: DataFrame, months: Collection[str], part: str = "table") -> DataFrame:
         """The current rows with the logical keys of a stored table, which lie in `months`."""
         return self.read(part, months).join(broadcast_if_small(keys.select(*LOGICAL_KEY)), LOGICAL_KEY, "left_semi")
 
@@ -63,57 +67,69 @@ class Dataset:
         rows = self._current("table").where(is_new | F.expr(_PARTS["table"].is_present))
         return rows.select(*PUBLISHED_COLUMNS, F.when(is_new, F.col("action")).otherwise("kept").alias("action"))
 
-    def months_changed(self, versions: list[Version]) -> list[str]:
+    def months_changed(self, versions: list[Version]) -> set[str]:
         """The months in which these versions changed the table."""
-        return months_of(self._stored("table", versions))
+        return {month for path in self._paths("table", versions) for month in stored_months(self.spark, path)}
 
-    def replace(self, **parts: DataFrame) -> None:
-        """Start afresh with these parts."""
-        self._commit(FULL, parts)
+    def readings(self) -> set[str] | None:
+        """The noted ways of parsing under which every opened file gives its stored records. None without any file."""
+        paths = self._paths("opened", self.versions.live())
+        if not paths:
+            return None
+        return {name.removeprefix(_READING) for name in list_names(self.spark, paths[-1]) if name.startswith(_READING)}
 
-    def change(self, **parts: DataFrame) -> None:
-        """Insert, replace or delete rows in these parts."""
-        self._commit(CHANGES, parts)
+    def note_reading(self, reading: str) -> None:
+        """Add to `readings`. The note lapses as soon as more files are opened, so a stopped job leaves no false one."""
+        for path in self._paths("opened", self.versions.live())[-1:]:
+            touch(self.spark, f"{path}/{_READING}{reading}")
+
+    def replace(self, alongside: Iterable[Callable] = (), **parts: DataFrame) -> None:
+        """Start afresh with these parts. One that has a `month` column is taken to be partitioned by it already."""
+        self._commit(FULL, parts, alongside)
+
+    def change(self, alongside: Iterable[Callable] = (), **parts: DataFrame) -> None:
+        """Insert, replace or delete rows in these parts, provided that the actions `alongside` succeed too."""
+        self._commit(CHANGES, parts, alongside)
 
     def compact(self) -> bool:
         """Sum up the versions in one if there are many, which bounds what readers merge. True if it did."""
         is_due = len(self.versions.live()) > MAX_CHANGES
         if is_due:
-            self._commit(COMPACTED, {part: self._current(part) for part in _PARTS})
+            readings = self.readings() or ()
+            self._commit(COMPACTED, {part: self._current(part) for part in _PARTS}, ())
+            for reading in readings:
+                self.note_reading(reading)
         return is_due
 
-    def _current(self, part: str, months: list[str] | None = None) -> DataFrame:
+    def _current(self, part: str, months: Collection[str] | None = None) -> DataFrame:
         versions, (_, key, keyed_in, _) = self.versions.live(), _PARTS[part]
         rows = self._stored(part, versions, months)
         if len(versions) < 2:
             return rows
-        later = self._stored(keyed_in, versions[1:], months if keyed_in == part else None)
+        later = self._stored(keyed_in, versions[1:], months)
         later = later.select(*(F.col(name).alias(f"later_{name}") for name in (*key, "version")))
         same_key = [F.col(name) == F.col(f"later_{name}") for name in key]
         return rows.join(broadcast_if_small(later), [*same_key, F.col("version") < F.col("later_version")], "left_anti")
 
-    def _stored(self, part: str, versions: list[Version], months: list[str] | None = None) -> DataFrame:
-        schema = f"{_PARTS[part].schema}, version bigint, month string"
+    def _paths(self, part: str, versions: list[Version]) -> list[str]:
         paths = (f"{self.versions.folder}/{version.name}/{part}" for version in versions)
-        paths = [path for path in paths if exists(self.spark, path)]
-        rows = self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
-        return (rows if months is None else rows.where(F.col("month").isin(months))).drop("month")
+        return [path for path in paths if exists(self.spark, path)]
+
+    def _stored(self, part: str, versions: list[Version], months: Collection[str] | None) -> DataFrame:
+        paths, schema = self._paths(part, versions), f"{_PARTS[part].schema}, version bigint"
+        if part in _BY_MONTH:
+            return read_months(self.spark, paths, schema, months)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
-    def _commit(self, kind: str, parts: dict[str, DataFrame]) -> None:
+    def _commit(self, kind: str, parts: dict[str, DataFrame], alongside: Iterable[Callable]) -> None:
         number = self.versions.next_number()
 
-        def write(rows: DataFrame, path: str) -> None:
+        def write(part: str, rows: DataFrame, folder: str) -> None:
             if kind != COMPACTED:
                 rows = rows.withColumn("version", F.lit(number).cast("long"))
-            if "report_date" in rows.columns:
-                # In order of month, so that Parquet's statistics let readers skip the other months.
-                rows = rows.withColumn("month", month_of("report_date")).sortWithinPartitions("month")
-            rows.write.parquet(path)
-
-        with self.versions.adding(number, kind) as folder:
-            run_together(self.spark, *(partial(write, rows, f"{folder}/{part}") for part, rows in parts.items()))
-
+            if part in _BY_MONTH and "month" not in rows.columns:
+                rows = gathered_by_month(rows)
+            rows.write.parquet(f"{folder}/{part}", partitionBy="month" if part in _BY_MONTH else None)
 
-def months_of(rows: DataFrame) -> list[str]:
-    """The months of the rows' report dates: at most twelve values a year."""
-    return sorted(month for (month,) in rows.select(month_of("report_date")).distinct().collect())
+        with self.versions.adding(number, kind) as folder, writing_months(self.spark):
+            run_together(self.spark, *(partial(write, *part, folder) for part in parts.items()), *alongside)

@@ -6,6 +6,9 @@ from contextlib import contextmanager
 from typing import BinaryIO
 from zipfile import ZipFile, ZipInfo
 
+# The one reason for being unreadable that says nothing about a file's bytes, so that it may pass.
+CANNOT_OPEN = "cannot_open"
+
 _CHUNK_BYTES = 1 << 18
 
 
@@ -51,9 +54,9 @@ class Package:
         """The bytes of a member, or of the member of that name."""
         return b"".join(self.chunks(self.by_name[member] if isinstance(member, str) else member))
 
-    def verify(self) -> None:
-        """Raise `Unreadable` if any member is damaged."""
-        for member in self.members:
+    def verify(self, members: list[ZipInfo] | None = None) -> None:
+        """Raise `Unreadable` if any of these members, or else of all, is damaged."""
+        for member in self.members if members is None else members:
             if member not in self._intact:
                 for _ in self.chunks(member):
                     pass

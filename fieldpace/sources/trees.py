@@ -3,6 +3,9 @@
 Spark's `binaryFile` source silently skips empty files and names that start with `_` or `.`, all of
 which matter here. Folders are therefore listed, read and written inside tasks, through Arrow's file
 systems (local and mounted paths, S3, GCS and HDFS).
+
+A name that is too long for a file system is saved under a stand-in, beside a hidden note of the true name. Listing
+and opening undo that, so no other module sees a stand-in.
 """
 
 import hashlib
@@ -19,8 +22,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldpace.functions.paths import is_of_years
 from fieldpace.schemas import FILE, TABLES
-from fieldpace.sources.packages import ReadInterrupted, Unreadable
+from fieldpace.sources.packages import CANNOT_OPEN, ReadInterrupted, Unreadable
 from fieldpace.sources.tables import spread
 from fieldpace.sources.tasks import expand_files
 from fieldpace.storage import canonical, stage, warn_if_machine_local
@@ -34,6 +38,9 @@ _ENTRIES = "publisher_id bigint, tree string, path string, is_folder boolean, mo
 _LASTING_ERRORS = (FileNotFoundError, PermissionError, IsADirectoryError, NotADirectoryError)
 # Lasting errors that Arrow reports only in words.
 _REFUSAL = re.compile("ACCESS_DENIED|PERMISSION_DENIED|is a directory")
+# The longest file name, in bytes, that common file systems accept.
+_NAME_BYTES = 255
+_NAME_NOTE = re.compile(r"\.(.*-[0-9a-f]{32}.*)\.name", re.DOTALL)
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
@@ -63,23 +70,26 @@ def is_table(location: str) -> bool:
     return str(location).rstrip("/").endswith(".parquet")
 
 
-def landed_files(spark: SparkSession, location: str) -> DataFrame:
+def landed_files(spark: SparkSession, location: str, years: Iterable[int] = ()) -> DataFrame:
     """One row per landed file, with `publisher_id`, `path` and `landed_at`.
 
     `location` is a `.parquet` table shaped like `raw_files`, a folder of `publisher_id=<n>` trees,
     a single tree or a single file. Filter the rows first, then pass their `openable` columns to tasks.
+    With `years`, only their archives and folders are looked up, by name, and no other folder of a tree is listed.
     """
+    years = sorted(set(years))
+    wanted = is_of_years("path", years)
     if is_table(location):
-        return spread(spark.read.schema(TABLES["raw_files"]).parquet(str(location)), FILE)
+        return spread(spark.read.schema(TABLES["raw_files"]).parquet(str(location)).where(wanted), FILE)
     warn_if_machine_local(spark, location)
     entries = spark.createDataFrame(_top_entries(canonical(spark, location)))
     tasks = spark.sparkContext.defaultParallelism
     # Year folders are dealt out again before they are walked, so a large publisher isn't one task.
-    entries = expand_files(entries.repartition(tasks), lambda *row: _list(_Entry(*row), recursive=False), _ENTRIES)
+    entries = expand_files(entries.repartition(tasks), lambda *row: _top_level(_Entry(*row), years), _ENTRIES)
     entries = expand_files(entries.repartition(tasks), lambda *row: _list(_Entry(*row), recursive=True), _ENTRIES)
     landed_at = F.timestamp_micros("modified_micros").alias("landed_at")
     # Staged, so that all steps of a job see the same files and the folders are walked once.
-    files = stage(entries.where(~F.col("is_folder")).select(*FILE, landed_at, "tree"))
+    files = stage(entries.where(~F.col("is_folder") & wanted).select(*FILE, landed_at, "tree"))
     return files.repartition(max(tasks, files.count() // FILES_PER_TASK), *FILE)
 
 
@@ -108,29 +118,58 @@ def is_single_tree(spark: SparkSession, location: str) -> bool:
     return not is_table(location) and _top_entries(root)["tree"].to_pylist() == [root]
 
 
-def _list(entry: _Entry, recursive: bool) -> Iterator[_Entry]:
+def _top_level(entry: _Entry, years: list[int]) -> Iterable[_Entry]:
+    if not (years and entry.is_folder):
+        return _list(entry, recursive=False)
+    _, base = _connect(entry.tree)
+    return _look_up(entry, [f"{base}/{year}{ending}" for year in years for ending in ("", ".zip")])
+
+
+def _list(entry: _Entry, recursive: bool) -> Iterable[_Entry]:
     if not entry.is_folder:
-        yield entry
-        return
-    file_system, base = _connect(entry.tree)
-    for info in file_system.get_file_info(fs.FileSelector(posixpath.join(base, entry.path), recursive=recursive)):
-        if info.type in (fs.FileType.File, fs.FileType.Directory):
-            path = info.path.removeprefix(base).lstrip("/")
-            yield entry._replace(path=path, is_folder=not info.is_file, modified_micros=(info.mtime_ns or 0) // 1000)
+        return [entry]
+    _, base = _connect(entry.tree)
+    return _look_up(entry, fs.FileSelector(posixpath.join(base, entry.path), recursive=recursive))
 
 
-def openable(files: DataFrame) -> DataFrame:
-    """`publisher_id` and the arguments of `open_file`: `path`, and either `content` or `tree`."""
+def _look_up(entry: _Entry, wanted: fs.FileSelector | list[str]) -> Iterator[_Entry]:
+    file_system, base = _connect(entry.tree)
+    found = [info for info in file_system.get_file_info(wanted) if info.is_file or info.type == fs.FileType.Directory]
+    true_paths = {}
+    for note in (info for info in found if info.is_file and _NAME_NOTE.fullmatch(info.base_name)):
+        with file_system.open_input_file(note.path) as text:
+            true_path = posixpath.join(posixpath.dirname(note.path), text.read().decode(errors="replace"))
+        true_paths[stored_path(true_path)] = true_path
+    for info in found:
+        path = true_paths.get(info.path, info.path).removeprefix(base).lstrip("/")
+        yield entry._replace(path=path, is_folder=not info.is_file, modified_micros=(info.mtime_ns or 0) // 1000)
+
+
+def stored_path(path: str) -> str:
+    """The path, or a stable stand-in that keeps the start and the extension of an overlong name."""
+    folder, name = posixpath.split(path)
+    if len(name.encode()) <= _NAME_BYTES:
+        return path
+    start, extension = (part.decode(errors="ignore") for part in (name.encode()[:200], name.encode()[-len(".xlsx") :]))
+    return posixpath.join(folder, f"{start}-{hashlib.sha256(name.encode()).hexdigest()[:32]}{extension}")
+
+
+def openable(files: DataFrame, *others: str) -> DataFrame:
+    """`publisher_id`, the arguments of `open_file` (`path`, and either `content` or `tree`), and `others`."""
     sources = {"content": "binary", "tree": "string"}
     missing = {name: F.lit(None).cast(kind) for name, kind in sources.items() if name not in files.columns}
-    return files.withColumns(missing).select(*FILE, *sources)
+    return files.withColumns(missing).select(*FILE, *sources, *others)
 
 
 class _StoredFile:
     """A file whose read errors can't be mistaken for damage to its content."""
 
     def __init__(self, source: pa.NativeFile):
-        self._source, self.seek, self.tell, self.seekable = source, source.seek, source.tell, source.seekable
+        self._source, self.tell, self.seekable = source, source.tell, source.seekable
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        """Stops at the start, as bytes in memory do. ZIP readers look that far back in very short files."""
+        return self._source.seek(max(offset, -self._source.size()) if whence == io.SEEK_END else offset, whence)
 
     def read(self, size: int | None = None) -> bytes:
         try:
@@ -143,18 +182,23 @@ class _StoredFile:
 def open_file(path: str, content: bytes | None, tree: str | None) -> Iterator[BinaryIO]:
     """A landed file for random access, from inside a task.
 
-    One that has vanished or may not be read is `Unreadable`. Other errors may pass, and fail the task for a retry.
+    One that has vanished, may not be read, or is listed in a table without its content is `Unreadable`. Other
+    errors may pass at once, and fail the task for a retry.
     """
     if tree is None:
+        if content is None:
+            raise Unreadable(CANNOT_OPEN, "the file is listed without its content")
         yield io.BytesIO(content)
         return
     file_system, base = _connect(tree)
     try:
+        if stored_path(path) != path and file_system.get_file_info(f"{base}/{stored_path(path)}").is_file:
+            path = stored_path(path)
         source = file_system.open_input_file(f"{base}/{path}")
     except OSError as error:
         if not isinstance(error, _LASTING_ERRORS) and not _REFUSAL.search(str(error)):
             raise
-        raise Unreadable("cannot_open", repr(error)) from error
+        raise Unreadable(CANNOT_OPEN, repr(error)) from error
     with source:
         yield _StoredFile(source)
 
@@ -164,6 +208,10 @@ def save_file(tree: str, path: str, chunks: Iterable[bytes]) -> str:
 
     It appears under its name only when complete, so retried tasks and reruns are harmless.
     """
+    if stored_path(path) != path:
+        parent, stand_in = posixpath.split(stored_path(path))
+        save_file(tree, posixpath.join(parent, f".{stand_in}.name"), [posixpath.basename(path).encode()])
+        path = stored_path(path)
     file_system, base = _connect(tree)
     folder = posixpath.dirname(f"{base}/{path}")
     unfinished, digest = f"{folder}/.{uuid.uuid4().hex}.part", hashlib.sha256()

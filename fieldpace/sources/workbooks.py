@@ -18,7 +18,7 @@ ROWS_PER_PIECE = 250
 
 _DECODED = (
     "publisher_id bigint, path string, size_bytes bigint, reason string, detail string, piece int, "
-    "declared_cols int, from_1904 boolean, "
+    "declared_cols int, from_1904 boolean, in_order boolean, "
     "rows array<struct<row_idx:int,stored:array<struct<col_idx:int,stored_as:string,text:string,num:double>>>>"
 )
 # Day numbers in the 1900 date system, which counts a 29 February 1900 that never was.
@@ -41,22 +41,30 @@ def _decode(
     try:
         with open_file(path, content, tree) as source:
             content = source.read()
-        declared_cols, from_1904, rows = read_active_sheet(content)
+        *layout, rows = read_active_sheet(content)
     except Unreadable as problem:
-        yield publisher_id, path, None if content is None else len(content), *problem.args, 0, None, None, []
+        yield publisher_id, path, None if content is None else len(content), *problem.args, 0, None, None, True, []
         return
     rows = iter(rows if with_values else ())
     for piece in count():
         some = list(islice(rows, ROWS_PER_PIECE))
         if piece and not some:
             return
-        yield publisher_id, path, len(content), None, None, piece, declared_cols, from_1904, some
+        yield publisher_id, path, len(content), None, None, piece, *layout, some
 
 
-def typed_rows(decoded: DataFrame) -> DataFrame:
-    """One row per sheet row of decoded workbooks, with its `cells` as an array of `col_idx` and `cell`."""
+def typed_rows(decoded: DataFrame, all_in_order: bool = False) -> DataFrame:
+    """One row per sheet row of decoded workbooks, with its `cells` as an array of `col_idx` and `cell`.
+
+    A sheet that stores its rows out of order may give one in several parts. Only such sheets are shuffled to bring
+    those together, and with `all_in_order` there are known to be none.
+    """
+    rows = _rows(decoded.where("in_order"))
+    if not all_in_order:
+        parts = _rows(decoded.where(~F.col("in_order"))).groupBy(*SHEET_ROW, "declared_cols", "from_1904")
+        rows = rows.unionByName(parts.agg(F.flatten(F.collect_set("stored")).alias("stored")))
     cells = F.transform("stored", lambda value: F.struct(value["col_idx"].alias("col_idx"), _cell(value).alias("cell")))
-    return _rows(decoded).select(*SHEET_ROW, "declared_cols", cells.alias("cells"))
+    return rows.select(*SHEET_ROW, "declared_cols", cells.alias("cells"))
 
 
 def typed_cells(decoded: DataFrame) -> DataFrame:
@@ -88,11 +96,11 @@ def _cell(value: Column) -> Column:
     )
 
 
-def file_verdicts(opened: DataFrame, file_kind: str) -> DataFrame:
+def file_verdicts(opened: DataFrame, file_kind: Column | str, *others: Column | str) -> DataFrame:
     """Decoded workbooks or unpacked archives in the shape of the quarantine. A readable file has no `reason`."""
-    return opened.select(*FILE, F.lit(file_kind).alias("file_kind"), "size_bytes", "reason", "detail")
+    return opened.select(*FILE, F.lit(file_kind).alias("file_kind"), "size_bytes", "reason", "detail", *others)
 
 
-def unreadable_files(opened: DataFrame, file_kind: str) -> DataFrame:
+def unreadable_files(opened: DataFrame, file_kind: Column | str, *others: Column | str) -> DataFrame:
     """The quarantine rows of decoded workbooks or of unpacked archives."""
-    return file_verdicts(opened.where(F.col("reason").isNotNull()), file_kind)
+    return file_verdicts(opened.where(F.col("reason").isNotNull()), file_kind, *others)

@@ -5,6 +5,7 @@ import posixpath
 import re
 from collections.abc import Iterable, Iterator
 from string import ascii_uppercase
+from typing import NamedTuple
 from xml.etree import ElementTree
 
 from fieldpace.sources.packages import Package, Unreadable
@@ -23,12 +24,21 @@ _LAST_COLUMN = re.compile(r"\b([A-Za-z]{1,3})\$?[0-9]*$")
 _FIRST_COLUMNS = {letter: number for number, letter in enumerate(ascii_uppercase, 1)}
 
 
-def read_active_sheet(content: bytes) -> tuple[int | None, bool, Iterable[tuple[int, list[tuple]]]]:
-    """The sheet's declared width, whether dates count from 1904, and its rows' numbers and stored values.
+class Sheet(NamedTuple):
+    """A sheet's rows as they are stored, each as its number and values. Unless they are `in_order`, one may recur.
 
     A value is `(column, stored_as, text, number)`, stored as `str`, `bool`, `num`, `serial` (a number
-    in a date format) or `iso` (a date as ISO 8601 text). The whole file is checked before any row is given.
+    in a date format) or `iso` (a date as ISO 8601 text).
     """
+
+    declared_cols: int | None
+    from_1904: bool
+    in_order: bool
+    rows: Iterable[tuple[int, list[tuple]]]
+
+
+def read_active_sheet(content: bytes) -> Sheet:
+    """The whole file is checked before any row is given. No more than `HELD_ROWS` rows are ever in memory."""
     package = Package(io.BytesIO(content))
     try:
         book_part = _related_parts(package, "")["officeDocument"]
@@ -48,12 +58,12 @@ def read_active_sheet(content: bytes) -> tuple[int | None, bool, Iterable[tuple[
             strings = dict(enumerate(_joined_runs(item, ns) for item in table.findall(f"{ns}si")))
         date_styles = _date_styles(package.read(parts["styles"]), ns) if "styles" in parts else set()
         sheet = _SheetReader(package, parts[sheet_id], ns, strings, date_styles)
-        rows = sheet.checked_rows()
+        in_order, rows = sheet.checked_rows()
     except (ElementTree.ParseError, LookupError, ValueError) as error:
         package.verify()
         raise Unreadable("bad_workbook", repr(error)) from error
     package.verify()
-    return sheet.declared_cols, from_1904, rows
+    return Sheet(sheet.declared_cols, from_1904, in_order, rows)
 
 
 def _related_parts(package: Package, part: str) -> dict[str, str]:
@@ -88,16 +98,6 @@ def _column_number(letters: str) -> int:
     return sum((ord(letter) - 64) * 26**place for place, letter in enumerate(reversed(letters.upper())))
 
 
-def _completed(chunks: Iterable[bytes], *tags: str) -> Iterator[ElementTree.Element]:
-    """The elements with these tags, as they are read. The XML is checked to its very end."""
-    parser = ElementTree.XMLPullParser()
-    for chunk in chunks:
-        parser.feed(chunk)
-        yield from [element for _, element in parser.read_events() if element.tag in tags]
-    parser.close()
-    yield from [element for _, element in parser.read_events() if element.tag in tags]
-
-
 class _SheetReader:
     """The rows of one sheet. `declared_cols` is known once they have been read."""
 
@@ -105,34 +105,38 @@ class _SheetReader:
         self.package, self.member, self.ns = package, package.by_name[part], ns
         self.strings, self.date_styles, self.declared_cols = strings, date_styles, None
 
-    def checked_rows(self) -> Iterable[tuple[int, list[tuple]]]:
-        """Each row once. Only a sheet that gives its rows out of order is held whole, however long it is."""
+    def checked_rows(self) -> tuple[bool, Iterable[tuple[int, list[tuple]]]]:
+        """Whether the rows' numbers only rise, and the rows."""
         held, last, in_order = [], 0, True
         for row in self._rows():
             in_order, last = in_order and row[0] > last, row[0]
             if len(held) <= HELD_ROWS:
                 held.append(row)
-        rows = held if len(held) <= HELD_ROWS else self._rows()
-        if in_order:
-            return rows
-        merged = {}
-        for number, values in rows:
-            merged.setdefault(number, []).extend(values)
-        return merged.items()
+        return in_order, held if len(held) <= HELD_ROWS else self._rows()
+
+    def _row_elements(self) -> Iterator[ElementTree.Element]:
+        """Finished rows are taken out of the tree as it grows. The XML is checked to its very end."""
+        builder, row_tag = ElementTree.TreeBuilder(), f"{self.ns}row"
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+        for chunk in self.package.chunks(self.member):
+            for body in document.findall(f"*/{self.ns}sheetData"):
+                yield from (element for element in body[:-1] if element.tag == row_tag)
+                del body[:-1]
+            parser.feed(chunk)
+        parser.close()
+        yield from document.iterfind(f"*/{self.ns}sheetData/{row_tag}")
+        for declared in document.iterfind(f"*/{self.ns}dimension"):
+            last = _LAST_COLUMN.search(declared.get("ref", ""))
+            self.declared_cols = last and _column_number(last[1])
 
     def _rows(self) -> Iterator[tuple[int, list[tuple]]]:
-        row_tag, range_tag, number = f"{self.ns}row", f"{self.ns}dimension", 0
-        for element in _completed(self.package.chunks(self.member), row_tag, range_tag):
-            if element.tag == range_tag:
-                last = _LAST_COLUMN.search(element.get("ref", ""))
-                self.declared_cols = last and _column_number(last[1])
-                continue
+        number = 0
+        for element in self._row_elements():
             number = int(element.get("r", number + 1))
             if number not in _ROW_NUMBERS:
                 raise ValueError(f"no such row: {number}")
             if values := self._values(element):
                 yield number, values
-            element.clear()
 
     def _values(self, row: ElementTree.Element) -> list[tuple]:
         ns, column, values = self.ns, 0, []

@@ -56,6 +56,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows, in their order, on the executors for the time of a block. What is lost there is computed again."""
+    # Otherwise Spark wouldn't size the partitions of a cached plan by its data.
+    with default_setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True):
+        rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a Parquet table in the shared folder.
 

@@ -1,34 +1,23 @@
 """Keep the published table up to date, at a cost that follows the files that landed since the last run."""
 
 import hashlib
-from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fieldpace.concurrency import run_together
-from fieldpace.functions.paths import archive_year, fills_year_folder, folder_year, has_workbook_extension
 from fieldpace.operators.blocks import UnknownCropPolicy
-from fieldpace.operators.duplicates import keep_first
 from fieldpace.operators.groups import broadcast_if_small
-from fieldpace.operators.merges import differences
-from fieldpace.plans.parsing import Parsed, parse_workbooks
+from fieldpace.plans.intake import Intake
+from fieldpace.plans.parsing import reading_of
 from fieldpace.plans.publishing import publish
-from fieldpace.plans.unpacking import opened_files, with_members
-from fieldpace.schemas import FILE, LOGICAL_KEY, TABLES
-from fieldpace.sources.archives import unpack_archives, yearly_archives
-from fieldpace.sources.dataset import Dataset, months_of
+from fieldpace.schemas import FILE, TABLES
+from fieldpace.sources.dataset import Dataset
 from fieldpace.sources.stored import FULL
 from fieldpace.sources.tables import FILES_PER_BATCH, spread, stream_parquet
 from fieldpace.sources.trees import is_table, landed_files
-from fieldpace.storage import Scratch, canonical
+from fieldpace.storage import canonical, stage
 from fieldpace.streaming.runner import run_available
 from fieldpace.vocabulary import Vocabulary
 
-_LANDING = [*FILE, "landed_at"]
-_YEAR = ["publisher_id", "year"]
-
 
 def update(
     spark: SparkSession,
@@ -42,24 +31,37 @@ def update(
 ) -> DataFrame:
     """Merge the workbooks and archives that are new at `raw` into the table in `output_dir`, and return the table.
 
-    It builds on what backfills and earlier updates parsed. A file that lands later but sorts earlier still wins, and
-    one that lands again withdraws what its old bytes gave. An archive adds its members unless its year folder held a
-    workbook by the time it landed; a later loose file replaces only the member of its path. Rows from merges and
-    corrections stay. Arrival order, batches and restarts don't change the result.
+    It builds on what backfills and earlier updates parsed, so straight after a backfill it changes nothing. A file
+    that lands later but sorts earlier still wins, and one that lands again withdraws what its old bytes gave. A new
+    archive adds its members unless its year folder held a workbook by the time it landed; a later loose file replaces
+    only the member of its path. Rows from merges and corrections stay. Arrival order, batches and restarts don't
+    change the result.
+
+    Files that couldn't be opened are tried again in every run; damaged ones aren't. If the vocabulary or
+    `on_unknown_crop` has changed, just the workbooks that this affects are parsed again, archived ones too.
 
     A table of landed files is read as a stream, and real folders are compared with what is known by path and time.
     With `force` every file is read again, members replace loose files, and files that are gone are withdrawn.
     Each batch's parse reports are kept in `<output_dir>/update/reports`.
     """
-    dataset = Dataset(spark, output_dir)
-    vocabulary = vocabulary or Vocabulary.builtin(spark)
-    parse = partial(parse_workbooks, vocabulary=vocabulary, on_unknown_crop=on_unknown_crop)
+    dataset, vocabulary = Dataset(spark, output_dir), vocabulary or Vocabulary.builtin(spark)
+    intake, reading = Intake(dataset, vocabulary, on_unknown_crop), reading_of(vocabulary, on_unknown_crop)
+    readings, files = dataset.readings(), landed_files(spark, raw)
+
+    def absorb_batch(arrivals: DataFrame, _: int) -> None:
+        in_batch = Dataset(arrivals.sparkSession, output_dir)
+        Intake(in_batch, vocabulary, on_unknown_crop).absorb(spread(arrivals, FILE))
+
     if force or not is_table(raw):
-        _absorb(dataset, landed_files(spark, raw), parse, force)
+        intake.absorb(files, force, retry=True)
     else:
+        # The stream delivers no file twice, so those to be tried again are read from the table itself.
+        if not intake.unopened().isEmpty():
+            intake.absorb(files.join(broadcast_if_small(stage(intake.unopened())), FILE, "left_semi"), retry=True)
         arrivals = stream_parquet(spark, str(raw), TABLES["raw_files"], files_per_batch)
-        writer = arrivals.writeStream.foreachBatch(lambda files, _: _absorb(dataset, spread(files, FILE), parse, force))
-        run_available(spark, writer, _stream_folder(dataset, raw))
+        run_available(spark, arrivals.writeStream.foreachBatch(absorb_batch), _stream_folder(dataset, raw))
+    if readings is None or reading in readings or intake.reinterpret(files):
+        dataset.note_reading(reading)
     return publish(dataset)
 
 
@@ -68,77 +70,3 @@ def _stream_folder(dataset: Dataset, raw: str) -> str:
     backfills = [version.name for version in dataset.versions.history() if version.kind == FULL]
     identity = " ".join([canonical(dataset.spark, raw), *backfills[-1:]])
     return f"{dataset.output_dir}/update/stream-{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
-
-
-def _absorb(dataset: Dataset, arrivals: DataFrame, parse: Callable[..., Parsed], force: bool) -> None:
-    """Add one version for the arrivals that aren't known yet. So a batch that is replayed adds none."""
-    with Scratch(dataset.spark) as scratch:
-        new = scratch.stage(_new_landings(dataset, arrivals, force))
-        if new.isEmpty():
-            return
-        tree = new.withColumn("is_new", F.lit(True))
-        if not force:
-            known = dataset.read("landed").join(broadcast_if_small(new), FILE, "left_anti")
-            tree = tree.unionByName(known.withColumn("is_new", F.lit(False)))
-        archives = scratch.stage(_judged_archives(tree, force))
-
-        def delivered(landings: DataFrame) -> DataFrame:
-            return arrivals.join(broadcast_if_small(landings), _LANDING, "left_semi")
-
-        unpacked = scratch.stage(unpack_archives(delivered(archives.where("is_new AND counts"))))
-        parsed = parse(with_members(delivered(new), unpacked, scratch, force, tree), scratch=scratch)
-        opened = opened_files(parsed.workbooks, unpacked, force)
-        withdrawn = _outdated_files(dataset, archives, force).join(opened, FILE, "left_anti")
-        opened = scratch.stage(opened.unionByName(withdrawn, allowMissingColumns=True))
-
-        reports, batch = f"{dataset.output_dir}/update/reports", dataset.versions.next_number()
-        writes = (
-            partial(rows.write.parquet, f"{reports}/{name}/batch={batch}", "overwrite")
-            for name, rows in parsed.reports.items()
-        )
-        settle = partial(_table_changes, dataset, opened, parsed.records, scratch)
-        changes, *_ = run_together(dataset.spark, settle, *writes)
-        dataset.change(landed=new, opened=opened, records=parsed.records, table=changes)
-
-
-def _new_landings(dataset: Dataset, arrivals: DataFrame, force: bool) -> DataFrame:
-    """The latest landing of each workbook and archive, unless it is known."""
-    relevant = arrivals.where(has_workbook_extension("path") | archive_year("path").isNotNull())
-    latest = relevant.groupBy(*FILE).agg(F.max("landed_at").alias("landed_at"))
-    if force:
-        return latest
-    known_at = F.col("known_at")
-    # A table keeps the rows of older landings, while a real file has only its present time.
-    is_known = known_at >= F.col("landed_at") if "content" in arrivals.columns else known_at == F.col("landed_at")
-    compared = latest.join(dataset.read("landed").withColumnRenamed("landed_at", "known_at"), FILE, "left")
-    return compared.where(known_at.isNull() | ~is_known).select(*_LANDING)
-
-
-def _judged_archives(tree: DataFrame, force: bool) -> DataFrame:
-    """The tree's archives, and whether each `counts`."""
-    direct = tree.where(fills_year_folder("path")).withColumn("year", folder_year("path"))
-    filled = direct.groupBy(*_YEAR).agg(F.min("landed_at").alias("filled_at"))
-    counts = F.lit(force) | F.col("filled_at").isNull() | (F.col("filled_at") > F.col("landed_at"))
-    return yearly_archives(tree).join(filled, _YEAR, "left").withColumn("counts", counts)
-
-
-def _outdated_files(dataset: Dataset, archives: DataFrame, force: bool) -> DataFrame:
-    """What came from archives that were replaced or no longer count, or with `force` everything."""
-    opened = dataset.read("opened")
-    if not force:
-        year = F.substring("path", 1, 4).try_cast("int")
-        opened = opened.where(F.col("origin") == "archive").withColumn("year", year)
-        opened = opened.join(broadcast_if_small(archives.where("is_new OR NOT counts")), _YEAR, "left_semi")
-    return opened.select(*FILE)
-
-
-def _table_changes(dataset: Dataset, opened: DataFrame, records: DataFrame, scratch: Scratch) -> DataFrame:
-    """Choose the first record anew for each key that the `opened` files have now or had before."""
-    files = broadcast_if_small(opened.select(*FILE))
-    keys = records.select(*LOGICAL_KEY)
-    if not dataset.read("opened").join(files, FILE, "left_semi").isEmpty():
-        keys = scratch.stage(keys.union(dataset.read("records").join(files, FILE, "left_semi").select(*LOGICAL_KEY)))
-    months = months_of(keys)
-    rivals = dataset.rows_for(keys, months, "records").join(files, FILE, "left_anti")
-    stored = dataset.rows_for(keys, months).withColumn("is_pinned", F.col("changed_by").isin("merge", "correction"))
-    return differences(stored, keep_first(records.unionByName(rivals))).withColumn("changed_by", F.lit("update"))

@@ -1,9 +1,11 @@
 """The Portuguese wording of the reports, and the lookup tables that translate it."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldpace.sources.tables import read_table
 
@@ -82,6 +84,13 @@ class Vocabulary:
     state_labels: DataFrame
     state_codes: DataFrame
 
+    def fingerprint(self) -> str:
+        """A digest of all entries that doesn't depend on their order."""
+        tables = (self.crop_labels, self.state_labels, self.state_codes)
+        entries = (table.select(F.xxhash64(F.to_json(F.struct("*"))).alias("entry")) for table in tables)
+        [total] = reduce(DataFrame.union, entries).coalesce(1).agg(F.sum(F.col("entry").cast("decimal(20)"))).first()
+        return f"{int(total or 0) % 2**64:016x}"
+
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Vocabulary":
         """The vocabulary kept as three tables in `data_dir`."""

@@ -51,12 +51,12 @@ def all_cells(contents: dict) -> pa.Table:
     return arrow_table(cells, "sheet_cells")
 
 
-def all_records(contents: dict, data_dir: str) -> pa.Table:
-    return run_sql(catalog.sql("build_records"), data_dir, sheet_cells=all_cells(contents))
+def all_records(contents: dict, data_dir: str, **vocabulary: pa.Table) -> pa.Table:
+    return run_sql(catalog.sql("build_records"), data_dir, sheet_cells=all_cells(contents), **vocabulary)
 
 
-def first_records(contents: dict, data_dir: str, leading_order: str = "0") -> pa.Table:
+def first_records(contents: dict, data_dir: str, leading_order: str = "0", **vocabulary: pa.Table) -> pa.Table:
     order = f"{leading_order}, split(path, '/'), row_idx"
     place = f"row_number() OVER (PARTITION BY {', '.join(LOGICAL_KEY)} ORDER BY {order})"
     statement = f"SELECT * EXCLUDE (path, row_idx) FROM records QUALIFY {place} = 1"
-    return run_sql(statement, data_dir, records=all_records(contents, data_dir))
+    return run_sql(statement, data_dir, records=all_records(contents, data_dir, **vocabulary))

@@ -109,7 +109,7 @@ def test_the_declared_width_limits_what_is_read(spark, vocabulary):
 
 
 def test_cutting_long_sheets_changes_nothing(spark, vocabulary, data_dir):
-    cells = split_long_sheets(read_table(spark, data_dir, "sheet_cells"), vocabulary.crop_labels, rows_per_section=15)
+    cells = split_long_sheets(read_table(spark, data_dir, "sheet_cells"), rows_per_section=15)
     assert cells.agg({"section": "max"}).first()[0] > 20
     rows = interpret_rows(sheet_values(cells), vocabulary).checkpoint()
     views = {
@@ -139,20 +139,37 @@ def date_row_by_grammar(letters: str) -> tuple[int | None, bool]:
     return max(accepted, default=None), bool(accepted) and not is_heading
 
 
-def test_context_follows_the_grammar_of_blocks_for_any_order_of_rows(spark, vocabulary):
+def sheets_in_any_order() -> tuple[set[str], list[dict]]:
+    """Sequences of row classes, and the cells of a sheet named after each."""
+
     def row(letter, number):
         fixed = {
-            "C": ["Soja - Safra 1"],
+            "C": [f"Soja - Safra {number}"],
             "U": ["Uva - Safra 1"],
-            "A": ["Colheita"],
-            "H": ["Estado"],
+            "A": ["Colheita" if number % 2 else "Semeadura"],
+            "H": ["Estado", "Média 5 anos" if number % 2 else None],
             "R": ["Acre", 0.1],
         }
         return fixed.get(letter) or [None, DAY + timedelta(number), *([2024, 2025] if letter == "Y" else [])]
 
     rng = random.Random(3)
-    sequences = {"ARCRARHYDRDRHRDRURARHDRCHDR", *("".join(rng.choices("CUAAHHHYDDDRRR", k=25)) for _ in range(300))}
-    cells = [cell for name in sequences for cell in sheet([row(letter, n) for n, letter in enumerate(name, 1)], name)]
+    names = {"ARCRARHYDRDRHRDRURARHDRCHDR", *("".join(rng.choices("CUAAHHHYDDDRRR", k=25)) for _ in range(300))}
+    return names, [cell for name in names for cell in sheet([row(letter, n) for n, letter in enumerate(name, 1)], name)]
+
+
+@pytest.mark.parametrize(("rows_per_section", "on_unknown_crop"), [(1, "carry"), (4, "skip")])
+def test_sections_hand_on_their_context_wherever_they_are_cut(spark, vocabulary, rows_per_section, on_unknown_crop):
+    def filled(cells):
+        rows = fill_context(classify_rows(sheet_values(cells), vocabulary.crop_labels), on_unknown_crop)
+        context = ["crop", "crop_season", "activity", "report_date", "block_row", "has_average", "unknown_heading"]
+        return rows.select("path", "row_idx", "is_body", *context)
+
+    cells = frame(spark, sheets_in_any_order()[1], "sheet_cells")
+    assert_same_rows(filled(split_long_sheets(cells, rows_per_section)), filled(cells))
+
+
+def test_context_follows_the_grammar_of_blocks_for_any_order_of_rows(spark, vocabulary):
+    sequences, cells = sheets_in_any_order()
     filled = fill_context(classify_rows(sheet_values(frame(spark, cells, "sheet_cells")), vocabulary.crop_labels))
     rows = tuples(filled, "path", "row_idx", "report_date", "is_body")
     assert len(rows) == sum(map(len, sequences))

@@ -81,3 +81,20 @@ def test_a_newer_entry_wins_on_a_second_run_and_an_older_one_does_not(spark, tmp
     run("first", newer=0, older=0, tied=0)
     merged = run("second", newer=365, older=-1, tied=0)
     assert tuples(merged, "url", "path") == [("newer", "second"), ("older", "first"), ("tied", "first")]
+
+
+def test_one_new_download_writes_one_entry_and_old_ones_write_none(spark, tmp_path):
+    def run(*events: tuple[int, str]) -> list[tuple]:
+        rows = [
+            {"download_id": number, "publisher_id": 1, "url": url, "path": f"p{number}", "downloaded_at": NOON}
+            for number, url in events
+        ]
+        return tuples(update_ledger(ledgers(spark), frame(spark, rows, "downloads"), tmp_path), "path", "action")
+
+    events = [(5, "a"), (6, "b"), (7, "c")]
+    run(*events)
+    assert run(*events, (8, "b")) == [("p5", "kept"), ("p7", "kept"), ("p8", "updated")]
+    assert run(*events, (8, "b"), (4, "a")) == run((3, "c")) == [("p5", "kept"), ("p7", "kept"), ("p8", "kept")]
+    [changes] = tmp_path.glob("ledger/*-changes-*")
+    lines = [line for part in changes.glob("part-*") for line in part.read_text().splitlines()]
+    assert [json.loads(line)["url"] for line in lines] == ["b"]

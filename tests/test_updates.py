@@ -4,7 +4,7 @@ Each scenario is a long chain of small jobs, so they all run at the same time.
 """
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,28 +18,11 @@ from fieldpace.plans.rebuilding import rebuild
 from fieldpace.sources import dataset as dataset_module
 from fieldpace.sources.dataset import Dataset
 from fieldpace.streaming.updating import update
-from tests.support.tables import DAY, NOON, arrow_table, block, frame, record, tuples
+from fieldpace.vocabulary import Vocabulary
+from tests.support.landing import SUMMER, deliver, figures, report
+from tests.support.tables import DAY, block, frame, record, tuples
 from tests.support.workbooks import read_tree, workbook, write_tree, zipped
 
-SUMMER = DAY - timedelta(100)
-
-
-def report(day=DAY, **figures: float | None) -> bytes:
-    return workbook(block(figures, day))
-
-
-def figures(table) -> dict:
-    rows = tuples(table, "state", "progress_pct")
-    assert len(rows) == len(dict(rows))
-    return dict(rows)
-
-
-def deliver(table: Path, hour: int, files: dict[str, bytes]) -> None:
-    table.mkdir(exist_ok=True)
-    landing = {"publisher_id": 1, "landed_at": NOON + timedelta(hours=hour)}
-    rows = [landing | {"path": path, "content": content} for path, content in files.items()]
-    pq.write_table(arrow_table(rows, "raw_files"), table / f"{len(list(table.iterdir()))}.parquet")
-
 
 def parsed_by_updates(spark, output: Path) -> list[str]:
     counts = spark.read.parquet(f"{output}/update/reports/ingest_counts").where("level = 'file'")
@@ -69,6 +52,91 @@ def an_update_keeps_backfilled_years_and_touches_only_its_month(spark, raw: Path
     assert read_tree(output) == after
 
 
+def an_update_opens_no_file_of_another_month_even_to_withdraw_the_last_rows(spark, raw: Path, output: Path):
+    write_tree(raw, {"2025/old.xlsx": report(SUMMER, Acre=0.1), "2025/a.xlsx": report(Bahia=0.2)})
+    rebuild(spark, raw, output)
+    summer = {path: data for path, data in read_tree(output).items() if "2025-07" in path and "monthly" not in path}
+    assert {path.split("/")[-3] for path in summer} == {"table", "records", "progress.parquet", "progress.csv"}
+
+    def summaries() -> list[tuple]:
+        reports = (spark.read.parquet(f"{output}/reports/{name}.parquet") for name in ("summary", "coverage"))
+        return [row for rows in reports for row in tuples(rows, "records", "min_date", "max_date")]
+
+    # Deliberately corrupted, so that opening any of them fails the update.
+    write_tree(output, dict.fromkeys(summer, b"not to be opened"))
+    write_tree(raw, {"2025/a.xlsx": report(Bahia=0.3, Pará=0.3)})
+    update(spark, raw, output)
+    assert summaries() == [(3, SUMMER, DAY)] * 2
+    write_tree(raw, {"2025/a.xlsx": report()})
+    update(spark, raw, output)
+    assert summaries() == [(1, SUMMER, SUMMER)] * 2
+    write_tree(output, summer)
+    assert figures(Dataset(spark, output).read()) == figures(export_dataset(spark, output)["csv"]) == {"Acre": 0.1}
+
+
+def archives_that_a_backfill_skipped_stay_closed_and_unopened_files_are_retried(spark, raw: Path, output: Path):
+    raw, whole = raw.with_suffix(".parquet"), raw.with_name("whole.parquet")
+    cut_off = {"2023.zip": zipped({"m.xlsx": report(Pará=0.1)}), "2024/a.xlsx": report(Acre=0.2), "2025/bad.xlsx": b"x"}
+    deliver(raw, 1, dict.fromkeys(cut_off))
+    deliver(raw, 0, {"2024.zip": zipped({"b.xlsx": report(Bahia=0.1)}), "2025/z.xlsx": report(Acre=0.9)})
+    assert figures(rebuild(spark, raw, output)) == figures(update(spark, raw, output)) == {"Acre": 0.9}
+    assert Dataset(spark, output).versions.newest() == 0
+    assert quarantined(spark, output) == [(path,) for path in cut_off]
+
+    deliver(whole, 1, cut_off)
+    (raw / "0.parquet").write_bytes((whole / "0.parquet").read_bytes())
+    for _ in range(2):
+        assert figures(update(spark, raw, output)) == {"Acre": 0.2, "Pará": 0.1}
+    assert quarantined(spark, output) == [("2025/bad.xlsx",)]
+    assert parsed_by_updates(spark, output) == ["2023/m.xlsx", "2024/a.xlsx", "2025/bad.xlsx"]
+
+
+def a_changed_vocabulary_reaches_only_the_workbooks_that_it_affects(spark, raw: Path, output: Path):
+    whole = Vocabulary.builtin(spark)
+    crops, states = whole.crop_labels.where("crop <> 'wheat'"), whole.state_labels.where("label <> 'Acre'")
+    two_crops = workbook(block({"Bahia": 0.1}) + block({"Pará": 0.2}, crop="Trigo") + [["Fonte:"], ["Atlantis"]])
+    files = {"2023.zip": zipped({"a.xlsx": two_crops, "b.xlsx": report(Pará=0.3)}), "2023/a.xlsx": report(Ceará=0.9)}
+    write_tree(raw, files | {"2025/c.xlsx": report(Acre=0.4), "2025/d.xlsx": report(Goiás=0.5)})
+
+    def unknown() -> list[tuple]:
+        return tuples(spark.read.parquet(f"{output}/reports/unknown_labels.parquet"))
+
+    table = rebuild(spark, raw, output, force=True, vocabulary=Vocabulary(crops, states, whole.state_codes))
+    assert figures(table) == {"Bahia": 0.1, "Goiás": 0.5, "Pará": 0.2}
+    assert unknown() == [("crop", "Trigo", 1), ("state", "Acre", 1), ("state", "Atlantis", 1)]
+    assert tuples(update(spark, raw, output).where("state <> 'Goiás'"), "crop", "state", "progress_pct") == [
+        ("soybeans", "Acre", 0.4),
+        ("soybeans", "Bahia", 0.1),
+        ("soybeans", "Pará", 0.3),
+        ("wheat", "Pará", 0.2),
+    ]
+    assert parsed_by_updates(spark, output) == ["2023/a.xlsx", "2025/c.xlsx"]
+    assert unknown() == [("state", "Atlantis", 1)]
+    after = read_tree(output)
+    update(spark, raw, output)
+    assert read_tree(output) == after
+
+
+def new_settings_wait_for_a_workbook_that_cannot_be_opened(spark, raw: Path, output: Path):
+    raw, outage, builtin = raw.with_suffix(".parquet"), raw.with_name("outage.parquet"), Vocabulary.builtin(spark)
+    files = {"2025/a.xlsx": workbook(block({"Bahia": 0.1}) + block({"Pará": 0.2}, crop="Uva"))}
+    deliver(raw, 0, files | {"2025/b.xlsx": report(Acre=0.3)})
+    deliver(outage, 0, files | {"2025/b.xlsx": None})
+    rebuild(spark, raw, output)
+    renamed = replace(builtin, state_codes=builtin.state_codes.replace("Acre", "Akre"))
+    settings = {"vocabulary": renamed, "on_unknown_crop": "skip"}
+    assert figures(update(spark, outage, output, **settings)) == {"Acre": 0.3, "Bahia": 0.1}
+    assert figures(update(spark, raw, output, **settings)) == {"Akre": 0.3, "Bahia": 0.1}
+
+
+def a_landed_member_keeps_a_name_that_is_too_long_for_a_file(spark, raw: Path, output: Path):
+    name = "é" * 200 + ".xlsx"
+    write_tree(raw, {"2023.zip": zipped({name: report(Acre=0.1)})})
+    assert tuples(rebuild(spark, raw, output, land_members=True), "source_file") == [(name,)]
+    assert tuples(update(spark, raw, output), "source_file") == [(name,)]
+    assert Dataset(spark, output).versions.newest() == 0
+
+
 def an_update_restores_what_a_partial_backfill_left_out(spark, raw: Path, output: Path):
     raw = raw.with_suffix(".parquet")
     deliver(raw, 0, {"2023/a.xlsx": report(Pará=0.3), "2024/a.xlsx": report(Acre=0.4), "2025/a.xlsx": report(Acre=0.5)})
@@ -117,6 +185,11 @@ def landed_members_and_corrections_outlast_updates(spark, raw: Path, output: Pat
 
 SCENARIOS = [
     an_update_keeps_backfilled_years_and_touches_only_its_month,
+    an_update_opens_no_file_of_another_month_even_to_withdraw_the_last_rows,
+    archives_that_a_backfill_skipped_stay_closed_and_unopened_files_are_retried,
+    a_changed_vocabulary_reaches_only_the_workbooks_that_it_affects,
+    new_settings_wait_for_a_workbook_that_cannot_be_opened,
+    a_landed_member_keeps_a_name_that_is_too_long_for_a_file,
     an_update_restores_what_a_partial_backfill_left_out,
     a_forced_update_reads_replaced_files_and_withdraws_their_old_records,
     an_archive_counts_by_landing_time_and_not_by_arrival,

@@ -3,7 +3,9 @@
 import contextlib
 import hashlib
 import io
+import random
 import re
+import tracemalloc
 import zipfile
 from datetime import date
 
@@ -15,11 +17,11 @@ from pyspark.sql import functions as F
 from fieldpace.operators.blocks import records_of
 from fieldpace.plans.parsing import check_files, interpret_decoded, parse_workbooks
 from fieldpace.plans.unpacking import unpack_to_folders
-from fieldpace.sources import archives, trees, xlsx
+from fieldpace.sources import archives, packages, trees, xlsx
 from fieldpace.sources.packages import Package, ReadInterrupted
 from fieldpace.sources.trees import landed_files, open_file, openable
 from fieldpace.sources.workbooks import ROWS_PER_PIECE, decode_workbooks, typed_cells
-from fieldpace.storage import stage
+from fieldpace.storage import Scratch, stage
 from fieldpace.vocabulary import CROPS, STATES
 from tests.support.tables import block, frame, tuples
 from tests.support.workbooks import package, read_tree, sheet_xml, workbook, write_tree, zipped
@@ -145,7 +147,53 @@ def test_a_single_tree_unpacks_in_place_despite_an_impossible_name(spark, tmp_pa
     assert unpack_to_folders(spark, raw, raw, tmp_path).count() == 2
     [(path, saved_as)] = tuples(spark.read.parquet(f"{tmp_path}/reports/renamed.parquet"), "path", "saved_as")
     assert path == f"2023/{too_long}" and saved_as.startswith("2023/éé") and saved_as.endswith(".xlsx")
-    assert read_tree(tmp_path / "raw") == files | {"2023/a.xlsx": b"a", saved_as: b"b"}
+    note = {f"2023/.{saved_as[5:]}.name": too_long.encode()}
+    assert read_tree(tmp_path / "raw") == files | {"2023/a.xlsx": b"a", saved_as: b"b"} | note
+    assert {listed for (listed,) in tuples(landed_files(spark, raw), "path")} == {*files, "2023/a.xlsx", path, *note}
+    with open_file(path, None, raw) as source:
+        assert source.read() == b"b"
+
+
+def test_only_the_folders_of_the_requested_years_are_listed(spark, tmp_path, monkeypatch):
+    files = dict.fromkeys(["2023.zip", "2023/a.xlsx", "2024.zip", "2024/x/b.xlsx", "20245/c.xlsx", "d.xlsx"], b"")
+    write_tree(tmp_path / "raw/publisher_id=4", files)
+    write_tree(tmp_path / "raw/publisher_id=9", {"2023/e.xlsx": b"", "2019": b""})
+    look_up, log = trees._look_up, tmp_path / "listed"
+
+    def logged(entry, wanted):
+        if not isinstance(wanted, list):
+            with log.open("a") as lines:
+                lines.write(f"{wanted.base_dir}\n")
+        return look_up(entry, wanted)
+
+    monkeypatch.setattr(trees, "_look_up", logged)
+    found = landed_files(spark, tmp_path / "raw", [2024, 2019])
+    assert tuples(found, "publisher_id", "path") == [(4, "2024.zip"), (4, "2024/x/b.xlsx")]
+    assert log.read_text().splitlines() == [f"{tmp_path}/raw/publisher_id=4/2024"]
+
+
+def test_a_real_archive_is_inflated_by_several_tasks_and_damage_anywhere_condemns_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "SPLIT_BYTES", 50_000)
+    members = {f"{n // 8}/{n % 8}.xlsx": f"member {n}".encode() for n in range(11)}
+    intact = zipped(members | {"notes.txt": b"payload"}, zipfile.ZIP_STORED)
+    landed = {"2021.zip": b"cut", "2022.zip": intact.replace(b"payload", b"pay1oad"), "2023.zip": intact}
+    files = landed_files(spark, write_tree(tmp_path / "raw", landed | {"2024.zip": zipped({})}))
+    splits = archives.split_archives(files, Scratch(spark)).withColumn("task", F.spark_partition_id())
+    ranges = tuples(splits.where("archive = '2023.zip'"), "start", "stop", "task")
+    assert [ends for *ends, _ in ranges] == [[0, 3], [3, 6], [6, 9], [9, None]]
+    assert len({task for *_, task in ranges}) > 1
+
+    winners = {f"2023/{name[2:]}": content for name, content in members.items()}
+    failures = [("2021.zip", "not_zip", None), ("2022.zip", "not_zip", None)]
+    unpacked = tuples(archives.unpack_archives(files), "path", "reason", "content")
+    assert unpacked == failures + [(path, None, content) for path, content in winners.items()]
+    extracted = archives.extract_archives(files, tmp_path / "files", single_tree=True)
+    assert tuples(extracted, "path", "reason") == [row[:2] for row in unpacked]
+    assert read_tree(tmp_path / "files") == winners
+
+    write_tree(tmp_path / "raw", {"2023.zip": zipped({"new.xlsx": b""} | members)})
+    monkeypatch.setattr(archives, "split_archives", lambda *_: splits.drop("task"))
+    assert tuples(archives.list_archives(files), "path", "reason")[2:] == [("2023.zip", "cannot_open")]
 
 
 def test_an_oversized_member_costs_no_other_its_place(spark, tmp_path, monkeypatch):
@@ -169,6 +217,33 @@ def test_rows_may_lie_far_down_and_out_of_order(spark):
     assert cells == [(2, 1), (1_048_577, 1), (1_048_577, 2)]
 
 
+def test_a_long_sheet_out_of_order_is_decoded_in_bounded_memory(monkeypatch):
+    def peak_bytes(rows: int) -> int:
+        xml = "".join(f'<row r="{row}"><c><v>{row}</v></c></row>' for row in range(rows, 0, -1))
+        content = package(f"<sheetData>{xml}</sheetData>")
+        tracemalloc.start()
+        try:
+            sheet = xlsx.read_active_sheet(content)
+            assert not sheet.in_order and sum(1 for _ in sheet.rows) == rows
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    monkeypatch.setattr(xlsx, "HELD_ROWS", 100)
+    monkeypatch.setattr(packages, "_CHUNK_BYTES", 1 << 14)
+    assert peak_bytes(20_000) < 1.2 * peak_bytes(2_000)
+
+
+def test_the_parts_of_scattered_rows_are_brought_together(spark, vocabulary):
+    rows = [row for number in range(60) for row in block({"Acre": number / 100})]
+    parts = [f'<row r="{cell[1]}">{cell[0]}</row>' for cell in re.finditer(r'<c r="\w(\d+)".*?</c>', sheet_xml(rows))]
+    random.Random(0).shuffle(parts)
+    contents = {"a.xlsx": workbook(rows), "b.xlsx": package(f"<sheetData>{''.join(parts * 2)}</sheetData>")}
+    records = parse_workbooks(files_of(spark, contents), vocabulary).records
+    expected = [(path, 5 * number + 5, 0.1, number / 100) for path in contents for number in range(60)]
+    assert tuples(records, "path", "row_idx", "prev_year_pct", "progress_pct") == expected
+
+
 def test_a_failing_read_is_not_taken_for_a_damaged_file():
     class Flaky(io.BytesIO):
         def read(self, size=None):
@@ -178,9 +253,9 @@ def test_a_failing_read_is_not_taken_for_a_damaged_file():
         Package(trees._StoredFile(Flaky(zipped({"a.xlsx": "a"}))))
 
 
-def test_a_long_workbook_is_spread_over_tasks_and_no_cell_is_shuffled(spark, vocabulary, many_partitions):
+def test_a_long_workbook_of_one_crop_is_spread_over_tasks_and_no_cell_is_shuffled(spark, vocabulary, many_partitions):
     figures = [number / 1_000 for number in range(400)]
-    content = workbook([row for figure in figures for row in block({"Acre": figure})])
+    content = workbook(block({}) + [row for figure in figures for row in [["Acre", 0, 0, figure], *[["Nota:"]] * 4]])
     rows = interpret_decoded(stage(decode_workbooks(files_of(spark, {"a.xlsx": content}))), vocabulary, "carry", 253)
     with contextlib.redirect_stdout(io.StringIO()) as plan:
         rows.explain("formatted")
