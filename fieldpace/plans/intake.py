@@ -5,10 +5,12 @@ None of them has an effect a second time, so a job that stopped is repaired by r
 
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldpace.concurrency import run_together
 from fieldpace.functions.paths import archive_of, archive_year, has_workbook_extension
 from fieldpace.operators.blocks import UnknownCropPolicy
 from fieldpace.operators.duplicates import keep_first
@@ -22,6 +24,7 @@ from fieldpace.plans.unpacking import ARCHIVE, FORCED, TREE, opened_files, with_
 from fieldpace.schemas import FILE, LANDING, LOGICAL_KEY
 from fieldpace.sources.archives import members_of, nothing_unpacked, unpack_archives
 from fieldpace.sources.dataset import Dataset
+from fieldpace.sources.months import months_of
 from fieldpace.sources.packages import CANNOT_OPEN
 from fieldpace.sources.tables import spread
 from fieldpace.sources.trees import openable
@@ -29,6 +32,14 @@ from fieldpace.storage import Scratch
 from fieldpace.vocabulary import Vocabulary
 
 
+class _Withdrawal(NamedTuple):
+    """Opened files that no longer hold, and the logical keys and months of their stored records."""
+
+    files: DataFrame
+    keys: DataFrame
+    months: set[str]
+
+
 @dataclass(frozen=True)
 class Intake:
     """Takes files into a dataset, reading them with one vocabulary."""
@@ -59,14 +70,15 @@ class Intake:
             if not archives.where("counts").isEmpty():
                 unpacked = unpack_archives(delivered(arrivals, archives.where("counts")), scratch)
                 workbooks = with_members(workbooks, unpacked, scratch, force, tree)
-            parsed = parse_workbooks(workbooks, self.vocabulary, self.on_unknown_crop, scratch)
+            parsed, withdrawn = run_together(
+                dataset.spark,
+                lambda: parse_workbooks(workbooks, self.vocabulary, self.on_unknown_crop, scratch),
+                lambda: self._withdrawal(workbooks.select(*FILE).union(self._outdated_files(archives, force)), scratch),
+            )
             opened = opened_files(parsed.workbooks, unpacked, FORCED if force else ARCHIVE)
-            withdrawn = self._outdated_files(archives, force).join(opened, FILE, "left_anti")
-            opened = scratch.stage(opened.unionByName(withdrawn, allowMissingColumns=True))
-
-            news = opened.where(~F.col("reason").eqNullSafe(CANNOT_OPEN))
-            if not (retry and news.isEmpty() and new.where("NOT is_retry").isEmpty()):
-                self._settle(parsed, opened, scratch, landed=new.select(*LANDING))
+            only_retried = retry and new.where("NOT is_retry").isEmpty()
+            if not (only_retried and opened.where(~F.col("reason").eqNullSafe(CANNOT_OPEN)).isEmpty()):
+                self._settle(parsed, opened, withdrawn, landed=new.select(*LANDING))
 
     def reinterpret(self, files: DataFrame) -> bool:
         """Parse again the workbooks in which the vocabulary reads a label differently. True if all could be opened.
@@ -89,7 +101,7 @@ class Intake:
             opened = scratch.stage(parsed.workbooks.where(~F.col("reason").eqNullSafe(CANNOT_OPEN)).join(stale, FILE))
             done, due = opened.count(), stale.count()
             if done:
-                self._settle(parsed, opened, scratch)
+                self._settle(parsed, opened, self._withdrawal(opened, scratch))
             if done < due:
                 log.warning("%d workbooks can't be opened, and stay as an earlier vocabulary read them.", due - done)
             return done == due
@@ -118,19 +130,21 @@ class Intake:
             opened = opened.join(outdated, ["publisher_id", "archive"], "left_semi")
         return opened.select(*FILE)
 
-    def _settle(self, parsed: Parsed, opened: DataFrame, scratch: Scratch, **parts: DataFrame) -> None:
-        """Store what was opened, and choose the first record anew for each key that these files have or had."""
-        dataset, records, files = self.dataset, parsed.records, broadcast_if_small(opened.select(*FILE))
-        before = dataset.read("opened").join(files, FILE, "left_semi")
-        months = opened.select(F.explode("months"), F.lit(False)).union(before.select(F.explode("months"), F.lit(True)))
-        months = months.distinct().collect()
-        if months:
-            keys, earlier = records.select(*LOGICAL_KEY), {month for month, is_earlier in months if is_earlier}
-            if earlier:
-                replaced = dataset.read("records", earlier).join(files, FILE, "left_semi")
-                keys = scratch.stage(keys.union(replaced.select(*LOGICAL_KEY)))
-            months = {month for month, _ in months}
-            rivals = dataset.rows_for(keys, months, "records").join(files, FILE, "left_anti")
+    def _withdrawal(self, files: DataFrame, scratch: Scratch) -> _Withdrawal:
+        """What these files have given so far. Their records are sought only in the months that they are noted for."""
+        known = scratch.stage(self.dataset.read("opened").join(files, FILE, "left_semi").select(*FILE, "months"))
+        months = {month for (month,) in known.select(F.explode("months")).distinct().collect()}
+        known, records = known.select(*FILE), self.dataset.read("records", months)
+        keys = records.join(broadcast_if_small(known), FILE, "left_semi").select(*LOGICAL_KEY)
+        return _Withdrawal(known, scratch.stage(keys) if months else keys, months)
+
+    def _settle(self, parsed: Parsed, opened: DataFrame, withdrawn: _Withdrawal, **parts: DataFrame) -> None:
+        """Store what was opened, and choose the first record anew for each key that was gained or withdrawn."""
+        dataset, records = self.dataset, parsed.records
+        if months := withdrawn.months.union(months_of(records)):
+            keys = records.select(*LOGICAL_KEY).union(withdrawn.keys)
+            rivals = dataset.rows_for(keys, months, "records")
+            rivals = rivals.join(broadcast_if_small(withdrawn.files), FILE, "left_anti")
             is_pinned = F.col("changed_by").isin("merge", "correction")
             stored = dataset.rows_for(keys, months).withColumn("is_pinned", is_pinned)
             changes = differences(stored, keep_first(records.unionByName(rivals)))
@@ -141,7 +155,8 @@ class Intake:
             partial(rows.write.parquet, f"{folder}/{name}/batch={batch}", "overwrite")
             for name, rows in parsed.reports.items()
         ]
-        dataset.change(alongside=reports, opened=opened, **parts)
+        # A withdrawn file that wasn't opened again is left with no origin, which marks it as gone.
+        dataset.change(alongside=reports, opened=opened.join(withdrawn.files, FILE, "full"), **parts)
 
 
 def delivered(files: DataFrame, landings: DataFrame) -> DataFrame:

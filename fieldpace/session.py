@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # One parse generates more classes than the default cache holds, and would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Spark describes the plan after each of its stages, although there is no web page to show it.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

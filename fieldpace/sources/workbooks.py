@@ -1,7 +1,7 @@
 """Decode a table of workbooks into typed cells, setting aside the files that can't be read."""
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame
@@ -63,8 +63,7 @@ def typed_rows(decoded: DataFrame, all_in_order: bool = False) -> DataFrame:
     if not all_in_order:
         parts = _rows(decoded.where(~F.col("in_order"))).groupBy(*SHEET_ROW, "declared_cols", "from_1904")
         rows = rows.unionByName(parts.agg(F.flatten(F.collect_set("stored")).alias("stored")))
-    cells = F.transform("stored", lambda value: F.struct(value["col_idx"].alias("col_idx"), _cell(value).alias("cell")))
-    return rows.select(*SHEET_ROW, "declared_cols", cells.alias("cells"))
+    return rows.select(*SHEET_ROW, "declared_cols", _cells_of_row().alias("cells"))
 
 
 def typed_cells(decoded: DataFrame) -> DataFrame:
@@ -77,6 +76,11 @@ def _rows(decoded: DataFrame) -> DataFrame:
     return decoded.select(*FILE, "declared_cols", "from_1904", F.inline("rows"))
 
 
+@cache
+def _cells_of_row() -> Column:
+    return F.transform("stored", lambda value: F.struct(value["col_idx"].alias("col_idx"), _cell(value).alias("cell")))
+
+
 def _cell(value: Column) -> Column:
     """A number in a date format becomes a date. If it names no day, like a bare time, its kind is `other`."""
     stored_as, num = value["stored_as"], value["num"]

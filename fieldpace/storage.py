@@ -95,8 +95,9 @@ class Scratch:
 
     def folder(self, label: str) -> str:
         """An unused path, whose content lasts until `clear`."""
-        self._folders.append(new_folder(self.spark, label))
-        return self._folders[-1]
+        path = new_folder(self.spark, label)
+        self._folders.append(path)
+        return path
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once into a Parquet table, and return that table."""
