@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldpace.llm.text import indexes
+from fieldpace.llm.union_find import connect, find_roots, with_root
 from fieldpace.operators.groups import broadcast_if_small, first_per_group, is_small, join_lookup
-from fieldpace.operators.union_find import connect, find_roots, with_root
 from fieldpace.sources.tables import spread
 from fieldpace.storage import Scratch
 
