@@ -14,7 +14,6 @@ from fieldpace.operators import analogs, components, curves, groups, ranking, si
 from fieldpace.operators.components import least_connected
 from fieldpace.operators.groups import broadcast_if_small, with_group_size_and_least
 from fieldpace.operators.ranking import number_rows, number_within
-from fieldpace.operators.union_find import connect
 from fieldpace.sources import archives, trees, workbooks
 from fieldpace.sources.formats import save
 from fieldpace.sources.stored import StoredTable
@@ -63,13 +62,11 @@ def test_chains_and_hubs_are_connected_across_tasks(spark):
     assert tuples(found) == expected + [(3, name, "f005") for name in names[5:]]
 
 
-def test_union_find_joins_a_long_chain_and_a_hub(spark):
-    chain = random.Random(1).sample(range(60), 60)
-    links = [*zip(chain, chain[1:]), *((200, leaf) for leaf in range(100, 200)), (300, 300)]
+def test_scratch_tables_last_for_their_block(spark):
     with Scratch(spark) as scratch:
-        roots = connect(spark.createDataFrame(links, "item long, other long"), scratch)
-        assert tuples(roots) == [(item, 0) for item in range(1, 60)] + [(item, 100) for item in range(101, 201)]
-        staged = roots.inputFiles()
+        numbers = scratch.stage(spark.range(2))
+        assert tuples(numbers) == [(0,), (1,)]
+        staged = numbers.inputFiles()
     assert staged and not any(exists(spark, path) for path in staged)
 
 
