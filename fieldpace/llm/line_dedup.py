@@ -69,7 +69,8 @@ def first_lines(documents: DataFrame, percent: int, miss_rate: float) -> DataFra
             wanted = scratch.stage(wanted.agg(F.collect_list(F.struct("item", "line_no")).alias("wanted")))
             held = texts.join(broadcast_if_small(wanted), DOCUMENT_KEY).withColumn("lines", F.split("text", "\n"))
             line = _trimmed(F.get("lines", F.col("line_no")))
-            return held.select("lines", F.inline("wanted")).select("item", line.alias("text"))
+            # A repeated row holds its lines once more, and each item may have only one text.
+            return held.select("lines", F.inline("wanted")).select("item", line.alias("text")).distinct()
 
         bands = signed.select("item", "copies", F.explode("buckets").alias("bucket"))
         roots = similar_groups(bands, Similarity(percent, texts_of, _shingle_set), scratch)

@@ -23,6 +23,14 @@ def test_the_first_line_of_each_component_stays(spark, many_partitions):
     assert dict(tuples(found, "doc_id", "text")) == without_similar_lines(texts, 80)
 
 
+def test_repeated_rows_lose_no_link(spark):
+    draw = random.Random(0)
+    texts = dict(enumerate(edited(prose(seed, 50), draw.randint(0, 5), draw) for seed in range(6) for _ in range(100)))
+    rows = [document(*row) for row in texts.items() for _ in range([100, 1, 2, 3, 2, 1, 2, 1][row[0] % 8])]
+    found = tuples(dedup_lines(table(spark, rows), miss_rate=1e-6), "doc_id", "text")
+    assert found == sorted(without_similar_lines(texts, 80).items())
+
+
 def test_the_default_bands_find_pairs_on_the_threshold(spark):
     """A line and its first four fifths, from 5 to 1,000 shingles."""
     draw, rows = random.Random(1), []
