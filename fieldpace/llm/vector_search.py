@@ -11,10 +11,11 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from fieldpace.llm.arrays import padded_matrix
 from fieldpace.operators.groups import first_per_group, join_lookup
 from fieldpace.storage import Scratch, stage
 
@@ -35,8 +36,8 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int, bits: int = 8, block_r
     own id, and ties go to the smaller id. Scores are longs if both sides hold integers, and otherwise doubles.
     `bits` per component and `block_rows` change the cost, never the result.
 
-    Rows take no part if their id, vector or a component is null or not finite, or if their squared length
-    doesn't fit the score's type. Shorter vectors, and empty ones, are padded with zeros. Of rows with the
+    Rows take no part if their id, vector or a component is null or not finite. An integer score that is needed
+    but doesn't fit a long is an error. Shorter vectors, and empty ones, are padded with zeros. Of rows with the
     same id, the one with the least vector counts. No rows give no rows.
     """
     if k < 1 or not 1 <= bits <= 8:
@@ -52,8 +53,10 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int, bits: int = 8, block_r
         approximations = scratch.stage(approximation_file(vectors, shards, bits))
         unread = scratch.stage(scan_bounds(queries, approximations, shards, k, block_rows))
 
-        products = F.zip_with("query", "embedding", lambda a, b: F.coalesce(a * b, F.lit(0)))
-        score = F.aggregate(products, F.lit(0).cast(number), lambda total, product: total + product).alias("score")
+        score = _inner_product(number).alias("score")
+        best_case, kth_score = F.col("best_case"), F.col("kth.score")
+        may_beat_kth = (best_case > kth_score) | ((best_case == kth_score) & (F.col("vec_id") < F.col("kth.vec_id")))
+        last = F.min(F.struct("score", F.bitwise_not("vec_id"), "vec_id")).alias("kth")
         best, turn_size = None, 2 * k
         while best is None or not unread.isEmpty():
             turn = scratch.stage(first_per_group(unread, ["query_id"], [F.desc("best_case"), "vec_id"], turn_size))
@@ -61,8 +64,8 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int, bits: int = 8, block_r
             scored = fetched.select("query_id", "vec_id", score)
             scored = scored if best is None else scored.unionByName(best)
             best = scratch.stage(first_per_group(scored, ["query_id"], by_score, k))
-            kth = scratch.stage(best.groupBy("query_id").agg(F.min("score").alias("kth")))
-            in_reach = join_lookup(unread, kth, ["query_id"], ["vec_id"]).where(F.col("best_case") >= F.col("kth"))
+            kth = scratch.stage(best.groupBy("query_id").agg(last))
+            in_reach = join_lookup(unread, kth, ["query_id"], ["vec_id"]).where(may_beat_kth)
             unread = scratch.stage(in_reach.drop("kth").join(turn, ["query_id", "vec_id"], "left_anti"))
             turn_size *= 4
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(*by_score))
@@ -76,7 +79,7 @@ def approximation_file(vectors: DataFrame, shards: int, bits: int) -> DataFrame:
     """
 
     def approximate(shard: pa.Table) -> pa.Table:
-        values = _matrix(shard["embedding"].combine_chunks())
+        values = padded_matrix(shard["embedding"].combine_chunks())
         cells = np.zeros(values.shape, np.uint8)
         lows, highs = np.zeros((2, 2**bits, values.shape[1]))
         for dimension, column in enumerate(values.T):
@@ -124,44 +127,54 @@ def scan_bounds(queries: DataFrame, approximations: DataFrame, shards: int, k: i
     return answering.join(asking.hint("merge"), keys).mapInArrow(scan, _BOUNDS_SCHEMA)
 
 
-def _scan_tile(tile: pa.StructScalar, k: int, assured: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """`assured` holds each query's `k` highest worst cases so far, by slice of the block, and is brought up to date."""
+def _scan_tile(tile: pa.StructScalar, k: int, assured: dict[int, tuple]) -> Iterator[pa.RecordBatch]:
+    """`assured` holds each query's `k` best worst cases so far and their ids, by slice of the block, and is updated."""
     vec_ids, dimensions = tile["vec_ids"].values.to_numpy(), tile["dimensions"].as_py()
     cells = np.frombuffer(tile["cells"].as_py(), np.uint8).reshape(-1, dimensions)
     edges = (np.frombuffer(tile[name].as_py()).reshape(-1, dimensions) for name in ("lows", "highs"))
     lows, highs = (np.take_along_axis(edge, cells, 0) for edge in edges)
     # The radius is widened by more than all rounding errors of an inner product.
     centres = (lows + highs) / 2
-    radii = (highs - lows) / 2 + (np.abs(lows) + np.abs(highs)) * dimensions * 2.0**-50
+    radii = (highs - lows) / 2 + (np.abs(lows) + np.abs(highs)) * (dimensions * 2.0**-50)
 
     for first in range(0, len(tile["queries"]), _QUERIES_AT_ONCE):
-        query_ids, queries = tile["queries"].values.slice(first, _QUERIES_AT_ONCE).flatten()
-        query_ids, queries = query_ids.to_numpy(), _matrix(queries, dimensions)[:, :dimensions]
-        middle, margin = queries @ centres.T, np.abs(queries) @ radii.T
-        best_case, worst_case = middle + margin, middle - margin
+        query_ids, components = tile["queries"].values.slice(first, _QUERIES_AT_ONCE).flatten()
+        query_ids, queries = query_ids.to_numpy(), padded_matrix(components, dimensions)[:, :dimensions]
+        with np.errstate(over="ignore", invalid="ignore"):
+            middle, margin = queries @ centres.T, np.abs(queries) @ radii.T
+            best_case, worst_case = np.fmin(middle + margin, np.inf), np.fmax(middle - margin, -np.inf)
+        if pa.types.is_integer(components.type.value_type):
+            best_case, worst_case = np.floor(best_case), np.ceil(worst_case)
         is_open = query_ids[:, None] != vec_ids
-        worst_case[~is_open] = -np.inf
-        highest = np.hstack([assured[first], worst_case]) if first in assured else worst_case
-        if highest.shape[1] >= k:
-            highest = np.partition(highest, -k, axis=1)[:, -k:].copy()
-            is_open &= best_case >= highest[:, :1]
-        assured[first] = highest
+        sure = np.where(is_open, worst_case, -np.inf), np.where(is_open, vec_ids, np.iinfo(np.int64).max)
+        scores, ids = map(np.hstack, zip(assured[first], sure)) if first in assured else sure
+        if scores.shape[1] >= k:
+            scores, ids = _best_of_each_row(scores, ids, k)
+            is_open &= (best_case > scores[:, -1:]) | ((best_case == scores[:, -1:]) & (vec_ids <= ids[:, -1:]))
+        assured[first] = scores, ids
         rows, columns = np.nonzero(is_open)
         pairs = {"query_id": query_ids[rows], "vec_id": vec_ids[columns]}
         yield pa.record_batch(pairs | {"best_case": best_case[is_open]})
 
 
-def _matrix(vectors: pa.ListArray, least_width: int = 1) -> np.ndarray:
-    """The vectors as rows of doubles, padded with zeros."""
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max(initial=least_width)))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix
+def _best_of_each_row(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The `k` highest scores and their ids, in order. Ties go to the smaller id."""
+    rows, columns = np.nonzero(scores >= np.partition(scores, -k, axis=1)[:, [-k]])
+    scores, ids = scores[rows, columns], ids[rows, columns]
+    best = np.lexsort((ids, -scores, rows))[np.flatnonzero(np.diff(rows, prepend=-1))[:, None] + np.arange(k)]
+    return scores[best], ids[best]
+
+
+def _inner_product(number: str) -> Column:
+    def product(a: Column, b: Column) -> Column:
+        return F.try_multiply(F.coalesce(a, F.lit(0)), F.coalesce(b, F.lit(0)))
+
+    total = F.aggregate(F.zip_with("query", "embedding", product), F.lit(0).cast(number), lambda a, b: F.try_add(a, b))
+    return F.coalesce(total, F.raise_error("An inner product doesn't fit a long. Scale the vectors down."))
 
 
 def _usable(vectors: DataFrame, number: str) -> DataFrame:
-    """A null or NaN component makes the squared length null or NaN, neither of which is below the limit."""
-    squared = F.aggregate(F.col("embedding").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
-    usable = vectors.where(F.col("vec_id").isNotNull() & (squared < (9.2e18 if number == "long" else 1e300)))
+    is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
+    usable = vectors.where(F.col("vec_id").isNotNull() & is_finite)
     embedding = F.col("embedding").cast(f"array<{number}>")
     return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min(embedding).alias("embedding"))

@@ -64,3 +64,17 @@ def test_bounds_carry_from_shard_to_shard(spark, monkeypatch):
     needed = np.argwhere(scores >= np.sort(scores)[:, -k, None])
     assert set(map(tuple, needed.tolist())) <= found
     assert len(found) < queries * shards * k / 5
+
+
+def test_long_vectors_take_part_and_only_a_real_overflow_is_an_error(spark):
+    rows = vectors(spark, [(0, [64, 0]), (1, [3_200_000_000, 0]), (2, [1, 1]), (3, [3_200_000_000, 1])])
+    assert tuples(vector_search.top_k(rows.limit(1), rows, 1)) == [(0, 1, 1, 204_800_000_000)]
+    with pytest.raises(Exception, match="doesn't fit a long"):
+        vector_search.top_k(rows, rows, 1)
+
+
+def test_a_query_that_ties_with_everything_keeps_only_the_first_ids(spark):
+    rows = vectors(spark, [(number, [7, number]) for number in range(2_000)])
+    asked = spark.createDataFrame([(1, [0, 0]), (-1, [3, 0])], "query_id long, query array<long>")
+    bounds = vector_search.scan_bounds(asked, vector_search.approximation_file(rows, 1, 8), 1, 3, 100)
+    assert tuples(bounds) == [(-1, 0, 21), (-1, 1, 21), (-1, 2, 21), (1, 0, 0), (1, 2, 0), (1, 3, 0)]
