@@ -11,6 +11,7 @@ bucket travel as one compressed packet, because a row per word would be several
 import base64
 import heapq
 import math
+import re
 import zlib
 from array import array
 from collections import defaultdict
@@ -36,6 +37,19 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BLOCK_BYTES = 16 << 20
 # Every task gets a copy of the vocabulary. Public ones have under a tenth of this size.
 MAX_VOCABULARY_BYTES = 32 << 20
+# The code points that became letters or numbers after Unicode 16.0. To tiktoken, which has that version, they are
+# unassigned, while the `regex` package knows them.
+_LATER_LETTERS = (
+    "0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF "
+    "10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3 187F8-187FF "
+    "18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 "
+    "1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F "
+    "2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"
+)
+_LATER_NUMBERS = "11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6"
+_LATER = re.sub(r"(\w+) ?", lambda code: chr(int(code[1], 16)), f"{_LATER_LETTERS} {_LATER_NUMBERS}")
+# The one wide range comes first, as it is far quicker to scan for.
+_LATER_CHARACTER = re.compile(f"[{min(set(_LATER) - {'-'})}-{max(_LATER)}](?<=[{_LATER}])")
 # No UTF-8 text holds this byte.
 _WORD_SEPARATOR = b"\xff"
 # What a document takes in a block besides its text.
@@ -119,6 +133,13 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return whole.select(F.col("row").withField("decoded", F.col("bytes")).alias("row")).select("row.*")
 
 
+def split_words(text: str, pattern: "regex.Pattern") -> list[str]:
+    """The pattern's matches under Unicode 16.0, so that ids don't change with the character tables of `regex`."""
+    if not _LATER_CHARACTER.search(text):
+        return pattern.findall(text)
+    return [text[slice(*word.span())] for word in pattern.finditer(_LATER_CHARACTER.sub("\uffff", text))]
+
+
 def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Merge the neighbouring parts of least rank until none can be merged. A heap keeps long words cheap."""
     rank_of, size = ranks.get, len(word)
@@ -143,11 +164,11 @@ def _split_blocks(
     batches: Iterator[pa.RecordBatch], pattern: str, buckets: int, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """For each block, one row with its layout and one packet of distinct words per bucket."""
-    find_words, rows = regex.compile(pattern).findall, rows_of(batches)
+    compiled, rows = regex.compile(pattern), rows_of(batches)
     for block in count(TaskContext.get().partitionId() << 32):
         numbers, sequence, doc_ids, ends, size = defaultdict(count().__next__), array("I"), [], [], 0
         for doc_id, text in rows:
-            sequence.extend(map(numbers.__getitem__, find_words(text.decode(errors="replace"))))
+            sequence.extend(map(numbers.__getitem__, split_words(text.decode(errors="replace"), compiled)))
             doc_ids.append(doc_id)
             ends.append(len(sequence))
             if (size := size + len(text) + _ROW_BYTES) >= block_bytes:

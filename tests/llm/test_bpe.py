@@ -4,6 +4,7 @@ import hashlib
 from collections import Counter
 
 import pyarrow.parquet as pq
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -22,9 +23,24 @@ def test_words_merge_as_in_the_library(word):
     assert bpe.encode_word(word.encode(), TOKENIZER.ranks) == LIBRARY.encode_ordinary(word)
 
 
+def test_every_code_point_is_in_the_same_class_as_in_the_library():
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    for kind in (r"\p{L}", r"\p{N}", r"\s"):
+        matcher = tiktoken.Encoding("test", pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
+        theirs = matcher.decode(matcher.encode_ordinary(everything))
+        assert not set(bpe.split_words(everything, regex.compile(kind))) ^ set(theirs)
+
+
+def test_decoding_keeps_its_order_because_no_token_is_shuffled(spark, nothing_is_small):
+    decoded = bpe.decode(spark.range(3).selectExpr("array(int(id)) AS ids"), TOKENIZER)
+    plan = decoded._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and not regex.search(r"\bExchange|Sort", plan)
+
+
 def test_odd_texts_round_trip_over_many_blocks(spark, many_partitions):
     texts = ["it's  I'LL\n\n x \t\r\n ", "<|endoftext|>", "🙂漢字\x00\x1c\x85\xa0½٣", "a" * 30_001, " " * 50, "\ufeff1234"]
-    rows = [document(i, text) for i, text in enumerate(texts)] + odd_documents()
+    rows = [document(i, text) for i, text in enumerate([*texts, "\u0558's"])] + odd_documents()
     encoded = bpe.encode(table(spark, rows), TOKENIZER, block_bytes=500)
     decoded = dicts(bpe.decode(encoded.withColumn("row", encoded["ids"]), TOKENIZER))
     expected = [(row["doc_id"], tuple(LIBRARY.encode_ordinary(row["text"] or "")), row["text"] or "") for row in rows]
