@@ -50,6 +50,10 @@ class ChatTemplate:
         for control, _ in self.escapes(in_role=True)[1:]:
             if not control or self.escape in control or control[0] in "0123456789;":
                 raise ValueError(f"The control string {control!r} could be confused with an escape.")
+            tails = [control[cut:] for cut in range(1, len(control))]
+            ends = (self.role_end, self.turn_end + self.separator)
+            if any(end.startswith(tail) or tail.startswith(end) for tail in tails for end in ends):
+                raise ValueError(f"The control string {control!r} could begin in the end of a role or text.")
 
     def escapes(self, in_role: bool) -> list[tuple[str, str]]:
         """Each string that a text or role may not hold, and what stands for it."""
