@@ -3,6 +3,10 @@
 What is normal differs: German words are long, and a source of manuals is full of symbols. So each ratio
 of `text_ratios` is sketched per language and source, and a document is rejected if it lies far outside
 the quartiles of its own cohort. Unlike a cut at a percentile, this takes nothing from a clean cohort.
+
+How far is far comes from the sketches too. Ratios scatter most in short texts, so a spread is the distance
+between the quartiles, scaled from the cohort's median text to its short ones, plus the step by which one more
+occurrence moves a short text. That step keeps a stray symbol from condemning a text where most have none.
 """
 
 from dataclasses import dataclass
@@ -12,22 +16,24 @@ from pyspark.sql import functions as F
 
 from fieldpace.llm import quantile_sketches
 from fieldpace.llm.text import DOCUMENT_KEY, document_key, keyed_rows, text_or_empty
-from fieldpace.llm.text_statistics import text_ratios, text_statistics
-from fieldpace.operators.groups import broadcast_if_small, first_per_group, join_lookup
+from fieldpace.llm.text_statistics import RATIOS, text_ratios, text_statistics
+from fieldpace.operators.groups import broadcast_if_small, join_lookup
 from fieldpace.storage import stage
 
+# The quantile of a cohort's sizes that stands for its short texts.
+_SHORT_SHARE = 0.02
+
 
 @dataclass(frozen=True)
 class Rule:
     """A ratio that may not be too high and, if `two_sided`, not too low.
 
-    `least_spread` stands in for the distance between the quartiles where that is smaller. Most texts have
-    no symbol at all, for example, and a single one shouldn't condemn a document.
+    `occurrence` is what a single one adds to the ratio's count: a three-word window found twice marks six words.
     """
 
     ratio: str
-    least_spread: float
     two_sided: bool = False
+    occurrence: int = 1
 
 
 @dataclass(frozen=True)
@@ -35,21 +41,21 @@ class QualityRules:
     """The settings of the filter.
 
     A text fails outright with fewer than `min_words` words, or over `max_repeat_percent` of them in repeats.
-    The others set the thresholds, `reach` spreads beyond the quartiles. A cohort with fewer than
-    `min_cohort` such texts uses the merged sketches of its language, or failing that of the corpus.
+    The others set the thresholds, `reach` spreads beyond the quartiles. Every cohort, whatever its size, is
+    merged with its language's sketch at the weight of `prior_texts` texts, and every language with the corpus's.
     """
 
     rules: tuple[Rule, ...] = (
-        Rule("word_length", 0.4, two_sided=True),
-        Rule("symbols", 0.03),
-        Rule("duplicate_lines", 0.17),
-        Rule("repeated_words", 0.1),
-        Rule("capitals", 0.05),
+        Rule("word_length", two_sided=True),
+        Rule("symbols"),
+        Rule("duplicate_lines"),
+        Rule("repeated_words", occurrence=6),
+        Rule("capitals"),
     )
     min_words: int = 50
     max_repeat_percent: int = 50
     reach: float = 3.0
-    min_cohort: int = 50
+    prior_texts: int = 50
 
 
 def judge_documents(documents: DataFrame, settings: QualityRules = QualityRules()) -> DataFrame:
@@ -71,31 +77,29 @@ def filter_documents(documents: DataFrame, settings: QualityRules = QualityRules
 
 
 def cohort_thresholds(sketches: DataFrame, settings: QualityRules) -> DataFrame:
-    """From sketches by `cohort` and `ratio`, each cohort's `limits`: a map from ratio to `low` and `high`."""
-    scoped = sketches.withColumn("scope", F.explode(_scopes(F.col("cohort"))))
-    merged = quantile_sketches.merge(scoped, ["scope", "ratio"])
-    quartiles = quantile_sketches.quantiles(merged, ["scope", "ratio"], lower=0.25, upper=0.75)
-    trusted = stage(quartiles.where((F.col("count") >= settings.min_cohort) | (F.col("scope.depth") == 0)))
-    offers = join_lookup(scoped.select("cohort", "scope").distinct(), trusted, ["scope"], ["cohort"])
-    narrowest = first_per_group(offers, ["cohort", "ratio"], [F.desc("scope.depth")])
-
-    def limits(rule: Rule) -> Column:
-        margin = settings.reach * F.greatest(F.col("upper") - F.col("lower"), F.lit(rule.least_spread))
-        low = F.col("lower") - margin if rule.two_sided else F.lit(0.0)
-        return F.when(F.col("ratio") == rule.ratio, F.struct(low.alias("low"), (F.col("upper") + margin).alias("high")))
+    """From sketches by `cohort` and `measure`, each cohort's `limits`: `low` and `high` for every ratio.
 
-    entry = F.struct("ratio", F.coalesce(*map(limits, settings.rules)))
-    return narrowest.groupBy("cohort").agg(F.map_from_entries(F.collect_list(entry)).alias("limits"))
-
-
-def _scopes(cohort: Column) -> Column:
-    """The corpus, the cohort's language and the cohort itself."""
+    The measures are the ratios and the sizes that they divide by.
+    """
+    sketches, prior = sketches.withColumn("language", F.struct("cohort.lang")), None
+    for keys in (["measure"], ["measure", "language"], ["measure", "language", "cohort"]):
+        pooled = sketches.select(*keys, "bucket", "count")
+        if prior is not None:
+            pooled = pooled.unionByName(join_lookup(pooled.select(*keys).distinct(), stage(prior), keys[:-1], keys))
+        pooled = quantile_sketches.merge(pooled, keys)
+        prior = quantile_sketches.thinned(pooled, keys, settings.prior_texts)
+    shares = {"short": _SHORT_SHARE, "lower": 0.25, "median": 0.5, "upper": 0.75}
+    found = quantile_sketches.quantiles(pooled, ["cohort", "measure"], **shares).groupBy("cohort")
+    found = found.agg(F.map_from_entries(F.collect_list(F.struct("measure", F.struct(*shares)))).alias("of"))
 
-    def scope(depth: int) -> Column:
-        names = [F.when(F.lit(i < depth), cohort[name]).alias(name) for i, name in enumerate(["lang", "source"])]
-        return F.struct(F.lit(depth).alias("depth"), *names)
+    def limits(rule: Rule) -> Column:
+        ratio, size = F.col("of")[rule.ratio], F.col("of")[RATIOS[rule.ratio][1]]
+        scatter = (ratio["upper"] - ratio["lower"]) * F.sqrt(size["median"] / size["short"])
+        margin = settings.reach * (scatter + rule.occurrence / size["short"])
+        low = ratio["lower"] - margin if rule.two_sided else F.lit(0.0)
+        return F.struct(low.alias("low"), (ratio["upper"] + margin).alias("high")).alias(rule.ratio)
 
-    return F.array(*map(scope, range(3)))
+    return found.select("cohort", F.struct(*map(limits, settings.rules)).alias("limits"))
 
 
 def _verdicts(documents: DataFrame, settings: QualityRules) -> DataFrame:
@@ -106,8 +110,10 @@ def _verdicts(documents: DataFrame, settings: QualityRules) -> DataFrame:
     measured = measured.withColumn("base_failed", (F.col("n_words") < settings.min_words) | repetitive)
 
     ratios = {rule.ratio: text_ratios()[rule.ratio] for rule in settings.rules}
-    values = measured.where(~F.col("base_failed")).withColumns(ratios).unpivot("cohort", list(ratios), "ratio", "value")
-    sketches = stage(quantile_sketches.sketch(values, ["cohort", "ratio"], "value"))
+    measures = ratios | {RATIOS[name][1]: F.greatest(RATIOS[name][1], F.lit(1.0)) for name in ratios}
+    values = measured.where(~F.col("base_failed")).withColumns(measures)
+    values = values.unpivot("cohort", list(measures), "measure", "value")
+    sketches = stage(quantile_sketches.sketch(values, ["cohort", "measure"], "value"))
     thresholds = stage(cohort_thresholds(sketches, settings))
 
     limits = F.col("limits")

@@ -24,6 +24,14 @@ def merge(sketches: DataFrame, keys: list[str]) -> DataFrame:
     return sketches.groupBy(*keys, "bucket").agg(F.sum("count").alias("count"))
 
 
+def thinned(sketches: DataFrame, keys: list[str], size: int) -> DataFrame:
+    """The sketch of `size` evenly spaced quantiles of each sketch, to give it a fixed weight in a merge."""
+    whole = Window.partitionBy(*keys)
+    total, up_to = (F.sum("count").over(rows) for rows in (whole, whole.orderBy(F.col("bucket").asc_nulls_first())))
+    after, before = (F.floor((2 * size * seen + total) / (2 * total)) for seen in (up_to, up_to - F.col("count")))
+    return sketches.withColumn("count", after - before).where(F.col("count") > 0)
+
+
 def quantiles(sketches: DataFrame, keys: list[str], **shares: float) -> DataFrame:
     """Each sketch's `count` of values, and a column for each named quantile."""
     whole = Window.partitionBy(*keys)

@@ -10,6 +10,14 @@ from fieldpace.llm.text import WORD, indexes, let, words_of
 _SYMBOL = r"[#*$%&|<>]"
 _REPEAT_WINDOW = 3
 _POSITION_BITS = 32
+# The two counts that each ratio divides.
+RATIOS = {
+    "word_length": ("word_chars", "n_words"),
+    "symbols": ("n_symbols", "n_words"),
+    "duplicate_lines": ("n_dup_lines", "n_lines"),
+    "repeated_words": ("n_repeat_words", "n_words"),
+    "capitals": ("n_capitals", "word_chars"),
+}
 
 
 def text_statistics(text: Column) -> Column:
@@ -41,14 +49,7 @@ def text_statistics(text: Column) -> Column:
 
 def text_ratios() -> dict[str, Column]:
     """Measures that don't depend on a text's length, from the fields of `text_statistics` as columns."""
-    parts = {
-        "word_length": ("word_chars", "n_words"),
-        "symbols": ("n_symbols", "n_words"),
-        "duplicate_lines": ("n_dup_lines", "n_lines"),
-        "repeated_words": ("n_repeat_words", "n_words"),
-        "capitals": ("n_capitals", "word_chars"),
-    }
-    return {name: F.col(part) / F.greatest(whole, F.lit(1)) for name, (part, whole) in parts.items()}
+    return {name: F.col(part) / F.greatest(whole, F.lit(1)) for name, (part, whole) in RATIOS.items()}
 
 
 def _words_in_repeats(words: Column) -> Column:

@@ -1,18 +1,20 @@
 """Text statistics, quantile sketches and adaptive thresholds. The junk texts are made up for the tests."""
 
+import math
 import random
+from functools import cache
 from importlib import resources
 
 import numpy as np
 import pyarrow.parquet as pq
 
 from fieldpace.llm import quantile_sketches, queries
-from fieldpace.llm.quality_rules import judge_documents
-from fieldpace.llm.text_statistics import text_statistics
+from fieldpace.llm.quality_rules import QualityRules, Rule, judge_documents
+from fieldpace.llm.text_statistics import RATIOS, text_statistics
 from tests.llm.brute_force import text_counts
 from tests.llm.corpus import document, odd_documents, prose, sample_dir, table
 from tests.support.comparison import assert_same_rows, run_sql
-from tests.support.tables import evaluate, tuples
+from tests.support.tables import dicts, evaluate, tuples
 
 
 def test_counts_equal_a_plain_count(spark):
@@ -53,6 +55,46 @@ def test_thresholds_follow_the_cohort_and_small_cohorts_borrow_their_language(sp
     ]
 
 
+def test_verdicts_equal_those_from_sorting_all_values(spark):
+    documents = spark.read.parquet(f"{sample_dir('sf0.01')}/documents.parquet")
+    # A short reach, so that many texts lie near a threshold.
+    verdicts = judge_documents(documents, QualityRules(reach=0.5))
+    rows = dicts(verdicts.join(documents.select("doc_id", "lang", "source"), "doc_id").where("NOT base_failed"))
+
+    def measured(row: dict, measure: str) -> float:
+        return row[RATIOS[measure][0]] / row[RATIOS[measure][1]] if measure in RATIOS else row[measure]
+
+    @cache
+    def pooled(measure: str, *scope: str) -> list[float]:
+        own = [measured(row, measure) for row in rows if (row["lang"], row["source"])[: len(scope)] == scope]
+        edges = [value and 1.01 ** math.ceil(math.log(value) / math.log(1.01)) for value in own]
+        wider = pooled(measure, *scope[:-1]) if scope else []
+        return sorted(edges + [wider[-(-odd * len(wider) // 100) - 1] for odd in range(1, 100, 2) if wider])
+
+    def is_normal(row: dict, ratio: str) -> bool:
+        values, sizes = (pooled(measure, row["lang"], row["source"]) for measure in (ratio, RATIOS[ratio][1]))
+        lower, upper = np.quantile(values, [0.25, 0.75], method="inverted_cdf")
+        short, median = np.quantile(sizes, [0.02, 0.5], method="inverted_cdf")
+        margin = 0.5 * ((upper - lower) * math.sqrt(median / short) + (6 if ratio == "repeated_words" else 1) / short)
+        return (lower - margin if ratio == "word_length" else 0) <= measured(row, ratio) <= upper + margin
+
+    assert [row["kept"] for row in rows] == [all(is_normal(row, ratio) for ratio in RATIOS) for row in rows]
+    assert {rule for row in rows for rule in row["broken_rules"]} >= RATIOS.keys() - {"duplicate_lines"}
+
+
+def test_labelled_junk_goes_and_good_texts_stay(spark):
+    labels = spark.read.parquet(f"{sample_dir('sf0.01')}/labels.parquet")
+    judged = queries.judge_quality(spark, sample_dir("sf0.01")).where("NOT base_failed").join(labels, "doc_id")
+    shares = dict(judged.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    assert shares[0] == 0 and shares[1] > 0.99
+
+
+def test_a_value_on_a_threshold_is_kept(spark):
+    rows = [document(i, prose(i, 60)) for i in range(9)] + [document(9, prose(9, 60) + "#")]
+    verdicts = judge_documents(table(spark, rows), QualityRules((Rule("symbols"),), reach=0))
+    assert tuples(verdicts.where("NOT kept"), "doc_id") == [(9,)]
+
+
 def test_the_query_matches_its_sql(spark):
     statement = resources.read_text("fieldpace.llm", "text_counts.sql")
     expected = run_sql(statement, sample_dir(), documents=pq.read_table(f"{sample_dir()}/documents.parquet"))
