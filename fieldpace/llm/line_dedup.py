@@ -55,7 +55,7 @@ def first_lines(documents: DataFrame, percent: int, miss_rate: float) -> DataFra
     texts = documents.select(*document_key(), "text")
     with Scratch(documents.sparkSession) as scratch:
         lines = texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        lines = lines.withColumn("line", _trimmed(F.col("line"))).where(F.col("line") != "")
+        lines = lines.where(~_is_blank(F.col("line"))).withColumn("line", _trimmed(F.col("line")))
         lines = lines.withColumns({name: F.xxhash64(F.lit(name), "line") for name in _FINGERPRINT})
         first = F.min(F.struct(*_PLACE, "line")).alias("first")
         distinct = lines.groupBy(*_FINGERPRINT).agg(first, F.count("*").alias("copies"))
@@ -74,8 +74,9 @@ def first_lines(documents: DataFrame, percent: int, miss_rate: float) -> DataFra
 
         bands = signed.select("item", "copies", F.explode("buckets").alias("bucket"))
         roots = similar_groups(bands, Similarity(percent, texts_of, _shingle_set), scratch)
-        grouped = places.join(broadcast_if_small(roots), "item", "left").withColumn("root", F.coalesce("root", "item"))
-        firsts = first_per_group(grouped.drop("item"), ["root"], _PLACE)
+        linked = scratch.stage(roots.union(roots.select("root", "root").distinct()))
+        winners = first_per_group(places.join(broadcast_if_small(linked), "item"), ["root"], _PLACE)
+        firsts = places.join(broadcast_if_small(linked), "item", "left_anti").unionByName(winners.drop("root"))
         return stage(firsts.groupBy(*DOCUMENT_KEY).agg(F.collect_list("line_no").alias("firsts")))
 
 
@@ -85,20 +86,19 @@ def bands_needed(percent: int, miss_rate: float) -> int:
 
 
 def _cleaned(documents: DataFrame, percent: int, miss_rate: float) -> DataFrame:
-    firsts = first_lines(documents, percent, miss_rate)
+    # A merge join would sort all texts.
+    firsts = first_lines(documents, percent, miss_rate).hint("shuffle_hash")
+    lines, kept = F.col("lines"), F.coalesce("firsts", F.array().cast("array<int>"))
     rows = distinct_keyed_rows(documents).join(firsts, DOCUMENT_KEY, "left")
-    kept = F.coalesce("firsts", F.array().cast("array<int>"))
-
-    def remaining(lines: Column) -> Column:
-        blanks = F.filter(indexes(F.size(lines)), lambda i: _trimmed(lines[i]) == "")
-        return F.concat_ws("\n", F.transform(F.sort_array(F.concat(kept, blanks)), lambda i: lines[i]))
-
-    lines = F.split(F.coalesce("row.text", F.lit("")), "\n")
+    rows = rows.withColumn("lines", F.split(F.coalesce("row.text", F.lit("")), "\n"))
+    rows = rows.withColumn("blanks", F.filter(indexes(F.size(lines)), lambda i: _is_blank(lines[i])))
+    n_lines = F.size(lines) - F.size("blanks")
+    remaining = F.concat_ws("\n", F.transform(F.sort_array(F.concat(kept, "blanks")), lambda i: lines[i]))
     return rows.select(
         "row",
-        F.size(F.filter(lines, lambda line: _trimmed(line) != "")).cast("long").alias("n_lines"),
+        n_lines.cast("long").alias("n_lines"),
         F.size(kept).alias("n_kept"),
-        F.when(F.col("row.text").isNotNull(), let(lines, remaining)).alias("text"),
+        F.when(F.size(kept) < n_lines, remaining).otherwise(F.col("row.text")).alias("text"),
     )
 
 
@@ -146,5 +146,11 @@ def _shingle_hash(coded: Column, start: Column) -> Column:
     return F.xxhash64(F.substring(coded, start, _CHAR_BYTES * SHINGLE_CHARS))
 
 
+def _is_blank(line: Column) -> Column:
+    return F.ltrim(line, F.lit(_WHITE_SPACE)) == ""
+
+
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(_WHITE_SPACE))
+    """Spark indexes every character of a line to trim its end, so the last byte is looked at first."""
+    may_end_in_space = F.substring(line.cast("binary"), -1, 1) <= F.lit(b" ")
+    return F.ltrim(F.when(may_end_in_space, F.rtrim(line, F.lit(_WHITE_SPACE))).otherwise(line), F.lit(_WHITE_SPACE))
