@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldpace.llm.linking import Similarity, similar_groups
-from fieldpace.llm.text import DOCUMENT_KEY, distinct_keyed_rows, document_key, indexes, let, rows_with_text
+from fieldpace.llm.text import DOCUMENT_KEY, distinct_keyed_rows, indexes, let, rows_with_text
 from fieldpace.operators.groups import broadcast_if_small, first_per_group
 from fieldpace.storage import Scratch, default_setting, stage
 
@@ -50,17 +50,19 @@ def clean_documents(documents: DataFrame, percent: int = 80, miss_rate: float =
     return rows_with_text(cleaned.where((F.col("n_kept") > 0) | (F.col("n_lines") == 0)), "text")
 
 
-def first_lines(documents: DataFrame, percent: int, miss_rate: float) -> DataFrame:
-    """`DOCUMENT_KEY` and the numbers, from 0, of the lines that are the first of their group."""
-    texts = documents.select(*document_key(), "text")
-    with Scratch(documents.sparkSession) as scratch:
+def first_lines(texts: DataFrame, percent: int, miss_rate: float) -> DataFrame:
+    """`DOCUMENT_KEY` and the numbers, from 0, of the lines that are the first of their group.
+
+    `texts` must have one `text` per `DOCUMENT_KEY`, because linking takes one text per line.
+    """
+    with Scratch(texts.sparkSession) as scratch:
         lines = texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         lines = lines.where(~_is_blank(F.col("line"))).withColumn("line", _trimmed(F.col("line")))
         lines = lines.withColumns({name: F.xxhash64(F.lit(name), "line") for name in _FINGERPRINT})
         first = F.min(F.struct(*_PLACE, "line")).alias("first")
         distinct = lines.groupBy(*_FINGERPRINT).agg(first, F.count("*").alias("copies"))
         signed = _with_buckets(distinct.select("*", "first.*"), bands_needed(percent, miss_rate))
-        with default_setting(documents.sparkSession, _FAST_GROUPS_SETTING, 19):
+        with default_setting(texts.sparkSession, _FAST_GROUPS_SETTING, 19):
             signed = scratch.stage(signed.withColumn("item", F.monotonically_increasing_id()))
         places = signed.select("item", *_PLACE)
 
@@ -69,8 +71,7 @@ def first_lines(documents: DataFrame, percent: int, miss_rate: float) -> DataFra
             wanted = scratch.stage(wanted.agg(F.collect_list(F.struct("item", "line_no")).alias("wanted")))
             held = texts.join(broadcast_if_small(wanted), DOCUMENT_KEY).withColumn("lines", F.split("text", "\n"))
             line = _trimmed(F.get("lines", F.col("line_no")))
-            # A repeated row holds its lines once more, and each item may have only one text.
-            return held.select("lines", F.inline("wanted")).select("item", line.alias("text")).distinct()
+            return held.select("lines", F.inline("wanted")).select("item", line.alias("text"))
 
         bands = signed.select("item", "copies", F.explode("buckets").alias("bucket"))
         roots = similar_groups(bands, Similarity(percent, texts_of, _shingle_set), scratch)
@@ -86,10 +87,11 @@ def bands_needed(percent: int, miss_rate: float) -> int:
 
 
 def _cleaned(documents: DataFrame, percent: int, miss_rate: float) -> DataFrame:
+    rows = distinct_keyed_rows(documents)
+    firsts = first_lines(rows.select(*DOCUMENT_KEY, "row.text"), percent, miss_rate)
     # A merge join would sort all texts.
-    firsts = first_lines(documents, percent, miss_rate).hint("shuffle_hash")
+    rows = rows.join(firsts.hint("shuffle_hash"), DOCUMENT_KEY, "left")
     lines, kept = F.col("lines"), F.coalesce("firsts", F.array().cast("array<int>"))
-    rows = distinct_keyed_rows(documents).join(firsts, DOCUMENT_KEY, "left")
     rows = rows.withColumn("lines", F.split(F.coalesce("row.text", F.lit("")), "\n"))
     rows = rows.withColumn("blanks", F.filter(indexes(F.size(lines)), lambda i: _is_blank(lines[i])))
     n_lines = F.size(lines) - F.size("blanks")
