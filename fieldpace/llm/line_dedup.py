@@ -6,6 +6,7 @@ that agree in a band are verified by exact Jaccard similarity and joined by unio
 
 import math
 import random
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -110,24 +111,30 @@ def _with_buckets(lines: DataFrame, bands: int) -> DataFrame:
     As in one-permutation hashing, shingles are dealt to bins by their hash, and each bin has its own few MinHashes.
     So a shingle costs an eighth of a full signature. Each hash function gives two bands, of the MinHashes of half
     the bins. The halves are cut differently every time, and a half without any shingle gives no bucket.
+
+    Every shingle looks its bin up, so the key has to be narrow. The line's place therefore rides in a bin of its own.
     """
-    keys = [*_FINGERPRINT, *_PLACE, "copies"]
-    coded = lines.select(*keys, F.encode("line", "UTF-32").alias("coded"))
-    starts = coded.withColumn("start", F.explode(_shingle_starts(F.col("coded"))))
-    hashes = starts.select(*keys, _shingle_hash(F.col("coded"), F.col("start")).alias("hash"))
+    carried, is_shingle = [*_PLACE, "copies"], F.col("start") > 0
+    coded = lines.withColumn("coded", F.encode("line", "UTF-32"))
+    starts = coded.withColumn("start", F.explode(_shingle_starts(F.col("coded"), first=1 - _CHAR_BYTES)))
+    hashes = starts.withColumn("hash", _shingle_hash(F.col("coded"), F.col("start")))
     # Multiplying by an odd number permutes the 32-bit hashes.
     factors = random.Random(0).sample(range(2**30 + 1, 2**31, 2), math.ceil(bands / 2))
     permuted = ((F.shiftright("hash", 32) * factor).bitwiseAND(2**32 - 1) for factor in factors)
-    least = [F.min(value).alias(f"least_{i}") for i, value in enumerate(permuted)]
-    bins = hashes.groupBy(*keys, F.col("hash").bitwiseAND(_BINS - 1).alias("bin")).agg(*least)
+    slots = enumerate(zip_longest(permuted, map(F.col, carried), fillvalue=F.lit(0)))
+    least = [F.min(F.when(is_shingle, value).otherwise(field)).alias(f"least_{i}") for i, (value, field) in slots]
+    own_bin = F.when(is_shingle, F.col("hash").bitwiseAND(_BINS - 1)).otherwise(_BINS).alias("bin")
+    bins, is_place = hashes.groupBy(*_FINGERPRINT, own_bin).agg(*least), F.col("bin") == _BINS
 
     def band_key(band: int) -> Column:
         function, half = divmod(band, 2)
         is_in_half = F.bit_count(F.col("bin").bitwiseAND(function % (_BINS - 1) + 1)).bitwiseAND(1) == half
-        return F.bit_xor(F.when(is_in_half, F.xxhash64(F.lit(band), f"least_{function}")))
+        return F.bit_xor(F.when(is_in_half & ~is_place, F.xxhash64(F.lit(band), f"least_{function}")))
 
-    signed = bins.groupBy(*keys).agg(F.array(*map(band_key, range(bands))).alias("buckets"))
-    return signed.select(*_PLACE, "copies", F.array_compact("buckets").alias("buckets"))
+    fields = (F.max(F.when(is_place, F.col(f"least_{i}"))).alias(name) for i, name in enumerate(carried))
+    signed = bins.groupBy(*_FINGERPRINT).agg(*fields, F.array(*map(band_key, range(bands))).alias("buckets"))
+    signed = signed.withColumn("line_no", F.col("line_no").cast("int"))
+    return signed.select(*carried, F.array_compact("buckets").alias("buckets"))
 
 
 def _shingle_set(line: Column) -> Column:
@@ -139,9 +146,9 @@ def _shingle_set(line: Column) -> Column:
     return F.array_distinct(let(F.encode(line, "UTF-32"), hashes))
 
 
-def _shingle_starts(coded: Column) -> Column:
+def _shingle_starts(coded: Column, first: int = 1) -> Column:
     last = F.greatest(F.length(coded) - _CHAR_BYTES * SHINGLE_CHARS + 1, F.lit(1))
-    return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
+    return F.sequence(F.lit(first), last, F.lit(_CHAR_BYTES))
 
 
 def _shingle_hash(coded: Column, start: Column) -> Column:

@@ -39,7 +39,7 @@ def test_the_default_bands_find_pairs_on_the_threshold(spark):
         line = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=5 * fifth + 7))
         rows += [(pair, 0, 0, line), (pair, 0, 1, line[:-fifth])]
     lines = spark.createDataFrame(rows, "doc_key long, text_key long, line_no int, line string")
-    lines = lines.selectExpr("*", "0 AS high", "0 AS low", "1 AS copies")
+    lines = lines.selectExpr("*", "doc_key AS high", "line_no AS low", "1 AS copies")
     buckets = [set(row[-1]) for row in tuples(line_dedup._with_buckets(lines, bands_needed(80, 0.002)))]
     assert sum(bool(a & b) for a, b in zip(buckets[::2], buckets[1::2])) >= 0.99 * 3_000
     assert not any(a & b for a, b in zip(buckets[::2], buckets[2::2]))
