@@ -4,9 +4,9 @@ What is normal differs: German words are long, and a source of manuals is full o
 of `text_ratios` is sketched per language and source, and a document is rejected if it lies far outside
 the quartiles of its own cohort. Unlike a cut at a percentile, this takes nothing from a clean cohort.
 
-How far is far comes from the sketches too. Ratios scatter most in short texts, so a spread is the distance
-between the quartiles, scaled from the cohort's median text to its short ones, plus the step by which one more
-occurrence moves a short text. That step keeps a stray symbol from condemning a text where most have none.
+How far is far comes from the sketches too. A spread is the distance between the quartiles, plus how much the
+ratio varies by chance in the cohort's short texts: the Poisson deviation of one occurrence more than they usually
+have. So a stray symbol doesn't condemn a text where most have none.
 """
 
 from dataclasses import dataclass
@@ -88,14 +88,13 @@ def cohort_thresholds(sketches: DataFrame, settings: QualityRules) -> DataFrame:
             pooled = pooled.unionByName(join_lookup(pooled.select(*keys).distinct(), stage(prior), keys[:-1], keys))
         pooled = quantile_sketches.merge(pooled, keys)
         prior = quantile_sketches.thinned(pooled, keys, settings.prior_texts)
-    shares = {"short": _SHORT_SHARE, "lower": 0.25, "median": 0.5, "upper": 0.75}
+    shares = {"short": _SHORT_SHARE, "lower": 0.25, "upper": 0.75}
     found = quantile_sketches.quantiles(pooled, ["cohort", "measure"], **shares).groupBy("cohort")
     found = found.agg(F.map_from_entries(F.collect_list(F.struct("measure", F.struct(*shares)))).alias("of"))
 
     def limits(rule: Rule) -> Column:
-        ratio, size = F.col("of")[rule.ratio], F.col("of")[RATIOS[rule.ratio][1]]
-        scatter = (ratio["upper"] - ratio["lower"]) * F.sqrt(size["median"] / size["short"])
-        margin = settings.reach * (scatter + rule.occurrence / size["short"])
+        ratio, step = F.col("of")[rule.ratio], rule.occurrence / F.col("of")[RATIOS[rule.ratio][1]]["short"]
+        margin = settings.reach * (ratio["upper"] - ratio["lower"] + step * F.sqrt(ratio["upper"] / step + 1))
         low = ratio["lower"] - margin if rule.two_sided else F.lit(0.0)
         return F.struct(low.alias("low"), (ratio["upper"] + margin).alias("high")).alias(rule.ratio)
 

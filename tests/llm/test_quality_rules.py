@@ -74,8 +74,8 @@ def test_verdicts_equal_those_from_sorting_all_values(spark):
     def is_normal(row: dict, ratio: str) -> bool:
         values, sizes = (pooled(measure, row["lang"], row["source"]) for measure in (ratio, RATIOS[ratio][1]))
         lower, upper = np.quantile(values, [0.25, 0.75], method="inverted_cdf")
-        short, median = np.quantile(sizes, [0.02, 0.5], method="inverted_cdf")
-        margin = 0.5 * ((upper - lower) * math.sqrt(median / short) + (6 if ratio == "repeated_words" else 1) / short)
+        step = (6 if ratio == "repeated_words" else 1) / np.quantile(sizes, 0.02, method="inverted_cdf")
+        margin = 0.5 * (upper - lower + math.sqrt(step * (upper + step)))
         return (lower - margin if ratio == "word_length" else 0) <= measured(row, ratio) <= upper + margin
 
     assert [row["kept"] for row in rows] == [all(is_normal(row, ratio) for ratio in RATIOS) for row in rows]
