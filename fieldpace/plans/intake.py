@@ -61,7 +61,8 @@ class Intake:
                 return
             tree = new.select(*LANDING, F.lit(True).alias("is_new"))
             if not force:
-                known = dataset.read("landed").join(broadcast_if_small(new), FILE, "left_anti")
+                # A file bears only on the archive and the members of its own year.
+                known = _of_same_years(dataset.read("landed"), new).join(broadcast_if_small(new), FILE, "left_anti")
                 tree = tree.unionByName(known.withColumn("is_new", F.lit(False)))
             archives = archives_in_time(tree).withColumn("counts", F.col("counts") | force)
             archives = scratch.stage(archives.where("is_new OR NOT counts"))
@@ -125,13 +126,12 @@ class Intake:
         """What came from archives that were replaced or no longer count, or with `force` everything."""
         opened = self.dataset.read("opened")
         if not force:
-            opened = opened.where(F.col("origin") == ARCHIVE).withColumn("archive", archive_of("path"))
-            outdated = broadcast_if_small(archives.withColumnRenamed("path", "archive"))
-            opened = opened.join(outdated, ["publisher_id", "archive"], "left_semi")
+            opened = _of_same_years(opened.where(F.col("origin") == ARCHIVE), archives)
         return opened.select(*FILE)
 
     def _withdrawal(self, files: DataFrame, scratch: Scratch) -> _Withdrawal:
         """What these files have given so far. Their records are sought only in the months that they are noted for."""
+        files = broadcast_if_small(scratch.stage(files.select(*FILE)))
         known = scratch.stage(self.dataset.read("opened").join(files, FILE, "left_semi").select(*FILE, "months"))
         months = {month for (month,) in known.select(F.explode("months")).distinct().collect()}
         known, records = known.select(*FILE), self.dataset.read("records", months)
@@ -159,6 +159,12 @@ class Intake:
         dataset.change(alongside=reports, opened=opened.join(withdrawn.files, FILE, "full"), **parts)
 
 
+def _of_same_years(files: DataFrame, others: DataFrame) -> DataFrame:
+    """The files in the year folder of, or that are the archive for, one of some staged `others`."""
+    years = broadcast_if_small(others.select("publisher_id", archive_of("path").alias("archive")))
+    return files.withColumn("archive", archive_of("path")).join(years, years.columns, "left_semi").drop("archive")
+
+
 def delivered(files: DataFrame, landings: DataFrame) -> DataFrame:
     """The files of some staged landings. While those are few, no file's bytes are shuffled."""
     return files.join(broadcast_if_small(landings), LANDING, "left_semi")

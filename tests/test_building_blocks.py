@@ -105,7 +105,7 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 def test_task_helpers_load_where_the_package_is_not_installed():
-    helpers = [workbooks._decode, archives._savable, trees._list, trees.save_file, components._contract]
+    helpers = [workbooks._decode, archives._cut, trees._top_level, trees.save_file, components._contract]
     helpers += [curves._fit_logistic, curves._pool_falls, similar_sheets._band_keys, analogs._nearest]
     load = "import pickle, sys; sys.modules['fieldpace'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(helpers), check=True)
