@@ -1,132 +1,70 @@
 """Remove every long passage that occurs more than once in the corpus, wherever it occurs.
 
-The suffix index tells which suffixes agree in their first 32 bytes. Only around those is the text read again.
-These contexts are sorted to the right and to the left of their anchors, and common prefix lengths in the two
-orders tell which windows are equal. Bytes are compared throughout, so the result is exact.
+The suffix index settles which windows are repeated as each batch enters it. Cutting only applies its findings.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fieldpace.llm.arrays import rows_of, true_runs
+from fieldpace.llm.arrays import rows_of
 from fieldpace.llm.suffix_index import SuffixIndex
-from fieldpace.llm.suffix_sampling import PREFIX_BYTES
-from fieldpace.llm.text import DOCUMENT_KEY, document_key, indexes, text_or_empty
-from fieldpace.operators.groups import join_lookup
+from fieldpace.llm.text import DOCUMENT_KEY, document_key, text_or_empty
 from fieldpace.storage import Scratch, stage
 
-# The contexts that a task sorts together. A prefix with more is settled window by window in a shuffle.
-GROUP_CONTEXTS = 20_000
+# The bytes of text whose suffixes one task sorts.
+SHARD_BYTES = 128 << 20
+# Spark allows a table no more buckets.
+_MOST_SHARDS = 100_000
+_FEWEST_BATCHES = 4
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _RESULT = pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64(), "spans": _SPANS, "kept": pa.binary()})
 _RESULT_ROWS = 1_000
 
 
-def remove_repeats(documents: DataFrame, length: int = 200, batches: int = 4) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 200, batches: int | None = None) -> DataFrame:
     """For each row: `doc_id`, `n_bytes`, the removed `spans` (`start`, `end`) of its UTF-8 text, and the `kept` bytes.
 
     A byte goes if it lies in a string of `length` bytes that also starts anywhere else, in any document or the
     same one. No copy stays, and no match crosses documents. A cut can split a character, so `kept` is binary.
-    The documents enter a temporary index in `batches`, which bounds the size of its sorts and changes no result.
+    The documents enter a temporary index in `batches`, by default as `index_shape` says. That changes no result.
 
     Only `doc_id` and `text` are read, and texts of any length are read whole. A null text is empty, and a null id
     is passed on. Repeated rows are copies of each other, and each gets a row. No rows give no rows.
     """
-    with Scratch(documents.sparkSession) as scratch:
-        index = SuffixIndex(documents.sparkSession, scratch.folder("suffixes"), length)
+    spark = documents.sparkSession
+    (text_bytes,) = documents.agg(F.sum(F.octet_length("text"))).first()
+    shards, enough_batches = index_shape(text_bytes or 0, spark.sparkContext.defaultParallelism)
+    batches = batches or enough_batches
+    with Scratch(spark) as scratch:
+        index = SuffixIndex(spark, scratch.folder("suffixes"), length, shards)
         for batch in range(batches):
             index.add(documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
-        matches = _by_document(index)
-    return _cut(documents, matches, length)
+        return cut_indexed(documents, index)
 
 
-def cut_indexed(documents: DataFrame, index: SuffixIndex) -> DataFrame:
-    """The result of `remove_repeats` for a lasting index, given all the documents that were added to it."""
-    return _cut(documents, _by_document(index), index.length)
-
-
-def _by_document(index: SuffixIndex) -> DataFrame:
-    suffixes = F.sort_array(F.collect_set(F.struct("start", "windows", "lead"))).alias("suffixes")
-    return stage(index.matches().groupBy(*DOCUMENT_KEY).agg(suffixes))
-
+def index_shape(text_bytes: int, cores: int) -> tuple[int, int]:
+    """The shards and batches with which a task sorts the suffixes of at most `SHARD_BYTES`.
 
-def _cut(documents: DataFrame, matches: DataFrame, length: int) -> DataFrame:
-    """The repeated windows are those of matched suffixes, less the ones that turn out to be unique.
-
-    Going by the unique ones means that a passage's copies are only ever counted, and never brought together.
+    Every batch scans all levels, so the shards grow with the corpus first, and the batches only when those can't.
     """
-    text = text_or_empty().cast("binary").alias("text")
-    texts = documents.select(F.col("doc_id").cast("long"), *document_key(), text)
-    suffixes = texts.join(matches, DOCUMENT_KEY).select(*DOCUMENT_KEY, "text", F.inline("suffixes"))
-    context = F.substring("text", F.col("start") + 1, F.col("windows") + length - 1).alias("context")
-    # The place is read only where there is a single copy.
-    place = [F.min(name).alias(name) for name in (*DOCUMENT_KEY, "start")]
-    with Scratch(documents.sparkSession) as scratch:
-        contexts = suffixes.where(F.col("lead").isNotNull()).groupBy(context, "lead")
-        contexts = scratch.stage(contexts.agg(F.count("*").alias("copies"), *place))
-        groups = math.ceil(contexts.count() / GROUP_CONTEXTS) + 1
-        contexts = contexts.withColumn("anchor", F.xxhash64(F.substring("context", F.col("lead") + 1, PREFIX_BYTES)))
-        crowds = scratch.stage(contexts.groupBy("anchor").count().where(F.col("count") > GROUP_CONTEXTS))
-        contexts = join_lookup(contexts, crowds, ["anchor"], ["context"], "left")
-
-        few = contexts.where(F.col("count").isNull()).withColumn("group", F.pmod("anchor", F.lit(groups)))
-        schema = "doc_key long, text_key long, start int, windows int"
-        unique = few.groupBy("group").applyInArrow(lambda group: _unique_windows(group, length), schema)
-
-        many = contexts.where(F.col("count").isNotNull())
-        many = many.withColumn("shift", F.explode(indexes(F.length("context") - length + 1)))
-        many = many.withColumn("start", F.col("start") + F.col("shift"))
-        window = F.substring("context", F.col("shift") + 1, length)
-        counted = many.groupBy(window).agg(F.sum("copies").alias("n"), *place)
-        unique = unique.union(counted.where(F.col("n") == 1).select(*DOCUMENT_KEY, "start", F.lit(1)))
-
-        stretch = F.struct("start", "windows")
-        unique = stage(unique.groupBy(*DOCUMENT_KEY).agg(F.collect_list(stretch).alias("unique")))
-    marked = texts.join(matches.join(unique, DOCUMENT_KEY, "left"), DOCUMENT_KEY, "left")
-    fields = ["suffixes.start", "suffixes.windows", "unique.start", "unique.windows"]
-    stretches = [F.col(field).alias(field.replace(".", "_")) for field in fields]
-    marked = marked.select("doc_id", "text", *stretches)
-    return marked.mapInArrow(lambda batches: _cut_texts(batches, length), from_arrow_schema(_RESULT))
+    shards = min(max(math.ceil(text_bytes / SHARD_BYTES), cores), _MOST_SHARDS)
+    return shards, max(math.ceil(text_bytes / (shards * SHARD_BYTES)), _FEWEST_BATCHES)
 
 
-def _unique_windows(group: pa.Table, length: int) -> pa.Table:
-    """The runs of windows that occur once among these contexts, which include all others with the same anchors."""
-    contexts, leads = group["context"].to_pylist(), group["lead"].to_numpy()
-    counts = np.array([len(context) - length + 1 for context in contexts])
-    right = _prefix_classes([context[lead:] for context, lead in zip(contexts, leads)], length)
-    left = _prefix_classes([context[:lead][::-1] for context, lead in zip(contexts, leads)], length)
-    # The last column stays false, so that no run goes on into the next row.
-    unique = np.zeros((len(contexts), counts.max() + 1), bool)
-    for before in range(leads.max() + 1):
-        rows = np.flatnonzero((before <= leads) & (leads - before < counts))
-        windows = left(before)[rows] * len(contexts) + right(length - before)[rows]
-        _, first, copies = np.unique(windows, return_index=True, return_counts=True)
-        alone = rows[first[copies == 1]]
-        unique[alone, leads[alone] - before] = True
-    unique[group["copies"].to_numpy() > 1] = False
-
-    firsts, afters = true_runs(unique.ravel())
-    rows, shifts = np.divmod(firsts, unique.shape[1])
-    runs = {"start": group["start"].to_numpy()[rows] + shifts, "windows": afters - firsts}
-    keys = {name: group[name].take(rows) for name in DOCUMENT_KEY}
-    return pa.table(keys | {name: values.astype(np.int32) for name, values in runs.items()})
-
-
-def _prefix_classes(strings: list[bytes], width: int) -> Callable[[int], np.ndarray]:
-    """A function from a depth to a number for each string, equal for strings that agree up to that depth."""
-    padded = np.array(strings, f"S{width}")
-    order = np.argsort(padded)
-    ordered = padded[order].view(np.uint8).reshape(-1, width)
-    differs = ordered[1:] != ordered[:-1]
-    common = np.append(width, np.where(differs.any(axis=1), differs.argmax(axis=1), width))
-    ranks = np.argsort(order)
-    return lambda depth: np.cumsum(common < depth)[ranks]
+def cut_indexed(documents: DataFrame, index: SuffixIndex) -> DataFrame:
+    """The result of `remove_repeats` for any of the documents in a lasting index, judged against all of them."""
+    stretches = F.collect_list(F.struct("start", "windows", "weight")).alias("stretches")
+    findings = stage(index.findings().groupBy(*DOCUMENT_KEY).agg(stretches))
+    texts = documents.select(F.col("doc_id").cast("long"), *document_key(), text_or_empty().cast("binary").alias("text"))
+    marked = texts.join(findings, DOCUMENT_KEY, "left")
+    marked = marked.select("doc_id", "text", "stretches.start", "stretches.windows", "stretches.weight")
+    length = index.length
+    return marked.mapInArrow(lambda batches: _cut_texts(batches, length), from_arrow_schema(_RESULT))
 
 
 def _cut_texts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -141,14 +79,11 @@ def _cut_texts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
             yield pa.RecordBatch.from_struct_array(pa.array(results, pa.struct(_RESULT)))
 
 
-def _covered_spans(
-    starts: list[int], windows: list[int], unique_starts: list[int], unique_windows: list[int], length: int
-) -> list[tuple[int, int]]:
-    """The maximal runs of bytes under windows that lie in more matched stretches than unique ones."""
+def _covered_spans(starts: list[int], windows: list[int], weights: list[int], length: int) -> list[tuple[int, int]]:
+    """The maximal runs of bytes under windows whose weights have a positive sum."""
     steps = []
-    for sign, stretches in ((1, zip(starts, windows)), (-1, zip(unique_starts, unique_windows))):
-        for start, count in stretches:
-            steps += (start, sign), (start + count, -sign)
+    for start, count, weight in zip(starts, windows, weights):
+        steps += (start, weight), (start + count, -weight)
     spans, depth, previous = [], 0, 0
     for position, step in sorted(steps):
         if depth > 0 and position > previous:

@@ -3,23 +3,28 @@
 A level is a sparse suffix array, sorted by the first 32 bytes of each suffix and stored as a bucketed table. All
 levels are sharded alike, so scanning a batch against a level is a merge join without a shuffle. Levels of equal
 size merge, so there are logarithmically many, and a suffix is rewritten logarithmically often.
+
+A batch's long matches are settled as it is added. The scan reports each suffix once, when it first meets an equal
+prefix; only then is its context read from the stored texts, and it is kept for later batches to be compared with.
 """
 
 import re
 import uuid
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldpace.llm.suffix_extension import CONTEXT, STRETCH, contexts_of, settle
 from fieldpace.llm.suffix_sampling import PREFIX_BYTES, SUFFIX, sample_suffixes
+from fieldpace.llm.text import DOCUMENT_KEY, document_key, text_or_empty
 from fieldpace.storage import Scratch, freeing_shuffles, list_names, qualified, touch
 
 # Each level that stays is over this many times the size of the next.
 _GROWTH = 1.5
-_MATCH_SCHEMA = "doc_key long, text_key long, start int, windows int, lead int"
-_LEVEL_SCHEMA = f"prefix binary, {_MATCH_SCHEMA}, matched boolean, leading boolean"
+_TEXT_SCHEMA = "doc_key long, text_key long, text binary"
+_SUFFIX_SCHEMA = "doc_key long, text_key long, start int, windows int, lead int"
+_LEVEL_SCHEMA = f"prefix binary, {_SUFFIX_SCHEMA}, matched boolean, leading boolean"
 _SETTINGS_MARKER = re.compile(r"length-(\d+)-shards-(\d+)")
 _LEVEL_MARKER = re.compile(r"(level-(\d+)-(\d+)-[0-9a-f]+)-holds-(\d+)")
 
@@ -39,7 +44,8 @@ class SuffixIndex:
 
     `shards` is fixed when the index is made, by default at the session's number of shuffle partitions. A level
     counts once its marker file is there, so an interrupted `add` can simply be repeated. Levels that were
-    merged into a larger one stay in the folder, unused, and can be deleted.
+    merged into a larger one stay in the folder, unused, and can be deleted. Their markers, and each batch's texts,
+    contexts and findings, stay in use.
     """
 
     def __init__(self, spark: SparkSession, folder: str, length: int = 200, shards: int | None = None):
@@ -63,40 +69,53 @@ class SuffixIndex:
         return live
 
     def add(self, documents: DataFrame) -> None:
-        """Index a batch of `doc_id` and `text`, and record its matches with itself and with all earlier batches."""
-        self._merge_equal_levels()
+        """Index a batch of `doc_id` and `text`, and settle its long matches with itself and all earlier batches.
+
+        Levels then carry as in a binary counter. Batches vary, so sizes within `_GROWTH` count as equal.
+        """
         earlier = self.levels
-        batch = earlier[-1].last + 1 if earlier else 0
-        name = _new_name(batch, batch)
+        batch = top = self._index_batch(documents, earlier)
+        while earlier and _GROWTH * top.size >= earlier[-1].size:
+            top = self._merge(earlier.pop(), top)
+        for level in (batch, top):
+            touch(self.spark, f"{self.folder}/{level.name}-holds-{level.size}")
+
+    def findings(self) -> DataFrame:
+        """The `STRETCH` rows of all batches. A window is repeated if their weights add up to more than 0 for it."""
+        return self._load("findings", STRETCH, self._batch_names())
+
+    def _index_batch(self, documents: DataFrame, earlier: list[Level]) -> Level:
+        number = earlier[-1].last + 1 if earlier else 0
+        name, before = _new_name(number, number), self._batch_names()
+        texts = documents.select(*document_key(), text_or_empty().cast("binary").alias("text"))
+        texts = self._store(texts.where(F.length("text") >= self.length), "texts", name)
         with Scratch(self.spark) as scratch:
-            suffixes = scratch.stage(sample_suffixes(documents, self.length))
+            suffixes = scratch.stage(sample_suffixes(texts, self.length))
             listed = suffixes.where(F.col("prefix").isNotNull()).repartition(self.shards, "prefix")
             equals = Window.partitionBy("prefix").orderBy("doc_key")
             leading = F.lag("start").over(equals).isNull()
             matched = F.col("matched") | ~leading | F.lead("start").over(equals).isNotNull()
             array = self._write(listed.withColumns({"matched": matched, "leading": leading}), name)
 
-            found = [suffixes.where(F.col("prefix").isNull()), array.where("matched")]
-            found += [_merge_scan(array, self._read(level.name)) for level in earlier]
-            matches = reduce(DataFrame.union, (rows.select(*SUFFIX) for rows in found))
-            matches.write.parquet(f"{self.folder}/{name}-matches", compression="zstd")
-        self._commit(array, name)
-
-    def matches(self) -> DataFrame:
-        """Every `SUFFIX` that shares its first 32 bytes with another. A row can occur more than once."""
-        folders = [f"{self.folder}/{level.name}-matches" for level in self._all_levels() if level.first == level.last]
-        return self.spark.read.schema(_MATCH_SCHEMA).parquet(*folders)
-
-    def _merge_equal_levels(self) -> None:
-        """Carry as a binary counter does. Batches vary, so sizes within `_GROWTH` count as equal."""
-        while len(levels := self.levels) > 1 and _GROWTH * levels[-1].size >= levels[-2].size:
-            older, newer = (self._read(level.name).where("leading") for level in levels[-2:])
-            either = [F.coalesce(f"a.{name}", f"b.{name}").alias(name) for name in (*SUFFIX, "leading")]
-            # A prefix in both levels was recorded as a match when the newer one was scanned.
-            matched = F.coalesce(F.col("a.leading") & F.col("b.leading"), "a.matched", "b.matched").alias("matched")
-            both = older.alias("a").join(newer.alias("b").hint("merge"), "prefix", "full")
-            merged = _new_name(levels[-2].first, levels[-1].last)
-            self._commit(self._write(both.select("prefix", *either, matched), merged), merged)
+            found = suffixes.where(F.col("prefix").isNull()).select(*SUFFIX)
+            found = found.union(_merge_scan(array, *(self._read(level.name) for level in earlier)))
+            by_document = F.sort_array(F.collect_set(F.struct("start", "windows", "lead"))).alias("suffixes")
+            matches = scratch.stage(found.groupBy(*DOCUMENT_KEY).agg(by_document))
+
+            all_texts = self._load("texts", _TEXT_SCHEMA, [*before, name])
+            fresh = self._store(contexts_of(matches, all_texts, self.length), "contexts", name)
+            settled = self._load("contexts", CONTEXT, before)
+            self._store(settle(matches, fresh, settled, self.length, scratch), "findings", name)
+        return Level(name, number, number, array.count())
+
+    def _merge(self, older: Level, newer: Level) -> Level:
+        a, b = (self._read(level.name).where("leading") for level in (older, newer))
+        either = [F.coalesce(f"a.{name}", f"b.{name}").alias(name) for name in (*SUFFIX, "leading")]
+        # A prefix in both levels was recorded as a match when the newer one was scanned.
+        matched = F.coalesce(F.col("a.leading") & F.col("b.leading"), "a.matched", "b.matched").alias("matched")
+        both = a.alias("a").join(b.alias("b").hint("merge"), "prefix", "full")
+        name = _new_name(older.first, newer.last)
+        return Level(name, older.first, newer.last, self._write(both.select("prefix", *either, matched), name).count())
 
     def _markers(self, pattern: re.Pattern) -> list[tuple[str, ...]]:
         return [match.groups() for match in map(pattern.fullmatch, list_names(self.spark, self.folder)) if match]
@@ -104,8 +123,16 @@ class SuffixIndex:
     def _all_levels(self) -> list[Level]:
         return [Level(name, *map(int, numbers)) for name, *numbers in self._markers(_LEVEL_MARKER)]
 
-    def _commit(self, array: DataFrame, name: str) -> None:
-        touch(self.spark, f"{self.folder}/{name}-holds-{array.count()}")
+    def _batch_names(self) -> list[str]:
+        return [level.name for level in self._all_levels() if level.first == level.last]
+
+    def _store(self, rows: DataFrame, part: str, name: str) -> DataFrame:
+        with freeing_shuffles(self.spark):
+            rows.write.parquet(f"{self.folder}/{name}-{part}", compression="zstd")
+        return self._load(part, rows.schema.toDDL(), [name])
+
+    def _load(self, part: str, schema: str, names: list[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{name}-{part}" for name in names))
 
     def _write(self, suffixes: DataFrame, name: str) -> DataFrame:
         """Spark buckets only tables that its catalog knows. They are external, so dropping one keeps its files."""
@@ -133,14 +160,20 @@ def _new_name(first: int, last: int) -> str:
     return f"level-{first}-{last}-{uuid.uuid4().hex[:12]}"
 
 
-def _merge_scan(new: DataFrame, old: DataFrame) -> DataFrame:
-    """The suffixes of both arrays that meet an equal prefix in the other, unless they were matched before.
+def _merge_scan(new: DataFrame, *levels: DataFrame) -> DataFrame:
+    """Every `SUFFIX`, of the new array or of a level, that now has an equal prefix for the first time.
 
-    Only the `leading` suffix of each prefix takes part, as any others are matched within their own array.
+    A level takes part with the `leading` suffix of each prefix, as any others are matched within it. That suffix
+    was matched before if it says so, or if another level has its prefix too.
     """
-
-    def side(array: DataFrame, name: str) -> DataFrame:
-        return array.where("leading").select("prefix", F.struct(*SUFFIX, "matched").alias(name))
-
-    met = side(new, "new").join(side(old, "old").hint("merge"), "prefix")
-    return met.select(F.inline(F.array("new", "old"))).where(~F.col("matched"))
+    none = F.slice(F.array(F.struct(*SUFFIX, "matched")), 1, 0)
+    met = new.select("prefix", "leading", F.struct(*SUFFIX, "matched").alias("new"), none.alias("old"))
+    for level in levels:
+        side = level.where("leading").select("prefix", F.struct(*SUFFIX, "matched").alias("other"))
+        met = met.join(side.hint("merge"), "prefix", "left")
+        with_other = F.when(F.col("other").isNull(), F.col("old")).otherwise(F.concat("old", F.array("other")))
+        met = met.withColumn("old", with_other).drop("other")
+    old = F.get("old", 0)
+    new_match = F.when(F.col("new.matched") | old.isNotNull(), F.col("new"))
+    old_match = F.when(F.col("leading") & (F.size("old") == 1) & ~old["matched"], old)
+    return met.select(F.inline(F.array(new_match, old_match))).where(F.col("doc_key").isNotNull()).select(*SUFFIX)

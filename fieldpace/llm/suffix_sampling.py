@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fieldpace.llm.arrays import rows_of, true_runs
-from fieldpace.llm.text import document_key, text_or_empty
+from fieldpace.llm.text import DOCUMENT_KEY
 
 PREFIX_BYTES = 32
 # A suffix stands for the `windows` that start at `start` and after, and itself starts `lead` bytes further on.
@@ -26,15 +26,14 @@ _BLOCK_SUFFIXES = 200_000
 _PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
 
-def sample_suffixes(documents: DataFrame, length: int) -> DataFrame:
-    """Rows of `SUFFIX` that together stand for all windows of `length` bytes, with their suffix's `prefix`.
+def sample_suffixes(texts: DataFrame, length: int) -> DataFrame:
+    """Rows of `SUFFIX` that stand for all windows of `length` bytes in each binary `text`, with their `prefix`.
 
     Each task sorts its suffixes in blocks. Those whose prefix occurs twice in a block are `matched` already, and
     only one of them keeps the prefix, so that a common passage makes no hot key. Where a text repeats itself
     outright, as "ha ha ha" does, one row without a `lead` stands for the whole stretch.
     """
-    texts = documents.select(*document_key(), text_or_empty().cast("binary"))
-    return texts.mapInArrow(lambda batches: _sorted_blocks(batches, length), _SCHEMA)
+    return texts.select(*DOCUMENT_KEY, "text").mapInArrow(lambda batches: _sorted_blocks(batches, length), _SCHEMA)
 
 
 def anchors(text: bytes, length: int) -> np.ndarray:

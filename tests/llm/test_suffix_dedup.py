@@ -1,19 +1,20 @@
 """Removing repeated passages, against counting every window."""
 
 import contextlib
+import hashlib
 import io
 import random
 from collections import Counter
 
 import pytest
 
-from fieldpace.llm import suffix_dedup, suffix_index
-from fieldpace.llm.suffix_dedup import cut_indexed, remove_repeats
+from fieldpace.llm import queries, suffix_extension, suffix_index
+from fieldpace.llm.suffix_dedup import SHARD_BYTES, cut_indexed, index_shape, remove_repeats
 from fieldpace.llm.suffix_index import SuffixIndex
 from fieldpace.llm.suffix_sampling import anchors
 from tests.llm.brute_force import without_repeats
-from tests.llm.corpus import document, odd_documents, prose, table
-from tests.support.tables import dicts
+from tests.llm.corpus import document, odd_documents, prose, sample_dir, table
+from tests.support.tables import dicts, tuples
 
 
 def assert_exact(cut, rows: list[dict], length: int) -> None:
@@ -42,7 +43,7 @@ def test_repeats_of_exactly_the_length_go_and_odd_rows_are_handled(spark):
 
 
 def test_a_lasting_index_merges_levels_and_splits_crowded_prefixes(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(suffix_dedup, "GROUP_CONTEXTS", 6)
+    monkeypatch.setattr(suffix_extension, "GROUP_CONTEXTS", 6)
     draw = random.Random(2)
     phrases = [prose(seed, 6) for seed in range(12)]
     rows = [document(i, " ".join([*draw.choices(phrases, k=5), prose(100 + i, 40)])) for i in range(60)]
@@ -59,5 +60,40 @@ def test_a_lasting_index_merges_levels_and_splits_crowded_prefixes(spark, tmp_pa
         SuffixIndex(spark, str(tmp_path), length=200)
 
 
+@pytest.mark.parametrize("group_contexts", [2, 20_000])
+def test_each_batch_is_settled_as_it_enters_and_no_suffix_is_extended_twice(
+    spark, tmp_path, monkeypatch, group_contexts
+):
+    monkeypatch.setattr(suffix_extension, "GROUP_CONTEXTS", group_contexts)
+    draw = random.Random(3)
+    phrases = [prose(seed, 7) for seed in range(15)]
+    rows = [document(i, " ".join([*draw.sample(phrases, 4), prose(100 + i, 60)])) for i in range(48)]
+    index = SuffixIndex(spark, str(tmp_path), length=64, shards=2)
+    for end, levels in ((12, [(0, 0)]), (24, [(0, 1)]), (36, [(0, 1), (2, 2)]), (48, [(0, 3)])):
+        index.add(table(spark, rows[end - 12 : end]))
+        assert [(level.first, level.last) for level in index.levels] == levels
+        assert_exact(cut_indexed(table(spark, rows[:end]), index), rows[:end], 64)
+    places = tuples(spark.read.parquet(*map(str, tmp_path.glob("*-contexts"))), "doc_key", "start")
+    assert len(places) == len(set(places)) > 0
+
+    index.add(table(spark, rows[:1]))
+    assert_exact(cut_indexed(table(spark, [*rows, rows[0]]), index), [*rows, rows[0]], 64)
+
+
+@pytest.mark.parametrize("text_bytes", [0, 10**9, 10**12, 10**14])
+def test_no_sort_grows_with_the_corpus(text_bytes):
+    shards, batches = index_shape(text_bytes, cores=8)
+    assert text_bytes / (shards * batches) <= SHARD_BYTES and 8 <= shards <= 100_000 and batches <= 8
+
+
+def test_the_digests_of_a_whole_table(spark):
+    documents = dicts(spark.read.parquet(f"{sample_dir()}/documents.parquet"))
+    expected = [
+        (row["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for row, (size, spans, kept) in zip(documents, without_repeats([row["text"] for row in documents], 200))
+    ]
+    assert sorted(tuples(queries.remove_repeated_passages(spark, sample_dir()))) == sorted(expected)
+
+
 def test_no_documents(spark):
     assert dicts(remove_repeats(table(spark, []), batches=1)) == []
