@@ -1,9 +1,9 @@
 """Judge a document by its own text and by the company it keeps: hierarchical empirical Bayes.
 
-A logistic regression gives each text a likelihood ratio of being good. Its prior comes from the other
-documents under the same path, shrunk toward the rest of its host, which is shrunk toward the corpus. How hard
-each level is shrunk is estimated from how much its groups really differ, so a host with three pages says
-little unless hosts are very unlike.
+A logistic regression on each text's statistics and choice of words gives it a likelihood ratio of being good. Its
+prior comes from the other documents under the same path, shrunk toward the rest of its host, which is shrunk toward
+the corpus. How hard each level is shrunk is estimated from how much its groups really differ, so a host with three
+pages says little unless hosts are very unlike.
 """
 
 import math
@@ -12,9 +12,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldpace.llm import lexicon
 from fieldpace.llm.text import text_or_empty
 from fieldpace.llm.text_statistics import text_ratios, text_statistics
-from fieldpace.operators.groups import join_lookup
+from fieldpace.operators.groups import broadcast_if_small, join_lookup
 from fieldpace.storage import Scratch, stage
 
 MAX_TRAINING_ROWS = 50_000
@@ -31,23 +32,23 @@ def classify_quality(
     """For each row of `documents` (`doc_id`, `text`), the columns of `with_site_posteriors` and `kept`.
 
     `labels` has `doc_id` and `quality`, 1 for good and 0 for bad; `addresses` has `doc_id` and `url`. Other columns
-    are ignored. The regression is fitted on at most `max_training_rows` labelled rows, chosen by hash. All other
-    statistics cover every document. A document is kept if its `quality` is at least one half.
+    are ignored. The classifier, with its word counts, is fitted on at most `max_training_rows` labelled ids, chosen
+    by hash. All other statistics cover every document. A document is kept if its `quality` is at least one half.
 
     A null text is empty, and long texts are measured whole. Null labels are ignored, several labels of one id
     are averaged, and of several URLs the least counts. A null id has neither. Repeated rows all count and get the
     same result. Without any label every document scores one half. No rows give no rows.
     """
     with Scratch(documents.sparkSession) as scratch:
-        measured = scratch.stage(documents.select("doc_id", text_statistics(text_or_empty()).alias("n")))
-        measured = measured.select("doc_id", "n.*")
         known = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("label")).dropna()
+        measured = scratch.stage(_measure(documents, known, max_training_rows, scratch))
+        measured = measured.select("doc_id", "trained", "lexical", "n.*")
         urls = addresses.groupBy("doc_id").agg(F.min("url").alias("url"))
         # Rows without an id can match nothing, and would all meet in one task of the joins.
         named = measured.where(F.col("doc_id").isNotNull()).join(known, "doc_id", "left").join(urls, "doc_id", "left")
         rows = scratch.stage(named.unionByName(measured.where(F.col("doc_id").isNull()), allowMissingColumns=True))
 
-        log_odds, base_log_odds = _fit(rows.where(F.col("label").isNotNull()), max_training_rows)
+        log_odds, base_log_odds = _fit(rows.where("trained"), max_training_rows)
         url = text_or_empty("url")
         scored = rows.select(
             "doc_id",
@@ -108,11 +109,26 @@ def _prior_strength(groups: DataFrame, prior: Column) -> float:
     return min(max(1 / correlation - 1, _LEAST_STRENGTH), _MOST_STRENGTH)
 
 
+def _measure(documents: DataFrame, known: DataFrame, max_ids: int, scratch: Scratch) -> DataFrame:
+    """Each row's `doc_id`, statistics `n` and `lexical` features, and whether the classifier is `trained` on it."""
+    texts = documents.select("doc_id", text_or_empty().alias("text"))
+    chosen = known.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_ids)
+    chosen = broadcast_if_small(scratch.stage(chosen))
+    counts = lexicon.count_entries(texts.join(chosen, "doc_id"))
+    return texts.join(chosen, "doc_id", "left").select(
+        "doc_id",
+        text_statistics(F.col("text")).alias("n"),
+        lexicon.lexical_features(documents.sparkSession, counts, F.col("text"), F.col("label")).alias("lexical"),
+        F.col("label").isNotNull().alias("trained"),
+    )
+
+
 def _features() -> list[Column]:
     """Each ratio also enters by its root, which lets the model tell a trace from none."""
     ratios = list(text_ratios().values())
     words = F.col("n_words")
-    return [*ratios, *map(F.sqrt, ratios), F.log1p(words), 1 / F.sqrt(words + 1), F.log1p("n_lines")]
+    lexical = [F.col("lexical")[i] for i in range(lexicon.N_FEATURES)]
+    return [*ratios, *map(F.sqrt, ratios), F.log1p(words), 1 / F.sqrt(words + 1), F.log1p("n_lines"), *lexical]
 
 
 def _fit(labelled: DataFrame, max_rows: int) -> tuple[Column, float]:

@@ -1,12 +1,16 @@
 """Held-out accuracy of the classifier, and how sites move its verdicts."""
 
+import random
+import string
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fieldpace.llm import queries
+from fieldpace.llm import lexicon, queries
 from fieldpace.llm.quality_classifier import _prior_strength, classify_quality, with_site_posteriors
-from tests.llm.corpus import odd_documents, sample_dir, table
+from fieldpace.llm.text_statistics import text_statistics
+from tests.llm.corpus import document, odd_documents, prose, sample_dir, table
 from tests.support.tables import dicts, tuples
 
 
@@ -21,6 +25,66 @@ def test_held_out_labels_are_predicted(spark, tmp_path):
         assert np.mean([kept[doc_id] == label for doc_id, label in held_out if label == quality]) >= least_accuracy
 
 
+def test_prose_is_told_from_gibberish_with_the_same_statistics(spark):
+    draw, vocabulary, rows = random.Random(0), prose(0, 400).split(), []
+    for i in range(120):
+        text = " ".join(draw.choices(vocabulary, k=draw.randint(60, 200)))
+        # The gibberish is made up for the test: each text in a cipher of its own.
+        cipher = str.maketrans(string.ascii_lowercase, "".join(draw.sample(string.ascii_lowercase, 26)))
+        rows += [document(2 * i, text.translate(cipher)), document(2 * i + 1, text)]
+    documents = table(spark, rows)
+    assert documents.select(F.floor(F.col("doc_id") / 2), text_statistics(F.col("text"))).distinct().count() == 120
+
+    labels = spark.range(160).selectExpr("id AS doc_id", "id % 2 AS quality")
+    no_urls = spark.createDataFrame([], "doc_id long, url string")
+    found = classify_quality(documents, labels, no_urls, max_training_rows=100)
+    assert sorted(tuples(found, "doc_id", "kept")) == [(i, i % 2 == 1) for i in range(240)]
+
+
+def test_a_training_text_is_described_as_if_it_had_not_been_counted(spark):
+    rows = [("the wheat is ripe", 1.0), ("buy the wheat now", 0.0), ("The wheat is sown, the wheat is.", 0.75)]
+    with_it, without = (
+        lexicon.count_entries(spark.createDataFrame(some, "text string, label double")) for some in (rows, rows[:2])
+    )
+    assert lexicon.describe(rows[2][0], with_it, 0.75) == pytest.approx(lexicon.describe(rows[2][0], without))
+    assert lexicon.describe("ripe wheat", without) == pytest.approx([np.log(2), np.log(2) / 2, 0, 0])
+
+
+def _strength_from_all_pairs(groups: list[tuple[np.ndarray, float]]) -> float:
+    together = apart = 0.0
+    for values, prior in groups:
+        if len(values) > 1:
+            products = np.outer(values - prior, values - prior)[~np.eye(len(values), dtype=bool)]
+            together += np.sqrt(len(values)) * products.mean()
+            apart += np.sqrt(len(values)) * prior * (1 - prior)
+    return apart / together - 1
+
+
+def test_the_posteriors_equal_those_worked_out_document_by_document(spark):
+    draw = np.random.default_rng(1)
+    hosts, paths, evidence = draw.geometric(0.12, 600) % 25, draw.integers(0, 4, 600), draw.normal(size=600)
+    shares = 0.6 * draw.random(25)[hosts] + 0.4 * draw.integers(0, 2, (25, 4))[hosts, paths]
+    goodness = np.where(draw.random(600) < 0.5, draw.random(600) < shares, shares)
+
+    corpus = (goodness.sum() + 1) / 602
+    host_strength = _strength_from_all_pairs([(goodness[hosts == host], corpus) for host in set(hosts)])
+    sites = {}
+    for host, path in set(zip(hosts, paths)):
+        rest = goodness[(hosts == host) & (paths != path)]
+        prior = (host_strength * corpus + rest.sum()) / (host_strength + len(rest))
+        sites[host, path] = goodness[(hosts == host) & (paths == path)], prior
+    path_strength = _strength_from_all_pairs(list(sites.values()))
+    expected = []
+    for site, own, ratio in zip(zip(hosts, paths), goodness, np.exp(evidence)):
+        record, prior = sites[site]
+        chance = (path_strength * prior + record.sum() - own) / (path_strength + len(record) - 1)
+        expected.append(chance * ratio / (chance * ratio + 1 - chance))
+
+    rows = list(zip(range(600), map(str, hosts), map(str, paths), evidence.tolist(), goodness.tolist()))
+    scored = spark.createDataFrame(rows, "doc_id long, host string, path string, evidence double, goodness double")
+    assert dict(tuples(with_site_posteriors(scored), "doc_id", "quality")) == pytest.approx(dict(enumerate(expected)))
+
+
 def test_sparse_sites_are_shrunk_and_paths_lean_on_their_host(spark, nothing_is_small):
     sites = {("spam", ""): [0.0] * 60, ("tiny", ""): [0.0], ("news", "world"): [1.0] * 60, ("news", "ads"): [0.0] * 10}
     sites |= {("news", "new"): [], ("unseen", ""): [], ("", ""): [], ("wiki", ""): [1.0] * 60}
