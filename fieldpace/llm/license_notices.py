@@ -1,4 +1,6 @@
-"""The wording by which common licenses announce themselves: their public standard notices and short forms."""
+"""The wording by which common licenses announce themselves: their public headers, titles, short forms and tags."""
+
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ _NOTICES = [
     ),
     ("Apache", "Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache", "Apache-2.0", "Licensed under the Apache License 2.0"),
+    ("Apache", "Apache-2.0", "licenses this file to You under the Apache License, Version 2.0"),
+    ("Apache", "Apache-2.0", "Apache License Version 2.0, January 2004"),
     (
         "BSD",
         "BSD",
@@ -30,19 +34,62 @@ _NOTICES = [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
     ),
+    (
+        "Zlib",
+        "Zlib",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+        "and to alter it and redistribute it freely, subject to the following restrictions",
+    ),
+    (
+        "Artistic",
+        "Artistic-1.0",
+        "The intent of this document is to state the conditions under which a Package may be copied, such that the "
+        "Copyright Holder maintains some semblance of artistic control over the development of the package",
+    ),
+    (
+        "Artistic",
+        "Artistic-2.0",
+        "This license establishes the terms under which a given free software Package may be copied, modified, "
+        "distributed, and/or redistributed",
+    ),
+    ("BSL", "BSL-1.0", "Boost Software License, Version 1.0"),
+    ("PSF", "PSF-2.0", "Python Software Foundation License Version 2"),
+    ("EPL", "EPL-1.0", "Eclipse Public License v1.0"),
+    ("EPL", "EPL-1.0", "Eclipse Public License - v 1.0"),
+    ("EPL", "EPL-2.0", "Eclipse Public License 2.0"),
+    ("EPL", "EPL-2.0", "Eclipse Public License - v 2.0"),
+    ("MPL", "MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+    ("MPL", "MPL-2.0", "Mozilla Public License Version 2.0"),
     ("MPL", "MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("Unlicense", "Unlicense", "This is free and unencumbered software released into the public domain"),
     ("CC", "CC0-1.0", "CC0 1.0 Universal"),
     ("Proprietary", "All-Rights-Reserved", "All rights reserved"),
 ]
-# The GNU licenses by identifier: name and version as their notices print them.
+# The GNU licenses by identifier: name, version and date as their texts print them.
 _GNU = {
-    "GPL-2.0": ("General Public License", "2"),
-    "GPL-3.0": ("General Public License", "3"),
-    "LGPL-2.1": ("Lesser General Public License", "2.1"),
-    "LGPL-3.0": ("Lesser General Public License", "3"),
-    "AGPL-3.0": ("Affero General Public License", "3"),
+    "GPL-1.0": ("General Public License", "1", "February 1989"),
+    "GPL-2.0": ("General Public License", "2", "June 1991"),
+    "GPL-3.0": ("General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General Public License", "2", "June 1991"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General Public License", "3", "29 June 2007"),
+    "AGPL-3.0": ("Affero General Public License", "3", "19 November 2007"),
+    "GFDL-1.2": ("Free Documentation License", "1.2", "November 2002"),
+    "GFDL-1.3": ("Free Documentation License", "1.3", "3 November 2008"),
 }
+# How any of them is named, and the headers for software and for documents.
+_GNU_NAMES = ("licensed under the GNU {name}, version {version}", "GNU {name} Version {version}, {date}")
+_GNU_GRANT = "you can redistribute it and/or modify it under the terms of the GNU {name} "
+_GNU_SOFTWARE_HEADERS = (
+    _GNU_GRANT + "as published by the Free Software Foundation, either version {version} of the License, or "
+    "(at your option) any later version",
+    _GNU_GRANT + "as published by the Free Software Foundation, version {version} of the License",
+    _GNU_GRANT + "version {version} as published by the Free Software Foundation",
+)
+_GNU_DOCUMENT_HEADERS = (
+    "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU {name}, "
+    "Version {version} or any later version published by the Free Software Foundation",
+)
 # The Creative Commons licenses: abbreviation and name.
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
@@ -52,20 +99,38 @@ _CREATIVE_COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+# Their versions, and what each is called where it isn't adapted to one country.
+_CREATIVE_COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+# Names above that aren't SPDX identifiers, with the identifiers that they cover.
+_IDENTIFIERS = {"BSD": ("BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause"), "All-Rights-Reserved": ()}
 
 
 def common_notices(spark: SparkSession) -> DataFrame:
     """`family`, `license` and `notice`. A license can have several notices."""
     rows = list(_NOTICES)
-    for identifier, (name, version) in _GNU.items():
-        standard = (
-            f"you can redistribute it and/or modify it under the terms of the GNU {name} as published by the "
-            f"Free Software Foundation, either version {version} of the License, or (at your option) any later version"
-        )
-        short = f"licensed under the GNU {name}, version {version}"
-        rows += [("GNU", identifier, standard), ("GNU", identifier, short)]
-    for terms, name in _CREATIVE_COMMONS.items():
-        for notice in (f"CC {terms} 4.0", f"Creative Commons {name} 4.0 International"):
-            rows.append(("CC", f"CC-{terms}-4.0", notice))
-    literal = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
-    return spark.tvf.inline(literal).toDF("family", "license", "notice")
+    for identifier, (name, version, date) in _GNU.items():
+        forms = _GNU_NAMES + (_GNU_DOCUMENT_HEADERS if identifier.startswith("GFDL") else _GNU_SOFTWARE_HEADERS)
+        rows += [("GNU", identifier, form.format(name=name, version=version, date=date)) for form in forms]
+    for version, scope in _CREATIVE_COMMONS_VERSIONS.items():
+        for terms, name in _CREATIVE_COMMONS.items():
+            title = name if version == "4.0" else name.replace("NoDerivatives", "NoDerivs")
+            forms = f"CC {terms} {version}", f"Creative Commons {title} {version} {scope}"
+            for notice in (*forms, f"creativecommons.org/licenses/{terms.lower()}/{version}"):
+                rows.append(("CC", f"CC-{terms}-{version}", notice))
+    tagged = {(family, identifier) for family, name, _ in rows for identifier in _IDENTIFIERS.get(name, [name])}
+    rows += [(family, identifier, f"SPDX-License-Identifier: {identifier}") for family, identifier in sorted(tagged)]
+    names = ("family", "license", "notice")
+    listed = spark.tvf.explode(F.from_json(F.lit(json.dumps(rows)), "array<array<string>>"))
+    return listed.select(*(F.col("col")[place].alias(name) for place, name in enumerate(names)))
+
+
+def read_license_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Full texts as notices, from a folder with one file per license, such as `Apache-2.0.txt`.
+
+    The file's name gives the `license`, and its part before the first hyphen the `family`; the GNU licenses are one.
+    """
+    name = F.regexp_replace(F.col("_metadata.file_name"), r"\.txt$", "")
+    stem = F.substring_index(name, "-", 1)
+    family = F.when(stem.isin({identifier.split("-")[0] for identifier in _GNU}), "GNU").otherwise(stem)
+    texts = spark.read.text(folder, wholetext=True)
+    return texts.select(family.alias("family"), name.alias("license"), F.col("value").alias("notice"))

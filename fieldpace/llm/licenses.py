@@ -18,7 +18,8 @@ from fieldpace.storage import stage
 SHINGLE_WORDS = 3
 # A window starts every STRIDE shingles, and is twice as long.
 STRIDE = 16
-_DOCUMENT = ["doc_id", "text_key"]
+# The id stands in a struct, so that a null id joins like any other.
+_DOCUMENT = ["document", "text_key"]
 _NOTICE = ["family", "license", "notice"]
 
 
@@ -28,6 +29,7 @@ def scan_licenses(
     """One row per document, license and place found: `doc_id`, `license`, `containment` and `first_word`, from 0.
 
     `notices` has `family`, `license` and a `notice` of at least three words; by default `common_notices`.
+    A notice can be a whole license, as `read_license_texts` gives them.
     Words are runs of letters and digits, in any case. A notice is found where `min_percent` of its shingles lie
     within one span: twice its length, rounded up to whole windows. `containment` is the share found there; a match
     that suffices borrows none from a further copy of the wording. Licenses of one family differ in a few words, so
@@ -39,13 +41,12 @@ def scan_licenses(
     """
     wording = stage(_wording(common_notices(documents.sparkSession) if notices is None else notices))
     pieces = stage(notice_pieces(wording, min_percent))
-    sizes = pieces.select(F.size("piece_shingles"), "n_windows", "span").distinct().collect()
-    bands = max((bands_needed(size, min_percent, miss_rate, n_windows) for size, n_windows, _ in sizes), default=1)
-    longest_span = max((span for _, _, span in sizes), default=1)
+    sizes = pieces.select(F.size("piece_shingles"), "n_windows").distinct().collect()
+    bands = max((bands_needed(size, min_percent, miss_rate, n_windows) for size, n_windows in sizes), default=1)
 
     known = stage(_known_shingles(documents, pieces))
-    hits = _hits(known, wording, _candidates(_windows(known), pieces, bands))
-    matches = _matches(_with_passages(hits), min_percent, longest_span)
+    hits = stage(_with_passages(_hits(known, wording, _candidates(_windows(known), pieces, bands))))
+    matches = _matches(_spans(_starts(hits, min_percent), hits), min_percent)
     # Matches that borrow from a neighbouring notice go first, so that they can't displace a true one.
     return _places(_unbeaten(_unbeaten(matches, "is_one_passage"), "containment"))
 
@@ -99,7 +100,7 @@ def _known_shingles(documents: DataFrame, pieces: DataFrame) -> DataFrame:
     """
     wanted = pieces.select(F.explode("piece_shingles").alias("shingle"), "needed")
     wanted = stage(wanted.groupBy("shingle").agg(F.min("needed").alias("needed")))
-    keyed = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    keyed = documents.select(F.struct("doc_id").alias("document"), F.xxhash64("text").alias("text_key"), "text")
     return join_lookup(_shingles(keyed, _DOCUMENT, text_or_empty()), wanted, ["shingle"], _DOCUMENT)
 
 
@@ -119,15 +120,19 @@ def _candidates(windows: DataFrame, pieces: DataFrame, bands: int) -> DataFrame:
     first, last = (F.floor((F.col("window") * STRIDE + step) / F.col("span")) for step in (0, 2 * STRIDE - 1))
     block = F.explode(F.sequence(first - 1, last + 1)).alias("block")
     retrieved = join_lookup(probes, index, ["band_key"], _DOCUMENT).drop("band_key").distinct()
-    return retrieved.select(*_DOCUMENT, "notice_key", block)
+    return retrieved.select(*_DOCUMENT, "notice_key", "span", block).distinct()
 
 
 def _hits(known: DataFrame, wording: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Every `position` in a notice's candidate blocks at which one of its shingles stands."""
-    hits = join_lookup(known.drop("needed"), wording, ["shingle"], _DOCUMENT).drop("shingle")
-    hits = hits.withColumn("block", F.floor(F.col("position") / F.col("span"))).alias("hit")
-    same = [F.col(f"hit.{name}").eqNullSafe(F.col(f"candidate.{name}")) for name in candidates.columns]
-    return hits.join(candidates.alias("candidate"), same, "left_semi").drop("block").distinct()
+    """Every `position` in a notice's candidate blocks at which one of its shingles stands.
+
+    Blocks are split into tiles of one window, so that text meets a notice's wording only where the bands point.
+    """
+    tiles = F.floor(F.col("span") / (2 * STRIDE))
+    tile = F.explode(F.sequence(F.col("block") * tiles, (F.col("block") + 1) * tiles - 1)).alias("tile")
+    tiled = known.drop("needed").withColumn("tile", F.floor(F.col("position") / (2 * STRIDE))).distinct()
+    pointed = tiled.join(candidates.select(*_DOCUMENT, "notice_key", tile), [*_DOCUMENT, "tile"]).drop("tile")
+    return join_lookup(pointed, wording, ["notice_key", "shingle"], _DOCUMENT).drop("shingle")
 
 
 def _with_passages(hits: DataFrame) -> DataFrame:
@@ -149,17 +154,47 @@ def _with_passages(hits: DataFrame) -> DataFrame:
     return runs.select(*hits.columns, F.count_if("starts").over(in_text).alias("passage"))
 
 
-def _matches(hits: DataFrame, min_percent: int, longest_span: int) -> DataFrame:
-    """The spans that start at a hit and reach `min_percent`, counted to the end of the passage in which they do."""
-    following = Window.partitionBy(*_DOCUMENT, "notice_key").orderBy("position").rangeBetween(0, longest_span - 1)
-    spans = hits.withColumn("found", F.collect_list(F.struct("position", "offset", "passage")).over(following))
-    inside = F.filter("found", lambda hit: hit["position"] < F.col("position") + F.col("span"))
-    spans = spans.withColumn("found", F.sort_array(inside))
+def _starts(hits: DataFrame, min_percent: int) -> DataFrame:
+    """The hits at which a span with `min_percent` of the notice starts, found by one running sum.
+
+    A hit counts for the spans that reach it but not the same shingle's previous hit. A start is left out if the
+    word before it starts a span of the same passage that holds as much, so a copy has few, however long it is.
+    """
+    keys, position = [*_DOCUMENT, "notice_key"], F.col("position")
+    previous = F.lag(position).over(Window.partitionBy(*keys, "offset").orderBy(position))
+    counted = hits.withColumn("since", F.greatest(previous, position - F.col("span")) + 1)
+    steps = [(F.col("since"), 1), (position + 1, -1), (position, 0)]
+    events = F.array(*(F.struct(at.cast("long").alias("at"), F.lit(step).alias("step")) for at, step in steps))
+    in_text = Window.partitionBy(*keys).orderBy("at")
+    held = counted.select(*hits.columns, F.inline(events)).withColumn("held", F.sum("step").over(in_text))
+
+    def before(name: str) -> Column:
+        return F.lag(name).over(in_text)
+
+    goes_on = (before("position") == position - 1) & (before("passage") == F.col("passage"))
+    is_covered = F.coalesce(goes_on & (before("held") >= F.col("held")), F.lit(False))
+    starts = held.where(F.col("step") == 0).withColumn("is_covered", is_covered)
+    return starts.where(~F.col("is_covered") & (F.col("held") >= _needed(min_percent))).select(*hits.columns)
+
+
+def _spans(starts: DataFrame, hits: DataFrame) -> DataFrame:
+    """Each start with the hits `found` in its span, in order. They lie in its own block or the next."""
+    keys, block = [*_DOCUMENT, "notice_key"], F.floor(F.col("position") / F.col("span"))
+    following = hits.select(*keys, block.alias("block"), F.struct("position", "offset", "passage").alias("hit"))
+    near = starts.withColumn("block", F.explode(F.array(block, block + 1))).join(following, [*keys, "block"])
+    inside = near.where((F.col("hit.position") - F.col("position")).between(0, F.col("span") - 1))
+    return inside.groupBy(*starts.columns).agg(F.sort_array(F.collect_list("hit")).alias("found"))
+
+
+def _needed(min_percent: int) -> Column:
+    return F.ceil(F.col("notice_size") * min_percent / 100).cast("int")
+
 
+def _matches(spans: DataFrame, min_percent: int) -> DataFrame:
+    """What each span holds of its notice, counted to the end of the passage in which it reaches `min_percent`."""
     offsets = F.array_distinct("found.offset")
-    needed = F.ceil(F.col("notice_size") * min_percent / 100).cast("int")
-    deciding = F.array_position("found.offset", F.get(offsets, needed - 1)).cast("int") - 1
-    enough = spans.where(F.size(offsets) >= needed).withColumn("last_passage", F.get("found.passage", deciding))
+    deciding = F.array_position("found.offset", F.get(offsets, _needed(min_percent) - 1)).cast("int") - 1
+    enough = spans.withColumn("last_passage", F.get("found.passage", deciding))
     counted = let(F.col("last_passage"), lambda last: F.filter("found", lambda hit: hit["passage"] <= last))
     return enough.withColumn("found", counted).select(
         *_DOCUMENT,
@@ -188,7 +223,7 @@ def _places(matches: DataFrame) -> DataFrame:
     in_text = Window.partitionBy(*_DOCUMENT, "family", "license").orderBy("first_word", "last_word")
     covered = F.max("last_word").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     firsts = matches.withColumn("covered", F.coalesce(covered, F.lit(-1))).where(F.col("first_word") > F.col("covered"))
-    return firsts.select("doc_id", "license", "containment", "first_word")
+    return firsts.select("document.doc_id", "license", "containment", "first_word")
 
 
 def _band_keys(shingles: Column, bands: int) -> Column:

@@ -2,14 +2,20 @@
 
 import re
 from itertools import product
+from pathlib import Path
 
 import pytest
 
-from fieldpace.llm.license_notices import common_notices
+from fieldpace.llm.license_notices import common_notices, read_license_texts
 from fieldpace.llm.licenses import STRIDE, bands_needed, scan_licenses
 from tests.llm.corpus import document, odd_documents, prose, table
 from tests.support.tables import tuples
 
+# The license texts that Debian systems ship, by file name.
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
+SYSTEM_NAMES = {name: name for name in "Apache-2.0 BSD CC0-1.0 GFDL-1.2 GFDL-1.3 LGPL-2.1 MPL-1.1 MPL-2.0".split()}
+SYSTEM_NAMES |= {name: f"{name}.0" for name in "GPL-1 GPL-2 GPL-3 LGPL-2 LGPL-3".split()} | {"Artistic": "Artistic-1.0"}
+
 
 def _words(text: str) -> list[str]:
     return re.findall(r"[^\W_]+", text.lower())
@@ -90,6 +96,39 @@ def test_licenses_of_one_family_compete_only_where_they_overlap(spark):
     assert sorted(tuples(scan_licenses(table(spark, rows)))) == sorted(expected)
 
 
+def test_headers_tags_and_links_are_named(spark):
+    # These wrappings of the usual wordings are made up for the test.
+    cases = {
+        "// SPDX-License-Identifier: GPL-2.0-only\n#include <a.h>": "GPL-2.0",
+        "# SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+        " * This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU "
+        "General Public License version 2 only, as\n * published by the Free Software Foundation.": "GPL-2.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 License.": "CC-BY-SA-3.0",
+        '<a href="https://creativecommons.org/licenses/by-nc/2.5/">terms</a>': "CC-BY-NC-2.5",
+    }
+    found = scan_licenses(table(spark, [document(i, text) for i, text in enumerate(cases)]))
+    assert tuples(found, "doc_id", "license") == list(enumerate(cases.values()))
+
+
+@pytest.mark.skipif(not all((SYSTEM_TEXTS / name).exists() for name in SYSTEM_NAMES), reason="needs Debian's texts")
+def test_real_license_texts_are_named_by_the_common_notices(spark):
+    rows = [document(i, (SYSTEM_TEXTS / name).read_text()) for i, name in enumerate(SYSTEM_NAMES)]
+    found = scan_licenses(table(spark, rows)).where("license <> 'All-Rights-Reserved'")
+    assert set(tuples(found, "doc_id", "license")) == set(enumerate(SYSTEM_NAMES.values()))
+
+
+def test_whole_licenses_of_thousands_of_words_serve_as_notices(spark, tmp_path):
+    first = prose(1, 5_000).split()
+    second = ["revised" if i % 40 == 20 else word for i, word in enumerate(first)]
+    for name, words in (("Own-1.0", first), ("Own-2.0", second)):
+        (tmp_path / f"{name}.txt").write_text(" ".join(words))
+    worn = " ".join("changed" if i % 500 == 250 else word for i, word in enumerate(second))
+    texts = [f"{prose(2, 70)} {' '.join(first)}", worn, " ".join(first[:3_900])]
+    documents = table(spark, [document(i, text) for i, text in enumerate(texts)])
+    found = scan_licenses(documents, read_license_texts(spark, str(tmp_path)))
+    assert tuples(found) == [(0, "Own-1.0", 1.0, 70), (1, "Own-2.0", _containment(" ".join(second), worn), 0)]
+
+
 @pytest.mark.parametrize("piece_size", [1, 5, STRIDE])
 def test_the_bands_hold_for_a_window_full_of_other_wording(piece_size):
     least_similarity = 0.8 * piece_size / (2 * STRIDE + 0.2 * piece_size) if piece_size > 1 else 1 / (2 * STRIDE)
