@@ -42,7 +42,8 @@ def plan_mix(
 
     Only `doc_id`, `text` and `source` are read. A null source is a source; one without a weight gives nothing.
     A null or empty text has size 0 and is drawn like any other; long texts are counted whole. A null id is
-    passed on. Repeated rows all count and are drawn together, as one document. No rows give no rows.
+    passed on. Repeated rows all count and are drawn together, as one document. Documents of equal size meet in
+    the order of a hash. No rows give no rows.
     """
     sized, draws = _draw(documents, weights, budget, max_copies, seed, fan_in)
     taken = (F.col("size") * F.col("copies")).alias("taken")

@@ -2,12 +2,15 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
+from itertools import cycle
 
 import numpy as np
 import pytest
 
 from fieldpace.llm.mixing import pivotal_round, plan_mix, repeating_weights
-from tests.llm.corpus import document, odd_documents, table
+from fieldpace.llm.queries import plan_source_mix
+from tests.llm.corpus import document, odd_documents, sample_dir, table
 from tests.support.tables import dicts, tuples
 
 
@@ -49,3 +52,39 @@ def test_odd_rows_and_a_source_without_weight(spark, nothing_is_small):
         ("web", 25_480, 50_960, 2): 10,
         (None, 80, 0, 0): 2,
     }
+
+
+def _reshared_targets(sizes: Counter) -> dict[str, Fraction]:
+    weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), cycle((5, 2, 1))))
+    full = {}
+    while True:
+        spare = Fraction(3, 2) * sizes.total() - sum(full.values())
+        shares = {source: spare * weight / sum(weights.values()) for source, weight in weights.items()}
+        over = {source: 2 * sizes[source] for source, share in shares.items() if share > 2 * sizes[source]}
+        if not over:
+            return full | shares
+        full |= over
+        weights = {source: weight for source, weight in weights.items() if source not in over}
+
+
+def test_a_whole_table_meets_the_targets_of_exact_resharing(spark):
+    documents = dicts(spark.read.parquet(f"{sample_dir('sf0.01')}/documents.parquet"))
+    words = {row["doc_id"]: len((row["text"] or "").encode().split()) for row in documents}
+    sizes, longest, taken = Counter(), Counter(), Counter()
+    for row in documents:
+        sizes[row["source"]] += words[row["doc_id"]]
+        longest[row["source"]] = max(longest[row["source"]], words[row["doc_id"]])
+    targets = _reshared_targets(sizes)
+
+    plan = dicts(plan_source_mix(spark, sample_dir("sf0.01")))
+    assert sorted((row["doc_id"], row["size"]) for row in plan) == sorted(words.items())
+    for row in plan:
+        source = row["source"]
+        assert (row["source_size"], row["target"]) == (sizes[source], pytest.approx(float(targets[source])))
+        assert abs(row["copies"] - targets[source] / sizes[source]) < 1 and row["taken"] == row["copies"] * row["size"]
+        taken[source] += row["taken"]
+    assert all(abs(taken[source] - target) < longest[source] for source, target in targets.items())
+
+
+def test_no_documents(spark):
+    assert tuples(plan_mix(table(spark, []), repeating_weights(table(spark, []), (1,)), 1.5, 2)) == []
