@@ -339,3 +339,58 @@ def test_stream_new_links(run):
         (1, link("a"), "first", earlier, NOON),
         (1, link("b"), "b", NOON, NOON),
     ]
+
+
+def test_a_header_announces_an_average_by_two_syllables_within_the_sheets_width(run):
+    rows = [
+        [" ESTADO ", 2025, " ", "Média 5 anos "],
+        ["Unidade da Federacão", "Média"],
+        ["Estado", "Dia", "do ano"],
+        ["Estado", None, None, None, None, "Média 5 anos"],
+        ["Unidade  da Federação", "Média 5 anos"],
+        [None, "Estado"],
+    ]
+    assert run("detect_layout", "row_idx header_text has_average", sheet_cells=sheet(rows) * 2) == [
+        (1, "ESTADO Média 5 anos", True),
+        (2, "Unidade da Federacão Média", False),
+        (3, "Estado Dia do ano", True),
+        (4, "Estado", False),
+    ]
+
+
+def test_a_week_ends_on_the_rightmost_date_cell(run):
+    rows = [
+        [day(50), day(7), None, day(0)],
+        [None, day(0), day(3), "2025-01-01", 45_000, day(9)],
+        [day(1), "2025-01-01"],
+    ]
+    found = run("week_bounds", "row_idx dates report_date week_start week_end is_greatest", sheet_cells=sheet(rows) * 2)
+    assert found == [
+        (1, [day(7), day(0)], day(0), day(-6), day(0), False),
+        (2, [day(0), day(3)], day(3), day(-3), day(3), True),
+    ]
+
+
+def test_spellings_that_differ_in_case_spacing_and_accents_fold_together(run):
+    labels = ["Feijão 1ª", "Feijão 1ª", " FEIJAO\N{NO-BREAK SPACE} 1a", "Feija\N{COMBINING TILDE}o 1ª", " ", 7]
+    cells = sheet([[label, "Soja"] for label in labels]) * 2
+    assert run("fold_labels", "label folded cells spellings", sheet_cells=cells) == [
+        (" ", "", 1, 1),
+        (labels[2], "feijao 1a", 1, 3),
+        (labels[3], "feijao 1a", 1, 3),
+        (labels[0], "feijao 1a", 2, 3),
+    ]
+
+
+def test_a_family_follows_chains_of_shared_keys_within_one_publisher(run):
+    days = {"b": [0, 1], "c": [1, 2], "Z": [2], "d": [3, 3]}
+    rows = [on(number, 0.1 * i, path=path, row_idx=i) for path in days for i, number in enumerate(days[path], 1)]
+    rows += [on(0, 0.1, path="A", publisher_id=2), on(0, 0.1, path="B", crop_season="2025/2026")]
+    assert run("report_families", "publisher_id path family_path family_size", parsed_records=rows) == [
+        (1, "B", "B", 1),
+        (1, "Z", "Z", 3),
+        (1, "b", "Z", 3),
+        (1, "c", "Z", 3),
+        (1, "d", "d", 1),
+        (2, "A", "A", 1),
+    ]
