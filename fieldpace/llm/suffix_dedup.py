@@ -38,7 +38,7 @@ def remove_repeats(documents: DataFrame, length: int = 200, batches: int | None
     """
     spark = documents.sparkSession
     (text_bytes,) = documents.agg(F.sum(F.octet_length("text"))).first()
-    shards, enough_batches = index_shape(text_bytes or 0, spark.sparkContext.defaultParallelism)
+    shards, enough_batches = index_shape(text_bytes or 0, int(spark.conf.get("spark.sql.shuffle.partitions")))
     batches = batches or enough_batches
     with Scratch(spark) as scratch:
         index = SuffixIndex(spark, scratch.folder("suffixes"), length, shards)
@@ -47,12 +47,12 @@ def remove_repeats(documents: DataFrame, length: int = 200, batches: int | None
         return cut_indexed(documents, index)
 
 
-def index_shape(text_bytes: int, cores: int) -> tuple[int, int]:
+def index_shape(text_bytes: int, fewest_shards: int) -> tuple[int, int]:
     """The shards and batches with which a task sorts the suffixes of at most `SHARD_BYTES`.
 
     Every batch scans all levels, so the shards grow with the corpus first, and the batches only when those can't.
     """
-    shards = min(max(math.ceil(text_bytes / SHARD_BYTES), cores), _MOST_SHARDS)
+    shards = min(max(math.ceil(text_bytes / SHARD_BYTES), fewest_shards), _MOST_SHARDS)
     return shards, max(math.ceil(text_bytes / (shards * SHARD_BYTES)), _FEWEST_BATCHES)
 
 
@@ -60,7 +60,8 @@ def cut_indexed(documents: DataFrame, index: SuffixIndex) -> DataFrame:
     """The result of `remove_repeats` for any of the documents in a lasting index, judged against all of them."""
     stretches = F.collect_list(F.struct("start", "windows", "weight")).alias("stretches")
     findings = stage(index.findings().groupBy(*DOCUMENT_KEY).agg(stretches))
-    texts = documents.select(F.col("doc_id").cast("long"), *document_key(), text_or_empty().cast("binary").alias("text"))
+    text = text_or_empty().cast("binary").alias("text")
+    texts = documents.select(F.col("doc_id").cast("long"), *document_key(), text)
     marked = texts.join(findings, DOCUMENT_KEY, "left")
     marked = marked.select("doc_id", "text", "stretches.start", "stretches.windows", "stretches.weight")
     length = index.length

@@ -82,7 +82,7 @@ def test_each_batch_is_settled_as_it_enters_and_no_suffix_is_extended_twice(
 
 @pytest.mark.parametrize("text_bytes", [0, 10**9, 10**12, 10**14])
 def test_no_sort_grows_with_the_corpus(text_bytes):
-    shards, batches = index_shape(text_bytes, cores=8)
+    shards, batches = index_shape(text_bytes, fewest_shards=8)
     assert text_bytes / (shards * batches) <= SHARD_BYTES and 8 <= shards <= 100_000 and batches <= 8
 
 
