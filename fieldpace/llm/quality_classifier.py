@@ -151,9 +151,15 @@ def _fit(labelled: DataFrame, max_rows: int) -> tuple[Column, float]:
         if np.abs(step).max() < 1e-8:
             break
     slopes = weights[:-1] / scales
-    terms = (feature * slope for feature, slope in zip(features, slopes.tolist()))
+    terms = [feature * slope for feature, slope in zip(features, slopes.tolist())]
     base_log_odds = math.log((labels.sum() + 1) / ((1 - labels).sum() + 1))
-    return sum(terms, F.lit(float(weights[-1] - slopes @ means))), base_log_odds
+    return _balanced_sum(terms) + float(weights[-1] - slopes @ means), base_log_odds
+
+
+def _balanced_sum(terms: list[Column]) -> Column:
+    """The sum as a shallow tree, since Spark is slow on a long chain of additions."""
+    half = len(terms) // 2
+    return _balanced_sum(terms[:half]) + _balanced_sum(terms[half:]) if half else terms[0]
 
 
 def _sigmoid(log_odds: Column) -> Column:
