@@ -8,7 +8,7 @@ It lies in `<output>/state`, in four parts that change together or not at all:
 - `landed`: the landed files that have been dealt with
 
 A command writes only the rows that it changes. The first two parts are partitioned by month, and a command opens
-only the months that its rows lie in.
+only the months that its rows lie in. When changes are summed up, the months that they left alone stay where they are.
 """
 
 from collections.abc import Callable, Collection, Iterable
@@ -22,7 +22,7 @@ from fieldpace.concurrency import run_together
 from fieldpace.operators.groups import broadcast_if_small
 from fieldpace.schemas import FILE, LANDINGS, LOCATED_RECORDS, LOGICAL_KEY, OPENED, PUBLISHED, PUBLISHED_COLUMNS
 from fieldpace.sources.formats import no_rows
-from fieldpace.sources.months import gathered_by_month, read_months, stored_months, writing_months
+from fieldpace.sources.months import gathered_by_month, month_folder, read_months, stored_months, writing_months
 from fieldpace.sources.stored import CHANGES, COMPACTED, FULL, MAX_CHANGES, Version, VersionLog
 from fieldpace.storage import exists, list_names, touch
 
@@ -92,14 +92,25 @@ class Dataset:
         self._commit(CHANGES, parts, alongside)
 
     def compact(self) -> bool:
-        """Sum up the versions in one if there are many, which bounds what readers merge. True if it did."""
-        is_due = len(self.versions.live()) > MAX_CHANGES
-        if is_due:
-            readings = self.readings() or ()
-            self._commit(COMPACTED, {part: self._current(part) for part in _PARTS}, ())
-            for reading in readings:
-                self.note_reading(reading)
-        return is_due
+        """Sum up the changes if there are many, which bounds what readers merge. True if it did.
+
+        Only the months that they touched are read and written again, so the cost doesn't grow with the table's past.
+        """
+        versions = self.versions.live()
+        if len(versions) <= MAX_CHANGES:
+            return False
+        changes = [version for version in versions if version.kind == CHANGES]
+        readings, months = self.readings() or (), self.months_changed(changes) | self._months_parsed(changes)
+        self._commit(COMPACTED, {part: self._current(part, months) for part in _PARTS}, (), months)
+        for reading in readings:
+            self.note_reading(reading)
+        return True
+
+    def _months_parsed(self, changes: list[Version]) -> set[str]:
+        """The months in which records came or went. Duplicates that never won do so without changing the table."""
+        changed = broadcast_if_small(self._stored("opened", changes, None).select(*FILE))
+        old_and_new = self._stored("opened", self.versions.live(), None).join(changed, FILE, "left_semi")
+        return {month for (month,) in old_and_new.select(F.explode("months")).distinct().collect()}
 
     def _current(self, part: str, months: Collection[str] | None = None) -> DataFrame:
         versions, (_, key, keyed_in, _) = self.versions.live(), _PARTS[part]
@@ -115,13 +126,24 @@ class Dataset:
         paths = (f"{self.versions.folder}/{version.name}/{part}" for version in versions)
         return [path for path in paths if exists(self.spark, path)]
 
+    def _layers(self, version: Version) -> list[Version]:
+        """What a complete version's months lie in: the last fresh start, and the sums of changes from there on."""
+        complete = [each for each in self.versions.history() if each.kind != CHANGES and each.number <= version.number]
+        return complete[max((place for place, each in enumerate(complete) if each.kind == FULL), default=0) :]
+
     def _stored(self, part: str, versions: list[Version], months: Collection[str] | None) -> DataFrame:
-        paths, schema = self._paths(part, versions), f"{_PARTS[part].schema}, version bigint"
+        schema = f"{_PARTS[part].schema}, version bigint"
         if part in _BY_MONTH:
-            return read_months(self.spark, paths, schema, months)
+            changes = [version for version in versions if version.kind == CHANGES]
+            layers = [layer for version in versions if version.kind != CHANGES for layer in self._layers(version)]
+            return read_months(self.spark, self._paths(part, changes), schema, months, self._paths(part, layers))
+        paths = self._paths(part, versions)
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
-    def _commit(self, kind: str, parts: dict[str, DataFrame], alongside: Iterable[Callable]) -> None:
+    def _commit(
+        self, kind: str, parts: dict[str, DataFrame], alongside: Iterable[Callable], replacing: Collection[str] = ()
+    ) -> None:
+        """Each month that the version is `replacing` gets a folder even without rows, which hides the older one."""
         number = self.versions.next_number()
 
         def write(part: str, rows: DataFrame, folder: str) -> None:
@@ -130,6 +152,8 @@ class Dataset:
             if part in _BY_MONTH and "month" not in rows.columns:
                 rows = gathered_by_month(rows)
             rows.write.parquet(f"{folder}/{part}", partitionBy="month" if part in _BY_MONTH else None)
+            for month in replacing if part in _BY_MONTH else ():
+                touch(self.spark, f"{month_folder(f'{folder}/{part}', month)}/_complete")
 
         with self.versions.adding(number, kind) as folder, writing_months(self.spark):
             run_together(self.spark, *(partial(write, *part, folder) for part in parts.items()), *alongside)

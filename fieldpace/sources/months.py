@@ -3,7 +3,7 @@
 Readers are given the folders of their months by name, so Spark neither lists nor opens a file of any other.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +25,21 @@ def stored_months(spark: SparkSession, table: str) -> list[str]:
     return [name.removeprefix(_PREFIX) for name in list_names(spark, table) if name.startswith(_PREFIX)]
 
 
-def read_months(spark: SparkSession, tables: list[str], schema: str, months: Collection[str] | None) -> DataFrame:
-    """The rows that some Parquet tables have in these months, or else in all."""
-    stored = ((table, month) for table in tables for month in stored_months(spark, table))
-    folders = [f"{table}/{_PREFIX}{month}" for table, month in stored if months is None or month in months]
+def month_folder(table: str, month: str) -> str:
+    """Where a table keeps the rows of a month."""
+    return f"{table}/{_PREFIX}{month}"
+
+
+def read_months(
+    spark: SparkSession, tables: list[str], schema: str, months: Collection[str] | None, layers: Iterable[str] = ()
+) -> DataFrame:
+    """The rows that some Parquet tables have in these months, or else in all.
+
+    `layers` are further tables, of which only the last that has a folder for a month gives that month's rows.
+    """
+    uppermost = {month: table for table in layers for month in stored_months(spark, table)}
+    stored = [*uppermost.items(), *((month, table) for table in tables for month in stored_months(spark, table))]
+    folders = [month_folder(table, month) for month, table in stored if months is None or month in months]
     return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
 
 
@@ -47,4 +58,4 @@ def replace_months(rows: DataFrame, table: str, file_format: str, emptied: Colle
     scope = "dynamic" if others_stay else "static"
     writer(rows, file_format).option("partitionOverwriteMode", scope).save(table, None, "overwrite", "month")
     for month in emptied:
-        writer(rows.drop("month").limit(0), file_format).save(f"{table}/{_PREFIX}{month}", mode="overwrite")
+        writer(rows.drop("month").limit(0), file_format).save(month_folder(table, month), mode="overwrite")
