@@ -77,12 +77,16 @@ def filled_year_folders(files: DataFrame) -> DataFrame:
 
 
 def archives_in_time(landings: DataFrame) -> DataFrame:
-    """The yearly archives among landings. One `counts` if it landed before every workbook in its year's folder."""
-    direct = landings.where(fills_year_folder("path")).groupBy("publisher_id", archive_of("path").alias("path"))
-    archives = landings.where(archive_year("path").isNotNull())
-    compared = archives.join(direct.agg(F.min("landed_at").alias("filled_at")), FILE, "left")
+    """The yearly archives among landings. One `counts` if it landed before every workbook in its year's folder.
+
+    Each landing of an archive is judged by itself. The workbooks are reduced to one time per year before the shuffle.
+    """
+    years = landings.groupBy("publisher_id", archive_of("path")).agg(
+        F.min(F.when(fills_year_folder("path"), F.col("landed_at"))).alias("filled_at"),
+        F.collect_list(F.when(archive_year("path").isNotNull(), F.struct(*landings.columns))).alias("archives"),
+    )
     counts = F.col("filled_at").isNull() | (F.col("filled_at") > F.col("landed_at"))
-    return compared.withColumn("counts", counts).drop("filled_at")
+    return years.select(F.inline("archives"), "filled_at").withColumn("counts", counts).drop("filled_at")
 
 
 def plan_archives(catalog: DataFrame, files: DataFrame, years: Iterable[int]) -> DataFrame:
