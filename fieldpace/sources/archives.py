@@ -3,15 +3,17 @@
 A workbook's path is `<year>/<base name>`, and of members with the same base name the last wins. An
 unreadable archive gives only a row with its own path and a `reason`. All results are staged.
 
-A real archive is split by its directory into ranges of members, and each range is read and inflated by its own
-task. One that is a value in a table is in a task's memory already, and stays one split.
+An archive is split by its directory into ranges of members, and each range is inflated by its own task. That task
+reads its part of a real file itself. Of a value in a table it is sent just that part, still compressed.
 """
 
 import hashlib
 import io
 import math
 from collections.abc import Callable, Iterable, Iterator
+from datetime import datetime
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 from zipfile import ZipInfo
 
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from fieldpace.functions.paths import archive_year
 from fieldpace.operators.groups import broadcast_if_small, first_per_group
 from fieldpace.sources.formats import no_rows
-from fieldpace.sources.packages import CANNOT_OPEN, Package, Unreadable
+from fieldpace.sources.packages import CANNOT_OPEN, Excerpt, Package, Unreadable
 from fieldpace.sources.tasks import expand_files
 from fieldpace.sources.trees import open_file, openable, save_file, stored_path
 from fieldpace.storage import Scratch, canonical
@@ -38,7 +40,7 @@ _HELD_BYTES = 64 << 20
 _ARCHIVE = ["publisher_id", "archive"]
 _SPLIT = (
     "publisher_id bigint, archive string, content binary, tree string, landed_at timestamp, "
-    "start int, stop int, directory string, cost bigint"
+    "start int, stop int, directory string, extents array<array<bigint>>, cost bigint"
 )
 _MEMBER = (
     "publisher_id bigint, path string, size_bytes bigint, reason string, detail string, member string, "
@@ -63,15 +65,17 @@ def yearly_archives(files: DataFrame) -> DataFrame:
 def split_archives(files: DataFrame, scratch: Scratch) -> DataFrame:
     """The yearly archives as ranges of members from `start` to before `stop`, dealt to tasks.
 
-    Only the directories are read. An archive without a readable one is a single split, which will say what is wrong.
+    Nothing is inflated here. An archive without a readable directory is a single split, which will say what is wrong.
+    A value in a table that is no larger than a split is one as it stands, and isn't moved.
     """
     archives = openable(yearly_archives(files), "landed_at").withColumnRenamed("path", "archive")
-    if "tree" not in files.columns:
+    if "tree" in files.columns:
+        return _dealt_out(archives, scratch)
+    is_large = F.coalesce(F.octet_length("content"), F.lit(0)) > SPLIT_BYTES
+    if archives.where(is_large).isEmpty():
         return archives
-    splits = scratch.stage(expand_files(archives, partial(_cut, SPLIT_BYTES), _SPLIT))
-    count, cost = splits.agg(F.count("*"), F.sum("cost")).first()
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, math.ceil((cost or 0) / SPLIT_BYTES))
-    return splits.drop("cost").repartition(max(min(tasks, count), 1))
+    large = _dealt_out(archives.where(is_large), scratch)
+    return large.unionByName(archives.where(~is_large), allowMissingColumns=True)
 
 
 def list_archives(files: DataFrame, scratch: Scratch | None = None) -> DataFrame:
@@ -135,24 +139,46 @@ def members_of(unpacked: DataFrame) -> DataFrame:
     return unpacked.where(F.col("reason").isNull()).drop("reason", "detail")
 
 
-def _cut(split_bytes: int, *file) -> list[tuple]:
+def _dealt_out(archives: DataFrame, scratch: Scratch) -> DataFrame:
+    splits = scratch.stage(expand_files(archives, partial(_cut, SPLIT_BYTES), _SPLIT))
+    count, cost = splits.agg(F.count("*"), F.sum("cost")).first()
+    tasks = max(archives.sparkSession.sparkContext.defaultParallelism, math.ceil((cost or 0) / SPLIT_BYTES))
+    return splits.drop("cost").repartition(max(min(tasks, count), 1))
+
+
+def _cut(
+    split_bytes: int, publisher_id: int, path: str, content: bytes | None, tree: str | None, landed_at: datetime
+) -> Iterator[dict]:
     """The splits of one archive. A range without ends is all of it."""
+    whole = {"publisher_id": publisher_id, "archive": path, "content": content, "tree": tree, "landed_at": landed_at}
     try:
-        with open_file(*file[1:4]) as source:
+        with open_file(path, content, tree) as source:
             package = Package(source)
+        starts, costs = _ranges(package.members, split_bytes)
     except Unreadable:
-        return [(*file, None, None, None, 0)]
+        starts, costs = [0], [0]
+    if len(starts) == 1:
+        yield whole | {"cost": costs[0]}
+        return
+    ranges, directory = list(pairwise([*starts, None])), _fingerprint(package)
+    all_extents = package.extents([package.members[start:stop] for start, stop in ranges])
+    for (start, stop), cost, extents in zip(ranges, costs, all_extents):
+        split = whole | {"start": start, "stop": stop, "directory": directory, "cost": cost}
+        if content is not None:
+            split |= {"content": b"".join(content[first:end] for first, end in extents), "extents": extents}
+        yield split
+
+
+def _ranges(members: list[ZipInfo], split_bytes: int) -> tuple[list[int], list[int]]:
+    """The first member of each split, and the split's cost."""
     starts, costs = [0], [0]
-    for place, member in enumerate(package.members):
+    for place, member in enumerate(members):
         cost = max(member.file_size, member.compress_size) + _MEMBER_COST
         if costs[-1] and costs[-1] + cost > split_bytes:
             starts.append(place)
             costs.append(0)
         costs[-1] = min(costs[-1] + cost, split_bytes)
-    if len(starts) == 1:
-        return [(*file, None, None, None, *costs)]
-    directory = _fingerprint(package)
-    return [(*file, start, stop, directory, cost) for start, stop, cost in zip(starts, [*starts[1:], None], costs)]
+    return starts, costs
 
 
 def _read_splits(
@@ -160,10 +186,13 @@ def _read_splits(
 ) -> DataFrame:
     """`describe` gives more columns for each workbook, and must have raised any damage before the first."""
 
-    def expand(publisher_id, path, content, tree, landed_at, start=None, stop=None, directory=None) -> Iterator[dict]:
+    def expand(
+        publisher_id, path, content, tree, landed_at, start=None, stop=None, directory=None, extents=None
+    ) -> Iterator[dict]:
         file = {"publisher_id": publisher_id, "path": path, "archive": path, "landed_at": landed_at}
         try:
-            with open_file(path, content, tree) as source:
+            with open_file(path, content, tree) as stored:
+                source = Excerpt(stored, extents) if extents else stored
                 file["size_bytes"] = source.seek(0, io.SEEK_END)
                 package = Package(source)
                 if directory and directory != _fingerprint(package):

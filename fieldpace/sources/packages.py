@@ -1,8 +1,10 @@
 """Read ZIP files member by member, in chunks, and tell damaged ones from intact ones."""
 
 import io
+from bisect import bisect_right
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import accumulate, pairwise
 from typing import BinaryIO
 from zipfile import ZipFile, ZipInfo
 
@@ -35,7 +37,8 @@ class Package:
     """A ZIP file. A member's checksum is checked as it is read, so `verify` inflates only the others."""
 
     def __init__(self, source: BinaryIO):
-        if not source.seek(0, io.SEEK_END):
+        self.size = source.seek(0, io.SEEK_END)
+        if not self.size:
             raise Unreadable("empty", "the file has no bytes")
         with _damage_as_unreadable():
             self._zip = ZipFile(source)
@@ -60,3 +63,47 @@ class Package:
             if member not in self._intact:
                 for _ in self.chunks(member):
                     pass
+
+    def extents(self, groups: list[list[ZipInfo]]) -> Iterator[list[list[int]]]:
+        """For each group of members, the rising ranges of bytes that hold it and the directory. Nothing is inflated."""
+        directory = self._zip.start_dir
+        starts = {member.header_offset for member in self.members if 0 <= member.header_offset < directory}
+        ends = dict(pairwise([*sorted(starts), directory, self.size]))
+        for group in groups:
+            ranges = []
+            for start in (*sorted(starts.intersection(member.header_offset for member in group)), directory):
+                if ranges and ranges[-1][1] == start:
+                    ranges[-1][1] = ends[start]
+                else:
+                    ranges.append([start, ends[start]])
+            yield ranges
+
+
+class Excerpt:
+    """A file of which only some `Package.extents` are at hand, one after the other. The rest reads as zeros."""
+
+    def __init__(self, source: BinaryIO, extents: list[list[int]]):
+        self._source, self._position = source, 0
+        self._starts, self._ends = zip(*extents)
+        self._offsets = list(accumulate((end - start for start, end in extents), initial=0))
+
+    def seekable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._position
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        origin = {io.SEEK_SET: 0, io.SEEK_CUR: self._position, io.SEEK_END: self._ends[-1]}[whence]
+        self._position = max(origin + offset, 0)
+        return self._position
+
+    def read(self, size: int = -1) -> bytes:
+        first, left = self._position, max(self._ends[-1] - self._position, 0)
+        data = bytearray(left if size < 0 else min(size, left))
+        self._position += len(data)
+        for place in range(bisect_right(self._ends, first), bisect_right(self._starts, self._position)):
+            start, end = max(self._starts[place], first), min(self._ends[place], self._position)
+            self._source.seek(self._offsets[place] + start - self._starts[place])
+            data[start - first : end - first] = self._source.read(end - start)
+        return bytes(data)
