@@ -15,7 +15,14 @@ from fieldpace.plans.reports import report_writers
 from fieldpace.schemas import FILE
 from fieldpace.sources.archives import list_archives
 from fieldpace.sources.trees import landed_files
-from fieldpace.sources.workbooks import ROWS_PER_PIECE, decode_workbooks, file_verdicts, typed_rows, unreadable_files
+from fieldpace.sources.workbooks import (
+    ROWS_PER_PIECE,
+    decode_workbooks,
+    file_verdicts,
+    has_whole_rows,
+    typed_rows,
+    unreadable_files,
+)
 from fieldpace.storage import Scratch, stage
 from fieldpace.vocabulary import Vocabulary
 
@@ -37,7 +44,7 @@ def parse_workbooks(
     """Parse the workbooks among `files`. Both costly steps are staged, so each runs once for all results."""
     scratch = scratch or Scratch(files.sparkSession)
     decoded = scratch.stage(decode_workbooks(files))
-    rows = scratch.stage(reportable(interpret_decoded(decoded, vocabulary, on_unknown_crop)))
+    rows = scratch.stage(reportable(interpret_decoded(decoded, vocabulary, on_unknown_crop, scratch=scratch)))
     records, workbooks = records_of(rows), file_verdicts(decoded.where(F.col("piece") == 0), "workbook")
     reports = {
         "quarantine": unreadable_files(decoded, "workbook"),
@@ -57,12 +64,12 @@ def interpret_decoded(
     vocabulary: Vocabulary,
     on_unknown_crop: UnknownCropPolicy = "carry",
     rows_per_section: int = ROWS_PER_SECTION,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
-    """`blocks.interpret_rows` for staged, decoded workbooks. Cells are shuffled only if rows are out of order."""
+    """`blocks.interpret_rows` for staged, decoded workbooks. Cells are shuffled only if rows aren't whole."""
     long_sheets = decoded.where(F.col("piece") == rows_per_section // ROWS_PER_PIECE).select(*FILE)
-    disordered = decoded.where(~F.col("in_order"))
-    all_short, all_in_order = run_together(decoded.sparkSession, long_sheets.isEmpty, disordered.isEmpty)
-    rows = classify_described(describe_whole_rows(typed_rows(decoded, all_in_order)), vocabulary.crop_labels)
+    all_short, all_whole = run_together(decoded.sparkSession, long_sheets.isEmpty, lambda: has_whole_rows(decoded))
+    rows = classify_described(describe_whole_rows(typed_rows(decoded, all_whole, scratch)), vocabulary.crop_labels)
     if not all_short:
         rows = with_sections(rows, stage(long_sheets), rows_per_section)
     return interpret_classified(rows, vocabulary, on_unknown_crop)

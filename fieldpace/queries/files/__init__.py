@@ -14,7 +14,7 @@ from fieldpace.plans.unpacking import list_sources
 from fieldpace.schemas import FILE, SHEET_ROW
 from fieldpace.sources.formats import save
 from fieldpace.sources.tables import read_table, spread
-from fieldpace.sources.workbooks import decode_workbooks, typed_cells, unreadable_files
+from fieldpace.sources.workbooks import decode_workbooks, has_whole_rows, typed_cells, unreadable_files
 from fieldpace.storage import output_folder, stage
 from fieldpace.vocabulary import Vocabulary
 
@@ -51,7 +51,8 @@ def read_sheet_cells(spark: SparkSession, data_dir: str, output_dir: str | None
     decoded = stage(decode_workbooks(spread(_files(spark, data_dir), FILE)))
     save(unreadable_files(decoded, "workbook"), reports_folder(output_folder(spark, output_dir)), "quarantine")
     values = (F.col(f"cell.{name}").alias(f"cell_{name}") for name in ("text", "num", "date"))
-    return typed_cells(decoded).select(*SHEET_ROW, "col_idx", "declared_cols", "cell.kind", *values)
+    cells = typed_cells(decoded, has_whole_rows(decoded))
+    return cells.select(*SHEET_ROW, "col_idx", "declared_cols", "cell.kind", *values)
 
 
 def quarantine_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

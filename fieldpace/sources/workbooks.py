@@ -1,25 +1,36 @@
-"""Decode a table of workbooks into typed cells, setting aside the files that can't be read."""
+"""Decode a table of workbooks into typed cells, setting aside the files that can't be read.
 
-from collections.abc import Iterator
+A task holds neither all rows nor all strings of a large workbook. What it can't put together as it streams them,
+Spark does: it groups the parts of scattered rows, and joins cells to the strings that they refer to.
+"""
+
+import io
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 from functools import cache, partial
-from itertools import count, islice
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldpace.functions.paths import is_workbook
+from fieldpace.operators.groups import join_lookup
 from fieldpace.schemas import FILE, SHEET_ROW
 from fieldpace.sources.packages import Unreadable
 from fieldpace.sources.tasks import expand_files
 from fieldpace.sources.trees import open_file, openable
 from fieldpace.sources.xlsx import read_active_sheet
+from fieldpace.storage import Scratch
 
 ROWS_PER_PIECE = 250
+# A real file up to this size is fetched in one request. A larger one is read where it lies, part by part.
+FETCHED_BYTES = 32 << 20
 
 _DECODED = (
     "publisher_id bigint, path string, size_bytes bigint, reason string, detail string, piece int, "
-    "declared_cols int, from_1904 boolean, in_order boolean, "
-    "rows array<struct<row_idx:int,stored:array<struct<col_idx:int,stored_as:string,text:string,num:double>>>>"
+    "declared_cols int, from_1904 boolean, whole_rows boolean, "
+    "rows array<struct<row_idx:int,stored:array<struct<col_idx:int,stored_as:string,text:string,num:double>>>>, "
+    "strings array<struct<string_no:bigint,text:string>>"
 )
 # Day numbers in the 1900 date system, which counts a 29 February 1900 that never was.
 _PHANTOM_LEAP_DAY = 60
@@ -30,7 +41,8 @@ _START_OF_YEAR_10000 = 2_958_466
 def decode_workbooks(files: DataFrame, with_values: bool = True) -> DataFrame:
     """The rows of each workbook's active sheet with their stored values, in pieces numbered from 0.
 
-    Every workbook has a piece 0. That of an unreadable one has a `reason` and no rows.
+    Every workbook has a piece 0. That of an unreadable one has a `reason` and no rows. Unless a sheet has
+    `whole_rows`, they may come in several parts, or refer to the `strings` of further pieces without a number.
     """
     return expand_files(openable(files.where(is_workbook("path"))), partial(_decode, with_values), _DECODED)
 
@@ -38,37 +50,53 @@ def decode_workbooks(files: DataFrame, with_values: bool = True) -> DataFrame:
 def _decode(
     with_values: bool, publisher_id: int, path: str, content: bytes | None, tree: str | None
 ) -> Iterator[tuple]:
-    try:
-        with open_file(path, content, tree) as source:
-            content = source.read()
-        *layout, rows = read_active_sheet(content)
-    except Unreadable as problem:
-        yield publisher_id, path, None if content is None else len(content), *problem.args, 0, None, None, True, []
-        return
-    rows = iter(rows if with_values else ())
-    for piece in count():
-        some = list(islice(rows, ROWS_PER_PIECE))
-        if piece and not some:
+    size = None
+    with ExitStack() as opened:
+        try:
+            source = opened.enter_context(open_file(path, content, tree))
+            size = source.seek(0, io.SEEK_END)
+            source.seek(0)
+            sheet = read_active_sheet(io.BytesIO(source.read()) if size <= FETCHED_BYTES else source)
+        except Unreadable as problem:
+            yield publisher_id, path, size, *problem.args, 0, None, None, True, [], []
             return
-        yield publisher_id, path, len(content), None, None, piece, *layout, some
+        file = publisher_id, path, size, None, None
+        layout = sheet.declared_cols, sheet.from_1904, sheet.in_order and sheet.other_strings is None
+        rows, strings = map(_pieces, (sheet.rows, sheet.other_strings or ()) if with_values else ((), ()))
+        yield *file, 0, *layout, next(rows, []), []
+        yield from ((*file, piece, *layout, some, []) for piece, some in enumerate(rows, 1))
+        yield from ((*file, None, *layout, [], some) for some in strings)
+
+
+def _pieces(items: Iterable) -> Iterator[list]:
+    items = iter(items)
+    while some := list(islice(items, ROWS_PER_PIECE)):
+        yield some
+
+
+def has_whole_rows(decoded: DataFrame) -> bool:
+    """Whether every row of these staged workbooks is complete as it stands, which spares a join and a shuffle."""
+    return decoded.where(~F.col("whole_rows")).isEmpty()
 
 
-def typed_rows(decoded: DataFrame, all_in_order: bool = False) -> DataFrame:
+def typed_rows(decoded: DataFrame, all_whole: bool = False, scratch: Scratch | None = None) -> DataFrame:
     """One row per sheet row of decoded workbooks, with its `cells` as an array of `col_idx` and `cell`.
 
-    A sheet that stores its rows out of order may give one in several parts. Only such sheets are shuffled to bring
-    those together, and with `all_in_order` there are known to be none.
+    Only sheets without `whole_rows` are shuffled to complete them, and with `all_whole` there are known to be none.
     """
-    rows = _rows(decoded.where("in_order"))
-    if not all_in_order:
-        parts = _rows(decoded.where(~F.col("in_order"))).groupBy(*SHEET_ROW, "declared_cols", "from_1904")
-        rows = rows.unionByName(parts.agg(F.flatten(F.collect_set("stored")).alias("stored")))
+    rows = _rows(decoded.where("whole_rows"))
+    if not all_whole:
+        values = _spelt_out(decoded.where(~F.col("whole_rows")), scratch)
+        in_order = F.sort_array(F.collect_set(F.struct("place", "value")))["value"]
+        rows = rows.unionByName(values.groupBy(*SHEET_ROW, "declared_cols", "from_1904").agg(in_order.alias("stored")))
     return rows.select(*SHEET_ROW, "declared_cols", _cells_of_row().alias("cells"))
 
 
-def typed_cells(decoded: DataFrame) -> DataFrame:
+def typed_cells(decoded: DataFrame, all_whole: bool = False, scratch: Scratch | None = None) -> DataFrame:
     """Decoded workbooks in the shape of the `sheet_cells` table."""
-    values = _rows(decoded).withColumn("value", F.explode("stored"))
+    values = _values(decoded.where("whole_rows"))
+    if not all_whole:
+        values = values.unionByName(_spelt_out(decoded.where(~F.col("whole_rows")), scratch))
     return values.select(*FILE, "declared_cols", "row_idx", "value.col_idx", _cell(F.col("value")).alias("cell"))
 
 
@@ -76,6 +104,22 @@ def _rows(decoded: DataFrame) -> DataFrame:
     return decoded.select(*FILE, "declared_cols", "from_1904", F.inline("rows"))
 
 
+def _values(decoded: DataFrame) -> DataFrame:
+    """Each stored `value`, with its `place` in the part of the row that it came in."""
+    return _rows(decoded).select("*", F.posexplode("stored").alias("place", "value")).drop("stored")
+
+
+def _spelt_out(decoded: DataFrame, scratch: Scratch | None) -> DataFrame:
+    """`_values` with the text in place of each reference. A string that many rows use is no hot key."""
+    strings = (scratch or Scratch(decoded.sparkSession)).stage(decoded.select(*FILE, F.inline("strings")))
+    values, value = _values(decoded), F.col("value")
+    refers = value["stored_as"] == "shared"
+    references = values.where(refers).withColumn("string_no", value["num"].try_cast("long"))
+    texts = join_lookup(references, strings, [*FILE, "string_no"], ["row_idx"])
+    as_text = value.withField("stored_as", F.lit("str")).withField("text", F.col("text"))
+    return values.where(~refers).unionByName(texts.withColumn("value", as_text).drop("string_no", "text"))
+
+
 @cache
 def _cells_of_row() -> Column:
     return F.transform("stored", lambda value: F.struct(value["col_idx"].alias("col_idx"), _cell(value).alias("cell")))

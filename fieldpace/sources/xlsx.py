@@ -1,17 +1,20 @@
 """Just enough of SpreadsheetML (ECMA-376) to list the stored values of an active sheet."""
 
-import io
 import posixpath
 import re
-from collections.abc import Iterable, Iterator
+import sys
+from collections.abc import Generator, Iterable, Iterator
+from itertools import islice
 from string import ascii_uppercase
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
 
 from fieldpace.sources.packages import Package, Unreadable
 
 # A sheet with more rows is read twice instead of being held: first to check it, and then to hand its rows on.
 HELD_ROWS = 20_000
+# The memory for shared strings. Cells only refer to those beyond it, which are handed on like rows.
+HELD_STRING_BYTES = 16 << 20
 # Row numbers are stored as 32-bit integers.
 _ROW_NUMBERS = range(1, 2**31)
 
@@ -28,18 +31,20 @@ class Sheet(NamedTuple):
     """A sheet's rows as they are stored, each as its number and values. Unless they are `in_order`, one may recur.
 
     A value is `(column, stored_as, text, number)`, stored as `str`, `bool`, `num`, `serial` (a number
-    in a date format) or `iso` (a date as ISO 8601 text).
+    in a date format), `iso` (a date as ISO 8601 text) or `shared` (the number of a text in `other_strings`).
+    Those are None unless the workbook has more strings than are held.
     """
 
     declared_cols: int | None
     from_1904: bool
     in_order: bool
     rows: Iterable[tuple[int, list[tuple]]]
+    other_strings: Iterator[tuple[int, str]] | None
 
 
-def read_active_sheet(content: bytes) -> Sheet:
+def read_active_sheet(source: BinaryIO) -> Sheet:
     """The whole file is checked before any row is given. No more than `HELD_ROWS` rows are ever in memory."""
-    package = Package(io.BytesIO(content))
+    package = Package(source)
     try:
         book_part = _related_parts(package, "")["officeDocument"]
         book = ElementTree.fromstring(package.read(book_part))
@@ -52,10 +57,7 @@ def read_active_sheet(content: bytes) -> Sheet:
         [sheet_id] = [value for name, value in active.items() if name.endswith("}id")]
         from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
 
-        strings = {}
-        if "sharedStrings" in parts:
-            table = ElementTree.fromstring(package.read(parts["sharedStrings"]))
-            strings = dict(enumerate(_joined_runs(item, ns) for item in table.findall(f"{ns}si")))
+        strings = _SharedStrings(package, parts.get("sharedStrings"), ns, HELD_STRING_BYTES)
         date_styles = _date_styles(package.read(parts["styles"]), ns) if "styles" in parts else set()
         sheet = _SheetReader(package, parts[sheet_id], ns, strings, date_styles)
         in_order, rows = sheet.checked_rows()
@@ -63,7 +65,7 @@ def read_active_sheet(content: bytes) -> Sheet:
         package.verify()
         raise Unreadable("bad_workbook", repr(error)) from error
     package.verify()
-    return Sheet(sheet.declared_cols, from_1904, in_order, rows)
+    return Sheet(sheet.declared_cols, from_1904, in_order, rows, strings.others())
 
 
 def _related_parts(package: Package, part: str) -> dict[str, str]:
@@ -77,6 +79,25 @@ def _related_parts(package: Package, part: str) -> dict[str, str]:
     return related
 
 
+def _streamed(
+    package: Package, part: str, parents: str, tag: str
+) -> Generator[ElementTree.Element, None, ElementTree.Element]:
+    """The children of `parents` with this tag, and in the end the rest of the document.
+
+    Finished children are taken out of the tree as it grows. The XML is checked to its very end.
+    """
+    builder = ElementTree.TreeBuilder()
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+    for chunk in package.chunks(package.by_name[part]):
+        for parent in document.findall(parents):
+            yield from (element for element in parent[:-1] if element.tag == tag)
+            del parent[:-1]
+        parser.feed(chunk)
+    parser.close()
+    yield from document.iterfind(f"{parents}/{tag}")
+    return document
+
+
 def _joined_runs(item: ElementTree.Element, ns: str) -> str:
     return "".join([part.findtext(f"{ns}t", "") for part in (item, *item.findall(f"{ns}r"))])
 
@@ -98,11 +119,37 @@ def _column_number(letters: str) -> int:
     return sum((ord(letter) - 64) * 26**place for place, letter in enumerate(reversed(letters.upper())))
 
 
+class _SharedStrings:
+    """A workbook's table of strings, checked whole, of which the first `held_bytes` are kept."""
+
+    def __init__(self, package: Package, part: str | None, ns: str, held_bytes: int):
+        self.package, self.part, self.ns = package, part, ns
+        self.held, self.count = [], 0
+        for text in self._texts():
+            self.count += 1
+            if (held_bytes := held_bytes - sys.getsizeof(text)) >= 0:
+                self.held.append(text)
+
+    def value(self, column: int, number: int) -> tuple:
+        """The value of a cell that names a string by its number."""
+        if not 0 <= number < self.count:
+            raise KeyError(number)
+        return (column, "str", self.held[number], None) if number < len(self.held) else (column, "shared", None, number)
+
+    def others(self) -> Iterator[tuple[int, str]] | None:
+        """The strings that aren't held, with their numbers, read a second time."""
+        return islice(enumerate(self._texts()), len(self.held), None) if len(self.held) < self.count else None
+
+    def _texts(self) -> Iterator[str]:
+        items = _streamed(self.package, self.part, "*", f"{self.ns}si") if self.part else ()
+        return (_joined_runs(item, self.ns) for item in items)
+
+
 class _SheetReader:
     """The rows of one sheet. `declared_cols` is known once they have been read."""
 
-    def __init__(self, package: Package, part: str, ns: str, strings: dict[int, str], date_styles: set[str]):
-        self.package, self.member, self.ns = package, package.by_name[part], ns
+    def __init__(self, package: Package, part: str, ns: str, strings: _SharedStrings, date_styles: set[str]):
+        self.package, self.part, self.ns = package, part, ns
         self.strings, self.date_styles, self.declared_cols = strings, date_styles, None
 
     def checked_rows(self) -> tuple[bool, Iterable[tuple[int, list[tuple]]]]:
@@ -115,16 +162,7 @@ class _SheetReader:
         return in_order, held if len(held) <= HELD_ROWS else self._rows()
 
     def _row_elements(self) -> Iterator[ElementTree.Element]:
-        """Finished rows are taken out of the tree as it grows. The XML is checked to its very end."""
-        builder, row_tag = ElementTree.TreeBuilder(), f"{self.ns}row"
-        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
-        for chunk in self.package.chunks(self.member):
-            for body in document.findall(f"*/{self.ns}sheetData"):
-                yield from (element for element in body[:-1] if element.tag == row_tag)
-                del body[:-1]
-            parser.feed(chunk)
-        parser.close()
-        yield from document.iterfind(f"*/{self.ns}sheetData/{row_tag}")
+        document = yield from _streamed(self.package, self.part, f"*/{self.ns}sheetData", f"{self.ns}row")
         for declared in document.iterfind(f"*/{self.ns}dimension"):
             last = _LAST_COLUMN.search(declared.get("ref", ""))
             self.declared_cols = last and _column_number(last[1])
@@ -153,7 +191,7 @@ class _SheetReader:
                 stored_as = "serial" if cell.get("s", "0") in self.date_styles else "num"
                 values.append((column, stored_as, None, float(stored)))
             elif cell_type == "s":
-                values.append((column, "str", self.strings[int(stored)], None))
+                values.append(self.strings.value(column, int(stored)))
             elif cell_type == "b":
                 values.append((column, "bool", None, float(stored in ("1", "true"))))
             else:

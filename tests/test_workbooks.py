@@ -9,6 +9,7 @@ import tracemalloc
 import zipfile
 from datetime import date
 
+import pyarrow as pa
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
@@ -223,7 +224,7 @@ def test_a_long_sheet_out_of_order_is_decoded_in_bounded_memory(monkeypatch):
         content = package(f"<sheetData>{xml}</sheetData>")
         tracemalloc.start()
         try:
-            sheet = xlsx.read_active_sheet(content)
+            sheet = xlsx.read_active_sheet(io.BytesIO(content))
             assert not sheet.in_order and sum(1 for _ in sheet.rows) == rows
             return tracemalloc.get_traced_memory()[1]
         finally:
@@ -245,7 +246,7 @@ def test_the_parts_of_scattered_rows_are_brought_together(spark, vocabulary):
 
 
 def test_a_failing_read_is_not_taken_for_a_damaged_file():
-    class Flaky(io.BytesIO):
+    class Flaky(pa.BufferReader):
         def read(self, size=None):
             raise OSError("connection reset")
 
