@@ -20,6 +20,7 @@ from fieldpace.operators.groups import broadcast_if_small
 from fieldpace.storage import Scratch, stage
 
 PIECE_ROWS = 256
+WHOLE = 0
 FAULTS = ("blank", "duplicate", "truncated")
 COUNTS = ("gaps", *FAULTS, "illegal", "cost")
 
@@ -35,7 +36,7 @@ def repair_conversations(turns: DataFrame, piece_rows: int = PIECE_ROWS) -> Data
     """One row per `conv_id` and `piece` of up to `piece_rows` rows, with its `COUNTS`, `audit` and repaired `turns`.
 
     A conversation's counts are the sums over its pieces, and its audit and turns are theirs in `piece` order.
-    `piece_rows` changes none of these.
+    `piece_rows` changes none of these. A piece is numbered `WHOLE` if and only if its conversation wasn't cut.
 
     A row's first fault counts: it is `blank`, a `duplicate` of an earlier role and text, or `truncated` if it doesn't
     end in `.`, `!` or `?`. `gaps` counts the turn numbers that are skipped, and `illegal` the neighbours whose roles'
@@ -56,7 +57,7 @@ def repair_conversations(turns: DataFrame, piece_rows: int = PIECE_ROWS) -> Data
     long_ids = broadcast_if_small(stage(sizes.where(F.col("count") > piece_rows)))
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
 
-    short = rows.join(long_ids, is_long, "left_anti").withColumns({"place": F.lit(0), "repeats": F.lit(False)})
+    short = rows.join(long_ids, is_long, "left_anti").withColumns({"place": F.lit(WHOLE), "repeats": F.lit(False)})
     from_start_to_end = {"entry": F.lit(NOTHING), "goal": F.lit(None), "before": F.lit(None)}
     pieces = _packed(short, piece_rows).withColumns(from_start_to_end)
     if not long_ids.isEmpty():
@@ -67,22 +68,25 @@ def repair_conversations(turns: DataFrame, piece_rows: int = PIECE_ROWS) -> Data
 def digest_repairs(pieces: DataFrame) -> DataFrame:
     """One row per `conv_id`: its `COUNTS`, `audit` and the `repaired_sha256` of its `role:text` lines.
 
-    SHA-256 is sequential, so a conversation's pieces stream through one task, which holds only the audit.
+    A conversation that wasn't cut is hashed where it was repaired, so its texts aren't shuffled again. SHA-256 is
+    sequential, so the pieces of any other stream through one task, which holds only the audit.
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for conv_id, conversation in groupby(rows_of(batches), lambda piece: piece[0]):
             totals, audits, text, separator = [0] * len(COUNTS), [], hashlib.sha256(), b""
-            for _, *counts, audit, lines in conversation:
+            for _, *counts, audit, hashed, lines in conversation:
                 totals = list(map(add, totals, counts))
                 audits.append(audit)
                 if lines:
                     text.update(separator + lines)
                     separator = b"\n"
-            yield conv_id, *totals, "".join(audits), text.hexdigest()
+            yield conv_id, *totals, "".join(audits), (hashed or text.digest()).hex()
 
     lines = F.concat_ws("\n", F.transform("turns", lambda turn: F.concat(turn["role"], F.lit(":"), turn["text"])))
-    ordered = pieces.select("conv_id", "piece", *COUNTS, "audit", lines.cast("binary").alias("lines"))
+    is_whole = F.col("piece") == WHOLE
+    hashed, unhashed = F.when(is_whole, F.unhex(F.sha2(lines, 256))), F.when(~is_whole, lines.cast("binary"))
+    ordered = pieces.select("conv_id", "piece", *COUNTS, "audit", hashed.alias("hashed"), unhashed.alias("lines"))
     ordered = ordered.repartition("conv_id").sortWithinPartitions("conv_id", "piece").drop("piece")
     schema = f"conv_id {dict(pieces.dtypes)['conv_id']}, {_VERDICT}, repaired_sha256 string"
     return map_batches(ordered, digest, schema)
@@ -101,7 +105,7 @@ def _cut(rows: DataFrame, piece_rows: int) -> DataFrame:
     with Scratch(rows.sparkSession) as scratch:
         told_apart = scratch.stage(rows.withColumn("place", F.monotonically_increasing_id()))
         ordered = told_apart.orderBy("conv_id", *_ORDER, "place")
-        placed = scratch.stage(ordered.withColumn("place", F.monotonically_increasing_id()))
+        placed = scratch.stage(ordered.withColumn("place", F.monotonically_increasing_id() + WHOLE + 1))
         firsts = placed.groupBy("conv_id", "role", F.sha2("text", 256)).agg(F.min("place").alias("place"))
         marked = placed.join(firsts.select("place", F.lit(False).alias("repeats")), "place", "left")
         return stage(_packed(marked.fillna({"repeats": True}), piece_rows))

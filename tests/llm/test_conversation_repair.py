@@ -9,7 +9,7 @@ from itertools import groupby, pairwise, product
 import pytest
 
 from fieldpace.llm import edit_search
-from fieldpace.llm.conversation_repair import digest_repairs, repair_conversations
+from fieldpace.llm.conversation_repair import WHOLE, digest_repairs, repair_conversations
 from fieldpace.llm.edit_search import cheapest_script
 from fieldpace.llm.queries import repair_digests
 from tests.support.tables import tuples
@@ -130,3 +130,12 @@ def test_conversations_without_rows_and_empty_tables(spark):
     nothing = (2, 0, 0, 0, 0, 0, 0, "", hashlib.sha256(b"").hexdigest())
     assert tuples(repair_digests(table.where("conv_id IS NULL"), table)) == [*expected_digests(rows[:1]), nothing]
     assert tuples(repair_digests(table.limit(0), table.limit(0))) == []
+
+
+def test_only_a_conversation_that_was_not_cut_is_hashed_as_one_piece(spark):
+    """The first piece of the first long conversation is the one that could be taken for a whole one."""
+    draw = random.Random(2)
+    rows = [*random_turns(draw, 1, 9), *random_turns(draw, 2, 4), (3, 0, "user", " ")]
+    pieces = repair_conversations(turns(spark, rows), 4)
+    assert tuples(pieces.where(pieces["piece"] == WHOLE), "conv_id") == [(2,), (3,)]
+    assert tuples(digest_repairs(pieces)) == expected_digests(rows)
