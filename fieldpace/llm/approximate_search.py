@@ -7,6 +7,7 @@ windows per shard, and none in a shard whose vectors are too short to beat what
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
@@ -81,7 +82,12 @@ def build_index(
 
 
 def search(index: DataFrame, queries: DataFrame, k: int, hashing: Hashing = Hashing()) -> DataFrame:
-    """`approximate_top_k` in a stored index."""
+    """`approximate_top_k` in a stored index.
+
+    Every block of queries needs its own copy of the index. So the blocks go in waves of just enough to fill the
+    cluster, and each wave's results are stored and its copies freed before the next: disk use doesn't grow with the
+    number of queries times that of vectors, and a lost executor costs no finished wave.
+    """
     if k < 1:
         raise ValueError("k must be positive.")
     spark = index.sparkSession
@@ -89,20 +95,28 @@ def search(index: DataFrame, queries: DataFrame, k: int, hashing: Hashing = Hash
         queries, shards = scratch.stage(_usable(queries)), index.count()
         count, width = queries.agg(F.count("*"), F.max(F.size("embedding"))).first()
         lanes = max(math.isqrt(shards), math.ceil(shards / _LANE_SHARDS), 1)
-        blocks = math.ceil(max(count * (width or 0) / BLOCK_VALUES, spark.sparkContext.defaultParallelism / lanes))
-
-        def each(number: int) -> Column:
-            return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(number - 1)))
-
-        block = F.pmod(F.xxhash64("vec_id", F.lit("block")), F.lit(blocks)).alias("block")
-        asking = queries.groupBy(block).agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
-        answering = index.withColumn("lane", F.col("shard") % lanes).withColumn("block", each(blocks))
-        # A block has no shard number, so it sorts ahead of its lane.
-        tiles = asking.withColumn("lane", each(lanes)).unionByName(answering, allowMissingColumns=True)
-        tiles = tiles.repartitionById(blocks * lanes, (F.col("block") * lanes + F.col("lane")).cast("int"))
-        found = tiles.sortWithinPartitions("shard").mapInArrow(lambda rows: _search_lane(rows, k, hashing), _FOUND)
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return stage(found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
+        blocks = math.ceil(spark.sparkContext.defaultParallelism / lanes)
+        waves = max(math.ceil(count * (width or 0) / (blocks * BLOCK_VALUES)), 1)
+        wave = F.pmod(F.xxhash64("vec_id", F.lit("wave")), F.lit(waves))
+        found = (_search_wave(index, queries.where(wave == each), blocks, lanes, k, hashing) for each in range(waves))
+        return reduce(DataFrame.union, map(stage, found))
+
+
+def _search_wave(index: DataFrame, queries: DataFrame, blocks: int, lanes: int, k: int, hashing: Hashing) -> DataFrame:
+    """One task for each block of these queries and each lane of the index."""
+
+    def each(number: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(number - 1)))
+
+    block = F.pmod(F.xxhash64("vec_id", F.lit("block")), F.lit(blocks)).alias("block")
+    asking = queries.groupBy(block).agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
+    answering = index.withColumn("lane", F.col("shard") % lanes).withColumn("block", each(blocks))
+    # A block has no shard number, so it sorts ahead of its lane.
+    tiles = asking.withColumn("lane", each(lanes)).unionByName(answering, allowMissingColumns=True)
+    tiles = tiles.repartitionById(blocks * lanes, (F.col("block") * lanes + F.col("lane")).cast("int"))
+    found = tiles.sortWithinPartitions("shard").mapInArrow(lambda rows: _search_lane(rows, k, hashing), _FOUND)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _search_lane(batches: Iterator[pa.RecordBatch], k: int, hashing: Hashing) -> Iterator[pa.RecordBatch]:

@@ -1,10 +1,12 @@
 """Collision-counting search, against scoring all pairs."""
 
+import re
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from fieldpace.llm import queries
+from fieldpace.llm import approximate_search, queries
 from fieldpace.llm.approximate_search import approximate_top_k, build_index, search
 from fieldpace.llm.collision_counting import Hashing, Nearest, Shard, at_least, sorted_arrays
 from fieldpace.storage import Scratch
@@ -89,6 +91,26 @@ def test_a_stored_index_of_many_shards_with_a_third_of_all_rows_tied(spark, tmp_
     assert tuples(approximate_top_k(shuffled.where("vec_id % 10 = 0"), shuffled, 5, shard_rows=64)) == found
 
 
+def test_many_queries_go_in_waves_that_free_their_copies_of_the_index(spark, monkeypatch):
+    table = vectors(spark, list(enumerate(SHAPES["clusters"][::10].tolist())))
+    shuffles = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    search_wave, files_before = approximate_search._search_wave, []
+
+    def watched(*arguments):
+        files_before.append(set(re.findall(r"shuffle_\w+\.data", shuffles.getAllFiles().mkString(" "))))
+        return search_wave(*arguments)
+
+    with Scratch(spark) as scratch:
+        index = scratch.stage(build_index(table, scratch, shard_rows=64))
+        at_once = tuples(search(index, table, 5))
+        monkeypatch.setattr(approximate_search, "BLOCK_VALUES", 150 * 32)
+        monkeypatch.setattr(approximate_search, "_search_wave", watched)
+        assert tuples(search(index, table, 5)) == at_once and len(at_once) == 5 * 600
+    assert len(files_before) == 4
+    # Spark frees files in the background, so those of the wave just before may still be there.
+    assert not (files_before[1] - files_before[0]) & files_before[3]
+
+
 def test_odd_vectors(spark):
     unusable = [(None, [9.0]), (5, None), (6, [1.0, None]), (7, [np.nan]), (8, [-np.inf]), (9, []), (10, [0.0, -0.0])]
     usable = [(1, [1.0, 0.5]), (1, [1.0, 0.5]), (2, [0.5]), (2, [7.0]), (3, [0.0, 0.0, 1e-200]), (4, [-1e200])]
