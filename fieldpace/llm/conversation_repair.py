@@ -59,7 +59,7 @@ def repair_conversations(turns: DataFrame, piece_rows: int = PIECE_ROWS) -> Data
 
     short = rows.join(long_ids, is_long, "left_anti").withColumns({"place": F.lit(WHOLE), "repeats": F.lit(False)})
     from_start_to_end = {"entry": F.lit(NOTHING), "goal": F.lit(None), "before": F.lit(None)}
-    pieces = _packed(short, piece_rows).withColumns(from_start_to_end)
+    pieces = _packed(short, "conv_id").withColumns(from_start_to_end)
     if not long_ids.isEmpty():
         pieces = pieces.unionByName(_joined(_cut(rows.join(long_ids, is_long, "left_semi"), piece_rows)))
     return map_rows(pieces, _repair, f"conv_id {dict(rows.dtypes)['conv_id']}, {_REPAIRS}")
@@ -92,12 +92,11 @@ def digest_repairs(pieces: DataFrame) -> DataFrame:
     return map_batches(ordered, digest, schema)
 
 
-def _packed(rows: DataFrame, piece_rows: int) -> DataFrame:
-    """Each `piece`, named by its first place, with its `rows` in order."""
-    keys = ["conv_id", "stretch"]
-    together = rows.withColumn("stretch", F.expr(f"place DIV {piece_rows}")).repartition(*keys).groupBy(*keys)
+def _packed(rows: DataFrame, *keys: str) -> DataFrame:
+    """Each group as a `piece`, named by its first place, with its `rows` in order."""
+    together = rows.repartition(*keys).groupBy(*keys)
     in_order = F.sort_array(F.collect_list(F.struct(*_ORDER, "repeats")))
-    return together.agg(F.min("place").alias("piece"), in_order.alias("rows")).drop("stretch")
+    return together.agg(F.min("place").alias("piece"), in_order.alias("rows")).select("conv_id", "piece", "rows")
 
 
 def _cut(rows: DataFrame, piece_rows: int) -> DataFrame:
@@ -108,7 +107,8 @@ def _cut(rows: DataFrame, piece_rows: int) -> DataFrame:
         placed = scratch.stage(ordered.withColumn("place", F.monotonically_increasing_id() + WHOLE + 1))
         firsts = placed.groupBy("conv_id", "role", F.sha2("text", 256)).agg(F.min("place").alias("place"))
         marked = placed.join(firsts.select("place", F.lit(False).alias("repeats")), "place", "left")
-        return stage(_packed(marked.fillna({"repeats": True}), piece_rows))
+        stretches = marked.fillna({"repeats": True}).withColumn("stretch", F.expr(f"place DIV {piece_rows}"))
+        return stage(_packed(stretches, "conv_id", "stretch"))
 
 
 def _joined(pieces: DataFrame) -> DataFrame:

@@ -139,3 +139,8 @@ def test_only_a_conversation_that_was_not_cut_is_hashed_as_one_piece(spark):
     pieces = repair_conversations(turns(spark, rows), 4)
     assert tuples(pieces.where(pieces["piece"] == WHOLE), "conv_id") == [(2,), (3,)]
     assert tuples(digest_repairs(pieces)) == expected_digests(rows)
+
+
+def test_the_texts_of_uncut_conversations_are_shuffled_once(spark, capsys):
+    repair_conversations(turns(spark, random_turns(random.Random(3), 1, 5))).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
