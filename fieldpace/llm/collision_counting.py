@@ -7,6 +7,7 @@ for hashing again with wider buckets.
 """
 
 import math
+import sys
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -66,7 +67,6 @@ class Nearest:
 
     def offer(self, query: np.ndarray, vec_id: np.ndarray, score: np.ndarray) -> None:
         """Take in pairs that weren't offered before."""
-        self.verified += len(score)
         good = score >= self.kth_score[query]
         both = zip((self.query, self.vec_id, self.score), (query, vec_id, score))
         query, vec_id, score = (np.concatenate([held, new[good]]) for held, new in both)
@@ -115,9 +115,12 @@ class Shard:
             fresh = self._frequent(centres[active], _REACH * radii[active]) & ~verified[active]
             verified[active] |= fresh
             flags = np.unpackbits(fresh.view(np.uint8), axis=1, count=len(self.vec_ids), bitorder="little")
-            asking, places = np.divmod(np.flatnonzero(flags.view(bool)), len(self.vec_ids))
-            others = query_ids[active[asking]] != self.vec_ids[places]
-            asking, places = active[asking[others]], places[others]
+            contenders = []
+            for row, is_candidate in zip(active, flags.view(bool) & (query_ids[active, None] != self.vec_ids)):
+                places = np.flatnonzero(is_candidate)
+                nearest.verified += len(places)
+                contenders += [self._contenders(queries[row], lengths[row], places, nearest.kth_score[row], nearest.k)]
+            asking, places = np.repeat(active, list(map(len, contenders))), np.concatenate(contenders)
             nearest.offer(asking, self.vec_ids[places], self._inner_products(queries, asking, places))
             needed = radius_needed()
             active = active[radii[active] < needed[active]]
@@ -135,6 +138,17 @@ class Shard:
             found.append(at_least(windows, self.threshold))
         return np.concatenate(found)
 
+    def _contenders(self, query: np.ndarray, length: float, places: np.ndarray, kth_score: float, k: int) -> np.ndarray:
+        """The candidates that may still rank: a fast product rules out those that miss by more than rounding can."""
+        largest = float(length) * float(self.longest)
+        if largest > sys.float_info.max / 4:
+            return places
+        error = 4 * len(query) * (sys.float_info.epsilon * largest + sys.float_info.min)
+        scores = self.vectors.take(places, axis=0) @ query
+        if len(scores) > k:
+            kth_score = max(kth_score, np.partition(scores, -k)[-k] - error)
+        return places[scores + error >= kth_score]
+
     def _inner_products(self, queries: np.ndarray, asking: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Summed from the first component to the last, so that equal vectors tie exactly."""
         scores, step = np.empty(len(places)), max(_VALUES_AT_ONCE // queries.shape[1], 1)
@@ -173,9 +187,9 @@ def _lifted(vectors: np.ndarray) -> tuple[np.ndarray, float]:
 
 def _lengths(vectors: np.ndarray) -> np.ndarray:
     """Without squaring a component, which could overflow or vanish."""
-    peaks = np.maximum(np.abs(vectors).max(axis=1), np.finfo(float).tiny)
+    peaks = np.maximum(np.abs(vectors).max(axis=1), sys.float_info.min)
     with np.errstate(over="ignore"):
-        return np.minimum(peaks * np.linalg.norm(vectors / peaks[:, None], axis=1), np.finfo(float).max)
+        return np.minimum(peaks * np.linalg.norm(vectors / peaks[:, None], axis=1), sys.float_info.max)
 
 
 def _distance(cosine: np.ndarray) -> np.ndarray:

@@ -62,6 +62,18 @@ def test_only_frequent_colliders_are_verified():
         assert searched(units, asked).verified < share * len(asked) * len(units)
 
 
+@pytest.mark.parametrize("scale", [1e-160, 1, 1e153])
+def test_ruling_out_by_a_fast_product_changes_nothing_even_among_near_ties(scale, monkeypatch):
+    """The permutations of one vector differ in their product with a constant one by rounding alone."""
+    draw, asked = np.random.default_rng(1), np.arange(0, 900, 50)
+    values = scale * draw.permuted(np.tile(draw.random(48), (900, 1)), axis=1)
+    values[0] = scale / 3
+    fast = searched(values, asked)
+    monkeypatch.setattr(Shard, "_contenders", lambda shard, query, length, places, *_: places)
+    plain = searched(values, asked)
+    assert (fast.vec_id.tolist(), fast.score.tolist()) == (plain.vec_id.tolist(), plain.score.tolist())
+
+
 def test_the_query_has_its_recall_and_exact_scores(spark):
     table = pq.read_table(f"{sample_dir('sf0.1')}/embeddings.parquet").sort_by("vec_id")
     values, asked = np.array(table["embedding"].to_pylist()), np.arange(0, table.num_rows, 20)
