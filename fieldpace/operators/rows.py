@@ -9,7 +9,7 @@ long sheet is spread too, if `sections.split_long_sheets` has cut it up.
 """
 
 from functools import cache, reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from fieldpace.vocabulary import AVERAGE_FRAGMENTS, CROP_HEADING, TABLE_HEADING
 # The layout of a report table. Columns count from 1, so labels stand in B and figures in C to G.
 LABEL_COLUMN = 2
 VALUE_COLUMNS = range(3, 8)
+TABLE_COLUMNS = range(LABEL_COLUMN, VALUE_COLUMNS.stop)
 MEASURE_COLUMNS = {"prev_year_pct": 3, "prev_week_pct": 4, "progress_pct": 5, "five_year_avg_pct": 6}
 # Some programs declare a bogus range such as `A1`. Such sheets are read to a default width.
 MIN_DECLARED_WIDTH = 4
@@ -144,7 +145,11 @@ def describe_rows(values: DataFrame) -> DataFrame:
 
 
 def describe_whole_rows(rows: DataFrame) -> DataFrame:
-    """What `describe_rows` gives and records need, for rows that hold their `cells` as an array."""
+    """What `describe_rows` gives and records need, for rows with a `cell_<n>` for each of the `TABLE_COLUMNS`.
+
+    A row with further cells is judged by the array of all its `cells` instead. That is several times slower, since
+    Spark interprets the functions that it applies to an array's elements.
+    """
     steps = _steps_for_whole_rows()
     return reduce(DataFrame.withColumns, steps, rows).select(*SHEET_ROW, "width", *steps[-1])
 
@@ -152,7 +157,50 @@ def describe_whole_rows(rows: DataFrame) -> DataFrame:
 @cache
 def _steps_for_whole_rows() -> list[dict[str, Column]]:
     """Cached, as building these expressions takes longer than running them on a small batch."""
+    texts, fractions, by_column = _steps_for_columns()
+    values, figures, ends, by_array = _steps_for_arrays()
+    described = F.struct(*(value.alias(name) for name, value in by_column.items()))
+    has_array = F.col("values").isNotNull()
+    return [
+        {"width": sheet_width(F.col("declared_cols"))},
+        texts | values,
+        fractions | figures,
+        {"described": described} | ends,
+        {name: F.when(has_array, value).otherwise(F.col("described")[name]) for name, value in by_array.items()},
+    ]
+
+
+def _steps_for_columns() -> list[dict[str, Column]]:
+    cells = {place: F.when(F.col("width") >= place, F.col(f"cell_{place}")) for place in TABLE_COLUMNS}
+    texts = {place: F.col(f"text_{place}") for place in TABLE_COLUMNS}
+    fractions = {place: F.col(f"fraction_{place}") for place in VALUE_COLUMNS}
+
+    def mentions(fragment: str) -> Column:
+        return reduce(or_, (texts[place].rlike(f"(?i){fragment}") for place in VALUE_COLUMNS)).eqNullSafe(True)
+
+    def fraction(place: int) -> Column:
+        return F.coalesce(number_of(cells[place]), parse_percentage(texts[place]))
 
+    def unreadable(place: int) -> Column:
+        return F.when(fractions[place].isNull() & (texts[place] != "-"), texts[place])
+
+    return [
+        {f"text_{place}": non_blank(text_of(cell)) for place, cell in cells.items()},
+        {f"fraction_{place}": fraction(place) for place in VALUE_COLUMNS},
+        {
+            "first_text": F.coalesce(*texts.values()),
+            "first_text_col": F.coalesce(*(F.when(text.isNotNull(), place) for place, text in texts.items())),
+            "label_b": texts[LABEL_COLUMN],
+            "announces_average": reduce(and_, map(mentions, AVERAGE_FRAGMENTS)),
+            "has_year_labels": sum(F.when(_is_year(cells[place]), 1).otherwise(0) for place in VALUE_COLUMNS) > 1,
+            "last_date": F.coalesce(*(date_of(cells[place]) for place in reversed(VALUE_COLUMNS))),
+            **{measure: fractions[place] for measure, place in MEASURE_COLUMNS.items()},
+            "unreadable": F.array(*map(unreadable, VALUE_COLUMNS)),
+        },
+    ]
+
+
+def _steps_for_arrays() -> list[dict[str, Column]]:
     def laid_out(entry: Column) -> Column:
         cell = entry["cell"]
         fields = {"text": non_blank(text_of(cell)), "number": number_of(cell), "date": date_of(cell)}
@@ -172,7 +220,6 @@ def _steps_for_whole_rows() -> list[dict[str, Column]]:
     in_width = F.filter("cells", lambda entry: entry["col_idx"] <= F.col("width"))
     years = F.filter("figures", lambda value: value["is_year"])["col_idx"]
     return [
-        {"width": sheet_width(F.col("declared_cols"))},
         {"values": F.transform(in_width, laid_out)},
         {
             "texts": F.filter("values", lambda value: value["text"].isNotNull()),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldpace.concurrency import run_together
 from fieldpace.operators.blocks import UnknownCropPolicy, findings_of, interpret_classified, records_of, reportable
 from fieldpace.operators.inventory import ingest_counts
-from fieldpace.operators.rows import classify_described, describe_whole_rows
+from fieldpace.operators.rows import TABLE_COLUMNS, classify_described, describe_whole_rows
 from fieldpace.operators.sections import ROWS_PER_SECTION, with_sections
 from fieldpace.operators.wording import workbook_contents
 from fieldpace.plans.reports import report_writers
@@ -69,7 +69,8 @@ def interpret_decoded(
     """`blocks.interpret_rows` for staged, decoded workbooks. Cells are shuffled only if rows aren't whole."""
     long_sheets = decoded.where(F.col("piece") == rows_per_section // ROWS_PER_PIECE).select(*FILE)
     all_short, all_whole = run_together(decoded.sparkSession, long_sheets.isEmpty, lambda: has_whole_rows(decoded))
-    rows = classify_described(describe_whole_rows(typed_rows(decoded, all_whole, scratch)), vocabulary.crop_labels)
+    rows = describe_whole_rows(typed_rows(decoded, TABLE_COLUMNS, all_whole, scratch))
+    rows = classify_described(rows, vocabulary.crop_labels)
     if not all_short:
         rows = with_sections(rows, stage(long_sheets), rows_per_section)
     return interpret_classified(rows, vocabulary, on_unknown_crop)

@@ -79,9 +79,12 @@ def has_whole_rows(decoded: DataFrame) -> bool:
     return decoded.where(~F.col("whole_rows")).isEmpty()
 
 
-def typed_rows(decoded: DataFrame, all_whole: bool = False, scratch: Scratch | None = None) -> DataFrame:
-    """One row per sheet row of decoded workbooks, with its `cells` as an array of `col_idx` and `cell`.
+def typed_rows(
+    decoded: DataFrame, columns: range, all_whole: bool = False, scratch: Scratch | None = None
+) -> DataFrame:
+    """One row per sheet row of decoded workbooks, with a `cell_<n>` for each of the `columns`.
 
+    Where those aren't all of a row, it has all its `cells` as an array of `col_idx` and `cell`. Otherwise that is null.
     Only sheets without `whole_rows` are shuffled to complete them, and with `all_whole` there are known to be none.
     """
     rows = _rows(decoded.where("whole_rows"))
@@ -89,7 +92,8 @@ def typed_rows(decoded: DataFrame, all_whole: bool = False, scratch: Scratch | N
         values = _spelt_out(decoded.where(~F.col("whole_rows")), scratch)
         in_order = F.sort_array(F.collect_set(F.struct("place", "value")))["value"]
         rows = rows.unionByName(values.groupBy(*SHEET_ROW, "declared_cols", "from_1904").agg(in_order.alias("stored")))
-    return rows.select(*SHEET_ROW, "declared_cols", _cells_of_row().alias("cells"))
+    values, cells = _steps_to_type(columns)
+    return rows.withColumns(values).select(*SHEET_ROW, "declared_cols", *cells)
 
 
 def typed_cells(decoded: DataFrame, all_whole: bool = False, scratch: Scratch | None = None) -> DataFrame:
@@ -121,8 +125,12 @@ def _spelt_out(decoded: DataFrame, scratch: Scratch | None) -> DataFrame:
 
 
 @cache
-def _cells_of_row() -> Column:
-    return F.transform("stored", lambda value: F.struct(value["col_idx"].alias("col_idx"), _cell(value).alias("cell")))
+def _steps_to_type(columns: range) -> tuple[dict[str, Column], list[Column]]:
+    places = {f"cell_{column}": F.array_position("stored.col_idx", column).cast("int") for column in columns}
+    has_more = F.size("stored") > sum(F.col(name).isNotNull().cast("int") for name in places)
+    cells = F.transform("stored", lambda value: F.struct(value["col_idx"].alias("col_idx"), _cell(value).alias("cell")))
+    typed = [*(_cell(F.col(name)).alias(name) for name in places), F.when(has_more, cells).alias("cells")]
+    return {name: F.get("stored", place - 1) for name, place in places.items()}, typed
 
 
 def _cell(value: Column) -> Column:
