@@ -1,5 +1,7 @@
 """Building blocks that stay balanced when one key holds a large share of all rows."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,10 @@ from pyspark.sql import functions as F
 SALTS = 1_024
 # Sizes are those of compressed files, which can take many times as much memory.
 MAX_BROADCAST_BYTES = 8 << 20
+# Keys repeat their few values, so that millions of them can lie in a file of that size.
+MAX_BROADCAST_KEYS = 100_000
+# Sorting or grouping this many records takes a few hundred megabytes.
+ROWS_PER_TASK = 500_000
 
 
 def is_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
@@ -19,6 +25,23 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     return F.broadcast(table) if is_small(table, max_bytes) else table
 
 
+def tasks_for(table: DataFrame, count: int | None = None) -> int:
+    """Enough tasks for all cores, and for `ROWS_PER_TASK` each of a stored table or of its known `count` of rows."""
+    count = table.count() if count is None else count
+    return max(table.sparkSession.sparkContext.defaultParallelism, math.ceil(count / ROWS_PER_TASK))
+
+
+def hashed_keys(table: DataFrame, keys: list[str]) -> DataFrame:
+    """A stored table as the right side of a semi-join or anti-join on `keys`, whose left side is then never sorted.
+
+    A few rows are broadcast. More are dealt to as many tasks as it takes for each to hold its share in memory.
+    """
+    count = table.count()
+    if count <= MAX_BROADCAST_KEYS:
+        return F.broadcast(table)
+    return table.repartition(tasks_for(table, count), *keys).hint("shuffle_hash")
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], salt_by: list[str], how="inner") -> DataFrame:
     """An inner or left join to a stored table with few rows per key, that never sends a hot key to one task.
 

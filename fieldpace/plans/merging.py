@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldpace.concurrency import run_together
+from fieldpace.functions.measures import in_range
+from fieldpace.operators import groups
 from fieldpace.operators.duplicates import keep_first
 from fieldpace.operators.merges import corrected_rows, latest_valid, missing_rows
 from fieldpace.operators.quality import with_broken_rules
@@ -17,7 +19,7 @@ from fieldpace.plans.reports import report_writers
 from fieldpace.schemas import PUBLISHED_COLUMNS
 from fieldpace.sources.dataset import Dataset
 from fieldpace.sources.months import months_of
-from fieldpace.storage import Scratch
+from fieldpace.storage import in_tasks
 
 
 def merge_records(
@@ -28,7 +30,7 @@ def merge_records(
     is_valid = F.col("broken_rules") == ""
     merged, _ = run_together(
         records.sparkSession,
-        lambda: _revise(published, keep_first(checked.where(is_valid)), output_dir, missing_rows, "merge"),
+        lambda: _revise(published, checked.where(is_valid), keep_first, output_dir, missing_rows, "merge"),
         *report_writers({"invalid_records": checked.where(~is_valid).distinct()}, output_dir),
     )
     return merged
@@ -36,17 +38,20 @@ def merge_records(
 
 def apply_corrections(published: DataFrame | None, records: DataFrame, output_dir: str) -> DataFrame:
     """Put in the most recently loaded record of each key, where it is new or its measures differ."""
-    return _revise(published, latest_valid(records), output_dir, corrected_rows, "correction")
+    candidates = records.where(in_range("progress_pct"))
+    return _revise(published, candidates, latest_valid, output_dir, corrected_rows, "correction")
 
 
 def _revise(
     published: DataFrame | None,
-    offered: DataFrame,
+    candidates: DataFrame,
+    choose: Callable[[DataFrame], DataFrame],
     output_dir: str,
     changes: Callable[[DataFrame, DataFrame], DataFrame],
     command: str,
 ) -> DataFrame:
-    dataset = Dataset(offered.sparkSession, output_dir)
+    """The shuffle in which one candidate of each key is chosen also takes it to its stored row."""
+    dataset = Dataset(candidates.sparkSession, output_dir)
 
     def start() -> int | None:
         if published is not None and dataset.versions.newest() is None:
@@ -54,8 +59,12 @@ def _revise(
             dataset.replace(table=published.select(*PUBLISHED_COLUMNS).withColumns(origin))
         return dataset.versions.newest()
 
-    with Scratch(dataset.spark) as scratch:
-        before, batch = run_together(dataset.spark, start, lambda: scratch.stage(offered.select(*PUBLISHED_COLUMNS)))
-        stored = dataset.rows_for(batch, months_of(batch))
-        dataset.change(table=changes(stored, batch).withColumn("changed_by", F.lit(command)))
+    before, months, count = run_together(dataset.spark, start, lambda: months_of(candidates), candidates.count)
+    if count <= groups.MAX_BROADCAST_KEYS:
+        stored = dataset.rows_for(candidates, months)
+    else:
+        stored = dataset.read(months=months).hint("merge")
+    offered = choose(candidates).select(*PUBLISHED_COLUMNS)
+    with in_tasks(dataset.spark, groups.tasks_for(candidates, count + dataset.stored_rows(months))):
+        dataset.change(table=changes(stored, offered).withColumn("changed_by", F.lit(command)))
     return dataset.actions_since(before)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpace.concurrency import run_together
-from fieldpace.operators.groups import broadcast_if_small
+from fieldpace.operators.groups import broadcast_if_small, hashed_keys
 from fieldpace.schemas import FILE, LANDINGS, LOCATED_RECORDS, LOGICAL_KEY, OPENED, PUBLISHED, PUBLISHED_COLUMNS
 from fieldpace.sources.formats import no_rows
 from fieldpace.sources.months import gathered_by_month, month_folder, read_months, stored_months, writing_months
@@ -61,6 +61,10 @@ class Dataset:
         """The current rows with the logical keys of a stored table, which lie in `months`."""
         return self.read(part, months).join(broadcast_if_small(keys.select(*LOGICAL_KEY)), LOGICAL_KEY, "left_semi")
 
+    def stored_rows(self, months: Collection[str]) -> int:
+        """How many rows the table's files hold in these months, superseded ones included."""
+        return self._stored("table", self.versions.live(), months).count()
+
     def actions_since(self, number: int | None) -> DataFrame:
         """The table with the last `action` on each row after that version, else `kept`, and the rows deleted since."""
         is_new = F.col("version") > (-1 if number is None else number)
@@ -119,8 +123,9 @@ class Dataset:
             return rows
         later = self._stored(keyed_in, versions[1:], months)
         later = later.select(*(F.col(name).alias(f"later_{name}") for name in (*key, "version")))
+        later = hashed_keys(later, later.columns[:-1]) if key == LOGICAL_KEY else broadcast_if_small(later)
         same_key = [F.col(name) == F.col(f"later_{name}") for name in key]
-        return rows.join(broadcast_if_small(later), [*same_key, F.col("version") < F.col("later_version")], "left_anti")
+        return rows.join(later, [*same_key, F.col("version") < F.col("later_version")], "left_anti")
 
     def _paths(self, part: str, versions: list[Version]) -> list[str]:
         paths = (f"{self.versions.folder}/{version.name}/{part}" for version in versions)

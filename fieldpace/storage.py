@@ -130,6 +130,17 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
     return default_setting(spark, _SHUFFLE_CLEANUP_SETTING, True)
 
 
+@contextmanager
+def in_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Cut the scans and shuffles of a block into that many tasks or more. Spark still merges those that are small."""
+    partitions = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    with (
+        default_setting(spark, "spark.sql.files.minPartitionNum", tasks),
+        default_setting(spark, "spark.sql.adaptive.coalescePartitions.initialPartitionNum", partitions),
+    ):
+        yield
+
+
 @contextmanager
 def default_setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
     """Use a setting that changes no result for the time of a block. A session that has set it keeps its choice."""
