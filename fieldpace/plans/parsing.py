@@ -23,9 +23,12 @@ from fieldpace.sources.workbooks import (
     typed_rows,
     unreadable_files,
 )
-from fieldpace.storage import Scratch, stage
+from fieldpace.storage import Scratch, in_tasks, stage
 from fieldpace.vocabulary import Vocabulary
 
+# With one scan task a core, Spark packs the largest files together, and the other cores wait for those tasks.
+_TASKS_PER_CORE = 4
+
 
 class Parsed(NamedTuple):
     """The records of some workbooks, the `file_verdicts` and `workbook_contents` of all, and reports by name."""
@@ -42,9 +45,10 @@ def parse_workbooks(
     scratch: Scratch | None = None,
 ) -> Parsed:
     """Parse the workbooks among `files`. Both costly steps are staged, so each runs once for all results."""
-    scratch = scratch or Scratch(files.sparkSession)
-    decoded = scratch.stage(decode_workbooks(files))
-    rows = scratch.stage(reportable(interpret_decoded(decoded, vocabulary, on_unknown_crop, scratch=scratch)))
+    spark, scratch = files.sparkSession, scratch or Scratch(files.sparkSession)
+    with in_tasks(spark, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism):
+        decoded = scratch.stage(decode_workbooks(files))
+        rows = scratch.stage(reportable(interpret_decoded(decoded, vocabulary, on_unknown_crop, scratch=scratch)))
     records, workbooks = records_of(rows), file_verdicts(decoded.where(F.col("piece") == 0), "workbook")
     reports = {
         "quarantine": unreadable_files(decoded, "workbook"),

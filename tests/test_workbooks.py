@@ -273,3 +273,16 @@ def test_blocks_written_to_a_workbook_are_parsed_back(spark, vocabulary, blocks)
     records = parse_workbooks(files_of(spark, {"a.xlsx": content}), vocabulary).records
     parsed = [row[1:] for row in tuples(records, "row_idx", "crop", "report_date", "state", "progress_pct")]
     assert parsed == [(CROPS[crop], day, *figure) for crop, day, figures in blocks for figure in figures.items()]
+
+
+def test_decoded_files_are_not_packed_into_one_task_a_core(spark, vocabulary, monkeypatch):
+    def noting_tasks(decoded, *args, **options):
+        tasks.append((len(decoded.inputFiles()), decoded.rdd.getNumPartitions()))
+        return interpret_decoded(decoded, *args, **options)
+
+    tasks, count = [], 3 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("fieldpace.plans.parsing.interpret_decoded", noting_tasks)
+    file = {"path": F.lit("a.xlsx"), "content": F.lit(workbook(block({"Bahia": 0.5})))}
+    files = spark.range(0, count, 1, count).toDF("publisher_id").withColumns(file)
+    assert parse_workbooks(files, vocabulary).records.count() == count
+    assert tasks == [(count, count)]
