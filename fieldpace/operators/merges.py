@@ -18,7 +18,9 @@ def latest_valid(records: DataFrame) -> DataFrame:
 
 def missing_rows(stored: DataFrame, offered: DataFrame) -> DataFrame:
     """The offered rows whose keys aren't stored, with the `action` `inserted`."""
-    return offered.join(stored, LOGICAL_KEY, "left_anti").select(*PUBLISHED_COLUMNS, F.lit("inserted").alias("action"))
+    # Spark would move an anti-join ahead of the choice among duplicates, and so shuffle every one of them.
+    compared = offered.join(stored.select(*LOGICAL_KEY, F.lit(True).alias("is_stored")), LOGICAL_KEY, "left")
+    return compared.where(F.col("is_stored").isNull()).select(*PUBLISHED_COLUMNS, F.lit("inserted").alias("action"))
 
 
 def corrected_rows(stored: DataFrame, offered: DataFrame) -> DataFrame:

@@ -34,10 +34,13 @@ class _Part(NamedTuple):
     keyed_in: str
     # What tells a row from the mere note that its key is gone.
     is_present: str = "true"
+    # What tells the later rows that may supersede a present one. A key is inserted only while it has none.
+    supersedes: str = "true"
 
 
+_TABLE = f"{PUBLISHED}, changed_by string, action string"
 _PARTS = {
-    "table": _Part(f"{PUBLISHED}, changed_by string, action string", LOGICAL_KEY, "table", "action <> 'deleted'"),
+    "table": _Part(_TABLE, LOGICAL_KEY, "table", "action <> 'deleted'", "action <> 'inserted'"),
     "records": _Part(LOCATED_RECORDS, FILE, "opened"),
     "opened": _Part(OPENED, FILE, "opened", "origin IS NOT NULL"),
     "landed": _Part(LANDINGS, FILE, "landed"),
@@ -55,7 +58,7 @@ class Dataset:
 
     def read(self, part: str = "table", months: Collection[str] | None = None) -> DataFrame:
         """A part's current rows, or those of some months."""
-        return self._current(part, months).where(_PARTS[part].is_present).drop("version")
+        return self._present(part, months).drop("version")
 
     def rows_for(self, keys: DataFrame, months: Collection[str], part: str = "table") -> DataFrame:
         """The current rows with the logical keys of a stored table, which lie in `months`."""
@@ -67,8 +70,10 @@ class Dataset:
 
     def actions_since(self, number: int | None) -> DataFrame:
         """The table with the last `action` on each row after that version, else `kept`, and the rows deleted since."""
-        is_new = F.col("version") > (-1 if number is None else number)
-        rows = self._current("table").where(is_new | F.expr(_PARTS["table"].is_present))
+        since = -1 if number is None else number
+        is_new, newer = F.col("version") > since, [each for each in self.versions.live() if each.number > since]
+        deleted = self._current("table", newer).where(is_new & ~F.expr(_PARTS["table"].is_present))
+        rows = self._present("table").union(deleted)
         return rows.select(*PUBLISHED_COLUMNS, F.when(is_new, F.col("action")).otherwise("kept").alias("action"))
 
     def months_changed(self, versions: list[Version]) -> set[str]:
@@ -92,7 +97,10 @@ class Dataset:
         self._commit(FULL, parts, alongside)
 
     def change(self, alongside: Iterable[Callable] = (), **parts: DataFrame) -> None:
-        """Insert, replace or delete rows in these parts, provided that the actions `alongside` succeed too."""
+        """Insert, replace or delete rows in these parts, provided that the actions `alongside` succeed too.
+
+        A row of the table may have the `action` `inserted` only if its key has no row at present.
+        """
         self._commit(CHANGES, parts, alongside)
 
     def compact(self) -> bool:
@@ -105,7 +113,7 @@ class Dataset:
             return False
         changes = [version for version in versions if version.kind == CHANGES]
         readings, months = self.readings() or (), self.months_changed(changes) | self._months_parsed(changes)
-        self._commit(COMPACTED, {part: self._current(part, months) for part in _PARTS}, (), months)
+        self._commit(COMPACTED, {part: self._current(part, versions, months) for part in _PARTS}, (), months)
         for reading in readings:
             self.note_reading(reading)
         return True
@@ -116,12 +124,18 @@ class Dataset:
         old_and_new = self._stored("opened", self.versions.live(), None).join(changed, FILE, "left_semi")
         return {month for (month,) in old_and_new.select(F.explode("months")).distinct().collect()}
 
-    def _current(self, part: str, months: Collection[str] | None = None) -> DataFrame:
-        versions, (_, key, keyed_in, _) = self.versions.live(), _PARTS[part]
+    def _present(self, part: str, months: Collection[str] | None = None) -> DataFrame:
+        *_, is_present, supersedes = _PARTS[part]
+        return self._current(part, self.versions.live(), months, supersedes).where(is_present)
+
+    def _current(
+        self, part: str, versions: list[Version], months: Collection[str] | None = None, supersedes: str = "true"
+    ) -> DataFrame:
+        _, key, keyed_in, *_ = _PARTS[part]
         rows = self._stored(part, versions, months)
         if len(versions) < 2:
             return rows
-        later = self._stored(keyed_in, versions[1:], months)
+        later = self._stored(keyed_in, versions[1:], months).where(supersedes)
         later = later.select(*(F.col(name).alias(f"later_{name}") for name in (*key, "version")))
         later = hashed_keys(later, later.columns[:-1]) if key == LOGICAL_KEY else broadcast_if_small(later)
         same_key = [F.col(name) == F.col(f"later_{name}") for name in key]

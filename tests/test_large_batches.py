@@ -35,3 +35,20 @@ def test_corrections_meet_the_table_in_one_shuffle_and_never_sort_it_again(spark
     changed = table.where(F.col("action") != "kept")
     assert tuples(changed, "state", "action") == [("Bahia", "updated"), ("Pará", "inserted")]
     assert tuples(table, "state", "progress_pct") == [("Acre", 0.5), ("Bahia", 0.7), ("Pará", 0.5)]
+
+
+def test_a_table_that_only_gained_rows_is_read_without_a_shuffle(spark, vocabulary, tmp_path, many_keys):
+    published = frame(spark, [record()], "published_progress")
+    records = frame(spark, [record(progress_pct=0.9), record(state="Acre")] * 2, "parsed_records")
+    table = merging.merge_records(published, records, vocabulary.crop_labels, tmp_path)
+    assert "hashpartitioning" not in plan_of(table)
+    assert tuples(table, "state", "progress_pct", "action") == [("Acre", 0.5, "inserted"), ("Bahia", 0.5, "kept")]
+
+
+def test_a_row_that_is_deleted_and_inserted_again_shows_once(spark, tmp_path, many_keys):
+    dataset = Dataset(spark, tmp_path)
+    for value, action in enumerate(["inserted", "deleted", "inserted", "updated", "deleted"]):
+        row = frame(spark, [record(progress_pct=value)], "published_progress")
+        dataset.change(table=row.withColumns({"changed_by": F.lit("update"), "action": F.lit(action)}))
+        assert tuples(dataset.actions_since(None), "progress_pct", "action") == [(value, action)]
+        assert tuples(dataset.read(), "progress_pct") == ([] if action == "deleted" else [(value,)])
