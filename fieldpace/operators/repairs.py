@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldpace.functions.measures import valid
-from fieldpace.operators.groups import first_per_group
+from fieldpace.operators.groups import first_per_group, tasks_for
 from fieldpace.operators.series import MAX_WEEKLY_GAP_DAYS, in_time, with_day_no
 from fieldpace.schemas import LOGICAL_KEY, MEASURES, PUBLISHED_COLUMNS, SERIES
 from fieldpace.storage import stage
@@ -18,6 +18,11 @@ _STANDARD_SEASON = r"\A[0-9]{4}(/[0-9]{2})?\z"
 _TWO_FULL_YEARS = r"\A([0-9]{4}) ?[/-] ?([0-9]{4})\z"
 
 
+def _across_seasons(published: DataFrame) -> DataFrame:
+    """The rows `with_day_no`, in the one shuffle that all windows here share. Its tasks don't grow with the table."""
+    return with_day_no(published.repartition(tasks_for(published), *_ACROSS_SEASONS))
+
+
 def with_standard_season(published: DataFrame, within_days: int = 28) -> DataFrame:
     """Add `standard_season`, the label that a row's season usually goes by, and the `basis` for it.
 
@@ -43,7 +48,7 @@ def with_standard_season(published: DataFrame, within_days: int = 28) -> DataFra
         .otherwise("unresolved")
     )
     return (
-        with_day_no(published)
+        _across_seasons(published)
         .withColumn("spelled", spelled)
         .withColumn("standard_season", F.coalesce("spelled", F.when(least == greatest, least)))
         .select(*published.columns, standard, basis.alias("basis"))
@@ -127,7 +132,8 @@ def repair_table(published: DataFrame, within_days: int = 28) -> Repaired:
         away = F.coalesce(found["day"] - sign * day, F.lit(within_days + 1))
         return F.struct(away.alias("away"), F.lit(sign).alias("side"), found["crop_season"].alias("label"))
 
-    rows = with_day_no(published).withColumn("mended", F.when(~is_standard, F.least(nearest(-1), nearest(1))["label"]))
+    rows = _across_seasons(published)
+    rows = rows.withColumn("mended", F.when(~is_standard, F.least(nearest(-1), nearest(1))["label"]))
     rows = rows.withColumns(
         {
             "old_season": F.when(F.col("mended").isNotNull(), label),

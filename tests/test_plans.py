@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from fieldpace.operators import groups
 from fieldpace.queries import catalog
+from fieldpace.sources.tables import read_table
 
 # Lazy queries with the most shuffles that each may use.
 SHUFFLES = {
@@ -43,6 +45,13 @@ def test_duplicates_are_dropped_before_the_shuffle(spark, data_dir):
     assert re.search(r"row_number\(\), 1, Partial", plan_of(spark, data_dir, "dedup_first"))
 
 
+@pytest.mark.parametrize("name", ["recovered_weeks", "season_label_repairs"])
+def test_seasons_are_mended_in_one_shuffle_whose_tasks_follow_the_rows(spark, data_dir, monkeypatch, name):
+    monkeypatch.setattr(groups, "ROWS_PER_TASK", read_table(spark, data_dir, "published_progress").count() // 20 + 1)
+    assert catalog.all_queries()[name](spark, data_dir).rdd.getNumPartitions() == 20
+    assert len(re.findall(r"^\(\d+\) Exchange", plan_of(spark, data_dir, name), re.MULTILINE)) == 1
+
+
 def test_scans_are_pruned_and_filtered(spark, data_dir):
     assert "content" not in plan_of(spark, data_dir, "pending_archives")
     assert "EqualTo(col_idx,2)" in plan_of(spark, data_dir, "fold_labels")
