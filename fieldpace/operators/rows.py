@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fieldpace.functions.cells import date_of, fraction_of, number_of, parse_percentage, text_of
 from fieldpace.functions.dates import week_columns
 from fieldpace.functions.text import non_blank, strip
+from fieldpace.operators.groups import tasks_for
 from fieldpace.operators.lookups import activity_of, opens_block, with_crop
 from fieldpace.schemas import FILE, SHEET_ROW
 from fieldpace.vocabulary import AVERAGE_FRAGMENTS, CROP_HEADING, TABLE_HEADING
@@ -309,6 +310,11 @@ def date_rows(values: DataFrame) -> DataFrame:
 
 
 def cell_fractions(cells: DataFrame) -> DataFrame:
-    """Every cell right of the labels, read as a fraction; null if it isn't one."""
+    """Every cell right of the labels, read as a fraction; null if it isn't one.
+
+    Nearly every cell is a group of its own, so cells are dealt out first. A scan task would hold all that it reads.
+    """
     figures = cells.where((F.col("col_idx") > LABEL_COLUMN) & F.col("cell").isNotNull())
-    return figures.groupBy(*SHEET_ROW, "col_idx").agg(F.max(fraction_of(F.col("cell"))).alias("fraction"))
+    fractions = figures.select(*SHEET_ROW, "col_idx", fraction_of(F.col("cell")).alias("fraction"))
+    by_cell = fractions.repartition(tasks_for(cells), *SHEET_ROW).groupBy(*SHEET_ROW, "col_idx")
+    return by_cell.agg(F.max("fraction").alias("fraction"))

@@ -61,3 +61,10 @@ def test_scans_are_pruned_and_filtered(spark, data_dir):
 
 def test_links_are_extracted_without_python(spark, data_dir):
     assert not re.search("Python|InArrow", plan_of(spark, data_dir, "safe_filenames"))
+
+
+def test_cells_are_grouped_only_in_tasks_of_bounded_size(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(groups, "ROWS_PER_TASK", read_table(spark, data_dir, "sheet_cells").count() // 20 + 1)
+    steps = re.findall(r"^\(\d+\) (Exchange|\w*Aggregate)", plan_of(spark, data_dir, "clean_percentages"), re.MULTILINE)
+    assert steps[0] == "Exchange" and steps.count("Exchange") == 1
+    assert catalog.all_queries()["clean_percentages"](spark, data_dir).rdd.getNumPartitions() == 20
