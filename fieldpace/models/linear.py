@@ -48,17 +48,15 @@ def fit_probability(examples: DataFrame, features: list[Column], label: Column,
 
 
 def _fit(examples: DataFrame, features: list[Column], label: Column, fallback: Column, family: str) -> Fit:
+    """`examples` are a stored table. Each pass derives the features anew, as they take many times its size."""
     labelled = examples.withColumn("label", label.cast("double")).where(F.col("label").isNotNull())
-    training = labelled.select(F.array(*features).alias("values"), "label").persist()
-    try:
-        varies = (F.min("label") < F.max("label")) & (F.min(F.xxhash64("values")) < F.max(F.xxhash64("values")))
-        size, mean, varies = training.agg(F.count("*"), F.avg("label"), varies).first()
-        if not varies:
-            return Fit(F.lit(mean) if size else fallback, size)
-        learner = GeneralizedLinearRegression(family=family, regParam=_RIDGE)
-        model = learner.fit(training.withColumn("features", array_to_vector(F.col("values"))))
-    finally:
-        training.unpersist()
+    training = labelled.select(F.array(*features).alias("values"), "label")
+    varies = (F.min("label") < F.max("label")) & (F.min(F.xxhash64("values")) < F.max(F.xxhash64("values")))
+    size, mean, varies = training.agg(F.count("*"), F.avg("label"), varies).first()
+    if not varies:
+        return Fit(F.lit(mean) if size else fallback, size)
+    learner = GeneralizedLinearRegression(family=family, regParam=_RIDGE)
+    model = learner.fit(training.withColumn("features", array_to_vector(F.col("values"))))
     terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features))
     linear = sum(terms, F.lit(model.intercept))
     return Fit(sigmoid(linear) if family == "binomial" else linear, size)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldpace.concurrency import run_together
-from fieldpace.models import forecasts
+from fieldpace.models import forecasts, linear
 from fieldpace.models.shapes import SHAPE, cluster_shapes
 from fieldpace.models.suspects import suspect_values
 from fieldpace.queries import catalog, learned
@@ -165,3 +165,16 @@ def test_planted_misprints_are_found_and_their_neighbours_left_alone(spark, read
     assert planted.isin(flagged.index).mean() >= 0.9
     assert flagged.index.isin(planted).mean() >= 0.7
     assert (flagged.likely_cause[flagged.index.isin(planted[:30])] == "decimal_shift").mean() >= 0.8
+
+
+def test_features_are_never_held_for_training(spark, monkeypatch):
+    def noting_plan(learner, examples):
+        plans.append(examples._jdf.queryExecution().optimizedPlan().toString())
+        return fit(learner, examples)
+
+    plans, fit, x = [], linear.GeneralizedLinearRegression.fit, F.col("id").cast("double")
+    monkeypatch.setattr(linear.GeneralizedLinearRegression, "fit", noting_plan)
+    line = linear.fit_value(spark.range(100), [x], 2 * x + 1, fallback=x)
+    [plan] = plans
+    assert "InMemoryRelation" not in plan
+    assert spark.range(50, 51).select(line.prediction).first()[0] == pytest.approx(101)
