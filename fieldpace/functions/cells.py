@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fieldpace.functions.text import strip
+from fieldpace.functions.text import captured, strip
 
 # An unsigned number, then only an optional percent sign and one footnote: asterisks, a remark in
 # parentheses, or digits and superscripts. The quantifiers never backtrack, as notes can be long.
@@ -31,8 +31,8 @@ def date_of(cell: Column) -> Column:
 
 def parse_percentage(text: Column) -> Column:
     """Stripped text on a 0-100 scale as a fraction: `0,5% **` is 0.005. Null if unreadable."""
-    annotated = F.replace(F.regexp_extract(text, _ANNOTATED_NUMBER, 1), F.lit(","), F.lit("."))
-    open_ended = F.regexp_extract(text, _OPEN_ENDED_NUMBER, 1)
+    annotated = F.replace(captured(text, _ANNOTATED_NUMBER), F.lit(","), F.lit("."))
+    open_ended = captured(text, _OPEN_ENDED_NUMBER)
     return F.coalesce(annotated.try_cast("double"), open_ended.try_cast("double")) / 100
 
 

@@ -7,6 +7,8 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fieldpace.functions.text import captured
+
 
 def base_name(path: Column | str) -> Column:
     """The part after the last slash."""
@@ -20,12 +22,12 @@ def top_folder(path: Column | str) -> Column:
 
 def folder_year(path: Column | str) -> Column:
     """The year of the year folder that the path lies under, at any depth; null if there is none."""
-    return F.regexp_extract(path, r"\A([0-9]{4})/", 1).try_cast("int")
+    return captured(path, r"\A([0-9]{4})/").try_cast("int")
 
 
 def archive_year(path: Column | str) -> Column:
     """The year of a yearly archive, `<year>.zip`; null for any other path."""
-    return F.regexp_extract(path, r"\A([0-9]{4})\.zip\z", 1).try_cast("int")
+    return captured(path, r"\A([0-9]{4})\.zip\z").try_cast("int")
 
 
 def archive_of(path: Column | str) -> Column:

@@ -22,6 +22,14 @@ def non_blank(text: Column | str) -> Column:
     return F.nullif(strip(text), F.lit(""))
 
 
+def captured(text: Column | str, pattern: str) -> Column:
+    """The first group of the pattern's first match, or null without one.
+
+    `regexp_extract` gives empty text there, and `try_cast` builds and catches an exception for each such value.
+    """
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
+
+
 def collapse(text: Column | str) -> Column:
     """The text with each run of white space replaced by one space."""
     return F.regexp_replace(text, r"(?U)\s+", " ")
