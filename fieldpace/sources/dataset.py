@@ -62,7 +62,8 @@ class Dataset:
 
     def rows_for(self, keys: DataFrame, months: Collection[str], part: str = "table") -> DataFrame:
         """The current rows with the logical keys of a stored table, which lie in `months`."""
-        return self.read(part, months).join(broadcast_if_small(keys.select(*LOGICAL_KEY)), LOGICAL_KEY, "left_semi")
+        keys = hashed_keys(keys.select(*LOGICAL_KEY), LOGICAL_KEY)
+        return self.read(part, months).join(keys, LOGICAL_KEY, "left_semi")
 
     def stored_rows(self, months: Collection[str]) -> int:
         """How many rows the table's files hold in these months, superseded ones included."""

@@ -52,3 +52,13 @@ def test_a_row_that_is_deleted_and_inserted_again_shows_once(spark, tmp_path, ma
         dataset.change(table=row.withColumns({"changed_by": F.lit("update"), "action": F.lit(action)}))
         assert tuples(dataset.actions_since(None), "progress_pct", "action") == [(value, action)]
         assert tuples(dataset.read(), "progress_pct") == ([] if action == "deleted" else [(value,)])
+
+
+def test_many_keys_in_a_small_file_are_not_broadcast(spark, tmp_path):
+    dataset, rows = Dataset(spark, tmp_path), frame(spark, [record(), record(state="Acre")], "published_progress")
+    dataset.replace(table=rows.withColumns({"changed_by": F.lit("update"), "action": F.lit("inserted")}))
+    publishers = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(150_000)))
+    keys = stage(rows.where(F.col("state") == "Acre").withColumn("publisher_id", publishers))
+    many, few = (dataset.rows_for(some, ["2025-11"]) for some in (keys, keys.where(F.col("publisher_id") < 10)))
+    assert groups.is_small(keys) and "Broadcast" not in plan_of(many) and "Broadcast" in plan_of(few)
+    assert tuples(many, "state") == tuples(few, "state") == [("Acre",)]
