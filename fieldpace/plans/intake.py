@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldpace.concurrency import run_together
@@ -18,7 +18,7 @@ from fieldpace.operators.groups import broadcast_if_small
 from fieldpace.operators.inventory import archives_in_time
 from fieldpace.operators.merges import differences
 from fieldpace.operators.wording import read_differently
-from fieldpace.plans.parsing import Parsed, parse_workbooks
+from fieldpace.plans.parsing import Parsed, parse_workbooks, reading_of
 from fieldpace.plans.reports import log
 from fieldpace.plans.unpacking import ARCHIVE, FORCED, TREE, opened_files, with_members
 from fieldpace.schemas import FILE, LANDING, LOGICAL_KEY
@@ -28,6 +28,7 @@ from fieldpace.sources.months import months_of
 from fieldpace.sources.packages import CANNOT_OPEN
 from fieldpace.sources.tables import spread
 from fieldpace.sources.trees import openable
+from fieldpace.sources.workbooks import workbook_digests
 from fieldpace.storage import Scratch
 from fieldpace.vocabulary import Vocabulary
 
@@ -71,15 +72,21 @@ class Intake:
             if not archives.where("counts").isEmpty():
                 unpacked = unpack_archives(delivered(arrivals, archives.where("counts")), scratch)
                 workbooks = with_members(workbooks, unpacked, scratch, force, tree)
+            outdated, moved = self._outdated_files(archives, force), None
+            if force and self._is_read_alike():
+                same = scratch.stage(self._unchanged(workbooks, unpacked))
+                replaced = scratch.stage(workbooks.select(*FILE).join(same, FILE, "left_anti"))
+                workbooks = workbooks.join(broadcast_if_small(replaced), FILE, "left_semi")
+                outdated, moved = outdated.join(same, FILE, "left_anti"), same.where("is_moved").drop("is_moved")
             parsed, withdrawn = run_together(
                 dataset.spark,
                 lambda: parse_workbooks(workbooks, self.vocabulary, self.on_unknown_crop, scratch),
-                lambda: self._withdrawal(workbooks.select(*FILE).union(self._outdated_files(archives, force)), scratch),
+                lambda: self._withdrawal(workbooks.select(*FILE).union(outdated), scratch),
             )
             opened = opened_files(parsed.workbooks, unpacked, FORCED if force else ARCHIVE)
             only_retried = retry and new.where("NOT is_retry").isEmpty()
             if not (only_retried and opened.where(~F.col("reason").eqNullSafe(CANNOT_OPEN)).isEmpty()):
-                self._settle(parsed, opened, withdrawn, landed=new.select(*LANDING))
+                self._settle(parsed, opened, withdrawn, moved, landed=new.select(*LANDING))
 
     def reinterpret(self, files: DataFrame) -> bool:
         """Parse again the workbooks in which the vocabulary reads a label differently. True if all could be opened.
@@ -129,6 +136,23 @@ class Intake:
             opened = _of_same_years(opened.where(F.col("origin") == ARCHIVE), archives)
         return opened.select(*FILE)
 
+    def _is_read_alike(self) -> bool:
+        """Whether what is stored was parsed with these settings, and its duplicates were ranked by path alone."""
+        is_noted = reading_of(self.vocabulary, self.on_unknown_crop) in (self.dataset.readings() or ())
+        return is_noted and self.dataset.read("landed").where(F.isnull("landed_at")).isEmpty()
+
+    def _unchanged(self, workbooks: DataFrame, unpacked: DataFrame) -> DataFrame:
+        """The workbooks with the very bytes that were parsed, their `origin` under force, and if that `is_moved`."""
+
+        def digests(unknown: str) -> Column:
+            return F.sort_array(F.collect_list(F.coalesce("sha256", F.lit(unknown)))).alias("digests")
+
+        before = self.dataset.read("opened").groupBy(*FILE).agg(digests("not noted"), F.min("origin").alias("was"))
+        same = workbook_digests(workbooks).groupBy(*FILE).agg(digests(CANNOT_OPEN)).join(before, [*FILE, "digests"])
+        members = members_of(unpacked).select(*FILE, F.lit(FORCED).alias("origin")).distinct()
+        same = same.join(members, FILE, "left").fillna({"origin": TREE})
+        return same.select(*FILE, "origin", (F.col("origin") != F.col("was")).alias("is_moved"))
+
     def _withdrawal(self, files: DataFrame, scratch: Scratch) -> _Withdrawal:
         """What these files have given so far. Their records are sought only in the months that they are noted for."""
         files = broadcast_if_small(scratch.stage(files.select(*FILE)))
@@ -138,8 +162,18 @@ class Intake:
         keys = records.join(broadcast_if_small(known), FILE, "left_semi").select(*LOGICAL_KEY)
         return _Withdrawal(known, scratch.stage(keys) if months else keys, months)
 
-    def _settle(self, parsed: Parsed, opened: DataFrame, withdrawn: _Withdrawal, **parts: DataFrame) -> None:
-        """Store what was opened, and choose the first record anew for each key that was gained or withdrawn."""
+    def _settle(
+        self,
+        parsed: Parsed,
+        opened: DataFrame,
+        withdrawn: _Withdrawal,
+        moved: DataFrame | None = None,
+        **parts: DataFrame,
+    ) -> None:
+        """Store what was opened, and choose the first record anew for each key that was gained or withdrawn.
+
+        The staged `moved` files only get another `origin`.
+        """
         dataset, records = self.dataset, parsed.records
         if months := withdrawn.months.union(months_of(records)):
             keys = records.select(*LOGICAL_KEY).union(withdrawn.keys)
@@ -149,6 +183,11 @@ class Intake:
             stored = dataset.rows_for(keys, months).withColumn("is_pinned", is_pinned)
             changes = differences(stored, keep_first(records.unionByName(rivals)))
             parts |= {"table": changes.withColumn("changed_by", F.lit("update")), "records": records}
+        if moved is not None and not moved.isEmpty():
+            # A file's new entry hides its stored records, so they are stored again with it.
+            moved = broadcast_if_small(moved)
+            opened = opened.unionByName(dataset.read("opened").drop("origin").join(moved, FILE))
+            parts["records"] = records.unionByName(dataset.read("records").join(moved, FILE, "left_semi"))
 
         folder, batch = f"{dataset.output_dir}/update/reports", dataset.versions.next_number()
         reports = [

@@ -31,7 +31,7 @@ _TASKS_PER_CORE = 4
 
 
 class Parsed(NamedTuple):
-    """The records of some workbooks, the `file_verdicts` and `workbook_contents` of all, and reports by name."""
+    """The records of some workbooks, the `file_verdicts`, `sha256` and `workbook_contents` of all, and named reports."""
 
     records: DataFrame
     workbooks: DataFrame
@@ -49,7 +49,7 @@ def parse_workbooks(
     with in_tasks(spark, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism):
         decoded = scratch.stage(decode_workbooks(files))
         rows = scratch.stage(reportable(interpret_decoded(decoded, vocabulary, on_unknown_crop, scratch=scratch)))
-    records, workbooks = records_of(rows), file_verdicts(decoded.where(F.col("piece") == 0), "workbook")
+    records, workbooks = records_of(rows), file_verdicts(decoded.where(F.col("piece") == 0), "workbook", "sha256")
     reports = {
         "quarantine": unreadable_files(decoded, "workbook"),
         "rejected_rows": findings_of(rows),

@@ -44,7 +44,10 @@ PUBLISHED = f"publisher_id bigint, {_RECORD}"
 LOCATED_RECORDS = f"publisher_id bigint, path string, row_idx int, {_RECORD}"
 QUARANTINE = "publisher_id bigint, path string, file_kind string, size_bytes bigint, reason string, detail string"
 LANDINGS = "publisher_id bigint, path string, landed_at timestamp"
-OPENED = f"{QUARANTINE}, origin string, months array<string>, known_labels {_LABELS}, unknown_labels {_LABELS}"
+OPENED = (
+    f"{QUARANTINE}, sha256 string, origin string, months array<string>, "
+    f"known_labels {_LABELS}, unknown_labels {_LABELS}"
+)
 LEDGER = "publisher_id bigint, url string, path string, downloaded_at timestamp"
 
 TABLES = {

@@ -4,11 +4,13 @@ A task holds neither all rows nor all strings of a large workbook. What it can't
 Spark does: it groups the parts of scattered rows, and joins cells to the strings that they refer to.
 """
 
+import hashlib
 import io
 from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
 from functools import cache, partial
 from itertools import islice
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,12 +27,13 @@ from fieldpace.storage import Scratch
 ROWS_PER_PIECE = 250
 # A real file up to this size is fetched in one request. A larger one is read where it lies, part by part.
 FETCHED_BYTES = 32 << 20
+_HASHED_BYTES = 1 << 20
 
 _DECODED = (
     "publisher_id bigint, path string, size_bytes bigint, reason string, detail string, piece int, "
     "declared_cols int, from_1904 boolean, whole_rows boolean, "
     "rows array<struct<row_idx:int,stored:array<struct<col_idx:int,stored_as:string,text:string,num:double>>>>, "
-    "strings array<struct<string_no:bigint,text:string>>"
+    "strings array<struct<string_no:bigint,text:string>>, sha256 string"
 )
 # Day numbers in the 1900 date system, which counts a 29 February 1900 that never was.
 _PHANTOM_LEAP_DAY = 60
@@ -41,31 +44,56 @@ _START_OF_YEAR_10000 = 2_958_466
 def decode_workbooks(files: DataFrame, with_values: bool = True) -> DataFrame:
     """The rows of each workbook's active sheet with their stored values, in pieces numbered from 0.
 
-    Every workbook has a piece 0. That of an unreadable one has a `reason` and no rows. Unless a sheet has
-    `whole_rows`, they may come in several parts, or refer to the `strings` of further pieces without a number.
+    Every workbook has a piece 0, with its `sha256` if it could be opened. That of an unreadable one has a `reason`
+    and no rows. Unless a sheet has `whole_rows`, they may come in several parts, or refer to the `strings` of further
+    pieces without a number.
     """
     return expand_files(openable(files.where(is_workbook("path"))), partial(_decode, with_values), _DECODED)
 
 
+def workbook_digests(files: DataFrame) -> DataFrame:
+    """The `sha256` that `decode_workbooks` gives each workbook, without decoding any."""
+
+    def digest(publisher_id: int, path: str, content: bytes | None, tree: str) -> list[tuple]:
+        try:
+            with open_file(path, content, tree) as source:
+                return [(publisher_id, path, _sha256(source))]
+        except Unreadable:
+            return [(publisher_id, path, None)]
+
+    workbooks, is_real = openable(files.where(is_workbook("path"))), F.isnotnull("tree")
+    real = expand_files(workbooks.where(is_real), digest, "publisher_id bigint, path string, sha256 string")
+    return real.union(workbooks.where(~is_real).select(*FILE, F.sha2("content", 256)))
+
+
+def _sha256(source: BinaryIO) -> str:
+    digest = hashlib.sha256()
+    while chunk := source.read(_HASHED_BYTES):
+        digest.update(chunk)
+    return digest.hexdigest()
+
+
 def _decode(
     with_values: bool, publisher_id: int, path: str, content: bytes | None, tree: str | None
 ) -> Iterator[tuple]:
-    size = None
+    size = sha256 = None
     with ExitStack() as opened:
         try:
             source = opened.enter_context(open_file(path, content, tree))
             size = source.seek(0, io.SEEK_END)
             source.seek(0)
-            sheet = read_active_sheet(io.BytesIO(source.read()) if size <= FETCHED_BYTES else source)
+            source = io.BytesIO(source.read()) if size <= FETCHED_BYTES else source
+            sha256 = _sha256(source)
+            sheet = read_active_sheet(source)
         except Unreadable as problem:
-            yield publisher_id, path, size, *problem.args, 0, None, None, True, [], []
+            yield publisher_id, path, size, *problem.args, 0, None, None, True, [], [], sha256
             return
         file = publisher_id, path, size, None, None
         layout = sheet.declared_cols, sheet.from_1904, sheet.in_order and sheet.other_strings is None
         rows, strings = map(_pieces, (sheet.rows, sheet.other_strings or ()) if with_values else ((), ()))
-        yield *file, 0, *layout, next(rows, []), []
-        yield from ((*file, piece, *layout, some, []) for piece, some in enumerate(rows, 1))
-        yield from ((*file, None, *layout, [], some) for some in strings)
+        yield *file, 0, *layout, next(rows, []), [], sha256
+        yield from ((*file, piece, *layout, some, [], None) for piece, some in enumerate(rows, 1))
+        yield from ((*file, None, *layout, [], some, None) for some in strings)
 
 
 def _pieces(items: Iterable) -> Iterator[list]:

@@ -42,6 +42,7 @@ def update(
 
     A table of landed files is read as a stream, and real folders are compared with what is known by path and time.
     With `force` every file is read again, members replace loose files, and files that are gone are withdrawn.
+    A workbook that turns out to have the SHA-256 that it was parsed with, under the same settings, keeps its records.
     Each batch's parse reports are kept in `<output_dir>/update/reports`.
     """
     dataset, vocabulary = Dataset(spark, output_dir), vocabulary or Vocabulary.builtin(spark)

@@ -160,6 +160,32 @@ def a_forced_update_reads_replaced_files_and_withdraws_their_old_records(spark,
     assert figures(update(spark, new, output)) == expected
 
 
+def a_forced_update_parses_only_workbooks_with_other_bytes(spark, raw: Path, output: Path):
+    same = {"2023.zip": zipped({"m.xlsx": report(Ceará=0.9)}), "2025/z.xlsx": report(Acre=0.9), "2025/bad.xlsx": b"x"}
+    write_tree(raw, same | {"2022/a.xlsx": report(Acre=0.1, Ceará=0.1), "2025/b.xlsx": report(Pará=0.1)})
+    rebuild(spark, raw, output)
+    write_tree(raw, {"2025/b.xlsx": report(Pará=0.2)})
+    assert figures(update(spark, raw, output, force=True)) == {"Acre": 0.1, "Ceará": 0.1, "Pará": 0.2}
+    assert parsed_by_updates(spark, output) == ["2025/b.xlsx"]
+    assert ("2023/m.xlsx", "forced") in tuples(Dataset(spark, output).read("opened"), "path", "origin")
+
+    # The same bytes in a table, but for one file that is gone and yields to the records that were kept.
+    table = raw.with_suffix(".parquet")
+    deliver(table, 0, same | {"2025/b.xlsx": (raw / "2025/b.xlsx").read_bytes()})
+    assert figures(update(spark, table, output, force=True)) == {"Acre": 0.9, "Ceará": 0.9, "Pará": 0.2}
+    assert parsed_by_updates(spark, output) == ["2025/b.xlsx"]
+    assert quarantined(spark, output) == [("2025/bad.xlsx",)]
+
+
+def a_forced_update_parses_equal_bytes_that_were_ranked_or_read_differently(spark, raw: Path, output: Path):
+    write_tree(raw, {"2024/a.xlsx": report(Acre=0.1), "2025/a.xlsx": report(Acre=0.2)})
+    assert figures(rebuild(spark, raw, output, years=[2025, 2024])) == {"Acre": 0.2}
+    assert figures(update(spark, raw, output, force=True)) == {"Acre": 0.1}
+    builtin = Vocabulary.builtin(spark)
+    renamed = replace(builtin, state_codes=builtin.state_codes.replace("Acre", "Akre"))
+    assert figures(update(spark, raw, output, force=True, vocabulary=renamed)) == {"Akre": 0.1}
+
+
 def an_archive_counts_by_landing_time_and_not_by_arrival(spark, raw: Path, output: Path):
     raw = raw.with_suffix(".parquet")
     archive = zipped({"a.xlsx": report(Acre=0.1), "b.xlsx": report(Bahia=0.1)})
@@ -192,6 +218,8 @@ SCENARIOS = [
     a_landed_member_keeps_a_name_that_is_too_long_for_a_file,
     an_update_restores_what_a_partial_backfill_left_out,
     a_forced_update_reads_replaced_files_and_withdraws_their_old_records,
+    a_forced_update_parses_only_workbooks_with_other_bytes,
+    a_forced_update_parses_equal_bytes_that_were_ranked_or_read_differently,
     an_archive_counts_by_landing_time_and_not_by_arrival,
     landed_members_and_corrections_outlast_updates,
 ]
