@@ -158,13 +158,13 @@ def describe_whole_rows(rows: DataFrame) -> DataFrame:
 @cache
 def _steps_for_whole_rows() -> list[dict[str, Column]]:
     """Cached, as building these expressions takes longer than running them on a small batch."""
-    texts, fractions, by_column = _steps_for_columns()
+    plain, fractions, by_column = _steps_for_columns()
     values, figures, ends, by_array = _steps_for_arrays()
     described = F.struct(*(value.alias(name) for name, value in by_column.items()))
     has_array = F.col("values").isNotNull()
     return [
         {"width": sheet_width(F.col("declared_cols"))},
-        texts | values,
+        plain | values,
         fractions | figures,
         {"described": described} | ends,
         {name: F.when(has_array, value).otherwise(F.col("described")[name]) for name, value in by_array.items()},
@@ -172,6 +172,7 @@ def _steps_for_whole_rows() -> list[dict[str, Column]]:
 
 
 def _steps_for_columns() -> list[dict[str, Column]]:
+    """Only the first step reads the cells. Spark would copy their structs in each step that they pass through."""
     cells = {place: F.when(F.col("width") >= place, F.col(f"cell_{place}")) for place in TABLE_COLUMNS}
     texts = {place: F.col(f"text_{place}") for place in TABLE_COLUMNS}
     fractions = {place: F.col(f"fraction_{place}") for place in VALUE_COLUMNS}
@@ -180,21 +181,26 @@ def _steps_for_columns() -> list[dict[str, Column]]:
         return reduce(or_, (texts[place].rlike(f"(?i){fragment}") for place in VALUE_COLUMNS)).eqNullSafe(True)
 
     def fraction(place: int) -> Column:
-        return F.coalesce(number_of(cells[place]), parse_percentage(texts[place]))
+        return F.coalesce(f"number_{place}", parse_percentage(texts[place]))
 
     def unreadable(place: int) -> Column:
         return F.when(fractions[place].isNull() & (texts[place] != "-"), texts[place])
 
     return [
-        {f"text_{place}": non_blank(text_of(cell)) for place, cell in cells.items()},
+        {
+            **{f"text_{place}": non_blank(text_of(cell)) for place, cell in cells.items()},
+            **{f"number_{place}": number_of(cells[place]) for place in VALUE_COLUMNS},
+            "year_labels": sum(F.when(_is_year(cells[place]), 1).otherwise(0) for place in VALUE_COLUMNS),
+            "rightmost_date": F.coalesce(*(date_of(cells[place]) for place in reversed(VALUE_COLUMNS))),
+        },
         {f"fraction_{place}": fraction(place) for place in VALUE_COLUMNS},
         {
             "first_text": F.coalesce(*texts.values()),
             "first_text_col": F.coalesce(*(F.when(text.isNotNull(), place) for place, text in texts.items())),
             "label_b": texts[LABEL_COLUMN],
             "announces_average": reduce(and_, map(mentions, AVERAGE_FRAGMENTS)),
-            "has_year_labels": sum(F.when(_is_year(cells[place]), 1).otherwise(0) for place in VALUE_COLUMNS) > 1,
-            "last_date": F.coalesce(*(date_of(cells[place]) for place in reversed(VALUE_COLUMNS))),
+            "has_year_labels": F.col("year_labels") > 1,
+            "last_date": F.col("rightmost_date"),
             **{measure: fractions[place] for measure, place in MEASURE_COLUMNS.items()},
             "unreadable": F.array(*map(unreadable, VALUE_COLUMNS)),
         },

@@ -71,6 +71,26 @@ def test_only_the_active_sheet_is_read_in_its_date_system_and_beyond_its_range(s
     assert cells == [(12, 28, 1, date(1904, 1, 2))]
 
 
+def test_parts_that_workbooks_share_are_parsed_once(monkeypatch):
+    def read(number: int, **options) -> tuple:
+        sheet = xlsx.read_active_sheet(io.BytesIO(package(sheet_xml([[number]]), sheet_xml([[-number]]), **options)))
+        return sheet.from_1904, [value[-1] for _, values in sheet.rows for value in values]
+
+    assert read(1) == (False, [1])
+    parsed, parse = [], xlsx.ElementTree.fromstring
+    monkeypatch.setattr(xlsx.ElementTree, "fromstring", lambda xml: parsed.append(xml) or parse(xml))
+    assert read(2) == (False, [2]) and not parsed
+    assert read(3, active=1, from_1904=True) == (True, [-3])
+
+
+def test_only_a_few_small_parts_are_remembered():
+    parsed = []
+    recall = xlsx._remembered(lambda xml: parsed.append(xml) or len(xml))
+    small, large = [bytes(size) for size in range(xlsx._REMEMBERED_PARTS + 1)], bytes(xlsx._REMEMBERED_BYTES + 1)
+    parts = [*small, small[0], large, large]
+    assert list(map(recall, parts)) == list(map(len, parts)) and parsed == parts
+
+
 def test_a_long_sheet_is_read_whole(spark, monkeypatch):
     monkeypatch.setattr(xlsx, "HELD_ROWS", 100)
     numbers = range(2 * ROWS_PER_PIECE + 1)
