@@ -129,12 +129,13 @@ def _with_buckets(lines: DataFrame, bands: int) -> DataFrame:
     def band_key(band: int) -> Column:
         function, half = divmod(band, 2)
         is_in_half = F.bit_count(F.col("bin").bitwiseAND(function % (_BINS - 1) + 1)).bitwiseAND(1) == half
-        return F.bit_xor(F.when(is_in_half & ~is_place, F.xxhash64(F.lit(band), f"least_{function}")))
+        return F.bit_xor(F.when(is_in_half & ~is_place, F.xxhash64(F.lit(band), f"least_{function}")).otherwise(0))
 
     fields = (F.max(F.when(is_place, F.col(f"least_{i}"))).alias(name) for i, name in enumerate(carried))
     signed = bins.groupBy(*_FINGERPRINT).agg(*fields, F.array(*map(band_key, range(bands))).alias("buckets"))
     signed = signed.withColumn("line_no", F.col("line_no").cast("int"))
-    return signed.select(*carried, F.array_compact("buckets").alias("buckets"))
+    # Empty halves are zero and not null, since `array_compact` would keep Spark from compiling the aggregate.
+    return signed.select(*carried, F.array_remove("buckets", 0).alias("buckets"))
 
 
 def _shingle_set(line: Column) -> Column:

@@ -47,8 +47,11 @@ class Similarity:
     screen: Callable[[DataFrame], DataFrame] | None = None
 
     def reached(self, shared: Column, sizes: Column) -> Column:
-        """Whether two sets whose sizes add up to `sizes` are similar with that many shingles in common."""
-        return 100 * shared >= self.percent * (sizes - shared)
+        """Whether two sets whose sizes add up to `sizes` are similar with that many shingles in common.
+
+        `shared` is named once, because Spark computes it anew wherever a join condition names it.
+        """
+        return (100 + self.percent) * shared.cast("long") >= self.percent * sizes.cast("long")
 
 
 def similar_groups(bands: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
@@ -127,6 +130,8 @@ def _borderline_pairs(circles: DataFrame, roots: DataFrame, similarity: Similari
 
     slices = F.ceil(F.count("*") / SLICE_MEMBERS).cast("int").alias("slices")
     extents = scratch.stage(live.groupBy("hub").agg(slices, F.min("size").alias("least_size")))
+    # No word is null, and saying so spares each pair a check for every word.
+    live = live.withColumns({name: F.coalesce(name, F.lit(0)) for name in _BITMAP})
     live = join_lookup(live, extents, ["hub"], ["item"])
     live = live.where(similarity.reached(F.col("reach"), F.col("size") + F.col("least_size")))
     seekers = live.where("outside").withColumn("slice", F.explode(indexes(F.col("slices")))).alias("a")

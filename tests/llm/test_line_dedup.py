@@ -3,8 +3,11 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from fieldpace.llm import line_dedup
 from fieldpace.llm.line_dedup import bands_needed, dedup_lines
+from fieldpace.llm.linking import Similarity
 from tests.llm.brute_force import without_similar_lines
 from tests.llm.corpus import document, edited, odd_documents, prose, table
 from tests.support.tables import tuples
@@ -45,6 +48,22 @@ def test_the_default_bands_find_pairs_on_the_threshold(spark):
     assert not any(a & b for a, b in zip(buckets[::2], buckets[2::2]))
 
 
+def test_signing_is_compiled_and_an_empty_half_gives_no_bucket(spark, capsys):
+    keys = (F.col("id").alias(name) for name in ("doc_key", "text_key", "line_no", "high", "low", "copies"))
+    signed = line_dedup._with_buckets(spark.range(2).select(*keys, F.col("id").cast("string").alias("line")), 12)
+    signed.explain()
+    assert "lambdafunction" not in capsys.readouterr().out
+    assert [len(buckets) for *_, buckets in tuples(signed)] == [6, 6]
+
+
+def test_the_threshold_is_exact_and_computes_the_shared_count_once(spark):
+    counts = [(shared, sizes) for sizes in range(40) for shared in range(sizes // 2 + 1)] + [(4 * 10**8, 9 * 10**8)]
+    reached = Similarity(80, None, None).reached(F.col("shared"), F.col("sizes"))
+    found = tuples(spark.createDataFrame(counts, "shared int, sizes int").where(reached))
+    assert found == sorted((shared, sizes) for shared, sizes in counts if 100 * shared >= 80 * (sizes - shared))
+    assert str(reached).count("shared") == 1
+
+
 def test_odd_rows_come_back_unchanged_and_repeated_rows_once(spark):
     rows = odd_documents()
     found = tuples(dedup_lines(table(spark, [*rows, document(1, "same\n\nsame")])), "doc_id", "n_removed", "text")
